@@ -1,0 +1,17 @@
+"""Structs as opaque text, so that decimals and instants pass through Python without being converted."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+_LOSSLESS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
+
+def pack(record: Column | str) -> Column:
+    return F.to_json(record, _LOSSLESS)
+
+
+def unpack(text: Column | str, data_type: StructType | ArrayType) -> Column:
+    return F.from_json(text, data_type, _LOSSLESS)
