@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillbook.folders import Folder
 from tillbook.sources.schemas import SCHEMAS
 
 
@@ -48,6 +53,20 @@ def add_file(folder: Path, name: str, rows: pa.Table | Iterable[Sequence | Mappi
     pq.write_table(table, table_folder / f"{len(list(table_folder.iterdir())):04d}.parquet")
 
 
+@contextmanager
+def stop_at_publication(number: int) -> Iterator[None]:
+    """Expect the block to die when it has written the files of that many tables, before the last becomes visible."""
+    create_text, publications = Folder.create_text, itertools.count(1)
+
+    def create_or_die(folder: Folder, name: str, text: str) -> None:
+        if next(publications) >= number:
+            raise InterruptedError("stopped by the test")
+        create_text(folder, name, text)
+
+    with mock.patch.object(Folder, "create_text", create_or_die), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def run_sql(statement: str, folder: Path | str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
@@ -60,8 +79,7 @@ def run_sql(statement: str, folder: Path | str) -> pa.Table:
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows in their order, with instants in UTC."""
-    arrow = table.toArrow() if isinstance(table, DataFrame) else table
-    return list(zip(*(column.to_pylist() for column in arrow.columns)))
+    return list(zip(*(column.to_pylist() for column in _as_arrow(table).columns)))
 
 
 def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple], *, ordered: bool = False) -> None:
@@ -74,13 +92,17 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple], *, orde
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, folder: Path | str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, statement: str, folder: Path | str) -> None:
     """Same names, types and rows; the same order too if the statement ends by asking for one."""
-    found, wanted = actual.toArrow(), run_sql(statement, folder)
+    found, wanted = _as_arrow(actual), run_sql(statement, folder)
     assert list(zip(found.schema.names, found.schema.types)) == list(zip(wanted.schema.names, wanted.schema.types))
     assert_rows(found, rows_of(wanted), ordered=bool(re.search(r"^ORDER BY", statement, re.MULTILINE)))
 
 
+def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _sort_key(row: tuple) -> list[tuple]:
     return [(value is None, float(f"{value:.6g}") if isinstance(value, float) else value) for value in row]
 

@@ -11,9 +11,9 @@ from pyspark.sql.types import StructField, StructType
 
 from tillbook.clock import LOCAL_ZONE
 from tillbook.functions.times import local_day
-from tillbook.jobs.refresh import run_together
 from tillbook.operators.audit import control_totals
 from tillbook.operators.keyed import stacked
+from tillbook.session import run_together
 from tillbook.sinks.merge import upsert_latest
 from tillbook.sinks.reports import Reports
 from tillbook.sinks.table import StoredTable

@@ -5,12 +5,10 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.clock import Clock
@@ -20,7 +18,7 @@ from tillbook.operators.indicators import merchant_indicators
 from tillbook.operators.keyed import stacked
 from tillbook.operators.ledger import backoffice_adjustments, daily_payment_summary
 from tillbook.operators.merchants import merchant_balance_report
-from tillbook.session import cached
+from tillbook.session import cached, run_together
 from tillbook.sinks.reports import Reports, is_current, write_daily_log, write_snapshot
 from tillbook.sinks.table import StoredTable
 from tillbook.sources.readers import Source
@@ -73,7 +71,7 @@ def refresh_bank_board(
 
     Returns the accounts that have no snapshot. They keep what the board showed for them.
     """
-    return with_retries(partial(_refresh_bank_board, source, reports, clock, accounts), retry_pause)
+    return with_retries(_refresh_bank_board, retry_pause)(source, reports, clock, accounts)
 
 
 def refresh_all(
@@ -97,8 +95,8 @@ def refresh_all(
         "bank_board": partial(_refresh_bank_board, accounts=accounts),
     }
     due = [name for name, table in _daily_reports(reports, accounts).items() if not is_current(table, clock)]
-    attempts = [partial(steps[name], source, reports, clock) for name in due]
-    run_together(source.spark, [partial(with_retries, attempt, retry_pause) for attempt in attempts])
+    jobs = [with_retries(steps[name], retry_pause) for name in due]
+    run_together(source.spark, [partial(job, source, reports, clock) for job in jobs])
     return due
 
 
@@ -123,23 +121,19 @@ def publication_status(reports: Reports, clock: Clock, accounts: Sequence[str] =
     )
 
 
-def with_retries(attempt: Callable[[], _Result], pause_seconds: float = RETRY_PAUSE_SECONDS) -> _Result:
-    """Repeat a failed attempt after a pause; the last of :data:`MAX_FAILURES_IN_A_ROW` raises."""
-    for failures in range(1, MAX_FAILURES_IN_A_ROW):
-        try:
-            return attempt()
-        except Exception:
-            _log.exception("Failure %d of %d; retrying in %s s", failures, MAX_FAILURES_IN_A_ROW, pause_seconds)
-            time.sleep(pause_seconds)
-    return attempt()
+def with_retries(job: Callable[..., _Result], pause_seconds: float = RETRY_PAUSE_SECONDS) -> Callable[..., _Result]:
+    """The same job, tried again after a pause when it fails. The last of :data:`MAX_FAILURES_IN_A_ROW` raises."""
 
+    def persistent_job(*arguments: object) -> _Result:
+        for failures in range(1, MAX_FAILURES_IN_A_ROW):
+            try:
+                return job(*arguments)
+            except Exception:
+                _log.exception("Failure %d of %d; retrying in %s s", failures, MAX_FAILURES_IN_A_ROW, pause_seconds)
+                time.sleep(pause_seconds)
+        return job(*arguments)
 
-def run_together(spark: SparkSession, steps: Sequence[Callable[[], object]]) -> None:
-    """Submit independent writes at once, so that small ones fill the cluster's idle cores. All finish before any raises."""
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        outcomes = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    for outcome in outcomes:
-        outcome.result()
+    return persistent_job
 
 
 def _daily_reports(reports: Reports, accounts: Sequence[str]) -> dict[str, StoredTable]:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,8 +26,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.sql.session.timeZone": "UTC",
             # Parquet keeps minimum and maximum values for this type, so time filters can skip stored files.
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-            # Recording a Python call site for every column expression doubles the time to build a wide plan.
+            # Two overheads that a refresh pays every minute: recording a Python call site for each expression, and
+            # compiling generated code through a class loader per session, which only a multi-tenant server needs.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
             **(settings or {}),
         }
     )
@@ -76,6 +80,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def run_together(spark: SparkSession, steps: Sequence[Callable[[], object]]) -> None:
+    """Submit independent steps at once, so that small ones use idle cores. All finish before any failure is raised."""
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for outcome in outcomes:
+        outcome.result()
+
+
 def _temporary_folder(master: str) -> str:
     if master.split("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")

@@ -30,7 +30,7 @@ from tillbook.session import cached, no_rows
 from tillbook.sinks.reports import Reports, write_snapshot
 from tillbook.sources.schemas import LONG, SCHEMAS
 from tillbook.streaming.changelog import changelog, net_totals, priced_volume
-from tillbook.streaming.runner import EVERY_MINUTE, LiveTable, Trigger, start, with_heartbeat
+from tillbook.streaming.runner import EVERY_MINUTE, LiveTable, Trigger, heartbeat, start
 
 _FOLDER = "streams/indicators"
 _KIND = ["merchant_id", "status", "method", "is_settlement"]
@@ -68,7 +68,8 @@ def keep_indicators(
         indicators = merchant_indicators(payments, merchants(), now, weight=F.col("txn_count"), codes=codes)
         write_snapshot(reports.indicators, indicators, now, keep_if_empty=False)
 
-    return LiveTable(reports.indicators, start("indicators", with_heartbeat(signed), write, reports, trigger, "append"))
+    updates = stacked([signed, heartbeat(reports.spark)])
+    return LiveTable(reports.indicators, start("indicators", updates, write, reports, trigger, "append"))
 
 
 class _Marks:

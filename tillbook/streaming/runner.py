@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.session import cached, no_rows
+from tillbook.session import cached
 from tillbook.sinks.reports import Reports
 from tillbook.sinks.table import StoredTable
 
@@ -54,20 +54,26 @@ def start(
     spark = reports.spark
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # The stream's own session runs without adaptive execution, which the writes need to split skewed joins
-            # and busy days. The union moves the batch to the main session.
-            write(no_rows(spark, batch.schema).union(batch), batch_id)
+        # The stream's own session runs without adaptive execution, which the writes need to split skewed joins and
+        # busy days. The union moves the batch to the main session. It also drops the batch's sort order, which Spark
+        # declares on columns that no longer exist, so that the batch could not be cached.
+        with cached(spark.range(0).select().unionByName(batch, allowMissingColumns=True)) as rows:
+            write(rows, batch_id)
 
     writer = updates.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
     with _by_default(spark, _STATE_SETTINGS):
         return writer.option("checkpointLocation", f"{reports.folder}/streams/{name}/checkpoint").start()
 
 
-def with_heartbeat(rows: DataFrame) -> DataFrame:
-    """The same stream, but with a batch at every trigger, even when nothing has arrived."""
-    ticks = rows.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return rows.unionByName(ticks.where(F.col("value") < 0).select(), allowMissingColumns=True)
+def heartbeat(spark: SparkSession) -> DataFrame:
+    """A stream without rows or columns that has a batch at every trigger, so that a query runs while its feed is quiet."""
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
+    return ticks.where(F.col("value") < 0).select()
+
+
+def repeat(name: str, job: Callable[[], object], reports: Reports, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
+    """Run a batch job at every trigger until it raises, for a source that has no change feed."""
+    return start(f"repeat_{name}", heartbeat(reports.spark), lambda *_: job(), reports, trigger, "append")
 
 
 @contextmanager
