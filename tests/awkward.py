@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 
 from tillbook.plans.defaults import PINNED_CLOCK
 
-NAMES = [None, "", " ", "Alfa", "alfa ", "Alfa", "Beta\t Two", "beta two", 'Say "hi", ok', "a\\b\r\nc", "Émile", "émile", "𝔘"]
+NAMES = [None, "", " ", "Alfa", "alfa ", "Alfa", "B\t Two", "b two", 'Say "hi", ok', "a\\b\r\nc", "Éva", "éva", "𝔘"]
 
 _BOUNDS = [
     PINNED_CLOCK.day_start,
@@ -25,6 +25,7 @@ _STATUSES = ["PAID"] * 10 + ["FAIL"] * 4 + ["PENDING", "PENDING", "PROCESSING",
 _METHODS = ["PIXOUT"] * 7 + ["PIX"] * 4 + ["FEE"] * 3 + ["CARD", " FEE", "pıx", None]
 _PROVIDERS = ["bank_a"] * 5 + ["bank_b"] * 2 + ["Bank_A", "", None]
 _BALANCE_TEXTS = [None, "", " nan", "None", "inf", "1,5", "1e3", " 12.5\n", "7.", "-.5", "0.00005", "9" * 15]
+_CSV_FIELDS = ['""', '"a,""b"""', '"open', 'x"y', "1,5", "1e3", " 7", "id", '"12"']
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
@@ -34,11 +35,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     changed_ids = [row[0] for row in payments[::4]] + list(range(10_000, 10_200))
     changes = [row for payment_id in changed_ids for row in draw.versions(payment_id, 4)] + draw.versions(-5, 500)
     nights = [PINNED_CLOCK.day_start - timedelta(days=days, minutes=1) for days in range(9)]
-    snapshots = [draw.snapshot(merchant_id, night) for merchant_id in range(2, 45) for night in nights if draw.chance(0.8)]
+    snapshots = [draw.snapshot(number, night) for number in range(2, 45) for night in nights if draw.chance(0.8)]
     snapshots += [draw.snapshot(1, taken_at) for taken_at in sorted({draw.instant() for _ in range(150)})]
     return {
         "payments": payments,
-        "merchants": [(merchant_id, draw.name(), draw.maybe(draw.randrange(-9999, 9999) / 200)) for merchant_id in range(1, 36)],
+        "merchants": [(merchant_id, *draw.merchant()) for merchant_id in range(1, 36)],
         "adjustments": adjustments,
         "bank_balances": [(snapshot_id, *draw.reading()) for snapshot_id in draw.ids(400)],
         "payment_changes": draw.delivered(changes),
@@ -65,7 +66,8 @@ class _Draw(random.Random):
 
     def instant(self) -> datetime:
         if self.chance(0.3):
-            return self.choice(_BOUNDS) + timedelta(microseconds=self.choice([-1, 0, 1]), minutes=self.choice([0, 0, 1, 10, 30]))
+            bound = self.choice(_BOUNDS)
+            return bound + timedelta(microseconds=self.choice([-1, 0, 1]), minutes=self.choice([0, 0, 1, 10, 30]))
         hours_back = self.choice([2, 30, 24 * 35])
         return PINNED_CLOCK.now + timedelta(hours=0.5 - hours_back * self.random())
 
@@ -80,6 +82,9 @@ class _Draw(random.Random):
     def name(self) -> object:
         return self.choice(NAMES) if self.chance(0.5) else f"Shop {self.randrange(60)}"
 
+    def merchant(self) -> tuple:
+        return self.name(), self.maybe(self.randrange(-9999, 9999) / 200)
+
     def payment(self) -> tuple:
         at = self.instant()
         other = at + timedelta(seconds=self.choice([0, 0.25, 0.75, 3, -3, 3600, -5000, -90 * 3600]))
@@ -115,5 +120,5 @@ class _Draw(random.Random):
     def line(self) -> object:
         fields = [str(self.randrange(150)), *("" if value is None else str(value) for value in self.payment())]
         if self.chance(0.4):
-            fields[self.randrange(8)] = self.choice(['""', '"a,""b"""', '"open', 'x"y', "1,5", "1e3", " 7", "id", '"12"'])
+            fields[self.randrange(8)] = self.choice(_CSV_FIELDS)
         return self.maybe(",".join(fields))

@@ -1,4 +1,4 @@
-"""A day of a tiny, made-up business whose reports can be worked out by hand. Times are UTC; local time is 3 hours less."""
+"""A day of a tiny, made-up business whose reports can be worked out by hand. Times are UTC, 3 hours ahead of local."""
 
 from tests.support import utc
 from tillbook import Clock
@@ -6,7 +6,7 @@ from tillbook import Clock
 CLOCK = Clock(utc("2024-03-15 15:00:00"))
 
 TABLES = {
-    "merchants": [(1, "Alfa", "100.125"), (2, "Beta", "0.375"), (3, "Gama", None), (4, "Delta", "-5"), (5, "Alfa", "7")],
+    "merchants": [(1, "Alfa", "100.125"), (2, "Beta", "0.375"), (3, "Gama", None), (4, "Delta", -5), (5, "Alfa", 7)],
     "payments": [
         (1, 1, "PAID", "PIX", "p", "10.00", "2024-03-15 14:00:00", None),
         (2, 1, "PAID", "PIX", "p", "20.00", "2024-03-15 14:00:30", None),

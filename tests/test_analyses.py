@@ -20,7 +20,7 @@ def withdrawals(frame):
     """One merchant's paid withdrawals at one bank, from pairs of a time after the start and an amount."""
     return lambda *pairs: frame(
         "payments",
-        [(n, 1, "PAID", "PIXOUT", "bank", amount, START + after, START + after) for n, (after, amount) in enumerate(pairs)],
+        [(n, 1, "PAID", "PIXOUT", "bank", amount, START + at, START + at) for n, (at, amount) in enumerate(pairs)],
     )
 
 
@@ -52,7 +52,8 @@ def test_the_busiest_minute_excludes_its_start_and_the_earliest_of_equals_wins(w
 
 def test_a_new_reading_resets_what_was_withdrawn_since(frame, withdrawals):
     payments = withdrawals((-HOUR, 5), (HOUR, 60), (HOUR, 50), (2 * HOUR, 7))
-    readings = frame("bank_balances", [(1, "bank", 100, START), (2, "bank", 0, START + 2 * HOUR), (3, "bank", 7, START + 2 * HOUR)])
+    later = START + 2 * HOUR
+    readings = frame("bank_balances", [(1, "bank", 100, START), (2, "bank", 0, later), (3, "bank", 7, later)])
     assert_rows(
         bank.withdrawal_bank_cover(payments, readings).drop("provider", "finalized_at"),
         [(0, None, None, None, None), (1, 1, 100, 110, False), (2, 1, 100, 110, False), (3, 3, 7, 7, True)],
@@ -77,7 +78,8 @@ def test_reconciliation_skips_unreadable_nights_and_flags_a_cent(frame, withdraw
     snapshots = frame("merchant_snapshots", [(1, "Alfa", text, START + 24 * n * HOUR) for n, text in enumerate(texts)])
     payments = withdrawals((0 * HOUR, 999), (48 * HOUR, 10), (48 * HOUR + MICROSECOND, 10))
     checked = statements.balance_reconciliation(snapshots, payments, frame("adjustments", []))
-    assert_rows(checked.select("net_flow", "difference", "is_break"), [(-10, Decimal("0.009"), False), (-10, Decimal("0.01"), True)])
+    expected = [(-10, Decimal("0.009"), False), (-10, Decimal("0.01"), True)]
+    assert_rows(checked.select("net_flow", "difference", "is_break"), expected)
 
 
 def test_a_payment_holds_the_sampling_point_at_its_end(withdrawals):
@@ -87,8 +89,14 @@ def test_a_payment_holds_the_sampling_point_at_its_end(withdrawals):
 
 def test_a_name_that_comes_back_starts_a_new_period(frame):
     nights = [START + 24 * n * HOUR for n in range(5)]
-    snapshots = frame("merchant_snapshots", [(1, name, "", at) for name, at in zip(["A", None, None, "A", None], nights)] * 2)
+    names = ["A", None, None, "A", None]
+    snapshots = frame("merchant_snapshots", [(1, name, "", night) for name, night in zip(names, nights)] * 2)
     assert_rows(
         merchants.merchant_name_history(snapshots).drop("merchant_id"),
-        [("A", nights[0], nights[1], 1), (None, nights[1], nights[3], 2), ("A", *nights[3:], 1), (None, nights[4], None, 1)],
+        [
+            ("A", nights[0], nights[1], 1),
+            (None, nights[1], nights[3], 2),
+            ("A", nights[3], nights[4], 1),
+            (None, nights[4], None, 1),
+        ],
     )

@@ -25,7 +25,20 @@ def test_list_describes_the_queries(capsys):
 
 def test_refresh_publishes_all_reports(run, reports):
     run("refresh", "all", "--accounts", "bank_b")
-    assert all(row.is_current and row.row_count for row in refresh.publication_status(reports, CLOCK, ["bank_b"]).collect())
+    status = refresh.publication_status(reports, CLOCK, ["bank_b"])
+    assert status.where("is_current AND row_count > 0").count() == 5
+
+
+def test_sheets_carry_the_headings_of_the_workbook(run, tmp_path):
+    def lines(sheet):
+        (file,) = (tmp_path / "reports/sheets" / sheet).glob("data/*/*.csv")
+        return file.read_text().splitlines()
+
+    run("refresh", "ledger", "--sheets")
+    assert lines("balances")[:2] == ["Merchant,saldo_atual,Merchant_id", "Alfa,100.12,1"]
+    assert lines("payment_log")[:2] == ["data,merchant,provider,meth,quantidade,volume", "2024-03-15,Alfa,p,FEE,2,2.00"]
+    assert lines("adjustment_log")[0] == "merchant,descricao,valor_total,data_criacao"
+    assert ",std_1d_quantidade,current_1h_withdrawals," in lines("indicators")[0]
 
 
 def test_a_repeated_refresh_goes_on_until_three_failures_in_a_row(run, monkeypatch):

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import pyarrow as pa
+import pytest
 
 from tests.support import assert_rows
 from tillbook.operators.components import connected_components
@@ -13,14 +14,17 @@ def by_merging_sets(links):
     for first, second in links:
         merged = groups.get(first, {first}) | groups.get(second, {second})
         groups.update(dict.fromkeys(merged, merged))
-    return [(node, min(group)) for node, group in groups.items() if len(group) > 1]
+    return [(node, min(group), len(group)) for node, group in groups.items() if len(group) > 1]
 
 
-def test_a_long_chain_a_star_and_a_random_graph(spark):
+@pytest.mark.parametrize("spread_over_tasks", [True, False])
+def test_a_long_chain_a_star_and_a_random_graph(spark, spread_over_tasks):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", not spread_over_tasks)
     draw = random.Random(3)
     chain = [(node, node + 1) for node in range(-600, 0)]
     star = [(node, 1000) for node in range(700, 1300)]
     tangle = [(draw.randrange(2000, 2600), draw.randrange(2000, 2600)) for _ in range(350)]
     links = chain + star + tangle + tangle[:20] + [(9999, 9999)]
-    edges = spark.createDataFrame(pa.table(list(map(list, zip(*links))), names=["a", "b"]))
+    edges = session.createDataFrame(pa.table(list(map(list, zip(*links))), names=["a", "b"]))
     assert_rows(connected_components(edges), by_merging_sets(links))

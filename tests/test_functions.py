@@ -26,9 +26,9 @@ DIRTY_NUMBERS = {
     "": "0",
     " \t\n": "0",
     "None": "0",
-    " nAn ": "0",
+    " nAn\u00a0": "0",
     " 12.5 ": "12.5",
-    " -3\u0085": "-3",
+    "\u2003-3\u0085": "-3",
     "+7.": "7",
     "-.5": "-0.5",
     "1e3": "1000",

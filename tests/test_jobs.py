@@ -136,6 +136,7 @@ def test_merging_the_feed_resumes_after_a_stop_and_takes_up_new_changes(spark, r
         load.merge_payment_changes(source, reports)
     load.merge_payment_changes(source, reports)
 
-    add_file(tmp_path, "payment_changes", [change(50, 2, "2024-03-15", "2024-03-24"), change(10, 2, None, "2024-03-25")])
+    news = [change(50, 2, "2024-03-15", "2024-03-24"), change(10, 2, None, "2024-03-25")]
+    add_file(tmp_path, "payment_changes", news)
     merged = load.merge_payment_changes(source, Reports(spark, reports.folder))
     assert_matches_sql(merged.read(), named_statements()["merge_payment_changes"], tmp_path)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.golden import CLOCK, TABLES
 from tests.support import assert_rows, rows_of, run_sql, sample_folder, utc
 from tillbook.clock import midnight
 from tillbook.models import anomalies, failures, forecasts, reasons, segments
@@ -60,6 +61,19 @@ def test_failure_scores_exist_for_awkward_rows_and_ignore_their_outcomes(awkward
     assert dict(scores) == pytest.approx(dict(scores_if_all_failed))
 
 
+def test_excess_failures_single_out_the_merchant_whose_rate_has_changed(frame):
+    def attempts(merchant_id, method, day, count, failed):
+        return [(None, merchant_id, "FAIL" if n < failed else "PAID", method, None, None, day) for n in range(count)]
+
+    earlier, today = "2024-03-01 12:00", "2024-03-15 12:00"
+    rows = attempts(1, "CARD", earlier, 500, 250) + attempts(2, "PIX", earlier, 500, 10)
+    rows += attempts(1, "CARD", today, 50, 25) + attempts(2, "PIX", today, 50, 10) + attempts(3, None, today, 1, 0)
+    scored = failures.merchant_excess_failures(frame("payments", rows), frame("merchants", TABLES["merchants"]), CLOCK)
+    usual, changed, new = scored.orderBy("merchant_id").collect()
+    assert usual.expected_failures == pytest.approx(25, abs=1) and abs(usual.z_score) < 1
+    assert changed.z_score > 5 and new.z_score < 0
+
+
 @pytest.mark.parametrize(("scale", "error_allowed"), [("sf0.01", 1.1), ("sf0.1", 0.9)])
 def test_the_withdrawal_forecast_against_a_four_week_mean(spark, scale, error_allowed):
     four_week_means = """
@@ -76,7 +90,8 @@ def test_the_withdrawal_forecast_against_a_four_week_mean(spark, scale, error_al
 
 @pytest.mark.parametrize(("scale", "error_allowed"), [("sf0.01", 1.15), ("sf0.1", 1.05)])
 def test_the_fee_forecast_against_a_straight_line(spark, scale, error_allowed):
-    month = as_pandas(forecasts.fee_month_end_forecast(read_table(spark, sample_folder(scale), "payments"), MID_DECEMBER))
+    payments = read_table(spark, sample_folder(scale), "payments")
+    month = as_pandas(forecasts.fee_month_end_forecast(payments, MID_DECEMBER))
     actual, naive = month.actual_fees.astype(float), month.fees_to_date.astype(float) * 31 / 17
     assert (month.forecast_fees - actual).abs().sum() <= error_allowed * (naive - actual).abs().sum()
 
@@ -119,13 +134,15 @@ def test_segments_are_tight_and_merchants_are_nearest_to_their_own(payments):
 
 def test_segment_features_of_awkward_rows(awkward_payments, awkward_folder):
     features = """
-        SELECT merchant_id, ln(count(*)), avg(ln(1 + abs(amount::DOUBLE))), count(*) FILTER (method = 'PIXOUT') / count(*),
+        SELECT merchant_id, ln(count(*)), avg(ln(1 + abs(amount::DOUBLE))),
+               count(*) FILTER (method = 'PIXOUT') / count(*),
                avg((hour(local) >= 18 OR hour(local) < 6)::INT), avg((isodow(local) >= 6)::INT)
         FROM (SELECT *, timezone('America/Sao_Paulo', created_at) AS local FROM payments)
         WHERE status = 'PAID' AND merchant_id IS NOT NULL AND amount IS NOT NULL AND local IS NOT NULL
         GROUP BY ALL
     """
-    assert_rows(segments.merchant_segments(awkward_payments).drop("segment"), rows_of(run_sql(features, awkward_folder)))
+    merchants = segments.merchant_segments(awkward_payments)
+    assert_rows(merchants.drop("segment"), rows_of(run_sql(features, awkward_folder)))
 
 
 def test_a_drain_in_ordinary_amounts_ranks_above_a_large_merchants_routine(frame):
@@ -144,8 +161,8 @@ def test_a_drain_in_ordinary_amounts_ranks_above_a_large_merchants_routine(frame
 
 def test_every_awkward_withdrawal_hour_gets_a_score_and_its_own_rank(awkward_payments):
     hours = as_pandas(anomalies.withdrawal_anomalies(awkward_payments)).sort_values("review_rank")
-    withdrawals = awkward_payments.where("status = 'PAID' AND method = 'PIXOUT'").dropna(subset=["merchant_id", "finalized_at"])
-    assert hours.txn_count.sum() == withdrawals.count()
+    withdrawals = awkward_payments.where("status = 'PAID' AND method = 'PIXOUT'")
+    assert hours.txn_count.sum() == withdrawals.dropna(subset=["merchant_id", "finalized_at"]).count()
     assert list(hours.review_rank) == list(range(1, len(hours) + 1))
     assert np.isfinite(hours.anomaly_score).all() and hours.anomaly_score.is_monotonic_decreasing
 
@@ -153,13 +170,14 @@ def test_every_awkward_withdrawal_hour_gets_a_score_and_its_own_rank(awkward_pay
 def test_reasons_are_found_behind_typos_tickets_and_notes(frame):
     # Descriptions made up for the test, with deliberate typos.
     wordings = {
-        "reserve hold": ["reserve hold"] * 9 + ["RESERVE HOLD, ticket 7", "resrve hold", "resrve hold", "undo reserve hold"],
+        "reserve hold": ["reserve hold"] * 9 + ["resrve hold"] * 2 + ["RESERVE HOLD, ticket 7", "undo reserve hold"],
         "reserve release": ["Reserve release (#12)"] * 4 + ["see the note. " * 400 + "reserve release"],
         "correcao de saldo": ["correção de saldo", "Correcao de saldo ", "corrção de saldo\nagain"],
         reasons.OTHER: ["birthday cake", "x"],
         reasons.UNEXPLAINED: [None, "", "4711"],
     }
-    rows = [(None, 1, text, amount) for texts in wordings.values() for text, amount in zip(texts, [-3, None] + [5] * 99)]
+    amounts = [-3, None] + [5] * 99
+    rows = [(None, 1, text, amount) for texts in wordings.values() for text, amount in zip(texts, amounts)]
     groups = reasons.adjustment_reason_groups(frame("adjustments", rows)).drop("wording_count")
     expected = [(reason, len(texts), 5 * len(texts) - 10, 3, 5 * len(texts) - 13) for reason, texts in wordings.items()]
     assert_rows(groups, expected)
@@ -168,5 +186,6 @@ def test_reasons_are_found_behind_typos_tickets_and_notes(frame):
 def test_reason_groups_account_for_every_adjustment(spark):
     adjustments = read_table(spark, sample_folder("sf0.01"), "adjustments")
     groups = as_pandas(reasons.adjustment_reason_groups(adjustments)).set_index("reason")
-    assert (groups.entry_count.sum(), groups.total_amount.sum()) == adjustments.agg(F.count("*"), F.sum("amount")).first()
+    totals = adjustments.agg(F.count("*"), F.sum("amount")).first()
+    assert (groups.entry_count.sum(), groups.total_amount.sum()) == totals
     assert len(groups) < 20 and groups.entry_count.get(reasons.OTHER, 0) < 0.01 * groups.entry_count.sum()

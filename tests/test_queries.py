@@ -28,7 +28,7 @@ def run_all(spark, folder, names):
 
 def selected(request, test):
     """The query names that this run of the tests asks ``test`` for."""
-    return {item.callspec.params["name"] for item in request.session.items if item.originalname == test.__name__}
+    return {item.callspec.params["name"] for item in request.session.items if item.function is test}
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])

@@ -29,11 +29,11 @@ def trade(tables):
 
 
 def test_merchant_indicators(trade):
-    no_withdrawals = [None] * 15
+    baselines, no_withdrawals = [200, math.sqrt(20_000), 1, 0] * 3, [None] * 15
     assert_rows(
         indicators.merchant_indicators(*trade, CLOCK),
         [
-            (1, "Alfa", Decimal("1.5"), 1.5, 3, Decimal("3.5"), 0.8, 0.2, *[200, math.sqrt(20_000), 1, 0] * 3, 100, 100, 400),
+            (1, "Alfa", Decimal("1.5"), 1.5, 3, Decimal("3.5"), 0.8, 0.2, *baselines, 100, 100, 400),
             (2, "Beta", None, None, None, None, 0.5, 0.0, *no_withdrawals),
             (3, "Gama", None, None, None, 4, None, None, *no_withdrawals),
             (5, "Alfa", Decimal("0.5"), 0.0, 0, Decimal("0.5"), 1.0, 0.0, *no_withdrawals),
@@ -110,7 +110,13 @@ def test_equal_looking_adjustments_merge_after_the_limit(tables, limit, shown):
 def test_balances_round_half_to_even(tables):
     assert_rows(
         merchants.merchant_balance_report(tables["merchants"]),
-        [("Alfa", Decimal("100.12"), 1), ("Alfa", 7, 5), ("Beta", Decimal("0.38"), 2), ("Delta", -5, 4), ("Gama", 0, 3)],
+        [
+            ("Alfa", Decimal("100.12"), 1),
+            ("Alfa", 7, 5),
+            ("Beta", Decimal("0.38"), 2),
+            ("Delta", -5, 4),
+            ("Gama", 0, 3),
+        ],
         ordered=True,
     )
 
@@ -123,4 +129,5 @@ def test_minimum_balances_stop_at_the_limit_and_keep_nulls(tables):
 def test_the_latest_bank_balance_may_be_old_but_not_undated_or_in_the_future(tables):
     latest = bank.latest_bank_balances(tables["bank_balances"], CLOCK)
     assert_rows(latest, [("bank_a", datetime(2024, 3, 15, 11, 59), 15), ("bank_b", datetime(2024, 2, 29, 21, 30), 7)])
-    assert_rows(bank.bank_balance_board(latest, ["bank_b", "bank_a", "new.bank"]), [(datetime(2024, 2, 29, 21, 30), 7, 15, None)])
+    board = bank.bank_balance_board(latest, ["bank_b", "bank_a", "new.bank"])
+    assert_rows(board, [(datetime(2024, 2, 29, 21, 30), 7, 15, None)])

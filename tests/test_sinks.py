@@ -14,7 +14,7 @@ from tests.support import assert_rows, stop_at_publication
 from tillbook.functions.times import local_day
 from tillbook.sinks.merge import upsert, upsert_latest
 from tillbook.sinks.reports import write_snapshot
-from tillbook.sinks.table import KEPT_VERSIONS, StoredTable
+from tillbook.sinks.table import KEPT_VERSIONS, UNDATED, StoredTable, outdated_paths
 from tillbook.sources.schemas import SCHEMAS
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (1, 2, 3))
@@ -47,8 +47,8 @@ def test_days_are_replaced_emptied_and_read_one_by_one(open_table, readings):
 
     open_table().replace_days(readings((5, "a", TUESDAY)), [WEDNESDAY])
 
-    assert table.days() == [MONDAY, TUESDAY, None]
-    assert ids(table) == [1, 4, 5] and ids(table, [TUESDAY, WEDNESDAY, None]) == [4, 5]
+    assert table.days() == [UNDATED, MONDAY, TUESDAY]
+    assert ids(table) == [1, 4, 5] and ids(table, [TUESDAY, WEDNESDAY, UNDATED]) == [4, 5]
     assert table.folders([MONDAY]) == monday_files and table.label("note") == "first"
 
 
@@ -63,7 +63,7 @@ def test_a_failed_or_stopped_write_leaves_the_table_as_it_was(open_table, readin
     assert ids(open_table(by_day)) == [1]
 
 
-def test_a_writer_clears_away_only_its_own_outdated_versions(open_table, readings, tmp_path):
+def test_a_writer_clears_away_only_its_own_outdated_versions(spark, open_table, readings, tmp_path):
     open_table().replace(readings((0, "a", MONDAY)))
     (of_earlier_run,) = open_table().folders()
     table = open_table()
@@ -75,6 +75,8 @@ def test_a_writer_clears_away_only_its_own_outdated_versions(open_table, reading
     assert ids(table) == [KEPT_VERSIONS + 3, 99]
     assert Path(of_earlier_run).exists() and not Path(outdated).exists()
     assert len(list((tmp_path / "table/data").iterdir())) == KEPT_VERSIONS + 2
+    left_behind = [f"{tmp_path}/table/versions/0000000001.json", str(Path(of_earlier_run).parent)]
+    assert outdated_paths(spark, tmp_path / "table") == left_behind
 
 
 def test_a_write_that_another_has_overtaken_fails(open_table, readings, monkeypatch):
@@ -115,6 +117,11 @@ def test_an_upsert_treats_null_as_a_key_and_removes_what_is_not_kept(open_table,
     assert sorted(touched) == [MONDAY, TUESDAY] and table.days() == [MONDAY] and ids(table) == [2, 4]
 
 
+def test_a_sentinel_time_beyond_the_calendar_does_not_stop_a_merge(reports, readings):
+    table = reports.table("readings", SCHEMAS["bank_balances"], day=local_day("observed_at", "-03:00"))
+    assert upsert(table, readings((1, "a", date.min)), ["account"]) == [UNDATED] and table.read().count() == 1
+
+
 def test_a_snapshot_is_plain_csv_in_order_and_outlasts_an_empty_report(reports, frame):
     def report(names):
         return frame("merchants", [(n, name, 1) for n, name in enumerate(names)]).orderBy("merchant_id")

@@ -15,7 +15,7 @@ from tillbook.sources.readers import FILE_FORMATS
 from tillbook.sources.schemas import DATABASE_COLUMNS, SCHEMAS, MissingColumnError, conform
 
 # Texts that CSV tends to mangle, made up for the test.
-TEXTS = [*NAMES, '"', '""', "\\", '\\"', "\n", "\r", "x\n", "#x", "﻿x", "a\0b", "null", "\\N", "long " * 5000]
+TEXTS = [*NAMES, '"', '""', "\\", '\\"', "\n", "\r", "x\n", "#x", "\ufeffx", "a\0b", "null", "\\N", "long " * 5000]
 
 # Dump lines, most of them deliberately broken, made up for the test.
 TIME = "2024-01-30 20:45:30.25-03:00"
@@ -66,7 +66,7 @@ def test_every_value_survives_a_file_under_the_database_names(spark, frame, tmp_
 
 def test_columns_are_found_by_name_and_times_without_a_zone_are_utc(spark, tmp_path):
     lines = ["date_time,note,BALANCE,account,id", "2024-01-30 10:00:00,x,1.5,a,1", "2024-01-30 10:00:00-03,,2.500,,2"]
-    (tmp_path / "bank_balances.csv").write_text("\n".join(lines))
+    (tmp_path / "bank_balances.csv").write_text("\r\n".join(lines))
     assert_rows(
         open_source(spark, tmp_path, "csv").table("bank_balances"),
         [(1, "a", Decimal("1.5"), utc("2024-01-30 10:00")), (2, None, Decimal("2.5"), utc("2024-01-30 13:00"))],

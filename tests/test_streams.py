@@ -18,6 +18,7 @@ from tillbook.plans.catalog import named_queries, named_statements
 from tillbook.plans.defaults import PINNED_CLOCK
 from tillbook.streaming.indicators import keep_indicators
 from tillbook.streaming.ledger import keep_payment_log
+from tillbook.streaming.runner import UNTIL_DRAINED
 
 FEEDS = ("payment_changes", "adjustment_feed", "bank_balances")
 # How many tables each job writes per batch. It is stopped just before the last of them.
@@ -71,11 +72,12 @@ def test_a_stream_resumes_with_nothing_lost_or_counted_twice(spark, tmp_path, na
 
 
 def test_live_indicators_equal_the_batch_report_while_the_clock_moves_on(spark, tmp_path):
+    run = partial(live.stream_merchant_indicators, spark, tmp_path, output=f"{tmp_path}/live")
     for piece, hours in enumerate([-26.3, 0.25, 27.6]):
         clock = Clock(PINNED_CLOCK.now + timedelta(hours=hours), "Asia/Kathmandu")
         deliver(tmp_path, piece, pieces=3)
         add_file(tmp_path, "payment_changes", [change(77_000 + piece, 1, "PAID", clock.now)])
-        table = live.stream_merchant_indicators(spark, tmp_path, read_clock=lambda at=clock: at, output=f"{tmp_path}/live")
+        table = run(read_clock=lambda at=clock: at)
 
         payments = spark.createDataFrame(run_sql(named_statements()["merge_payment_changes"], tmp_path))
         expected = rows_of(merchant_indicators(payments, FileSource(spark, tmp_path).table("merchants"), clock))
@@ -111,8 +113,8 @@ def test_indicators_age_while_the_feed_is_quiet(spark, frame, reports, tmp_path)
 def test_one_run_takes_file_after_file_and_empties_a_day_that_a_change_leaves(spark, frame, reports, tmp_path):
     for version, day, amount in ((1, "2024-03-01", 10), (3, "2024-03-02", None), (2, "2024-03-03", 30)):
         add_file(tmp_path, "payment_changes", [change(1, version, "PAID", f"{day} 12:00", amount)])
-    changes = FileSource(spark, tmp_path).stream("payment_changes", max_batch_bytes=1)
-    log = keep_payment_log(changes, lambda: frame("merchants", TABLES["merchants"]), reports, trigger={"availableNow": True})
+    changes = FileSource(spark, tmp_path, options={"maxBytesPerTrigger": "1"}).stream("payment_changes")
+    log = keep_payment_log(changes, lambda: frame("merchants", TABLES["merchants"]), reports, trigger=UNTIL_DRAINED)
     assert_rows(log.result(), [(date(2024, 3, 2), "Alfa", "p", "PIXOUT", 1, None)])
     assert log.query.lastProgress["batchId"] == 2
 
@@ -124,7 +126,8 @@ def test_a_late_request_joins_two_runs_across_midnight(feed):
     job = live.stream_withdrawal_bursts
     before = [request(n, f"2024-03-01 23:{minute}") for n, minute in enumerate((40, 45, 55))]
     assert feed(job, *before, request(7, "2024-03-02 00:15")).count() == 1
-    assert_rows(feed(job, request(8, "2024-03-02 00:05")), [(1, utc("2024-03-01 23:40"), utc("2024-03-02 00:15"), 5, 50)])
+    joined = feed(job, request(8, "2024-03-02 00:05"))
+    assert_rows(joined, [(1, utc("2024-03-01 23:40"), utc("2024-03-02 00:15"), 5, 50)])
 
 
 def test_a_payment_is_flagged_by_other_traffic_and_cleared_by_a_late_timely_outcome(feed):

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 
 from tillbook.clock import Clock
 from tillbook.jobs import refresh
+from tillbook.jobs.sheets import export_sheets
 from tillbook.operators.bank import MAIN_ACCOUNTS
 from tillbook.plans.catalog import named_queries
 from tillbook.session import build_session
 from tillbook.sinks.reports import Reports
+from tillbook.sinks.table import outdated_paths
 from tillbook.sources.formats import write_options
 from tillbook.sources.readers import FILE_FORMATS, Source, open_source
 from tillbook.streaming.runner import UNTIL_DRAINED, Trigger, repeat
@@ -33,6 +35,11 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
 
 
+def _outdated(options: argparse.Namespace) -> None:
+    for path in outdated_paths(build_session(), options.table):
+        print(path)
+
+
 def _refresh(options: argparse.Namespace) -> None:
     source = _source(options)
     reports, pause = Reports(source.spark, options.output), options.retry_pause
@@ -45,6 +52,8 @@ def _refresh(options: argparse.Namespace) -> None:
 
     def run_once() -> None:
         jobs[options.job](source, reports, _clock(options))
+        if options.sheets:
+            export_sheets(reports)
 
     if options.every is None:
         run_once()
@@ -103,6 +112,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the ready-made queries").set_defaults(run=_list)
+    outdated = commands.add_parser("outdated", help="list what earlier runs left in a table and may be deleted")
+    outdated.add_argument("table", help="folder of a stored table")
+    outdated.set_defaults(run=_outdated)
 
     def command(name: str, run: Callable, summary: str, *, needs_output: bool = True) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=summary, description=summary)
@@ -117,10 +129,12 @@ def _parser() -> argparse.ArgumentParser:
     refreshing = command("refresh", _refresh, "recompute and publish the daily reports")
     refreshing.add_argument("job", choices=["all", "indicators", "ledger", "bank"])
     refreshing.add_argument("--every", type=int, metavar="SECONDS", help="keep refreshing at this interval")
+    refreshing.add_argument("--sheets", action="store_true", help="also export the reports as CSV for the workbook")
     refreshing.add_argument("--retry-pause", type=float, default=refresh.RETRY_PAUSE_SECONDS, metavar="SECONDS")
 
     streaming = command("stream", _stream, "keep a table current from a folder of feed files")
-    streaming.add_argument("name", choices=[name for name, query in named_queries().items() if _takes(query, "trigger")])
+    streams = [name for name, query in named_queries().items() if _takes(query, "trigger")]
+    streaming.add_argument("name", choices=streams, metavar="NAME", help=", ".join(streams))
     streaming.add_argument("--every", type=int, default=60, metavar="SECONDS", help="trigger interval (default: 60)")
     streaming.add_argument("--drain", action="store_true", help="stop once the files that are there are done")
 

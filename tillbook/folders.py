@@ -12,6 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._file_system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -22,7 +23,10 @@ class Folder:
         """The entries of a subfolder; none if it does not exist."""
         if not self.has_folder(name):
             return []
-        return [entry.getPath().getName() for entry in self._file_system.listStatus(self._child(name))]
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._file_system.listStatus(self._child(name)))
+        # Joined in the JVM, a listing takes one call to fetch instead of three per entry.
+        lines = self._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\n").splitlines()
+        return [line.rpartition("/")[2] for line in lines]
 
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._child(name))

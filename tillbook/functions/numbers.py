@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -28,7 +26,7 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def quotient(dividend: Column, divisor: int | Decimal) -> Column:
+def quotient(dividend: Column, divisor: int) -> Column:
     """Exact whole-number division, truncating towards zero."""
     return F.call_function("div", dividend, F.lit(divisor))
 

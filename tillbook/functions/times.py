@@ -77,6 +77,11 @@ def month_label(day: Column) -> Column:
     return F.substring_index(day.cast("string"), "-", 2)
 
 
+def within_calendar(day: Column) -> Column:
+    """The nearest date that Python can hold, the first one for null. A sentinel time can lie a day beyond them."""
+    return F.least(F.greatest(day, F.expr("DATE '0001-01-01'")), F.expr("DATE '9999-12-31'"))
+
+
 def start_of_day(day: Column | str, zone: str) -> Column:
     """The first instant of a local date."""
     return F.to_utc_timestamp(F.timestamp_micros(F.unix_date(day) * DAY), zone)

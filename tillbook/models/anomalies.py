@@ -45,7 +45,8 @@ def withdrawal_anomalies(payments: DataFrame, *, zone: str = LOCAL_ZONE, codes:
     standardised = checkpointed(hours.withColumns(z_scores).drop(*SIGNALS))
 
     risky = [F.greatest(name, F.lit(0.0)) for name in z_scores]
-    whitened = [sum(score * float(w) for score, w in zip(risky, row)) for row in _whitening(standardised, list(z_scores))]
+    whitening = _whitening(standardised, list(z_scores)).tolist()
+    whitened = [sum(score * weight for score, weight in zip(risky, weights)) for weights in whitening]
     strongest = F.greatest(*(F.struct(z.alias("z"), F.lit(name).alias("name")) for z, name in zip(risky, SIGNALS)))
     scored = standardised.withColumns(
         {

@@ -10,11 +10,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.clock import LOCAL_ZONE
+from tillbook.clock import LOCAL_ZONE, Clock
 from tillbook.functions.codes import CODES, Codes
-from tillbook.functions.numbers import or_zero
+from tillbook.functions.numbers import or_zero, z_score
 from tillbook.functions.times import local_hour_of_day
-from tillbook.operators.keyed import present, stacked
+from tillbook.operators.keyed import join_salted, present, stacked, with_names
 from tillbook.session import checkpointed, written
 
 _CONTEXT = ["method", "provider", "time_band", "size_band"]
@@ -85,7 +85,7 @@ class FailureModel:
     def score(self, payments: DataFrame) -> DataFrame:
         """Add ``failure_probability``. Neither the status nor the settlement time is looked at."""
         probability = _probability(self.context.log_odds() + or_zero("merchant_odds"))
-        known = _with_context(payments, self.zone).join(self.merchant_effects, "merchant_id", "left")
+        known = _with_context(join_salted(payments, self.merchant_effects, ["merchant_id"], "left"), self.zone)
         return known.select(*payments.columns, probability.alias("failure_probability"))
 
 
@@ -98,6 +98,30 @@ def backtest_failure_model(
     return model.score(later).select("payment_id", "is_failed", "failure_probability")
 
 
+def merchant_excess_failures(
+    payments: DataFrame, merchants: DataFrame, clock: Clock, *, codes: Codes = CODES
+) -> DataFrame:
+    """Each listed merchant's failures today against those that a model of all earlier days expects.
+
+    A merchant that sells by card at night always fails often. The ``z_score`` singles out those that fail more than
+    their own mix of payments and their record explain.
+    """
+    model = FailureModel.fit(payments.where(F.col("created_at") < clock.day_start), zone=clock.zone, codes=codes)
+    today = _attempts(payments, codes).where(F.col("created_at").between(clock.day_start, clock.now))
+    failed, chance = F.count_if("is_failed"), F.col("failure_probability")
+    figures = (
+        model.score(today)
+        .groupBy("merchant_id")
+        .agg(
+            F.count("*").alias("attempt_count"),
+            failed.alias("fail_count"),
+            F.sum(chance).alias("expected_failures"),
+            z_score(failed, F.sum(chance), F.sqrt(F.sum(chance * (1 - chance)))).alias("z_score"),
+        )
+    )
+    return with_names(figures, merchants)
+
+
 def _attempts(payments: DataFrame, codes: Codes) -> DataFrame:
     return payments.where(codes.is_attempt & present("created_at")).withColumn("is_failed", codes.is_failed)
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from statistics import fmean
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.clock import LOCAL_ZONE, midnight
@@ -22,8 +22,6 @@ from tillbook.operators.keyed import present
 from tillbook.session import checkpointed
 
 _HALF_LIFE_DAYS = 28
-# A day counts for at most this many times the usual size of its series' days, so one freak amount sets no level.
-_SPIKE_LIMIT = 10
 # A weekday's own mean counts as much as that of all working days, or of the weekend, after this many weeks.
 _RHYTHM_PRIOR_WEEKS = 12
 _WORKING_DAYS, _WEEKEND = range(5), range(5, 7)
@@ -131,6 +129,10 @@ def _levels(history: DataFrame, series: str, rhythm: _Rhythm) -> DataFrame:
 
 
 def _without_spikes(days: DataFrame, series: str) -> DataFrame:
+    """Pull days that lie beyond Tukey's outer fences back to them, so that one freak amount sets no level."""
     volume = F.col("volume").cast("double")
-    limit = _SPIKE_LIMIT * F.median(F.nullif(F.abs(volume), F.lit(0.0))).over(Window.partitionBy(series))
-    return days.withColumn("limit", limit).withColumn("volume", F.greatest(F.least(volume, "limit"), -F.col("limit")))
+    lower, upper = F.col("quartiles")[0], F.col("quartiles")[1]
+    reach = 3 * (upper - lower)
+    return days.withColumn("quartiles", F.percentile(volume, [0.25, 0.75]).over(Window.partitionBy(series))).withColumn(
+        "volume", F.greatest(F.least(volume, upper + reach), lower - reach)
+    )

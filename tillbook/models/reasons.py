@@ -40,18 +40,30 @@ def adjustment_reason_groups(
         )
         .withColumn("wording_id", F.unhex(F.md5("wording")))
     )
-    reasons = _assign_reasons(wordings.where(F.col("wording") != ""), min_share, min_overlap)
-    reason = F.coalesce("reason", F.when(F.col("wording") != "", OTHER).otherwise(UNEXPLAINED))
+    described = wordings.where(F.col("wording") != "")
+    (described_count,) = described.agg(F.sum("entry_count")).first()
+    phrases = described.where(F.col("entry_count") >= max(2, min_share * (described_count or 0))).select(
+        F.col("wording_id").alias("phrase_id"), F.col("wording").alias("phrase"), F.col("entry_count").alias("uses")
+    )
+    fallback = F.when(F.col("wording") != "", OTHER).otherwise(UNEXPLAINED)
     return (
-        wordings.join(reasons, "wording_id", "left")
-        .groupBy(reason.alias("reason"))
+        wordings.join(_assign_reasons(described, phrases, min_overlap), "wording_id", "left")
+        .groupBy("phrase_id", fallback.alias("fallback"))
         .agg(
             F.count("*").alias("wording_count"),
             F.sum("entry_count").alias("entry_count"),
             total_or_zero("credited").alias("credited"),
             total_or_zero("debited").alias("debited"),
         )
-        .withColumn("total_amount", (F.col("credited") - F.col("debited")).cast(MONEY))
+        .join(phrases, "phrase_id", "left")
+        .select(
+            F.coalesce("phrase", "fallback").alias("reason"),
+            "wording_count",
+            "entry_count",
+            "credited",
+            "debited",
+            (F.col("credited") - F.col("debited")).cast(MONEY).alias("total_amount"),
+        )
     )
 
 
@@ -61,28 +73,22 @@ def _wording(description: Column) -> Column:
     return F.trim(F.regexp_replace(F.regexp_replace(plain, _CITATION, " "), r"\P{L}+", " "))
 
 
-def _assign_reasons(wordings: DataFrame, min_share: float, min_overlap: float) -> DataFrame:
-    (described,) = wordings.agg(F.sum("entry_count")).first()
-    phrases = wordings.where(F.col("entry_count") >= max(2, min_share * (described or 0))).select(
-        F.col("wording_id").alias("phrase_id"),
-        F.col("wording").alias("phrase"),
-        F.col("entry_count").alias("uses"),
-        _trigrams("wording").alias("trigrams"),
-    )
+def _assign_reasons(wordings: DataFrame, phrases: DataFrame, min_overlap: float) -> DataFrame:
+    """The ``phrase_id`` of each wording's reason. What is broadcast is a few numbers for each common phrase."""
+    sizes = phrases.select("phrase_id", "uses", F.size(_trigrams("phrase")).alias("size"))
     mentions = checkpointed(
         wordings.select("wording_id", F.explode(_trigrams("wording")).alias("trigram"))
-        .join(phrases.select("phrase_id", F.explode("trigrams").alias("trigram")), "trigram")
+        .join(phrases.select("phrase_id", F.explode(_trigrams("phrase")).alias("trigram")), "trigram")
         .groupBy("wording_id", "phrase_id")
         .count()
-        .join(phrases, "phrase_id")
-        .withColumn("overlap", F.col("count") / F.size("trigrams"))
+        .join(F.broadcast(sizes), "phrase_id")
+        .withColumn("overlap", F.col("count") / F.col("size"))
         .where(F.col("overlap") >= min_overlap)
-        .drop("trigrams")
     )
-    commonest = F.max_by("phrase_id", F.struct("uses", -F.length("phrase"), "phrase")).alias("phrase_id")
+    commonest = F.max_by("phrase_id", F.struct("uses", -F.col("size"), "phrase_id")).alias("phrase_id")
     reasons = mentions.groupBy("wording_id").agg(commonest).where(F.col("wording_id") == F.col("phrase_id"))
-    fullest = F.max_by("phrase", F.struct("overlap", "count", "uses", "phrase")).alias("reason")
-    return mentions.join(reasons, "phrase_id", "left_semi").groupBy("wording_id").agg(fullest)
+    fullest = F.max_by("phrase_id", F.struct("overlap", "count", "uses", "phrase_id")).alias("phrase_id")
+    return mentions.join(F.broadcast(reasons), "phrase_id", "left_semi").groupBy("wording_id").agg(fullest)
 
 
 def _trigrams(text: str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -11,7 +13,7 @@ from tillbook.clock import LOCAL_ZONE
 from tillbook.functions.codes import CODES, Codes
 from tillbook.functions.times import local_day, local_hour_of_day
 from tillbook.operators.keyed import present
-from tillbook.session import checkpointed
+from tillbook.session import checkpointed, run_together
 
 FEATURES = ["log_count", "log_amount", "withdrawal_share", "night_share", "weekend_share"]
 
@@ -34,9 +36,12 @@ def merchant_features(payments: DataFrame, *, zone: str = LOCAL_ZONE, codes: Cod
 
 
 def merchant_segments(
-    payments: DataFrame, *, segments: int = 5, seed: int = 1, zone: str = LOCAL_ZONE, codes: Codes = CODES
+    payments: DataFrame, *, segments: int = 5, restarts: int = 3, zone: str = LOCAL_ZONE, codes: Codes = CODES
 ) -> DataFrame:
-    """The :func:`merchant_features`, with a ``segment`` found by k-means on their standardised values."""
+    """The :func:`merchant_features`, with a ``segment`` found by k-means on their standardised values.
+
+    One run can end in a poor local optimum, so the tightest of ``restarts`` runs is kept.
+    """
     merchants = checkpointed(merchant_features(payments, zone=zone, codes=codes))
     scales = merchants.agg(*(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES)).first()
     varying = [
@@ -47,5 +52,6 @@ def merchant_segments(
     if not varying:
         return merchants.withColumn("segment", F.lit(0))
     points = merchants.withColumn("features", array_to_vector(F.array(*varying)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    runs = [KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment") for seed in range(restarts)]
+    models = run_together(payments.sparkSession, [partial(run.fit, points) for run in runs])
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tillbook.functions.codes import CODES, Codes
-from tillbook.functions.numbers import MONEY, or_zero, quotient
+from tillbook.functions.numbers import MONEY, or_zero
 from tillbook.functions.text import ascii_upper
 from tillbook.functions.times import SECOND, micros, micros_between
 from tillbook.operators.keyed import present, stacked
@@ -34,7 +34,7 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.sum(measure(column.name).cast("decimal(28,4)")).alias("total"),
         )
 
-    return stacked(_findings(name, rows, [of_column(column) for column in rows.schema]) for name, rows in tables.items())
+    return stacked(_findings(name, rows, list(map(of_column, rows.schema))) for name, rows in tables.items())
 
 
 def source_quality_audit(
@@ -74,7 +74,7 @@ def duplicate_payment_suspects(
 ) -> DataFrame:
     """Paid deposits and withdrawals that follow one of the same merchant, method, provider and amount too closely."""
     alike, order = ["merchant_id", "method", "provider", "amount"], ["created_at", "payment_id"]
-    transfers = payments.where(codes.is_transfer & present("merchant_id", "amount", "created_at")).select(*alike, *order)
+    transfers = payments.where(codes.is_transfer & present("merchant_id", "amount", "created_at"))
     gap = micros_between("before.created_at", "created_at")
     return (
         scan(transfers, alike, order, before=previous(*order))
@@ -104,7 +104,7 @@ def payment_audit_sample(
         raise ValueError("The first sampling point must lie within the first interval")
 
     def points_up_to(position: Column) -> Column:
-        return quotient(position + (interval - first_point), interval)
+        return F.floor((position + (interval - first_point)) / interval).cast("long")
 
     paid = payments.where(codes.is_paid & (F.col("amount") > 0)).select("payment_id", "merchant_id", "amount")
     reached = F.col("cumulative_amount").cast(MONEY)

@@ -179,6 +179,7 @@ def withdrawal_bank_cover(payments: DataFrame, bank_balances: DataFrame, *, code
     slices = Slices(on_timeline(bank_balances), ["provider"], ["finalized_at", "kind", "payment_id"])
     debited = running_sum(or_zero(F.when(F.col("kind") == debit, F.col("amount"))))
     timeline = slices.scan(on_timeline(_readings(bank_balances)), debited=debited)
+    timeline = checkpointed(timeline.where(F.col("kind") != debit).drop("amount"))
     last_reading = last_known(F.when(F.col("kind") == reading, F.struct("snapshot_id", "balance", "debited")))
     withdrawn_since = (F.col("debited") - F.col("reading.debited")).cast(MONEY)
     return (

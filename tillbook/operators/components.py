@@ -1,26 +1,39 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node merges into the member of its neighbourhood that has the lowest hash. Whatever the shape of
-the graph, that removes a constant share of the nodes on average, so a chain of n nodes takes about log n passes and
-each pass is smaller than the last. Neighbourhoods are aggregated, never collected.
+In each pass, every task finds the components of the edges that it happens to hold, and every node merges into the
+node of lowest hash that it is connected to in any task. That includes its neighbours, so whatever the shape of the
+graph a constant share of the nodes goes on average. A chain of n nodes takes about log n passes at most, and each pass
+is smaller than the last.
 """
 
 from __future__ import annotations
 
-from itertools import count
+import sys
+from collections.abc import Iterable, Iterator
+from itertools import batched, count
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.keyed import join_salted
 from tillbook.session import checkpointed, written
 
+# Executors get this module's task function with the task, so the package need not be installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A task looks at this many Arrow batches of edges at a time: by default, a million edges.
+_CHUNKS_AT_ONCE = 100
+
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For each ``node`` that a two-column frame links to another, the lowest node of its ``component``."""
+    """For each ``node`` that two columns of ids link to another, its component's ``lowest`` node and ``size``."""
     edges = checkpointed(_simplified(links.toDF("node", "other")))
     passes = []
     for seed in count():
-        merges = checkpointed(_lowest_neighbours(edges, seed))
+        merges = checkpointed(_merges(edges, seed))
         passes.append(merges)
         # A checkpoint here would hand on the optimiser's size estimate, which the joins cube in every pass.
         edges = written(_simplified(_renamed(_renamed(edges, "node", merges), "other", merges)))
@@ -30,19 +43,39 @@ def connected_components(links: DataFrame) -> DataFrame:
     roots = passes.pop()
     while passes:
         roots = checkpointed(_renamed(passes.pop(), "root", roots))
-    lowest = roots.groupBy("root").agg(F.min("node").alias("component"))
-    return roots.join(lowest, "root").select("node", "component")
+    components = roots.groupBy("root").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
+    return join_salted(roots, components, ["root"]).select("node", "lowest", "size")
+
+
+def _merges(edges: DataFrame, seed: int) -> DataFrame:
+    hashed = edges.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in edges.columns})
+    offers = hashed.mapInArrow(_local_roots, "node long, root long, root_hash long")
+    return offers.groupBy("node").agg(F.min_by("root", "root_hash").alias("root"))
+
+
+def _local_roots(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for some_chunks in batched(chunks, _CHUNKS_AT_ONCE):
+        columns = [column.to_numpy() for column in pa.Table.from_batches(some_chunks).columns]
+        nodes, first_seen, ends = np.unique(np.concatenate(columns[:2]), return_index=True, return_inverse=True)
+        hashes = np.concatenate(columns[2:])[first_seen]
+        by_hash = np.argsort(hashes)
+        roots = by_hash[_lowest_connected(np.argsort(by_hash)[ends].reshape(2, -1), len(nodes))]
+        yield pa.record_batch({"node": nodes[by_hash], "root": nodes[roots], "root_hash": hashes[roots]})
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in edges.columns]
-    offers = edges.select(F.least(*ends).alias("offer"), F.explode(F.array("node", "other")).alias("node"))
-    return offers.groupBy("node").agg(F.min_by("offer.id", "offer.hash").alias("root"))
+def _lowest_connected(ends: np.ndarray, node_count: int) -> np.ndarray:
+    """For nodes numbered from 0, the lowest number that the edges in the two rows of ``ends`` connect each to."""
+    roots = np.arange(node_count)
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
 
 
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace the nodes in a column by what they were merged into, if anything."""
-    merged = rows.join(merges.select(F.col("node").alias(column), F.col("root").alias("_root")), column, "left")
+    merged = join_salted(rows, merges.toDF(column, "_root"), [column], "left")
     return merged.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)
 
 

@@ -9,6 +9,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SALT_PARTS = 1000
+
 
 def present(*columns: str) -> Column:
     """None of the columns is null. Unlike ``dropna``, this condition reaches the scan."""
@@ -34,16 +36,36 @@ def join_on_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, like: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left join to one row per key, where a single key may hold much of ``rows``.
+
+    Adaptive execution splits no join that shares its shuffle with an aggregate. So one pass over ``rows`` finds their
+    heavy keys, each of those is dealt out over a part per thousandth of the rows, and its lookup row is copied to all.
+    ``like`` is a cheaper frame with the same heavy keys to look for them in.
+    """
+    key_hash = F.xxhash64(*keys)
+    heaviest = F.call_function("approx_top_k", key_hash, F.lit(_SALT_PARTS), F.lit(10 * _SALT_PARTS))
+    row_count, candidates = (rows if like is None else like).agg(F.count("*"), heaviest).first()
+    heavy = {hashed: parts for hashed, count in candidates if (parts := count * _SALT_PARTS // row_count) > 1}
+    listed = ", ".join(f"{hashed}L, {parts}" for hashed, parts in heavy.items())
+    part_count = F.coalesce(F.expr(f"CAST(map({listed}) AS MAP<BIGINT, INT>)")[key_hash], F.lit(1))
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), part_count))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), part_count - 1)))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in ``others``."""
     return join_on_groups(rows, others.select(*keys), keys, "left_anti")
 
 
-def with_names(rows: DataFrame, merchants: DataFrame, how: str = "inner") -> DataFrame:
-    """Put the name, ``merchant``, after ``merchant_id``. By default, rows of unlisted merchants drop out.
+def with_names(rows: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Put the name, ``merchant``, after the ``merchant_id`` of some aggregates. Unlisted merchants drop out.
 
     The merchant list grows with the business, so it is left to Spark to broadcast it while it is small.
     """
     columns = list(rows.columns)
     columns.insert(columns.index("merchant_id") + 1, "merchant")
-    return rows.join(merchants.select("merchant_id", "merchant"), "merchant_id", how).select(*columns)
+    return rows.join(merchants.select("merchant_id", "merchant"), "merchant_id").select(*columns)

@@ -9,7 +9,7 @@ from tillbook.clock import LOCAL_ZONE, Clock
 from tillbook.functions.codes import CODES, Codes
 from tillbook.functions.numbers import total
 from tillbook.functions.times import local_day, minute_label
-from tillbook.operators.keyed import present, with_names
+from tillbook.operators.keyed import join_salted, present, with_names
 
 # The adjustment report shows this many totals of a day.
 ADJUSTMENTS_PER_DAY = 100
@@ -53,7 +53,7 @@ def backoffice_adjustments(
     Totals that look the same, as those of two merchants with one name can, are shown once. That happens after the
     limit, so the report may be shorter than it. :func:`adjustment_history` hides nothing.
     """
-    lines = _adjustment_lines(adjustment_totals(_of_today(adjustments, clock), zone=clock.zone), merchants)
+    lines = _adjustment_lines(adjustment_history(_of_today(adjustments, clock), merchants, zone=clock.zone))
     if limit is not None:
         lines = lines.orderBy(*_earliest_first()).limit(limit)
     shown = lines.groupBy(*_ADJUSTMENT_COLUMNS).agg(F.min("last_created_at").alias("last_created_at"))
@@ -66,13 +66,13 @@ def adjustment_log(totals: DataFrame, merchants: DataFrame) -> DataFrame:
     Spark applies the rank limit before the shuffle as well, so a day's task gets only each partition's first rows.
     """
     rank = F.row_number().over(Window.partitionBy("day").orderBy(*_earliest_first()))
-    ranked = _adjustment_lines(totals, merchants).withColumn("rank", rank)
+    ranked = _adjustment_lines(_named(totals, merchants, totals)).withColumn("rank", rank)
     return ranked.where(F.col("rank") <= ADJUSTMENTS_PER_DAY).select("day", *_ADJUSTMENT_COLUMNS).distinct()
 
 
 def adjustment_history(adjustments: DataFrame, merchants: DataFrame, *, zone: str = LOCAL_ZONE) -> DataFrame:
     """Every adjustment total of every day, with the merchant's id and, if it is listed, its name."""
-    return with_names(adjustment_totals(adjustments, zone=zone), merchants, "left")
+    return _named(adjustment_totals(adjustments, zone=zone), merchants, adjustments)
 
 
 def adjustment_totals(adjustments: DataFrame, *, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -97,8 +97,16 @@ def _of_today(rows: DataFrame, clock: Clock) -> DataFrame:
     return rows.where(F.col("created_at").between(clock.day_start, clock.now))
 
 
-def _adjustment_lines(totals: DataFrame, merchants: DataFrame) -> DataFrame:
-    return with_names(totals, merchants, "left").select("day", *_ADJUSTMENT_COLUMNS, "last_created_at").distinct()
+def _named(totals: DataFrame, merchants: DataFrame, like: DataFrame) -> DataFrame:
+    """Descriptions are free text, so a merchant can have as many totals as adjustments, and the join is salted."""
+    named = join_salted(totals, merchants.select("merchant_id", "merchant"), ["merchant_id"], "left", like=like)
+    return named.select(
+        "day", "minute", "merchant_id", "merchant", "description", "entry_count", "total_amount", "last_created_at"
+    )
+
+
+def _adjustment_lines(named_totals: DataFrame) -> DataFrame:
+    return named_totals.select("day", *_ADJUSTMENT_COLUMNS, "last_created_at").distinct()
 
 
 def _earliest_first() -> list[Column]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.numbers import or_zero
 from tillbook.functions.text import is_missing, lenient_decimal, normalised_name
 from tillbook.operators.components import connected_components
-from tillbook.operators.keyed import stacked
+from tillbook.operators.keyed import join_salted, stacked
 from tillbook.operators.ordered import Slices, previous, running_sum
 from tillbook.session import checkpointed
 from tillbook.sources.schemas import AMOUNT, BALANCE
@@ -79,14 +79,14 @@ def merchant_identity_groups(merchants: DataFrame, snapshots: DataFrame) -> Data
     spellings = stacked(table.select("merchant_id", "merchant") for table in (merchants, snapshots)).distinct()
     names = checkpointed(spellings.select("merchant_id", normalised_name(F.col("merchant")).alias("name")))
     # Linking each holder of a name to its first holder connects them with one link each, not with all pairs.
-    first_holders = names.where(F.col("name") != "").groupBy("name").agg(F.min("merchant_id").alias("first_id"))
-    links = names.join(first_holders, "name").select("merchant_id", "first_id")
-    members = connected_components(links).toDF("merchant_id", "group_id")
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    holders = names.where(F.col("name") != "")
+    first_holders = holders.groupBy("name").agg(F.min("merchant_id").alias("first_id"))
+    links = join_salted(holders, first_holders, ["name"]).select("merchant_id", "first_id")
+    members = connected_components(links).toDF("merchant_id", "group_id", "group_size")
     return (
         names.select("merchant_id")
         .distinct()
-        .join(members.join(sizes, "group_id"), "merchant_id", "left")
+        .join(members, "merchant_id", "left")
         .select(
             "merchant_id",
             F.coalesce("group_id", "merchant_id").alias("group_id"),

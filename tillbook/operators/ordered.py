@@ -14,9 +14,8 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, TimestampType
 
-from tillbook.functions.packing import pack, unpack
 from tillbook.operators.keyed import join_on_groups
 
 # Rows are halved this many times, into 32 to 16,384 slices. The upper bound also bounds the collected sample, and
@@ -77,21 +76,25 @@ def scan(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **measur
 class Slices:
     """Cut points sampled from ``like``, for scanning any rows that are spread over keys and order as those are.
 
-    Sample the raw table and scan its cleaned form, and the cleaning is not run for the sample. Scans that follow
-    each other on the same slices share one shuffle.
+    Sample the raw table and scan its cleaned form, and the cleaning is not run for the sample. One sample can also
+    serve several scans in a row.
     """
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> None:
         self._keys, self._order_by = list(keys), list(order_by)
         self._slice = "_".join(["_slice", *keys, *order_by])
         key_hash = f"xxhash64({', '.join(['0', *keys])})"
-        self._position = F.struct(F.expr(key_hash).alias("key_hash"), *order_by)
-
-        positions = like.select(self._position.alias("position"))
-        self._cuts_type = ArrayType(positions.schema["position"].dataType)
-        row_count = positions.count()
+        # Cut points travel as JSON, which would cut an instant to milliseconds.
+        instants = {name for name in order_by if like.schema[name].dataType == TimestampType()}
+        order = (F.unix_micros(name).alias(name) if name in instants else name for name in order_by)
+        position = F.struct(F.expr(key_hash).alias("key_hash"), *order)
+        position_type = like.select(position).schema.toNullable()[0].dataType
+        self._position, self._cuts_type = position.cast(position_type), ArrayType(position_type)
+
+        row_count = like.count()
         self._halvings = min(max((row_count // _ROWS_PER_SLICE).bit_length(), _MIN_HALVINGS), _MAX_HALVINGS)
-        cuts = _sample_cuts(positions, row_count, 2**self._halvings)
+        sample = like.sample(min(1.0, 2**self._halvings * _SAMPLES_PER_SLICE / max(row_count, 1)), seed=0)
+        cuts = _even_cuts(sample, self._position, 2**self._halvings)
         self._cuts = [text for _, text in cuts]
         divided_hashes = ", ".join(f"{cut_hash}L" for cut_hash in sorted({cut_hash for cut_hash, _ in cuts}))
         self._is_divided = F.expr(f"{key_hash} IN ({divided_hashes})") if cuts else F.lit(False)
@@ -128,17 +131,16 @@ class Slices:
         """Number each row's slice by halving: a step compares it with the cut in the middle of its part so far."""
         if self._slice in rows.columns:
             return rows
-        rows, number = rows.withColumn(self._slice, F.lit(0)), F.col(self._slice)
+        rows, number = rows.withColumns({self._slice: F.lit(0), "_position": self._position}), F.col(self._slice)
         for remaining in range(self._halvings, 0, -1):
             middles = self._cuts[2 ** (remaining - 1) - 1 :: 2**remaining]
-            middle = F.get(unpack(F.lit(f"[{','.join(middles)}]"), self._cuts_type), number)
-            rows = rows.withColumn(self._slice, number * 2 + F.when(middle <= self._position, 1).otherwise(0))
-        return rows
+            middle = F.get(F.from_json(F.lit(f"[{','.join(middles)}]"), self._cuts_type), number)
+            rows = rows.withColumn(self._slice, number * 2 + F.when(middle <= F.col("_position"), 1).otherwise(0))
+        return rows.drop("_position")
 
 
-def _sample_cuts(positions: DataFrame, row_count: int, slice_count: int) -> list[tuple[int, str]]:
+def _even_cuts(sample: DataFrame, position: Column, slice_count: int) -> list[tuple[int, str]]:
     """The key hash and the packed position of each of the cuts between ``slice_count`` slices, in order."""
-    share = min(1.0, slice_count * _SAMPLES_PER_SLICE / max(row_count, 1))
-    in_order = positions.sample(share, seed=0).agg(F.sort_array(F.collect_list("position")).alias("positions"))
-    sample = in_order.select(F.explode("positions").alias("cut")).select("cut.key_hash", pack("cut")).collect()
-    return [tuple(sample[len(sample) * index // slice_count]) for index in range(1, slice_count)] if sample else []
+    in_order = sample.agg(F.sort_array(F.collect_list(position)).alias("positions"))
+    points = in_order.select(F.explode("positions").alias("cut")).select("cut.key_hash", F.to_json("cut")).collect()
+    return [tuple(points[len(points) * index // slice_count]) for index in range(1, slice_count)] if points else []

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.clock import LOCAL_ZONE, Clock
 from tillbook.functions.codes import CODES, Codes
-from tillbook.functions.numbers import MONEY, or_zero, quotient, total_or_zero
+from tillbook.functions.numbers import MONEY, quotient, total_or_zero
 from tillbook.functions.times import HOUR, SECOND, floor_to, local_day, micros, micros_between, shifted, utc_floor
 from tillbook.operators.keyed import join_on_groups, present
 from tillbook.operators.ordered import running_sum, scan
@@ -194,7 +194,7 @@ def _percentile_seconds(settled: DataFrame, group: list[str], percentiles: Seque
                 "txn_count": txn_count,
                 "mean_seconds": F.sum("waited").over(whole) / txn_count / SECOND,
                 "max_seconds": F.max("longest").over(whole) / SECOND,
-                "before": or_zero(F.sum("count").over(whole.orderBy("second").rowsBetween(Window.unboundedPreceding, -1))),
+                "before": F.sum("count").over(whole.orderBy("second")) - F.col("count"),
             }
         )
     )

@@ -9,7 +9,7 @@ from tillbook.clock import LOCAL_ZONE, Clock
 from tillbook.functions.codes import CODES, Codes
 from tillbook.functions.numbers import ratio, total, total_or_zero
 from tillbook.functions.times import local_day, month_label
-from tillbook.operators.keyed import present, with_names
+from tillbook.operators.keyed import join_salted, present, with_names
 from tillbook.operators.ordered import Slices, running_sum
 from tillbook.session import checkpointed
 
@@ -59,10 +59,11 @@ def fee_revenue_ranking(
     ranked = Slices(earners, ["month"], ["tier"]).scan(
         tiers, size_so_far=running_sum(F.col("size")), earned_so_far=running_sum(F.col("earned"))
     )
+    # One row per calendar month, so it is safe to broadcast.
     months = earners.groupBy("month").agg(total("fee_revenue").alias("month_total"))
     return (
-        earners.join(ranked, ["month", "tier"])
-        .join(months, "month")
+        join_salted(earners, ranked, ["month", "tier"])
+        .join(F.broadcast(months), "month")
         .select(
             month_label(F.col("month")).alias("month"),
             "merchant_id",

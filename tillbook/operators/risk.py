@@ -84,28 +84,23 @@ def trailing_withdrawal_totals(payments: DataFrame, *, codes: Codes = CODES) ->
     An amount enters all three totals when it settles and leaves each just after that range has passed, so the totals
     are running sums. They are read off after all the moves of an instant.
     """
-    settled_at, amount, nothing = F.unix_micros("finalized_at"), or_zero("amount").cast(MONEY), F.lit(None).cast(MONEY)
-
-    def event(at: Column, moves: dict[str, Column]) -> Column:
-        amounts = (moves.get(name, nothing).alias(f"{name}_move") for name in RECENT_COLUMNS)
-        return F.struct(at.alias("at"), F.lit(not moves).alias("is_reading"), *amounts)
-
-    events = [
-        event(settled_at, dict.fromkeys(RECENT_COLUMNS, amount)),
-        event(settled_at, {}),
-        *(event(settled_at + hours * HOUR + 1, {name: -amount}) for hours, name in zip(GRAINS.values(), RECENT_COLUMNS)),
-    ]
-    timeline = _withdrawals(payments, codes).select("payment_id", "merchant_id", F.inline(F.array(*events)))
-    sums = {name: running_sum(F.col(f"{name}_move")) for name in RECENT_COLUMNS}
+    # Each withdrawal makes five events: it leaves the three ranges (0 to 2), enters them all, and is read off.
+    enters, is_read = len(GRAINS), len(GRAINS) + 1
+    delays = F.lit([hours * HOUR + 1 for hours in GRAINS.values()] + [0, 0])
+    event, amount = F.col("event"), or_zero("amount")
+    timeline = (
+        _withdrawals(payments, codes)
+        .withColumn("event", F.explode(F.lit(list(range(is_read + 1)))))
+        .withColumn("at", F.unix_micros("finalized_at") + delays[event])
+    )
+    sums = {
+        name: running_sum(F.when(event == enters, amount).when(event == leaves, -amount))
+        for leaves, name in enumerate(RECENT_COLUMNS)
+    }
     return (
-        scan(timeline, ["merchant_id"], ["at", "is_reading", "payment_id"], **sums)
-        .where("is_reading")
-        .select(
-            "payment_id",
-            "merchant_id",
-            F.timestamp_micros("at").alias("finalized_at"),
-            *(F.col(name).cast(MONEY) for name in RECENT_COLUMNS),
-        )
+        scan(timeline, ["merchant_id"], ["at", "event", "payment_id"], **sums)
+        .where(event == is_read)
+        .select("payment_id", "merchant_id", "finalized_at", *(F.col(name).cast(MONEY) for name in RECENT_COLUMNS))
     )
 
 

@@ -72,7 +72,8 @@ def approx_heavy_merchants(payments: DataFrame, *, min_percent: float = 1, codes
     share too high, so a merchant just short of it may be listed as well.
     """
     most_possible = math.ceil(100 / min_percent)
-    frequent = F.call_function("approx_top_k", F.col("merchant_id"), F.lit(2 * most_possible), F.lit(30 * most_possible))
+    returned, tracked = F.lit(2 * most_possible), F.lit(30 * most_possible)
+    frequent = F.call_function("approx_top_k", F.col("merchant_id"), returned, tracked)
     return (
         payments.where(codes.is_failed & present("merchant_id"))
         .groupBy("provider")

@@ -12,11 +12,13 @@ from tillbook.functions.codes import CODES, Codes
 from tillbook.functions.numbers import FINE_MONEY, MONEY, or_zero, total, total_or_zero
 from tillbook.functions.text import plain_decimal
 from tillbook.functions.times import local_day
-from tillbook.operators.keyed import present, stacked
+from tillbook.operators.keyed import present, stacked, with_names
 from tillbook.operators.ordered import Slices, previous, running_sum, scan
 from tillbook.session import checkpointed
 from tillbook.sources.schemas import BALANCE
 
+_BOOKING_ORDER = ["booked_at", "source", "entry_id"]
+
 
 def payment_entry(codes: Codes = CODES) -> Column:
     """What a payment books on its merchant's account, as a struct; null if it books nothing.
@@ -44,7 +46,7 @@ def adjustment_entries(adjustments: DataFrame) -> DataFrame:
 def account_entries(payments: DataFrame, adjustments: DataFrame, *, codes: Codes = CODES) -> DataFrame:
     """Every entry on a merchant's account. ``method`` is null for an adjustment."""
     booked = payments.where(_is_booked(codes)).withColumn("entry", payment_entry(codes))
-    entries = booked.select(F.lit("payment").alias("source"), F.col("payment_id").alias("entry_id"), "entry.*", "method")
+    entries = booked.selectExpr("'payment' AS source", "payment_id AS entry_id", "entry.*", "method")
     return stacked([entries, adjustment_entries(adjustments)])
 
 
@@ -58,7 +60,7 @@ def merchant_statement(payments: DataFrame, adjustments: DataFrame, *, codes: Co
     """Every entry with the merchant's running total. At one instant, adjustments come before payments."""
     entries = account_entries(payments, adjustments, codes=codes).drop("method")
     running_net = running_sum(F.col("signed_amount"))
-    statement = scan(entries, ["merchant_id"], ["booked_at", "source", "entry_id"], running_net=running_net)
+    statement = scan(entries, ["merchant_id"], _BOOKING_ORDER, running_net=running_net)
     return statement.select(*entries.columns, F.col("running_net").cast(MONEY))
 
 
@@ -85,6 +87,38 @@ def merchant_closing_balances(
     )
 
 
+def merchant_overdrafts(
+    payments: DataFrame, adjustments: DataFrame, merchants: DataFrame, *, codes: Codes = CODES
+) -> DataFrame:
+    """Per listed merchant, the withdrawals that left its balance below zero, which a day's closing balance can hide.
+
+    ``uncovered_amount`` is the part of them that the processor paid out of its own money. Each account opens with the
+    amount that makes its entries end at the current balance.
+    """
+    entries, amount = account_entries(payments, adjustments, codes=codes), F.col("signed_amount")
+    openings = (
+        entries.groupBy("merchant_id")
+        .agg(total(amount).alias("net_flow"))
+        .join(merchants, "merchant_id")
+        .select("merchant_id", (or_zero("balance") - F.col("net_flow")).cast(FINE_MONEY).alias("opening"))
+    )
+    # An opening has no time, so it comes first.
+    slices = Slices(entries, ["merchant_id"], _BOOKING_ORDER)
+    balances = slices.scan(stacked([entries, checkpointed(openings)]), left=running_sum(F.coalesce("opening", amount)))
+    overdrafts = (
+        balances.where((F.col("method") == codes.pay_out) & (amount < 0) & (F.col("left") < 0))
+        .groupBy("merchant_id")
+        .agg(
+            F.count("*").alias("overdraft_count"),
+            F.sum(-F.greatest(amount, "left")).cast(FINE_MONEY).alias("uncovered_amount"),
+            F.min("left").cast(FINE_MONEY).alias("lowest_balance"),
+            F.min("booked_at").alias("first_at"),
+            F.max("booked_at").alias("last_at"),
+        )
+    )
+    return with_names(overdrafts, merchants)
+
+
 def balance_reconciliation(
     snapshots: DataFrame,
     payments: DataFrame,

@@ -42,6 +42,11 @@ def merchant_closing_balances(spark: SparkSession, source: Source | str) -> Data
     return statements.merchant_closing_balances(*read_tables(spark, source, "payments", "adjustments", "merchants"))
 
 
+def merchant_overdrafts(spark: SparkSession, source: Source | str) -> DataFrame:
+    """The merchants that were let withdraw more than they had, how often and by how much."""
+    return statements.merchant_overdrafts(*read_tables(spark, source, "payments", "adjustments", "merchants"))
+
+
 def balance_reconciliation(spark: SparkSession, source: Source | str) -> DataFrame:
     """Each night's change in a merchant's balance against the entries that should explain it."""
     tables = read_tables(spark, source, "merchant_snapshots", "payments", "adjustments")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.clock import Clock, midnight
-from tillbook.models.failures import backtest_failure_model
+from tillbook.models import failures
 from tillbook.operators import reliability, sketches
 from tillbook.plans.defaults import PINNED_CLOCK
-from tillbook.sources.readers import Source, read_table
+from tillbook.sources.readers import Source, read_table, read_tables
 
 
 def provider_outages(spark: SparkSession, source: Source | str) -> DataFrame:
@@ -44,4 +44,9 @@ def approx_heavy_merchants(spark: SparkSession, source: Source | str) -> DataFra
 def payment_failure_model(spark: SparkSession, source: Source | str, *, clock: Clock = PINNED_CLOCK) -> DataFrame:
     """The chance of failure of each payment since last week began, learnt from those before, and its outcome."""
     since = midnight(clock.last_week, clock.zone)
-    return backtest_failure_model(read_table(spark, source, "payments"), since, zone=clock.zone)
+    return failures.backtest_failure_model(read_table(spark, source, "payments"), since, zone=clock.zone)
+
+
+def merchant_excess_failures(spark: SparkSession, source: Source | str, *, clock: Clock = PINNED_CLOCK) -> DataFrame:
+    """How far each merchant's failures today are above what its payments and its record lead one to expect."""
+    return failures.merchant_excess_failures(*read_tables(spark, source, "payments", "merchants"), clock)

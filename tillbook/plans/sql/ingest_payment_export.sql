@@ -8,7 +8,7 @@ WITH split AS (
     FROM payment_export
 ), typed AS (
     SELECT *,
-           list_transform(fields[1:2], lambda text: if(text SIMILAR TO '[0-9]+', try_cast(text AS BIGINT), NULL)) AS ids,
+           list_transform(fields[1:2], lambda id: if(id SIMILAR TO '[0-9]+', try_cast(id AS BIGINT), NULL)) AS ids,
            if(fields[6] SIMILAR TO '-?[0-9]{1,16}(\.[0-9]{1,2})?', fields[6], NULL)::DECIMAL(18, 2) AS amount,
            list_transform(fields[7:8], lambda text: if(
                text SIMILAR TO

@@ -8,12 +8,15 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_Result = TypeVar("_Result")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies.
@@ -80,12 +83,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, steps: Sequence[Callable[[], object]]) -> None:
+def run_together(spark: SparkSession, steps: Sequence[Callable[[], _Result]]) -> list[_Result]:
     """Submit independent steps at once, so that small ones use idle cores. All finish before any failure is raised."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         outcomes = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    for outcome in outcomes:
-        outcome.result()
+    return [outcome.result() for outcome in outcomes]
 
 
 def _temporary_folder(master: str) -> str:

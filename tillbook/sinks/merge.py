@@ -15,10 +15,11 @@ from tillbook.operators.keyed import newest, without_keys
 from tillbook.session import cached
 from tillbook.sinks.table import StoredTable
 
+_MAX_BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_HASH_ENTRY = 40
 
-def upsert_latest(
-    table: StoredTable, batch: DataFrame, key: str, order_by: Sequence[str], **labels: str | int
-) -> None:
+
+def upsert_latest(table: StoredTable, batch: DataFrame, key: str, order_by: Sequence[str], **labels: str | int) -> None:
     """Keep for each key the row that is highest in ``order_by``, be it stored or new. Nulls rank lowest.
 
     Keys that the batch lacks keep their rows, and rows without a key are ignored. A new row may belong to another
@@ -34,9 +35,7 @@ def upsert_latest(
             _merge_across_days(table, offered, key, order_by, labels)
 
 
-def upsert(
-    table: StoredTable, batch: DataFrame, keys: Sequence[str], keep: Column | None = None, **labels: str | int
-) -> list[date | None]:
+def upsert(table: StoredTable, batch: DataFrame, keys: Sequence[str], keep: Column | None = None) -> list[date]:
     """Put the batch's rows in place of the stored rows with their keys, and return the days touched.
 
     A row for which ``keep`` is not true removes its key instead. A key must always fall on the same day.
@@ -45,24 +44,30 @@ def upsert(
     if days:
         arriving = batch if keep is None else batch.where(keep)
         staying = without_keys(table.read(days), batch, keys)
-        table.replace_days(staying.unionByName(arriving.to(table.schema)), days, **labels)
+        table.replace_days(staying.unionByName(arriving.to(table.schema)), days)
     return days
 
 
 def _merge_across_days(
     table: StoredTable, offered: DataFrame, key: str, order_by: Sequence[str], labels: dict[str, str | int]
 ) -> None:
-    lowest, highest = offered.agg(F.min(key), F.max(key)).first()
+    key_bytes = F.sum(F.octet_length(F.col(key).cast("string")) + _BYTES_PER_HASH_ENTRY)
+    lowest, highest, size = offered.agg(F.min(key), F.max(key), key_bytes).first()
     if lowest is None:
         return
+
+    def keys_of(rows: DataFrame) -> DataFrame:
+        """While the batch's keys are few, sending them to the stored rows saves shuffling those."""
+        return F.broadcast(rows.select(key)) if size <= _MAX_BROADCAST_BYTES else rows.select(key)
+
     rank = F.struct(*order_by)
     # Where keys grow with time, their range lets the Parquet reader skip the files of older days.
-    stored = table.read().where(F.col(key).between(lowest, highest)).join(offered, key, "left_semi")
+    stored = table.read().where(F.col(key).between(lowest, highest)).join(keys_of(offered), key, "left_semi")
     rivals = stored.select(key, F.struct(rank.alias("rank"), table.day.alias("day")).alias("rival"))
     is_new = F.col("rival").isNull()
     with cached(offered.join(rivals, key, "left").where(is_new | (rank > F.col("rival.rank")))) as winners:
         both_days = F.array(table.day, F.when(is_new, table.day).otherwise(F.col("rival.day")))
         days = [day for (day,) in winners.select(F.explode(both_days)).distinct().collect()]
         if days:
-            staying = table.read(days).join(winners, key, "left_anti")
+            staying = table.read(days).join(keys_of(winners), key, "left_anti")
             table.replace_days(staying.unionByName(winners.drop("rival")), days, **labels)

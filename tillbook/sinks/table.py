@@ -17,20 +17,19 @@ from dataclasses import asdict, dataclass, field
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.folders import Folder
+from tillbook.functions.times import within_calendar
 from tillbook.session import no_rows
 from tillbook.sources.formats import read_options, write_options
 
-Days = Iterable[date | None]
-
 # How many versions stay readable behind a writer, for readers that are still at work on them.
 KEPT_VERSIONS = 10
+# Rows without a day are filed under the first day of the calendar.
+UNDATED = date.min
 
 _WHOLE = "all"
-_UNDATED = "undated"
 
 
 @dataclass(frozen=True)
@@ -50,7 +49,8 @@ class StoredTable:
     ``day`` gives the date under which a row is filed; such a table can be read and replaced day by day. Labels are
     small values, such as a refresh time or a batch number, that are stored in the same step as the rows.
 
-    An instance clears away the outdated versions that it wrote itself, and nothing else.
+    An instance clears away the outdated versions that it wrote itself, and nothing else. For those of earlier runs, see
+    :func:`outdated_paths`.
     """
 
     def __init__(
@@ -64,7 +64,7 @@ class StoredTable:
     ) -> None:
         self.spark = spark
         self.schema = schema.toNullable()
-        self.day = day
+        self.day = None if day is None else within_calendar(day)
         self.file_format = file_format
         self._root = Folder(spark, path)
         self._own_versions: list[_Version] = []
@@ -76,21 +76,21 @@ class StoredTable:
     def label(self, name: str) -> str | int | None:
         return self._current().labels.get(name)
 
-    def days(self) -> list[date | None]:
-        """The days that have rows; ``None`` stands for rows without a day."""
-        return [None if part == _UNDATED else date.fromisoformat(part) for part in sorted(self._current().folders)]
+    def days(self, since: date = date.min) -> list[date]:
+        """The days that have rows."""
+        return sorted(day for day in map(date.fromisoformat, self._current().folders) if day >= since)
 
-    def days_of(self, rows: DataFrame) -> list[date | None]:
+    def days_of(self, rows: DataFrame) -> list[date]:
         """The days under which ``rows`` would be filed."""
         return [day for (day,) in rows.select(self.day).distinct().collect()]
 
-    def folders(self, days: Days | None = None) -> list[str]:
+    def folders(self, days: Iterable[date] | None = None) -> list[str]:
         """The folders that hold the current rows, for readers outside Spark."""
         folders = self._current().folders
         parts = folders.keys() if days is None else folders.keys() & _parts(days)
         return [f"{self._root.path}/{folders[part]}" for part in sorted(parts)]
 
-    def read(self, days: Days | None = None) -> DataFrame:
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The current rows, or those of some days. A table that was never written is empty."""
         folders = self.folders(days)
         return self._load(folders) if folders else no_rows(self.spark, self.schema)
@@ -104,7 +104,7 @@ class StoredTable:
         self._publish(self._current(), self._adopt(write), labels)
         return True
 
-    def replace_days(self, rows: DataFrame, days: Days = (), **labels: str | int) -> bool:
+    def replace_days(self, rows: DataFrame, days: Iterable[date] = (), **labels: str | int) -> bool:
         """Replace the days that occur in ``rows``, empty the rest of ``days``, and say whether there were any."""
         current, write = self._current(), self._write(rows)
         written, emptied = self._adopt(write), _parts(days)
@@ -115,8 +115,8 @@ class StoredTable:
         return True
 
     def _current(self) -> _Version:
-        names = [name for name in self._root.names_in("versions") if name.endswith(".json")]
-        return _Version(**json.loads(self._root.read_text(f"versions/{max(names)}"))) if names else _Version()
+        files = _version_files(self._root)
+        return _read_version(self._root, files[-1]) if files else _Version()
 
     def _load(self, folders: list[str]) -> DataFrame:
         return self.spark.read.load(folders, self.file_format, self.schema, **read_options(self.file_format))
@@ -126,7 +126,7 @@ class StoredTable:
         rows, write = rows.to(self.schema), f"data/{uuid.uuid4().hex}"
         writer = rows.write
         if self.day is not None:
-            filed = rows.withColumn("part", F.coalesce(self.day.cast("string"), F.lit(_UNDATED)))
+            filed = rows.withColumn("part", self.day.cast("string"))
             # Rebalancing gives a quiet day one file and spreads a busy day over as many tasks as its size needs.
             writer = filed.hint("rebalance", "part").write.partitionBy("part")
         writer.save(f"{self._root.path}/{write}", self.file_format, **write_options(self.file_format))
@@ -151,17 +151,39 @@ class StoredTable:
             self._retire(self._own_versions.pop(0))
 
     def _retire(self, version: _Version) -> None:
-        self._root.remove(version.file)
-        in_use = {folder for kept in self._own_versions for folder in kept.folders.values()}
-        writes_in_use = {_write_of(folder) for folder in in_use}
-        for folder in self._own_folders - in_use:
-            self._root.remove(folder if _write_of(folder) in writes_in_use else _write_of(folder))
+        in_use = _folders_of(self._own_versions)
+        for name in (version.file, *_unused(self._own_folders, in_use)):
+            self._root.remove(name)
         self._own_folders &= in_use
 
 
-def _parts(days: Days) -> set[str]:
-    return {day.isoformat() if day else _UNDATED for day in days}
+def outdated_paths(spark: SparkSession, table_path: str) -> list[str]:
+    """The files and folders that only versions before the last :data:`KEPT_VERSIONS` need, and that may be deleted."""
+    root = Folder(spark, table_path)
+    versions = [_read_version(root, file) for file in _version_files(root)]
+    old, kept = versions[:-KEPT_VERSIONS], versions[-KEPT_VERSIONS:]
+    names = [*(version.file for version in old), *_unused(_folders_of(old), _folders_of(kept))]
+    return [f"{root.path}/{name}" for name in names]
+
+
+def _version_files(root: Folder) -> list[str]:
+    return sorted(f"versions/{name}" for name in root.names_in("versions") if name.endswith(".json"))
+
+
+def _read_version(root: Folder, file: str) -> _Version:
+    return _Version(**json.loads(root.read_text(file)))
+
+
+def _folders_of(versions: Iterable[_Version]) -> set[str]:
+    return {folder for version in versions for folder in version.folders.values()}
+
+
+def _unused(folders: set[str], in_use: set[str]) -> list[str]:
+    """Those of the folders that are not in use. A write none of whose days is in use is named as a whole."""
+    writes = {folder: folder.partition("/part=")[0] for folder in folders | in_use}
+    writes_in_use = {writes[folder] for folder in in_use}
+    return sorted({folder if writes[folder] in writes_in_use else writes[folder] for folder in folders - in_use})
 
 
-def _write_of(folder: str) -> str:
-    return folder.partition("/part=")[0]
+def _parts(days: Iterable[date]) -> set[str]:
+    return {day.isoformat() for day in days}

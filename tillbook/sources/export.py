@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import plain_decimal
+from tillbook.operators.keyed import newest, stacked
 from tillbook.session import checkpointed
 from tillbook.sources.schemas import AMOUNT, INSTANT, LONG, SCHEMAS, TEXT
 
@@ -42,15 +43,11 @@ def check_export(lines: DataFrame) -> DataFrame:
     """
     parsed = checkpointed(_parse(lines))
     sound = parsed.where(F.col("verdict").isNull())
-    last_lines = sound.groupBy("payment_id").agg(F.max("line_id").alias("last_line_id"))
-    is_last = F.col("line_id") == F.col("last_line_id")
-    decided = sound.join(last_lines, "payment_id").select(
-        "line_id",
-        F.when(is_last, LOADED).otherwise("superseded").alias("verdict"),
-        *(F.when(is_last, F.col(name)).alias(name) for name in _COLUMNS.names),
-    )
+    loaded = newest(sound, ["payment_id"], ["line_id"])
+    last_lines = sound.groupBy("payment_id").agg(F.max("line_id").alias("line_id"))
+    superseded = sound.select("line_id", F.lit("superseded").alias("verdict")).join(last_lines, "line_id", "left_anti")
     set_aside = parsed.where(F.col("verdict").isNotNull()).select("line_id", "verdict", "line")
-    return decided.unionByName(set_aside, allowMissingColumns=True)
+    return stacked([loaded.withColumn("verdict", F.lit(LOADED)), superseded, set_aside])
 
 
 def _parse(lines: DataFrame) -> DataFrame:

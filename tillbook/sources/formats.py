@@ -5,11 +5,12 @@ from __future__ import annotations
 import uuid
 
 _INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-_CSV = {"header": "true", "quote": '"', "escape": '"', "lineSep": "\n"}
+_CSV = {"header": "true", "quote": '"', "escape": '"'}
 
 _WRITE_OPTIONS = {
     "csv": {
         **_CSV,
+        "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "timestampFormat": _INSTANT_FORMAT,

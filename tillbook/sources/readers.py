@@ -26,18 +26,18 @@ class FileSource:
     def table(self, name: str) -> DataFrame:
         return conform(self._as_delivered(name), name)
 
-    def stream(self, name: str, max_batch_bytes: int = 2**30) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """The table's files as a stream, oldest first, and those that are added later.
 
-        A micro-batch takes whole files, at least one, up to ``max_batch_bytes``.
+        A micro-batch takes whole files, at least one, up to 16 GiB or the option ``maxBytesPerTrigger``.
         """
         entry = f"{name}.{self.file_format}"
         if not Folder(self.spark, self.folder).has_folder(entry):
             # A file stream wants a folder or a pattern, so a lone file is named as a pattern.
             entry = f"{{{entry}}}"
         reader = self.spark.readStream.format(self.file_format).schema(self._as_delivered(name).schema)
-        files = reader.options(**self._options(), maxBytesPerTrigger=max_batch_bytes).load(f"{self.folder}/{entry}")
-        return conform(files, name)
+        reader = reader.option("maxBytesPerTrigger", 16 * 2**30).options(**self._options())
+        return conform(reader.load(f"{self.folder}/{entry}"), name)
 
     def _as_delivered(self, name: str) -> DataFrame:
         reader = self.spark.read.format(self.file_format).options(**self._options())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DecimalType,
+    IntegralType,
     LongType,
     NumericType,
     StringType,
@@ -109,6 +110,8 @@ def _convert(found: StructField, declared: StructField, table: str) -> Column:
     value, target = F.col(found.name), declared.dataType
     if found.dataType == target:
         return value
+    if target == LONG and isinstance(found.dataType, IntegralType):
+        return value.cast(LONG)
     converted = value.try_cast(target)
     if target == INSTANT and isinstance(found.dataType, TimestampNTZType):
         converted = utc_instant(value)

@@ -17,9 +17,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import DateType, StructType, TimestampType
 
 from tillbook.functions.numbers import total_or_zero
-from tillbook.functions.packing import pack, unpack
 
 # Executors get this module's task functions with the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,6 +28,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # call over many payments, since those that are active together have neighbouring ids.
 _BLOCK_BITS = 10
 _BLOCK_STATE = "payment_ids array<long>, versions array<long>, entries array<string>"
+# Times are packed as numbers, which is exact and several times faster than formatting and parsing them.
+_TO_NUMBER = {TimestampType(): F.unix_micros, DateType(): F.unix_date}
+_FROM_NUMBER = {TimestampType(): F.timestamp_micros, DateType(): F.date_from_unix_date}
 
 
 def changelog(changes: DataFrame, entry: Column) -> DataFrame:
@@ -35,15 +38,19 @@ def changelog(changes: DataFrame, entry: Column) -> DataFrame:
 
     ``entry`` is a struct, or null for a version that counts for nothing. The result has ``sign`` and its fields.
     """
-    entry_type = changes.select(entry).schema[0].dataType
-    versions = changes.select("payment_id", "version", pack(entry).alias("entry"))
-    signed = (
-        versions.mapInArrow(_highest_per_chunk, versions.schema)
-        .withColumn("block", F.shiftright("payment_id", _BLOCK_BITS))
-        .groupBy("block")
-        .applyInPandasWithState(_advance_block, "sign int, entry string", _BLOCK_STATE, "append", GroupStateTimeout.NoTimeout)
+    entries = changes.select("payment_id", "version", entry.alias("entry"))
+    layout = entries.schema["entry"].dataType
+    # Python never looks inside an entry, so it travels as JSON text and its decimals are not converted.
+    packed = F.when(F.col("entry").isNotNull(), F.struct(*_converted("entry", layout, _TO_NUMBER)))
+    versions = entries.withColumn("entry", F.to_json(packed))
+    thinned = versions.mapInArrow(_highest_per_chunk, versions.schema)
+    blocks = thinned.withColumn("block", F.shiftright("payment_id", _BLOCK_BITS)).groupBy("block")
+    signed = blocks.applyInPandasWithState(
+        _advance_block, "sign int, entry string", _BLOCK_STATE, "append", GroupStateTimeout.NoTimeout
     )
-    return signed.select("sign", F.inline(F.array(unpack("entry", entry_type))))
+    # Exploding keeps the optimiser from parsing the text once per field.
+    unpacked = F.explode(F.array(F.from_json("entry", entries.select(packed).schema[0].dataType)))
+    return signed.withColumn("entry", unpacked).select("sign", *_converted("entry", layout, _FROM_NUMBER))
 
 
 def once(feed: DataFrame, *keys: str) -> DataFrame:
@@ -70,6 +77,10 @@ def priced_volume() -> Column:
     return F.when(F.col("priced_count") > 0, F.col("volume"))
 
 
+def _converted(struct: str, layout: StructType, conversions: dict) -> list[Column]:
+    return [conversions.get(field.dataType, F.col)(f"{struct}.{field.name}").alias(field.name) for field in layout]
+
+
 def _highest_per_chunk(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Thin the feed out before the shuffle, so that one much-repeated payment cannot swamp a task."""
     for chunk in chunks:

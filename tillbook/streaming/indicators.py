@@ -98,7 +98,7 @@ class _Marks:
         edges = _edge_hours(clock)
         on_edge = reduce(or_, (F.col("hour") == hour for hour in edges))
         first_day = min(*edges, clock.month_start).astimezone(UTC).date()
-        whole_hours = self._hours.read(day for day in self._hours.days() if day >= first_day).where(~on_edge)
+        whole_hours = self._hours.read(self._hours.days(since=first_day)).where(~on_edge)
         parts = [whole_hours.withColumnRenamed("hour", "at")]
         if days := [name for name in {f"day={hour.date()}" for hour in edges} if self._journal.has_folder(name)]:
             folders = [f"{self._journal.path}/{name}" for name in days]
@@ -132,7 +132,8 @@ def _settlement_matters(at: Column, clock: Clock, codes: Codes) -> Column:
 
 def _payment_matters(clock: Clock, codes: Codes) -> Column:
     """Whether a payment counts towards an indicator at this clock or a later one."""
-    return _creation_matters(F.col("created_at"), clock, codes) | _settlement_matters(F.col("finalized_at"), clock, codes)
+    created_at, finalized_at = F.col("created_at"), F.col("finalized_at")
+    return _creation_matters(created_at, clock, codes) | _settlement_matters(finalized_at, clock, codes)
 
 
 def _net_marks(signed: DataFrame, clock: Clock, codes: Codes) -> DataFrame:

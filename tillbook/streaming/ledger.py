@@ -2,6 +2,9 @@
 
 ``merchants`` is a function that reads the merchant list. It is called for every batch, so new merchants are picked up
 while a job runs.
+
+The live logs count only what their feed has delivered. They are stored apart from the batch jobs' logs, where one late
+row would replace a complete day from before the feed began.
 """
 
 from __future__ import annotations
@@ -43,13 +46,14 @@ def keep_payment_log(
     entry = F.when(codes.is_paid & present("day", "merchant_id"), F.struct(*keys, "amount"))
     updates = changelog(dated, entry).groupBy(*keys).agg(*net_totals())
     totals = reports.table("streams/payment_log/totals", updates.schema, day=F.col("day"))
+    log = reports.table("live_payment_log", reports.payment_log.schema, day=F.col("day"))
 
     def write(batch: DataFrame, _: int) -> None:
         if days := upsert(totals, batch, keys, keep=F.col("txn_count") > 0):
             by_id = totals.read(days).withColumn("volume", priced_volume())
-            reports.payment_log.replace_days(volumes_by_name(by_id, merchants()), days)
+            log.replace_days(volumes_by_name(by_id, merchants()), days)
 
-    return LiveTable(reports.payment_log, start("payment_log", updates, write, reports, trigger))
+    return LiveTable(log, start("payment_log", updates, write, reports, trigger))
 
 
 def keep_adjustment_log(
@@ -66,12 +70,13 @@ def keep_adjustment_log(
     """
     updates = adjustment_totals(once(feed.drop("received_at"), "adjustment_id"), zone=zone)
     totals = reports.table("streams/adjustment_log/totals", updates.schema, day=F.col("day"))
+    log = reports.table("live_adjustment_log", reports.adjustment_log.schema, day=F.col("day"))
 
     def write(batch: DataFrame, _: int) -> None:
         if days := upsert(totals, batch, ["minute", "merchant_id", "description"]):
-            reports.adjustment_log.replace_days(adjustment_log(totals.read(days), merchants()), days)
+            log.replace_days(adjustment_log(totals.read(days), merchants()), days)
 
-    return LiveTable(reports.adjustment_log, start("adjustment_log", updates, write, reports, trigger))
+    return LiveTable(log, start("adjustment_log", updates, write, reports, trigger))
 
 
 def keep_net_flows(
@@ -85,10 +90,10 @@ def keep_net_flows(
 ) -> LiveTable:
     """Keep what payments and adjustments together added to each merchant's account on each local day."""
     from_payments = changelog(changes, payment_entry(codes)).withColumn("source", F.lit("payment"))
-    from_adjustments = once(adjustment_entries(adjustment_feed), "entry_id").drop("entry_id").withColumn("sign", F.lit(1))
+    from_adjustments = once(adjustment_entries(adjustment_feed), "entry_id").withColumn("sign", F.lit(1))
     flow, is_payment = F.col("sign") * F.col("signed_amount"), F.col("source") == "payment"
     updates = (
-        from_payments.unionByName(from_adjustments)
+        from_payments.unionByName(from_adjustments.drop("entry_id"))
         .groupBy("merchant_id", local_day("booked_at", zone).alias("day"))
         .agg(
             F.sum("sign").alias("entry_count"),

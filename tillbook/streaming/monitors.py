@@ -10,12 +10,11 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tillbook.functions.codes import CODES, Codes
 from tillbook.functions.numbers import MONEY, exceeds
-from tillbook.functions.times import HOUR, local_day, micros, shifted, utc_floor
+from tillbook.functions.times import HOUR, local_day, micros, shifted, utc_floor, within_calendar
 from tillbook.operators.keyed import present
 from tillbook.operators.risk import alert_thresholds, merge_bursts
 from tillbook.sinks.merge import upsert
 from tillbook.sinks.reports import Reports
-from tillbook.sinks.table import StoredTable
 from tillbook.streaming.changelog import changelog, net_totals, once
 from tillbook.streaming.runner import EVERY_MINUTE, LiveTable, Trigger, start
 
@@ -81,13 +80,13 @@ def keep_withdrawal_bursts(
     bursts = reports.table("withdrawal_bursts", spans.schema, day=runs.day)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (first_day,) = batch.agg(local_day(shifted(F.min("started_at"), -micros(gap)), "UTC")).first()
+        (first_day,) = batch.agg(F.min(within_calendar(local_day(shifted("started_at", -micros(gap)), "UTC")))).first()
         if first_day is None:
             return
         if runs.label("batch_id") != batch_id:
-            days = _days_from(first_day, runs)
+            days = runs.days(since=first_day)
             runs.replace_days(merge_bursts(runs.read(days).unionByName(batch), gap), days, batch_id=batch_id)
-        days = _days_from(first_day, runs, bursts)
+        days = runs.days(since=first_day) + bursts.days(since=first_day)
         bursts.replace_days(runs.read(days).where(F.col("request_count") >= min_requests), days)
 
     return LiveTable(bursts, start("withdrawal_bursts", spans, write, reports, trigger, "append"))
@@ -159,12 +158,8 @@ def keep_stuck_payments(
         feed_time = max(time_before, batch_time)
         touched = upsert(watched, batch.where(present("opened_at")), ["payment_id"], keep=is_untimely)
         day_before = date(1970, 1, 1) + timedelta(microseconds=time_before)
-        days = {*touched, day_before, *_days_from(day_before, watched)}
+        days = {*touched, day_before, *watched.days(since=day_before)}
         is_stuck = present("resolved_at") | (F.unix_micros(deadline) < feed_time)
         stuck.replace_days(watched.read(days).where(is_stuck), days, feed_time=feed_time)
 
     return LiveTable(stuck, start("stuck_payments", updates, write, reports, trigger))
-
-
-def _days_from(first_day: date, *tables: StoredTable) -> set[date]:
-    return {day for table in tables for day in table.days() if day >= first_day}

@@ -66,7 +66,7 @@ def start(
 
 
 def heartbeat(spark: SparkSession) -> DataFrame:
-    """A stream without rows or columns that has a batch at every trigger, so that a query runs while its feed is quiet."""
+    """An empty stream that has a batch at every trigger, so that a query runs even while its feed is quiet."""
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
     return ticks.where(F.col("value") < 0).select()
 
