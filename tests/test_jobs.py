@@ -10,7 +10,7 @@ import pytest
 
 from tests.golden import CLOCK, TABLES
 from tests.support import add_file, assert_matches_sql, assert_rows, rows_of, stop_at_publication
-from tillbook import FileSource, Reports
+from tillbook import FileSource, Reports, StoredSource
 from tillbook.jobs import backfill, load, refresh
 from tillbook.plans.catalog import named_statements
 
@@ -25,7 +25,7 @@ class FlakySource:
         self.spark, self._frame = spark, frame
         self.rows, self.failures = dict(TABLES), {}
 
-    def table(self, name):
+    def table(self, name, since=None):
         if self.failures.get(name):
             self.failures[name] -= 1
             raise ConnectionError(name)
@@ -124,19 +124,34 @@ def test_dumps_can_be_loaded_again_and_out_of_order(frame, reports):
     assert_rows(ingestion.quarantine.read(), [(4, "malformed", "3,oops")])
 
 
-def test_merging_the_feed_resumes_after_a_stop_and_takes_up_new_changes(spark, reports, tmp_path):
+def test_merging_the_feed_resumes_after_a_stop_and_takes_up_new_changes(spark, tmp_path):
     def change(payment_id, version, created_at, received_at):
         return payment_id, None, f"v{version}", None, None, None, created_at, None, version, received_at, received_at
 
-    source = FileSource(spark, str(tmp_path))
+    source, store = FileSource(spark, str(tmp_path)), StoredSource(spark, f"{tmp_path}/store")
     add_file(tmp_path, "payments", TABLES["payments"])
     arrivals = [(1, 2, "2024-02-01"), (1, 1, None), (50, 1, None), (10, 3, "2024-03-15"), (1, 2, "2024-02-01")]
     add_file(tmp_path, "payment_changes", [change(*row, f"2024-03-2{n}") for n, row in enumerate(arrivals)])
     with stop_at_publication(3):
-        load.merge_payment_changes(source, reports)
-    load.merge_payment_changes(source, reports)
+        load.merge_payment_changes(source, store)
+    load.merge_payment_changes(source, store)
 
     news = [change(50, 2, "2024-03-15", "2024-03-24"), change(10, 2, None, "2024-03-25")]
     add_file(tmp_path, "payment_changes", news)
-    merged = load.merge_payment_changes(source, Reports(spark, reports.folder))
+    merged = load.merge_payment_changes(source, StoredSource(spark, f"{tmp_path}/store"))
     assert_matches_sql(merged.read(), named_statements()["merge_payment_changes"], tmp_path)
+
+
+def test_reports_over_the_stored_copy_see_merged_changes_and_skip_old_days(spark, source, reports, tmp_path):
+    store = StoredSource(spark, f"{tmp_path}/store")
+    with pytest.raises(FileNotFoundError):
+        store.table("merchants")
+    refund = (3, 1, "REFUNDED", "PIXOUT", "p", 100, "2024-03-15 14:30", None, 2, CLOCK.now, CLOCK.now)
+    source.rows["payment_changes"] = [refund]
+    load.copy_source(source, store)
+    load.merge_payment_changes(source, store)
+
+    refresh.refresh_indicators(store, reports, CLOCK)
+    assert_rows(reports.indicators.read().where("merchant_id = 1").select("withdrawn_24h"), [(300,)])
+    assert len(store.table("payments", since=CLOCK.day_start).inputFiles()) == 1
+    assert store.table("payments").count() == len(TABLES["payments"])

@@ -20,7 +20,7 @@ from tillbook.session import build_session
 from tillbook.sinks.reports import Reports
 from tillbook.sinks.table import outdated_paths
 from tillbook.sources.formats import write_options
-from tillbook.sources.readers import FILE_FORMATS, Source, open_source
+from tillbook.sources.readers import FILE_FORMATS, SOURCE_KINDS, Source, open_source
 from tillbook.streaming.runner import UNTIL_DRAINED, Trigger, repeat
 
 
@@ -120,7 +120,7 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=summary, description=summary)
         sub.set_defaults(run=run)
         sub.add_argument("--source", required=True, help="folder of tables, or a JDBC URL")
-        sub.add_argument("--kind", choices=[*FILE_FORMATS, "jdbc"], default="parquet", help="what the source is")
+        sub.add_argument("--kind", choices=SOURCE_KINDS, default="parquet", help="what the source is")
         sub.add_argument("--option", type=key_and_value, action="append", default=[], help="KEY=VALUE for the reader")
         sub.add_argument("--output", required=needs_output, help="folder of the stored tables")
         sub.add_argument("--as-of", type=instant, help="the clock, like 2024-01-30T20:45-03:00 (default: now)")

@@ -7,27 +7,24 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from tillbook.clock import LOCAL_ZONE
-from tillbook.functions.times import local_day
 from tillbook.operators.audit import control_totals
 from tillbook.operators.keyed import stacked
-from tillbook.session import run_together
+from tillbook.session import no_rows, run_together
 from tillbook.sinks.merge import upsert_latest
 from tillbook.sinks.reports import Reports
 from tillbook.sinks.table import StoredTable
 from tillbook.sources.export import LOADED, REJECTED, check_export
-from tillbook.sources.readers import Source
-from tillbook.sources.schemas import DATABASE_TABLES, LONG, SCHEMAS, TEXT, schema_of
+from tillbook.sources.readers import Source, StoredSource, last_active_day
+from tillbook.sources.schemas import LONG, SCHEMAS, TEXT, schema_of
 
 
-def copy_source(source: Source, output: Reports) -> DataFrame:
+def copy_source(source: Source, store: StoredSource) -> DataFrame:
     """Store the four database tables under their declared names and types, and return the copies' control totals."""
-    tables = {name: source.table(name) for name in DATABASE_TABLES}
-    copies = {name: output.table(f"source/{name}", SCHEMAS[name]) for name in tables}
-    run_together(source.spark, [partial(copies[name].replace, rows) for name, rows in tables.items()])
-    return control_totals({name: copy.read() for name, copy in copies.items()})
+    tables = {name: source.table(name) for name in store.copies}
+    run_together(source.spark, [partial(_fill, store.copies[name], rows) for name, rows in tables.items()])
+    return control_totals({name: store.table(name) for name in tables})
 
 
 @dataclass(frozen=True)
@@ -46,7 +43,8 @@ def ingest_export(lines: DataFrame, output: Reports, dump_number: int = 1) -> In
     a dump again, or an old one late, adds nothing.
     """
     checked = check_export(lines)
-    payments = _payment_table(output, "exported_payments", "dump_number", "line_id")
+    schema = StructType([*SCHEMAS["payments"], *schema_of(dump_number=LONG, line_id=LONG)])
+    payments = output.table("exported_payments", schema, day=last_active_day())
     quarantine = output.table(f"quarantine/dump_{dump_number}", schema_of(line_id=LONG, verdict=TEXT, line=TEXT))
     loaded = checked.where(F.col("verdict") == LOADED).withColumn("dump_number", F.lit(dump_number))
     steps = [
@@ -57,15 +55,15 @@ def ingest_export(lines: DataFrame, output: Reports, dump_number: int = 1) -> In
     return Ingestion(checked.drop("line"), payments, quarantine)
 
 
-def merge_payment_changes(source: Source, output: Reports, batches: int = 3) -> StoredTable:
-    """Bring a stored copy of the payments up to date with the change feed, in ``batches`` spans of arrival time.
+def merge_payment_changes(source: Source, store: StoredSource, batches: int = 3) -> StoredTable:
+    """Bring the stored payments up to date with the change feed, in ``batches`` spans of arrival time.
 
-    The copy starts as the extract, with a null ``version``, and a change replaces a lower version whole. Each batch
-    records how far the feed has been merged, so the next run starts there, after a stop as after a success.
+    If there are none yet they start as the extract, with a null ``version``. A change replaces a lower version whole.
+    Each batch records how far the feed has been merged, so the next run starts there, after a stop as after a success.
     """
-    table = _payment_table(output, "current_payments", "version")
+    table = store.copies["payments"]
     if not table.exists():
-        table.replace(stacked([source.table("payments"), table.read()]))
+        _fill(table, source.table("payments"))
 
     changes, received_at = source.table("payment_changes"), F.col("received_at")
     if (merged_until := table.label("merged_until")) is not None:
@@ -81,6 +79,6 @@ def merge_payment_changes(source: Source, output: Reports, batches: int = 3) ->
     return table
 
 
-def _payment_table(output: Reports, name: str, *number_columns: str) -> StoredTable:
-    schema = StructType([*SCHEMAS["payments"], *(StructField(column, LONG) for column in number_columns)])
-    return output.table(name, schema, day=local_day("created_at", LOCAL_ZONE))
+def _fill(copy: StoredTable, rows: DataFrame) -> None:
+    """Make ``rows`` the whole copy, with nulls in the columns that only the copy has."""
+    copy.replace(stacked([rows, no_rows(copy.spark, copy.schema)]))

@@ -18,6 +18,7 @@ from tillbook.operators.indicators import merchant_indicators
 from tillbook.operators.keyed import stacked
 from tillbook.operators.ledger import backoffice_adjustments, daily_payment_summary
 from tillbook.operators.merchants import merchant_balance_report
+from tillbook.operators.withdrawals import BASELINE_DAYS
 from tillbook.session import cached, run_together
 from tillbook.sinks.reports import Reports, is_current, write_daily_log, write_snapshot
 from tillbook.sinks.table import StoredTable
@@ -32,17 +33,18 @@ _Result = TypeVar("_Result")
 
 def refresh_indicators(source: Source, reports: Reports, clock: Clock) -> None:
     """Replace the indicator table. It may well be empty in the first minutes of a month."""
-    indicators = merchant_indicators(source.table("payments"), source.table("merchants"), clock)
+    payments = source.table("payments", since=min(clock.month_start, clock.hours_ago(24 * BASELINE_DAYS)))
+    indicators = merchant_indicators(payments, source.table("merchants"), clock)
     write_snapshot(reports.indicators, indicators, clock, keep_if_empty=False)
 
 
 def refresh_payment_log(source: Source, reports: Reports, clock: Clock) -> None:
-    block = daily_payment_summary(source.table("payments"), source.table("merchants"), clock)
+    block = daily_payment_summary(source.table("payments", since=clock.day_start), source.table("merchants"), clock)
     write_daily_log(reports.payment_log, block, clock)
 
 
 def refresh_adjustment_log(source: Source, reports: Reports, clock: Clock) -> None:
-    block = backoffice_adjustments(source.table("adjustments"), source.table("merchants"), clock)
+    block = backoffice_adjustments(source.table("adjustments", since=clock.day_start), source.table("merchants"), clock)
     write_daily_log(reports.adjustment_log, block, clock)
 
 

@@ -26,9 +26,13 @@ def payment_feed_reconciliation(payments: DataFrame, changes: DataFrame) -> Data
 
     A payment older than the feed's first change is not missed there.
     """
-    extract = payments.select("payment_id", F.struct(*_VALUES).alias("stored"))
+    bounds = changes.agg(F.unix_micros(F.min("changed_at")), F.min("payment_id"), F.max("payment_id")).first()
+    first_change, lowest_id, highest_id = map(F.lit, bounds)
+    feed_start = F.timestamp_micros(first_change.cast("long"))
+    # The extract's history is far longer than the feed's. What lies outside it in both time and id is not even read.
+    overlaps = (F.col("created_at") >= feed_start) | F.col("payment_id").between(lowest_id, highest_id)
+    extract = payments.where(overlaps).select("payment_id", F.struct(*_VALUES).alias("stored"))
     feed = newest(changes.select("payment_id", "version", *_VALUES), ["payment_id"], ["version"])
-    feed_start = changes.agg(F.min("changed_at")).scalar()
     differing = F.concat_ws(",", *(F.when(~F.col(name).eqNullSafe(F.col("stored")[name]), name) for name in _VALUES))
     finding = (
         F.when(F.col("stored").isNull(), "not_in_extract")

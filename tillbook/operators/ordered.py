@@ -76,8 +76,8 @@ def scan(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **measur
 class Slices:
     """Cut points sampled from ``like``, for scanning any rows that are spread over keys and order as those are.
 
-    Sample the raw table and scan its cleaned form, and the cleaning is not run for the sample. One sample can also
-    serve several scans in a row.
+    ``like`` is counted and sampled at once. Give the raw table and scan its cleaned form, and the cleaning is not run
+    for that. One sample can also serve several scans in a row.
     """
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> None:
@@ -142,5 +142,7 @@ class Slices:
 def _even_cuts(sample: DataFrame, position: Column, slice_count: int) -> list[tuple[int, str]]:
     """The key hash and the packed position of each of the cuts between ``slice_count`` slices, in order."""
     in_order = sample.agg(F.sort_array(F.collect_list(position)).alias("positions"))
-    points = in_order.select(F.explode("positions").alias("cut")).select("cut.key_hash", F.to_json("cut")).collect()
-    return [tuple(points[len(points) * index // slice_count]) for index in range(1, slice_count)] if points else []
+    size, numbers = F.size("positions"), F.sequence(F.lit(1), F.lit(slice_count - 1))
+    cuts = F.transform(numbers, lambda number: F.col("positions")[(number / slice_count * size).cast("int")])
+    rows = in_order.where(size > 0).select(F.explode(cuts).alias("cut"))
+    return rows.select("cut.key_hash", F.to_json("cut")).collect()

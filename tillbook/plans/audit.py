@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.jobs.load import copy_source
 from tillbook.operators import audit
-from tillbook.plans.defaults import reports_in
+from tillbook.plans.defaults import store_in
 from tillbook.sources.readers import Source, as_source, read_table, read_tables
 
 
 def source_control_totals(spark: SparkSession, source: Source | str, *, output: str | None = None) -> DataFrame:
     """Store the four database tables in their declared form, and total every column of the copies."""
-    return copy_source(as_source(spark, source), reports_in(spark, output))
+    return copy_source(as_source(spark, source), store_in(spark, output))
 
 
 def source_quality_audit(spark: SparkSession, source: Source | str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from tillbook.clock import Clock
 from tillbook.session import scratch_path
 from tillbook.sinks.reports import Reports
+from tillbook.sources.readers import StoredSource
 
 # A fixed instant, so that a query over an archived extract always gives the same answer. The command line passes the
 # present instead.
@@ -17,3 +18,7 @@ PINNED_CLOCK = Clock(datetime(2024, 1, 30, 23, 45, 30, tzinfo=UTC))
 
 def reports_in(spark: SparkSession, output: str | None) -> Reports:
     return Reports(spark, output or scratch_path(spark, "reports"))
+
+
+def store_in(spark: SparkSession, output: str | None) -> StoredSource:
+    return StoredSource(spark, output or scratch_path(spark, "store"))

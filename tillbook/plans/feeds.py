@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.jobs import load
 from tillbook.operators import feeds
-from tillbook.plans.defaults import reports_in
+from tillbook.plans.defaults import reports_in, store_in
 from tillbook.sources.readers import Source, as_source, read_table, read_tables
 
 
@@ -20,7 +20,7 @@ def ingest_payment_export(
 
 def merge_payment_changes(spark: SparkSession, source: Source | str, *, output: str | None = None) -> DataFrame:
     """Store the payments as they stand after all changes in the feed."""
-    return load.merge_payment_changes(as_source(spark, source), reports_in(spark, output)).read()
+    return load.merge_payment_changes(as_source(spark, source), store_in(spark, output)).read()
 
 
 def payment_feed_reconciliation(spark: SparkSession, source: Source | str) -> DataFrame:

@@ -1,17 +1,32 @@
-"""Where the input tables come from: a folder of files or a relational database."""
+"""Where the input tables come from: a folder of files, a relational database, or a stored copy of either."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import UTC, date, datetime
+from typing import Protocol, runtime_checkable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tillbook.folders import Folder
+from tillbook.functions.times import local_day
+from tillbook.sinks.table import StoredTable
 from tillbook.sources.formats import read_options
-from tillbook.sources.schemas import DATABASE_TABLES, SCHEMAS, conform
+from tillbook.sources.schemas import DATABASE_TABLES, LONG, SCHEMAS, conform
 
 FILE_FORMATS = ("parquet", "orc", "csv", "json")
+SOURCE_KINDS = (*FILE_FORMATS, "jdbc", "stored")
+
+
+@runtime_checkable
+class Source(Protocol):
+    spark: SparkSession
+
+    def table(self, name: str, since: datetime | None = None) -> DataFrame:
+        """The table with its declared schema. Rows all of whose times lie before ``since`` may be left out."""
 
 
 @dataclass(frozen=True)
@@ -23,7 +38,7 @@ class FileSource:
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def table(self, name: str) -> DataFrame:
+    def table(self, name: str, since: datetime | None = None) -> DataFrame:
         return conform(self._as_delivered(name), name)
 
     def stream(self, name: str) -> DataFrame:
@@ -61,7 +76,7 @@ class JdbcSource:
     connections: int = 16
     table_names: Mapping[str, str] = field(default_factory=DATABASE_TABLES.copy)
 
-    def table(self, name: str) -> DataFrame:
+    def table(self, name: str, since: datetime | None = None) -> DataFrame:
         database_table = self.table_names.get(name, name)
         whole = self._load(dbtable=database_table)
         conformed = conform(whole, name)
@@ -80,15 +95,42 @@ class JdbcSource:
         return self.spark.read.load(format="jdbc", **settings)
 
 
-Source = FileSource | JdbcSource
+class StoredSource:
+    """A copy of the four database tables, as the loading jobs write it and keep it current.
+
+    Payments are filed under the later of their two times. A refresh thus opens only the last month's folders, however
+    long the history, and still finds an old payment that settled today. ``version`` is that of the last merged change.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        schemas = SCHEMAS | {"payments": StructType([*SCHEMAS["payments"], StructField("version", LONG)])}
+        days = {"payments": last_active_day()}
+        self.copies = {
+            name: StoredTable(spark, f"{folder}/{name}", schemas[name], day=days.get(name)) for name in DATABASE_TABLES
+        }
+
+    def table(self, name: str, since: datetime | None = None) -> DataFrame:
+        copy = self.copies.get(name)
+        if copy is None or not copy.exists():
+            raise FileNotFoundError(f"{name} has not been copied to this source")
+        days = None if copy.day is None else copy.days(since.astimezone(UTC).date() if since else date.min)
+        return conform(copy.read(days), name)
+
+
+def last_active_day() -> Column:
+    """The UTC day of the later of a payment's two times."""
+    return local_day(F.greatest("created_at", "finalized_at"), "UTC")
 
 
 def open_source(spark: SparkSession, location: str, kind: str = "parquet", **options: str) -> Source:
-    """The source at ``location``: a JDBC URL if ``kind`` is ``jdbc``, else a folder of files of that format."""
+    """The source of one of the :data:`SOURCE_KINDS` at ``location``, which is a JDBC URL or a folder."""
+    if kind not in SOURCE_KINDS:
+        raise ValueError(f"Unknown kind of source {kind!r}; choose from {', '.join(SOURCE_KINDS)}")
     if kind == "jdbc":
         return JdbcSource(spark, location, options)
-    if kind not in FILE_FORMATS:
-        raise ValueError(f"Unknown kind of source {kind!r}; choose jdbc, {', '.join(FILE_FORMATS)}")
+    if kind == "stored":
+        return StoredSource(spark, location)
     return FileSource(spark, str(location), kind, options)
 
 
@@ -106,6 +148,7 @@ def read_tables(spark: SparkSession, source: Source | str, *names: str) -> list[
 
 
 def read_stream(spark: SparkSession, source: FileSource | str, name: str) -> DataFrame:
-    if isinstance(source, JdbcSource):
-        raise TypeError("A database cannot be read as a stream; deliver its changes as files")
-    return as_source(spark, source).stream(name)
+    source = as_source(spark, source)
+    if not isinstance(source, FileSource):
+        raise TypeError("Only a folder of files can be read as a stream")
+    return source.stream(name)
