@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import assert_rows, utc
 from tillbook import Clock
-from tillbook.operators import audit, bank, merchants, reliability, risk, statements
+from tillbook.operators import audit, bank, feeds, merchants, reliability, risk, statements
 
 START = utc("2024-03-01 03:00")
 HOUR, MICROSECOND = timedelta(hours=1), timedelta(microseconds=1)
@@ -100,3 +100,58 @@ def test_a_name_that_comes_back_starts_a_new_period(frame):
             (None, nights[4], None, 1),
         ],
     )
+
+
+def test_a_repeat_after_exactly_a_minute_is_suspect_but_not_a_later_one(withdrawals):
+    minute = timedelta(minutes=1)
+    payments = withdrawals((0 * minute, 5), (0 * minute, 5), (minute, 5), (2 * minute + MICROSECOND, 5), (minute, 6))
+    assert_rows(audit.duplicate_payment_suspects(payments), [(1, 0, 1, 5, 0.0), (2, 1, 1, 5, 60.0)])
+
+
+def test_a_silence_of_exactly_a_day_is_no_gap(frame):
+    times = [START, START + 24 * HOUR, START + 48 * HOUR + MICROSECOND]
+    readings = frame("bank_balances", [(n, "bank", None, at) for n, at in enumerate(times)])
+    gaps = bank.bank_snapshot_gaps(readings, Clock(START + 78 * HOUR))
+    assert_rows(gaps, [("bank", times[1], times[2], 24.0), ("bank", times[2], None, 30.0)])
+
+
+def test_a_change_received_at_midnight_is_too_late_for_the_day_that_ends(frame):
+    def version(payment_id, number, status, received_at):
+        return payment_id, payment_id, status, "PIX", "bank", 10, START, None, number, START, received_at
+
+    midnight = START + 24 * HOUR
+    changes = [version(payment_id, 1, "PAID", START) for payment_id in (1, 2)] + [
+        version(1, 2, "REFUNDED", midnight - MICROSECOND),
+        version(2, 2, "REFUNDED", midnight),
+        version(3, 1, "PAID", midnight),
+    ]
+    restated = feeds.closed_day_restatements(frame("payment_changes", changes))
+    assert_rows(restated.drop("day"), [(2, 1, 0, 10, 0), (3, 0, 1, 0, 10)])
+
+
+def test_a_payment_is_open_from_its_creation_until_before_it_is_finalized(frame):
+    payments = frame(
+        "payments",
+        [
+            (1, 1, "PAID", "PIX", "bank", 10, START, START + 2 * HOUR),
+            (2, 1, "PENDING", "PIX", "bank", None, START + 2 * HOUR + MICROSECOND, None),
+            (3, 1, "EXPIRED", "PIX", "bank", 99, START, None),
+        ],
+    )
+    assert_rows(
+        reliability.open_payment_backlog(payments, Clock(START + 3 * HOUR)).drop("provider"),
+        [(START, 1, 10), (START + HOUR, 1, 10), (START + 3 * HOUR, 1, 0)],
+    )
+
+
+def test_an_outage_ends_with_a_thin_hour_and_counts_each_merchant_once(frame):
+    failed_and_paid = [(3, 3), (5, 0), (4, 0), (3, 2), (2, 3)]
+    payments = [
+        (None, merchant_id, "FAIL" if merchant_id < failed else "PAID", "PIX", "bank", 1, START + hour * HOUR)
+        for hour, (failed, paid) in enumerate(failed_and_paid)
+        for merchant_id in range(failed + paid)
+    ]
+    assert_rows(
+        reliability.provider_outages(frame("payments", payments)).drop("provider"),
+        [(START, START + 2 * HOUR, 11, 8, 8, 5), (START + 3 * HOUR, START + 4 * HOUR, 5, 3, 3, 3)],
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -14,7 +15,7 @@ from tillbook.clock import LOCAL_ZONE, Clock
 from tillbook.functions.codes import CODES, Codes
 from tillbook.functions.numbers import or_zero, z_score
 from tillbook.functions.times import local_hour_of_day
-from tillbook.operators.keyed import join_salted, present, stacked, with_names
+from tillbook.operators.keyed import join_salted, present, with_names
 from tillbook.session import checkpointed, written
 
 _CONTEXT = ["method", "provider", "time_band", "size_band"]
@@ -36,14 +37,14 @@ class ContextOdds:
     @classmethod
     def fit(cls, attempts: DataFrame) -> ContextOdds:
         """The regression iterates over the counts per context and outcome, not over the payments."""
-        # One more outcome of each kind keeps the fit finite when the history has only one kind.
-        both_outcomes = attempts.sparkSession.range(0, 2, numPartitions=1).select(F.col("id").alias("label"))
-        cells = checkpointed(stacked([attempts, both_outcomes]).groupBy(*_CONTEXT, "label").count())
-        (attempt_count,) = cells.agg(F.sum("count")).first()
+        cells = checkpointed(attempts.groupBy(*_CONTEXT, "label").count())
+        counts = (or_zero(F.sum(count)) for count in (F.col("count"), F.col("count") * F.col("label")))
+        attempt_count, fail_count = cells.agg(*counts).first()
         uses = cells.unpivot("count", _CONTEXT, "feature", "value").groupBy("feature", "value").sum("count")
         common = sorted(uses.where(present("value") & (F.col("sum(count)") >= _MIN_SHARE * attempt_count)).collect())
-        if not common:
-            return cls(0.0, {})
+        if fail_count in (0, attempt_count):
+            # With one kind of outcome, or none, there is nothing to tell apart.
+            return cls(math.log((fail_count + 1) / (attempt_count - fail_count + 1)), {})
 
         one_hot = F.array(*(F.col(row.feature).eqNullSafe(row.value).cast("double") for row in common))
         regression = LogisticRegression(

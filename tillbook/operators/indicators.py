@@ -68,7 +68,8 @@ def merchant_indicators(
     """
     profiles = withdrawal_profiles(payments, clock, weight=weight, codes=codes)
     figures = _activity(payments, clock, weight, codes).join(profiles, "merchant_id", "left")
-    return with_names(figures, merchants).orderBy("merchant_id")
+    # A sort reads its input twice, to sample it first. The extra shuffle keeps that from computing the baselines twice.
+    return with_names(figures, merchants).hint("rebalance", "merchant_id").orderBy("merchant_id")
 
 
 def indicator_history(

@@ -21,19 +21,15 @@ def daily_payment_summary(
     payments: DataFrame, merchants: DataFrame, clock: Clock, *, codes: Codes = CODES
 ) -> DataFrame:
     """Today's block of the :func:`payment_log`."""
-    return payment_log(_of_today(payments, clock), merchants, zone=clock.zone, codes=codes)
+    return volumes_by_name(_paid_by_id(_of_today(payments, clock), F.lit(clock.today), codes), merchants)
 
 
 def payment_log(
     payments: DataFrame, merchants: DataFrame, *, zone: str = LOCAL_ZONE, codes: Codes = CODES
 ) -> DataFrame:
     """Count and volume of paid payments per local day of creation, merchant name, provider and method."""
-    by_id = (
-        payments.where(codes.is_paid & present("created_at"))
-        .groupBy(local_day("created_at", zone).alias("day"), "merchant_id", "provider", "method")
-        .agg(F.count("*").alias("txn_count"), total("amount").alias("volume"))
-    )
-    return volumes_by_name(by_id, merchants)
+    dated = payments.where(present("created_at"))
+    return volumes_by_name(_paid_by_id(dated, local_day("created_at", zone), codes), merchants)
 
 
 def volumes_by_name(by_id: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -97,6 +93,14 @@ def _of_today(rows: DataFrame, clock: Clock) -> DataFrame:
     return rows.where(F.col("created_at").between(clock.day_start, clock.now))
 
 
+def _paid_by_id(payments: DataFrame, day: Column, codes: Codes) -> DataFrame:
+    return (
+        payments.where(codes.is_paid)
+        .groupBy(day.alias("day"), "merchant_id", "provider", "method")
+        .agg(F.count("*").alias("txn_count"), total("amount").alias("volume"))
+    )
+
+
 def _named(totals: DataFrame, merchants: DataFrame, like: DataFrame) -> DataFrame:
     """Descriptions are free text, so a merchant can have as many totals as adjustments, and the join is salted."""
     named = join_salted(totals, merchants.select("merchant_id", "merchant"), ["merchant_id"], "left", like=like)
