@@ -28,7 +28,7 @@ WRITES_PER_BATCH = {
     "stream_backoffice_adjustments": 2,
     "stream_latest_bank_balances": 1,
     "stream_merchant_net_flow": 1,
-    "stream_withdrawal_alerts": 1,
+    "stream_withdrawal_alerts": 2,
     "stream_withdrawal_bursts": 2,
     "stream_provider_failure_rates": 1,
     "stream_stuck_payments": 2,
@@ -119,6 +119,24 @@ def test_one_run_takes_file_after_file_and_empties_a_day_that_a_change_leaves(sp
     assert log.query.lastProgress["batchId"] == 2
 
 
+def test_a_limit_on_lateness_drops_what_is_later_and_frees_the_state(spark, frame, reports, tmp_path):
+    def arrival(payment_id, version, status, created_day, received_day):
+        *values, _ = change(payment_id, version, status, f"2024-03-{created_day} 12:00")
+        return *values, f"2024-03-{received_day} 12:00"
+
+    first = [arrival(1, 1, "PAID", 10, 10), arrival(2, 1, "PAID", 10, 10)]
+    in_time, too_late = arrival(1, 2, "REFUNDED", 10, 12), arrival(2, 2, "REFUNDED", 10, 21)
+    for rows in (first, [in_time], [arrival(5000, 1, "PAID", 20, 20)], [too_late], first):
+        add_file(tmp_path, "payment_changes", rows)
+    source = FileSource(spark, tmp_path, options={"maxBytesPerTrigger": "1"}, lateness=timedelta(days=2))
+    merchants = partial(frame, "merchants", TABLES["merchants"])
+    log = keep_payment_log(source.stream("payment_changes"), merchants, reports, trigger=UNTIL_DRAINED)
+
+    assert_rows(log.result().select("day", "txn_count"), [(date(2024, 3, 10), 1), (date(2024, 3, 20), 1)])
+    blocks_held = [progress["stateOperators"][0]["numRowsTotal"] for progress in log.query.recentProgress]
+    assert max(blocks_held) == 2 and blocks_held[-1] == 1
+
+
 def test_a_late_request_joins_two_runs_across_midnight(feed):
     def request(payment_id, at):
         return change(payment_id, 1, "PENDING", at)

@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,7 @@ from tillbook.session import build_session
 from tillbook.sinks.reports import Reports
 from tillbook.sinks.table import outdated_paths
 from tillbook.sources.formats import write_options
-from tillbook.sources.readers import FILE_FORMATS, SOURCE_KINDS, Source, open_source
+from tillbook.sources.readers import FILE_FORMATS, SOURCE_KINDS, FileSource, Source, open_source
 from tillbook.streaming.runner import UNTIL_DRAINED, Trigger, repeat
 
 
@@ -62,20 +62,21 @@ def _refresh(options: argparse.Namespace) -> None:
 
 
 def _stream(options: argparse.Namespace) -> None:
-    _run_query(options, trigger=UNTIL_DRAINED if options.drain else _every(options.every))
+    source = FileSource(build_session(), options.source, options.kind, dict(options.option), options.lateness)
+    _run_query(options, source, trigger=UNTIL_DRAINED if options.drain else _every(options.every))
 
 
 def _query(options: argparse.Namespace) -> None:
-    result = _run_query(options, dump_number=options.dump_number, accounts=options.accounts)
+    result = _run_query(options, _source(options), dump_number=options.dump_number, accounts=options.accounts)
     if options.save is None:
         result.show(truncate=40)
     else:
         result.write.save(options.save, options.save_format, **write_options(options.save_format))
 
 
-def _run_query(options: argparse.Namespace, **settings: object) -> DataFrame:
+def _run_query(options: argparse.Namespace, source: Source, **settings: object) -> DataFrame:
     """Call a ready-made query with those of the settings that it takes."""
-    query, source = named_queries()[options.name], _source(options)
+    query = named_queries()[options.name]
     settings |= {"clock": _clock(options), "read_clock": partial(_clock, options), "output": options.output}
     return query(source.spark, source, **{name: value for name, value in settings.items() if _takes(query, name)})
 
@@ -100,6 +101,9 @@ def _parser() -> argparse.ArgumentParser:
     def instant(text: str) -> Clock:
         return Clock(datetime.fromisoformat(text))
 
+    def hours(text: str) -> timedelta:
+        return timedelta(hours=float(text))
+
     def key_and_value(text: str) -> tuple[str, str]:
         key, value = text.split("=", 1)
         return key, value
@@ -116,13 +120,13 @@ def _parser() -> argparse.ArgumentParser:
     outdated.add_argument("table", help="folder of a stored table")
     outdated.set_defaults(run=_outdated)
 
-    def command(name: str, run: Callable, summary: str, *, needs_output: bool = True) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, summary: str, kinds: Sequence[str] = SOURCE_KINDS) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=summary, description=summary)
         sub.set_defaults(run=run)
         sub.add_argument("--source", required=True, help="folder of tables, or a JDBC URL")
-        sub.add_argument("--kind", choices=SOURCE_KINDS, default="parquet", help="what the source is")
+        sub.add_argument("--kind", choices=kinds, default="parquet", help="what the source is")
         sub.add_argument("--option", type=key_and_value, action="append", default=[], help="KEY=VALUE for the reader")
-        sub.add_argument("--output", required=needs_output, help="folder of the stored tables")
+        sub.add_argument("--output", required=run is not _query, help="folder of the stored tables")
         sub.add_argument("--as-of", type=instant, help="the clock, like 2024-01-30T20:45-03:00 (default: now)")
         return sub
 
@@ -132,13 +136,14 @@ def _parser() -> argparse.ArgumentParser:
     refreshing.add_argument("--sheets", action="store_true", help="also export the reports as CSV for the workbook")
     refreshing.add_argument("--retry-pause", type=float, default=refresh.RETRY_PAUSE_SECONDS, metavar="SECONDS")
 
-    streaming = command("stream", _stream, "keep a table current from a folder of feed files")
+    streaming = command("stream", _stream, "keep a table current from a folder of feed files", FILE_FORMATS)
     streams = [name for name, query in named_queries().items() if _takes(query, "trigger")]
     streaming.add_argument("name", choices=streams, metavar="NAME", help=", ".join(streams))
     streaming.add_argument("--every", type=int, default=60, metavar="SECONDS", help="trigger interval (default: 60)")
+    streaming.add_argument("--lateness", type=hours, metavar="HOURS", help="ignore later rows, and forget older ids")
     streaming.add_argument("--drain", action="store_true", help="stop once the files that are there are done")
 
-    querying = command("query", _query, "run a ready-made query and show or save its result", needs_output=False)
+    querying = command("query", _query, "run a ready-made query and show or save its result")
     querying.add_argument("name", choices=list(named_queries()), metavar="NAME", help="see the list command")
     querying.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder")
     querying.add_argument("--save-format", choices=FILE_FORMATS, default="parquet")

@@ -48,6 +48,20 @@ def upsert(table: StoredTable, batch: DataFrame, keys: Sequence[str], keep: Colu
     return days
 
 
+def accumulate(table: StoredTable, moves: DataFrame, keys: Sequence[str], count: str, batch_id: int) -> list[date]:
+    """Add a stream's batch of signed moves to stored totals, and return the days touched.
+
+    Every column but the keys is summed, and a total whose ``count`` comes to 0 is removed. The batch's number is stored
+    with the totals, so a batch that is repeated after a stop is not added twice.
+    """
+    days = table.days_of(moves)
+    if days and table.label("batch_id") != batch_id:
+        sums = (F.sum(name).alias(name) for name in table.schema.names if name not in keys)
+        totals = table.read(days).unionByName(moves.to(table.schema)).groupBy(*keys).agg(*sums)
+        table.replace_days(totals.where(F.col(count) > 0), days, batch_id=batch_id)
+    return days
+
+
 def _merge_across_days(
     table: StoredTable, offered: DataFrame, key: str, order_by: Sequence[str], labels: dict[str, str | int]
 ) -> None:

@@ -1,0 +1,26 @@
+"""An optional limit on how late a feed's rows may be, which lets a stream forget old ids."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+
+from tillbook.functions.numbers import or_zero
+from tillbook.functions.times import micros, micros_between
+
+
+def limit_lateness(feed: DataFrame, lateness: timedelta) -> DataFrame:
+    """Ignore the rows that are received more than ``lateness`` after their ``created_at``.
+
+    An id that has been silent for that long can then no longer come back, so the streaming jobs drop it from their
+    state. The exception is a version that moves ``created_at`` forward after such a silence: it counts as a new
+    payment. The watermark follows arrival, so one row with a wild ``created_at`` cannot make all others late.
+    """
+    in_time = or_zero(micros_between("created_at", "received_at")) <= micros(lateness)
+    return feed.where(in_time).withWatermark("received_at", f"{micros(lateness)} microseconds")
+
+
+def lateness_millis(feed: DataFrame) -> int | None:
+    """The limit that :func:`limit_lateness` has put on a feed, if any."""
+    return feed.schema["received_at"].metadata.get("spark.watermarkDelayMs")

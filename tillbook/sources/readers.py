@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from typing import Protocol, runtime_checkable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +15,7 @@ from tillbook.folders import Folder
 from tillbook.functions.times import local_day
 from tillbook.sinks.table import StoredTable
 from tillbook.sources.formats import read_options
+from tillbook.sources.lateness import limit_lateness
 from tillbook.sources.schemas import DATABASE_TABLES, LONG, SCHEMAS, conform
 
 FILE_FORMATS = ("parquet", "orc", "csv", "json")
@@ -31,12 +32,16 @@ class Source(Protocol):
 
 @dataclass(frozen=True)
 class FileSource:
-    """A folder with one file, or one folder of files, per table, named like ``payments.parquet``."""
+    """A folder with one file, or one folder of files, per table, named like ``payments.parquet``.
+
+    ``options`` go to Spark's reader. ``lateness`` is passed to :func:`limit_lateness` when a feed is read as a stream.
+    """
 
     spark: SparkSession
     folder: str
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    lateness: timedelta | None = None
 
     def table(self, name: str, since: datetime | None = None) -> DataFrame:
         return conform(self._as_delivered(name), name)
@@ -52,7 +57,9 @@ class FileSource:
             entry = f"{{{entry}}}"
         reader = self.spark.readStream.format(self.file_format).schema(self._as_delivered(name).schema)
         reader = reader.option("maxBytesPerTrigger", 16 * 2**30).options(**self._options())
-        return conform(reader.load(f"{self.folder}/{entry}"), name)
+        rows = conform(reader.load(f"{self.folder}/{entry}"), name)
+        is_limited = self.lateness is not None and "received_at" in rows.columns
+        return limit_lateness(rows, self.lateness) if is_limited else rows
 
     def _as_delivered(self, name: str) -> DataFrame:
         reader = self.spark.read.format(self.file_format).options(**self._options())

@@ -1,8 +1,8 @@
 """From a feed with repeats and competing versions to rows that can simply be summed.
 
-A streaming aggregate cannot take back what it has counted, but a new version of a payment may undo or move the old
-one. :func:`changelog` remembers what each payment counts for at present and, when that changes, emits the old entry
-with the sign -1 and the new one with +1. The work for a batch thus follows the batch, not the history.
+A running total cannot forget a row, but a new version of a payment may undo or move the old one. :func:`changelog`
+remembers what each payment counts for at present and, when that changes, emits the old entry with the sign -1 and the
+new one with +1. Its work for a batch thus follows the batch, not the history.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DateType, StructType, TimestampType
 
-from tillbook.functions.numbers import total_or_zero
+from tillbook.functions.numbers import MONEY, or_zero
+from tillbook.sources.lateness import lateness_millis
 
 # Executors get this module's task functions with the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,8 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # State is kept per block of 2^10 consecutive payment ids. That bounds a state row, and spreads the cost of a Python
 # call over many payments, since those that are active together have neighbouring ids.
 _BLOCK_BITS = 10
-_BLOCK_STATE = "payment_ids array<long>, versions array<long>, entries array<string>"
-# Times are packed as numbers, which is exact and several times faster than formatting and parsing them.
+_BLOCK_STATE = "payment_ids array<long>, versions array<long>, entries array<string>, forget_at long"
+# Times are packed as numbers, which is exact and faster than formatting and parsing them.
 _TO_NUMBER = {TimestampType(): F.unix_micros, DateType(): F.unix_date}
 _FROM_NUMBER = {TimestampType(): F.timestamp_micros, DateType(): F.date_from_unix_date}
 
@@ -38,16 +39,20 @@ def changelog(changes: DataFrame, entry: Column) -> DataFrame:
 
     ``entry`` is a struct, or null for a version that counts for nothing. The result has ``sign`` and its fields.
     """
-    entries = changes.select("payment_id", "version", entry.alias("entry"))
+    columns, timeout = ["payment_id", "version", entry.alias("entry")], GroupStateTimeout.NoTimeout
+    if (lateness := lateness_millis(changes)) is not None:
+        columns += ["received_at", (F.unix_millis("received_at") + lateness).alias("forget_at")]
+        timeout = GroupStateTimeout.EventTimeTimeout
+    entries = changes.select(*columns)
     layout = entries.schema["entry"].dataType
     # Python never looks inside an entry, so it travels as JSON text and its decimals are not converted.
     packed = F.when(F.col("entry").isNotNull(), F.struct(*_converted("entry", layout, _TO_NUMBER)))
     versions = entries.withColumn("entry", F.to_json(packed))
+
     thinned = versions.mapInArrow(_highest_per_chunk, versions.schema)
     blocks = thinned.withColumn("block", F.shiftright("payment_id", _BLOCK_BITS)).groupBy("block")
-    signed = blocks.applyInPandasWithState(
-        _advance_block, "sign int, entry string", _BLOCK_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    signed = blocks.applyInPandasWithState(_advance_block, "sign long, entry string", _BLOCK_STATE, "append", timeout)
+
     # Exploding keeps the optimiser from parsing the text once per field.
     unpacked = F.explode(F.array(F.from_json("entry", entries.select(packed).schema[0].dataType)))
     return signed.withColumn("entry", unpacked).select("sign", *_converted("entry", layout, _FROM_NUMBER))
@@ -60,20 +65,27 @@ def once(feed: DataFrame, *keys: str) -> DataFrame:
         for chunk in chunks:
             yield chunk.filter(pa.array(~chunk.select(keys).to_pandas().duplicated()))
 
-    return feed.mapInArrow(without_copies, feed.schema).dropDuplicates(list(keys))
+    thinned = feed.mapInArrow(without_copies, feed.schema)
+    deduplicate = thinned.dropDuplicates if lateness_millis(feed) is None else thinned.dropDuplicatesWithinWatermark
+    return deduplicate(list(keys))
 
 
-def net_totals() -> list[Column]:
-    """Aggregates over signed entries with an ``amount``. ``priced_count`` counts those where it is not null."""
-    return [
-        F.sum("sign").alias("txn_count"),
-        F.sum(F.when(F.col("amount").isNotNull(), F.col("sign")).otherwise(0)).alias("priced_count"),
-        total_or_zero(F.col("sign") * F.col("amount")).alias("volume"),
-    ]
+def as_moves(signed: DataFrame) -> DataFrame:
+    """Replace ``sign`` and ``amount`` by what the entry adds to a count and a volume.
+
+    ``priced_count`` counts the entries that have an amount, for :func:`priced_volume`.
+    """
+    sign = F.col("sign")
+    moves = {
+        "txn_count": sign,
+        "priced_count": F.when(F.col("amount").isNotNull(), sign).otherwise(0),
+        "volume": (sign * or_zero("amount")).cast(MONEY),
+    }
+    return signed.withColumns(moves).drop("sign", "amount")
 
 
 def priced_volume() -> Column:
-    """The volume of some :func:`net_totals` as a plain sum would give it: null if no payment in it has an amount."""
+    """The volume of summed moves as a plain sum would give it: null if no payment in it has an amount."""
     return F.when(F.col("priced_count") > 0, F.col("volume"))
 
 
@@ -88,7 +100,10 @@ def _highest_per_chunk(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _advance_block(_: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    stored = state.get if state.exists else ([], [], [])
+    if state.hasTimedOut:
+        state.remove()
+        return
+    *stored, forget_at = state.get if state.exists else ([], [], [], 0)
     held = [np.array(values, dtype) for values, dtype in zip(stored, (np.int64, np.int64, object))]
     for chunk in chunks:
         arrived = (chunk[name].to_numpy() for name in ("payment_id", "version", "entry"))
@@ -96,8 +111,12 @@ def _advance_block(_: tuple, chunks: Iterable[pd.DataFrame], state: GroupState)
         was_held, is_held = np.arange(len(ids)) < len(held[0]), _is_highest(ids, versions)
         held = [ids[is_held], versions[is_held], entries[is_held]]
         moved = (was_held != is_held) & pd.notna(entries)
-        yield pd.DataFrame({"sign": np.where(is_held[moved], 1, -1).astype(np.int32), "entry": entries[moved]})
-    state.update(tuple(values.tolist() for values in held))
+        yield pd.DataFrame({"sign": np.where(is_held[moved], 1, -1), "entry": entries[moved]})
+        if "forget_at" in chunk:
+            forget_at = max(forget_at, int(chunk["forget_at"].max()), state.getCurrentWatermarkMs() + 1)
+    state.update((*(values.tolist() for values in held), forget_at))
+    if forget_at:
+        state.setTimeoutTimestamp(forget_at)
 
 
 def _is_highest(ids: np.ndarray, versions: np.ndarray) -> np.ndarray:

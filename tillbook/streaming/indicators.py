@@ -26,10 +26,10 @@ from tillbook.functions.times import HOUR, local_day, local_micros
 from tillbook.operators.indicators import merchant_indicators
 from tillbook.operators.keyed import stacked
 from tillbook.operators.withdrawals import BASELINE_DAYS, GRAINS
-from tillbook.session import cached, no_rows
+from tillbook.sinks.merge import accumulate
 from tillbook.sinks.reports import Reports, write_snapshot
 from tillbook.sources.schemas import LONG, SCHEMAS
-from tillbook.streaming.changelog import changelog, net_totals, priced_volume
+from tillbook.streaming.changelog import as_moves, changelog, priced_volume
 from tillbook.streaming.runner import EVERY_MINUTE, LiveTable, Trigger, heartbeat, start
 
 _FOLDER = "streams/indicators"
@@ -54,22 +54,20 @@ def keep_indicators(
     ``extract`` is read at the first start only. ``clock`` and ``merchants`` are called for every refresh. The clock
     must not run backwards, because what lies before all of its periods is not kept.
     """
-    versions = stacked([_starting_point(extract, reports, clock(), codes), changes])
+    versions = stacked([changes, _starting_point(extract, reports, clock(), codes)])
     entry = F.struct("merchant_id", "status", "method", "amount", "created_at", "finalized_at")
     is_wanted = F.col("merchant_id").isNotNull() & _payment_matters(clock(), codes)
-    signed = changelog(versions, F.when(is_wanted, entry))
-    marks = _Marks(reports, _net_marks(no_rows(reports.spark, signed.schema), clock(), codes).schema)
+    moves = stacked([as_moves(changelog(versions, F.when(is_wanted, entry))), heartbeat(reports.spark)])
+    marks = _Marks(reports, _as_marks(moves, clock(), codes).schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         now = clock()
-        with cached(_net_marks(batch, now, codes)) as moves:
-            marks.add(moves, batch_id)
+        marks.add(_as_marks(batch, now, codes), batch_id)
         payments = marks.as_payments(now)
         indicators = merchant_indicators(payments, merchants(), now, weight=F.col("txn_count"), codes=codes)
         write_snapshot(reports.indicators, indicators, now, keep_if_empty=False)
 
-    updates = stacked([signed, heartbeat(reports.spark)])
-    return LiveTable(reports.indicators, start("indicators", updates, write, reports, trigger, "append"))
+    return LiveTable(reports.indicators, start("indicators", moves, write, reports, trigger))
 
 
 class _Marks:
@@ -82,16 +80,12 @@ class _Marks:
         self._journal = Folder(self._spark, f"{reports.folder}/{_FOLDER}/journal")
         self._journal_schema = StructType([*schema, StructField("batch_id", LONG)])
 
-    def add(self, moves: DataFrame, batch_id: int) -> None:
-        """Record a batch. Repeating it at worst repeats journal rows, which are read once each."""
-        days = self._hours.days_of(moves)
-        if not days or self._hours.label("batch_id") == batch_id:
-            return
-        entries = moves.withColumns({"batch_id": F.lit(batch_id).cast(LONG), "day": self._hours.day})
-        in_order = entries.hint("rebalance", "day").sortWithinPartitions("day", "hour")
-        in_order.write.mode("append").partitionBy("day").parquet(self._journal.path)
-        totals = _summed(self._hours.read(days).unionByName(moves.drop("at")), "hour")
-        self._hours.replace_days(totals, days, batch_id=batch_id)
+    def add(self, marks: DataFrame, batch_id: int) -> None:
+        """Record a batch. Its journal rows are distinct, so those of a repeated batch can be read once each."""
+        if accumulate(self._hours, marks, [*_KIND, "hour"], "txn_count", batch_id):
+            entries = _summed(marks).withColumns({"batch_id": F.lit(batch_id).cast(LONG), "day": self._hours.day})
+            in_order = entries.hint("rebalance", "day").sortWithinPartitions("day", "hour")
+            in_order.write.mode("append").partitionBy("day").parquet(self._journal.path)
 
     def as_payments(self, clock: Clock) -> DataFrame:
         """Rows shaped like payments, each standing for ``txn_count`` that lie in the same periods of the clock."""
@@ -103,7 +97,7 @@ class _Marks:
         if days := [name for name in {f"day={hour.date()}" for hour in edges} if self._journal.has_folder(name)]:
             folders = [f"{self._journal.path}/{name}" for name in days]
             entries = self._spark.read.schema(self._journal_schema).parquet(*folders)
-            parts.append(_summed(entries.where(on_edge).distinct(), "at"))
+            parts.append(_summed(entries.where(on_edge).distinct()).where(F.col("txn_count") > 0))
         return stacked(parts).select(
             *_KIND,
             "txn_count",
@@ -119,7 +113,7 @@ def _starting_point(extract: DataFrame, reports: Reports, clock: Clock, codes: C
     if not frozen.exists():
         frozen.replace(extract.where(_payment_matters(clock, codes)))
     rows = reports.spark.readStream.schema(frozen.schema).parquet(*frozen.folders())
-    return rows.withColumn("version", F.lit(_EXTRACT_VERSION))
+    return rows.withColumns({"version": F.lit(_EXTRACT_VERSION), "received_at": F.lit(clock.now)})
 
 
 def _creation_matters(at: Column, clock: Clock, codes: Codes) -> Column:
@@ -136,8 +130,8 @@ def _payment_matters(clock: Clock, codes: Codes) -> Column:
     return _creation_matters(created_at, clock, codes) | _settlement_matters(finalized_at, clock, codes)
 
 
-def _net_marks(signed: DataFrame, clock: Clock, codes: Codes) -> DataFrame:
-    """What a batch of signed payments adds to each kind of mark at each instant, with the local ``hour`` it is in."""
+def _as_marks(moves: DataFrame, clock: Clock, codes: Codes) -> DataFrame:
+    """Each move as the marks that it leaves, with their instant ``at`` and the start of its local ``hour``."""
     both = [
         F.struct(F.lit(is_settlement).alias("is_settlement"), F.col(time).alias("at"))
         for is_settlement, time in ((False, "created_at"), (True, "finalized_at"))
@@ -147,13 +141,13 @@ def _net_marks(signed: DataFrame, clock: Clock, codes: Codes) -> DataFrame:
         _creation_matters(at, clock, codes)
     )
     hour = F.timestamp_micros(F.unix_micros(at) - F.pmod(local_micros(at, clock.zone), F.lit(HOUR)))
-    marks = signed.select("*", F.inline(F.array(*both))).where(matters)
-    return marks.groupBy(*_KIND, hour.alias("hour"), "at").agg(*net_totals())
+    marks = moves.select("*", F.inline(F.array(*both))).drop("created_at", "finalized_at")
+    return marks.where(matters).withColumn("hour", hour)
 
 
-def _summed(moves: DataFrame, time: str) -> DataFrame:
+def _summed(marks: DataFrame) -> DataFrame:
     counts = (F.sum(name).alias(name) for name in ("txn_count", "priced_count"))
-    return moves.groupBy(*_KIND, time).agg(*counts, total("volume").alias("volume")).where(F.col("txn_count") > 0)
+    return marks.groupBy(*_KIND, "hour", "at").agg(*counts, total("volume").alias("volume"))
 
 
 def _edge_hours(clock: Clock) -> set[datetime]:

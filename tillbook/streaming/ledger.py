@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 
 from tillbook.clock import LOCAL_ZONE
 from tillbook.functions.codes import CODES, Codes
-from tillbook.functions.numbers import total_or_zero
+from tillbook.functions.numbers import MONEY
 from tillbook.functions.times import local_day
 from tillbook.operators.bank import latest_snapshots, observed_minute
-from tillbook.operators.keyed import present
+from tillbook.operators.keyed import present, stacked
 from tillbook.operators.ledger import adjustment_log, adjustment_totals, volumes_by_name
 from tillbook.operators.statements import adjustment_entries, payment_entry
-from tillbook.sinks.merge import upsert, upsert_latest
+from tillbook.sinks.merge import accumulate, upsert, upsert_latest
 from tillbook.sinks.reports import Reports
-from tillbook.streaming.changelog import changelog, net_totals, once, priced_volume
+from tillbook.streaming.changelog import as_moves, changelog, once, priced_volume
 from tillbook.streaming.runner import EVERY_MINUTE, LiveTable, Trigger, start
 
 
@@ -44,16 +44,16 @@ def keep_payment_log(
     keys = ["day", "merchant_id", "provider", "method"]
     dated = changes.withColumn("day", local_day("created_at", zone))
     entry = F.when(codes.is_paid & present("day", "merchant_id"), F.struct(*keys, "amount"))
-    updates = changelog(dated, entry).groupBy(*keys).agg(*net_totals())
-    totals = reports.table("streams/payment_log/totals", updates.schema, day=F.col("day"))
+    moves = as_moves(changelog(dated, entry))
+    totals = reports.table("streams/payment_log/totals", moves.schema, day=F.col("day"))
     log = reports.table("live_payment_log", reports.payment_log.schema, day=F.col("day"))
 
-    def write(batch: DataFrame, _: int) -> None:
-        if days := upsert(totals, batch, keys, keep=F.col("txn_count") > 0):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if days := accumulate(totals, batch, keys, "txn_count", batch_id):
             by_id = totals.read(days).withColumn("volume", priced_volume())
             log.replace_days(volumes_by_name(by_id, merchants()), days)
 
-    return LiveTable(log, start("payment_log", updates, write, reports, trigger))
+    return LiveTable(log, start("payment_log", moves, write, reports, trigger))
 
 
 def keep_adjustment_log(
@@ -68,7 +68,7 @@ def keep_adjustment_log(
 
     All totals are stored, since a late row can push one out of a day's first rows and so let another in.
     """
-    updates = adjustment_totals(once(feed.drop("received_at"), "adjustment_id"), zone=zone)
+    updates = adjustment_totals(once(feed, "adjustment_id"), zone=zone)
     totals = reports.table("streams/adjustment_log/totals", updates.schema, day=F.col("day"))
     log = reports.table("live_adjustment_log", reports.adjustment_log.schema, day=F.col("day"))
 
@@ -76,7 +76,7 @@ def keep_adjustment_log(
         if days := upsert(totals, batch, ["minute", "merchant_id", "description"]):
             log.replace_days(adjustment_log(totals.read(days), merchants()), days)
 
-    return LiveTable(log, start("adjustment_log", updates, write, reports, trigger))
+    return LiveTable(log, start("adjustment_log", updates, write, reports, trigger, "update"))
 
 
 def keep_net_flows(
@@ -90,24 +90,22 @@ def keep_net_flows(
 ) -> LiveTable:
     """Keep what payments and adjustments together added to each merchant's account on each local day."""
     from_payments = changelog(changes, payment_entry(codes)).withColumn("source", F.lit("payment"))
-    from_adjustments = once(adjustment_entries(adjustment_feed), "entry_id").withColumn("sign", F.lit(1))
-    flow, is_payment = F.col("sign") * F.col("signed_amount"), F.col("source") == "payment"
-    updates = (
-        from_payments.unionByName(from_adjustments.drop("entry_id"))
-        .groupBy("merchant_id", local_day("booked_at", zone).alias("day"))
-        .agg(
-            F.sum("sign").alias("entry_count"),
-            total_or_zero(F.when(is_payment, flow)).alias("payment_net"),
-            total_or_zero(F.when(~is_payment, flow)).alias("adjustment_net"),
-            total_or_zero(flow).alias("net_flow"),
-        )
+    from_adjustments = adjustment_entries(once(adjustment_feed, "adjustment_id")).withColumn("sign", F.lit(1))
+    flow, is_payment = (F.col("sign") * F.col("signed_amount")).cast(MONEY), F.col("source") == "payment"
+    moves = stacked([from_payments, from_adjustments]).select(
+        "merchant_id",
+        local_day("booked_at", zone).alias("day"),
+        F.col("sign").alias("entry_count"),
+        F.when(is_payment, flow).otherwise(0).alias("payment_net"),
+        F.when(~is_payment, flow).otherwise(0).alias("adjustment_net"),
+        flow.alias("net_flow"),
     )
-    flows = reports.table("net_flows", updates.schema, day=F.col("day"))
+    flows = reports.table("net_flows", moves.schema, day=F.col("day"))
 
-    def write(batch: DataFrame, _: int) -> None:
-        upsert(flows, batch, ["merchant_id", "day"], keep=F.col("entry_count") > 0)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        accumulate(flows, batch, ["merchant_id", "day"], "entry_count", batch_id)
 
-    return LiveTable(flows, start("net_flows", updates, write, reports, trigger))
+    return LiveTable(flows, start("net_flows", moves, write, reports, trigger))
 
 
 def keep_bank_balances(snapshots: DataFrame, reports: Reports, *, trigger: Trigger = EVERY_MINUTE) -> LiveTable:
@@ -118,4 +116,4 @@ def keep_bank_balances(snapshots: DataFrame, reports: Reports, *, trigger: Trigg
     def write(batch: DataFrame, _: int) -> None:
         upsert_latest(balances, latest_snapshots(batch), "account", ["observed_at", "snapshot_id"])
 
-    return LiveTable(balances, start("bank_balances", readings, write, reports, trigger, "append"))
+    return LiveTable(balances, start("bank_balances", readings, write, reports, trigger))

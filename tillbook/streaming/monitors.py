@@ -6,16 +6,16 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tillbook.functions.codes import CODES, Codes
 from tillbook.functions.numbers import MONEY, exceeds
 from tillbook.functions.times import HOUR, local_day, micros, shifted, utc_floor, within_calendar
 from tillbook.operators.keyed import present
 from tillbook.operators.risk import alert_thresholds, merge_bursts
-from tillbook.sinks.merge import upsert
+from tillbook.sinks.merge import accumulate, upsert
 from tillbook.sinks.reports import Reports
-from tillbook.streaming.changelog import changelog, net_totals, once
+from tillbook.streaming.changelog import as_moves, changelog, once
 from tillbook.streaming.runner import EVERY_MINUTE, LiveTable, Trigger, start
 
 
@@ -42,15 +42,16 @@ def keep_withdrawal_alerts(
     hourly = changes.withColumn("hour_start", utc_floor("finalized_at", HOUR))
     is_watched = present("merchant_id") & (F.col("hour_start") >= datetime.fromisoformat(thresholds.label("since")))
     entry = F.when(codes.is_withdrawal & is_watched, F.struct(*keys, "amount"))
-    updates = changelog(hourly, entry).groupBy(*keys).agg(*net_totals()).drop("priced_count")
-    schema = StructType([*updates.schema, StructField("threshold", DoubleType())])
-    alerts = reports.table("withdrawal_alerts", schema, day=local_day("hour_start", "UTC"))
-    is_alert = (F.col("txn_count") > 0) & exceeds(F.col("volume").cast("double"), F.col("threshold"))
+    moves = as_moves(changelog(hourly, entry)).drop("priced_count")
+    hours = reports.table("streams/withdrawal_alerts/hours", moves.schema, day=local_day("hour_start", "UTC"))
+    alerts = reports.table("withdrawal_alerts", StructType([*moves.schema, learnt.schema["threshold"]]), day=hours.day)
 
-    def write(batch: DataFrame, _: int) -> None:
-        upsert(alerts, batch.join(thresholds.read(), "merchant_id", "left"), keys, keep=is_alert)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if days := accumulate(hours, batch, keys, "txn_count", batch_id):
+            watched = hours.read(days).join(thresholds.read(), "merchant_id")
+            alerts.replace_days(watched.where(exceeds(F.col("volume").cast("double"), F.col("threshold"))), days)
 
-    return LiveTable(alerts, start("withdrawal_alerts", updates, write, reports, trigger))
+    return LiveTable(alerts, start("withdrawal_alerts", moves, write, reports, trigger))
 
 
 def keep_withdrawal_bursts(
@@ -68,7 +69,7 @@ def keep_withdrawal_bursts(
     day they end, because a late request can lengthen a run or join two.
     """
     is_request = (F.col("version") == 1) & (F.col("method") == codes.pay_out) & present("merchant_id", "created_at")
-    requests = changes.where(is_request).select("payment_id", "merchant_id", "created_at", "amount")
+    requests = changes.where(is_request).select("payment_id", "merchant_id", "created_at", "amount", "received_at")
     spans = once(requests, "payment_id").select(
         "merchant_id",
         F.col("created_at").alias("started_at"),
@@ -89,7 +90,7 @@ def keep_withdrawal_bursts(
         days = runs.days(since=first_day) + bursts.days(since=first_day)
         bursts.replace_days(runs.read(days).where(F.col("request_count") >= min_requests), days)
 
-    return LiveTable(bursts, start("withdrawal_bursts", spans, write, reports, trigger, "append"))
+    return LiveTable(bursts, start("withdrawal_bursts", spans, write, reports, trigger))
 
 
 def keep_provider_failure_rates(
@@ -105,7 +106,7 @@ def keep_provider_failure_rates(
 
     Every paid or failed version is an outcome. It describes the provider at that time, so no later version undoes it.
     """
-    outcomes = changes.where(codes.is_attempt).select("payment_id", "version", "provider", "status", "changed_at")
+    outcomes = changes.where(codes.is_attempt).drop("merchant_id", "method", "amount", "created_at", "finalized_at")
     updates = (
         once(outcomes, "payment_id", "version")
         .groupBy("provider", F.window("changed_at", window, slide)["start"].alias("window_start"))
@@ -117,7 +118,7 @@ def keep_provider_failure_rates(
     def write(batch: DataFrame, _: int) -> None:
         upsert(rates, batch, ["provider", "window_start"])
 
-    return LiveTable(rates, start("provider_failure_rates", updates, write, reports, trigger))
+    return LiveTable(rates, start("provider_failure_rates", updates, write, reports, trigger, "update"))
 
 
 def keep_stuck_payments(
@@ -162,4 +163,4 @@ def keep_stuck_payments(
         is_stuck = present("resolved_at") | (F.unix_micros(deadline) < feed_time)
         stuck.replace_days(watched.read(days).where(is_stuck), days, feed_time=feed_time)
 
-    return LiveTable(stuck, start("stuck_payments", updates, write, reports, trigger))
+    return LiveTable(stuck, start("stuck_payments", updates, write, reports, trigger, "update"))

@@ -48,7 +48,7 @@ def start(
     write: Callable[[DataFrame, int], None],
     reports: Reports,
     trigger: Trigger,
-    output_mode: str = "update",
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``write`` with each batch and its number. After a stop it is called again with the unfinished batch."""
     spark = reports.spark
@@ -73,7 +73,7 @@ def heartbeat(spark: SparkSession) -> DataFrame:
 
 def repeat(name: str, job: Callable[[], object], reports: Reports, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
     """Run a batch job at every trigger until it raises, for a source that has no change feed."""
-    return start(f"repeat_{name}", heartbeat(reports.spark), lambda *_: job(), reports, trigger, "append")
+    return start(f"repeat_{name}", heartbeat(reports.spark), lambda *_: job(), reports, trigger)
 
 
 @contextmanager
