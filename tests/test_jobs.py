@@ -114,12 +114,12 @@ def test_a_backfill_replaces_its_days_and_keeps_the_others(source, reports):
     assert_rows(reports.payment_log.read(), whole_history)
 
 
-def test_dumps_can_be_loaded_again_and_out_of_order(frame, reports):
+def test_loading_a_dump_again_adds_nothing_and_undoes_nothing(frame, reports):
     # Dump lines made up for the test, one of them deliberately broken.
     older = frame("payment_export", [(1, "id,"), (8, "1,,PENDING,,,,,"), (3, "2,,PENDING,,,,,"), (4, "3,oops")])
     newer = frame("payment_export", [(1, "1,,PAID,,,,2024-01-30 20:45:30-03:00,")])
-    for lines, dump_number in ((older, 1), (newer, 2), (older, 1)):
-        ingestion = load.ingest_export(lines, reports, dump_number)
+    for lines in (older, newer, older):
+        ingestion = load.ingest_export(lines, reports)
     assert_rows(ingestion.payments.read().select("payment_id", "status"), [(1, "PAID"), (2, "PENDING")])
     assert_rows(ingestion.quarantine.read(), [(4, "malformed", "3,oops")])
 
@@ -148,8 +148,8 @@ def test_reports_over_the_stored_copy_see_merged_changes_and_skip_old_days(spark
         store.table("merchants")
     refund = (3, 1, "REFUNDED", "PIXOUT", "p", 100, "2024-03-15 14:30", None, 2, CLOCK.now, CLOCK.now)
     source.rows["payment_changes"] = [refund]
-    load.copy_source(source, store)
-    load.merge_payment_changes(source, store)
+    for job in (load.merge_payment_changes, load.copy_source, load.merge_payment_changes):
+        job(source, store)
 
     refresh.refresh_indicators(store, reports, CLOCK)
     assert_rows(reports.indicators.read().where("merchant_id = 1").select("withdrawn_24h"), [(300,)])

@@ -67,7 +67,7 @@ def _stream(options: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    result = _run_query(options, _source(options), dump_number=options.dump_number, accounts=options.accounts)
+    result = _run_query(options, _source(options), accounts=options.accounts)
     if options.save is None:
         result.show(truncate=40)
     else:
@@ -147,7 +147,6 @@ def _parser() -> argparse.ArgumentParser:
     querying.add_argument("name", choices=list(named_queries()), metavar="NAME", help="see the list command")
     querying.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder")
     querying.add_argument("--save-format", choices=FILE_FORMATS, default="parquet")
-    querying.add_argument("--dump-number", type=int, default=1, help="of the payment dump being ingested")
 
     for sub in (refreshing, querying):
         sub.add_argument("--accounts", nargs="+", default=MAIN_ACCOUNTS, help="the accounts on the bank board")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.functions.numbers import or_zero
 from tillbook.operators.audit import control_totals
 from tillbook.operators.keyed import stacked
 from tillbook.session import no_rows, run_together
@@ -17,7 +19,7 @@ from tillbook.sinks.reports import Reports
 from tillbook.sinks.table import StoredTable
 from tillbook.sources.export import LOADED, REJECTED, check_export
 from tillbook.sources.readers import Source, StoredSource, last_active_day
-from tillbook.sources.schemas import LONG, SCHEMAS, TEXT, schema_of
+from tillbook.sources.schemas import INSTANT, LONG, SCHEMAS, TEXT, schema_of
 
 
 def copy_source(source: Source, store: StoredSource) -> DataFrame:
@@ -36,20 +38,23 @@ class Ingestion:
     quarantine: StoredTable
 
 
-def ingest_export(lines: DataFrame, output: Reports, dump_number: int = 1) -> Ingestion:
+def ingest_export(lines: DataFrame, output: Reports) -> Ingestion:
     """Merge the sound lines of a payment dump into a typed table, and quarantine the bad ones with their text.
 
-    Number the dumps in the order in which they were taken. A payment keeps the row of its latest dump, so loading
-    a dump again, or an old one late, adds nothing.
+    A dump is known by a checksum of its lines and dated by when it was first loaded. A payment keeps the row of its
+    latest dump, so loading one again adds nothing and undoes nothing.
     """
-    checked = check_export(lines)
-    schema = StructType([*SCHEMAS["payments"], *schema_of(dump_number=LONG, line_id=LONG)])
+    (checksum,) = lines.agg(F.hex(or_zero(F.bit_xor(F.xxhash64("line_id", "line"))))).first()
+    quarantine = output.table(f"quarantine/{checksum}", schema_of(line_id=LONG, verdict=TEXT, line=TEXT))
+    loaded_at = quarantine.label("loaded_at") or datetime.now(UTC).isoformat()
+    schema = StructType([*SCHEMAS["payments"], *schema_of(loaded_at=INSTANT, line_id=LONG)])
     payments = output.table("exported_payments", schema, day=last_active_day())
-    quarantine = output.table(f"quarantine/dump_{dump_number}", schema_of(line_id=LONG, verdict=TEXT, line=TEXT))
-    loaded = checked.where(F.col("verdict") == LOADED).withColumn("dump_number", F.lit(dump_number))
+
+    checked = check_export(lines)
+    loaded = checked.where(F.col("verdict") == LOADED).withColumn("loaded_at", F.lit(loaded_at).cast(INSTANT))
     steps = [
-        partial(upsert_latest, payments, loaded, "payment_id", ["dump_number", "line_id"]),
-        partial(quarantine.replace, checked.where(F.col("verdict").isin(*REJECTED))),
+        partial(upsert_latest, payments, loaded, "payment_id", ["loaded_at"]),
+        partial(quarantine.replace, checked.where(F.col("verdict").isin(*REJECTED)), loaded_at=loaded_at),
     ]
     run_together(output.spark, steps)
     return Ingestion(checked.drop("line"), payments, quarantine)

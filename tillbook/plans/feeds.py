@@ -10,12 +10,10 @@ from tillbook.plans.defaults import reports_in, store_in
 from tillbook.sources.readers import Source, as_source, read_table, read_tables
 
 
-def ingest_payment_export(
-    spark: SparkSession, source: Source | str, *, output: str | None = None, dump_number: int = 1
-) -> DataFrame:
+def ingest_payment_export(spark: SparkSession, source: Source | str, *, output: str | None = None) -> DataFrame:
     """Load a raw payment dump, quarantine its bad lines, and show every line's verdict."""
     lines = read_table(spark, source, "payment_export")
-    return load.ingest_export(lines, reports_in(spark, output), dump_number).verdicts
+    return load.ingest_export(lines, reports_in(spark, output)).verdicts
 
 
 def merge_payment_changes(spark: SparkSession, source: Source | str, *, output: str | None = None) -> DataFrame:

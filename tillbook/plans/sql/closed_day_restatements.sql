@@ -1,7 +1,7 @@
 -- Paid totals as the feed showed them at the day's end, where they differ from the final ones.
 WITH versions AS (
     SELECT DISTINCT *, timezone('America/Sao_Paulo', created_at)::DATE AS day FROM payment_changes
-), judged AS (
+), marked AS (
     SELECT *,
            version = (SELECT max(version) FROM versions WHERE payment_id = this.payment_id) AS is_final,
            version = (
@@ -14,6 +14,6 @@ WITH versions AS (
 SELECT merchant_id, day, count(*) FILTER (was_reported) AS reported_count, count(*) FILTER (is_final) AS final_count,
        coalesce(sum(amount) FILTER (was_reported), 0)::DECIMAL(28, 2) AS reported_volume,
        coalesce(sum(amount) FILTER (is_final), 0)::DECIMAL(28, 2) AS final_volume
-FROM judged
+FROM marked
 GROUP BY ALL
 HAVING reported_count <> final_count OR reported_volume <> final_volume

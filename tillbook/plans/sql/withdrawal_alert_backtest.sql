@@ -6,7 +6,7 @@ WITH hours AS (
     WHERE status = 'PAID' AND method = 'PIXOUT' AND merchant_id IS NOT NULL
       AND finalized_at IS NOT NULL
     GROUP BY ALL
-), judged AS (
+), compared AS (
     SELECT this.merchant_id, this.hour_start, this.volume, count(earlier.volume) AS baseline_hours,
            avg(earlier.volume) AS mean_volume, stddev_samp(earlier.volume) AS std_volume
     FROM hours AS this
@@ -16,4 +16,4 @@ WITH hours AS (
     GROUP BY ALL
 )
 SELECT *, (volume - mean_volume) / nullif(std_volume, 0) AS z_score, coalesce(z_score > 3, false) AS is_alert
-FROM judged
+FROM compared

@@ -47,7 +47,8 @@ class StoredTable:
     """A table with a declared schema, one writer at a time and any number of readers.
 
     ``day`` gives the date under which a row is filed; such a table can be read and replaced day by day. Labels are
-    small values, such as a refresh time or a batch number, that are stored in the same step as the rows.
+    small values, such as a refresh time or a batch number, that are stored in the same step as the rows. They last
+    until they are set again or the whole table is replaced.
 
     An instance clears away the outdated versions that it wrote itself, and nothing else. For those of earlier runs, see
     :func:`outdated_paths`.
@@ -101,7 +102,7 @@ class StoredTable:
         if keep_if_empty and self._load([f"{self._root.path}/{write}"]).isEmpty():
             self._root.remove(write)
             return False
-        self._publish(self._current(), self._adopt(write), labels)
+        self._publish(_Version(self._current().number + 1, self._adopt(write), labels))
         return True
 
     def replace_days(self, rows: DataFrame, days: Iterable[date] = (), **labels: str | int) -> bool:
@@ -111,7 +112,7 @@ class StoredTable:
         if not written and not emptied:
             return False
         kept = {part: folder for part, folder in current.folders.items() if part not in emptied}
-        self._publish(current, kept | written, labels)
+        self._publish(_Version(current.number + 1, kept | written, current.labels | labels))
         return True
 
     def _current(self) -> _Version:
@@ -143,8 +144,7 @@ class StoredTable:
         self._own_folders.update(folders.values())
         return folders
 
-    def _publish(self, current: _Version, folders: dict[str, str], labels: dict[str, str | int]) -> None:
-        version = _Version(current.number + 1, folders, current.labels | labels)
+    def _publish(self, version: _Version) -> None:
         self._root.create_text(version.file, json.dumps(asdict(version), indent=1, sort_keys=True))
         self._own_versions.append(version)
         if len(self._own_versions) > KEPT_VERSIONS:

@@ -31,7 +31,7 @@ def keep_withdrawal_alerts(
     """Keep the UTC hours, from ``since`` on, in which a merchant withdrew more than its threshold.
 
     Thresholds are learnt from the payments in ``history`` before ``since`` and stored at the first start, so a restart
-    judges by the same ones. An alert goes away again if later versions bring its hour back down.
+    uses the same ones. An alert goes away again if later versions bring its hour back down.
     """
     learnt = alert_thresholds(history, since, codes=codes)
     thresholds = reports.table("withdrawal_thresholds", learnt.schema)
@@ -158,8 +158,9 @@ def keep_stuck_payments(
         time_before = stuck.label("feed_time") or batch_time
         feed_time = max(time_before, batch_time)
         touched = upsert(watched, batch.where(present("opened_at")), ["payment_id"], keep=is_untimely)
-        day_before = date(1970, 1, 1) + timedelta(microseconds=time_before)
-        days = {*touched, day_before, *watched.days(since=day_before)}
+        # The deadlines of days before this one had all passed at the last batch.
+        open_day = date(1970, 1, 1) + timedelta(microseconds=time_before)
+        days = {*touched, open_day, *watched.days(since=open_day)}
         is_stuck = present("resolved_at") | (F.unix_micros(deadline) < feed_time)
         stuck.replace_days(watched.read(days).where(is_stuck), days, feed_time=feed_time)
 
