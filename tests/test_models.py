@@ -10,13 +10,41 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.golden import CLOCK, TABLES
-from tests.support import assert_rows, rows_of, run_sql, sample_folder, utc
+from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, sample_folder, utc
 from tillbook.clock import midnight
 from tillbook.models import anomalies, failures, forecasts, reasons, segments
+from tillbook.plans.catalog import named_queries
 from tillbook.sources.readers import read_table
 
 TEST_WEEK, MID_DECEMBER = date(2024, 1, 22), date(2023, 12, 17)
 
+# The rows that each ready-made model query predicts for, and what really happened in them.
+OUTCOMES = {
+    "payment_failure_model": """
+        SELECT payment_id, status = 'FAIL' AS is_failed FROM payments
+        WHERE status IN ('PAID', 'FAIL') AND created_at >= '2024-01-22 03:00Z'
+    """,
+    "withdrawal_forecast": """
+        WITH withdrawals AS (
+            SELECT *, timezone('America/Sao_Paulo', finalized_at)::DATE AS day FROM payments
+            WHERE status = 'PAID' AND method = 'PIXOUT' AND provider IS NOT NULL
+        ), week AS (
+            SELECT DISTINCT provider, DATE '2024-01-22' + unnest([0, 1, 2, 3, 4, 5, 6]) AS day
+            FROM withdrawals WHERE withdrawals.day < '2024-01-22'
+        )
+        SELECT provider, day, sum(coalesce(amount, 0))::DECIMAL(28, 2) AS actual_volume
+        FROM week LEFT JOIN withdrawals USING (provider, day) GROUP BY ALL
+    """,
+    "fee_month_end_forecast": """
+        SELECT merchant_id,
+               coalesce(sum(amount) FILTER (day BETWEEN '2023-12-01' AND '2023-12-17'), 0)::DECIMAL(28, 2) fees_to_date,
+               coalesce(sum(amount) FILTER (day BETWEEN '2023-12-01' AND '2023-12-31'), 0)::DECIMAL(28, 2) actual_fees
+        FROM (SELECT *, timezone('America/Sao_Paulo', created_at)::DATE AS day FROM payments)
+        WHERE status = 'PAID' AND method = 'FEE' AND merchant_id IS NOT NULL
+        GROUP BY ALL HAVING min(day) < '2023-12-18'
+    """,
+}
+
 
 @pytest.fixture(scope="module")
 def payments(spark):
@@ -36,6 +64,13 @@ def paid(method, at, amount, merchant_id=1):
     return None, merchant_id, "PAID", method, "bank", amount, at, at
 
 
+@pytest.mark.parametrize("name", OUTCOMES)
+def test_a_model_query_predicts_for_the_right_rows_and_shows_their_outcomes(spark, name):
+    result = named_queries()[name](spark, sample_folder("sf0.01")).toArrow()
+    assert result.columns[-1].null_count == 0
+    assert_matches_sql(result.select(result.column_names[:-1]), OUTCOMES[name], sample_folder("sf0.01"))
+
+
 def test_failure_scores_rank_and_fit_later_payments(payments):
     def log_loss(probability):
         return -np.mean(np.log(np.where(failed, probability, 1 - probability)))

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from tillbook.clock import Clock
 from tillbook.functions.numbers import or_zero, total
 from tillbook.operators.bank import MAIN_ACCOUNTS, bank_balance_board, latest_bank_balances
-from tillbook.operators.indicators import merchant_indicators
+from tillbook.operators.indicators import horizon, merchant_indicators
 from tillbook.operators.keyed import stacked
 from tillbook.operators.ledger import backoffice_adjustments, daily_payment_summary
 from tillbook.operators.merchants import merchant_balance_report
-from tillbook.operators.withdrawals import BASELINE_DAYS
 from tillbook.session import cached, run_together
 from tillbook.sinks.reports import Reports, is_current, write_daily_log, write_snapshot
 from tillbook.sinks.table import StoredTable
@@ -33,8 +32,7 @@ _Result = TypeVar("_Result")
 
 def refresh_indicators(source: Source, reports: Reports, clock: Clock) -> None:
     """Replace the indicator table. It may well be empty in the first minutes of a month."""
-    payments = source.table("payments", since=min(clock.month_start, clock.hours_ago(24 * BASELINE_DAYS)))
-    indicators = merchant_indicators(payments, source.table("merchants"), clock)
+    indicators = merchant_indicators(source.table("payments", since=horizon(clock)), source.table("merchants"), clock)
     write_snapshot(reports.indicators, indicators, clock, keep_if_empty=False)
 
 

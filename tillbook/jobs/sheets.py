@@ -6,28 +6,22 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
-from tillbook.operators.withdrawals import BASELINE_COLUMNS
 from tillbook.session import run_together
 from tillbook.sinks.reports import Reports
 from tillbook.sinks.table import StoredTable
 
-# The headings that the workbook's formulas expect, where they differ from the column names.
+# The headings that the workbook's formulas expect, in the order of each report's columns.
 HEADINGS = {
-    "indicators": {
-        "fee_revenue_day": "volume",
-        "avg_pix_per_minute": "media_pix_minuto",
-        "pix_count_day": "quantidade_pix_dia",
-        "fee_revenue_month": "volume_mensal",
-        "conversion_rate": "taxa_conversao",
-        "failure_rate": "taxa_falha",
-        **{name: name.replace("count", "quantidade") for name in BASELINE_COLUMNS},
-        "withdrawn_1h": "current_1h_withdrawals",
-        "withdrawn_12h": "sum_12h_withdrawals",
-        "withdrawn_24h": "sum_24h_withdrawals",
-    },
-    "payment_log": {"day": "data", "method": "meth", "txn_count": "quantidade"},
-    "adjustment_log": {"description": "descricao", "total_amount": "valor_total", "minute": "data_criacao"},
-    "balances": {"merchant": "Merchant", "balance": "saldo_atual", "merchant_id": "Merchant_id"},
+    "indicators": """
+        merchant_id merchant volume media_pix_minuto quantidade_pix_dia volume_mensal taxa_conversao taxa_falha
+        mean_1h_volume std_1h_volume mean_1h_quantidade std_1h_quantidade
+        mean_12h_volume std_12h_volume mean_12h_quantidade std_12h_quantidade
+        mean_1d_volume std_1d_volume mean_1d_quantidade std_1d_quantidade
+        current_1h_withdrawals sum_12h_withdrawals sum_24h_withdrawals
+    """,
+    "payment_log": "data merchant provider meth quantidade volume",
+    "adjustment_log": "merchant descricao valor_total data_criacao",
+    "balances": "Merchant saldo_atual Merchant_id",
 }
 
 
@@ -39,7 +33,7 @@ def export_sheets(reports: Reports) -> dict[str, StoredTable]:
         "adjustment_log": reports.adjustment_log.read().orderBy("minute", "merchant", "description").drop("day"),
         "balances": reports.balances.read().orderBy(F.asc_nulls_last("merchant"), "merchant_id"),
     }
-    tabs = {name: rows.drop("refreshed_at").withColumnsRenamed(HEADINGS[name]) for name, rows in tabs.items()}
+    tabs = {name: rows.drop("refreshed_at").toDF(*HEADINGS[name].split()) for name, rows in tabs.items()}
     sheets = {name: reports.table(f"sheets/{name}", rows.schema, file_format="csv") for name, rows in tabs.items()}
     run_together(reports.spark, [partial(sheets[name].replace, rows) for name, rows in tabs.items()])
     return sheets

@@ -4,4 +4,6 @@ Inputs have the schemas of :mod:`tillbook.sources.schemas`. Two rules keep a ver
 account from landing in one task: rows are aggregated by id before names are joined, and a plain window is used only
 over calendar buckets, whose number per key does not grow with traffic. Windows over single rows go through
 :mod:`tillbook.operators.ordered`.
+
+An operator that slices, salts or iterates looks at its input first, so calling it already runs a few Spark jobs.
 """

@@ -15,7 +15,12 @@ from tillbook.functions.codes import CODES, Codes
 from tillbook.functions.numbers import MONEY, or_zero, quotient, ratio, total, total_or_zero
 from tillbook.functions.times import MINUTE, local_day, micros
 from tillbook.operators.keyed import present, with_names
-from tillbook.operators.withdrawals import withdrawal_profiles
+from tillbook.operators.withdrawals import BASELINE_DAYS, withdrawal_profiles
+
+
+def horizon(clock: Clock) -> datetime:
+    """The instant before which nothing that happened to a payment affects an indicator."""
+    return min(clock.day_start, clock.month_start, clock.hours_ago(24 * BASELINE_DAYS))
 
 
 def pix_per_minute(payments: DataFrame, merchants: DataFrame, clock: Clock, *, codes: Codes = CODES) -> DataFrame:

@@ -45,7 +45,8 @@ def ledger_refresh(
 
 def daily_payment_summary(spark: SparkSession, source: Source | str, *, clock: Clock = PINNED_CLOCK) -> DataFrame:
     """Count and volume of today's paid payments by merchant name, provider and method."""
-    return ledger.daily_payment_summary(*read_tables(spark, source, "payments", "merchants"), clock)
+    tables = read_tables(spark, source, "payments", "merchants", since=clock.day_start)
+    return ledger.daily_payment_summary(*tables, clock)
 
 
 def backoffice_adjustments(spark: SparkSession, source: Source | str, *, clock: Clock = PINNED_CLOCK) -> DataFrame:

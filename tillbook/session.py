@@ -27,6 +27,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         map={
             "spark.ui.enabled": "false",
             "spark.sql.session.timeZone": "UTC",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             # Parquet keeps minimum and maximum values for this type, so time filters can skip stored files.
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
             # Two overheads that a refresh pays every minute: recording a Python call site for each expression, and

@@ -146,12 +146,14 @@ def as_source(spark: SparkSession, source: Source | str) -> Source:
     return source if isinstance(source, Source) else open_source(spark, source)
 
 
-def read_table(spark: SparkSession, source: Source | str, name: str) -> DataFrame:
-    return as_source(spark, source).table(name)
+def read_table(spark: SparkSession, source: Source | str, name: str, since: datetime | None = None) -> DataFrame:
+    return as_source(spark, source).table(name, since)
 
 
-def read_tables(spark: SparkSession, source: Source | str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, source, name) for name in names]
+def read_tables(
+    spark: SparkSession, source: Source | str, *names: str, since: datetime | None = None
+) -> list[DataFrame]:
+    return [read_table(spark, source, name, since) for name in names]
 
 
 def read_stream(spark: SparkSession, source: FileSource | str, name: str) -> DataFrame:

@@ -81,7 +81,7 @@ DATABASE_COLUMNS = {
 }
 
 # A date, or a date and time, with no zone after it.
-_ZONELESS = r"\A\s*[0-9]+-[0-9]+-[0-9]+(?:[ T][0-9:.]+)?\s*\z"
+_ZONELESS = r"\A\s*+[0-9]++-[0-9]++-[0-9]++(?:[ T][0-9:.]++)?+\s*+\z"
 
 
 class MissingColumnError(ValueError):
@@ -117,8 +117,7 @@ def _convert(found: StructField, declared: StructField, table: str) -> Column:
         converted = utc_instant(value)
     elif target == INSTANT and found.dataType == TEXT:
         converted = F.when(value.rlike(_ZONELESS), utc_instant(value.try_cast("timestamp_ntz"))).otherwise(converted)
-    fits = converted.isNotNull()
-    if isinstance(target, NumericType) and (found.dataType, target) != (TEXT, LONG):
-        fits = converted == value.try_cast("decimal(38,18)")
+    elif isinstance(target, NumericType) and (found.dataType, target) != (TEXT, LONG):
+        converted = F.when(converted == value.try_cast("decimal(38,18)"), converted)
     complaint = F.format_string(f"{table}.{declared.name}: '%s' does not fit {target.simpleString()}", value)
-    return F.when(value.isNull() | fits, converted).otherwise(F.raise_error(complaint))
+    return F.coalesce(converted, F.when(value.isNotNull(), F.raise_error(complaint)))

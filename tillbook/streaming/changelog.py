@@ -26,7 +26,7 @@ from tillbook.sources.lateness import lateness_millis
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # State is kept per block of 2^10 consecutive payment ids. That bounds a state row, and spreads the cost of a Python
-# call over many payments, since those that are active together have neighbouring ids.
+# call over many payments where ids come from a sequence. Widely scattered ids give the same results at one call each.
 _BLOCK_BITS = 10
 _BLOCK_STATE = "payment_ids array<long>, versions array<long>, entries array<string>, forget_at long"
 # Times are packed as numbers, which is exact and faster than formatting and parsing them.
