@@ -141,6 +141,12 @@ def test_a_weekly_rhythm_is_continued_despite_a_freak_amount(frame):
         assert row.forecast_volume == pytest.approx(usual(row.day), rel=0.3) and row.actual_volume == 0
 
 
+def test_a_backdated_fee_does_not_thin_out_the_history(frame):
+    rows = [paid("FEE", f"2023-12-{day:02d} 12:00", 5) for day in range(1, 18)] * 4 + [paid("FEE", "0001-01-01", 5, 2)]
+    steady, stray = sorted(forecasts.fee_month_end_forecast(frame("payments", rows), MID_DECEMBER).collect())
+    assert steady.forecast_fees == pytest.approx(31 * 20, rel=0.05) and stray == (2, 0, 0, 0)
+
+
 @pytest.mark.parametrize(
     ("forecast", "day", "time", "unknown_from"),
     [
@@ -208,6 +214,7 @@ def test_reasons_are_found_behind_typos_tickets_and_notes(frame):
         "reserve hold": ["reserve hold"] * 9 + ["resrve hold"] * 2 + ["RESERVE HOLD, ticket 7", "undo reserve hold"],
         "reserve release": ["Reserve release (#12)"] * 4 + ["see the note. " * 400 + "reserve release"],
         "correcao de saldo": ["correção de saldo", "Correcao de saldo ", "corrção de saldo\nagain"],
+        "hold": ["hold", "Hold!"],
         reasons.OTHER: ["birthday cake", "x"],
         reasons.UNEXPLAINED: [None, "", "4711"],
     }

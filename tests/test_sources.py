@@ -15,7 +15,7 @@ from tillbook.sources.readers import FILE_FORMATS
 from tillbook.sources.schemas import DATABASE_COLUMNS, SCHEMAS, MissingColumnError, conform
 
 # Texts that CSV tends to mangle, made up for the test.
-TEXTS = [*NAMES, '"', '""', "\\", '\\"', "\n", "\r", "x\n", "#x", "\ufeffx", "a\0b", "null", "\\N", "long " * 5000]
+TEXTS = [*NAMES, '"', '""', "\\", '\\"', "\n", "\r", "x\n", "#x", "\ufeffx", "a,\0", "null", "\\N", "long " * 5000]
 
 # Dump lines, most of them deliberately broken, made up for the test.
 TIME = "2024-01-30 20:45:30.25-03:00"

@@ -92,7 +92,7 @@ def test_indicators_age_while_the_feed_is_quiet(spark, frame, reports, tmp_path)
             assert not running.query.awaitTermination(0.2) and time.monotonic() < give_up
         return reports.indicators.read().where("merchant_id = 1").select("withdrawn_1h", "withdrawn_24h")
 
-    add_file(tmp_path, "payment_changes", [])
+    (tmp_path / "payment_changes.parquet").mkdir()
     clocks = [CLOCK]
     running = keep_indicators(
         frame("payments", TABLES["payments"]),

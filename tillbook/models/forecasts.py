@@ -22,6 +22,9 @@ from tillbook.operators.keyed import present
 from tillbook.session import checkpointed
 
 _HALF_LIFE_DAYS = 28
+# The history starts on the day by which this share of its payments was made. A few backdated ones would otherwise put
+# months of empty days in front of it.
+_OLDEST_SHARE = 0.03
 # A weekday's own mean counts as much as that of all working days, or of the weekend, after this many weeks.
 _RHYTHM_PRIOR_WEEKS = 12
 _WORKING_DAYS, _WEEKEND = range(5), range(5, 7)
@@ -86,11 +89,12 @@ class _Rhythm:
 
     @classmethod
     def fit(cls, history: DataFrame, end: date) -> _Rhythm:
-        totals = history.groupBy("day").agg(F.sum("volume").alias("volume")).withColumn("weekday", F.weekday("day"))
-        weekdays = _without_spikes(totals, "weekday").groupBy("weekday").agg(F.sum("volume"), F.min("day")).collect()
-        start = min((first for _, _, first in weekdays), default=end)
-        day_count = (end - start).days
-        sums = {weekday: max(volume, 0.0) for weekday, volume, _ in weekdays}
+        totals = history.groupBy("day").agg(*(F.sum(name).alias(name) for name in ("volume", "txn_count")))
+        (age,) = totals.agg(F.percentile(F.datediff(F.lit(end), "day"), 1 - _OLDEST_SHARE, F.col("txn_count"))).first()
+        day_count = int(age or 0)
+        start = end - timedelta(days=day_count)
+        days = _without_spikes(totals.where(F.col("day") >= start).withColumn("weekday", F.weekday("day")), "weekday")
+        sums = {weekday: max(volume, 0.0) for weekday, volume in days.groupBy("weekday").sum("volume").collect()}
         if day_count < 7 or not any(sums.values()):
             return cls(start, end, (1.0,) * 7)
 
@@ -117,14 +121,15 @@ def _daily_volumes(payments: DataFrame, series: str, time: str, last_day: date,
     return checkpointed(
         payments.where(present(series) & (F.col(time) < midnight(last_day + timedelta(days=1), zone)))
         .groupBy(series, local_day(time, zone).alias("day"))
-        .agg(total_or_zero("amount").alias("volume"))
+        .agg(total_or_zero("amount").alias("volume"), F.count("*").alias("txn_count"))
     )
 
 
 def _levels(history: DataFrame, series: str, rhythm: _Rhythm) -> DataFrame:
     """Each series' volume on an average day, never negative. Days without a row count as 0."""
     weight = F.pow(F.lit(0.5), F.datediff(F.lit(rhythm.end), "day") / _HALF_LIFE_DAYS)
-    level = F.greatest(ratio(F.sum(F.col("volume") * weight), F.lit(rhythm.exposure)), F.lit(0.0))
+    weighted_volume = F.sum(F.when(F.col("day") >= rhythm.start, F.col("volume") * weight))
+    level = F.greatest(ratio(weighted_volume, F.lit(rhythm.exposure)), F.lit(0.0))
     return _without_spikes(history, series).groupBy(series).agg(level.alias("level"), F.count("*").alias("active_days"))
 
 

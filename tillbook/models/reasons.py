@@ -2,7 +2,7 @@
 
 People type the same few reasons with typos, ticket numbers, prefixes and long notes. A wording is taken to mention a
 phrase if it has most of the phrase's character trigrams, which holds under all of those. The reasons are the common
-phrases that mention no commoner one, and each wording goes to the reason that it mentions most fully.
+phrases that mention no commoner one, and each wording goes to the reason for which it has the most evidence.
 """
 
 from __future__ import annotations
@@ -87,8 +87,10 @@ def _assign_reasons(wordings: DataFrame, phrases: DataFrame, min_overlap: float)
     )
     commonest = F.max_by("phrase_id", F.struct("uses", -F.col("size"), "phrase_id")).alias("phrase_id")
     reasons = mentions.groupBy("wording_id").agg(commonest).where(F.col("wording_id") == F.col("phrase_id"))
-    fullest = F.max_by("phrase_id", F.struct("overlap", "count", "uses", "phrase_id")).alias("phrase_id")
-    return mentions.join(F.broadcast(reasons), "phrase_id", "left_semi").groupBy("wording_id").agg(fullest)
+    # A long phrase with a typo beats a short word that is there whole; one that barely passes does not.
+    evidence = F.col("count") * F.col("overlap") ** 2
+    best = F.max_by("phrase_id", F.struct(evidence, "uses", "phrase_id")).alias("phrase_id")
+    return mentions.join(F.broadcast(reasons), "phrase_id", "left_semi").groupBy("wording_id").agg(best)
 
 
 def _trigrams(text: str) -> Column:

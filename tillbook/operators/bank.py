@@ -116,7 +116,8 @@ def bank_closing_balances(bank_balances: DataFrame, clock: Clock) -> DataFrame:
         "day", F.explode(F.sequence("reported_day", "last_day"))
     )
     is_reported = F.col("day") == F.col("reported_day")
-    covered_from = F.when(F.col("opening").isNull(), F.col("first_at")).otherwise(start_of_day("day", clock.zone))
+    is_first_day = is_reported & F.col("opening").isNull()
+    covered_from = F.when(is_first_day, F.col("first_at")).otherwise(start_of_day("day", clock.zone))
     covered = micros_between(covered_from, day_end)
     area = F.when(is_reported, or_zero("opening") * covered + F.col("step_area")).otherwise(F.col("closing") * covered)
     return days.select(

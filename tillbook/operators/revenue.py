@@ -18,9 +18,14 @@ def payment_volume_cube(payments: DataFrame, *, zone: str = LOCAL_ZONE, codes: C
     """Counts, paid volume and distinct merchants by month, provider and method, with every subtotal.
 
     ``level`` adds 4 where the month is left out, 2 for the provider and 1 for the method, which tells a subtotal from
-    a null value. Payments are summed per merchant first, so the eightfold expansion applies to those sums only.
+    a null value. ``cube`` with a distinct count would shuffle every merchant's sums eight times. Here they are brought
+    together once, each merchant's own cube is built in place, and only the sums over merchants travel on.
     """
-    by_merchant = (
+    bits = {"month": 4, "provider": 2, "method": 1}
+    kept = [F.when(F.col("level").bitwiseAND(bit) == 0, F.col(name)).alias(name) for name, bit in bits.items()]
+    counts = [F.sum(name).alias(name) for name in ("txn_count", "paid_count", "fail_count")]
+    volume = total_or_zero("paid_volume").alias("paid_volume")
+    return (
         payments.where(present("created_at"))
         .groupBy(_month_start(zone), "provider", "method", "merchant_id")
         .agg(
@@ -29,16 +34,13 @@ def payment_volume_cube(payments: DataFrame, *, zone: str = LOCAL_ZONE, codes: C
             F.count_if(codes.is_failed).alias("fail_count"),
             total(F.when(codes.is_paid, F.col("amount"))).alias("paid_volume"),
         )
-    )
-    measures = {
-        **{name: F.sum(name) for name in ("txn_count", "paid_count", "fail_count")},
-        "paid_volume": total_or_zero("paid_volume"),
-        "merchant_count": F.count_distinct("merchant_id"),
-    }
-    return (
-        by_merchant.cube("month", "provider", "method")
-        .agg(F.grouping_id().cast("int").alias("level"), *(measure.alias(name) for name, measure in measures.items()))
-        .select("level", month_label(F.col("month")).alias("month"), "provider", "method", *measures)
+        .repartition("merchant_id")
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
+        .groupBy("level", *kept, "merchant_id")
+        .agg(*counts, volume)
+        .groupBy("level", *bits)
+        .agg(*counts, volume, F.count("merchant_id").alias("merchant_count"))
+        .withColumn("month", month_label(F.col("month")))
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 
 _INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-_CSV = {"header": "true", "quote": '"', "escape": '"'}
+_CSV = {"header": "true", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 _WRITE_OPTIONS = {
     "csv": {

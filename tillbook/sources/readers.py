@@ -47,15 +47,18 @@ class FileSource:
         return conform(self._as_delivered(name), name)
 
     def stream(self, name: str) -> DataFrame:
-        """The table's files as a stream, oldest first, and those that are added later.
+        """The table's files, and those that are added later, as a stream with its declared schema.
 
-        A micro-batch takes whole files, at least one, up to 16 GiB or the option ``maxBytesPerTrigger``.
+        A micro-batch takes whole files, oldest first, up to 16 GiB or the option ``maxBytesPerTrigger``. The folder may
+        start out empty, if its files will have the declared names and types.
         """
-        entry = f"{name}.{self.file_format}"
-        if not Folder(self.spark, self.folder).has_folder(entry):
+        root, entry = Folder(self.spark, self.folder), f"{name}.{self.file_format}"
+        is_empty = root.has_folder(entry) and not root.names_in(entry)
+        layout = SCHEMAS[name] if is_empty else self._as_delivered(name).schema
+        if not root.has_folder(entry):
             # A file stream wants a folder or a pattern, so a lone file is named as a pattern.
             entry = f"{{{entry}}}"
-        reader = self.spark.readStream.format(self.file_format).schema(self._as_delivered(name).schema)
+        reader = self.spark.readStream.format(self.file_format).schema(layout)
         reader = reader.option("maxBytesPerTrigger", 16 * 2**30).options(**self._options())
         rows = conform(reader.load(f"{self.folder}/{entry}"), name)
         is_limited = self.lateness is not None and "received_at" in rows.columns
