@@ -36,7 +36,9 @@ def test_indicators_scan_payments_twice_with_their_filters_and_shuffle_only_aggr
     assert "GreaterThanOrEqual(created_at" in by_creation and "finalized_at" not in by_creation
     assert "GreaterThanOrEqual(finalized_at" in by_settlement and "created_at" not in by_settlement
     assert len(re.findall(r"Exchange hashpartitioning.*\n.*HashAggregate", plan)) == 3
-    assert plan.count("Exchange hashpartitioning") == 4
+    sorting, computing = plan.split("REBALANCE_PARTITIONS_BY_COL")
+    assert re.findall(r"Exchange (\w+)", sorting) == ["rangepartitioning", "hashpartitioning"]
+    assert "Aggregate" not in sorting and computing.count("Exchange") == 4
     assert "Python" not in plan and "Broadcast" not in plan
 
 

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tillbook.clock import Clock, midnight
 from tillbook.functions.codes import CODES, Codes
-from tillbook.functions.numbers import MONEY, deviation, exceeds, mean, or_zero, total, total_or_zero, z_score
+from tillbook.functions.numbers import MONEY, deviation, exceeds, mean, or_zero, total_or_zero, z_score
 from tillbook.functions.times import HOUR, local_day, local_hour_of_day, micros, utc_floor
 from tillbook.operators.keyed import present
 from tillbook.operators.ordered import running_sum, scan
-from tillbook.operators.withdrawals import BASELINE_DAYS, GRAINS, RECENT_COLUMNS, grain_buckets
+from tillbook.operators.withdrawals import BASELINE_DAYS, GRAINS, RECENT_COLUMNS, grain_buckets, grain_statistics
 
 # A volume is unusual when it lies more than this many standard deviations from the mean.
 ALERT_DEVIATIONS = 3.0
@@ -28,16 +28,8 @@ def withdrawal_alerts(
     codes: Codes = CODES,
 ) -> DataFrame:
     """Score what each listed merchant withdrew in the last 1, 12 and 24 hours against its baseline of that grain."""
-    grains = (
-        grain_buckets(payments, clock, codes=codes)
-        .groupBy("merchant_id", "grain")
-        .agg(
-            total("withdrawn").alias("withdrawn"),
-            mean(F.col("volume")).alias("mean_volume"),
-            deviation(F.col("volume")).alias("std_volume"),
-        )
-        .where(present("withdrawn"))
-    )
+    statistics = grain_statistics(grain_buckets(payments, clock, codes=codes))
+    grains = statistics.where(present("withdrawn")).drop("mean_count", "std_count")
     return _scored(grains.join(merchants, "merchant_id", "left_semi"), "withdrawn", deviations)
 
 

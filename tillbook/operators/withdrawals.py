@@ -80,18 +80,29 @@ def withdrawal_profiles(
     payments: DataFrame, clock: Clock, *, days: int = BASELINE_DAYS, weight: Column | int = 1, codes: Codes = CODES
 ) -> DataFrame:
     """The baselines and the recent totals of each merchant id, from one scan."""
+
+    def of_grain(grain: str, column: str) -> Column:
+        return F.max(F.when(F.col("grain") == grain, F.col(column)))
+
     baselines = [
-        statistic(F.when(F.col("grain") == grain, F.col(column))).alias(f"{name}_{grain}_{measure}")
+        of_grain(grain, f"{name}_{measure}").alias(f"{name}_{grain}_{measure}")
         for grain in GRAINS
+        for measure in _MEASURES
+        for name in _STATISTICS
+    ]
+    recent = [of_grain(grain, "withdrawn").alias(name) for grain, name in zip(GRAINS, RECENT_COLUMNS)]
+    grains = grain_statistics(grain_buckets(payments, clock, days=days, weight=weight, codes=codes))
+    return grains.groupBy("merchant_id").agg(*baselines, *recent)
+
+
+def grain_statistics(buckets: DataFrame) -> DataFrame:
+    """Per merchant id and grain: the trailing total, and the mean and deviation of bucket volumes and counts."""
+    statistics = [
+        statistic(F.col(column)).alias(f"{name}_{measure}")
         for measure, column in _MEASURES.items()
         for name, statistic in _STATISTICS.items()
     ]
-    recent = [
-        total(F.when(F.col("grain") == grain, F.col("withdrawn"))).alias(name)
-        for grain, name in zip(GRAINS, RECENT_COLUMNS)
-    ]
-    buckets = grain_buckets(payments, clock, days=days, weight=weight, codes=codes)
-    return buckets.groupBy("merchant_id").agg(*baselines, *recent)
+    return buckets.groupBy("merchant_id", "grain").agg(total("withdrawn").alias("withdrawn"), *statistics)
 
 
 def grain_buckets(

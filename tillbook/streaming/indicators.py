@@ -34,6 +34,7 @@ from tillbook.streaming.runner import EVERY_MINUTE, LiveTable, Trigger, heartbea
 
 _FOLDER = "streams/indicators"
 _KIND = ["merchant_id", "status", "method", "is_settlement"]
+_TIMES = {False: "created_at", True: "finalized_at"}
 _BASELINE_HOURS = 24 * BASELINE_DAYS
 # The extract's rows give way to any version in the feed.
 _EXTRACT_VERSION = -(2**63)
@@ -98,12 +99,10 @@ class _Marks:
             folders = [f"{self._journal.path}/{name}" for name in days]
             entries = self._spark.read.schema(self._journal_schema).parquet(*folders)
             parts.append(_summed(entries.where(on_edge).distinct()).where(F.col("txn_count") > 0))
-        return stacked(parts).select(
-            *_KIND,
-            "txn_count",
-            priced_volume().alias("amount"),
-            F.when(~F.col("is_settlement"), F.col("at")).alias("created_at"),
-            F.when(F.col("is_settlement"), F.col("at")).alias("finalized_at"),
+        marks = stacked(parts).withColumn("amount", priced_volume())
+        return stacked(
+            marks.where(F.col("is_settlement") == is_settlement).withColumnRenamed("at", time)
+            for is_settlement, time in _TIMES.items()
         )
 
 
@@ -134,7 +133,7 @@ def _as_marks(moves: DataFrame, clock: Clock, codes: Codes) -> DataFrame:
     """Each move as the marks that it leaves, with their instant ``at`` and the start of its local ``hour``."""
     both = [
         F.struct(F.lit(is_settlement).alias("is_settlement"), F.col(time).alias("at"))
-        for is_settlement, time in ((False, "created_at"), (True, "finalized_at"))
+        for is_settlement, time in _TIMES.items()
     ]
     at = F.col("at")
     matters = F.when(F.col("is_settlement"), _settlement_matters(at, clock, codes)).otherwise(
