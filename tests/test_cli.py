@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -63,3 +65,12 @@ def test_a_query_is_saved_whole(run, tmp_path):
 def test_a_stream_is_drained(run, tmp_path):
     run("stream", "stream_latest_bank_balances", "--drain")
     assert (tmp_path / "reports/bank_balances/versions/0000000001.json").exists()
+
+
+def test_outdated_lists_old_versions_without_deleting_them(run, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr("tillbook.sinks.table.KEPT_VERSIONS", 1)
+    run("refresh", "bank")
+    run("refresh", "bank")
+    cli.main(["outdated", f"{tmp_path}/reports/bank_board"])
+    version, data = map(Path, capsys.readouterr().out.split())
+    assert version.name == "0000000001.json" and version.exists() and data.name in version.read_text()

@@ -137,6 +137,12 @@ def test_a_limit_on_lateness_drops_what_is_later_and_frees_the_state(spark, fram
     assert max(blocks_held) == 2 and blocks_held[-1] == 1
 
 
+def test_a_generous_limit_on_lateness_changes_no_result(spark, awkward_folder):
+    source = FileSource(spark, awkward_folder, options={"maxBytesPerTrigger": "1"}, lateness=timedelta(days=90))
+    name = "stream_merchant_net_flow"
+    assert_matches_sql(named_queries()[name](spark, source), named_statements()[name], awkward_folder)
+
+
 def test_a_late_request_joins_two_runs_across_midnight(feed):
     def request(payment_id, at):
         return change(payment_id, 1, "PENDING", at)
