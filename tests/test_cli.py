@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.golden import CLOCK, TABLES
 from tests.support import add_file
-from tillbook import cli
+from tillbook import StoredSource, cli
 from tillbook.jobs import refresh
 
 
@@ -56,6 +56,16 @@ def test_a_repeated_refresh_goes_on_until_three_failures_in_a_row(run, monkeypat
     assert succeeds == [True]
 
 
+def test_load_stores_the_tables_their_changes_and_a_dump(spark, run, reports, tmp_path, capsys):
+    add_file(tmp_path, "payment_changes", [{"payment_id": 50, "version": 1, "received_at": CLOCK.now}])
+    # Dump lines made up for the test, the second deliberately cut short.
+    add_file(tmp_path, "payment_export", [(1, "7,,,,,,,"), (2, "8,,")])
+    for what in ("tables", "changes", "dump"):
+        run("load", what)
+    assert StoredSource(spark, reports.folder).table("payments").count() == len(TABLES["payments"]) + 1
+    assert "|malformed|    1|" in capsys.readouterr().out
+
+
 def test_a_query_is_saved_whole(run, tmp_path):
     run("query", "daily_fee_revenue", "--save", f"{tmp_path}/fees", "--save-format", "csv")
     (file,) = (tmp_path / "fees").glob("*.csv")

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillbook.clock import Clock
-from tillbook.jobs import refresh
+from tillbook.jobs import load, refresh
 from tillbook.jobs.sheets import export_sheets
 from tillbook.operators.bank import MAIN_ACCOUNTS
 from tillbook.plans.catalog import named_queries
@@ -20,7 +20,7 @@ from tillbook.session import build_session
 from tillbook.sinks.reports import Reports
 from tillbook.sinks.table import outdated_paths
 from tillbook.sources.formats import write_options
-from tillbook.sources.readers import FILE_FORMATS, SOURCE_KINDS, FileSource, Source, open_source
+from tillbook.sources.readers import FILE_FORMATS, SOURCE_KINDS, FileSource, Source, StoredSource, open_source
 from tillbook.streaming.runner import UNTIL_DRAINED, Trigger, repeat
 
 
@@ -61,6 +61,17 @@ def _refresh(options: argparse.Namespace) -> None:
         repeat(options.job, run_once, reports, _every(options.every)).awaitTermination()
 
 
+def _load(options: argparse.Namespace) -> None:
+    source = _source(options)
+    if options.what == "tables":
+        load.copy_source(source, StoredSource(source.spark, options.output)).show(truncate=False)
+    elif options.what == "changes":
+        load.merge_payment_changes(source, StoredSource(source.spark, options.output))
+    else:
+        ingestion = load.ingest_export(source.table("payment_export"), Reports(source.spark, options.output))
+        ingestion.verdicts.groupBy("verdict").count().orderBy("verdict").show()
+
+
 def _stream(options: argparse.Namespace) -> None:
     source = FileSource(build_session(), options.source, options.kind, dict(options.option), options.lateness)
     _run_query(options, source, trigger=UNTIL_DRAINED if options.drain else _every(options.every))
@@ -136,6 +147,9 @@ def _parser() -> argparse.ArgumentParser:
     refreshing.add_argument("--sheets", action="store_true", help="also export the reports as CSV for the workbook")
     refreshing.add_argument("--retry-pause", type=float, default=refresh.RETRY_PAUSE_SECONDS, metavar="SECONDS")
 
+    loading = command("load", _load, "store a copy of the tables, merge the change feed into it, or ingest a dump")
+    loading.add_argument("what", choices=["tables", "changes", "dump"])
+
     streaming = command("stream", _stream, "keep a table current from a folder of feed files", FILE_FORMATS)
     streams = [name for name, query in named_queries().items() if _takes(query, "trigger")]
     streaming.add_argument("name", choices=streams, metavar="NAME", help=", ".join(streams))

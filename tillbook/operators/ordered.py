@@ -104,6 +104,7 @@ class Slices:
         rows = self._numbered(rows)
         group = [*self._keys, self._slice]
 
+        # This window sees one row per slice, so it stays small even without keys, when Spark warns of one partition.
         earlier = Window.partitionBy(*self._keys).orderBy(self._slice).rowsBetween(Window.unboundedPreceding, -1)
         carried = (
             rows.where(self._is_divided)

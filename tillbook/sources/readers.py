@@ -77,7 +77,8 @@ class JdbcSource:
     """The payment database, read over ``connections`` parallel ranges of each table's id.
 
     ``options`` go to Spark's JDBC reader, for instance ``user`` and ``password``. Column lists and filters are
-    pushed down into the database.
+    pushed down into the database. Every scan reads it anew, so run the analyses, which may pass over a table several
+    times, on a :class:`StoredSource` while the database is being written to.
     """
 
     spark: SparkSession
