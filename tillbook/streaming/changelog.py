@@ -46,7 +46,7 @@ def changelog(changes: DataFrame, entry: Column) -> DataFrame:
     entries = changes.select(*columns)
     layout = entries.schema["entry"].dataType
     # Python never looks inside an entry, so it travels as JSON text and its decimals are not converted.
-    packed = F.when(F.col("entry").isNotNull(), F.struct(*_converted("entry", layout, _TO_NUMBER)))
+    packed = F.when(F.col("entry").isNotNull(), F.struct(*_compact_fields(layout)))
     versions = entries.withColumn("entry", F.to_json(packed))
 
     thinned = versions.mapInArrow(_highest_per_chunk, versions.schema)
@@ -55,7 +55,7 @@ def changelog(changes: DataFrame, entry: Column) -> DataFrame:
 
     # Exploding keeps the optimiser from parsing the text once per field.
     unpacked = F.explode(F.array(F.from_json("entry", entries.select(packed).schema[0].dataType)))
-    return signed.withColumn("entry", unpacked).select("sign", *_converted("entry", layout, _FROM_NUMBER))
+    return signed.withColumn("entry", unpacked).select("sign", *_restored_fields(layout))
 
 
 def once(feed: DataFrame, *keys: str) -> DataFrame:
@@ -89,8 +89,13 @@ def priced_volume() -> Column:
     return F.when(F.col("priced_count") > 0, F.col("volume"))
 
 
-def _converted(struct: str, layout: StructType, conversions: dict) -> list[Column]:
-    return [conversions.get(field.dataType, F.col)(f"{struct}.{field.name}").alias(field.name) for field in layout]
+def _compact_fields(layout: StructType) -> list[Column]:
+    """The fields of ``entry`` under short names, since every entry in the state repeats them."""
+    return [_TO_NUMBER.get(part.dataType, F.col)(f"entry.{part.name}").alias(f"f{n}") for n, part in enumerate(layout)]
+
+
+def _restored_fields(layout: StructType) -> list[Column]:
+    return [_FROM_NUMBER.get(part.dataType, F.col)(f"entry.f{n}").alias(part.name) for n, part in enumerate(layout)]
 
 
 def _highest_per_chunk(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
