@@ -28,6 +28,10 @@ class Folder:
         lines = self._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\n").splitlines()
         return [line.rpartition("/")[2] for line in lines]
 
+    def size_of(self, name: str) -> int:
+        """The bytes of a file, or of all files under a subfolder."""
+        return self._file_system.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._child(name))
         try:
@@ -36,11 +40,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Create a new file that readers see whole or not at all."""
         draft, target = self._child(f"{name}.{uuid.uuid4().hex}.draft"), self._child(name)
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._file_system.exists(target) or not self._file_system.rename(draft, target):

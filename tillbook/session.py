@@ -84,6 +84,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting for the actions inside the block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def run_together(spark: SparkSession, steps: Sequence[Callable[[], _Result]]) -> list[_Result]:
     """Submit independent steps at once, so that small ones use idle cores. All finish before any failure is raised."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
