@@ -25,6 +25,24 @@ PIECE_MODEL, WORD_TOKENIZER = "piece_bpe_32k.model", "word_bpe_49k.json"
 # Spark reads no less than this in a task, so a table with less for each core would leave cores idle.
 _SMALLEST_SPLIT = 4 << 20
 
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [CAST(floor(1024 * CAST(x AS DOUBLE)) AS BIGINT) FOR x IN embedding] AS components
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT
+        asked.vec_id AS query_id,
+        found.vec_id,
+        CAST(coalesce(list_sum([x[1] * x[2] FOR x IN list_zip(asked.components, found.components)]), 0) AS BIGINT) AS score
+    FROM vectors AS asked JOIN vectors AS found ON asked.vec_id <> found.vec_id
+    WHERE asked.vec_id % 100 = 0
+)
+SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INT) AS rank, vec_id, score
+FROM scored
+QUALIFY rank <= 10
+"""
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs, cores = spark.read.parquet(f"{folder}/documents.parquet"), spark.sparkContext.defaultParallelism
