@@ -29,6 +29,17 @@ def run_borders(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_border)
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """``argsort`` for evenly spread values. Sorting them with their places in the low bits is several times faster."""
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low_bits
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    order = np.bitwise_and(tagged, low_bits, out=tagged).view(np.int64)
+    nearly = hashes[order]
+    return order if (nearly[1:] >= nearly[:-1]).all() else order[np.argsort(nearly, kind="stable")]
+
+
 def cut_by_shard(sorted_hashes: np.ndarray, shard_count: int) -> tuple[np.ndarray, np.ndarray]:
     """The shards that some hashes belong to, in rising order, and the borders between them."""
     shards = ((sorted_hashes >> np.uint64(32)) * np.uint64(shard_count) >> np.uint64(32)).view(np.int64)
@@ -51,26 +62,20 @@ def unpack(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
 
 
 def pack_counts(counts: np.ndarray, borders: np.ndarray) -> pa.Array:
-    """Like :func:`pack` for integers that are mostly small and never negative: seven bits to a byte (LEB128)."""
-    sizes = np.ones(len(counts), np.int64)
-    for bits in range(7, int(counts.max(initial=0)).bit_length(), 7):
-        sizes += counts >= 1 << bits
-    offsets = np.concatenate([[0], np.cumsum(sizes)])
-    data, places, rest = np.empty(offsets[-1], np.uint8), offsets[:-1], counts
-    while len(rest):
-        goes_on = rest > 127
-        data[places] = rest.astype(np.uint8) | goes_on.view(np.uint8) << 7
-        places, rest = places[goes_on] + 1, rest[goes_on] >> 7
-    return pack(data, offsets[borders])
+    """Like :func:`pack` for integers that are mostly small and never negative: seven bits to a byte, high ones first."""
+    large = np.flatnonzero(counts > 127)
+    shifts = np.arange(0, max(int(counts.max(initial=0)).bit_length(), 1), 7)[::-1]
+    leading = counts[large, None] >> shifts[:-1]
+    places = np.broadcast_to(large[:, None], leading.shape)[leading > 0]
+    data = np.insert(counts.astype(np.uint8) & 127, places, leading[leading > 0].astype(np.uint8) | 128)
+    return pack(data, borders + np.searchsorted(places, borders))
 
 
 def unpack_counts(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     data = unpack(column, np.uint8)
-    places = np.flatnonzero(data < 128)
-    counts, unfinished = data[places].astype(np.int64), np.arange(len(places))
-    while len(places):
-        # Before the first byte comes, by wrapping around, the last, which always ends a number.
-        goes_on = data[places - 1] > 127
-        places, unfinished = places[goes_on] - 1, unfinished[goes_on]
-        counts[unfinished] = counts[unfinished] << 7 | data[places] & 127
+    counts, places = data[data < 128].astype(np.int64), np.flatnonzero(data > 127)
+    owners = places - np.arange(len(places))
+    borders = run_borders(owners)
+    shifts = 7 * (np.repeat(borders[1:], np.diff(borders)) - np.arange(len(places)))
+    np.add.at(counts, owners, (data[places] & 127).astype(np.int64) << shifts)
     return counts
