@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tillbook.llm.parcels import mixed, run_borders
+from tillbook.llm.parcels import hash_order, mixed, run_borders
 from tillbook.llm.tasks import Batches, map_batches, stored, texts_of
 from tillbook.operators.keyed import stacked
 
@@ -150,14 +150,16 @@ def _score(batches: Batches, arrays: Broadcast, order: int, part: int, part_coun
     def weights_of(wanted: np.ndarray, absent: float) -> np.ndarray:
         if not len(hashes):
             return np.full(len(wanted), absent)
-        places = np.searchsorted(hashes, wanted) % len(hashes)
+        in_order, places = hash_order(wanted), np.empty(len(wanted), np.intp)
+        places[in_order] = np.searchsorted(hashes[:-1], wanted[in_order])
         return np.where(hashes[places] == wanted, weights[places], absent)
 
     def probabilities(lang: int, grams: np.ndarray, length: int) -> np.ndarray:
         if not length:
             return np.full(len(grams), 1 / 256)
         suffixes, places = np.unique(grams % np.uint64(256 ** (length - 1)), return_inverse=True)
-        leftovers = weights_of(_hashes(lang, length, True, grams >> np.uint64(8)), absent=1)
+        runs = run_borders(contexts := grams >> np.uint64(8))
+        leftovers = np.repeat(weights_of(_hashes(lang, length, True, contexts[runs[:-1]]), absent=1), np.diff(runs))
         shorter = probabilities(lang, suffixes, length - 1)[places]
         return weights_of(_hashes(lang, length, False, grams), absent=0) + leftovers * shorter
 

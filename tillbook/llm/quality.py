@@ -3,6 +3,9 @@
 Text that its language's model finds far harder than usual is garbled, in another language or no prose at all. Text
 that it finds far easier is boilerplate or filler. No labels are needed: the models learn from every document that is
 not riddled with markup symbols, which they would otherwise come to expect, and the bands from all documents.
+
+A model would learn even gibberish by heart and then find it easy. So each language's texts are dealt into two halves,
+copies together, and each half is scored by the model of the other.
 """
 
 from __future__ import annotations
@@ -106,11 +109,13 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
     predictions = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("predictions")
     symbols = F.regexp_count("text", F.lit(f"[{_SYMBOLS.decode()}]"))
-    model = fit_kneser_ney(texts.where(100 * symbols <= rules.max_symbol_percent * F.octet_length("text")), rules.order)
-    scores = model.log_probabilities(texts.select("content_hash", "lang", predictions, "text"))
+    prose = texts.where(100 * symbols <= rules.max_symbol_percent * F.octet_length("text"))
+    own_half, other_half = (F.concat("lang", F.pmod(F.col("content_hash") % 2 + turn, F.lit(2))).alias("lang") for turn in (0, 1))
+    model = fit_kneser_ney(prose.select(own_half, "text"), rules.order)
+    scores = model.log_probabilities(texts.select("content_hash", other_half, predictions, "text"))
     perplexity = F.pow(10.0, -F.col("log_probability") / F.col("predictions"))
-    perplexities = scores.groupBy("content_hash", "lang").agg(F.min(perplexity).alias("perplexity"))
-    scored = stored(join_salted(counted, perplexities, ["content_hash", "lang"]))
+    perplexities = scores.groupBy("content_hash").agg(F.min(perplexity).alias("perplexity"))
+    scored = stored(join_salted(counted, perplexities, ["content_hash"]))
 
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
