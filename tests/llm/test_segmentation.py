@@ -6,11 +6,12 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpus import ODD_ROWS, documents, sample_rows, tokenizer_path
 from tests.support import assert_rows
+from tillbook.llm.lattice import PieceModel
 from tillbook.llm.queries import PIECE_MODEL
-from tillbook.llm.segmentation import PieceLattice, decode, encode_n_best
-from tillbook.llm.vocabularies import TokenizerFile
+from tillbook.llm.segmentation import decode, encode_n_best
+from tillbook.llm.vocabularies import packed_ids
 
-TEXTS = ["a", "hello", "the thing is", "aaaaaaaaaa", "  two  spaces ", "naïve 😀\n𝔘x", "in in in in"]
+TEXTS = ["a", "", "hello", "the thing is", "aaaaaaaaaa", "  two  spaces ", "naïve 😀\n𝔘x", "in in in in"]
 
 
 @pytest.fixture(scope="module")
@@ -19,8 +20,8 @@ def library():
 
 
 @pytest.fixture(scope="module")
-def lattice():
-    return PieceLattice(TokenizerFile.read(tokenizer_path(PIECE_MODEL)))
+def pieces():
+    return PieceModel(tokenizer_path(PIECE_MODEL).read_bytes())
 
 
 @pytest.fixture(scope="module")
@@ -45,9 +46,11 @@ def every_segmentation(library):
 
 @pytest.mark.parametrize("text", TEXTS)
 @pytest.mark.parametrize("n", [1, 2, 3, 25])
-def test_the_n_best_are_the_best_of_all_segmentations(library, lattice, every_segmentation, text, n):
+def test_the_n_best_are_the_best_of_all_segmentations(library, pieces, every_segmentation, text, n):
     scores = {tuple(ids): score for score, ids in every_segmentation(library.normalize(text))}
-    found = [(score, tuple(np.frombuffer(ids, "<u4"))) for score, ids in lattice.n_best(text, n)]
+    (alone,), among_others = pieces.n_best([text], n), list(pieces.n_best(TEXTS, n))
+    assert alone == among_others[TEXTS.index(text)]
+    found = [(score, tuple(np.frombuffer(ids, "<u4"))) for score, ids in alone]
     assert [score for score, _ in found] == pytest.approx(sorted(scores.values(), reverse=True)[:n], abs=1e-5)
     assert all(scores[ids] == pytest.approx(score, abs=1e-5) for score, ids in found)
     assert len({ids for _, ids in found}) == len(found)
@@ -62,7 +65,7 @@ def test_whole_documents_round_trip_here_and_in_the_library(spark, library):
     assert sorted((row["doc_id"], row["rank"]) for row in found) == sorted(set(ranks) - {(9003, 3)})
     for row in found:
         text = texts[row["doc_id"]]
-        assert row["text"] == library.decode(row["ids"]) == text.replace("▁", " ")
+        assert row["text"] == library.decode(np.frombuffer(row["ids"], "<u4").tolist()) == text.replace("▁", " ")
         assert row["round_trip"] == ("▁" not in text)
 
 
@@ -73,7 +76,7 @@ def test_repeated_rows_and_null_ids_are_encoded_like_others(spark):
 
 def test_decoding_copes_with_ids_that_no_encoder_would_give(spark, library):
     hello, lone_byte = library.encode("hello"), library.piece_to_id("<0xC3>")
-    lists = [None, [], [1, *hello, 2], [*hello, lone_byte], [*hello, None], [*hello, 99_999]]
-    encoded = spark.createDataFrame(list(enumerate(lists)), "n long, ids array<long>")
+    lists = [None, [], [1, *hello, 2], [*hello, lone_byte], [*hello, 99_999]]
+    encoded = spark.createDataFrame([(n, None if ids is None else packed_ids(ids)) for n, ids in enumerate(lists)], "n long, ids binary")
     texts = [row.text for row in decode(encoded, tokenizer_path(PIECE_MODEL)).orderBy("n").collect()]
-    assert texts == [None, "", "hello", "hello�", "hello ⁇ ", "hello ⁇ "]
+    assert texts == [None, "", "hello", "hello�", "hello ⁇ "]

@@ -1,54 +1,28 @@
-"""SentencePiece encoding into the N best segmentations, and decoding.
-
-A forward Viterbi pass gives the best score of every prefix. A backward A* search uses those scores as its heuristic,
-and because that is exact, complete segmentations come out in order of score (Nagata, COLING 1994).
-
-No piece spans two words, so a document's lattice is its words' lattices end to end. Its N best segmentations can then
-differ from the best only in the N - 1 words whose second best loses least, and only those are searched.
-"""
+"""SentencePiece encoding into the N best segmentations, and decoding. See :mod:`tillbook.llm.lattice` for the search."""
 
 from __future__ import annotations
 
-import heapq
-import math
-from bisect import bisect_right
-from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, count
-from operator import itemgetter
 from pathlib import Path
 
-import ahocorasick
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
-
-from tillbook.llm.parcels import unpack
-from tillbook.llm.tasks import Batches, map_batches, prepare, texts_of
-from tillbook.llm.vocabularies import (
-    ID_BYTES,
-    WORD_START,
-    WORDS_WITH_SPACES,
-    TokenizerFile,
-    WordCache,
-    packed_ids,
-    pieces_span_words,
-)
-
-# SentencePiece's own values: how much worse than the worst piece an unknown character scores, and how it is shown.
-_UNKNOWN_PENALTY, _UNKNOWN_TEXT = 10, " ⁇ "
-# Scores are rounded to multiples of this, so that their sums are exact and equal scores compare as equal.
-_SCORE_STEP = 2.0**-24
+
+from tillbook.llm.lattice import PieceModel
+from tillbook.llm.tasks import Batches, gathered, map_batches, prepare, texts_of
+from tillbook.llm.vocabularies import TokenizerFile
+
+_CHARS_AT_ONCE = 1 << 20
 
 
 def encode_n_best(docs: DataFrame, model_path: str | Path, n: int = 3) -> DataFrame:
     """The ``n`` best segmentations of each whole text, or all if it has fewer.
 
-    Returns ``doc_id``, ``rank`` from 1, ``score`` (a natural log probability), ``ids``, and ``round_trip``: whether
-    the ids decode to the very text, which they do unless the model's normaliser changed it or lacks a character. A null
-    text counts as empty and has one, empty, segmentation. Ties come in a fixed order. Repeated rows are repeated.
+    Returns ``doc_id``, ``rank`` from 1, ``score`` (a natural log probability), ``ids`` as little-endian 32-bit
+    integers, and ``round_trip``: whether they decode to the very text, which they do unless the model's normaliser
+    changed it or the model lacks a character. A null text counts as empty and has one, empty, segmentation. Ties come
+    in a fixed order. Null ids and repeated rows are encoded like any other.
 
     A unigram model's scores are used as they are. A BPE model has merge ranks instead, which become probabilities by
     Zipf's law; its best segmentation is a valid one, but not always that of greedy merging.
@@ -58,161 +32,37 @@ def encode_n_best(docs: DataFrame, model_path: str | Path, n: int = 3) -> DataFr
     model = TokenizerFile.read(model_path)
 
     def segment(batches: Batches) -> Batches:
-        lattice = _lattice(model)
-        for batch in filter(len, batches):
-            texts = texts_of(batch)
-            found = ((row, *best) for row, text in enumerate(texts) for best in enumerate(lattice.n_best(text, n), 1))
-            rows, ranks, segmentations = map(list, zip(*found))
-            scores, packed = map(list, zip(*segmentations))
-            offsets = np.cumsum([0, *map(len, packed)]) // ID_BYTES
-            ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4"))
-            same = [decoded == texts[row] for row, decoded in zip(rows, lattice.decode(ids))]
-            columns = [batch["doc_id"].take(rows), pa.array(ranks, pa.int32()), scores, ids, same]
-            yield pa.record_batch(columns, ["doc_id", "rank", "score", "ids", "round_trip"])
-
-    schema = f"{docs.select('doc_id').schema.toDDL()}, rank int, score double, ids array<int>, round_trip boolean"
+        pieces = _loaded(model)
+        for batch in batches:
+            for some in gathered(enumerate(texts_of(batch)), lambda numbered: len(numbered[1]), _CHARS_AT_ONCE):
+                texts = dict(some)
+                lists = zip(texts, pieces.n_best(list(texts.values()), n))
+                found = ((row, rank, *segmentation) for row, best in lists for rank, segmentation in enumerate(best, 1))
+                rows, ranks, scores, ids = map(list, zip(*found))
+                same = [pieces.decode(own) == texts[row] for row, own in zip(rows, ids)]
+                columns = [batch["doc_id"].take(rows), pa.array(ranks, pa.int32()), scores, ids, same]
+                yield pa.record_batch(columns, ["doc_id", "rank", "score", "ids", "round_trip"])
+
+    schema = f"{docs.select('doc_id').schema.toDDL()}, rank int, score double, ids binary, round_trip boolean"
     return map_batches(docs.select("doc_id", "text"), segment, schema)
 
 
 def decode(encoded: DataFrame, model_path: str | Path) -> DataFrame:
-    """Set ``text`` to what each row's ``ids`` spell; null for a null list.
+    """Set ``text`` to what each row's ``ids`` spell; null if they are null.
 
-    Control ids spell nothing, an id that is null or not in the model reads as the unknown piece, and bytes that are not
+    Control ids spell nothing, an id that is not in the model reads as the unknown piece, and bytes that are not
     UTF-8 become the replacement character.
     """
     model = TokenizerFile.read(model_path)
 
     @F.arrow_udf("string")
     def spell(ids: pa.Array) -> pa.Array:
-        return pa.array(_lattice(model).decode(ids), pa.string())
+        return pa.array([None if own is None else _loaded(model).decode(own) for own in ids.to_pylist()], pa.string())
 
     prepare(encoded.sparkSession)
     return encoded.withColumn("text", spell("ids"))
 
 
-class PieceLattice:
-    """The pieces of a model as edges (length, score, packed ids) between the characters of a normalised text."""
-
-    def __init__(self, model: TokenizerFile) -> None:
-        self._library = library = SentencePieceProcessor(model_proto=model.content)
-        names = library.id_to_piece(list(range(len(library))))
-        byte_ids = {int(name[1:-1], 16): number for number, name in enumerate(names) if library.is_byte(number)}
-        special = (library.is_byte, library.is_control, library.is_unknown, library.is_unused)
-        plain = [number for number in range(len(names)) if not any(test(number) for test in special)]
-        scores = _log_probabilities(np.array(library.get_score(plain))).tolist()
-
-        spellings = [b""] * len(names)
-        spellings[library.unk_id()] = _UNKNOWN_TEXT.encode()
-        for byte, number in byte_ids.items():
-            spellings[number] = bytes([byte])
-        self._pieces = ahocorasick.Automaton()
-        for number, score in zip(plain, scores):
-            piece = names[number].replace(WORD_START, " ")
-            self._pieces.add_word(piece, (len(piece), score, packed_ids([number])))
-            spellings[number] = piece.encode()
-        self._pieces.make_automaton()
-
-        self._spellings, self._byte_ids = pa.array(spellings), byte_ids
-        self._alphabet = frozenset(piece for piece in self._pieces.keys() if len(piece) == 1)
-        self._longest = max(map(len, self._pieces.keys()))
-        self._unknown_score = min(scores) - _UNKNOWN_PENALTY
-        self._added_prefix = " " if library.normalize("a").startswith(WORD_START) else ""
-        self._by_word = not pieces_span_words(library)
-        self._words = WordCache(self._viterbi, capacity=500_000)
-
-    def n_best(self, text: str, n: int) -> Iterator[tuple[float, bytes]]:
-        """Up to ``n`` (score, packed ids), best first."""
-        normalised = self._library.normalize(text).replace(WORD_START, " ")
-        words = WORDS_WITH_SPACES.findall(normalised) if self._by_word and normalised else [normalised]
-        best = list(map(self._words.__getitem__, words))
-        margins = np.fromiter(map(itemgetter(2), best), float, len(best))
-        open_places = sorted(np.argsort(margins, kind="stable")[: n - 1].tolist())
-        open_words = [words[place] for place in open_places]
-        word_ends = list(accumulate(map(len, open_words)))
-        settled_score = sum(map(itemgetter(1), best)) - sum(best[place][1] for place in open_places)
-        ids = list(map(itemgetter(0), best))
-        for score, path in self._search_backwards("".join(open_words), n):
-            for place in open_places:
-                ids[place] = bytearray()
-            while path:
-                start, piece_ids, path = path
-                ids[open_places[bisect_right(word_ends, start)]] += piece_ids
-            yield settled_score + score, b"".join(ids)
-
-    def decode(self, ids: pa.ListArray) -> list[str | None]:
-        numbers = ids.flatten().fill_null(-1).to_numpy()
-        known = (numbers >= 0) & (numbers < len(self._spellings))
-        spelt = self._spellings.take(np.where(known, numbers, self._library.unk_id()))
-        first_ids = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy())])
-        borders, data = np.frombuffer(spelt.buffers()[1], np.int32)[first_ids].tolist(), unpack(spelt, np.uint8).data
-        return [
-            str(data[start:end], "utf-8", "replace").removeprefix(self._added_prefix) if present else None
-            for start, end, present in zip(borders, borders[1:], ids.is_valid().to_pylist())
-        ]
-
-    def _forward(self, text: str) -> tuple[list[float], list[float], list[tuple]]:
-        """For every prefix: its best score, the best by another last edge, and the best last edge."""
-        edges = self._pieces.iter(text)
-        if not self._alphabet.issuperset(text):
-            unknown = ((at, self._unknown_edge(char)) for at, char in enumerate(text) if char not in self._alphabet)
-            edges = heapq.merge(edges, unknown, key=itemgetter(0))
-        best, runner_up = [0.0] + [-math.inf] * len(text), [-math.inf] * (len(text) + 1)
-        last_edges = [()] * len(best)
-        for end, edge in edges:
-            end += 1
-            score = best[end - edge[0]] + edge[1]
-            if score > best[end]:
-                runner_up[end], best[end], last_edges[end] = best[end], score, edge
-            elif score > runner_up[end]:
-                runner_up[end] = score
-        return best, runner_up, last_edges
-
-    def _viterbi(self, word: str) -> tuple[bytes, float, float]:
-        """The best segmentation's ids and score, and its margin over the second best."""
-        best, runner_up, last_edges = self._forward(word)
-        end, ids, margin = len(word), [], math.inf
-        while end:
-            margin = min(margin, best[end] - runner_up[end])
-            length, _, piece_ids = last_edges[end]
-            ids.append(piece_ids)
-            end -= length
-        return b"".join(reversed(ids)), best[-1], margin
-
-    def _search_backwards(self, text: str, n: int) -> Iterator[tuple[float, tuple]]:
-        """The ``n`` best paths and their scores. A path is a linked list of (start, packed ids, rest)."""
-        heuristic, arrival = self._forward(text)[0], count()
-        # Of equally promising suffixes the longest comes first, so that ties are followed to the end one by one.
-        frontier = [(-heuristic[-1], len(text), next(arrival), 0.0, ())]
-        while frontier:
-            _, end, _, score, path = frontier.pop(0)
-            if not end:
-                yield score, path
-                n -= 1
-            for length, edge_score, ids in self._edges_into(text, end):
-                start, longer = end - length, score + edge_score
-                frontier.append((-heuristic[start] - longer, start, next(arrival), longer, (start, ids, path)))
-            # Every suffix can be completed to exactly what it promises, so none beyond the first n will be needed.
-            frontier = sorted(frontier)[:n]
-
-    def _edges_into(self, text: str, end: int) -> Iterator[tuple]:
-        for start in range(max(end - self._longest, 0), end):
-            if edge := self._pieces.get(text[start:end], None):
-                yield edge
-        if end and text[end - 1] not in self._alphabet:
-            yield self._unknown_edge(text[end - 1])
-
-    def _unknown_edge(self, char: str) -> tuple:
-        ids = [self._byte_ids[byte] for byte in char.encode()] if self._byte_ids else [self._library.unk_id()]
-        return 1, self._unknown_score, packed_ids(ids)
-
-
 @lru_cache(maxsize=1)
-def _lattice(model: TokenizerFile) -> PieceLattice:
-    return PieceLattice(model)
-
-
-def _log_probabilities(scores: np.ndarray) -> np.ndarray:
-    if (scores == scores.round()).all():
-        weights = 1 / (1 + np.argsort(np.argsort(-scores, kind="stable")))
-        scores = np.log(weights / weights.sum())
-    return (scores / _SCORE_STEP).round() * _SCORE_STEP
+def _loaded(model: TokenizerFile) -> PieceModel:
+    return PieceModel(model.content)
