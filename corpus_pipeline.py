@@ -22,8 +22,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep only the first of all equal or nearly equal lines."""
-    return drop_repeated_lines(docs)
+    """Keep only the first of all equal or nearly equal lines, and drop the documents of which nothing is left."""
+    return drop_repeated_lines(docs).where("text IS DISTINCT FROM ''")
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
