@@ -96,6 +96,20 @@ def test_failure_scores_exist_for_awkward_rows_and_ignore_their_outcomes(awkward
     assert dict(scores) == pytest.approx(dict(scores_if_all_failed))
 
 
+def test_two_rare_providers_score_apart(spark):
+    payments = spark.range(200_000).selectExpr(
+        "1L AS merchant_id",
+        "CASE WHEN id < 760 THEN 'failing' WHEN id < 1520 THEN 'sound' ELSE 'large' END AS provider",
+        "if(id < 760 OR id >= 1520 AND id % 2 = 0, 'FAIL', 'PAID') AS status",
+        "'PIX' AS method",
+        "1.0 AS amount",
+        "TIMESTAMP '2024-01-01' AS created_at",
+    )
+    scored = failures.FailureModel.fit(payments).score(payments.distinct())
+    scores = dict(scored.select("provider", "failure_probability").collect())
+    assert scores == pytest.approx({"failing": 1, "sound": 0, "large": 0.5}, abs=0.01)
+
+
 def test_excess_failures_single_out_the_merchant_whose_rate_has_changed(frame):
     def attempts(merchant_id, method, day, count, failed):
         return [(None, merchant_id, "FAIL" if n < failed else "PAID", method, None, None, day) for n in range(count)]
@@ -141,6 +155,36 @@ def test_a_weekly_rhythm_is_continued_despite_a_freak_amount(frame):
         assert row.forecast_volume == pytest.approx(usual(row.day), rel=0.3) and row.actual_volume == 0
 
 
+def test_one_providers_burst_leaves_anothers_forecast_alone(frame):
+    past = [midnight(TEST_WEEK) - timedelta(days=age, hours=-9) for age in range(1, 57)]
+    rows = [paid("PIXOUT", at, 100) for at in past if at.weekday() < 5]
+    rows += [(None, 2, "PAID", "PIXOUT", "bursting", 100, past[0], past[0])] * 2000
+    week = forecasts.withdrawal_forecast(frame("payments", rows), TEST_WEEK).where("provider = 'bank'").orderBy("day")
+    assert [row.forecast_volume for row in week.collect()] == pytest.approx([100] * 5 + [0] * 2, abs=10)
+
+
+def test_the_oldest_days_and_the_shortest_history_are_learnt_from(frame):
+    rows = [(None, 1, "PAID", "PIXOUT", "early", 50, None, "2024-01-19 12:00")]
+    rows += [paid("PIXOUT", f"2024-01-{day} 12:00", 1) for day in (20, 21)] * 300
+    week = forecasts.withdrawal_forecast(frame("payments", rows), TEST_WEEK)
+    early, bank = np.average([[0, 0, 50], [300, 300, 0]], axis=1, weights=0.5 ** (np.arange(1, 4) / 28))
+    assert_rows(week.groupBy("provider").avg("forecast_volume"), [("early", early), ("bank", bank)])
+
+
+def test_runways_of_a_funded_an_overdrawn_an_idle_and_an_unread_account(frame):
+    past = [CLOCK.hours_ago(24 * age) for age in range(70)]
+    rows = [(None, 1, "PAID", "PIXOUT", account, 10, None, at) for at in past for account in ("a", "b", "d")]
+    readings = [(1, "a", 150, past[1]), (2, "a", None, past[0]), (3, "b", 9, past[0]), (4, "b", -20, past[0]), (5, "c", 5, past[9])]
+    runways = forecasts.bank_runway(frame("bank_balances", readings), frame("payments", rows), CLOCK, list("abcd"))
+    wanted = [("a", 150, 310, 300, 15, 150), ("b", -20, 310, 300, 0, 320), ("c", 5, 0, 0, None, 0), ("d", None, 310, 300, None, None)]
+    assert_rows(runways, wanted)
+
+
+def test_runway_forecasts_stay_near_the_last_thirty_days(spark):
+    for account in named_queries()["bank_runway"](spark, sample_folder("sf0.01")).collect():
+        assert account.forecast_30d == pytest.approx(float(account.withdrawn_30d), rel=0.5)
+
+
 def test_a_backdated_fee_does_not_thin_out_the_history(frame):
     rows = [paid("FEE", f"2023-12-{day:02d} 12:00", 5) for day in range(1, 18)] * 4 + [paid("FEE", "0001-01-01", 5, 2)]
     steady, stray = sorted(forecasts.fee_month_end_forecast(frame("payments", rows), MID_DECEMBER).collect())
@@ -225,6 +269,13 @@ def test_reasons_are_found_behind_typos_tickets_and_notes(frame):
     assert_rows(groups, expected)
 
 
+def test_a_small_reason_is_found_among_a_million_rows_and_beyond_the_first_pass(spark):
+    description = "CASE WHEN id < 1500 THEN 'court order' WHEN id = 1500 THEN 'cuort order' ELSE 'reserve hold' END"
+    adjustments = spark.range(1_000_000).selectExpr(f"{description} AS description", "1.00 AS amount")
+    groups = reasons.adjustment_reason_groups(adjustments, min_overlap=0.6, phrases_per_pass=1)
+    assert_rows(groups.select("reason", "entry_count"), [("court order", 1501), ("reserve hold", 998_499)])
+
+
 def test_reason_groups_account_for_every_adjustment(spark):
     adjustments = read_table(spark, sample_folder("sf0.01"), "adjustments")
     groups = as_pandas(reasons.adjustment_reason_groups(adjustments)).set_index("reason")

@@ -14,6 +14,7 @@ QUERIES, STATEMENTS = named_queries(), named_statements()
 ROWS_WITHOUT_INPUT = {
     "bank_balance_board": 1,
     "refresh_all_reports": 5,
+    "bank_runway": 6,
     "feed_lateness_profile": 6,
     "source_quality_audit": 14,
     "source_control_totals": 20,

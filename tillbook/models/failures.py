@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,78 +14,56 @@ from tillbook.functions.codes import CODES, Codes
 from tillbook.functions.numbers import or_zero, z_score
 from tillbook.functions.times import local_hour_of_day
 from tillbook.operators.keyed import join_salted, present, with_names
-from tillbook.session import checkpointed, written
+from tillbook.session import written
 
-_CONTEXT = ["method", "provider", "time_band", "size_band"]
-# A value needs this share of the attempts to get a coefficient of its own, so a feature has at most 200.
-_MIN_SHARE = 0.005
-# The strength of the pull of each coefficient towards 0: the precision of a normal prior.
-_COEFFICIENT_PRIOR = 2.0
-# A merchant starts out with this many failures and successes that went just as expected.
-_MERCHANT_PRIOR = 4.0
-
-
-@dataclass(frozen=True)
-class ContextOdds:
-    """A logistic regression on method, provider, time of day and size. Rare and unseen values add nothing."""
-
-    intercept: float
-    effects: dict[str, dict[str, float]]
-
-    @classmethod
-    def fit(cls, attempts: DataFrame) -> ContextOdds:
-        """The regression iterates over the counts per context and outcome, not over the payments."""
-        cells = checkpointed(attempts.groupBy(*_CONTEXT, "label").count())
-        counts = (or_zero(F.sum(count)) for count in (F.col("count"), F.col("count") * F.col("label")))
-        attempt_count, fail_count = cells.agg(*counts).first()
-        uses = cells.unpivot("count", _CONTEXT, "feature", "value").groupBy("feature", "value").sum("count")
-        common = sorted(uses.where(present("value") & (F.col("sum(count)") >= _MIN_SHARE * attempt_count)).collect())
-        if fail_count in (0, attempt_count):
-            # With one kind of outcome, or none, there is nothing to tell apart.
-            return cls(math.log((fail_count + 1) / (attempt_count - fail_count + 1)), {})
-
-        one_hot = F.array(*(F.col(row.feature).eqNullSafe(row.value).cast("double") for row in common))
-        regression = LogisticRegression(
-            weightCol="count", regParam=_COEFFICIENT_PRIOR / attempt_count, standardization=False, tol=1e-4
-        ).fit(cells.withColumn("features", array_to_vector(one_hot)))
-        effects: dict[str, dict[str, float]] = {}
-        for row, coefficient in zip(common, regression.coefficients.toArray()):
-            effects.setdefault(row.feature, {})[row.value] = float(coefficient)
-        return cls(regression.intercept, effects)
-
-    def log_odds(self) -> Column:
-        terms = (
-            or_zero(F.map_from_arrays(F.lit(list(effect)), F.lit(list(effect.values())))[F.col(feature)])
-            for feature, effect in self.effects.items()
-        )
-        return sum(terms, F.lit(self.intercept))
+_CONTEXT = ["method", "provider", "size_band", "time_band"]
+# Every value starts out with this many failures and successes that went just as expected.
+_PRIOR_OUTCOMES = 4.0
 
 
 @dataclass(frozen=True)
 class FailureModel:
-    """Log-odds of failure as the sum of a payment's context and its merchant's record.
+    """Log-odds of failure as a sum of effects: of the method, provider, size and time of day, and of the merchant.
 
-    A merchant's effect compares its failures with those that the contexts of its payments predict, and is 0 for a new
-    merchant. The effects stay a table, as there are as many as merchants.
+    The features are learnt in that order. A value's effect compares its failures with those that the features before
+    it predict, and is shrunk towards 0 while it has few attempts; a new value has none. The effects stay tables, since
+    the lists of codes and merchants are open.
     """
 
-    context: ContextOdds
-    merchant_effects: DataFrame
+    intercept: float
+    effects: dict[str, DataFrame]
     zone: str
 
     @classmethod
     def fit(cls, payments: DataFrame, *, zone: str = LOCAL_ZONE, codes: Codes = CODES) -> FailureModel:
-        attempts = _with_context(_attempts(payments, codes), zone).withColumn("label", F.col("is_failed").cast("long"))
-        context = ContextOdds.fit(attempts)
-        failed, expected = F.sum("label"), F.sum(_probability(context.log_odds()))
-        effect = _log_surprise(failed, expected) - _log_surprise(F.count("*") - failed, F.count("*") - expected)
-        return cls(context, written(attempts.groupBy("merchant_id").agg(effect.alias("merchant_odds"))), zone)
+        """The payments are read once, into counts per combination of values."""
+        attempts = _with_context(_attempts(payments, codes), zone).groupBy(*_CONTEXT, "merchant_id")
+        cells = written(attempts.agg(F.count("*").alias("attempt_count"), F.count_if("is_failed").alias("fail_count")))
+        tried, failed = or_zero(F.sum("attempt_count")), or_zero(F.sum("fail_count"))
+        attempt_count, fail_count = cells.agg(tried, failed).first()
+
+        model = cls(math.log((fail_count + 1) / (attempt_count - fail_count + 1)), {}, zone)
+        expected = F.sum(F.col("attempt_count") * F.col("failure_probability"))
+        effect = _log_surprise(failed, expected) - _log_surprise(tried - failed, tried - expected)
+        for feature in [*_CONTEXT, "merchant_id"]:
+            learnt = written(model._predict(cells).groupBy(feature).agg(effect.alias(f"{feature}_effect")))
+            model = replace(model, effects=model.effects | {feature: learnt})
+        return model
 
     def score(self, payments: DataFrame) -> DataFrame:
         """Add ``failure_probability``. Neither the status nor the settlement time is looked at."""
-        probability = _probability(self.context.log_odds() + or_zero("merchant_odds"))
-        known = _with_context(join_salted(payments, self.merchant_effects, ["merchant_id"], "left"), self.zone)
-        return known.select(*payments.columns, probability.alias("failure_probability"))
+        return self._predict(_with_context(payments, self.zone)).select(*payments.columns, "failure_probability")
+
+    def _predict(self, rows: DataFrame) -> DataFrame:
+        # Spark broadcasts the effects of a short list. Those of the merchants are many, and one merchant can be huge.
+        known = rows
+        for feature, effects in self.effects.items():
+            if feature in _CONTEXT:
+                known = known.join(effects, feature, "left")
+            else:
+                known = join_salted(known, effects, [feature], "left", like=rows)
+        log_odds = sum((or_zero(f"{feature}_effect") for feature in self.effects), F.lit(self.intercept))
+        return known.withColumn("failure_probability", 1 / (1 + F.exp(-log_odds)))
 
 
 def backtest_failure_model(
@@ -130,12 +106,8 @@ def _attempts(payments: DataFrame, codes: Codes) -> DataFrame:
 def _with_context(payments: DataFrame, zone: str) -> DataFrame:
     time_band = F.floor(local_hour_of_day("created_at", zone) / 3)
     size_band = F.floor(F.log1p(F.abs("amount")))
-    return payments.withColumns({"time_band": time_band.cast("string"), "size_band": size_band.cast("string")})
-
-
-def _probability(log_odds: Column) -> Column:
-    return 1 / (1 + F.exp(-log_odds))
+    return payments.withColumns({"time_band": time_band, "size_band": size_band})
 
 
 def _log_surprise(observed: Column, expected: Column) -> Column:
-    return F.log((observed + _MERCHANT_PRIOR) / (expected + _MERCHANT_PRIOR))
+    return F.log((observed + _PRIOR_OUTCOMES) / (expected + _PRIOR_OUTCOMES))

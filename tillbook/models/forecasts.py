@@ -1,33 +1,40 @@
 """Forecasts of daily money flows as a level per provider or merchant times a weekly rhythm that all share.
 
-Single series are short and noisy, so the rhythm is learnt from their sum. Each level is a mean in which a day's weight
-halves every four weeks.
+Single series are short and noisy, so the rhythm is learnt from all of them. Each has a say for every day on which it
+was active, whatever its volume, so one series' burst cannot bend another's forecast. Each level is a mean over the whole
+history, in which a day's weight halves every four weeks.
 """
 
 from __future__ import annotations
 
 import calendar
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from statistics import fmean
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.clock import LOCAL_ZONE, midnight
+from tillbook.clock import LOCAL_ZONE, Clock, midnight
 from tillbook.functions.codes import CODES, Codes
 from tillbook.functions.numbers import MONEY, or_zero, ratio, total_or_zero
 from tillbook.functions.times import local_day
-from tillbook.operators.keyed import present
+from tillbook.operators.bank import latest_snapshots
+from tillbook.operators.keyed import present, stacked
 from tillbook.session import checkpointed
 
+PROVIDER_ACCOUNTS = ("bank_a", "bank_b", "bank_c", "bank_d", "bank_e", "bank_f")
+
 _HALF_LIFE_DAYS = 28
-# The history starts on the day by which this share of its payments was made. A few backdated ones would otherwise put
-# months of empty days in front of it.
-_OLDEST_SHARE = 0.03
 # A weekday's own mean counts as much as that of all working days, or of the weekend, after this many weeks.
 _RHYTHM_PRIOR_WEEKS = 12
-_WORKING_DAYS, _WEEKEND = range(5), range(5, 7)
+# Those two means in turn count as much as that of all days after this many days.
+_PEER_PRIOR_DAYS = 0.1
+_IS_WEEKEND = np.array([0, 0, 0, 0, 0, 1, 1])
+_RUNWAY_DAYS = 30
+# An account is never funded for much less, or much more, than it has just paid out in as many days.
+_RUNWAY_BOUNDS = (0.7, 1.4)
 
 
 def withdrawal_forecast(
@@ -40,7 +47,7 @@ def withdrawal_forecast(
     last_day = first_day + timedelta(days=days - 1)
     daily = _daily_volumes(payments.where(codes.is_withdrawal), "provider", "finalized_at", last_day, zone)
     history = daily.where(F.col("day") < first_day)
-    rhythm = _Rhythm.fit(history, first_day)
+    rhythm = _Rhythm.fit(history, "provider", first_day)
     return (
         _levels(history, "provider", rhythm)
         .withColumn("day", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
@@ -66,7 +73,7 @@ def fee_month_end_forecast(
     month_end = known_through.replace(day=calendar.monthrange(known_through.year, known_through.month)[1])
     daily = _daily_volumes(payments.where(codes.is_revenue), "merchant_id", "created_at", month_end, zone)
     is_known, in_month = F.col("day") < first_unknown, F.col("day") >= known_through.replace(day=1)
-    rhythm = _Rhythm.fit(daily.where(is_known), first_unknown)
+    rhythm = _Rhythm.fit(daily.where(is_known), "merchant_id", first_unknown)
 
     days_left = sum(rhythm.of(first_unknown + timedelta(days=n)) for n in range((month_end - known_through).days))
     still_to_come = F.col("level") * days_left * F.col("active_days") / (F.col("active_days") + 1)
@@ -79,57 +86,96 @@ def fee_month_end_forecast(
     )
 
 
+def bank_runway(
+    bank_balances: DataFrame,
+    payments: DataFrame,
+    clock: Clock,
+    accounts: Sequence[str] = PROVIDER_ACCOUNTS,
+    *,
+    codes: Codes = CODES,
+) -> DataFrame:
+    """For each account: the days of forecast withdrawals that its balance covers, and the top-up to last 30.
+
+    An account pays the withdrawals of the provider of its name, and no inflow is counted on. Without a known balance
+    there is neither runway nor top-up, and without expected withdrawals no runway.
+    """
+    settled = payments.where(codes.is_withdrawal & F.col("provider").isin(*accounts) & (F.col("finalized_at") <= clock.now))
+    history = _daily_volumes(settled, "provider", "finalized_at", clock.today - timedelta(days=1), clock.zone)
+    rhythm = _Rhythm.fit(history, "provider", clock.today)
+    recent = settled.where(F.col("finalized_at") >= clock.hours_ago(24 * _RUNWAY_DAYS))
+    readings = bank_balances.where(F.col("account").isin(*accounts) & present("balance") & (F.col("observed_at") <= clock.now))
+    facts = [
+        payments.sparkSession.range(1).select(F.explode(F.lit(list(accounts))).alias("account")),
+        latest_snapshots(readings).select("account", "balance"),
+        recent.select(F.col("provider").alias("account"), "amount"),
+        _levels(history, "provider", rhythm).select(F.col("provider").alias("account"), "level"),
+    ]
+
+    balance, withdrawn = F.max("balance"), total_or_zero("amount")
+    expected = or_zero(F.max("level")) * sum(rhythm.of(clock.today + timedelta(days=n + 1)) for n in range(_RUNWAY_DAYS))
+    lowest, highest = (F.when(withdrawn > 0, withdrawn * share) for share in _RUNWAY_BOUNDS)
+    forecast = F.least(F.greatest(expected, lowest), highest)
+    return stacked(facts).groupBy("account").agg(
+        balance.alias("balance"),
+        withdrawn.alias("withdrawn_30d"),
+        forecast.alias("forecast_30d"),
+        ratio(_RUNWAY_DAYS * F.when(balance < 0, 0).otherwise(balance), forecast).alias("runway_days"),
+        F.when(forecast < balance, 0.0).otherwise(forecast - balance).alias("top_up"),
+    )
+
+
 @dataclass(frozen=True)
 class _Rhythm:
-    """How busy each weekday is, Monday first, over a history from ``start`` until before ``end``."""
+    """How busy each weekday is, Monday first, in a history that lasts until before ``end``.
+
+    ``exposure`` is what a series of level 1 adds up to over that history, each day at its weight.
+    """
 
-    start: date
     end: date
     factors: tuple[float, ...]
+    exposure: float
 
     @classmethod
-    def fit(cls, history: DataFrame, end: date) -> _Rhythm:
-        totals = history.groupBy("day").agg(*(F.sum(name).alias(name) for name in ("volume", "txn_count")))
-        (age,) = totals.agg(F.percentile(F.datediff(F.lit(end), "day"), 1 - _OLDEST_SHARE, F.col("txn_count"))).first()
-        day_count = int(age or 0)
-        start = end - timedelta(days=day_count)
-        days = _without_spikes(totals.where(F.col("day") >= start).withColumn("weekday", F.weekday("day")), "weekday")
-        sums = {weekday: max(volume, 0.0) for weekday, volume in days.groupBy("weekday").sum("volume").collect()}
-        if day_count < 7 or not any(sums.values()):
-            return cls(start, end, (1.0,) * 7)
-
-        means = [sums.get(day, 0.0) / len(range((day - start.weekday()) % 7, day_count, 7)) for day in range(7)]
-        own_weight = day_count / (day_count + 7 * _RHYTHM_PRIOR_WEEKS)
-        blended = [
-            own_weight * means[day] + (1 - own_weight) * fmean(means[peer] for peer in peers)
-            for peers in (_WORKING_DAYS, _WEEKEND)
-            for day in peers
-        ]
-        return cls(start, end, tuple(value / fmean(blended) for value in blended))
+    def fit(cls, history: DataFrame, series: str, end: date) -> _Rhythm:
+        volume = F.greatest("volume", F.lit(0.0))
+        vote = F.coalesce(ratio(volume, F.avg(volume).over(Window.partitionBy(series))), F.lit(1.0))
+        votes = _without_spikes(history, series).select(F.datediff(F.lit(end), "day").alias("age"), vote.alias("vote"))
+        by_day = votes.groupBy("age").agg(F.sum("vote"), F.count("*")).collect()
+        if not by_day:
+            return cls(end, (1.0,) * 7, 0.0)
+
+        days_back, *sums = zip(*by_day)
+        votes, active = (np.bincount(days_back, values)[1:] for values in sums)
+        ages = np.arange(1, len(votes) + 1)
+        weekdays, weeks = (end.weekday() - ages) % 7, (ages - 1) // 7
+        # A few backdated payments must not put months of empty days in front of the history. So a week counts in full
+        # only if as many series were active in it as in the week of a typical active day.
+        breadth = (np.bincount(weeks, active) / np.bincount(weeks))[weeks]
+        presence = np.minimum(breadth / np.average(breadth, weights=active), 1)
+
+        own_votes, own_days = np.bincount(weekdays, votes, 7), np.bincount(weekdays, presence, 7)
+        peer_votes = np.bincount(_IS_WEEKEND, own_votes) + _PEER_PRIOR_DAYS * votes.sum() / presence.sum()
+        peer_means = peer_votes / (np.bincount(_IS_WEEKEND, own_days) + _PEER_PRIOR_DAYS)
+        means = (own_votes + _RHYTHM_PRIOR_WEEKS * peer_means[_IS_WEEKEND]) / (own_days + _RHYTHM_PRIOR_WEEKS)
+        factors = means / means.mean()
+        return cls(end, tuple(factors.tolist()), float(factors[weekdays] * presence @ 0.5 ** (ages / _HALF_LIFE_DAYS)))
 
     def of(self, day: date) -> float:
         return self.factors[day.weekday()]
 
-    @property
-    def exposure(self) -> float:
-        """What a series of level 1 adds up to over the history, each day at its weight."""
-        ages = range(1, (self.end - self.start).days + 1)
-        return sum(self.of(self.end - timedelta(days=age)) * 0.5 ** (age / _HALF_LIFE_DAYS) for age in ages)
-
 
 def _daily_volumes(payments: DataFrame, series: str, time: str, last_day: date, zone: str) -> DataFrame:
     return checkpointed(
         payments.where(present(series) & (F.col(time) < midnight(last_day + timedelta(days=1), zone)))
         .groupBy(series, local_day(time, zone).alias("day"))
-        .agg(total_or_zero("amount").alias("volume"), F.count("*").alias("txn_count"))
+        .agg(total_or_zero("amount").alias("volume"))
     )
 
 
 def _levels(history: DataFrame, series: str, rhythm: _Rhythm) -> DataFrame:
     """Each series' volume on an average day, never negative. Days without a row count as 0."""
     weight = F.pow(F.lit(0.5), F.datediff(F.lit(rhythm.end), "day") / _HALF_LIFE_DAYS)
-    weighted_volume = F.sum(F.when(F.col("day") >= rhythm.start, F.col("volume") * weight))
-    level = F.greatest(ratio(weighted_volume, F.lit(rhythm.exposure)), F.lit(0.0))
+    level = F.greatest(ratio(F.sum(F.col("volume") * weight), F.lit(rhythm.exposure)), F.lit(0.0))
     return _without_spikes(history, series).groupBy(series).agg(level.alias("level"), F.count("*").alias("active_days"))
 
 

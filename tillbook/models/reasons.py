@@ -3,15 +3,19 @@
 People type the same few reasons with typos, ticket numbers, prefixes and long notes. A wording is taken to mention a
 phrase if it has most of the phrase's character trigrams, which holds under all of those. The reasons are the common
 phrases that mention no commoner one, and each wording goes to the reason for which it has the most evidence.
+
+Learning goes in passes. Each looks at the commonest phrases that are still unexplained, as many as can be broadcast,
+and the passes go on until none is left. A reason is thus found however many other adjustments there are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import MONEY, total_or_zero
-from tillbook.session import checkpointed
+from tillbook.operators.keyed import present, stacked
+from tillbook.session import written
 
 UNEXPLAINED = "(no description)"
 OTHER = "(other)"
@@ -19,19 +23,21 @@ OTHER = "(other)"
 # A clause that only cites a number, such as ", ticket 4711" or "(#12)".
 _CITATION = r"[,;(\[]\s*+\p{L}*+[\s#:.-]*+[0-9]+"
 _ACCENTED, _PLAIN = "áàâãäéèêëíìîïóòôõöúùûüçñ", "aaaaaeeeeiiiiooooouuuucn"
+# A pass takes no further phrase once it has this many characters of them.
+_CHARS_PER_PASS = 1_000_000
 
 
 def adjustment_reason_groups(
-    adjustments: DataFrame, *, min_share: float = 0.002, min_overlap: float = 0.65
+    adjustments: DataFrame, *, min_uses: int = 2, min_overlap: float = 0.65, phrases_per_pass: int = 10_000
 ) -> DataFrame:
     """Per learnt reason: the number of its wordings and adjustments, and the money credited and debited.
 
-    A phrase is common if it was typed twice and makes up ``min_share`` of the described adjustments, so a wording is
-    compared with at most ``1 / min_share`` phrases. It mentions one if it has ``min_overlap`` of its trigrams. Every
-    adjustment is counted: under :data:`OTHER` if it mentions no reason, under :data:`UNEXPLAINED` if it has no words.
+    A phrase is common if it was typed ``min_uses`` times, and a wording mentions it if it has ``min_overlap`` of its
+    trigrams. Every adjustment is counted: under :data:`OTHER` if it mentions no reason, under :data:`UNEXPLAINED` if it
+    has no words.
     """
     amount = F.col("amount")
-    wordings = checkpointed(
+    rest = written(
         adjustments.groupBy(_wording(F.col("description")).alias("wording"))
         .agg(
             F.count("*").alias("entry_count"),
@@ -40,30 +46,23 @@ def adjustment_reason_groups(
         )
         .withColumn("wording_id", F.unhex(F.md5("wording")))
     )
-    described = wordings.where(F.col("wording") != "")
-    (described_count,) = described.agg(F.sum("entry_count")).first()
-    phrases = described.where(F.col("entry_count") >= max(2, min_share * (described_count or 0))).select(
-        F.col("wording_id").alias("phrase_id"), F.col("wording").alias("phrase"), F.col("entry_count").alias("uses")
-    )
-    fallback = F.when(F.col("wording") != "", OTHER).otherwise(UNEXPLAINED)
+    explained = []
+    while not (phrases := _commonest(rest, min_uses, phrases_per_pass)).isEmpty():
+        assigned = written(rest.join(_assign_reasons(rest, phrases, min_overlap), "wording_id", "left"))
+        explained.append(assigned.where(present("reason")))
+        rest = assigned.where(F.col("reason").isNull()).drop("reason")
+
+    unexplained = rest.withColumn("reason", F.when(F.col("wording") != "", OTHER).otherwise(UNEXPLAINED))
     return (
-        wordings.join(_assign_reasons(described, phrases, min_overlap), "wording_id", "left")
-        .groupBy("phrase_id", fallback.alias("fallback"))
+        stacked([*explained, unexplained])
+        .groupBy("reason")
         .agg(
             F.count("*").alias("wording_count"),
             F.sum("entry_count").alias("entry_count"),
             total_or_zero("credited").alias("credited"),
             total_or_zero("debited").alias("debited"),
         )
-        .join(phrases, "phrase_id", "left")
-        .select(
-            F.coalesce("phrase", "fallback").alias("reason"),
-            "wording_count",
-            "entry_count",
-            "credited",
-            "debited",
-            (F.col("credited") - F.col("debited")).cast(MONEY).alias("total_amount"),
-        )
+        .withColumn("total_amount", (F.col("credited") - F.col("debited")).cast(MONEY))
     )
 
 
@@ -73,24 +72,42 @@ def _wording(description: Column) -> Column:
     return F.trim(F.regexp_replace(F.regexp_replace(plain, _CITATION, " "), r"\P{L}+", " "))
 
 
+def _commonest(wordings: DataFrame, min_uses: int, phrase_count: int) -> DataFrame:
+    """The phrases for one pass."""
+    order = [F.desc("uses"), F.length("phrase"), "phrase_id"]
+    phrases = wordings.selectExpr("wording_id AS phrase_id", "wording AS phrase", "entry_count AS uses")
+    phrases = phrases.where((F.col("phrase") != "") & (F.col("uses") >= min_uses)).orderBy(*order).limit(phrase_count)
+    chars_before = F.sum(F.length("phrase")).over(Window.orderBy(*order)) - F.length("phrase")
+    fitting = phrases.withColumn("fits", chars_before < _CHARS_PER_PASS).where("fits").drop("fits")
+    return written(fitting.withColumn("phrase_trigrams", _trigrams("phrase")))
+
+
 def _assign_reasons(wordings: DataFrame, phrases: DataFrame, min_overlap: float) -> DataFrame:
-    """The ``phrase_id`` of each wording's reason. What is broadcast is a few numbers for each common phrase."""
-    sizes = phrases.select("phrase_id", "uses", F.size(_trigrams("phrase")).alias("size"))
-    mentions = checkpointed(
-        wordings.select("wording_id", F.explode(_trigrams("wording")).alias("trigram"))
-        .join(phrases.select("phrase_id", F.explode(_trigrams("phrase")).alias("trigram")), "trigram")
-        .groupBy("wording_id", "phrase_id")
-        .count()
-        .join(F.broadcast(sizes), "phrase_id")
-        .withColumn("overlap", F.col("count") / F.col("size"))
+    """The ``reason`` of each ``wording_id`` that has one among the phrases."""
+    spelt = wordings.select("wording_id", F.explode(F.array(_trigrams("wording"))).alias("trigrams"))
+    spelt = spelt.withColumn("trigram", F.explode("trigrams"))
+    size, shared = F.size("phrase_trigrams"), F.size(F.array_intersect("trigrams", "phrase_trigrams"))
+
+    # Whoever has most of a phrase's trigrams has one of its rarest, so no wording is tried for sharing a frequent one.
+    listed = phrases.select("phrase_id", size.alias("size"), F.explode("phrase_trigrams").alias("trigram"))
+    rarity = F.row_number().over(Window.partitionBy("phrase_id").orderBy("count", "trigram"))
+    ranked = spelt.groupBy("trigram").count().join(F.broadcast(listed), "trigram").withColumn("rarity", rarity)
+    telltales = ranked.where(F.col("rarity") <= F.ceil(F.col("size") * (1 - min_overlap)) + 1).select("trigram", "phrase_id")
+    mentions = written(
+        spelt.join(F.broadcast(telltales), "trigram")
+        .join(F.broadcast(phrases), "phrase_id")
+        .select("wording_id", "phrase_id", "uses", size.alias("size"), (shared / size).alias("overlap"))
         .where(F.col("overlap") >= min_overlap)
+        .distinct()
     )
-    commonest = F.max_by("phrase_id", F.struct("uses", -F.col("size"), "phrase_id")).alias("phrase_id")
+
+    commonest = F.min_by("phrase_id", F.struct(-F.col("uses"), "size", "phrase_id")).alias("phrase_id")
     reasons = mentions.groupBy("wording_id").agg(commonest).where(F.col("wording_id") == F.col("phrase_id"))
     # A long phrase with a typo beats a short word that is there whole; one that barely passes does not.
-    evidence = F.col("count") * F.col("overlap") ** 2
+    evidence = F.col("size") * F.col("overlap") ** 3
     best = F.max_by("phrase_id", F.struct(evidence, "uses", "phrase_id")).alias("phrase_id")
-    return mentions.join(F.broadcast(reasons), "phrase_id", "left_semi").groupBy("wording_id").agg(best)
+    chosen = mentions.join(F.broadcast(reasons), "phrase_id", "left_semi").groupBy("wording_id").agg(best)
+    return chosen.join(F.broadcast(phrases), "phrase_id").select("wording_id", F.col("phrase").alias("reason"))
 
 
 def _trigrams(text: str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.clock import Clock
 from tillbook.jobs.refresh import refresh_bank_board
+from tillbook.models import forecasts
 from tillbook.operators import bank
 from tillbook.plans.defaults import PINNED_CLOCK, reports_in
 from tillbook.sources.readers import Source, as_source, read_table, read_tables
@@ -47,6 +48,11 @@ def bank_coverage(spark: SparkSession, source: Source | str) -> DataFrame:
     return bank.bank_coverage(*read_tables(spark, source, "merchant_snapshots", "bank_balances"))
 
 
+def bank_runway(spark: SparkSession, source: Source | str, *, clock: Clock = PINNED_CLOCK) -> DataFrame:
+    """How long each provider's account will cover its withdrawals, and what it needs to last 30 days."""
+    return forecasts.bank_runway(*read_tables(spark, source, "bank_balances", "payments"), clock)
+
+
 def withdrawal_bank_cover(spark: SparkSession, source: Source | str) -> DataFrame:
     """Whether each withdrawal was covered by its bank's last known balance."""
     return bank.withdrawal_bank_cover(*read_tables(spark, source, "payments", "bank_balances"))
