@@ -11,11 +11,11 @@ from tillbook.clock import LOCAL_ZONE
 from tillbook.functions.codes import CODES, Codes
 from tillbook.functions.numbers import FINE_MONEY, MONEY, or_zero, total, total_or_zero
 from tillbook.functions.text import plain_decimal
-from tillbook.functions.times import local_day
-from tillbook.operators.keyed import present, stacked, with_names
-from tillbook.operators.ordered import Slices, previous, running_sum, scan
-from tillbook.session import checkpointed
-from tillbook.sources.schemas import BALANCE
+from tillbook.functions.times import SECOND, local_day, micros_between
+from tillbook.operators.keyed import join_salted, present, stacked, with_names
+from tillbook.operators.ordered import Slices, last_known, previous, running_sum, scan
+from tillbook.session import checkpointed, written
+from tillbook.sources.schemas import AMOUNT, BALANCE
 
 _BOOKING_ORDER = ["booked_at", "source", "entry_id"]
 
@@ -64,6 +64,42 @@ def merchant_statement(payments: DataFrame, adjustments: DataFrame, *, codes: Co
     return statement.select(*entries.columns, F.col("running_net").cast(MONEY))
 
 
+def merchant_fund_tracing(payments: DataFrame, adjustments: DataFrame, *, codes: Codes = CODES) -> DataFrame:
+    """Which credit paid for how much of which debit, oldest money first, and how long that money was held.
+
+    A merchant's credits are laid end to end on an axis of money, and so are its debits. A credit and a debit share what
+    they overlap there, and what sticks out beyond the other side's end gets a row with that side null. An overlap starts
+    where one of its two entries does, so a look back from each start finds them all without a range join.
+    """
+    amount, is_debit = F.abs("signed_amount"), F.col("is_debit")
+    entries = account_entries(payments, adjustments, codes=codes).drop("method").where(amount > 0)
+    entries = entries.withColumn("is_debit", F.col("signed_amount") < 0)
+    laid_out = scan(entries, ["merchant_id", "is_debit"], _BOOKING_ORDER, end=running_sum(amount))
+    entry = F.struct("source", "entry_id", "booked_at", "end").alias("entry")
+    spans = written(laid_out.select("merchant_id", "is_debit", (F.col("end") - amount).alias("start"), entry))
+
+    sides = {"credit": F.when(~is_debit, F.col("entry")), "debit": F.when(is_debit, F.col("entry"))}
+    met = scan(spans, ["merchant_id"], ["start", "is_debit"], **{name: last_known(side) for name, side in sides.items()})
+    overlaps = met.where(present(*sides)).withColumn("amount", F.least("credit.end", "debit.end") - F.col("start"))
+
+    matched = F.least(*(or_zero(F.max(side["end"])) for side in sides.values())).alias("matched")
+    rests = join_salted(spans, spans.groupBy("merchant_id").agg(matched), ["merchant_id"])
+    rests = rests.withColumns(sides | {"amount": F.col("entry.end") - F.greatest("start", "matched")})
+    return (
+        stacked(rows.select("merchant_id", *sides, "amount") for rows in (overlaps, rests))
+        .where(F.col("amount") > 0)
+        .select(
+            "merchant_id",
+            F.col("credit.source").alias("credit_source"),
+            F.col("credit.entry_id").alias("credit_id"),
+            F.col("debit.source").alias("debit_source"),
+            F.col("debit.entry_id").alias("debit_id"),
+            F.col("amount").cast(AMOUNT),
+            (micros_between("credit.booked_at", "debit.booked_at") / SECOND).alias("held_seconds"),
+        )
+    )
+
+
 def merchant_closing_balances(
     payments: DataFrame, adjustments: DataFrame, merchants: DataFrame, *, zone: str = LOCAL_ZONE, codes: Codes = CODES
 ) -> DataFrame:

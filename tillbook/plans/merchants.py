@@ -37,6 +37,11 @@ def merchant_statement(spark: SparkSession, source: Source | str) -> DataFrame:
     return statements.merchant_statement(*read_tables(spark, source, "payments", "adjustments"))
 
 
+def merchant_fund_tracing(spark: SparkSession, source: Source | str) -> DataFrame:
+    """The incoming money that paid for each withdrawal, fee and debit, and what is still held or owed."""
+    return statements.merchant_fund_tracing(*read_tables(spark, source, "payments", "adjustments"))
+
+
 def merchant_closing_balances(spark: SparkSession, source: Source | str) -> DataFrame:
     """Each merchant's flows and closing balance on every day with an entry."""
     return statements.merchant_closing_balances(*read_tables(spark, source, "payments", "adjustments", "merchants"))
