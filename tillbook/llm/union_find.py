@@ -2,7 +2,8 @@
 
 Every task runs union-find on the links that it holds. A node that several tasks have seen then has several roots, and
 the links between those roots are a smaller graph with the same components, which is solved in the same way. Roots are
-chosen by a hash that changes with each level, so no numbering of the nodes can make the graph shrink slowly.
+chosen by a hash that changes with each level, so no numbering of the nodes can make the graph shrink slowly. Each
+level gets only as many tasks as its links need, because a task that holds more of them contracts more.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ def find_roots(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
         link_count = links.count()
         if not link_count:
             break
-        links = links.repartition(math.ceil(link_count / links_per_task), "node", "other")
+        links = links.repartition(math.ceil(link_count / links_per_task))
 
     roots = levels.pop()
     while levels:
