@@ -57,7 +57,9 @@ def test_bands_find_nearly_all_pairs_at_the_threshold_and_no_strangers():
 def test_spanning_links_are_true_and_connect_what_all_pairs_would():
     chance = random.Random(1)
     originals = [prose(chance, words) for words in (3, 12, 30, 60)]
-    lines = sorted({edited(chance, line, chance.randint(0, 5)) for line in originals for _ in range(40)} | {"a", "ab", "😀"})
+    lines = sorted(
+        {edited(chance, line, chance.randint(0, 5)) for line in originals for _ in range(40)} | {"a", "ab", "😀"}
+    )
     links = {frozenset((lines[this], lines[that])) for this, that in LineSimilarity().spanning_links(lines)}
     wanted = components(lines, alike)
     assert all(alike(*link) for link in links) and len(links) == len(lines) - len(set(wanted.values()))
@@ -75,7 +77,11 @@ def test_one_line_of_each_component_stays_whether_or_not_buckets_are_divided(spa
     common, footer, chain = prose(chance, 50), "all rights reserved", [prose(chance, 40)]
     for _ in range(25):
         chain.append(edited(chance, chain[-1], 1))
-    lines = [*chain, *(edited(chance, common, chance.randint(1, 7)) for _ in range(120)), *(prose(chance, 9) for _ in range(100))]
+    lines = [
+        *chain,
+        *(edited(chance, common, chance.randint(1, 7)) for _ in range(120)),
+        *(prose(chance, 9) for _ in range(100)),
+    ]
     chance.shuffle(lines)
     rows = [(n, "\n".join([*lines[n::60], "", footer, " ", footer])) for n in range(60)]
     rows += [*ODD_ROWS, (70, footer), (71, "same\n" * 30_000), (72, prose(chance, 20_000))]
@@ -90,5 +96,5 @@ def test_one_line_of_each_component_stays_whether_or_not_buckets_are_divided(spa
 def test_the_report_names_the_dropped_lines(spark, tmp_path):
     line = prose(random.Random(3), 40)
     rows = [(2, f"own\n{line}!\nshared\nown"), (1, f"shared\n{line}"), (3, None), (4, "")]
-    wanted = [(1, 2, [], rows[1][1]), (2, 4, [1, 2, 3], "own"), (3, 0, [], None), (4, 1, [], "")]
+    wanted = [(1, [], rows[1][1]), (2, [1, 2, 3], "own"), (3, [], None), (4, [], "")]
     assert_rows(deduplicated_lines(spark, folder_with(tmp_path, rows)), wanted)

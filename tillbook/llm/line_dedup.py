@@ -7,6 +7,7 @@ first occurrence of any line of a component is the one that stays. Lines are tol
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.documents import columns_with_text, content_hash, precedence, same_document
 from tillbook.llm.minhash import LineSimilarity
-from tillbook.llm.parcels import cut_by_shard, pack, run_borders, unpack
+from tillbook.llm.parcels import cut_by_shard, hash_order, pack, run_borders, unpack
 from tillbook.llm.tasks import Batches, gathered, map_batches, shard_count, stored
 from tillbook.llm.union_find import LINK_SCHEMA, find_roots
 from tillbook.operators.keyed import join_salted
@@ -26,6 +27,8 @@ _LINES_PER_DISPATCH = 50_000
 _KEYS_PER_SHARD = 1_000_000
 # A line weighs its length, but at least this, so that a block is bounded in lines as well as in characters.
 _LEAST_WEIGHT = 250
+# The 64-bit words of the sieve for candidate lines, and so the most rows that are ever broadcast.
+_SIEVE_WORDS = 1 << 20
 
 
 def drop_repeated_lines(
@@ -45,11 +48,10 @@ def drop_repeated_lines(
 def deduplicated_texts(
     docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), block_chars: int = 500_000
 ) -> DataFrame:
-    """:func:`drop_repeated_lines` as a report: ``doc_id``, ``n_lines``, ``dropped_lines`` from 0, and the new ``text``."""
+    """:func:`drop_repeated_lines` as a report: ``doc_id``, the ``dropped_lines`` from 0, and the new ``text``."""
     drops = _lines_to_drop(docs, similarity, block_chars)
     return docs.join(drops, same_document(docs, drops), "left").select(
         docs["doc_id"],
-        F.coalesce(F.array_size(F.split(docs["text"], "\n")), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(drops["places"], F.array()).alias("dropped_lines"),
         F.coalesce(_without_lines(docs["text"], drops["places"]), docs["text"]).alias("text"),
     )
@@ -57,15 +59,14 @@ def deduplicated_texts(
 
 def _lines_to_drop(docs: DataFrame, similarity: LineSimilarity, block_chars: int) -> DataFrame:
     """For each document that loses lines, their rising ``places``."""
-    lines = docs.select("doc_id", content_hash(docs), F.split("text", "\n").alias("lines"))
+    # Without the first generator, Spark would hash the whole text again for each of its lines.
+    lines = docs.select("doc_id", F.inline(F.array(F.struct(content_hash(docs), F.split("text", "\n").alias("lines")))))
     lines = lines.select("doc_id", "content_hash", F.posexplode("lines").alias("place", "text"))
-    lines = lines.where(F.btrim("text", F.lit(" \t\x0b\x0c\r")) != "").withColumn("line", F.xxhash64("text"))
+    lines = lines.where((F.col("text") >= "!") | F.col("text").rlike(r"\S")).withColumn("line", F.xxhash64("text"))
     occurrences = stored(lines.select("line", precedence("place").alias("position")))
 
     members = stored(_buckets(lines.select("line", "text"), occurrences.count(), similarity))
-    candidates = stored(members.select("line").distinct())
-    texts = stored(lines.select("line", "text").dropDuplicates(["line"]).join(candidates, "line", "left_semi"))
-    roots = _components(members, texts, similarity, block_chars)
+    roots = _components(members, stored(_texts_of(members, lines)), similarity, block_chars)
 
     grouped = join_salted(occurrences, roots, ["line"], "left")
     grouped = stored(grouped.select(F.coalesce("root", "line").alias("root"), "position"))
@@ -101,7 +102,7 @@ def _dispatch_keys(batches: Batches, similarity: LineSimilarity, shards: int) ->
     for some in gathered(_signed(batches, similarity), lambda signed: len(signed[0]), _LINES_PER_DISPATCH):
         lines, first_seen = np.unique(np.concatenate([lines for lines, _ in some]), return_index=True)
         keys = np.concatenate([keys for _, keys in some])[first_seen].ravel()
-        by_key = np.argsort(keys)
+        by_key = hash_order(keys)
         keys, lines = keys[by_key], lines[by_key // similarity.bands]
         borders = run_borders(keys)
         sizes = np.diff(borders)
@@ -112,7 +113,7 @@ def _dispatch_keys(batches: Batches, similarity: LineSimilarity, shards: int) ->
             yield _parcels(keys[crowded], lines[crowded], own_shard, [0, crowded.sum()])
 
 
-def _signed(batches: Batches, similarity: LineSimilarity):
+def _signed(batches: Batches, similarity: LineSimilarity) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in batches:
         distinct = dict(zip(batch["line"].to_numpy().tolist(), batch["text"].to_numpy(zero_copy_only=False)))
         for some in gathered(distinct.items(), lambda line: len(line[1]), _CHARS_AT_ONCE):
@@ -126,19 +127,31 @@ def _parcels(keys: np.ndarray, lines: np.ndarray, shards: np.ndarray, borders: n
 
 def _shared_keys(parcels: pa.Table) -> pa.Table:
     keys, lines = unpack(parcels["keys"], np.int64), unpack(parcels["lines"], np.int64)
-    by_key = np.argsort(keys)
+    by_key = hash_order(keys.view(np.uint64))
     keys, lines = keys[by_key], lines[by_key]
-    shared = np.isin(keys, keys[1:][(keys[1:] == keys[:-1]) & (lines[1:] != lines[:-1])])
+    borders, meetings = run_borders(keys), np.flatnonzero((keys[1:] == keys[:-1]) & (lines[1:] != lines[:-1]))
+    is_bucket = np.bincount(np.searchsorted(borders, meetings, "right") - 1, minlength=len(borders) - 1) > 0
+    shared = np.repeat(is_bucket, np.diff(borders))
     return pa.table({"bucket": keys[shared], "line": lines[shared]})
 
 
+def _texts_of(members: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``text`` of every ``line`` of the buckets. A bit sieve of fixed size keeps most others out of the shuffle."""
+    word = F.pmod(F.shiftright("line", 6), F.lit(_SIEVE_WORDS)).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("line", F.lit(64)).cast("int"))
+    sieve = F.broadcast(members.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+    passing = lines.select("line", "text", word).join(sieve, "word").where(F.col("bits").bitwiseAND(bit) != 0)
+    return passing.select("line", "text").distinct()
+
+
 def _components(members: DataFrame, texts: DataFrame, similarity: LineSimilarity, block_chars: int) -> DataFrame:
     """The ``root`` of every ``line`` that is like another line of one of its buckets."""
     weights = texts.select("line", F.greatest(F.length("text"), F.lit(_LEAST_WEIGHT)).alias("weight"))
     members = stored(members.join(weights, "line"))
     # Close lines meet in most bands, so many buckets have the very same lines. One of them will do.
-    buckets = members.groupBy("bucket").agg(F.bit_xor("line").alias("cast"), _blocks("weight", block_chars).alias("blocks"))
-    buckets = buckets.groupBy("cast", "blocks").agg(F.min("bucket").alias("bucket")).drop("cast")
+    blocks = F.ceil(F.sum("weight") / block_chars).alias("blocks")
+    buckets = members.groupBy("bucket").agg(F.bit_xor("line").alias("line_set"), blocks)
+    buckets = buckets.groupBy("line_set", "blocks").agg(F.min("bucket").alias("bucket")).drop("line_set")
     members = stored(join_salted(members, buckets, ["bucket"]))
     lot = F.xxhash64("bucket", "line")
     links = _verified_links(members.select("bucket", F.pmod(lot, "blocks").alias("tile"), "line"), texts, similarity)
@@ -170,12 +183,9 @@ def _tiles_across_blocks(members: DataFrame, roots: DataFrame, block_chars: int)
     block = F.when(in_core, outer + F.pmod(lot, "core_blocks")).otherwise(F.pmod(lot, outer))
     partner_count = F.when(in_core, outer).otherwise(outer + F.col("core_blocks"))
     partner = F.explode(F.sequence(F.lit(0), partner_count - 1))
-    meetings = members.select("bucket", "line", block.alias("block"), partner.alias("partner")).where("block != partner")
-    return meetings.select("bucket", F.sort_array(F.array("block", "partner")).alias("tile"), "line")
-
-
-def _blocks(weight: str, block_chars: int) -> Column:
-    return F.ceil(F.sum(weight) / block_chars)
+    meetings = members.select("bucket", "line", block.alias("block"), partner.alias("partner"))
+    tile = F.sort_array(F.array("block", "partner")).alias("tile")
+    return meetings.where("block != partner").select("bucket", tile, "line")
 
 
 def _verified_links(tiles: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -186,5 +196,6 @@ def _verified_links(tiles: DataFrame, texts: DataFrame, similarity: LineSimilari
                 links += [(lines[this], lines[that]) for this, that in similarity.spanning_links(tile_texts)]
             yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "other"])
 
-    filled = tiles.join(texts, "line").groupBy("bucket", "tile").agg(F.collect_list(F.struct("line", "text")).alias("of"))
-    return map_batches(filled.select("of.line", "of.text"), verify, LINK_SCHEMA)
+    contents = F.collect_list(F.struct("line", "text")).alias("contents")
+    filled = tiles.join(texts, "line").groupBy("bucket", "tile").agg(contents)
+    return map_batches(filled.select("contents.line", "contents.text"), verify, LINK_SCHEMA)

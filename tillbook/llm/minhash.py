@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
@@ -11,6 +12,7 @@ from tillbook.llm.parcels import mixed, run_borders
 
 # 2 ** 64 over the golden ratio: an odd multiplier that spreads its input over all bits.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_EMPTY = np.uint64(2**64 - 1)
 
 
 @dataclass(frozen=True)
@@ -26,7 +28,7 @@ class LineSimilarity:
     rows: int = 6
 
     def recall(self, similarity: float) -> float:
-        """The chance that two lines so similar are compared: by default 99.8% at 0.8, and 99.99% at 0.85."""
+        """About how often two lines so similar are compared: by default 99.8% at 0.8, and 99.99% at 0.85."""
         return 1 - (1 - similarity**self.rows) ** self.bands
 
     def shingles(self, lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -35,28 +37,45 @@ class LineSimilarity:
         padded = [line.ljust(width, "\n") for line in lines]
         ends = np.cumsum([len(line) for line in padded])
         characters = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4").astype(np.uint64)
-        count = len(characters) - width + 1
-        hashes = characters[:count] * _SPREAD
-        for place in range(1, width):
-            hashes += characters[place : place + count]
-            hashes *= _SPREAD
+        hashes, covered = characters * _SPREAD, 1
+        while step := min(covered, width - covered):
+            left = hashes[:-step] >> np.uint64(32)
+            left ^= hashes[:-step]
+            left *= _SPREAD
+            left += hashes[step:]
+            hashes, covered = left, covered + step
         within_line = np.ones(len(characters), bool)
         within_line[ends[:, None] - np.arange(1, width)] = False
-        return hashes[within_line[:count]], np.concatenate([[0], ends - (width - 1) * np.arange(1, len(ends) + 1)])
+        borders = np.concatenate([[0], ends - (width - 1) * np.arange(1, len(ends) + 1)])
+        return hashes[within_line[: len(hashes)]], borders
+
+    def signatures(self, lines: list[str]) -> np.ndarray:
+        """For each line, its MinHash values by one-permutation hashing with densification (Shrivastava, ICML 2017).
+
+        A hash deals the shingles into as many bins as there are values, and each bin keeps its smallest. An empty bin
+        borrows from the first that is not, in a random order of its own. That takes one pass instead of one per value.
+        """
+        shingles, borders = self.shingles(lines)
+        size = self.bands * self.rows
+        shingles *= _SPREAD
+        cells = ((shingles >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).view(np.int64)
+        cells += np.repeat(np.arange(len(lines)) * size, np.diff(borders))
+        smallest = np.full(len(lines) * size, _EMPTY)
+        np.minimum.at(smallest, cells, shingles)
+
+        filled = (smallest != _EMPTY).reshape(-1, size)
+        empty = np.flatnonzero(~filled)
+        lenders, weights = _lending_order(size)
+        # The weights fall fourfold along a bin's order, so the exponent of their sum tells the first filled lender.
+        turns = -np.frexp((filled @ weights).ravel()[empty])[1] // 2
+        bins = empty % size
+        smallest[empty] = smallest[empty - bins + lenders[bins, turns]]
+        return smallest.reshape(-1, size)
 
     def band_keys(self, lines: list[str]) -> np.ndarray:
         """For each line, a 64-bit key per band. Keys of different bands are unrelated."""
-        shingles, borders = self.shingles(lines)
-        # Multiplying by an odd number permutes the odd 32-bit values, and the top bits, which decide, depend on all.
-        values = mixed(shingles).astype(np.uint32) | np.uint32(1)
-        multipliers = mixed(np.arange(1, self.bands * self.rows + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
-        signatures, permuted = np.empty((len(multipliers), len(lines)), np.uint32), np.empty_like(values)
-        for multiplier, smallest in zip(multipliers, signatures):
-            np.minimum.reduceat(np.multiply(values, multiplier, out=permuted), borders[:-1], out=smallest)
-        keys = mixed(np.arange(1, self.bands + 1, dtype=np.uint64))[:, None]
-        for row in signatures.reshape(self.rows, self.bands, -1):
-            keys = mixed(keys + row)
-        return keys.T
+        multipliers = mixed(np.arange(1, self.bands * self.rows + 1, dtype=np.uint64)) | np.uint64(1)
+        return mixed((self.signatures(lines) * multipliers).reshape(-1, self.rows, self.bands).sum(axis=1))
 
     def spanning_links(self, lines: list[str]) -> Iterator[tuple[int, int]]:
         """Pairs of alike lines, by place, that connect the same lines as all such pairs would.
@@ -89,6 +108,15 @@ class LineSimilarity:
                 waiting_numbers, waiting_owners = waiting_numbers[still], waiting_owners[still]
 
 
+@cache
+def _lending_order(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each bin's lenders in turn; and by lender and bin, a weight of one half over 4 to the power of that turn."""
+    if size > 500:
+        raise ValueError("bands times rows must not exceed 500")
+    lenders = np.argsort(mixed(np.arange(1, size * size + 1, dtype=np.uint64)).reshape(size, size))
+    return lenders, np.ascontiguousarray(0.5 / 4.0 ** np.argsort(lenders).T)
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
     return ordered[run_borders(ordered)[:-1]]
