@@ -21,6 +21,8 @@ Batches = Iterable[pa.RecordBatch]
 _Item = TypeVar("_Item")
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# By default the C allocator hands freed arrays back to the system, and every batch pays for their pages again.
+_WORKER_ENVIRONMENT = {"MALLOC_MMAP_THRESHOLD_": str(32 << 20), "MALLOC_TRIM_THRESHOLD_": str(256 << 20)}
 
 # Rows here can be megabytes long, so the writer has to look at the size of a row group from its first row on.
 _PARQUET_OPTIONS = {
@@ -37,6 +39,8 @@ def prepare(spark: SparkSession) -> None:
     A Python step needs many times its batch in working memory, so the batch size is what bounds a worker.
     """
     _ship_package(spark)
+    for name, value in _WORKER_ENVIRONMENT.items():
+        spark.sparkContext.environment.setdefault(name, value)
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, "2m")
 
