@@ -61,7 +61,9 @@ def documents_table(rows: Iterable[tuple]) -> pa.Table:
 
 def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:
     """The rows as a frame that also has many columns with awkward names."""
-    extras = {name: F.lit(name) for name in [*CLASHING_NAMES, "with.dot"]} | {"tags": F.create_map(F.lit("a"), F.lit(1))}
+    extras = {
+        name: F.lit(name) for name in [*CLASHING_NAMES, "with.dot"]
+    } | {"tags": F.create_map(F.lit("a"), F.lit(1))}
     return spark.createDataFrame(documents_table(rows)).repartition(partitions).withColumns(extras)
 
 

@@ -17,7 +17,9 @@ BRIEF = Training(max_documents=60, steps=100)
 @pytest.fixture(scope="module")
 def labelled():
     chance = random.Random(0)
-    return [(n, prose(chance, 60, lang), lang) for n, lang in enumerate(["north"] * 500 + ["south"] * 50 + ["east"] * 5)]
+    return [
+        (n, prose(chance, 60, lang), lang) for n, lang in enumerate(["north"] * 500 + ["south"] * 50 + ["east"] * 5)
+    ]
 
 
 def test_gradients_agree_with_finite_differences():
@@ -49,7 +51,11 @@ def test_rare_languages_whole_texts_and_odd_rows(spark, labelled):
     network = train_language_network(documents(spark, [*labelled, *ODD_ROWS, (1, "123", "digits")]), BRIEF)
     assert network.languages == sorted(SYLLABLES)
     chance = random.Random(1)
-    asked = [(1, prose(chance, 8, "east")), (2, prose(chance, 2000, "north") + prose(chance, 100_000, "south")), (3, "12 + 😀")]
+    asked = [
+        (1, prose(chance, 8, "east")),
+        (2, prose(chance, 2000, "north") + prose(chance, 100_000, "south")),
+        (3, "12 + 😀"),
+    ]
     found = identify_languages(documents(spark, [*asked, *ODD_ROWS]), network).collect()
     by_id = {row.doc_id: row for row in found}
     assert len(found) == len(asked) + len(ODD_ROWS)
@@ -58,7 +64,9 @@ def test_rare_languages_whole_texts_and_odd_rows(spark, labelled):
 
 
 def test_the_network_does_not_depend_on_order_or_partitioning(spark, labelled):
-    first, second = (train_language_network(documents(spark, *layout), BRIEF) for layout in ((labelled, 2), (labelled[::-1], 7)))
+    first, second = (
+        train_language_network(documents(spark, *layout), BRIEF) for layout in ((labelled, 2), (labelled[::-1], 7))
+    )
     assert (first.output == second.output).all()
 
 

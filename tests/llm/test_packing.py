@@ -25,7 +25,9 @@ def fewest_sequences(lengths, capacity):
     def fewest(placed, rooms):
         if placed == len(lengths):
             return len(rooms)
-        choices = [(*rooms[:at], room - lengths[placed], *rooms[at + 1 :]) for at, room in enumerate((*rooms, capacity))]
+        choices = [
+            (*rooms[:at], room - lengths[placed], *rooms[at + 1 :]) for at, room in enumerate((*rooms, capacity))
+        ]
         return min(fewest(placed + 1, tuple(sorted(choice))) for choice in choices if min(choice) >= 0)
 
     return fewest(0, ())
@@ -83,7 +85,13 @@ def test_the_plan_for_billions_of_pieces_is_small_and_wastes_almost_nothing():
 
 
 def test_pieces_are_the_librarys_ids_and_lie_in_few_gapless_sequences(spark, tmp_path):
-    rows = [*sample_rows(), *ODD_ROWS, (8000, prose(random.Random(0), 30_000)), (8001, "a " * 2047), (8002, "a " * 2048)]
+    rows = [
+        *sample_rows(),
+        *ODD_ROWS,
+        (8000, prose(random.Random(0), 30_000)),
+        (8001, "a " * 2047),
+        (8002, "a " * 2048),
+    ]
     library, wanted = Tokenizer.from_file(str(tokenizer_path(WORD_TOKENIZER))), []
     for doc_id, text, *_ in rows:
         ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
@@ -96,7 +104,9 @@ def test_pieces_are_the_librarys_ids_and_lie_in_few_gapless_sequences(spark, tmp
 
 
 def test_one_dominant_length_other_columns_and_any_partitioning(spark):
-    pieces = documents(spark, [(n, "x" * (7 if n % 2 else 1 + n % 20)) for n in range(3000)]).withColumnRenamed("n_chars", "length")
+    pieces = documents(
+        spark, [(n, "x" * (7 if n % 2 else 1 + n % 20)) for n in range(3000)]
+    ).withColumnRenamed("n_chars", "length")
     first, second = (pack(pieces.repartition(count), 20).toArrow() for count in (2, 5))
     assert first.schema.names == [*pieces.columns, "sequence_id", "offset"] and len(first) == 3000
     assert_gapless(rows_of(first.select(["sequence_id", "offset", "length"])), 20)

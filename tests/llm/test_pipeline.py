@@ -48,7 +48,9 @@ def outputs(spark, rows):
 
 def test_each_stage_makes_its_own_decision_and_leaves_clean_documents_alone(outputs):
     assert all(frame.dtypes == outputs[0].dtypes for frame in outputs[:-1])
-    raw, sound, unrepeated, distinct, redacted = (dict(frame.select("doc_id", "text").collect()) for frame in outputs[:-1])
+    raw, sound, unrepeated, distinct, redacted = (
+        dict(frame.select("doc_id", "text").collect()) for frame in outputs[:-1]
+    )
     assert all(redacted[doc_id] == raw[doc_id] for doc_id in range(40))
     assert sound.keys() & {100, 101, 102, 103, 104, 9001, 9004} == {101, 102, 103, 104}
     assert (unrepeated[101], unrepeated[102], unrepeated.get(104)) == (raw[101].splitlines()[0], raw[102], None)
@@ -57,7 +59,9 @@ def test_each_stage_makes_its_own_decision_and_leaves_clean_documents_alone(outp
     assert {row.doc_id for row in outputs[-1].collect()} == redacted.keys()
 
 
-def test_the_result_is_the_same_if_executors_lose_their_data_before_every_step(spark, rows, outputs, tmp_path, monkeypatch):
+def test_the_result_is_the_same_if_executors_lose_their_data_before_every_step(
+    spark, rows, outputs, tmp_path, monkeypatch
+):
     scratch_path = tasks.scratch_path
 
     def after_a_loss(*arguments):

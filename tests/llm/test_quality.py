@@ -37,7 +37,9 @@ def plain_kneser_ney(texts, order):
     discounts, followers = {}, defaultdict(list)
     for length, table in counts.items():
         n = Counter(table.values())
-        estimates = [k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3) if n[1] * n[2] * n[3] * n[4]]
+        estimates = [
+            k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3) if n[1] * n[2] * n[3] * n[4]
+        ]
         discounts[length] = [0, *(estimates if estimates and min(estimates) > 0 else FALLBACK_DISCOUNTS)]
         for gram, count in table.items():
             followers[gram[:-1]].append(count)
@@ -85,7 +87,9 @@ def test_scores_agree_with_the_textbook_model_in_one_part_or_several(spark, orde
     asked = [*known[:5], ("en", "Unseen qzx 日本"), ("fr", ""), ("unknown", "abc")]
     model = fit_kneser_ney(spark.createDataFrame(known, "lang string, text string"), order, entries_per_part)
     assert (model.part_count > 1) == (entries_per_part < 10_000)
-    plain = {lang: plain_kneser_ney([text for own, text in known if own == lang], order) for lang in ("en", "fr", "unknown")}
+    plain = {
+        lang: plain_kneser_ney([text for own, text in known if own == lang], order) for lang in ("en", "fr", "unknown")
+    }
     assert sum(plain["en"](b" th"[1 - order :] + bytes([byte])) for byte in range(256)) == pytest.approx(1)
 
     texts = spark.createDataFrame([(n, *row) for n, row in enumerate(asked)], "n long, lang string, text string")
@@ -96,7 +100,9 @@ def test_scores_agree_with_the_textbook_model_in_one_part_or_several(spark, orde
 
 def test_bands_follow_each_language_and_never_close_up(spark):
     scored = [*(("wide", 10.0**power) for power in (1, 2, 3, 4, 5)), *[("alike", 10.0)] * 5]
-    bands = perplexity_bands(spark.createDataFrame(scored, "lang string, perplexity double"), QualityRules(deviations=1.349))
+    bands = perplexity_bands(
+        spark.createDataFrame(scored, "lang string, perplexity double"), QualityRules(deviations=1.349)
+    )
     assert_rows(bands, [("wide", 10.0, 100_000.0), ("alike", 5.0, 20.0)])
 
 

@@ -27,7 +27,9 @@ def pieces():
 @pytest.fixture(scope="module")
 def every_segmentation(library):
     """All (score, ids) of a normalised text by plain recursion, under Zipf probabilities of the merge ranks."""
-    plain = [n for n in range(len(library)) if not (library.is_byte(n) or library.is_control(n) or library.is_unknown(n))]
+    plain = [
+        n for n in range(len(library)) if not (library.is_byte(n) or library.is_control(n) or library.is_unknown(n))
+    ]
     ranked = sorted(plain, key=lambda number: -library.get_score(number))
     total = sum(1 / rank for rank in range(1, len(ranked) + 1))
     pieces = {library.id_to_piece(n): (-np.log(rank * total), [n]) for rank, n in enumerate(ranked, 1)}
@@ -57,7 +59,12 @@ def test_the_n_best_are_the_best_of_all_segmentations(library, pieces, every_seg
 
 
 def test_whole_documents_round_trip_here_and_in_the_library(spark, library):
-    rows = [*(row[:2] for row in sample_rows()[:60]), *ODD_ROWS[:7], (8000, "ab" * 20_000), (8001, "long text " * 100_000)]
+    rows = [
+        *(row[:2] for row in sample_rows()[:60]),
+        *ODD_ROWS[:7],
+        (8000, "ab" * 20_000),
+        (8001, "long text " * 100_000),
+    ]
     texts = {doc_id: text or "" for doc_id, text in rows}
     model = tokenizer_path(PIECE_MODEL)
     found = decode(encode_n_best(documents(spark, rows), model, n=3), model).toArrow().to_pylist()
@@ -77,6 +84,8 @@ def test_repeated_rows_and_null_ids_are_encoded_like_others(spark):
 def test_decoding_copes_with_ids_that_no_encoder_would_give(spark, library):
     hello, lone_byte = library.encode("hello"), library.piece_to_id("<0xC3>")
     lists = [None, [], [1, *hello, 2], [*hello, lone_byte], [*hello, 99_999]]
-    encoded = spark.createDataFrame([(n, None if ids is None else packed_ids(ids)) for n, ids in enumerate(lists)], "n long, ids binary")
+    encoded = spark.createDataFrame(
+        [(n, None if ids is None else packed_ids(ids)) for n, ids in enumerate(lists)], "n long, ids binary"
+    )
     texts = [row.text for row in decode(encoded, tokenizer_path(PIECE_MODEL)).orderBy("n").collect()]
     assert texts == [None, "", "hello", "hello�", "hello ⁇ "]

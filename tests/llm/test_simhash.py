@@ -44,7 +44,9 @@ def smallest_id(rows, groups, component):
 @pytest.mark.parametrize("distance", [0, 1, 2, 3])
 def test_some_chain_admits_every_difference_within_the_distance_and_none_beyond(distance):
     bits = [1 << bit for bit in range(64)]
-    differences = np.array([sum(some) for count in range(min(distance + 2, 4)) for some in combinations(bits, count)], np.uint64)
+    differences = np.array(
+        [sum(some) for count in range(min(distance + 2, 4)) for some in combinations(bits, count)], np.uint64
+    )
     admitted = np.zeros(len(differences), bool)
     for chain in ring_chains(distance):
         same_key = np.flatnonzero(differences & np.uint64(chain.equal_bits) == 0)
@@ -63,7 +65,9 @@ def test_a_crowded_key_loses_no_link(spark):
 
 
 def test_fingerprints_and_groups_agree_with_all_pairs(spark, tmp_path, rows, groups):
-    wanted = [(row[0], f"{own:016x}", smallest_id(rows, groups, component)) for row, (own, component) in zip(rows, groups)]
+    wanted = [
+        (row[0], f"{own:016x}", smallest_id(rows, groups, component)) for row, (own, component) in zip(rows, groups)
+    ]
     assert max(len(component) for _, component in groups) > 10
     assert_rows(simhash_groups(spark, folder_with(tmp_path, rows)), wanted)
 
@@ -72,4 +76,6 @@ def test_exactly_one_row_of_each_group_stays(spark, rows, groups):
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert_rows(kept.select("doc_id"), [(smallest_id(rows, groups, component),) for component in {own for _, own in groups}])
+    assert_rows(
+        kept.select("doc_id"), [(smallest_id(rows, groups, component),) for component in {own for _, own in groups}]
+    )

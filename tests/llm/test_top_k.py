@@ -23,7 +23,9 @@ def vectors(spark, rows, kind="long"):
 
 def plain_top_k(queries, candidates, k):
     for query_id, query in queries:
-        products = ((sum(a * b for a, b in zip(query, other)), vec_id) for vec_id, other in candidates if vec_id != query_id)
+        products = (
+            (sum(a * b for a, b in zip(query, other)), vec_id) for vec_id, other in candidates if vec_id != query_id
+        )
         best = sorted((-max(min(score, LARGEST), -LARGEST), vec_id) for score, vec_id in products)[:k]
         yield from ((query_id, rank, vec_id, -loss) for rank, (loss, vec_id) in enumerate(best, 1))
 
@@ -32,18 +34,31 @@ def in_duckdb(table):
     return duckdb.connect().register("embeddings", table).sql(NEAREST_EMBEDDINGS_SQL).to_arrow_table()
 
 
-@pytest.mark.parametrize(("count", "query_count", "values_per_task"), [(600, 30, 250), (40_000, 20, 10**6), (300, 300, 10**6)])
+@pytest.mark.parametrize(
+    ("count", "query_count", "values_per_task"), [(600, 30, 250), (40_000, 20, 10**6), (300, 300, 10**6)]
+)
 def test_ties_go_to_the_smaller_id_across_tiles_shards_and_merges(spark, count, query_count, values_per_task):
     chance = random.Random(count)
     rows = [(vec_id, chance.choices(range(-2, 3), k=3)) for vec_id in chance.sample(range(10**6), count)]
     queries = rows[:query_count]
-    found = top_k_inner_products(vectors(spark, queries), vectors(spark, rows), 7, values_per_task=values_per_task, fan_in=3)
+    found = top_k_inner_products(
+        vectors(spark, queries), vectors(spark, rows), 7, values_per_task=values_per_task, fan_in=3
+    )
     assert_rows(found, plain_top_k(queries, rows, 7))
 
 
 @pytest.mark.parametrize("size", [2**29 + 1, 2**62])
 def test_large_integers_are_multiplied_exactly(spark, size):
-    rows = [(1, [size, 1]), (2, [size, 2]), (3, [size, 3]), (4, [-size, 1]), (5, [1, 1]), (6, []), (7, [0, 1, 9]), (7, [0, 1, 9])]
+    rows = [
+        (1, [size, 1]),
+        (2, [size, 2]),
+        (3, [size, 3]),
+        (4, [-size, 1]),
+        (5, [1, 1]),
+        (6, []),
+        (7, [0, 1, 9]),
+        (7, [0, 1, 9]),
+    ]
     assert_rows(top_k_inner_products(vectors(spark, rows), vectors(spark, rows)), plain_top_k(rows[:-1], rows, 10))
 
 

@@ -78,7 +78,8 @@ def fit_kneser_ney(texts: DataFrame, order: int = 4, entries_per_part: int = 2_0
     own_part = F.pmod(F.pmod("lang", F.lit(part_count)) + context.bitwiseAND(255), F.lit(part_count))
     parts = F.when(F.col("order") > 1, F.array(own_part)).otherwise(F.sequence(F.lit(0), F.lit(part_count - 1)))
     dealt = entries.withColumn("part", F.explode(parts)).groupBy("part")
-    return KneserNeyModel(stored(dealt.applyInArrow(_arrays, "part long, hashes binary, weights binary")), part_count, order)
+    arrays = stored(dealt.applyInArrow(_arrays, "part long, hashes binary, weights binary"))
+    return KneserNeyModel(arrays, part_count, order)
 
 
 def _adjusted_counts(longest: DataFrame, order: int) -> DataFrame:
@@ -92,13 +93,14 @@ def _adjusted_counts(longest: DataFrame, order: int) -> DataFrame:
 
 def _weights(counts: DataFrame) -> DataFrame:
     """Each n-gram's discounted share of its context, and the share that each context leaves to the next shorter."""
-    seen = counts.groupBy("lang", "order").agg(F.array(*(F.count_if(F.col("count") == n) for n in range(5))).alias("seen"))
+    counts_of_counts = F.array(*(F.count_if(F.col("count") == count) for count in range(5)))
+    seen = counts.groupBy("lang", "order").agg(counts_of_counts.alias("seen"))
     discounts = seen.select("lang", "order", _discounts(F.col("seen")).alias("discounts"))
     discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
-    grams = counts.join(discounts, ["lang", "order"]).withColumns({"discount": discount, "context": F.shiftright("gram", 8)})
+    grams = counts.join(discounts, ["lang", "order"]).withColumn("discount", discount)
 
     siblings = Window.partitionBy("lang", "order", "context")
-    grams = grams.withColumn("total", F.sum("count").over(siblings))
+    grams = grams.withColumn("context", F.shiftright("gram", 8)).withColumn("total", F.sum("count").over(siblings))
     shares = grams.selectExpr("lang", "order", "false AS is_context", "gram", "(count - discount) / total AS weight")
     leftovers = grams.groupBy("lang", "order", "context").agg((F.sum("discount") / F.sum("count")).alias("weight"))
     return shares.union(leftovers.select("lang", "order", F.lit(True), "context", "weight"))
@@ -116,8 +118,8 @@ def _arrays(entries: pa.Table) -> pa.Table:
     columns = (entries[name].to_numpy().astype(np.uint64) for name in ("lang", "order", "is_context", "gram"))
     hashes = _hashes(*columns)
     by_hash = np.argsort(hashes)
-    weights = entries["weight"].to_numpy().astype(np.float32)[by_hash]
-    return pa.table({"part": entries["part"][:1], "hashes": [hashes[by_hash].tobytes()], "weights": [weights.tobytes()]})
+    hashes, weights = hashes[by_hash], entries["weight"].to_numpy().astype(np.float32)[by_hash]
+    return pa.table({"part": entries["part"][:1], "hashes": [hashes.tobytes()], "weights": [weights.tobytes()]})
 
 
 def _hashes(lang, order, is_context, grams: np.ndarray) -> np.ndarray:

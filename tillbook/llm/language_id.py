@@ -173,7 +173,8 @@ def _descend(
         lengths = random.integers(8, 4 * training.window_bytes, size=(training.batch_size, 1))
         batch = np.where(np.arange(training.window_bytes) < lengths, windows[chosen], _PADDING[0])
         rate = training.learning_rate * (1 - (step - 1) / training.steps) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-        for parameter, gradient, mean, square in zip(parameters, network.gradients(batch, labels[chosen]), means, squares):
+        gradients = network.gradients(batch, labels[chosen])
+        for parameter, gradient, mean, square in zip(parameters, gradients, means, squares):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
             parameter -= rate * mean / (np.sqrt(square) + 1e-8)

@@ -55,7 +55,8 @@ class PieceModel:
         best_ids, borders = _end_to_end(lattice.best_ids.take(numbers))
         for first, end in zip(text_borders, text_borders[1:]):
             own = numbers[first:end]
-            opened = np.arange(len(own)) if len(own) < n else np.sort(np.argpartition(lattice.margins[own], n - 1)[: n - 1])
+            closest = np.arange(len(own)) if len(own) < n else np.argpartition(lattice.margins[own], n - 1)
+            opened = np.sort(closest[: n - 1])
             settled_score = float(lattice.best_scores[own].sum() - lattice.best_scores[own[opened]].sum())
             gaps = zip([first, *first + opened + 1], [*first + opened, end])
             *settled, rest = (best_ids[borders[start] : borders[stop]] for start, stop in gaps)
@@ -69,7 +70,9 @@ class PieceModel:
         return str(spelt.buffers()[2], "utf-8", "replace").removeprefix(self._added_prefix)
 
     def ids_of_unknown(self, char: str) -> bytes:
-        return packed_ids([self._byte_ids[byte] for byte in char.encode()] if self._byte_ids else [self._library.unk_id()])
+        if not self._byte_ids:
+            return packed_ids([self._library.unk_id()])
+        return packed_ids([self._byte_ids[byte] for byte in char.encode()])
 
     def _words(self, texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The normalised texts' words, each with the spaces before it, and the borders between the texts."""
@@ -99,7 +102,8 @@ class _Lattice:
         unknown, numbers = np.unique(characters[is_unknown], return_inverse=True)
         self._edges[0, is_unknown] = len(model.scores) + numbers
         self._scores = np.append(model.scores, [model.scores[1:].min() - _UNKNOWN_PENALTY] * len(unknown))
-        ids = pa.concat_arrays([model.ids, pa.array([model.ids_of_unknown(chr(code)) for code in unknown], pa.binary())])
+        unknown_ids = pa.array([model.ids_of_unknown(chr(code)) for code in unknown], pa.binary())
+        ids = pa.concat_arrays([model.ids, unknown_ids])
         self._edge_ids, self._edge_borders = _end_to_end(ids)
 
         self._best, slack, last_lengths = self._forward()
@@ -112,7 +116,8 @@ class _Lattice:
         first_edges = np.searchsorted(ends, np.append(starts, len(characters)))
         best_ids, borders = _end_to_end(ids.take(self._edges[last_lengths[ends] - 1, ends]))
         self.best_ids = pack(np.frombuffer(best_ids, np.uint8), borders[first_edges])
-        self.best_scores, self.margins = self._best[starts + lengths], np.minimum.reduceat(slack[ends], first_edges[:-1])
+        self.best_scores = self._best[starts + lengths]
+        self.margins = np.minimum.reduceat(slack[ends], first_edges[:-1])
 
     def search_backwards(self, words: np.ndarray, n: int) -> Iterator[tuple[float, list[bytes]]]:
         """The ``n`` best paths through some of the words in a row: the score, and the packed ids of each word."""
@@ -132,8 +137,8 @@ class _Lattice:
                 n -= 1
             for length, edge in enumerate(self._edges[:, places[end]].tolist(), 1):
                 if edge:
-                    start, longer = end - length, score + self._scores.item(edge)
-                    frontier.append((-heuristic[start] - longer, start, next(arrival), longer, (owners[end], edge, path)))
+                    start, longer, suffix = end - length, score + self._scores.item(edge), (owners[end], edge, path)
+                    frontier.append((-heuristic[start] - longer, start, next(arrival), longer, suffix))
             # Every suffix can be completed to exactly what it promises, so none beyond the first n will be needed.
             frontier = sorted(frontier)[:n]
 

@@ -72,8 +72,8 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     # Each length adds a few patterns and a pattern has few distinct lengths, so the capacity bounds this table.
     slots = np.array(list(_slots(plan_sequences(histogram, capacity))), np.int64).reshape(-1, len(_SLOT_COLUMNS))
     slots = F.broadcast(spark.createDataFrame(pa.table(dict(zip(_SLOT_COLUMNS, slots.T)))))
-    placed = _ranked_within_length(rows, histogram).join(slots, "length").where("rank >= first_rank AND rank < end_rank")
-    return placed.selectExpr(
+    placed = _ranked_within_length(rows, histogram).join(slots, "length")
+    return placed.where("rank >= first_rank AND rank < end_rank").selectExpr(
         "row.*",
         "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",
         "first_offset + (rank - first_rank) % per_sequence * length AS offset",
@@ -81,7 +81,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """The training examples of packed pieces: ``sequence_id``, ``ids``, and each piece's ``doc_ids`` and ``offsets``."""
+    """The training examples: ``sequence_id``, ``ids``, and their pieces' ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     columns = [joined.alias("ids"), F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets")]
@@ -102,7 +102,7 @@ def _slots(plan: list[tuple[Pattern, int]]) -> Iterator[tuple[int, ...]]:
 
 
 def _ranked_within_length(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
-    """Number the rows of each length from 0. A frequent length is numbered in buckets, whose sizes are then added up."""
+    """Number the rows of each length from 0. A frequent length is numbered in buckets that follow each other."""
     total = sum(histogram.values())
     bucket_size = math.ceil(total / shard_count(rows.sparkSession, total, _PIECES_PER_BUCKET))
     bucket_counts = np.ones(max(histogram, default=0) + 1, np.int64)

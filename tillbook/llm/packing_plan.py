@@ -22,7 +22,9 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[tuple[Pa
     return fixed + best_fit_decreasing(remainder, capacity)
 
 
-def reduce_by_dominance(histogram: Mapping[int, int], capacity: int) -> tuple[list[tuple[Pattern, int]], dict[int, int]]:
+def reduce_by_dominance(
+    histogram: Mapping[int, int], capacity: int
+) -> tuple[list[tuple[Pattern, int]], dict[int, int]]:
     """Sequences of up to three pieces that some optimal packing contains, and the histogram that they leave.
 
     Taking pieces away only takes alternatives away, so a dominant set is fixed as often as its pieces last.

@@ -62,7 +62,7 @@ def unpack(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
 
 
 def pack_counts(counts: np.ndarray, borders: np.ndarray) -> pa.Array:
-    """Like :func:`pack` for integers that are mostly small and never negative: seven bits to a byte, high ones first."""
+    """Like :func:`pack` for natural numbers that are mostly small: seven bits to a byte, high ones first."""
     large = np.flatnonzero(counts > 127)
     shifts = np.arange(0, max(int(counts.max(initial=0)).bit_length(), 1), 7)[::-1]
     leading = counts[large, None] >> shifts[:-1]

@@ -35,8 +35,9 @@ _NORMAL_INTERQUARTILE_RANGE = 1.349
 class QualityRules:
     """A band reaches ``deviations`` robust standard deviations of log perplexity to either side of the median.
 
-    It is never narrower than the factor ``least_ratio``, so a corpus that is all alike, or full of copies, loses nothing
-    to differences that do not matter. A text is learned from if at most ``max_symbol_percent`` of its bytes are symbols.
+    It is never narrower than the factor ``least_ratio``, so a corpus that is all alike, or full of copies, loses
+    nothing to differences that do not matter. A text is learned from if at most ``max_symbol_percent`` of its bytes are
+    symbols.
     """
 
     min_words: int = 10
@@ -71,9 +72,11 @@ def perplexity_bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
     """Each ``lang``'s ``lower_band`` and ``upper_band``, from a fine histogram of every ``perplexity`` in it."""
     level = F.round(F.log10("perplexity") * _STEPS_PER_DECADE) / _STEPS_PER_DECADE
     histogram, language = scored.groupBy("lang", level.alias("level")).count(), Window.partitionBy("lang")
-    shares = histogram.withColumn("share", F.sum("count").over(language.orderBy("level")) / F.sum("count").over(language))
+    so_far = F.sum("count").over(language.orderBy("level"))
+    shares = histogram.withColumn("share", so_far / F.sum("count").over(language))
     low, median, high = (F.min(F.when(F.col("share") >= share, F.col("level"))) for share in (0.25, 0.5, 0.75))
-    reach = F.greatest(rules.deviations * (high - low) / _NORMAL_INTERQUARTILE_RANGE, F.lit(math.log10(rules.least_ratio)))
+    deviation = (high - low) / _NORMAL_INTERQUARTILE_RANGE
+    reach = F.greatest(rules.deviations * deviation, F.lit(math.log10(rules.least_ratio)))
     return shares.groupBy("lang").agg(
         F.pow(10.0, median - reach).alias("lower_band"), F.pow(10.0, median + reach).alias("upper_band")
     )
@@ -110,7 +113,8 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     predictions = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("predictions")
     symbols = F.regexp_count("text", F.lit(f"[{_SYMBOLS.decode()}]"))
     prose = texts.where(100 * symbols <= rules.max_symbol_percent * F.octet_length("text"))
-    own_half, other_half = (F.concat("lang", F.pmod(F.col("content_hash") % 2 + turn, F.lit(2))).alias("lang") for turn in (0, 1))
+    half = F.pmod("content_hash", F.lit(2))
+    own_half, other_half = (F.concat("lang", number).alias("lang") for number in (half, 1 - half))
     model = fit_kneser_ney(prose.select(own_half, "text"), rules.order)
     scores = model.log_probabilities(texts.select("content_hash", other_half, predictions, "text"))
     perplexity = F.pow(10.0, -F.col("log_probability") / F.col("predictions"))

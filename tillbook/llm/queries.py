@@ -34,11 +34,11 @@ WITH vectors AS (
     SELECT
         asked.vec_id AS query_id,
         found.vec_id,
-        CAST(coalesce(list_sum([x[1] * x[2] FOR x IN list_zip(asked.components, found.components)]), 0) AS BIGINT) AS score
+        coalesce(list_sum([x[1] * x[2] FOR x IN list_zip(asked.components, found.components)]), 0)::BIGINT AS score
     FROM vectors AS asked JOIN vectors AS found ON asked.vec_id <> found.vec_id
     WHERE asked.vec_id % 100 = 0
 )
-SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INT) AS rank, vec_id, score
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
 FROM scored
 QUALIFY rank <= 10
 """
@@ -97,7 +97,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None, cache: str | None = None) -> DataFrame:
+def token_counts(
+    spark: SparkSession, folder: str, tokenizers: str | None = None, cache: str | None = None
+) -> DataFrame:
     """Each document's bytes and tokens, and whether it has over 4,096. Without ``cache``, a new one is begun."""
     cache = cache or scratch_path(spark, "token-counts")
     counts = count_tokens(read_documents(spark, folder), _tokenizer(tokenizers, PIECE_MODEL), cache)

@@ -58,15 +58,16 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
 
 
 def redact_secrets(docs: DataFrame, marker: str = "[SECRET]", false_discovery_rate: float = 0.01) -> DataFrame:
-    """All rows, with each run of overlapping spans replaced by ``marker``. Other texts, null ones too, are unchanged."""
+    """All rows, with each run of overlapping spans replaced by ``marker``. A null text stays null."""
 
     def redacted(spans: Column) -> Column:
         return F.when(F.size(spans) > 0, _without_spans(docs["text"], spans, marker))
 
     # Exploding a single value computes it once per row, however many columns are made from it.
-    wrapped = docs.select(F.struct("*").alias("doc"), F.explode(F.array(_let(_spans(docs, false_discovery_rate), redacted))))
-    both = wrapped.select("doc.*", wrapped["col"])
-    return both.select(columns_with_text(both.drop(wrapped["col"]), wrapped["col"]))
+    new_text = F.explode(F.array(_let(_spans(docs, false_discovery_rate), redacted))).alias("new_text")
+    wrapped = docs.select(F.struct("*").alias("doc"), new_text)
+    both = wrapped.select("doc.*", wrapped["new_text"])
+    return both.select(columns_with_text(both.drop(wrapped["new_text"]), wrapped["new_text"]))
 
 
 def randomness_p_value(token: Column) -> Column:
@@ -85,8 +86,8 @@ def structure_thresholds(docs: DataFrame, false_discovery_rate: float) -> dict[i
     """For each length band, the least evidence that counts as structure. There are at most 31 bands."""
     tokens = docs.select(F.explode(F.regexp_extract_all("text", F.lit(_LONG_TOKEN), 0)).alias("token"))
     token = F.col("token")
-    histogram = tokens.where(token.rlike(_MIXED_CLASSES)).select(_band(token).alias("band"), _evidence(token).alias("evidence"))
-    histogram = histogram.groupBy("band", "evidence").count()
+    tested = tokens.where(token.rlike(_MIXED_CLASSES)).select(_band(token), _evidence(token)).toDF("band", "evidence")
+    histogram = tested.groupBy("band", "evidence").count()
     band = Window.partitionBy("band")
     share_so_far = F.sum("count").over(band.orderBy(F.desc("evidence"))) / F.sum("count").over(band)
     p_value = F.pow(10.0, -F.col("evidence") / _GRID_STEPS)
@@ -108,7 +109,12 @@ def _spans(docs: DataFrame, false_discovery_rate: float) -> Column:
         return F.struct(F.lit(list(KINDS))[span.kind].alias("kind"), span.start.alias("start"), span.end.alias("end"))
 
     text = F.coalesce(docs["text"], F.lit(""))
-    rules = [(_ASSIGNMENT, has_long_value), (_ACCESS_KEY, F.isnotnull), (_HEX_RUN, F.isnotnull), (_LONG_TOKEN, looks_random)]
+    rules = [
+        (_ASSIGNMENT, has_long_value),
+        (_ACCESS_KEY, F.isnotnull),
+        (_HEX_RUN, F.isnotnull),
+        (_LONG_TOKEN, looks_random),
+    ]
     return F.transform(F.sort_array(F.concat(*(_matches(text, kind, *rule) for kind, rule in enumerate(rules)))), named)
 
 
@@ -205,7 +211,9 @@ def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Co
 
     def one_pass(partial: Column, power: Column) -> Column:
         reach = F.pow(2.0, power).cast("int")
-        return F.transform(partial, lambda x, at: F.when(at >= reach, combine(x, F.get(partial, at - reach))).otherwise(x))
+        return F.transform(
+            partial, lambda x, at: F.when(at >= reach, combine(x, F.get(partial, at - reach))).otherwise(x)
+        )
 
     def all_passes(array: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(array) + 0.5))), array, one_pass)

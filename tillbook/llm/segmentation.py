@@ -1,4 +1,4 @@
-"""SentencePiece encoding into the N best segmentations, and decoding. See :mod:`tillbook.llm.lattice` for the search."""
+"""SentencePiece encoding into the N best segmentations, by :mod:`tillbook.llm.lattice`, and decoding."""
 
 from __future__ import annotations
 

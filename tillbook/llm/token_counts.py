@@ -40,12 +40,13 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | Path, cache: str) -> Dat
         return digests(texts) | {"n_tokens": pa.array([len(encode(text)) // ID_BYTES for text in texts], pa.int64())}
 
     text = F.coalesce("text", F.lit(""))
-    size, raw_digest = F.octet_length(text).cast("long").alias("n_bytes"), F.unhex(F.sha2(text, 256)).alias("raw_digest")
+    size = F.octet_length(text).cast("long").alias("n_bytes")
+    raw_digest = F.unhex(F.sha2(text, 256)).alias("raw_digest")
     keyed = stored(map_texts(docs.select("doc_id", size, raw_digest, "text"), digests, "digest binary"))
     distinct = keyed.groupBy("digest").agg(F.min("raw_digest").alias("raw_digest"))
     misses = stored(distinct.join(_cached(spark, cache, partition), "digest", "left_anti").select("raw_digest"))
     if not misses.isEmpty():
-        # Copies collapse before the shuffle. With few misses, Spark moves the join ahead of that and shuffles only them.
+        # Copies collapse before the shuffle. If the misses are few, Spark joins first and shuffles only them.
         texts = docs.select(raw_digest, "text").dropDuplicates(["raw_digest"])
         missing = texts.join(misses, "raw_digest", "left_semi").select("text")
         map_texts(missing, counts, _CACHE_SCHEMA).write.mode("append").parquet(f"{cache}/{partition}")

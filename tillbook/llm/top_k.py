@@ -51,8 +51,8 @@ def top_k_inner_products(
     not :func:`all_finite` take no part. A shorter vector counts as padded with zeros. A repeated query id is asked
     once, with its lowest vector; a repeated candidate takes a rank each time.
     """
-    whole = all(isinstance(side.schema["embedding"].dataType.elementType, IntegralType) for side in (queries, candidates))
-    number_type = "long" if whole else "double"
+    element_types = (side.schema["embedding"].dataType.elementType for side in (queries, candidates))
+    number_type = "long" if all(isinstance(element, IntegralType) for element in element_types) else "double"
     queries = _usable(queries, number_type).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     candidates = _usable(candidates, number_type)
 
@@ -69,14 +69,15 @@ def top_k_inner_products(
         return _search_shard(block, shard.sort_by("vec_id"), width, k, skip_own_id)
 
     prepare(spark)
-    tasks = _dealt(queries, "block", blocks, "shard", shards).cogroup(_dealt(candidates, "shard", shards, "block", blocks))
-    lists = tasks.applyInArrow(search, f"query_id long, shard long, best array<struct<loss {number_type}, vec_id long>>")
+    asking = _dealt(queries, "block", blocks, "shard", shards)
+    schema = f"query_id long, shard long, best array<struct<loss {number_type}, vec_id long>>"
+    lists = asking.cogroup(_dealt(candidates, "shard", shards, "block", blocks)).applyInArrow(search, schema)
     while shards > 1:
         merged = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k)
         lists = lists.groupBy("query_id", F.floor(F.col("shard") / fan_in).alias("shard")).agg(merged.alias("best"))
         shards = math.ceil(shards / fan_in)
     hits = lists.select("query_id", F.posexplode("best").alias("place", "hit"))
-    return hits.select("query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", (-F.col("hit.loss")).alias("score"))
+    return hits.selectExpr("query_id", "place + 1 AS rank", "hit.vec_id", "-hit.loss AS score")
 
 
 def _usable(rows: DataFrame, number_type: str) -> DataFrame:
@@ -135,7 +136,8 @@ def _in_exact_type(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
     """Integers as doubles, which BLAS multiplies fastest, wherever no sum can be large enough to be rounded."""
     if left.dtype != np.int64:
         return left, right
-    bound = left.shape[1] * math.prod(max(int(side.max(initial=0)), -int(side.min(initial=0))) for side in (left, right))
+    largest = (max(int(side.max(initial=0)), -int(side.min(initial=0))) for side in (left, right))
+    bound = left.shape[1] * math.prod(largest)
     exact_type = np.float64 if bound < 2**53 else np.int64 if bound <= _LARGEST_LONG else object
     return left.astype(exact_type), right.astype(exact_type)
 
