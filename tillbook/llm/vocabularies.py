@@ -6,12 +6,12 @@ Where no token can span two words, the library is asked about each distinct word
 from __future__ import annotations
 
 import hashlib
-import os
 import re
 import struct
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import cycle, filterfalse
 from pathlib import Path
 
 import sentencepiece
@@ -19,11 +19,14 @@ import tokenizers
 
 ID_BYTES = 4
 WORD_START = "▁"
-WORDS_WITH_SPACES = re.compile(r" +[^ ]*|[^ ]+")
 
+_WORDS_WITH_SPACES = re.compile(r" +[^ ]*|[^ ]+")
+_LONGEST_CACHED_WORD = 64
 # Appended to a SentencePiece model, these protobuf fields turn off its character map, added prefix and space removal.
 _NO_NORMALISATION = bytes.fromhex("1a06 1200 1800 2000")
 _SPACING_PROBE = " New York's  2 024 ,. .\tof the\nend \r\n\x0b\x0ce \u0301 日 本 "
+# The letters of the Latin, Greek and Cyrillic blocks, none of which combines with another, and what often follows them.
+_PLAIN_LETTERS, _STOPS = "".join(filter(str.isalpha, map(chr, range(0x530)))), ".,;:!?"
 
 
 class WordCache(dict):
@@ -33,8 +36,10 @@ class WordCache(dict):
         self._compute, self._capacity = compute, capacity
 
     def __missing__(self, word):
-        result = self._compute(word)
-        if len(word) <= 64:
+        return self.remember(word, self._compute(word))
+
+    def remember(self, word, result):
+        if len(word) <= _LONGEST_CACHED_WORD:
             if len(self) >= self._capacity:
                 for _ in range(self._capacity // 4 + 1):
                     self.popitem()
@@ -78,17 +83,26 @@ def pieces_span_words(processor: sentencepiece.SentencePieceProcessor) -> bool:
 
 
 class JsonTokenizer:
+    """Two shortcuts are taken, each only if the library gives the same ids for a probe text that exercises it.
+
+    If white space is dropped, words are encoded one by one. And a word of plain letters, whose normalised form has been
+    asked for letter by letter, goes straight to the library's model: the steps before that take three times as long.
+    """
+
     def __init__(self, content: bytes) -> None:
         self._library = tokenizers.Tokenizer.from_buffer(content)
         self._library.no_truncation()
         self._library.no_padding()
+        self._model = self._library.model
         self._added = [token.content for token in self._library.get_added_tokens_decoder().values()]
-        self._words = WordCache(lambda word: self._encode_whole(word.decode()))
+        self._letters, self._letter_forms, self._words = frozenset(), {}, WordCache(self._encode_word)
         self._drops_spaces = (
             self._library.pre_tokenizer is not None
-            and all(token.split() == [token] for token in self._added)
+            and all(token.split() == [token] and not token.rstrip(_STOPS).isalpha() for token in self._added)
             and self._encode_by_word(_SPACING_PROBE) == self._encode_whole(_SPACING_PROBE)
         )
+        if self._drops_spaces:
+            self._learn_letters()
 
     def normalise(self, text: str) -> str:
         """A form that two texts share only if they have the same tokens."""
@@ -105,15 +119,38 @@ class JsonTokenizer:
     def _encode_by_word(self, text: str) -> bytes:
         return b"".join(map(self._words.__getitem__, text.encode().split()))
 
+    def _encode_word(self, data: bytes) -> bytes:
+        word = data.decode()
+        stem = word.rstrip(_STOPS)
+        if not (stem and self._letters.issuperset(stem)):
+            return self._encode_whole(word)
+        ids = packed_ids([token.id for token in self._model.tokenize(stem.translate(self._letter_forms))])
+        return ids + self._words[word[len(stem) :].encode()]
+
     def _encode_whole(self, text: str) -> bytes:
         return packed_ids(self._library.encode(text, add_special_tokens=False).ids)
 
+    def _learn_letters(self) -> None:
+        def pieces_of(text: str) -> list[str]:
+            normaliser = self._library.normalizer
+            normalised = text if normaliser is None else normaliser.normalize_str(text)
+            return [piece for piece, _ in self._library.pre_tokenizer.pre_tokenize_str(normalised)]
+
+        letters = "".join(letter for letter in _PLAIN_LETTERS if len(pieces_of(f"a{letter}a")) == 1)
+        self._letters = frozenset(letters)
+        self._letter_forms = {ord(letter): "".join(pieces_of(letter)) for letter in letters}
+        words = [f"{letter}ing th{letter}{stop} in{letter}s" for letter, stop in zip(letters, cycle(_STOPS))]
+        probe = " ".join([*words, letters])
+        if self._encode_by_word(probe) != self._encode_whole(probe):
+            self._letters = frozenset()
+            self._words.clear()
+
 
 class PieceTokenizer:
     def __init__(self, content: bytes) -> None:
         self._library = sentencepiece.SentencePieceProcessor(model_proto=content)
-        verbatim = sentencepiece.SentencePieceProcessor(model_proto=content + _NO_NORMALISATION)
-        self._words = WordCache(lambda word: packed_ids(verbatim.encode(word)))
+        self._verbatim = sentencepiece.SentencePieceProcessor(model_proto=content + _NO_NORMALISATION)
+        self._words = WordCache(lambda word: packed_ids(self._verbatim.encode(word)))
         self._by_word = not pieces_span_words(self._library)
 
     def normalise(self, text: str) -> str:
@@ -124,5 +161,11 @@ class PieceTokenizer:
         """The ids as little-endian 32-bit integers, without begin or end."""
         if not self._by_word:
             return packed_ids(self._library.encode(text))
-        words = WORDS_WITH_SPACES.findall(self.normalise(text).replace(WORD_START, " "))
+        words = _WORDS_WITH_SPACES.findall(self.normalise(text).replace(WORD_START, " "))
+        # A call costs the library several times what a word does, so a text's new words go in one.
+        if new := [
+            word for word in set(filterfalse(self._words.__contains__, words)) if len(word) <= _LONGEST_CACHED_WORD
+        ]:
+            for word, ids in zip(new, self._verbatim.encode(new, num_threads=1)):
+                self._words.remember(word, packed_ids(ids))
         return b"".join(map(self._words.__getitem__, words))
