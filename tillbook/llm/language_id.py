@@ -148,7 +148,7 @@ def _sample(docs: DataFrame, training: Training) -> list[tuple[str, str]]:
 
     # A text's turn is about its rank by lot within its language, so the first turns are shared evenly among languages.
     turn = (F.col("lot") / 2.0**64 + 0.5) * F.col("count")
-    queue = drawn.select("lang", "lot", snippets).join(labelled.groupBy("lang").count(), "lang")
+    queue = drawn.select("lang", "lot", snippets).join(stored(labelled.groupBy("lang").count()), "lang")
     queue = queue.select(turn.alias("turn"), "lang", "snippets").where(F.col("turn") <= training.max_documents)
     rows = queue.distinct().orderBy("turn", "lang").limit(training.max_documents).collect()
     return [(row.lang, snippet) for row in rows for snippet in row.snippets]
