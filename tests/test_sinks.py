@@ -4,6 +4,7 @@ import csv
 from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,10 +12,13 @@ from pyspark.sql import functions as F
 from tests.awkward import NAMES
 from tests.golden import CLOCK
 from tests.support import assert_rows, stop_at_publication
+from tillbook.folders import Folder
 from tillbook.functions.times import local_day
+from tillbook.sinks.lookup import KeySet
 from tillbook.sinks.merge import upsert, upsert_latest
 from tillbook.sinks.reports import write_snapshot
-from tillbook.sinks.table import KEPT_VERSIONS, UNDATED, StoredTable, outdated_paths
+from tillbook.sinks.sheet import Sheet
+from tillbook.sinks.table import RETENTION, UNDATED, StoredTable, outdated_paths
 from tillbook.sources.schemas import SCHEMAS
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (1, 2, 3))
@@ -63,22 +67,61 @@ def test_a_failed_or_stopped_write_leaves_the_table_as_it_was(open_table, readin
     assert ids(open_table(by_day)) == [1]
 
 
-def test_a_writer_clears_away_only_its_own_outdated_versions(spark, open_table, readings, tmp_path):
+def test_a_slow_reader_outlasts_any_number_of_writes_and_a_writer_clears_away_only_its_own(
+    spark, open_table, readings, tmp_path, monkeypatch
+):
+    now = [0.0]
+    monkeypatch.setattr("tillbook.sinks.table.time", SimpleNamespace(time=lambda: now[0]))
     open_table().replace(readings((0, "a", MONDAY)))
     (of_earlier_run,) = open_table().folders()
     table = open_table()
     table.replace_days(readings((1, "a", MONDAY), (99, "a", TUESDAY)))
-    (outdated,) = table.folders([MONDAY])
-    for n in range(2, KEPT_VERSIONS + 4):
+    slow_reader, (outdated,) = table.read(), table.folders([MONDAY])
+    for n in range(2, 14):
         table.replace_days(readings((n, "a", MONDAY)))
+    assert slow_reader.count() == 2 and outdated_paths(spark, tmp_path / "table") == []
 
-    assert ids(table) == [KEPT_VERSIONS + 3, 99]
+    now[0] += RETENTION.total_seconds()
+    table.replace_days(readings((14, "a", MONDAY)))
+    assert ids(table) == [14, 99]
     assert Path(of_earlier_run).exists() and not Path(outdated).exists()
-    assert len(list((tmp_path / "table/data").iterdir())) == KEPT_VERSIONS + 2
-    left_behind = [f"{tmp_path}/table/versions/0000000001.json", str(Path(of_earlier_run).parent)]
+    assert len(list((tmp_path / "table/data").iterdir())) == 4
+    left_behind = [f"{tmp_path}/table/versions/0000/000/001.json", str(Path(of_earlier_run).parent)]
     assert outdated_paths(spark, tmp_path / "table") == left_behind
 
 
+def test_a_failed_write_is_listed_as_outdated_once_nobody_can_be_at_work_on_it(spark, open_table, readings, tmp_path):
+    with stop_at_publication(1):
+        open_table().replace(readings((1, "a", MONDAY)))
+    assert outdated_paths(spark, tmp_path / "table") == []
+    assert outdated_paths(spark, tmp_path / "table", timedelta(0)) == list(map(str, tmp_path.glob("table/data/*")))
+
+
+def test_the_current_version_is_found_without_listing_all_earlier_ones(open_table, tmp_path, monkeypatch):
+    for number in range(1, 3003):
+        file = tmp_path / f"table/versions/0000/{number // 1000:03d}/{number % 1000:03d}.json"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(f'{{"number": {number}, "labels": {{"run": {number}}}}}')
+    listed, names_in = [], Folder.names_in
+    monkeypatch.setattr(Folder, "names_in", lambda *where: listed.extend(names := names_in(*where)) or names)
+    assert open_table().label("run") == 3002 and len(listed) < 10
+
+
+def test_one_old_key_does_not_widen_the_search_to_all_keys(spark):
+    wanted = KeySet(spark.createDataFrame([(3,), (99_990,), (99_999,)], "id long"), "id")
+    assert spark.range(100_000).where(wanted.is_near()).count() == 3
+
+
+def test_a_sheet_keeps_the_cells_that_people_have_edited(spark, tmp_path):
+    file = tmp_path / "board.csv"
+    sheet = Sheet(spark, file)
+    assert sheet.rows() == [] and sheet.update({(0, 1): "old"})
+    file.write_text('"a, ""b""\nc",old\n\n ,é,,far right\n')
+    assert sheet.update({(0, 1): "new"}) and not sheet.update({(0, 1): "new"})
+    assert sheet.rows() == [['a, "b"\nc', "new", "", ""], [""] * 4, [" ", "é", "", "far right"]]
+    assert list(tmp_path.iterdir()) == [file]
+
+
 def test_a_write_that_another_has_overtaken_fails(open_table, readings, monkeypatch):
     slow, write = open_table(), StoredTable._write
 

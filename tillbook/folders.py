@@ -12,9 +12,12 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._file_system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        if self._file_system.getUri().getScheme() == "file":
+            # Hadoop's checksum files would make a file unreadable once another program has edited it.
+            self._file_system = self._file_system.getRawFileSystem()
 
     def has_folder(self, name: str) -> bool:
         return self._file_system.isDirectory(self._child(name))
@@ -44,17 +47,30 @@ class Folder:
 
     def create_bytes(self, name: str, content: bytes) -> None:
         """Create a new file that readers see whole or not at all."""
-        draft, target = self._child(f"{name}.{uuid.uuid4().hex}.draft"), self._child(name)
-        stream = self._file_system.create(draft, False)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
+        draft, target = self._draft(name, content), self._child(name)
         if self._file_system.exists(target) or not self._file_system.rename(draft, target):
+            self._file_system.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")
 
+    def save_text(self, name: str, text: str) -> None:
+        """Give a file new content in one step, creating it if need be."""
+        hadoop, draft = self._jvm.org.apache.hadoop.fs, self._draft(name, text.encode())
+        options = self._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        files = hadoop.FileContext.getFileContext(self._file_system.getUri(), self._file_system.getConf())
+        files.rename(draft, self._child(name), options)
+
     def remove(self, name: str) -> None:
         self._file_system.delete(self._child(name), True)
 
+    def _draft(self, name: str, content: bytes):
+        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
+        stream = self._file_system.create(draft, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return draft
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.keyed import newest, without_keys
 from tillbook.session import cached
+from tillbook.sinks.lookup import KeySet
 from tillbook.sinks.table import StoredTable
 
-_MAX_BROADCAST_BYTES = 64 * 2**20
-_BYTES_PER_HASH_ENTRY = 40
-
 
 def upsert_latest(table: StoredTable, batch: DataFrame, key: str, order_by: Sequence[str], **labels: str | int) -> None:
     """Keep for each key the row that is highest in ``order_by``, be it stored or new. Nulls rank lowest.
@@ -65,23 +63,13 @@ def accumulate(table: StoredTable, moves: DataFrame, keys: Sequence[str], count:
 def _merge_across_days(
     table: StoredTable, offered: DataFrame, key: str, order_by: Sequence[str], labels: dict[str, str | int]
 ) -> None:
-    key_bytes = F.sum(F.octet_length(F.col(key).cast("string")) + _BYTES_PER_HASH_ENTRY)
-    lowest, highest, size = offered.agg(F.min(key), F.max(key), key_bytes).first()
-    if lowest is None:
-        return
-
-    def keys_of(rows: DataFrame) -> DataFrame:
-        """While the batch's keys are few, sending them to the stored rows saves shuffling those."""
-        return F.broadcast(rows.select(key)) if size <= _MAX_BROADCAST_BYTES else rows.select(key)
-
-    rank = F.struct(*order_by)
-    # Where keys grow with time, their range lets the Parquet reader skip the files of older days.
-    stored = table.read().where(F.col(key).between(lowest, highest)).join(keys_of(offered), key, "left_semi")
+    wanted, rank = KeySet(offered, key), F.struct(*order_by)
+    stored = wanted.rows_in(table.read())
     rivals = stored.select(key, F.struct(rank.alias("rank"), table.day.alias("day")).alias("rival"))
     is_new = F.col("rival").isNull()
     with cached(offered.join(rivals, key, "left").where(is_new | (rank > F.col("rival.rank")))) as winners:
         both_days = F.array(table.day, F.when(is_new, table.day).otherwise(F.col("rival.day")))
         days = [day for (day,) in winners.select(F.explode(both_days)).distinct().collect()]
         if days:
-            staying = table.read(days).join(keys_of(winners), key, "left_anti")
+            staying = table.read(days).join(wanted.keys_of(winners), key, "left_anti")
             table.replace_days(staying.unionByName(winners.drop("rival")), days, **labels)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,8 @@ from pyspark.sql.types import DateType, DoubleType, StructType
 from tillbook.clock import Clock
 from tillbook.functions.numbers import MONEY
 from tillbook.operators.withdrawals import BASELINE_COLUMNS, RECENT_COLUMNS
-from tillbook.sinks.table import StoredTable
+from tillbook.sinks.sheet import Sheet
+from tillbook.sinks.table import RETENTION, StoredTable
 from tillbook.sources.schemas import AMOUNT, INSTANT, LONG, TEXT, schema_of
 
 _DATE = DateType()
@@ -20,17 +22,19 @@ _REAL = DoubleType()
 
 
 class Reports:
-    """The report tables under one output folder."""
+    """The report tables under one output folder. A reader has ``retention`` to finish with a replaced version."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, retention: timedelta = RETENTION) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._retention = retention
         self._tables: dict[str, StoredTable] = {}
 
     def table(self, name: str, schema: StructType, **layout) -> StoredTable:
         """The table of that name. Asking again gives the same instance, which knows the versions it wrote."""
         if name not in self._tables or self._tables[name].schema != schema.toNullable():
-            self._tables[name] = StoredTable(self.spark, f"{self.folder}/{name}", schema, **layout)
+            path = f"{self.folder}/{name}"
+            self._tables[name] = StoredTable(self.spark, path, schema, retention=self._retention, **layout)
         return self._tables[name]
 
     @cached_property
@@ -71,6 +75,10 @@ class Reports:
             schema.add(account, AMOUNT)
         return self.table("bank_board", schema.add("refreshed_at", TEXT))
 
+    @cached_property
+    def board_sheet(self) -> Sheet:
+        return Sheet(self.spark, f"{self.folder}/sheets/bank_board.csv")
+
     @cached_property
     def adjustment_history(self) -> StoredTable:
         schema = schema_of(

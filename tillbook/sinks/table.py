@@ -5,16 +5,18 @@ a job cannot read the table that it replaces. Here every write goes to a new fol
 folders that make up the table::
 
     <path>/data/<write id>/[part=2024-01-30/]part-*.parquet
-    <path>/versions/0000000007.json
+    <path>/versions/0000/000/007.json
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,8 +26,8 @@ from tillbook.functions.times import within_calendar
 from tillbook.session import no_rows
 from tillbook.sources.formats import read_options, write_options
 
-# How many versions stay readable behind a writer, for readers that are still at work on them.
-KEPT_VERSIONS = 10
+# How long a replaced version stays readable by default, for readers that are still at work on it.
+RETENTION = timedelta(hours=6)
 # Rows without a day are filed under the first day of the calendar.
 UNDATED = date.min
 
@@ -37,21 +39,18 @@ class _Version:
     number: int = 0
     folders: dict[str, str] = field(default_factory=dict)
     labels: dict[str, str | int] = field(default_factory=dict)
-
-    @property
-    def file(self) -> str:
-        return f"versions/{self.number:010d}.json"
+    published_at: float = field(default_factory=lambda: time.time())
 
 
 class StoredTable:
     """A table with a declared schema, one writer at a time and any number of readers.
 
-    ``day`` gives the date under which a row is filed; such a table can be read and replaced day by day. Labels are
-    small values, such as a refresh time or a batch number, that are stored in the same step as the rows. They last
-    until they are set again or the whole table is replaced.
+    ``day`` gives the date under which a row is filed; such a table can be read and replaced day by day. One without
+    can be kept in named parts instead. Labels are small values, such as a refresh time or a batch number, that are
+    stored in the same step as the rows. They last until they are set again or the whole table is replaced.
 
-    An instance clears away the outdated versions that it wrote itself, and nothing else. For those of earlier runs, see
-    :func:`outdated_paths`.
+    An instance clears away the versions that it wrote itself once they have been outdated for ``retention``, and
+    nothing else. For those of earlier runs, see :func:`outdated_paths`.
     """
 
     def __init__(
@@ -62,11 +61,13 @@ class StoredTable:
         *,
         day: Column | None = None,
         file_format: str = "parquet",
+        retention: timedelta = RETENTION,
     ) -> None:
         self.spark = spark
         self.schema = schema.toNullable()
         self.day = None if day is None else within_calendar(day)
         self.file_format = file_format
+        self._retention = retention
         self._root = Folder(spark, path)
         self._own_versions: list[_Version] = []
         self._own_folders: set[str] = set()
@@ -77,6 +78,9 @@ class StoredTable:
     def label(self, name: str) -> str | int | None:
         return self._current().labels.get(name)
 
+    def parts(self) -> list[str]:
+        return sorted(self._current().folders)
+
     def days(self, since: date = date.min) -> list[date]:
         """The days that have rows."""
         return sorted(day for day in map(date.fromisoformat, self._current().folders) if day >= since)
@@ -85,14 +89,14 @@ class StoredTable:
         """The days under which ``rows`` would be filed."""
         return [day for (day,) in rows.select(self.day).distinct().collect()]
 
-    def folders(self, days: Iterable[date] | None = None) -> list[str]:
+    def folders(self, days: Iterable[date | str] | None = None) -> list[str]:
         """The folders that hold the current rows, for readers outside Spark."""
         folders = self._current().folders
         parts = folders.keys() if days is None else folders.keys() & _parts(days)
         return [f"{self._root.path}/{folders[part]}" for part in sorted(parts)]
 
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The current rows, or those of some days. A table that was never written is empty."""
+    def read(self, days: Iterable[date | str] | None = None) -> DataFrame:
+        """The current rows, or those of some days or parts. A table that was never written is empty."""
         folders = self.folders(days)
         return self._load(folders) if folders else no_rows(self.spark, self.schema)
 
@@ -115,16 +119,24 @@ class StoredTable:
         self._publish(_Version(current.number + 1, kept | written, current.labels | labels))
         return True
 
+    def add_part(self, name: str, rows: DataFrame, instead_of: Iterable[str] = (), **labels: str | int) -> None:
+        """Add ``rows`` as a part and take others out in the same step. Parts added meanwhile by anyone else stay."""
+        (folder,) = self._adopt(self._write(rows)).values()
+        while True:
+            current = self._current()
+            kept = {part: current.folders[part] for part in current.folders.keys() - _parts(instead_of)}
+            with suppress(FileExistsError):
+                return self._publish(_Version(current.number + 1, kept | {name: folder}, current.labels | labels))
+
     def _current(self) -> _Version:
-        files = _version_files(self._root)
-        return _read_version(self._root, files[-1]) if files else _Version()
+        return next(_newest_first(self._root), _Version())
 
     def _load(self, folders: list[str]) -> DataFrame:
         return self.spark.read.load(folders, self.file_format, self.schema, **read_options(self.file_format))
 
     def _write(self, rows: DataFrame) -> str:
         """Write the rows to a new folder that no version names yet, and return that folder."""
-        rows, write = rows.to(self.schema), f"data/{uuid.uuid4().hex}"
+        rows, write = rows.to(self.schema), f"data/{int(time.time())}-{uuid.uuid4().hex}"
         writer = rows.write
         if self.day is not None:
             filed = rows.withColumn("part", self.day.cast("string"))
@@ -145,33 +157,49 @@ class StoredTable:
         return folders
 
     def _publish(self, version: _Version) -> None:
-        self._root.create_text(version.file, json.dumps(asdict(version), indent=1, sort_keys=True))
+        self._root.create_text(_version_file(version.number), json.dumps(asdict(version), indent=1, sort_keys=True))
         self._own_versions.append(version)
-        if len(self._own_versions) > KEPT_VERSIONS:
+        while len(self._own_versions) > 1 and _is_older(self._own_versions[1].published_at, self._retention):
             self._retire(self._own_versions.pop(0))
 
     def _retire(self, version: _Version) -> None:
         in_use = _folders_of(self._own_versions)
-        for name in (version.file, *_unused(self._own_folders, in_use)):
+        for name in (_version_file(version.number), *_unused(self._own_folders, in_use)):
             self._root.remove(name)
         self._own_folders &= in_use
 
 
-def outdated_paths(spark: SparkSession, table_path: str) -> list[str]:
-    """The files and folders that only versions before the last :data:`KEPT_VERSIONS` need, and that may be deleted."""
+def outdated_paths(spark: SparkSession, table_path: str, retention: timedelta = RETENTION) -> list[str]:
+    """What may be deleted: versions that were replaced over ``retention`` ago, and writes that failed that long ago."""
     root = Folder(spark, table_path)
-    versions = [_read_version(root, file) for file in _version_files(root)]
-    old, kept = versions[:-KEPT_VERSIONS], versions[-KEPT_VERSIONS:]
-    names = [*(version.file for version in old), *_unused(_folders_of(old), _folders_of(kept))]
-    return [f"{root.path}/{name}" for name in names]
+    versions = list(_newest_first(root))
+    kept_count = 1 + sum(not _is_older(version.published_at, retention) for version in versions)
+    kept, old = versions[:kept_count], versions[kept_count:]
+    named = {_write_of(folder) for folder in _folders_of(versions)}
+    writes = {f"data/{name}" for name in root.names_in("data") if _is_older(int(name.partition("-")[0]), retention)}
+    names = [_version_file(version.number) for version in reversed(old)]
+    return [f"{root.path}/{name}" for name in names + _unused(_folders_of(old) | (writes - named), _folders_of(kept))]
+
+
+def _is_older(seconds: float, age: timedelta) -> bool:
+    return time.time() - seconds >= age.total_seconds()
+
+
+def _version_file(number: int) -> str:
+    """Versions lie a thousand to a folder, so that the newest is always three short listings away."""
+    return f"versions/{number // 10**6:04d}/{number // 1000 % 1000:03d}/{number % 1000:03d}.json"
 
 
-def _version_files(root: Folder) -> list[str]:
-    return sorted(f"versions/{name}" for name in root.names_in("versions") if name.endswith(".json"))
+def _newest_first(root: Folder, folder: str = "versions") -> Iterator[_Version]:
+    for name in sorted(root.names_in(folder), reverse=True):
+        if name.endswith(".json"):
+            yield _Version(**json.loads(root.read_text(f"{folder}/{name}")))
+        elif name.isdigit():
+            yield from _newest_first(root, f"{folder}/{name}")
 
 
-def _read_version(root: Folder, file: str) -> _Version:
-    return _Version(**json.loads(root.read_text(file)))
+def _write_of(folder: str) -> str:
+    return folder.partition("/part=")[0]
 
 
 def _folders_of(versions: Iterable[_Version]) -> set[str]:
@@ -180,10 +208,10 @@ def _folders_of(versions: Iterable[_Version]) -> set[str]:
 
 def _unused(folders: set[str], in_use: set[str]) -> list[str]:
     """Those of the folders that are not in use. A write none of whose days is in use is named as a whole."""
-    writes = {folder: folder.partition("/part=")[0] for folder in folders | in_use}
+    writes = {folder: _write_of(folder) for folder in folders | in_use}
     writes_in_use = {writes[folder] for folder in in_use}
     return sorted({folder if writes[folder] in writes_in_use else writes[folder] for folder in folders - in_use})
 
 
-def _parts(days: Iterable[date]) -> set[str]:
-    return {day.isoformat() for day in days}
+def _parts(days: Iterable[date | str]) -> set[str]:
+    return set(map(str, days))
