@@ -174,9 +174,20 @@ def test_the_oldest_days_and_the_shortest_history_are_learnt_from(frame):
 def test_runways_of_a_funded_an_overdrawn_an_idle_and_an_unread_account(frame):
     past = [CLOCK.hours_ago(24 * age) for age in range(70)]
     rows = [(None, 1, "PAID", "PIXOUT", account, 10, None, at) for at in past for account in ("a", "b", "d")]
-    readings = [(1, "a", 150, past[1]), (2, "a", None, past[0]), (3, "b", 9, past[0]), (4, "b", -20, past[0]), (5, "c", 5, past[9])]
+    readings = [
+        (1, "a", 150, past[1]),
+        (2, "a", None, past[0]),
+        (3, "b", 9, past[0]),
+        (4, "b", -20, past[0]),
+        (5, "c", 5, past[9]),
+    ]
     runways = forecasts.bank_runway(frame("bank_balances", readings), frame("payments", rows), CLOCK, list("abcd"))
-    wanted = [("a", 150, 310, 300, 15, 150), ("b", -20, 310, 300, 0, 320), ("c", 5, 0, 0, None, 0), ("d", None, 310, 300, None, None)]
+    wanted = [
+        ("a", 150, 310, 300, 15, 150),
+        ("b", -20, 310, 300, 0, 320),
+        ("c", 5, 0, 0, None, 0),
+        ("d", None, 310, 300, None, None),
+    ]
     assert_rows(runways, wanted)
 
 

@@ -1,14 +1,20 @@
 from __future__ import annotations
 
+from datetime import timedelta
 from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.awkward import NAMES
-from tests.support import assert_rows, rows_of, utc
-from tillbook import JdbcSource, open_source
+from tests.golden import CLOCK
+from tests.support import add_file, arrow_table, assert_rows, rows_of, utc
+from tillbook import FileSource, JdbcSource, StoredSource, open_source
+from tillbook.jobs.load import copy_source
+from tillbook.plans.catalog import named_queries
+from tillbook.session import setting
 from tillbook.sources.export import check_export
 from tillbook.sources.formats import write_options
 from tillbook.sources.readers import FILE_FORMATS
@@ -83,7 +89,72 @@ def test_a_missing_column_fails(frame):
         conform(frame("payments", []).drop("amount"), "payments")
 
 
-@pytest.mark.parametrize("line", ["1.5,a,1,", "x,a,1,", "1,a,1.234,", "1,a,1e17,", '1,a,"",', "1,a,1,30/01/2024"])
+@pytest.mark.parametrize("file_format", FILE_FORMATS)
+def test_files_may_use_either_naming_but_none_may_lack_a_column(spark, frame, tmp_path, file_format):
+    def add(rows):
+        rows.coalesce(1).write.save(
+            f"{tmp_path}/payments.{file_format}", file_format, "append", **write_options(file_format)
+        )
+
+    fees, source = frame(
+        "payments", [(1, 1, "PAID", "FEE", "p", 10, CLOCK.now), (2,)]
+    ), FileSource(spark, tmp_path, file_format)
+    add(fees)
+    add(fees.withColumnsRenamed(DATABASE_COLUMNS["payments"]))
+    assert_rows(source.table("payments"), rows_of(fees) * 2)
+    add(fees.drop("amount"))
+    with pytest.raises(MissingColumnError, match="payments has no column amount"):
+        source.table("payments")
+
+
+@pytest.mark.parametrize("lacking", ["snapshot_id", "account", "observed_at"])
+def test_a_new_file_of_a_stream_may_use_either_naming_but_not_lack_a_column(spark, tmp_path, lacking):
+    def deliver(rows):
+        add_file(tmp_path, "bank_balances", rows)
+        query.processAllAvailable()
+
+    reading, seen = arrow_table("bank_balances", [(1, "a", None, CLOCK.now)]), []
+    add_file(tmp_path, "bank_balances", reading)
+    readings = FileSource(spark, tmp_path).stream("bank_balances").where("account = 'a'").select("balance")
+    query = readings.writeStream.foreachBatch(
+        lambda rows, _: seen.extend(rows.collect())
+    ).start(checkpointLocation=f"{tmp_path}/live")
+    try:
+        deliver(reading.rename_columns(DATABASE_COLUMNS["bank_balances"]))
+        assert seen == [(None,), (None,)]
+        with pytest.raises(PySparkException, match=f"has no column {lacking}"):
+            deliver(reading.drop_columns(lacking))
+    finally:
+        query.stop()
+
+
+@pytest.mark.parametrize("split_bytes", [997, 20_000])
+def test_one_csv_file_is_read_in_many_ranges_whatever_its_quotes_hide(spark, frame, tmp_path, split_bytes):
+    texts = [*TEXTS, '1,2,"3",4,\n' * 500, 'two\n"lines"'] * 3
+    adjustments = frame("adjustments", [(n, n, text, n, CLOCK.now) for n, text in enumerate(texts)])
+    adjustments.coalesce(1).write.options(**write_options("csv")).csv(f"{tmp_path}/adjustments.csv")
+    with setting(spark, "spark.sql.files.maxPartitionBytes", str(split_bytes)):
+        read_back = open_source(spark, tmp_path, "csv").table("adjustments")
+    assert len(read_back.inputFiles()) > 3
+    assert_rows(read_back, rows_of(adjustments))
+
+
+@pytest.mark.parametrize("name", ["plain", '5" pipe'])
+def test_windows_line_ends_and_stray_quotes_lose_no_row_of_a_large_csv_file(spark, tmp_path, name):
+    (tmp_path / "merchants.csv").write_text(
+        "id,merchant,balance\r\n" + "".join(f"{n},{name},1\r\n" for n in range(300))
+    )
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
+        assert_rows(open_source(spark, tmp_path, "csv").table("merchants"), [(n, name, 1) for n in range(300)])
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        *("1.5,a,1,", "x,a,1,", "1,a,1.234,", "1,a,1e17,", '1,a,"",'),
+        *(f"1,a,1,{time}" for time in ("30/01/2024", "12:30", "4711", "2024-01", "2024-01-30 10:00:00.1234567")),
+    ],
+)
 def test_a_value_that_does_not_fit_fails(spark, tmp_path, line):
     (tmp_path / "bank_balances.csv").write_text(f"id,account,balance,date_time\n{line}\n")
     with pytest.raises(PySparkException, match="does not fit"):
@@ -114,6 +185,62 @@ def test_a_database_table_is_read_in_ranges_of_its_id(spark, frame, ids, ranges)
     assert all(request["format"] == "jdbc" and request["user"] == "reader" for request in requests)
 
 
+def test_database_ranges_divide_the_wanted_period_and_still_find_an_old_payment_that_settled(spark, frame):
+    """The session is a stand-in, as above."""
+    times = {
+        1: ("2020-01-01", CLOCK.now),
+        2: ("2020-01-01", None),
+        900: (CLOCK.day_start, None),
+        950: (CLOCK.now, None),
+    }
+    stored = frame(
+        "payments", [(n, *[None] * 5, *both) for n, both in times.items()]
+    ).withColumnsRenamed(DATABASE_COLUMNS["payments"])
+    requests = []
+
+    def load(**options):
+        requests.append(options)
+        return spark.sql(
+            options["query"].replace("core_payment", "{stored}"), stored=stored
+        ) if "query" in options else stored
+
+    source = JdbcSource(SimpleNamespace(read=SimpleNamespace(load=load)), "jdbc:postgresql://db.example/pay")
+    assert_rows(source.table("payments", since=CLOCK.day_start).select("payment_id"), [(1,), (900,), (950,)])
+    assert (requests[-1]["lowerBound"], requests[-1]["upperBound"]) == (900, 950)
+
+
+def test_queries_that_are_bound_to_the_clock_open_only_their_own_days(spark, tmp_path):
+    daily = [CLOCK.now - timedelta(days=age) for age in range(60)]
+    tables = {
+        "payments": [(n, 1, "PAID", "PIXOUT", "p", 1, at, at) for n, at in enumerate(daily)],
+        "adjustments": [(n, 1, "x", 1, at) for n, at in enumerate(daily[:5])],
+        "merchants": [(1, "Alfa", 0)],
+        "bank_balances": [],
+    }
+    for name, rows in tables.items():
+        add_file(tmp_path, name, rows)
+    store, opened = StoredSource(spark, f"{tmp_path}/store"), set()
+    copy_source(FileSource(spark, tmp_path), store)
+
+    def table(name, since=None):
+        rows = store.table(name, since)
+        opened.update(file for file in rows.inputFiles() if "part=" in file)
+        return rows.where(F.lit(False))
+
+    days_needed = {
+        1: "pix_per_minute daily_pix_count daily_fee_revenue conversion_rate failure_rate backoffice_adjustments",
+        2: "recent_withdrawals",
+        15: "monthly_fee_revenue",
+        31: "hourly_withdrawals withdrawal_alerts seasonal_withdrawal_baselines clipped_withdrawal_baselines",
+        44: "fee_month_comparison",
+    }
+    for days, names in days_needed.items():
+        for name in names.split():
+            opened.clear()
+            named_queries()[name](spark, SimpleNamespace(spark=spark, table=table), clock=CLOCK)
+            assert (name, len(opened)) == (name, days)
+
+
 def test_each_dump_line_gets_the_first_verdict_that_applies(frame):
     checked = check_export(frame("payment_export", [(n, line) for n, (line, _) in enumerate(VERDICTS)]))
     assert_rows(checked.select("line_id", "verdict"), [(n, verdict) for n, (_, verdict) in enumerate(VERDICTS)])

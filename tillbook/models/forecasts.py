@@ -1,8 +1,8 @@
 """Forecasts of daily money flows as a level per provider or merchant times a weekly rhythm that all share.
 
 Single series are short and noisy, so the rhythm is learnt from all of them. Each has a say for every day on which it
-was active, whatever its volume, so one series' burst cannot bend another's forecast. Each level is a mean over the whole
-history, in which a day's weight halves every four weeks.
+was active, whatever its volume, so one series' burst cannot bend another's forecast. Each level is a mean over the
+whole history, in which a day's weight halves every four weeks.
 """
 
 from __future__ import annotations
@@ -99,20 +99,22 @@ def bank_runway(
     An account pays the withdrawals of the provider of its name, and no inflow is counted on. Without a known balance
     there is neither runway nor top-up, and without expected withdrawals no runway.
     """
-    settled = payments.where(codes.is_withdrawal & F.col("provider").isin(*accounts) & (F.col("finalized_at") <= clock.now))
+    is_theirs = codes.is_withdrawal & F.col("provider").isin(*accounts)
+    settled = payments.where(is_theirs & (F.col("finalized_at") <= clock.now))
     history = _daily_volumes(settled, "provider", "finalized_at", clock.today - timedelta(days=1), clock.zone)
     rhythm = _Rhythm.fit(history, "provider", clock.today)
     recent = settled.where(F.col("finalized_at") >= clock.hours_ago(24 * _RUNWAY_DAYS))
-    readings = bank_balances.where(F.col("account").isin(*accounts) & present("balance") & (F.col("observed_at") <= clock.now))
+    readings = bank_balances.where(F.col("account").isin(*accounts) & (F.col("observed_at") <= clock.now))
     facts = [
         payments.sparkSession.range(1).select(F.explode(F.lit(list(accounts))).alias("account")),
-        latest_snapshots(readings).select("account", "balance"),
+        latest_snapshots(readings.where(present("balance"))).select("account", "balance"),
         recent.select(F.col("provider").alias("account"), "amount"),
         _levels(history, "provider", rhythm).select(F.col("provider").alias("account"), "level"),
     ]
 
     balance, withdrawn = F.max("balance"), total_or_zero("amount")
-    expected = or_zero(F.max("level")) * sum(rhythm.of(clock.today + timedelta(days=n + 1)) for n in range(_RUNWAY_DAYS))
+    days_ahead = sum(rhythm.of(clock.today + timedelta(days=n + 1)) for n in range(_RUNWAY_DAYS))
+    expected = or_zero(F.max("level")) * days_ahead
     lowest, highest = (F.when(withdrawn > 0, withdrawn * share) for share in _RUNWAY_BOUNDS)
     forecast = F.least(F.greatest(expected, lowest), highest)
     return stacked(facts).groupBy("account").agg(

@@ -92,7 +92,8 @@ def _assign_reasons(wordings: DataFrame, phrases: DataFrame, min_overlap: float)
     listed = phrases.select("phrase_id", size.alias("size"), F.explode("phrase_trigrams").alias("trigram"))
     rarity = F.row_number().over(Window.partitionBy("phrase_id").orderBy("count", "trigram"))
     ranked = spelt.groupBy("trigram").count().join(F.broadcast(listed), "trigram").withColumn("rarity", rarity)
-    telltales = ranked.where(F.col("rarity") <= F.ceil(F.col("size") * (1 - min_overlap)) + 1).select("trigram", "phrase_id")
+    may_be_missing = F.ceil(F.col("size") * (1 - min_overlap))
+    telltales = ranked.where(F.col("rarity") <= may_be_missing + 1).select("trigram", "phrase_id")
     mentions = written(
         spelt.join(F.broadcast(telltales), "trigram")
         .join(F.broadcast(phrases), "phrase_id")

@@ -15,12 +15,12 @@ from tillbook.functions.codes import CODES, Codes
 from tillbook.functions.numbers import MONEY, or_zero, quotient, ratio, total, total_or_zero
 from tillbook.functions.times import MINUTE, local_day, micros
 from tillbook.operators.keyed import present, with_names
-from tillbook.operators.withdrawals import BASELINE_DAYS, withdrawal_profiles
+from tillbook.operators.withdrawals import baseline_start, withdrawal_profiles
 
 
 def horizon(clock: Clock) -> datetime:
     """The instant before which nothing that happened to a payment affects an indicator."""
-    return min(clock.day_start, clock.month_start, clock.hours_ago(24 * BASELINE_DAYS))
+    return min(clock.day_start, clock.month_start, baseline_start(clock))
 
 
 def pix_per_minute(payments: DataFrame, merchants: DataFrame, clock: Clock, *, codes: Codes = CODES) -> DataFrame:
@@ -60,19 +60,21 @@ def failure_rate(payments: DataFrame, merchants: DataFrame, clock: Clock, *, cod
     return _league_table(today, merchants, "failure_rate", F.count_if(codes.is_failed) / F.count("*"))
 
 
-def merchant_indicators(
-    payments: DataFrame, merchants: DataFrame, clock: Clock, *, weight: Column | int = 1, codes: Codes = CODES
-) -> DataFrame:
+def merchant_indicators(payments: DataFrame, merchants: DataFrame, clock: Clock, *, codes: Codes = CODES) -> DataFrame:
     """The six measures above, the withdrawal baselines and the recent withdrawals, in order of merchant id.
 
     A merchant has a row if it has any payment today or a paid fee this month. The table is read for revenue first,
     so the day's revenue and throughput are null for a merchant without a paid fee today, and default to 0 otherwise.
 
-    Payments are scanned twice, once by creation and once by settlement time. A row may stand for ``weight`` like
-    payments, with their summed amount, provided that no period starts or ends between them.
+    Payments are scanned twice, once by creation and once by settlement time.
     """
-    profiles = withdrawal_profiles(payments, clock, weight=weight, codes=codes)
-    figures = _activity(payments, clock, weight, codes).join(profiles, "merchant_id", "left")
+    profiles = withdrawal_profiles(payments, clock, codes=codes)
+    return indicator_table(activity(payments, clock, codes=codes), profiles, merchants)
+
+
+def indicator_table(activities: DataFrame, profiles: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Put the two halves of :func:`merchant_indicators` together."""
+    figures = activities.join(profiles, "merchant_id", "left")
     # A sort reads its input twice, to sample it first. The extra shuffle keeps that from computing the baselines twice.
     return with_names(figures, merchants).hint("rebalance", "merchant_id").orderBy("merchant_id")
 
@@ -104,8 +106,11 @@ def indicator_history(
     )
 
 
-def _activity(payments: DataFrame, clock: Clock, weight: Column | int, codes: Codes) -> DataFrame:
-    """The six measures by creation time, as conditional aggregates of one pass."""
+def activity(payments: DataFrame, clock: Clock, *, weight: Column | int = 1, codes: Codes = CODES) -> DataFrame:
+    """The six measures by creation time of each merchant id, as conditional aggregates of one pass.
+
+    A row may stand for ``weight`` like payments, with their summed amount, if no period starts or ends between them.
+    """
     today = _created_since(clock.day_start, clock)
     month_fee = codes.is_revenue & _created_since(clock.month_start, clock)
     recent = codes.is_transfer & _created_since(clock.hours_ago(1), clock)

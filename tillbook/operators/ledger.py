@@ -89,6 +89,27 @@ def adjustment_totals(adjustments: DataFrame, *, zone: str = LOCAL_ZONE) -> Data
     )
 
 
+def contending_totals(totals: DataFrame) -> DataFrame:
+    """Add up partial :func:`adjustment_totals`, and keep those that further adjustments could still bring into the log.
+
+    Totals of different minutes or descriptions never merge. So once a day has as many of those as the log shows, its
+    later minutes are out for good, whatever arrives.
+    """
+    place = F.row_number().over(Window.partitionBy("day").orderBy("minute", "description"))
+    places = totals.select("day", "minute", "description").distinct().withColumn("place", place)
+    last_minutes = places.where(F.col("place") <= ADJUSTMENTS_PER_DAY).groupBy("day").agg(F.max("minute").alias("last"))
+    return (
+        totals.join(last_minutes, "day")
+        .where(F.col("minute") <= F.col("last"))
+        .groupBy("day", "minute", "merchant_id", "description")
+        .agg(
+            F.sum("entry_count").alias("entry_count"),
+            total("total_amount").alias("total_amount"),
+            F.max("last_created_at").alias("last_created_at"),
+        )
+    )
+
+
 def _of_today(rows: DataFrame, clock: Clock) -> DataFrame:
     return rows.where(F.col("created_at").between(clock.day_start, clock.now))
 

@@ -68,8 +68,8 @@ def merchant_fund_tracing(payments: DataFrame, adjustments: DataFrame, *, codes:
     """Which credit paid for how much of which debit, oldest money first, and how long that money was held.
 
     A merchant's credits are laid end to end on an axis of money, and so are its debits. A credit and a debit share what
-    they overlap there, and what sticks out beyond the other side's end gets a row with that side null. An overlap starts
-    where one of its two entries does, so a look back from each start finds them all without a range join.
+    they overlap there, and what sticks out beyond the other side's end gets a row with that side null. An overlap
+    starts where one of its two entries does, so a look back from each start finds them all without a range join.
     """
     amount, is_debit = F.abs("signed_amount"), F.col("is_debit")
     entries = account_entries(payments, adjustments, codes=codes).drop("method").where(amount > 0)
@@ -79,7 +79,8 @@ def merchant_fund_tracing(payments: DataFrame, adjustments: DataFrame, *, codes:
     spans = written(laid_out.select("merchant_id", "is_debit", (F.col("end") - amount).alias("start"), entry))
 
     sides = {"credit": F.when(~is_debit, F.col("entry")), "debit": F.when(is_debit, F.col("entry"))}
-    met = scan(spans, ["merchant_id"], ["start", "is_debit"], **{name: last_known(side) for name, side in sides.items()})
+    latest = {name: last_known(side) for name, side in sides.items()}
+    met = scan(spans, ["merchant_id"], ["start", "is_debit"], **latest)
     overlaps = met.where(present(*sides)).withColumn("amount", F.least("credit.end", "debit.end") - F.col("start"))
 
     matched = F.least(*(or_zero(F.max(side["end"])) for side in sides.values())).alias("matched")

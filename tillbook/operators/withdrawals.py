@@ -7,13 +7,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.clock import LOCAL_ZONE, Clock
 from tillbook.functions.codes import CODES, Codes
-from tillbook.functions.numbers import deviation, mean, or_zero, total, total_or_zero
-from tillbook.functions.times import HOUR, floor_to, local_micros, wall_clock
+from tillbook.functions.numbers import deviation, mean, or_zero, ratio, total, total_or_zero
+from tillbook.functions.times import HOUR, floor_to, local_day, local_micros, wall_clock
 from tillbook.operators.keyed import with_names
 
 BASELINE_DAYS = 30
@@ -27,6 +27,10 @@ BASELINE_COLUMNS = [f"{name}_{grain}_{measure}" for grain in GRAINS for measure
 RECENT_COLUMNS = [f"withdrawn_{hours}h" for hours in GRAINS.values()]
 
 
+def baseline_start(clock: Clock) -> datetime:
+    return clock.hours_ago(24 * BASELINE_DAYS)
+
+
 def hourly_withdrawals(
     payments: DataFrame,
     merchants: DataFrame,
@@ -77,24 +81,48 @@ def recent_withdrawals(payments: DataFrame, merchants: DataFrame, clock: Clock,
 
 
 def withdrawal_profiles(
-    payments: DataFrame, clock: Clock, *, days: int = BASELINE_DAYS, weight: Column | int = 1, codes: Codes = CODES
+    payments: DataFrame, clock: Clock, *, days: int = BASELINE_DAYS, codes: Codes = CODES
 ) -> DataFrame:
     """The baselines and the recent totals of each merchant id, from one scan."""
-
-    def of_grain(grain: str, column: str) -> Column:
-        return F.max(F.when(F.col("grain") == grain, F.col(column)))
-
     baselines = [
-        of_grain(grain, f"{name}_{measure}").alias(f"{name}_{grain}_{measure}")
+        F.max(_of_grain(grain, f"{name}_{measure}")).alias(f"{name}_{grain}_{measure}")
         for grain in GRAINS
         for measure in _MEASURES
         for name in _STATISTICS
     ]
-    recent = [of_grain(grain, "withdrawn").alias(name) for grain, name in zip(GRAINS, RECENT_COLUMNS)]
-    grains = grain_statistics(grain_buckets(payments, clock, days=days, weight=weight, codes=codes))
+    recent = [F.max(_of_grain(grain, "withdrawn")).alias(name) for grain, name in zip(GRAINS, RECENT_COLUMNS)]
+    grains = grain_statistics(grain_buckets(payments, clock, days=days, codes=codes))
     return grains.groupBy("merchant_id").agg(*baselines, *recent)
 
 
+def daily_moments(buckets: DataFrame) -> DataFrame:
+    """What :func:`pooled_profiles` needs of a merchant's day: its totals, and each grain's buckets and scatter."""
+    figures = [F.max(_of_grain("1d", column)).alias(column) for column in _MEASURES.values()]
+    for grain, recent in zip(GRAINS, RECENT_COLUMNS):
+        bucket_count = F.count_if(F.col("grain") == grain)
+        figures += [bucket_count.alias(f"buckets_{grain}"), total(_of_grain(grain, "withdrawn")).alias(recent)]
+        for measure, column in _MEASURES.items():
+            squared_deviations = or_zero(deviation(_of_grain(grain, column)) ** 2 * (bucket_count - 1))
+            figures.append(squared_deviations.alias(f"scatter_{grain}_{measure}"))
+    return buckets.groupBy("merchant_id", local_day(F.timestamp_micros("bucket"), "UTC").alias("day")).agg(*figures)
+
+
+def pooled_profiles(days: DataFrame) -> DataFrame:
+    """:func:`withdrawal_profiles` from :func:`daily_moments`: the scatter within the days plus that between them."""
+    summed = [*_MEASURES.values(), *(f"buckets_{grain}" for grain in GRAINS)]
+    days = days.withColumns({f"all_{name}": F.sum(name).over(Window.partitionBy("merchant_id")) for name in summed})
+    baselines = []
+    for grain in GRAINS:
+        own_buckets, all_buckets = F.col(f"buckets_{grain}"), F.col(f"all_buckets_{grain}")
+        for measure, column in _MEASURES.items():
+            # Over a common denominator the difference of the two means is exact, so equal buckets deviate by exactly 0.
+            gap = ratio(F.col(column) * all_buckets - F.col(f"all_{column}") * own_buckets, own_buckets * all_buckets)
+            scatter = F.sum(F.col(f"scatter_{grain}_{measure}") + own_buckets * gap**2)
+            baselines.append(ratio(F.sum(column), F.sum(own_buckets)).alias(f"mean_{grain}_{measure}"))
+            baselines.append(F.sqrt(ratio(scatter, F.sum(own_buckets) - 1)).alias(f"std_{grain}_{measure}"))
+    return days.groupBy("merchant_id").agg(*baselines, *(total(name).alias(name) for name in RECENT_COLUMNS))
+
+
 def grain_statistics(buckets: DataFrame) -> DataFrame:
     """Per merchant id and grain: the trailing total, and the mean and deviation of bucket volumes and counts."""
     statistics = [
@@ -139,6 +167,10 @@ def grain_buckets(
     )
 
 
+def _of_grain(grain: str, column: str) -> Column:
+    return F.when(F.col("grain") == grain, F.col(column))
+
+
 def _settled(payments: DataFrame, start: datetime, end: datetime, codes: Codes) -> DataFrame:
     return payments.where(codes.is_withdrawal & F.col("finalized_at").between(start, end))
 

@@ -2,12 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillbook.clock import Clock
+from tillbook.functions.numbers import FINE_MONEY
 from tillbook.jobs.load import copy_source
 from tillbook.operators import audit
-from tillbook.plans.defaults import store_in
+from tillbook.operators.bank import MAIN_ACCOUNTS
+from tillbook.operators.keyed import stacked
+from tillbook.plans.defaults import PINNED_CLOCK, store_in
 from tillbook.sources.readers import Source, as_source, read_table, read_tables
+from tillbook.sources.schemas import DATABASE_TABLES
+from tillbook.sources.window import RefreshWindow
+
+
+def read_refresh_window(
+    spark: SparkSession, source: Source | str, *, clock: Clock = PINNED_CLOCK, accounts: Sequence[str] = MAIN_ACCOUNTS
+) -> DataFrame:
+    """The id and amount of every source row that one refresh of the daily reports fetches."""
+    window = RefreshWindow(as_source(spark, source), clock, accounts)
+    return stacked(
+        rows.select(
+            F.lit(name).alias("table_name"),
+            rows[0].alias("row_id"),
+            rows["amount" if "amount" in rows.columns else "balance"].cast(FINE_MONEY).alias("amount"),
+        )
+        for name, rows in zip(DATABASE_TABLES, map(window.table, DATABASE_TABLES))
+    )
 
 
 def source_control_totals(spark: SparkSession, source: Source | str, *, output: str | None = None) -> DataFrame:

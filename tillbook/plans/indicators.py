@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.clock import Clock
@@ -30,54 +32,54 @@ def indicator_backfill(spark: SparkSession, source: Source | str, *, output: str
 
 def pix_per_minute(spark: SparkSession, source: Source | str, *, clock: Clock = PINNED_CLOCK) -> DataFrame:
     """Each merchant's paid deposits and withdrawals per active minute of the last hour."""
-    return indicators.pix_per_minute(*_tables(spark, source, clock), clock)
+    return indicators.pix_per_minute(*_tables(spark, source, clock.hours_ago(1)), clock)
 
 
 def daily_pix_count(spark: SparkSession, source: Source | str, *, clock: Clock = PINNED_CLOCK) -> DataFrame:
     """Each merchant's number of paid deposits and withdrawals today."""
-    return indicators.daily_pix_count(*_tables(spark, source, clock), clock)
+    return indicators.daily_pix_count(*_tables(spark, source, clock.day_start), clock)
 
 
 def daily_fee_revenue(spark: SparkSession, source: Source | str, *, clock: Clock = PINNED_CLOCK) -> DataFrame:
     """The fees that each merchant has paid today."""
-    return indicators.daily_fee_revenue(*_tables(spark, source, clock), clock)
+    return indicators.daily_fee_revenue(*_tables(spark, source, clock.day_start), clock)
 
 
 def monthly_fee_revenue(spark: SparkSession, source: Source | str, *, clock: Clock = PINNED_CLOCK) -> DataFrame:
     """The fees that each merchant has paid this month."""
-    return indicators.monthly_fee_revenue(*_tables(spark, source, clock), clock)
+    return indicators.monthly_fee_revenue(*_tables(spark, source, clock.month_start), clock)
 
 
 def conversion_rate(spark: SparkSession, source: Source | str, *, clock: Clock = PINNED_CLOCK) -> DataFrame:
     """The fraction of each merchant's payments today that were paid."""
-    return indicators.conversion_rate(*_tables(spark, source, clock), clock)
+    return indicators.conversion_rate(*_tables(spark, source, clock.day_start), clock)
 
 
 def failure_rate(spark: SparkSession, source: Source | str, *, clock: Clock = PINNED_CLOCK) -> DataFrame:
     """The fraction of each merchant's payments today that failed."""
-    return indicators.failure_rate(*_tables(spark, source, clock), clock)
+    return indicators.failure_rate(*_tables(spark, source, clock.day_start), clock)
 
 
 def hourly_withdrawals(spark: SparkSession, source: Source | str, *, clock: Clock = PINNED_CLOCK) -> DataFrame:
     """Each merchant's withdrawals per local hour of the last 30 days."""
-    start = clock.hours_ago(24 * withdrawals.BASELINE_DAYS)
-    return withdrawals.hourly_withdrawals(*_tables(spark, source, clock), start, clock.now, zone=clock.zone)
+    start = withdrawals.baseline_start(clock)
+    return withdrawals.hourly_withdrawals(*_tables(spark, source, start), start, clock.now, zone=clock.zone)
 
 
 def withdrawal_buckets(spark: SparkSession, source: Source | str, *, clock: Clock = PINNED_CLOCK) -> DataFrame:
     """Each merchant's withdrawals per hour, half-day and day of the last 30 days."""
-    return withdrawals.withdrawal_buckets(*_tables(spark, source, clock), clock)
+    return withdrawals.withdrawal_buckets(*_tables(spark, source, withdrawals.baseline_start(clock)), clock)
 
 
 def withdrawal_baselines(spark: SparkSession, source: Source | str, *, clock: Clock = PINNED_CLOCK) -> DataFrame:
     """What each merchant usually withdraws in an hour, a half-day and a day."""
-    return withdrawals.withdrawal_baselines(*_tables(spark, source, clock), clock)
+    return withdrawals.withdrawal_baselines(*_tables(spark, source, withdrawals.baseline_start(clock)), clock)
 
 
 def recent_withdrawals(spark: SparkSession, source: Source | str, *, clock: Clock = PINNED_CLOCK) -> DataFrame:
     """Each merchant's withdrawn volume over the trailing hour, half-day and day."""
-    return withdrawals.recent_withdrawals(*_tables(spark, source, clock), clock)
+    return withdrawals.recent_withdrawals(*_tables(spark, source, clock.hours_ago(24)), clock)
 
 
-def _tables(spark: SparkSession, source: Source | str, clock: Clock) -> list[DataFrame]:
-    return read_tables(spark, source, "payments", "merchants", since=indicators.horizon(clock))
+def _tables(spark: SparkSession, source: Source | str, since: datetime) -> list[DataFrame]:
+    return read_tables(spark, source, "payments", "merchants", since=since)

@@ -51,7 +51,8 @@ def daily_payment_summary(spark: SparkSession, source: Source | str, *, clock: C
 
 def backoffice_adjustments(spark: SparkSession, source: Source | str, *, clock: Clock = PINNED_CLOCK) -> DataFrame:
     """Today's 100 earliest adjustment totals by merchant, description and minute."""
-    return ledger.backoffice_adjustments(*read_tables(spark, source, "adjustments", "merchants"), clock)
+    tables = read_tables(spark, source, "adjustments", "merchants", since=clock.day_start)
+    return ledger.backoffice_adjustments(*tables, clock)
 
 
 def write_daily_log(

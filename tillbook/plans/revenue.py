@@ -23,7 +23,8 @@ def fee_revenue_ranking(spark: SparkSession, source: Source | str) -> DataFrame:
 
 def fee_month_comparison(spark: SparkSession, source: Source | str, *, clock: Clock = PINNED_CLOCK) -> DataFrame:
     """Each merchant's fees and take rate so far this month, and at this point of the month before."""
-    return revenue.fee_month_comparison(*read_tables(spark, source, "payments", "merchants"), clock)
+    tables = read_tables(spark, source, "payments", "merchants", since=clock.month_earlier().month_start)
+    return revenue.fee_month_comparison(*tables, clock)
 
 
 def merchant_cohort_retention(spark: SparkSession, source: Source | str) -> DataFrame:

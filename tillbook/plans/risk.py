@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.clock import Clock
+from tillbook.clock import Clock, midnight
 from tillbook.models import anomalies, forecasts
 from tillbook.operators import risk, sketches
+from tillbook.operators.withdrawals import BASELINE_DAYS, baseline_start
 from tillbook.plans.defaults import PINNED_CLOCK
 from tillbook.sources.readers import Source, read_table, read_tables
 
 
 def withdrawal_alerts(spark: SparkSession, source: Source | str, *, clock: Clock = PINNED_CLOCK) -> DataFrame:
     """Recent withdrawals as z-scores against each merchant's baselines."""
-    return risk.withdrawal_alerts(*read_tables(spark, source, "payments", "merchants"), clock)
+    tables = read_tables(spark, source, "payments", "merchants", since=baseline_start(clock))
+    return risk.withdrawal_alerts(*tables, clock)
 
 
 def withdrawal_alert_backtest(spark: SparkSession, source: Source | str) -> DataFrame:
@@ -30,14 +34,14 @@ def seasonal_withdrawal_baselines(
     spark: SparkSession, source: Source | str, *, clock: Clock = PINNED_CLOCK
 ) -> DataFrame:
     """What each merchant usually withdraws at each hour of the day, quiet days included."""
-    return risk.seasonal_withdrawal_baselines(read_table(spark, source, "payments"), clock)
+    return risk.seasonal_withdrawal_baselines(_whole_baseline_days(spark, source, clock), clock)
 
 
 def clipped_withdrawal_baselines(
     spark: SparkSession, source: Source | str, *, clock: Clock = PINNED_CLOCK
 ) -> DataFrame:
     """Each merchant's hourly baseline with its spikes taken out."""
-    return risk.clipped_withdrawal_baselines(read_table(spark, source, "payments"), clock)
+    return risk.clipped_withdrawal_baselines(_whole_baseline_days(spark, source, clock), clock)
 
 
 def approx_amount_quantiles(spark: SparkSession, source: Source | str) -> DataFrame:
@@ -53,3 +57,8 @@ def withdrawal_anomaly_model(spark: SparkSession, source: Source | str) -> DataF
 def withdrawal_forecast(spark: SparkSession, source: Source | str, *, clock: Clock = PINNED_CLOCK) -> DataFrame:
     """Last week's daily withdrawals per provider, as forecast the day before it began and as they turned out."""
     return forecasts.withdrawal_forecast(read_table(spark, source, "payments"), clock.last_week, zone=clock.zone)
+
+
+def _whole_baseline_days(spark: SparkSession, source: Source | str, clock: Clock) -> DataFrame:
+    since = min(baseline_start(clock), midnight(clock.today - timedelta(days=BASELINE_DAYS), clock.zone))
+    return read_table(spark, source, "payments", since)

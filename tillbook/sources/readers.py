@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime
+from functools import reduce
+from operator import or_
 from typing import Protocol, runtime_checkable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,14 +15,19 @@ from pyspark.sql.types import StructField, StructType
 
 from tillbook.folders import Folder
 from tillbook.functions.times import local_day
+from tillbook.operators.keyed import stacked
 from tillbook.sinks.table import StoredTable
+from tillbook.sources.csv_files import read_csv
 from tillbook.sources.formats import read_options
-from tillbook.sources.lateness import limit_lateness
-from tillbook.sources.schemas import DATABASE_TABLES, LONG, SCHEMAS, conform
+from tillbook.sources.layouts import check_each_file, checked_on_arrival, marking_absence, with_other_names
+from tillbook.sources.schemas import AGEING_TIMES, DATABASE_TABLES, LONG, SCHEMAS, conform, delivered_fields
 
 FILE_FORMATS = ("parquet", "orc", "csv", "json")
 SOURCE_KINDS = (*FILE_FORMATS, "jdbc", "stored")
 
+# By default Spark passes over a new file whose time stamp is a week older than the newest, as a restored one's may be.
+_STREAM_OPTIONS = {"maxBytesPerTrigger": str(16 * 2**30), "maxFileAge": "36500d"}
+
 
 @runtime_checkable
 class Source(Protocol):
@@ -34,17 +41,22 @@ class Source(Protocol):
 class FileSource:
     """A folder with one file, or one folder of files, per table, named like ``payments.parquet``.
 
-    ``options`` go to Spark's reader. ``lateness`` is passed to :func:`limit_lateness` when a feed is read as a stream.
+    Every file must have all of its table's columns, under either of their names. ``options`` go to Spark's reader.
     """
 
     spark: SparkSession
     folder: str
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
-    lateness: timedelta | None = None
 
     def table(self, name: str, since: datetime | None = None) -> DataFrame:
-        return conform(self._as_delivered(name), name)
+        if self.file_format == "csv":
+            return stacked(conform(rows, name) for rows in read_csv(self.spark, self._path(name), self.options))
+        rows = self._as_delivered(name)
+        conformed = conform(rows, name)
+        if Folder(self.spark, self.folder).has_folder(f"{name}.{self.file_format}"):
+            check_each_file(self._as_delivered(name, marking_absence(rows.schema)), name, self.file_format)
+        return conformed
 
     def stream(self, name: str) -> DataFrame:
         """The table's files, and those that are added later, as a stream with its declared schema.
@@ -58,15 +70,18 @@ class FileSource:
         if not root.has_folder(entry):
             # A file stream wants a folder or a pattern, so a lone file is named as a pattern.
             entry = f"{{{entry}}}"
-        reader = self.spark.readStream.format(self.file_format).schema(layout)
-        reader = reader.option("maxBytesPerTrigger", 16 * 2**30).options(**self._options())
-        rows = conform(reader.load(f"{self.folder}/{entry}"), name)
-        is_limited = self.lateness is not None and "received_at" in rows.columns
-        return limit_lateness(rows, self.lateness) if is_limited else rows
+        reader = self.spark.readStream.format(self.file_format).options(**_STREAM_OPTIONS | self._options())
+        if self.file_format == "csv":
+            # Spark itself holds each file's header against the layout.
+            return conform(reader.load(f"{self.folder}/{entry}", schema=layout), name)
+        rows = reader.load(f"{self.folder}/{entry}", schema=marking_absence(with_other_names(layout, name)))
+        return conform(checked_on_arrival(rows, name), name)
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.{self.file_format}"
 
-    def _as_delivered(self, name: str) -> DataFrame:
-        reader = self.spark.read.format(self.file_format).options(**self._options())
-        return reader.load(f"{self.folder}/{name}.{self.file_format}")
+    def _as_delivered(self, name: str, layout: StructType | None = None) -> DataFrame:
+        return self.spark.read.load(self._path(name), self.file_format, layout, mergeSchema=True, **self._options())
 
     def _options(self) -> dict[str, str]:
         return {**read_options(self.file_format), **self.options}
@@ -76,6 +91,9 @@ class FileSource:
 class JdbcSource:
     """The payment database, read over ``connections`` parallel ranges of each table's id.
 
+    The ranges divide the ids of the wanted period, so that all connections share the work of a refresh. The first range
+    is open below and so also finds the few old payments that settled lately.
+
     ``options`` go to Spark's JDBC reader, for instance ``user`` and ``password``. Column lists and filters are
     pushed down into the database. Every scan reads it anew, so run the analyses, which may pass over a table several
     times, on a :class:`StoredSource` while the database is being written to.
@@ -91,14 +109,20 @@ class JdbcSource:
         database_table = self.table_names.get(name, name)
         whole = self._load(dbtable=database_table)
         conformed = conform(whole, name)
-        declared_id = SCHEMAS[name][0].name
-        id_column = declared_id if declared_id in map(str.lower, whole.columns) else "id"
+        id_column, *time_columns = (
+            delivered_fields(whole.schema, name, declared)[0].name
+            for declared in (SCHEMAS[name][0].name, *(AGEING_TIMES.get(name, ()) if since else ()))
+        )
         bounds = f"SELECT MIN({id_column}) AS lowest, MAX({id_column}) AS highest FROM {database_table}"
+        if time_columns:
+            bounds += f" WHERE {time_columns[0]} >= '{since.astimezone(UTC).isoformat(' ')}'"
         lowest, highest = self._load(query=bounds).first()
-        if lowest == highest:
+        if lowest != highest:
+            ranges = {"partitionColumn": id_column, "lowerBound": lowest, "upperBound": highest}
+            conformed = conform(self._load(dbtable=database_table, numPartitions=self.connections, **ranges), name)
+        if not time_columns:
             return conformed
-        ranges = {"partitionColumn": id_column, "lowerBound": lowest, "upperBound": highest}
-        return conform(self._load(dbtable=database_table, numPartitions=self.connections, **ranges), name)
+        return conformed.where(reduce(or_, (F.col(time) >= since for time in AGEING_TIMES[name])))
 
     def _load(self, **options: object) -> DataFrame:
         # Without a fetch size, PostgreSQL hands a task its whole range at once.
@@ -111,12 +135,13 @@ class StoredSource:
 
     Payments are filed under the later of their two times. A refresh thus opens only the last month's folders, however
     long the history, and still finds an old payment that settled today. ``version`` is that of the last merged change.
+    Adjustments are filed by day as well.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
+        self.spark, self.folder = spark, folder
         schemas = SCHEMAS | {"payments": StructType([*SCHEMAS["payments"], StructField("version", LONG)])}
-        days = {"payments": last_active_day()}
+        days = {"payments": last_active_day(), "adjustments": local_day("created_at", "UTC")}
         self.copies = {
             name: StoredTable(spark, f"{folder}/{name}", schemas[name], day=days.get(name)) for name in DATABASE_TABLES
         }

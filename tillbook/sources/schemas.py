@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
+    DateType,
     DecimalType,
     IntegralType,
     LongType,
@@ -80,8 +81,13 @@ DATABASE_COLUMNS = {
     "bank_balances": {"snapshot_id": "id", "account": "account_bank_text", "observed_at": "date_time"},
 }
 
-# A date, or a date and time, with no zone after it.
-_ZONELESS = r"\A\s*+[0-9]++-[0-9]++-[0-9]++(?:[ T][0-9:.]++)?+\s*+\z"
+# The times by which a table's rows age, the first of which also orders its ids. The newest balance counts however old.
+AGEING_TIMES = {"payments": ("created_at", "finalized_at"), "adjustments": ("created_at",)}
+
+# A whole date, perhaps with a time of day, and then with or without a zone. Spark's own cast would also take a bare
+# year or a bare time of day, and make up the rest.
+_DATE, _TIME = r"\A\s*+[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", r"[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6}+0*+)?+)?+"
+_ZONELESS, _ZONED = rf"{_DATE}(?:{_TIME})?+\s*+\z", rf"{_DATE}{_TIME}\s*+[A-Za-z+-]"
 
 
 class MissingColumnError(ValueError):
@@ -95,17 +101,25 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     reads it. Times without a zone are UTC. Columns that have the declared type already are only renamed, so that
     filters on them still reach the scan.
     """
-    delivered = {field.name.lower(): field for field in rows.schema}
-    database_names = DATABASE_COLUMNS.get(table, {})
     columns = []
     for declared in SCHEMAS[table]:
-        found = delivered.get(declared.name) or delivered.get(database_names.get(declared.name))
-        if found is None:
+        found = delivered_fields(rows.schema, table, declared.name)
+        if not found:
             raise MissingColumnError(f"{table} has no column {declared.name}; it has {', '.join(rows.columns)}")
-        columns.append(_convert(found, declared, table).alias(declared.name))
+        columns.append(F.coalesce(*(_convert(field, declared, table) for field in found)).alias(declared.name))
     return rows.select(*columns)
 
 
+def column_names(table: str, declared: str) -> list[str]:
+    """The names under which a source may deliver a declared column."""
+    return list(dict.fromkeys([declared, DATABASE_COLUMNS.get(table, {}).get(declared, declared)]))
+
+
+def delivered_fields(layout: StructType, table: str, declared: str) -> list[StructField]:
+    """The fields that hold a declared column. There are two if some files use one name and some the other."""
+    return [field for name in column_names(table, declared) for field in layout if field.name.lower() == name]
+
+
 def _convert(found: StructField, declared: StructField, table: str) -> Column:
     value, target = F.col(found.name), declared.dataType
     if found.dataType == target:
@@ -116,7 +130,12 @@ def _convert(found: StructField, declared: StructField, table: str) -> Column:
     if target == INSTANT and isinstance(found.dataType, TimestampNTZType):
         converted = utc_instant(value)
     elif target == INSTANT and found.dataType == TEXT:
-        converted = F.when(value.rlike(_ZONELESS), utc_instant(value.try_cast("timestamp_ntz"))).otherwise(converted)
+        as_utc = utc_instant(value.try_cast("timestamp_ntz"))
+        converted = F.when(value.rlike(_ZONED), converted).when(value.rlike(_ZONELESS), as_utc)
+    elif target == INSTANT and found.dataType == DateType():
+        converted = utc_instant(value.cast("timestamp_ntz"))
+    elif target == INSTANT:
+        converted = F.lit(None).cast(INSTANT)
     elif isinstance(target, NumericType) and (found.dataType, target) != (TEXT, LONG):
         converted = F.when(converted == value.try_cast("decimal(38,18)"), converted)
     complaint = F.format_string(f"{table}.{declared.name}: '%s' does not fit {target.simpleString()}", value)
