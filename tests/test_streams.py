@@ -17,22 +17,25 @@ from tillbook.plans import live
 from tillbook.plans.catalog import named_queries, named_statements
 from tillbook.plans.defaults import PINNED_CLOCK
 from tillbook.streaming.indicators import keep_indicators
+from tillbook.streaming.journal import Journal
 from tillbook.streaming.ledger import keep_payment_log
 from tillbook.streaming.runner import UNTIL_DRAINED
 
 FEEDS = ("payment_changes", "adjustment_feed", "bank_balances")
 # How many tables each job writes per batch. It is stopped just before the last of them.
 WRITES_PER_BATCH = {
-    "stream_merchant_indicators": 2,
-    "stream_daily_payment_summary": 2,
+    "stream_merchant_indicators": 4,
+    "stream_daily_payment_summary": 3,
     "stream_backoffice_adjustments": 2,
     "stream_latest_bank_balances": 1,
-    "stream_merchant_net_flow": 1,
-    "stream_withdrawal_alerts": 2,
+    "stream_merchant_net_flow": 2,
+    "stream_merchant_balances": 2,
+    "stream_withdrawal_alerts": 3,
     "stream_withdrawal_bursts": 2,
     "stream_provider_failure_rates": 1,
-    "stream_stuck_payments": 2,
+    "stream_stuck_payments": 3,
 }
+EARLIER_STOPS = [("stream_merchant_indicators", 2), ("stream_daily_payment_summary", 2), ("stream_stuck_payments", 2)]
 
 
 def deliver(folder, piece, pieces=2):
@@ -59,7 +62,7 @@ def feed(spark, tmp_path):
     return run
 
 
-@pytest.mark.parametrize(("name", "last_write"), [*WRITES_PER_BATCH.items(), ("stream_merchant_indicators", 1)])
+@pytest.mark.parametrize(("name", "last_write"), [*WRITES_PER_BATCH.items(), *EARLIER_STOPS])
 def test_a_stream_resumes_with_nothing_lost_or_counted_twice(spark, tmp_path, name, last_write):
     run = partial(named_queries()[name], spark, tmp_path, output=f"{tmp_path}/live")
     deliver(tmp_path, 0)
@@ -119,28 +122,41 @@ def test_one_run_takes_file_after_file_and_empties_a_day_that_a_change_leaves(sp
     assert log.query.lastProgress["batchId"] == 2
 
 
-def test_a_limit_on_lateness_drops_what_is_later_and_frees_the_state(spark, frame, reports, tmp_path):
-    def arrival(payment_id, version, status, created_day, received_day):
-        *values, _ = change(payment_id, version, status, f"2024-03-{created_day} 12:00")
-        return *values, f"2024-03-{received_day} 12:00"
+def test_a_journal_keeps_few_parts_and_takes_a_batch_once(spark, reports):
+    journal = Journal(reports, "numbers", spark.range(1).schema, "id")
+    for batch_id in (0, 1, 2, 2, 3, 4):
+        journal.add(spark.range(batch_id, batch_id + 1), batch_id)
+    assert len(journal.table.parts()) == 2
+    assert_rows(journal.find(spark.createDataFrame([(-(2**63),), (2,), (4,), (2**63 - 1,)], "id long")), [(2,), (4,)])
 
-    first = [arrival(1, 1, "PAID", 10, 10), arrival(2, 1, "PAID", 10, 10)]
-    in_time, too_late = arrival(1, 2, "REFUNDED", 10, 12), arrival(2, 2, "REFUNDED", 10, 21)
-    for rows in (first, [in_time], [arrival(5000, 1, "PAID", 20, 20)], [too_late], first):
-        add_file(tmp_path, "payment_changes", rows)
-    source = FileSource(spark, tmp_path, options={"maxBytesPerTrigger": "1"}, lateness=timedelta(days=2))
-    merchants = partial(frame, "merchants", TABLES["merchants"])
-    log = keep_payment_log(source.stream("payment_changes"), merchants, reports, trigger=UNTIL_DRAINED)
+    journal.add(spark.range(5, 6), 5, lambda rows: rows.where("id > 3"), merge_all=True)
+    assert len(journal.table.parts()) == 1
+    assert_rows(journal.table.read(), [(4,), (5,)])
 
-    assert_rows(log.result().select("day", "txn_count"), [(date(2024, 3, 10), 1), (date(2024, 3, 20), 1)])
-    blocks_held = [progress["stateOperators"][0]["numRowsTotal"] for progress in log.query.recentProgress]
-    assert max(blocks_held) == 2 and blocks_held[-1] == 1
+
+def test_a_newer_snapshot_becomes_the_opening_balance_with_nothing_counted_twice(feed, tmp_path):
+    job, nights = live.stream_merchant_balances, [utc("2024-03-01 02:55"), utc("2024-03-02 02:55")]
+    add_file(tmp_path, "merchant_snapshots", [(1, "Alfa", "100", nights[0]), (2, "Beta", " 7", nights[0])])
+    add_file(
+        tmp_path, "adjustment_feed", [(1, 1, None, 5, nights[1], nights[1])] * 2 + [(2, 2, None, 9, None, nights[1])]
+    )
+    withdrawals = [change(1, 1, "PAID", nights[0]), change(2, 1, "PAID", "2024-03-01 12:00", 30)]
+    assert_rows(feed(job, *withdrawals), [(1, nights[0], 100, -30, 5, 75), (2, None, 0, 0, 0, 0)])
+
+    add_file(tmp_path, "merchant_snapshots", [(1, "Alfa", "75", nights[1])])
+    refunded = feed(job, change(2, 2, "REFUNDED", "2024-03-02 09:00", 30))
+    assert_rows(refunded, [(1, nights[1], 75, 30, 0, 105), (2, None, 0, 0, 0, 0)])
 
 
-def test_a_generous_limit_on_lateness_changes_no_result(spark, awkward_folder):
-    source = FileSource(spark, awkward_folder, options={"maxBytesPerTrigger": "1"}, lateness=timedelta(days=90))
-    name = "stream_merchant_net_flow"
-    assert_matches_sql(named_queries()[name](spark, source), named_statements()[name], awkward_folder)
+def test_a_late_request_completes_a_short_run_and_leaves_later_days_files_alone(feed):
+    def requests(day, *minutes):
+        return [change(100 * day + minute, 1, "PENDING", f"2024-03-{day} 12:{minute}") for minute in minutes]
+
+    job = live.stream_withdrawal_bursts
+    files = feed(job, *requests(10, 10, 20), *requests(15, 10, 11, 12)).inputFiles()
+    bursts = feed(job, *requests(10, 30))
+    assert_rows(bursts.select("started_at", "request_count"), [(utc(f"2024-03-{day} 12:10"), 3) for day in (10, 15)])
+    assert files and set(files) < set(bursts.inputFiles())
 
 
 def test_a_late_request_joins_two_runs_across_midnight(feed):

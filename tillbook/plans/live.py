@@ -15,6 +15,7 @@ from tillbook.clock import Clock, midnight
 from tillbook.plans.defaults import PINNED_CLOCK, reports_in
 from tillbook.sources.readers import FileSource, read_stream, read_table
 from tillbook.streaming import ledger, monitors
+from tillbook.streaming.balances import keep_merchant_balances
 from tillbook.streaming.indicators import keep_indicators
 from tillbook.streaming.runner import UNTIL_DRAINED, Trigger
 
@@ -72,6 +73,14 @@ def stream_merchant_net_flow(
     return ledger.keep_net_flows(*feeds, reports_in(spark, output), trigger=trigger).result()
 
 
+def stream_merchant_balances(
+    spark: SparkSession, source: FileSource | str, *, output: str | None = None, trigger: Trigger = UNTIL_DRAINED
+) -> DataFrame:
+    """Keep each merchant's balance current from its latest nightly snapshot and both feeds."""
+    feeds = (read_stream(spark, source, name) for name in ("merchant_snapshots", "payment_changes", "adjustment_feed"))
+    return keep_merchant_balances(*feeds, reports_in(spark, output), trigger=trigger).result()
+
+
 def stream_withdrawal_alerts(
     spark: SparkSession,
     source: FileSource | str,

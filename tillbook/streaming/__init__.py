@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep stored tables current from feeds.
 
-Feeds repeat rows and deliver them out of order, days late at times, and money must not go missing for that. So by
-default the jobs remember every id in Spark's state store, drop nothing, and correct whichever days a batch touches. To
-bound that memory, pass a feed through :func:`~tillbook.sources.lateness.limit_lateness`.
+Feeds repeat rows and deliver them out of order, days late at times, and money must not go missing for that. So the
+jobs set no watermark and drop nothing: they remember what they have seen, look up only the ids that a batch mentions,
+and correct whichever days it touches.
 
 Each ``keep_*`` function takes streaming DataFrames, from files, Kafka or anywhere else, and returns the started
 query. Its checkpoint lies beside its tables, so starting it again on the same output resumes it.

@@ -1,61 +1,59 @@
 """From a feed with repeats and competing versions to rows that can simply be summed.
 
-A running total cannot forget a row, but a new version of a payment may undo or move the old one. :func:`changelog`
-remembers what each payment counts for at present and, when that changes, emits the old entry with the sign -1 and the
-new one with +1. Its work for a batch thus follows the batch, not the history.
+A running total cannot forget a row, but a new version of a payment may undo or move the old one.
+:func:`follow_versions` joins each batch to a journal of what its payments count for at present and, where that changes,
+passes on the old entry with the sign -1 and the new one with +1. All of it runs in the JVM, and no payment but the
+batch's is shuffled.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import DateType, StructType, TimestampType
+from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.numbers import MONEY, or_zero
-from tillbook.sources.lateness import lateness_millis
+from tillbook.operators.keyed import newest, present
+from tillbook.session import cached
+from tillbook.sinks.reports import Reports
+from tillbook.streaming.journal import Journal
+from tillbook.streaming.runner import Trigger, start
 
-# Executors get this module's task functions with the task, so the package need not be installed on them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# State is kept per block of 2^10 consecutive payment ids. That bounds a state row, and spreads the cost of a Python
-# call over many payments where ids come from a sequence. Widely scattered ids give the same results at one call each.
-_BLOCK_BITS = 10
-_BLOCK_STATE = "payment_ids array<long>, versions array<long>, entries array<string>, forget_at long"
-# Times are packed as numbers, which is exact and faster than formatting and parsing them.
-_TO_NUMBER = {TimestampType(): F.unix_micros, DateType(): F.unix_date}
-_FROM_NUMBER = {TimestampType(): F.timestamp_micros, DateType(): F.date_from_unix_date}
+def payment_versions(changes: DataFrame, entry: Column) -> DataFrame:
+    """The feed as :func:`follow_versions` takes it. ``entry`` is a struct, or null if a version counts for nothing."""
+    return changes.select(F.col("payment_id").alias("id"), "version", entry.alias("entry"))
 
 
-def changelog(changes: DataFrame, entry: Column) -> DataFrame:
-    """Signed entries that always add up to the ``entry`` of each payment's highest version so far.
+def follow_versions(
+    name: str, versions: DataFrame, write: Callable[[DataFrame, int], None], reports: Reports, trigger: Trigger
+) -> StreamingQuery:
+    """Call ``write`` with signed entries that add up to the ``entry`` of each thing's highest ``version`` so far.
 
-    ``entry`` is a struct, or null for a version that counts for nothing. The result has ``sign`` and its fields.
+    A thing is known by its ``id`` and any further columns. The rows for ``write`` have ``sign`` and the entry's fields.
+    After a stop it may get the same rows again under the same batch number.
     """
-    columns, timeout = ["payment_id", "version", entry.alias("entry")], GroupStateTimeout.NoTimeout
-    if (lateness := lateness_millis(changes)) is not None:
-        columns += ["received_at", (F.unix_millis("received_at") + lateness).alias("forget_at")]
-        timeout = GroupStateTimeout.EventTimeTimeout
-    entries = changes.select(*columns)
-    layout = entries.schema["entry"].dataType
-    # Python never looks inside an entry, so it travels as JSON text and its decimals are not converted.
-    packed = F.when(F.col("entry").isNotNull(), F.struct(*_compact_fields(layout)))
-    versions = entries.withColumn("entry", F.to_json(packed))
+    keys = [column for column in versions.columns if column not in ("version", "entry")]
+    journal = Journal(reports, f"{name}/versions", versions.schema, "id")
+    highest = partial(newest, keys=keys, order_by=["version"])
+    signed = F.expr("array(struct(1L AS sign, entry), struct(-1L AS sign, held.entry AS entry))")
 
-    thinned = versions.mapInArrow(_highest_per_chunk, versions.schema)
-    blocks = thinned.withColumn("block", F.shiftright("payment_id", _BLOCK_BITS)).groupBy("block")
-    signed = blocks.applyInPandasWithState(_advance_block, "sign long, entry string", _BLOCK_STATE, "append", timeout)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # The journal is written last, so a batch that is in it has been dealt with entirely.
+        if journal.has(batch_id):
+            return
+        held = highest(journal.find(batch)).select(*keys, F.struct("version", "entry").alias("held"))
+        with cached(highest(batch).join(held, keys, "left").where("held IS NULL OR version > held.version")) as winners:
+            moved = winners.where(~F.col("entry").eqNullSafe(F.col("held.entry"))).select(F.inline(signed))
+            write(moved.where(present("entry")).select("sign", "entry.*"), batch_id)
+            if not winners.isEmpty():
+                journal.add(winners, batch_id, highest)
 
-    # Exploding keeps the optimiser from parsing the text once per field.
-    unpacked = F.explode(F.array(F.from_json("entry", entries.select(packed).schema[0].dataType)))
-    return signed.withColumn("entry", unpacked).select("sign", *_restored_fields(layout))
+    return start(name, versions, write_batch, reports, trigger)
 
 
 def once(feed: DataFrame, *keys: str) -> DataFrame:
@@ -65,9 +63,7 @@ def once(feed: DataFrame, *keys: str) -> DataFrame:
         for chunk in chunks:
             yield chunk.filter(pa.array(~chunk.select(keys).to_pandas().duplicated()))
 
-    thinned = feed.mapInArrow(without_copies, feed.schema)
-    deduplicate = thinned.dropDuplicates if lateness_millis(feed) is None else thinned.dropDuplicatesWithinWatermark
-    return deduplicate(list(keys))
+    return feed.mapInArrow(without_copies, feed.schema).dropDuplicates(list(keys))
 
 
 def as_moves(signed: DataFrame) -> DataFrame:
@@ -84,49 +80,11 @@ def as_moves(signed: DataFrame) -> DataFrame:
     return signed.withColumns(moves).drop("sign", "amount")
 
 
+def signed_layout(versions: DataFrame) -> DataFrame:
+    """A frame shaped like those that :func:`follow_versions` passes on, from which to derive the tables' schemas."""
+    return versions.select(F.lit(1).cast("long").alias("sign"), "entry.*")
+
+
 def priced_volume() -> Column:
     """The volume of summed moves as a plain sum would give it: null if no payment in it has an amount."""
     return F.when(F.col("priced_count") > 0, F.col("volume"))
-
-
-def _compact_fields(layout: StructType) -> list[Column]:
-    """The fields of ``entry`` under short names, since every entry in the state repeats them."""
-    return [_TO_NUMBER.get(part.dataType, F.col)(f"entry.{part.name}").alias(f"f{n}") for n, part in enumerate(layout)]
-
-
-def _restored_fields(layout: StructType) -> list[Column]:
-    return [_FROM_NUMBER.get(part.dataType, F.col)(f"entry.f{n}").alias(part.name) for n, part in enumerate(layout)]
-
-
-def _highest_per_chunk(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin the feed out before the shuffle, so that one much-repeated payment cannot swamp a task."""
-    for chunk in chunks:
-        yield chunk.filter(pa.array(_is_highest(chunk["payment_id"].to_numpy(), chunk["version"].to_numpy())))
-
-
-def _advance_block(_: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    *stored, forget_at = state.get if state.exists else ([], [], [], 0)
-    held = [np.array(values, dtype) for values, dtype in zip(stored, (np.int64, np.int64, object))]
-    for chunk in chunks:
-        arrived = (chunk[name].to_numpy() for name in ("payment_id", "version", "entry"))
-        ids, versions, entries = (np.concatenate(pair) for pair in zip(held, arrived))
-        was_held, is_held = np.arange(len(ids)) < len(held[0]), _is_highest(ids, versions)
-        held = [ids[is_held], versions[is_held], entries[is_held]]
-        moved = (was_held != is_held) & pd.notna(entries)
-        yield pd.DataFrame({"sign": np.where(is_held[moved], 1, -1), "entry": entries[moved]})
-        if "forget_at" in chunk:
-            forget_at = max(forget_at, int(chunk["forget_at"].max()), state.getCurrentWatermarkMs() + 1)
-    state.update((*(values.tolist() for values in held), forget_at))
-    if forget_at:
-        state.setTimeoutTimestamp(forget_at)
-
-
-def _is_highest(ids: np.ndarray, versions: np.ndarray) -> np.ndarray:
-    """Mark the first row that has the highest version of each id."""
-    highest_first = np.argsort(~versions, kind="stable")
-    marks = np.zeros(len(ids), dtype=bool)
-    marks[highest_first[np.unique(ids[highest_first], return_index=True)[1]]] = True
-    return marks

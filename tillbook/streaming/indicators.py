@@ -1,41 +1,38 @@
 """The indicator table, kept current from an extract of the payments and the change feed that follows it.
 
 A payment leaves up to two marks in time: where it was created and, if it is a withdrawal, where it settled. Each batch
-of signed marks is added to totals per merchant and hour, and appended to a journal that keeps the exact instants. A
-refresh reads the totals for whole hours and the journal only for the few hours in which a period starts or ends. It
-is thus exact to the microsecond without going through a month of payments every minute.
+of signed marks goes into a journal. A day that no period starts or ends in any more is summed up once, per merchant,
+and again only for a merchant that a late change touches. A refresh pools those summaries with the marks of today,
+yesterday and the day on which the baselines begin, and is thus exact to the microsecond.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import UTC, datetime
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from datetime import date, datetime, timedelta
 from functools import reduce
 from operator import or_
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from tillbook.clock import Clock
-from tillbook.folders import Folder
+from tillbook.clock import Clock, midnight
 from tillbook.functions.codes import CODES, Codes
 from tillbook.functions.numbers import total
-from tillbook.functions.times import HOUR, local_day, local_micros
-from tillbook.operators.indicators import merchant_indicators
+from tillbook.functions.times import local_day, micros, start_of_day
+from tillbook.operators.indicators import activity, horizon, indicator_table
 from tillbook.operators.keyed import stacked
-from tillbook.operators.withdrawals import BASELINE_DAYS, GRAINS
-from tillbook.sinks.merge import accumulate
+from tillbook.operators.withdrawals import baseline_start, daily_moments, grain_buckets, pooled_profiles
 from tillbook.sinks.reports import Reports, write_snapshot
-from tillbook.sources.schemas import LONG, SCHEMAS
-from tillbook.streaming.changelog import as_moves, changelog, priced_volume
-from tillbook.streaming.runner import EVERY_MINUTE, LiveTable, Trigger, heartbeat, start
+from tillbook.sinks.table import StoredTable
+from tillbook.sources.schemas import SCHEMAS
+from tillbook.streaming.changelog import as_moves, follow_versions, payment_versions, priced_volume, signed_layout
+from tillbook.streaming.journal import Journal
+from tillbook.streaming.runner import EVERY_MINUTE, LiveTable, Trigger, heartbeat
 
-_FOLDER = "streams/indicators"
 _KIND = ["merchant_id", "status", "method", "is_settlement"]
-_TIMES = {False: "created_at", True: "finalized_at"}
-_BASELINE_HOURS = 24 * BASELINE_DAYS
 # The extract's rows give way to any version in the feed.
 _EXTRACT_VERSION = -(2**63)
 
@@ -55,64 +52,105 @@ def keep_indicators(
     ``extract`` is read at the first start only. ``clock`` and ``merchants`` are called for every refresh. The clock
     must not run backwards, because what lies before all of its periods is not kept.
     """
-    versions = stacked([changes, _starting_point(extract, reports, clock(), codes)])
     entry = F.struct("merchant_id", "status", "method", "amount", "created_at", "finalized_at")
     is_wanted = F.col("merchant_id").isNotNull() & _payment_matters(clock(), codes)
-    moves = stacked([as_moves(changelog(versions, F.when(is_wanted, entry))), heartbeat(reports.spark)])
-    marks = _Marks(reports, _as_marks(moves, clock(), codes).schema)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        now = clock()
-        marks.add(_as_marks(batch, now, codes), batch_id)
-        payments = marks.as_payments(now)
-        indicators = merchant_indicators(payments, merchants(), now, weight=F.col("txn_count"), codes=codes)
-        write_snapshot(reports.indicators, indicators, now, keep_if_empty=False)
-
-    return LiveTable(reports.indicators, start("indicators", moves, write, reports, trigger))
-
-
-class _Marks:
-    """The hourly totals and the journal."""
-
-    def __init__(self, reports: Reports, schema: StructType) -> None:
-        self._spark = reports.spark
-        hourly_schema = StructType([field for field in schema if field.name != "at"])
-        self._hours = reports.table(f"{_FOLDER}/hours", hourly_schema, day=local_day("hour", "UTC"))
-        self._journal = Folder(self._spark, f"{reports.folder}/{_FOLDER}/journal")
-        self._journal_schema = StructType([*schema, StructField("batch_id", LONG)])
-
-    def add(self, marks: DataFrame, batch_id: int) -> None:
-        """Record a batch. Its journal rows are distinct, so those of a repeated batch can be read once each."""
-        if accumulate(self._hours, marks, [*_KIND, "hour"], "txn_count", batch_id):
-            entries = _summed(marks).withColumns({"batch_id": F.lit(batch_id).cast(LONG), "day": self._hours.day})
-            in_order = entries.hint("rebalance", "day").sortWithinPartitions("day", "hour")
-            in_order.write.mode("append").partitionBy("day").parquet(self._journal.path)
-
-    def as_payments(self, clock: Clock) -> DataFrame:
-        """Rows shaped like payments, each standing for ``txn_count`` that lie in the same periods of the clock."""
-        edges = _edge_hours(clock)
-        on_edge = reduce(or_, (F.col("hour") == hour for hour in edges))
-        first_day = min(*edges, clock.month_start).astimezone(UTC).date()
-        whole_hours = self._hours.read(self._hours.days(since=first_day)).where(~on_edge)
-        parts = [whole_hours.withColumnRenamed("hour", "at")]
-        if days := [name for name in {f"day={hour.date()}" for hour in edges} if self._journal.has_folder(name)]:
-            folders = [f"{self._journal.path}/{name}" for name in days]
-            entries = self._spark.read.schema(self._journal_schema).parquet(*folders)
-            parts.append(_summed(entries.where(on_edge).distinct()).where(F.col("txn_count") > 0))
-        marks = stacked(parts).withColumn("amount", priced_volume())
-        return stacked(
-            marks.where(F.col("is_settlement") == is_settlement).withColumnRenamed("at", time)
-            for is_settlement, time in _TIMES.items()
-        )
+    payments = stacked([changes, _starting_point(extract, reports, clock(), codes), heartbeat(reports.spark)])
+    versions = payment_versions(payments, F.when(is_wanted, entry))
+    journal = Journal(reports, "indicators/marks", _as_marks(signed_layout(versions), clock(), codes).schema, "at")
+    layout = _summaries(journal.table.read(), clock(), codes).schema
+    summaries = reports.table("streams/indicators/days", layout, day=F.col("day"))
+
+    def write(signed: DataFrame, batch_id: int) -> None:
+        refresh = _Refresh(journal, summaries, clock(), codes)
+        refresh.record(_as_marks(signed, refresh.clock, codes), batch_id)
+        write_snapshot(reports.indicators, refresh.indicators(merchants()), refresh.clock, keep_if_empty=False)
+
+    return LiveTable(reports.indicators, follow_versions("indicators", versions, write, reports, trigger))
+
+
+@dataclass(frozen=True)
+class _Refresh:
+    """The journal of marks and the summaries of closed days, at one reading of the clock."""
+
+    journal: Journal
+    summaries: StoredTable
+    clock: Clock
+    codes: Codes
+
+    def record(self, marks: DataFrame, batch_id: int) -> None:
+        """Add a batch and bring the summaries up to date. Doing so twice does no harm."""
+        summed_until = date.fromisoformat(self.summaries.label("until") or date.min.isoformat())
+        closing = [day for day in self._closed_days if day >= summed_until]
+        touched = marks.select("merchant_id", _day(self.clock))
+        touched_days = self.summaries.days_of(touched)
+        if touched_days or closing:
+            # Merging everything once a day drops the marks that have left all periods, which bounds the journal.
+            self.journal.add(marks, batch_id, self._condensed, merge_all=bool(closing))
+
+        late_days = [day for day in touched_days if day < summed_until]
+        if closing or late_days:
+            keys = ["merchant_id", "day"]
+            late = self._marks_of(late_days).select("*", _day(self.clock)).join(touched, keys, "left_semi")
+            fresh = _summaries(self._condensed(stacked([self._marks_of(closing), late])), self.clock, self.codes)
+            staying = self.summaries.read(late_days).join(touched, keys, "left_anti")
+            expired = set(self.summaries.days()) - set(self._closed_days)
+            until = self._first_open_day.isoformat()
+            self.summaries.replace_days(stacked([staying, fresh]), [*late_days, *expired], until=until)
+
+    def indicators(self, merchants: DataFrame) -> DataFrame:
+        clock, codes, is_settlement = self.clock, self.codes, F.col("is_settlement")
+        fees, creations = self._since(clock.month_start, ~is_settlement)
+        fees = fees.select(*_KIND, "txn_count", "amount", start_of_day("day", clock.zone).alias("created_at"))
+        activities = activity(stacked([fees, _as_payments(creations)]), clock, weight=F.col("txn_count"), codes=codes)
+        moments, settlements = self._since(baseline_start(clock), is_settlement)
+        profiles = pooled_profiles(stacked([moments, _moments(settlements, clock, codes)]))
+        return indicator_table(activities, profiles, merchants)
+
+    def _since(self, start: datetime, is_wanted: Column) -> tuple[DataFrame, DataFrame]:
+        """The summaries of the closed days that lie wholly in a period, and the marks of the rest of it."""
+        whole_days = [day for day in self._closed_days if midnight(day, self.clock.zone) >= start]
+        first_day = {self._day_of(start)} - set(whole_days)
+        is_open = F.col("at") >= micros(midnight(self._first_open_day, self.clock.zone))
+        marks = self._marks_of(first_day, or_else=is_open).where(is_wanted)
+        return self.summaries.read(whole_days).where(is_wanted), self._condensed(marks)
+
+    @property
+    def _first_open_day(self) -> date:
+        return self._day_of(min(self.clock.day_start, self.clock.hours_ago(24)))
+
+    @property
+    def _closed_days(self) -> list[date]:
+        first = self._day_of(horizon(self.clock))
+        return [first + timedelta(days=count) for count in range((self._first_open_day - first).days)]
+
+    def _day_of(self, instant: datetime) -> date:
+        return instant.astimezone(ZoneInfo(self.clock.zone)).date()
+
+    def _marks_of(self, days: Iterable[date], or_else: Column | bool = False) -> DataFrame:
+        def is_on(day: date) -> Column:
+            start, end = (micros(midnight(bound, self.clock.zone)) for bound in (day, day + timedelta(days=1)))
+            return F.col("at").between(start, end - 1)
+
+        return self.journal.table.read().where(reduce(or_, map(is_on, days), F.lit(or_else)))
+
+    def _condensed(self, marks: DataFrame) -> DataFrame:
+        """The marks that still matter, summed. A creation before the last hour moves to its period's start."""
+        clock, at = self.clock, F.col("at")
+        starts = (F.when(at >= micros(start), micros(start)) for start in (clock.day_start, clock.month_start))
+        period_start = F.greatest(F.unix_micros(start_of_day(_day(clock), clock.zone)), *starts)
+        coarse = F.when(F.col("is_settlement") | (at >= micros(clock.hours_ago(1))), at).otherwise(period_start)
+        sums = [*(F.sum(name).alias(name) for name in ("txn_count", "priced_count")), total("volume").alias("volume")]
+        summed = marks.where(_mark_matters(clock, self.codes)).groupBy(*_KIND, coarse.alias("at")).agg(*sums)
+        return summed.where("txn_count != 0 OR priced_count != 0 OR volume != 0")
 
 
 def _starting_point(extract: DataFrame, reports: Reports, clock: Clock, codes: Codes) -> DataFrame:
     """The part of the extract that matters, frozen at the first start, as a stream that delivers it in one batch."""
-    frozen = reports.table(f"{_FOLDER}/extract", SCHEMAS["payments"])
+    frozen = reports.table("streams/indicators/extract", SCHEMAS["payments"])
     if not frozen.exists():
         frozen.replace(extract.where(_payment_matters(clock, codes)))
     rows = reports.spark.readStream.schema(frozen.schema).parquet(*frozen.folders())
-    return rows.withColumns({"version": F.lit(_EXTRACT_VERSION), "received_at": F.lit(clock.now)})
+    return rows.withColumn("version", F.lit(_EXTRACT_VERSION))
 
 
 def _creation_matters(at: Column, clock: Clock, codes: Codes) -> Column:
@@ -120,7 +158,7 @@ def _creation_matters(at: Column, clock: Clock, codes: Codes) -> Column:
 
 
 def _settlement_matters(at: Column, clock: Clock, codes: Codes) -> Column:
-    return codes.is_withdrawal & (at >= clock.hours_ago(_BASELINE_HOURS))
+    return codes.is_withdrawal & (at >= baseline_start(clock))
 
 
 def _payment_matters(clock: Clock, codes: Codes) -> Column:
@@ -129,29 +167,37 @@ def _payment_matters(clock: Clock, codes: Codes) -> Column:
     return _creation_matters(created_at, clock, codes) | _settlement_matters(finalized_at, clock, codes)
 
 
-def _as_marks(moves: DataFrame, clock: Clock, codes: Codes) -> DataFrame:
-    """Each move as the marks that it leaves, with their instant ``at`` and the start of its local ``hour``."""
-    both = [
-        F.struct(F.lit(is_settlement).alias("is_settlement"), F.col(time).alias("at"))
-        for is_settlement, time in _TIMES.items()
-    ]
-    at = F.col("at")
-    matters = F.when(F.col("is_settlement"), _settlement_matters(at, clock, codes)).otherwise(
+def _mark_matters(clock: Clock, codes: Codes) -> Column:
+    at = F.timestamp_micros("at")
+    return F.when(F.col("is_settlement"), _settlement_matters(at, clock, codes)).otherwise(
         _creation_matters(at, clock, codes)
     )
-    hour = F.timestamp_micros(F.unix_micros(at) - F.pmod(local_micros(at, clock.zone), F.lit(HOUR)))
-    marks = moves.select("*", F.inline(F.array(*both))).drop("created_at", "finalized_at")
-    return marks.where(matters).withColumn("hour", hour)
 
 
-def _summed(marks: DataFrame) -> DataFrame:
-    counts = (F.sum(name).alias(name) for name in ("txn_count", "priced_count"))
-    return marks.groupBy(*_KIND, "hour", "at").agg(*counts, total("volume").alias("volume"))
+def _as_marks(signed: DataFrame, clock: Clock, codes: Codes) -> DataFrame:
+    """Each signed payment as the marks that it leaves, ``at`` so many microseconds."""
+    both = "inline(array(struct(false, unix_micros(created_at)), struct(true, unix_micros(finalized_at))))"
+    marks = as_moves(signed).selectExpr("*", f"{both} AS (is_settlement, at)").drop("created_at", "finalized_at")
+    return marks.where(_mark_matters(clock, codes))
 
 
-def _edge_hours(clock: Clock) -> set[datetime]:
-    """The starts of the local hours that a period covers only in part. Those of the last hour are always among them."""
-    trailing = [clock.hours_ago(hours) for hours in (0, *GRAINS.values(), _BASELINE_HOURS)]
-    bounds = [bound for bound in (*trailing, clock.day_from, clock.month_from) if bound is not None]
-    local_bounds = (bound.astimezone(ZoneInfo(clock.zone)) for bound in bounds)
-    return {bound.replace(minute=0, second=0, microsecond=0).astimezone(UTC) for bound in local_bounds}
+def _day(clock: Clock) -> Column:
+    return local_day(F.timestamp_micros("at"), clock.zone).alias("day")
+
+
+def _as_payments(marks: DataFrame) -> DataFrame:
+    """Summed marks of one kind as payments, each standing for ``txn_count`` of them."""
+    at = F.timestamp_micros("at")
+    return marks.withColumns({"amount": priced_volume(), "created_at": at, "finalized_at": at})
+
+
+def _moments(settlements: DataFrame, clock: Clock, codes: Codes) -> DataFrame:
+    return daily_moments(grain_buckets(_as_payments(settlements), clock, weight=F.col("txn_count"), codes=codes))
+
+
+def _summaries(marks: DataFrame, clock: Clock, codes: Codes) -> DataFrame:
+    """Per merchant and closed day, a row for its withdrawals and one for its fees."""
+    sums = [F.sum("txn_count").alias("txn_count"), total(priced_volume()).alias("amount")]
+    fees = marks.where(~F.col("is_settlement")).groupBy(*_KIND, _day(clock)).agg(*sums)
+    withdrawals = _moments(marks.where("is_settlement"), clock, codes)
+    return stacked([fees, withdrawals.withColumn("is_settlement", F.lit(True))])

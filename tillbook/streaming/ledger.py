@@ -20,11 +20,11 @@ from tillbook.functions.numbers import MONEY
 from tillbook.functions.times import local_day
 from tillbook.operators.bank import latest_snapshots, observed_minute
 from tillbook.operators.keyed import present, stacked
-from tillbook.operators.ledger import adjustment_log, adjustment_totals, volumes_by_name
+from tillbook.operators.ledger import adjustment_log, adjustment_totals, contending_totals, volumes_by_name
 from tillbook.operators.statements import adjustment_entries, payment_entry
-from tillbook.sinks.merge import accumulate, upsert, upsert_latest
+from tillbook.sinks.merge import accumulate, upsert_latest
 from tillbook.sinks.reports import Reports
-from tillbook.streaming.changelog import as_moves, changelog, once, priced_volume
+from tillbook.streaming.changelog import as_moves, follow_versions, once, payment_versions, priced_volume, signed_layout
 from tillbook.streaming.runner import EVERY_MINUTE, LiveTable, Trigger, start
 
 
@@ -43,17 +43,16 @@ def keep_payment_log(
     """
     keys = ["day", "merchant_id", "provider", "method"]
     dated = changes.withColumn("day", local_day("created_at", zone))
-    entry = F.when(codes.is_paid & present("day", "merchant_id"), F.struct(*keys, "amount"))
-    moves = as_moves(changelog(dated, entry))
-    totals = reports.table("streams/payment_log/totals", moves.schema, day=F.col("day"))
+    versions = payment_versions(dated, F.when(codes.is_paid & present("day", "merchant_id"), F.struct(*keys, "amount")))
+    totals = reports.table("streams/payment_log/totals", as_moves(signed_layout(versions)).schema, day=F.col("day"))
     log = reports.table("live_payment_log", reports.payment_log.schema, day=F.col("day"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if days := accumulate(totals, batch, keys, "txn_count", batch_id):
+    def write(signed: DataFrame, batch_id: int) -> None:
+        if days := accumulate(totals, as_moves(signed), keys, "txn_count", batch_id):
             by_id = totals.read(days).withColumn("volume", priced_volume())
             log.replace_days(volumes_by_name(by_id, merchants()), days)
 
-    return LiveTable(log, start("payment_log", moves, write, reports, trigger))
+    return LiveTable(log, follow_versions("payment_log", versions, write, reports, trigger))
 
 
 def keep_adjustment_log(
@@ -66,17 +65,21 @@ def keep_adjustment_log(
 ) -> LiveTable:
     """Keep each day's earliest adjustment totals.
 
-    All totals are stored, since a late row can push one out of a day's first rows and so let another in.
+    Only the totals of a day's first minutes are stored, since no late row can bring a later one into the log. A batch
+    thus rewrites about a hundred rows for each day that it touches, however busy the day was.
     """
-    updates = adjustment_totals(once(feed, "adjustment_id"), zone=zone)
-    totals = reports.table("streams/adjustment_log/totals", updates.schema, day=F.col("day"))
+    adjustments = once(feed.drop("received_at"), "adjustment_id")
+    totals = reports.table("streams/adjustment_log/totals", adjustment_totals(adjustments).schema, day=F.col("day"))
     log = reports.table("live_adjustment_log", reports.adjustment_log.schema, day=F.col("day"))
 
-    def write(batch: DataFrame, _: int) -> None:
-        if days := upsert(totals, batch, ["minute", "merchant_id", "description"]):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        arrived = adjustment_totals(batch, zone=zone)
+        if days := totals.days_of(arrived):
+            if totals.label("batch_id") != batch_id:
+                totals.replace_days(contending_totals(totals.read(days).unionByName(arrived)), batch_id=batch_id)
             log.replace_days(adjustment_log(totals.read(days), merchants()), days)
 
-    return LiveTable(log, start("adjustment_log", updates, write, reports, trigger, "update"))
+    return LiveTable(log, start("adjustment_log", adjustments, write, reports, trigger))
 
 
 def keep_net_flows(
@@ -89,23 +92,29 @@ def keep_net_flows(
     codes: Codes = CODES,
 ) -> LiveTable:
     """Keep what payments and adjustments together added to each merchant's account on each local day."""
-    from_payments = changelog(changes, payment_entry(codes)).withColumn("source", F.lit("payment"))
-    from_adjustments = adjustment_entries(once(adjustment_feed, "adjustment_id")).withColumn("sign", F.lit(1))
-    flow, is_payment = (F.col("sign") * F.col("signed_amount")).cast(MONEY), F.col("source") == "payment"
-    moves = stacked([from_payments, from_adjustments]).select(
-        "merchant_id",
-        local_day("booked_at", zone).alias("day"),
-        F.col("sign").alias("entry_count"),
-        F.when(is_payment, flow).otherwise(0).alias("payment_net"),
-        F.when(~is_payment, flow).otherwise(0).alias("adjustment_net"),
-        flow.alias("net_flow"),
+    payments = payment_versions(changes, payment_entry(codes).withField("source", F.lit("payment")))
+    adjustments = adjustment_entries(adjustment_feed).selectExpr(
+        "entry_id AS id", "1L AS version", "struct(merchant_id, booked_at, signed_amount, source) AS entry"
     )
-    flows = reports.table("net_flows", moves.schema, day=F.col("day"))
+    versions = stacked(rows.withColumn("feed", F.lit(number)) for number, rows in enumerate([payments, adjustments]))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        accumulate(flows, batch, ["merchant_id", "day"], "entry_count", batch_id)
+    def as_flows(signed: DataFrame) -> DataFrame:
+        flow, is_payment = (F.col("sign") * F.col("signed_amount")).cast(MONEY), F.col("source") == "payment"
+        return signed.select(
+            "merchant_id",
+            local_day("booked_at", zone).alias("day"),
+            F.col("sign").alias("entry_count"),
+            F.when(is_payment, flow).otherwise(0).alias("payment_net"),
+            F.when(~is_payment, flow).otherwise(0).alias("adjustment_net"),
+            flow.alias("net_flow"),
+        )
+
+    flows = reports.table("net_flows", as_flows(signed_layout(versions)).schema, day=F.col("day"))
+
+    def write(signed: DataFrame, batch_id: int) -> None:
+        accumulate(flows, as_flows(signed), ["merchant_id", "day"], "entry_count", batch_id)
 
-    return LiveTable(flows, start("net_flows", moves, write, reports, trigger))
+    return LiveTable(flows, follow_versions("net_flows", versions, write, reports, trigger))
 
 
 def keep_bank_balances(snapshots: DataFrame, reports: Reports, *, trigger: Trigger = EVERY_MINUTE) -> LiveTable:

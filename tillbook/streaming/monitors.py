@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.functions.codes import CODES, Codes
 from tillbook.functions.numbers import MONEY, exceeds
-from tillbook.functions.times import HOUR, local_day, micros, shifted, utc_floor, within_calendar
-from tillbook.operators.keyed import present
+from tillbook.functions.times import DAY, HOUR, floor_to, local_day, micros, shifted, utc_floor, within_calendar
+from tillbook.operators.keyed import present, stacked
 from tillbook.operators.risk import alert_thresholds, merge_bursts
+from tillbook.session import cached
+from tillbook.sinks.lookup import KeySet
 from tillbook.sinks.merge import accumulate, upsert
 from tillbook.sinks.reports import Reports
-from tillbook.streaming.changelog import as_moves, changelog, once
+from tillbook.streaming.changelog import as_moves, follow_versions, once, payment_versions, signed_layout
+from tillbook.streaming.journal import Journal
 from tillbook.streaming.runner import EVERY_MINUTE, LiveTable, Trigger, start
 
 
@@ -41,17 +44,17 @@ def keep_withdrawal_alerts(
     keys = ["merchant_id", "hour_start"]
     hourly = changes.withColumn("hour_start", utc_floor("finalized_at", HOUR))
     is_watched = present("merchant_id") & (F.col("hour_start") >= datetime.fromisoformat(thresholds.label("since")))
-    entry = F.when(codes.is_withdrawal & is_watched, F.struct(*keys, "amount"))
-    moves = as_moves(changelog(hourly, entry)).drop("priced_count")
+    versions = payment_versions(hourly, F.when(codes.is_withdrawal & is_watched, F.struct(*keys, "amount")))
+    moves = as_moves(signed_layout(versions)).drop("priced_count")
     hours = reports.table("streams/withdrawal_alerts/hours", moves.schema, day=local_day("hour_start", "UTC"))
     alerts = reports.table("withdrawal_alerts", StructType([*moves.schema, learnt.schema["threshold"]]), day=hours.day)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if days := accumulate(hours, batch, keys, "txn_count", batch_id):
+    def write(signed: DataFrame, batch_id: int) -> None:
+        if days := accumulate(hours, as_moves(signed), keys, "txn_count", batch_id):
             watched = hours.read(days).join(thresholds.read(), "merchant_id")
             alerts.replace_days(watched.where(exceeds(F.col("volume").cast("double"), F.col("threshold"))), days)
 
-    return LiveTable(alerts, start("withdrawal_alerts", moves, write, reports, trigger))
+    return LiveTable(alerts, follow_versions("withdrawal_alerts", versions, write, reports, trigger))
 
 
 def keep_withdrawal_bursts(
@@ -65,32 +68,42 @@ def keep_withdrawal_bursts(
 ) -> LiveTable:
     """Keep the runs of ``min_requests`` or more withdrawal requests, each within ``gap`` of the one before.
 
-    A request is a withdrawal's first version, whatever becomes of it. Runs of every length are stored, filed by the
-    day they end, because a late request can lengthen a run or join two.
+    A request is a withdrawal's first version, whatever becomes of it. A late one can lengthen a run or join two,
+    so a batch is merged with what its own merchants requested around the same times. Only the days on which the bursts
+    that it reaches end are rewritten.
     """
     is_request = (F.col("version") == 1) & (F.col("method") == codes.pay_out) & present("merchant_id", "created_at")
-    requests = changes.where(is_request).select("payment_id", "merchant_id", "created_at", "amount", "received_at")
-    spans = once(requests, "payment_id").select(
-        "merchant_id",
-        F.col("created_at").alias("started_at"),
-        F.col("created_at").alias("ended_at"),
-        F.lit(1).cast("long").alias("request_count"),
-        F.col("amount").cast(MONEY).alias("requested_volume"),
-    )
-    runs = reports.table("streams/withdrawal_bursts/runs", spans.schema, day=local_day("ended_at", "UTC"))
-    bursts = reports.table("withdrawal_bursts", spans.schema, day=runs.day)
+    requests = changes.where(is_request).withColumn("at", F.unix_micros("created_at"))
+    requests = once(requests.select("payment_id", "merchant_id", "at", "amount"), "payment_id").drop("payment_id")
+    journal = Journal(reports, "withdrawal_bursts/requests", requests.schema, "at")
+    bursts = reports.table("withdrawal_bursts", _as_spans(requests).schema, day=local_day("ended_at", "UTC"))
+    # A run that is too short to be stored lies wholly within this distance of any request that joins it.
+    reach = max(min_requests - 1, 1) * micros(gap)
+
+    def within_reach(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored bursts that the batch may reach, and the earlier requests near it that belong to none."""
+        by_day = batch.groupBy("merchant_id", floor_to(F.col("at"), DAY))
+        stretches = by_day.agg((F.min("at") - reach).alias("first"), (F.max("at") + reach).alias("last"))
+        (first_day,) = stretches.agg(within_calendar(local_day(F.timestamp_micros(F.min("first")), "UTC"))).first()
+        extent = {"first": F.unix_micros("started_at"), "last": F.unix_micros("ended_at")}
+        reached = _overlapping(bursts.read(bursts.days(since=first_day)), *extent.values(), stretches, "left_semi")
+        nearby, at = journal.table.read().where(KeySet(batch, "at").is_near(reach)), F.col("at")
+        nearby = _overlapping(nearby, at, at, stretches, "left_semi")
+        return reached, _overlapping(nearby, at, at, reached.withColumns(extent), "left_anti")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (first_day,) = batch.agg(F.min(within_calendar(local_day(shifted("started_at", -micros(gap)), "UTC")))).first()
-        if first_day is None:
+        if not batch.count() or journal.has(batch_id):
             return
-        if runs.label("batch_id") != batch_id:
-            days = runs.days(since=first_day)
-            runs.replace_days(merge_bursts(runs.read(days).unionByName(batch), gap), days, batch_id=batch_id)
-        days = runs.days(since=first_day) + bursts.days(since=first_day)
-        bursts.replace_days(runs.read(days).where(F.col("request_count") >= min_requests), days)
+        if bursts.label("batch_id") != batch_id:
+            reached, nearby = within_reach(batch) if journal.table.exists() else (bursts.read(), journal.table.read())
+            runs = merge_bursts(stacked([reached, _as_spans(nearby), _as_spans(batch)]), gap)
+            with cached(runs.where(F.col("request_count") >= min_requests)) as merged:
+                days = bursts.days_of(merged.unionByName(reached))
+                staying = bursts.read(days).join(reached, ["merchant_id", "started_at"], "left_anti")
+                bursts.replace_days(staying.unionByName(merged), days, batch_id=batch_id)
+        journal.add(batch, batch_id)
 
-    return LiveTable(bursts, start("withdrawal_bursts", spans, write, reports, trigger))
+    return LiveTable(bursts, start("withdrawal_bursts", requests, write, reports, trigger))
 
 
 def keep_provider_failure_rates(
@@ -132,36 +145,52 @@ def keep_stuck_payments(
     """Keep the payments that were opened as pending and had no outcome within ``patience``.
 
     Time is the feed's own, its greatest ``changed_at``. Payments without a timely outcome wait in a watch list, so
-    they are flagged when the feed passes their deadline, even if it never mentions them again.
+    they are flagged when the feed passes their deadline, even if it never mentions them again. What is known of all
+    other payments rests in a journal, and is looked up only when a row of theirs arrives.
     """
     is_opening = (F.col("version") == 1) & (F.col("status") == codes.pending)
     opening = F.when(is_opening, F.struct("merchant_id", "method", F.col("changed_at").alias("opened_at")))
-    updates = (
-        changes.groupBy("payment_id")
-        .agg(
-            F.max(opening).alias("opening"),
-            F.min(F.when(~codes.is_open, F.col("changed_at"))).alias("resolved_at"),
-            F.max(F.unix_micros("changed_at")).alias("feed_time"),
-        )
-        .select("payment_id", "opening.*", "resolved_at", "feed_time")
-    )
+    resolved_at = F.when(~codes.is_open, F.col("changed_at")).alias("resolved_at")
+    news = changes.select("payment_id", opening.alias("opening"), resolved_at, "changed_at")
+    journal = Journal(reports, "stuck_payments/histories", _histories(news).schema, "payment_id")
     deadline = shifted("opened_at", micros(patience))
-    schema = updates.drop("feed_time").schema
+    schema = news.select("payment_id", "opening.*", "resolved_at").schema
     watched = reports.table("streams/stuck_payments/watched", schema, day=local_day(deadline, "UTC"))
     stuck = reports.table("stuck_payments", schema, day=watched.day)
     is_untimely = F.col("resolved_at").isNull() | (F.col("resolved_at") > deadline)
 
-    def write(batch: DataFrame, _: int) -> None:
-        (batch_time,) = batch.agg(F.max("feed_time")).first()
-        if batch_time is None:
-            return
+    def flag(updates: DataFrame, batch_time: int) -> None:
         time_before = stuck.label("feed_time") or batch_time
         feed_time = max(time_before, batch_time)
-        touched = upsert(watched, batch.where(present("opened_at")), ["payment_id"], keep=is_untimely)
+        touched = upsert(watched, updates.where(present("opened_at")), ["payment_id"], keep=is_untimely)
         # The deadlines of days before this one had all passed at the last batch.
         open_day = date(1970, 1, 1) + timedelta(microseconds=time_before)
         days = {*touched, open_day, *watched.days(since=open_day)}
         is_stuck = present("resolved_at") | (F.unix_micros(deadline) < feed_time)
         stuck.replace_days(watched.read(days).where(is_stuck), days, feed_time=feed_time)
 
-    return LiveTable(stuck, start("stuck_payments", updates, write, reports, trigger, "update"))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch_time,) = batch.agg(F.unix_micros(F.max("changed_at"))).first()
+        if batch_time is not None:
+            with cached(_histories(stacked([journal.find(batch), batch]))) as histories:
+                flag(histories.select("payment_id", "opening.*", "resolved_at"), batch_time)
+                journal.add(histories, batch_id, _histories)
+
+    return LiveTable(stuck, start("stuck_payments", news, write, reports, trigger))
+
+
+def _histories(news: DataFrame) -> DataFrame:
+    return news.groupBy("payment_id").agg(F.max("opening").alias("opening"), F.min("resolved_at").alias("resolved_at"))
+
+
+def _as_spans(requests: DataFrame) -> DataFrame:
+    at, count, volume = F.timestamp_micros("at"), F.lit(1).cast("long"), F.col("amount").cast(MONEY)
+    spans = requests.select("merchant_id", at, at, count, volume)
+    return spans.toDF("merchant_id", "started_at", "ended_at", "request_count", "requested_volume")
+
+
+def _overlapping(rows: DataFrame, begin: Column, end: Column, stretches: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join to the same merchant's stretches of time, of which it has only a few to a day."""
+    theirs = stretches.select(F.col("merchant_id").alias("owner"), "first", "last")
+    overlaps = (begin <= F.col("last")) & (end >= F.col("first"))
+    return rows.join(theirs, (F.col("merchant_id") == F.col("owner")) & overlaps, how)
