@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -42,20 +43,41 @@ def test_sheets_carry_the_headings_of_the_workbook(run, tmp_path):
     assert lines("adjustment_log")[0] == "merchant,descricao,valor_total,data_criacao"
     assert ",std_1d_quantidade,current_1h_withdrawals," in lines("indicators")[0]
 
+    run("refresh", "bank")
+    board = (tmp_path / "reports/sheets/bank_board.csv").read_text().splitlines()
+    assert board == [",2024-03-15 11:59:00,,,,", ",,,,,", ",,,,15.00,7.00"]
+
 
-def test_a_repeated_refresh_goes_on_until_three_failures_in_a_row(run, monkeypatch):
+def test_the_bank_loop_goes_on_until_three_failures_in_a_row(run, monkeypatch):
     succeeds = [True, False, False, True, False, False, False, True]
 
     def job(*_):
         if not succeeds.pop(0):
             raise ConnectionError
 
-    monkeypatch.setattr(refresh, "refresh_ledger", job)
+    monkeypatch.setattr(refresh, "_refresh_bank_board", job)
     with pytest.raises(StreamingQueryException, match="ConnectionError"):
-        run("refresh", "ledger", "--every", "1", "--retry-pause", "0")
+        run("refresh", "bank", "--every", "1", "--retry-pause", "0")
     assert succeeds == [True]
 
 
+@pytest.mark.parametrize("name", ["indicators", "ledger"])
+def test_the_other_loops_outlast_a_long_outage(run, monkeypatch, name):
+    succeeds = [False] * 10 + [True]
+
+    def job(*_):
+        if not succeeds.pop(0):
+            raise ConnectionError
+
+    def four_turns(_, turn, *__):
+        return SimpleNamespace(awaitTermination=lambda: [turn() for _ in range(4)])
+
+    monkeypatch.setattr(refresh, f"refresh_{name}", job)
+    monkeypatch.setattr(cli, "repeat", four_turns)
+    run("refresh", name, "--every", "1", "--retry-pause", "0")
+    assert succeeds == []
+
+
 def test_load_stores_the_tables_their_changes_and_a_dump(spark, run, reports, tmp_path, capsys):
     add_file(tmp_path, "payment_changes", [{"payment_id": 50, "version": 1, "received_at": CLOCK.now}])
     # Dump lines made up for the test, the second deliberately cut short.
@@ -74,13 +96,12 @@ def test_a_query_is_saved_whole(run, tmp_path):
 
 def test_a_stream_is_drained(run, tmp_path):
     run("stream", "stream_latest_bank_balances", "--drain")
-    assert (tmp_path / "reports/bank_balances/versions/0000000001.json").exists()
+    assert (tmp_path / "reports/bank_balances/versions/0000/000/001.json").exists()
 
 
-def test_outdated_lists_old_versions_without_deleting_them(run, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr("tillbook.sinks.table.KEPT_VERSIONS", 1)
+def test_outdated_lists_old_versions_without_deleting_them(run, tmp_path, capsys):
     run("refresh", "bank")
     run("refresh", "bank")
-    cli.main(["outdated", f"{tmp_path}/reports/bank_board"])
+    cli.main(["outdated", f"{tmp_path}/reports/bank_board", "--retention", "0"])
     version, data = map(Path, capsys.readouterr().out.split())
-    assert version.name == "0000000001.json" and version.exists() and data.name in version.read_text()
+    assert version.name == "001.json" and version.exists() and data.name in version.read_text()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -11,8 +12,11 @@ import pytest
 from tests.golden import CLOCK, TABLES
 from tests.support import add_file, assert_matches_sql, assert_rows, rows_of, stop_at_publication
 from tillbook import FileSource, Reports, StoredSource
-from tillbook.jobs import backfill, load, refresh
+from tillbook.jobs import backfill, compaction, load, refresh
 from tillbook.plans.catalog import named_statements
+from tillbook.plans.defaults import PINNED_CLOCK
+from tillbook.sinks.table import StoredTable
+from tillbook.sources.window import RefreshWindow
 
 YESTERDAY = replace(CLOCK, now=CLOCK.day_start - timedelta(seconds=1))
 NEXT_MONTH = replace(CLOCK, now=CLOCK.now + timedelta(days=31))
@@ -128,20 +132,64 @@ def test_merging_the_feed_resumes_after_a_stop_and_takes_up_new_changes(spark, t
     def change(payment_id, version, created_at, received_at):
         return payment_id, None, f"v{version}", None, None, None, created_at, None, version, received_at, received_at
 
-    source, store = FileSource(spark, str(tmp_path)), StoredSource(spark, f"{tmp_path}/store")
+    source = FileSource(spark, str(tmp_path), options={"maxBytesPerTrigger": "1"})
+    store = StoredSource(spark, f"{tmp_path}/store")
     add_file(tmp_path, "payments", TABLES["payments"])
     arrivals = [(1, 2, "2024-02-01"), (1, 1, None), (50, 1, None), (10, 3, "2024-03-15"), (1, 2, "2024-02-01")]
-    add_file(tmp_path, "payment_changes", [change(*row, f"2024-03-2{n}") for n, row in enumerate(arrivals)])
+    changes = [change(*row, f"2024-03-2{n}") for n, row in enumerate(arrivals)]
+    for some in (changes[:2], changes[2:]):
+        add_file(tmp_path, "payment_changes", some)
     with stop_at_publication(3):
         load.merge_payment_changes(source, store)
     load.merge_payment_changes(source, store)
 
-    news = [change(50, 2, "2024-03-15", "2024-03-24"), change(10, 2, None, "2024-03-25")]
-    add_file(tmp_path, "payment_changes", news)
+    # This file comes last, although its rows and its own time stamp are the oldest.
+    add_file(
+        tmp_path,
+        "payment_changes",
+        [change(*row, "2024-03-19") for row in [(50, 2, None), (10, 2, None), (60, 1, None)]],
+    )
+    os.utime(max((tmp_path / "payment_changes.parquet").iterdir()), (1e9, 1e9))
     merged = load.merge_payment_changes(source, StoredSource(spark, f"{tmp_path}/store"))
     assert_matches_sql(merged.read(), named_statements()["merge_payment_changes"], tmp_path)
 
 
+def test_compaction_survives_a_stop_and_keeps_what_arrives_meanwhile(spark, frame, tmp_path, monkeypatch):
+    def changes(*rows):
+        names = ("payment_id", "version", "received_at")
+        return frame("payment_changes", [dict(zip(names, row)) for row in rows])
+
+    def write_while_more_arrives(rows):
+        compaction.append_changes(compaction.stored_feed(spark, tmp_path), changes((2, 2, old)))
+        return StoredTable._write(feed, rows)
+
+    feed, horizon, old = compaction.stored_feed(spark, tmp_path), CLOCK.day_start, YESTERDAY.now
+    compaction.append_changes(feed, changes((1, 1, horizon), (1, 2, old), (1, 3, old), (2, 1, old)))
+    compaction.append_changes(feed, changes((1, 3, old), (1, 4, horizon), (1, 4, horizon)))
+    with stop_at_publication(1):
+        compaction.compact_feed(feed, horizon)
+    assert feed.read().count() == 7
+
+    monkeypatch.setattr(feed, "_write", write_while_more_arrives)
+    compaction.compact_feed(feed, horizon)
+    assert_rows(feed.read().select("payment_id", "version"), [(1, 1), (1, 3), (1, 4), (2, 1), (2, 2)])
+    assert len(feed.parts()) == 2
+
+
+def test_the_refresh_window_gives_the_same_reports_as_the_whole_source(spark, awkward_folder, tmp_path):
+    whole = FileSource(spark, awkward_folder)
+    window, published = RefreshWindow(whole, PINNED_CLOCK), []
+    for source, reports in ((whole, Reports(spark, tmp_path / "whole")), (window, Reports(spark, tmp_path / "window"))):
+        refresh.refresh_all(source, reports, PINNED_CLOCK)
+        tables = (
+            reports.indicators, reports.payment_log, reports.adjustment_log, reports.bank_board(["bank_a", "bank_b"])
+        )
+        published.append([table.read() for table in tables])
+    for wanted, found in zip(*published):
+        assert_rows(found, rows_of(wanted))
+    assert window.table("payments").count() < whole.table("payments").count()
+
+
 def test_reports_over_the_stored_copy_see_merged_changes_and_skip_old_days(spark, source, reports, tmp_path):
     store = StoredSource(spark, f"{tmp_path}/store")
     with pytest.raises(FileNotFoundError):

@@ -12,15 +12,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillbook.clock import Clock
-from tillbook.jobs import load, refresh
+from tillbook.jobs import compaction, load, refresh
 from tillbook.jobs.sheets import export_sheets
 from tillbook.operators.bank import MAIN_ACCOUNTS
 from tillbook.plans.catalog import named_queries
 from tillbook.session import build_session
 from tillbook.sinks.reports import Reports
-from tillbook.sinks.table import outdated_paths
+from tillbook.sinks.table import RETENTION, outdated_paths
 from tillbook.sources.formats import write_options
 from tillbook.sources.readers import FILE_FORMATS, SOURCE_KINDS, FileSource, Source, StoredSource, open_source
+from tillbook.sources.window import RefreshWindow
 from tillbook.streaming.runner import UNTIL_DRAINED, Trigger, repeat
 
 
@@ -36,13 +37,13 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _outdated(options: argparse.Namespace) -> None:
-    for path in outdated_paths(build_session(), options.table):
+    for path in outdated_paths(build_session(), options.table, options.retention):
         print(path)
 
 
 def _refresh(options: argparse.Namespace) -> None:
     source = _source(options)
-    reports, pause = Reports(source.spark, options.output), options.retry_pause
+    reports, pause = Reports(source.spark, options.output, options.retention), options.retry_pause
     jobs = {
         "all": partial(refresh.refresh_all, accounts=options.accounts, retry_pause=pause),
         "bank": partial(refresh.refresh_bank_board, accounts=options.accounts, retry_pause=pause),
@@ -51,14 +52,16 @@ def _refresh(options: argparse.Namespace) -> None:
     }
 
     def run_once() -> None:
-        jobs[options.job](source, reports, _clock(options))
+        clock = _clock(options)
+        jobs[options.job](RefreshWindow(source, clock, options.accounts), reports, clock)
         if options.sheets:
             export_sheets(reports)
 
     if options.every is None:
         run_once()
     else:
-        repeat(options.job, run_once, reports, _every(options.every)).awaitTermination()
+        turn = run_once if options.job == "bank" else refresh.surviving_failures(run_once)
+        repeat(options.job, turn, reports, _every(options.every)).awaitTermination()
 
 
 def _load(options: argparse.Namespace) -> None:
@@ -72,8 +75,12 @@ def _load(options: argparse.Namespace) -> None:
         ingestion.verdicts.groupBy("verdict").count().orderBy("verdict").show()
 
 
+def _compact(options: argparse.Namespace) -> None:
+    compaction.compact_feed(compaction.stored_feed(build_session(), options.feed), options.horizon.now)
+
+
 def _stream(options: argparse.Namespace) -> None:
-    source = FileSource(build_session(), options.source, options.kind, dict(options.option), options.lateness)
+    source = FileSource(build_session(), options.source, options.kind, dict(options.option))
     _run_query(options, source, trigger=UNTIL_DRAINED if options.drain else _every(options.every))
 
 
@@ -130,6 +137,10 @@ def _parser() -> argparse.ArgumentParser:
     outdated = commands.add_parser("outdated", help="list what earlier runs left in a table and may be deleted")
     outdated.add_argument("table", help="folder of a stored table")
     outdated.set_defaults(run=_outdated)
+    compacting = commands.add_parser("compact", help="merge a stored payment feed's files and drop superseded versions")
+    compacting.add_argument("feed", help="folder of the stored feed")
+    compacting.add_argument("--horizon", type=instant, required=True, help="replays from this time on stay the same")
+    compacting.set_defaults(run=_compact)
 
     def command(name: str, run: Callable, summary: str, kinds: Sequence[str] = SOURCE_KINDS) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=summary, description=summary)
@@ -154,7 +165,6 @@ def _parser() -> argparse.ArgumentParser:
     streams = [name for name, query in named_queries().items() if _takes(query, "trigger")]
     streaming.add_argument("name", choices=streams, metavar="NAME", help=", ".join(streams))
     streaming.add_argument("--every", type=int, default=60, metavar="SECONDS", help="trigger interval (default: 60)")
-    streaming.add_argument("--lateness", type=hours, metavar="HOURS", help="ignore later rows, and forget older ids")
     streaming.add_argument("--drain", action="store_true", help="stop once the files that are there are done")
 
     querying = command("query", _query, "run a ready-made query and show or save its result")
@@ -164,4 +174,6 @@ def _parser() -> argparse.ArgumentParser:
 
     for sub in (refreshing, querying):
         sub.add_argument("--accounts", nargs="+", default=MAIN_ACCOUNTS, help="the accounts on the bank board")
+    for sub in (refreshing, outdated):
+        sub.add_argument("--retention", type=hours, default=RETENTION, metavar="HOURS", help="old versions' life")
     return parser

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -18,8 +19,9 @@ from tillbook.sinks.merge import upsert_latest
 from tillbook.sinks.reports import Reports
 from tillbook.sinks.table import StoredTable
 from tillbook.sources.export import LOADED, REJECTED, check_export
-from tillbook.sources.readers import Source, StoredSource, last_active_day
+from tillbook.sources.readers import FileSource, Source, StoredSource, last_active_day
 from tillbook.sources.schemas import INSTANT, LONG, SCHEMAS, TEXT, schema_of
+from tillbook.streaming.runner import UNTIL_DRAINED, start
 
 
 def copy_source(source: Source, store: StoredSource) -> DataFrame:
@@ -60,30 +62,30 @@ def ingest_export(lines: DataFrame, output: Reports) -> Ingestion:
     return Ingestion(checked.drop("line"), payments, quarantine)
 
 
-def merge_payment_changes(source: Source, store: StoredSource, batches: int = 3) -> StoredTable:
-    """Bring the stored payments up to date with the change feed, in ``batches`` spans of arrival time.
+def merge_payment_changes(source: Source, store: StoredSource) -> StoredTable:
+    """Bring the stored payments up to date with the change feed.
 
     If there are none yet they start as the extract, with a null ``version``. A change replaces a lower version whole.
-    Each batch records how far the feed has been merged, so the next run starts there, after a stop as after a success.
+
+    Feed files are merged in the order of their arrival, in batches of at most the source's ``maxBytesPerTrigger``. What
+    is remembered is which files this copy has taken in, not how far their rows go, so a late file loses nothing however
+    old its rows are. A feed in a database has no such units and is merged whole, which repeats work but does no harm.
     """
     table = store.copies["payments"]
     if not table.exists():
         _fill(table, source.table("payments"))
 
-    changes, received_at = source.table("payment_changes"), F.col("received_at")
-    if (merged_until := table.label("merged_until")) is not None:
-        changes = changes.where(received_at >= F.timestamp_micros(F.lit(merged_until)))
-    first, last = changes.agg(F.unix_micros(F.min(received_at)), F.unix_micros(F.max(received_at))).first()
-    if first is None:
-        return table
-    start = first
-    for end in sorted({first + (last - first) * step // batches for step in range(1, batches + 1)}):
-        batch = changes.where(received_at.between(F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(end))))
-        upsert_latest(table, batch, "payment_id", ["version"], merged_until=end)
-        start = end + 1
+    def merge(batch: DataFrame, _: int = 0) -> None:
+        upsert_latest(table, batch, "payment_id", ["version"])
+
+    if isinstance(source, FileSource):
+        name, progress = f"merge_{table.label('copy_id')}", Reports(store.spark, store.folder)
+        start(name, source.stream("payment_changes"), merge, progress, UNTIL_DRAINED).awaitTermination()
+    else:
+        merge(source.table("payment_changes"))
     return table
 
 
 def _fill(copy: StoredTable, rows: DataFrame) -> None:
     """Make ``rows`` the whole copy, with nulls in the columns that only the copy has."""
-    copy.replace(stacked([rows, no_rows(copy.spark, copy.schema)]))
+    copy.replace(stacked([rows, no_rows(copy.spark, copy.schema)]), copy_id=uuid.uuid4().hex)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.clock import Clock
 from tillbook.functions.numbers import or_zero, total
+from tillbook.jobs.sheets import board_cells
 from tillbook.operators.bank import MAIN_ACCOUNTS, bank_balance_board, latest_bank_balances
 from tillbook.operators.indicators import horizon, merchant_indicators
 from tillbook.operators.keyed import stacked
@@ -67,9 +68,9 @@ def refresh_bank_board(
     *,
     retry_pause: float = RETRY_PAUSE_SECONDS,
 ) -> list[str]:
-    """Update the board with each account's newest balance, retrying a failed attempt.
+    """Update the board and its sheet with each account's newest balance, retrying a failed attempt.
 
-    Returns the accounts that have no snapshot. They keep what the board showed for them.
+    Returns the accounts that have no snapshot. They keep what both showed for them.
     """
     return with_retries(_refresh_bank_board, retry_pause)(source, reports, clock, accounts)
 
@@ -136,6 +137,18 @@ def with_retries(job: Callable[..., _Result], pause_seconds: float = RETRY_PAUSE
     return persistent_job
 
 
+def surviving_failures(job: Callable[[], object]) -> Callable[[], None]:
+    """The same job for a loop that must outlast any outage: a failure is logged, and the next turn tries again."""
+
+    def tolerant_job() -> None:
+        try:
+            job()
+        except Exception:
+            _log.exception("The refresh failed; the reports stay as they are until one succeeds")
+
+    return tolerant_job
+
+
 def _daily_reports(reports: Reports, accounts: Sequence[str]) -> dict[str, StoredTable]:
     return {
         "indicators": reports.indicators,
@@ -149,7 +162,9 @@ def _daily_reports(reports: Reports, accounts: Sequence[str]) -> dict[str, Store
 def _refresh_bank_board(source: Source, reports: Reports, clock: Clock, accounts: Sequence[str]) -> list[str]:
     board = reports.bank_board(accounts)
     with cached(latest_bank_balances(source.table("bank_balances"), clock, accounts)) as latest:
-        reporting = {account for (account,) in latest.select("account").collect()}
+        as_text = latest.select(*(F.col(name).cast("string") for name in latest.columns))
+        reporting = {reading.account: reading for reading in as_text.collect()}
+        reports.board_sheet.update(board_cells(reporting, accounts))
         write_snapshot(board, bank_balance_board(latest, accounts, board.read()), clock)
     silent = [account for account in accounts if account not in reporting]
     if silent:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tillbook.session import run_together
@@ -23,10 +25,25 @@ HEADINGS = {
     "adjustment_log": "merchant descricao valor_total data_criacao",
     "balances": "Merchant saldo_atual Merchant_id",
 }
+# The (row, column), from 0, of the board's time and of its first balance: B1 and E3. Further balances follow.
+_TIME_CELL, _FIRST_BALANCE_CELL = (0, 1), (2, 4)
+
+
+def board_cells(readings: Mapping[str, Row], accounts: Sequence[str]) -> dict[tuple[int, int], str]:
+    """The new texts of the board's cells: each reporting account's balance, and the minute of the first account."""
+    row, first_column = _FIRST_BALANCE_CELL
+    columns = enumerate(accounts, first_column)
+    cells = {(row, column): str(readings[account].balance) for column, account in columns if account in readings}
+    if accounts[0] in readings:
+        cells[_TIME_CELL] = readings[accounts[0]].observed_minute
+    return cells
 
 
 def export_sheets(reports: Reports) -> dict[str, StoredTable]:
-    """Write each tabular report, as it is stored now, to ``sheets/<report>`` in reading order."""
+    """Write each tabular report, as it is stored now, to ``sheets/<report>`` in reading order.
+
+    The bank job keeps the board's sheet beside them by itself.
+    """
     tabs = {
         "indicators": reports.indicators.read().orderBy("merchant_id"),
         "payment_log": reports.payment_log.read().orderBy("day", "merchant", "provider", "method"),

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.jobs import load
+from tillbook.clock import Clock
+from tillbook.jobs import compaction, load
 from tillbook.operators import feeds
-from tillbook.plans.defaults import reports_in, store_in
+from tillbook.plans.defaults import PINNED_CLOCK, reports_in, store_in
 from tillbook.sources.readers import Source, as_source, read_table, read_tables
 
 
@@ -21,6 +22,16 @@ def merge_payment_changes(spark: SparkSession, source: Source | str, *, output:
     return load.merge_payment_changes(as_source(spark, source), store_in(spark, output)).read()
 
 
+def compact_payment_feed(
+    spark: SparkSession, source: Source | str, *, clock: Clock = PINNED_CLOCK, output: str | None = None
+) -> DataFrame:
+    """Add the source's changes to the stored feed, and keep only what a replay from this midnight on needs."""
+    feed = compaction.stored_feed(spark, f"{reports_in(spark, output).folder}/payment_feed")
+    compaction.append_changes(feed, read_table(spark, source, "payment_changes"))
+    compaction.compact_feed(feed, clock.day_start)
+    return feed.read()
+
+
 def payment_feed_reconciliation(spark: SparkSession, source: Source | str) -> DataFrame:
     """The payments that are not the same in the extract and in the feed."""
     return feeds.payment_feed_reconciliation(*read_tables(spark, source, "payments", "payment_changes"))
