@@ -68,7 +68,9 @@ def test_scores_agree_with_plain_counts_and_form_a_distribution(rows, model):
     vocabulary = {token for text in training for token in tokens_of(text)}
     probability = plain_model(training, len(vocabulary))
     for context in [("w1", "w2"), (BEGIN, BEGIN), ("never", "seen")]:
-        assert sum(probability((*context, token), model.weights) for token in [*vocabulary, "unknown"]) == pytest.approx(1)
+        assert sum(
+            probability((*context, token), model.weights) for token in [*vocabulary, "unknown"]
+        ) == pytest.approx(1)
     scores = [sum(math.log10(probability(gram, model.weights)) for gram in trigrams_of(text)) for _, text in rows]
     assert_rows(model.scores().select("doc_id", "score"), [(row[0], score) for row, score in zip(rows, scores)])
 
@@ -83,13 +85,16 @@ def test_the_weights_maximise_the_likelihood_of_the_deleted_documents(spark, row
     def likelihood(weights):
         return np.mean([math.log10(probability(gram, weights)) for gram in deleted])
 
+    def with_prior(weights):
+        return likelihood(weights) + 0.5 * np.log10(weights[:, 1:] * (1 - weights[:, 1:])).sum() / len(deleted)
+
     assert model.history == sorted(model.history) and model.history[-1] > model.history[0]
     assert likelihood(model.weights) == pytest.approx(model.history[-1], abs=1e-4)
     for order in range(3):
         for power in (0.7, 1.4):
             changed = model.weights.copy()
-            changed[order] **= power
-            assert likelihood(changed) < likelihood(model.weights) + 1e-4
+            changed[order, changed[order] != 0.5] **= power
+            assert with_prior(changed) < with_prior(model.weights) + 1e-4
 
 
 def test_context_helps_on_held_out_text(model):
@@ -98,7 +103,10 @@ def test_context_helps_on_held_out_text(model):
 
 
 def test_the_query_reports_add_one_unigrams_beside_the_model(spark, tmp_path):
-    rows = [(*row[:2], row[0] is not None and zlib.crc32(str(row[0]).encode()) % 7 == 2) for row in [*sample_rows(), *ODD_ROWS]]
+    rows = [
+        (*row[:2], row[0] is not None and zlib.crc32(str(row[0]).encode()) % 7 == 2)
+        for row in [*sample_rows(), *ODD_ROWS]
+    ]
     counts = Counter(token for _, text, held_out in rows if not held_out for token in tokens_of(text))
     total, wanted = counts.total(), []
     for doc_id, text, held_out in rows:

@@ -64,7 +64,8 @@ def fit_interpolated_model(
     deleted = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(delete_one_in)) == 0
     texts = docs.select("doc_id", held_out.alias("held_out"), (deleted & ~held_out).alias("deleted"), "text")
     corpus = count_ngrams(texts, order, block_tokens)
-    events = stored(corpus.map_blocks(_deleted_events, "estimates binary, buckets binary, repeats binary"))
+    schema = "estimates binary, buckets binary, repeats binary"
+    events = stored(corpus.map_blocks(_deleted_events, schema, only_deleted=True))
 
     weights, history = np.full((order, BUCKETS), 0.5), []
     weights[:, 0] = 0
@@ -89,14 +90,12 @@ def _estimates(gram_counts: np.ndarray, context_counts: np.ndarray) -> tuple[np.
 
 
 def _deleted_events(block: CountedBlock) -> pa.Table:
-    """The distinct n-grams of a block's deleted documents, their counts, and what the other documents say of them."""
-    deleted = np.flatnonzero(block.is_deleted)
-    _, first_seen, repeats = np.unique(block.gram_hashes(block.order)[deleted], return_index=True, return_counts=True)
-    places = deleted[first_seen]
-    by_order = [_estimates(grams[places], contexts[places]) for grams, contexts in block.counts(without_deleted=True)]
-    estimates, buckets = zip(*by_order)
-    arrays = {"estimates": np.array(estimates, np.float32), "buckets": np.array(buckets, np.uint8), "repeats": repeats}
-    return pa.table({name: [array.tobytes()] for name, array in arrays.items()})[: min(len(places), 1)]
+    """The distinct n-grams of a block of deleted documents, their counts, and what the other documents say of them."""
+    events = block.grams(block.order)
+    places, counts = events.first_seen, block.counts(without_deleted=True)
+    estimates, buckets = zip(*(_estimates(grams[places], contexts[places]) for grams, contexts in counts))
+    arrays = [np.array(estimates, np.float32), np.array(buckets, np.uint8), events.repeats]
+    return pa.table([[array.tobytes()] for array in arrays], ["estimates", "buckets", "repeats"])
 
 
 def _expectations(batches: Batches, weights: np.ndarray, floor: float) -> Batches:

@@ -2,7 +2,8 @@
 
 Documents are coded into blocks of bounded size. For each order, a block sends its distinct n-grams, as 64-bit hashes
 with its own counts, to the shards that own them. A shard adds the counts up and answers every block in the order in
-which it asked, so the answers need no keys. A frequent n-gram costs its shard one entry per block, no more than a rare one.
+which it asked, so the answers need no keys. A frequent n-gram costs its shard one entry per block, no more than a rare
+one.
 """
 
 from __future__ import annotations
@@ -20,33 +21,54 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tillbook.llm.parcels import cut_by_shard, mixed, pack, pack_counts, unpack, unpack_counts
-from tillbook.llm.tasks import Batches, gathered, map_batches, shard_count, stored, texts_of
+from tillbook.llm.parcels import cut_by_shard, hash_order, mixed, pack, pack_counts, run_borders, unpack, unpack_counts
+from tillbook.llm.tasks import Batches, map_batches, shard_count, stored, texts_of
 from tillbook.operators.keyed import stacked
 
 _ENTRIES_PER_SHARD = 1_000_000
-# No word holds a space, so this one can stand for the end of a text. Before the start, every word has the hash 0.
+_ADDRESS = "shard long, block long, deleted boolean"
+# No word holds a space, so this one can stand for the end of a text.
 _END = b" "
+_BEFORE_START = 1
+
+
+class _Runs:
+    """Some hashes grouped by value: the ``distinct`` ones in rising order, and how often each ``repeats``."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        self._order = hash_order(hashes)
+        self._borders = run_borders(hashes[self._order])
+        self.first_seen, self.repeats = self._order[self._borders[:-1]], np.diff(self._borders)
+        self.distinct = hashes[self.first_seen]
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """From a value for each of the hashes to their sum for each distinct one."""
+        return np.diff(np.cumsum(values[self._order])[self._borders[1:] - 1], prepend=0)
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """From a value for each distinct hash back to one for each of the hashes."""
+        result = np.empty(len(self._order), values.dtype)
+        result[self._order] = np.repeat(values, self.repeats)
+        return result
 
 
 class Block:
-    """The tokens of some whole documents, end to end."""
+    """The tokens of some whole documents, end to end. Deleted documents have blocks of their own."""
 
     def __init__(self, row: pa.Table | pa.RecordBatch) -> None:
         self.doc_ids = row["doc_ids"][0].values
-        self.lengths, self.held_out, deleted = (
-            row[name][0].values.to_numpy(zero_copy_only=False) for name in ("lengths", "held_out", "deleted")
-        )
+        self.lengths = row["lengths"][0].values.to_numpy()
+        self.held_out = row["held_out"][0].values.to_numpy(zero_copy_only=False)
         self.starts = np.cumsum(self.lengths) - self.lengths
-        self.is_training, self.is_deleted = np.repeat(~self.held_out, self.lengths), np.repeat(deleted, self.lengths)
         self._word_hashes = unpack(row["words"], np.uint64)[unpack_counts(row["tokens"])]
 
-    def gram_hashes(self, order: int) -> np.ndarray:
-        """For every token, the hash of the n-gram that ends in it."""
+    def grams(self, order: int) -> _Runs:
+        """The hashes of the n-grams that end in each token."""
         hashes = self._word_hashes
         for _ in range(order - 1):
-            hashes = self._word_hashes + mixed(self.of_previous_token(hashes, 0) + np.uint64(1))
-        return hashes
+            hashes = mixed(self.of_previous_token(hashes, _BEFORE_START))
+            hashes += self._word_hashes
+        return _Runs(hashes)
 
     def of_previous_token(self, values: np.ndarray, at_start: int) -> np.ndarray:
         shifted = np.roll(values, 1)
@@ -64,12 +86,12 @@ class CountedBlock(Block):
 
     def counts(self, without_deleted: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each order from 1: the training counts of every token's n-gram and of its context."""
-        contexts = np.full(len(self.is_training), self.train_tokens - without_deleted * self._totals.deleted_tokens)
+        contexts = np.full(self.lengths.sum(), self.train_tokens - without_deleted * self._totals.deleted_tokens)
         documents = self._totals.train_documents - without_deleted * self._totals.deleted_documents
         for order in range(1, self.order + 1):
             answers = self._answers.filter(pc.equal(self._answers["order"], order))
-            training, deleted = unpack_counts(answers["counts"]).reshape(-1, 2).T
-            grams = (training - without_deleted * deleted)[np.unique(self.gram_hashes(order), return_inverse=True)[1]]
+            totals = unpack_counts(answers["undeleted_counts" if without_deleted else "counts"])
+            grams = self.grams(order).spread(totals)
             yield grams, contexts
             # Something follows every word, if only the end, so a context is as frequent as the same words' n-gram.
             contexts = self.of_previous_token(grams, documents)
@@ -86,25 +108,28 @@ class CountedCorpus:
     vocabulary: int
     carried: str
 
-    def map_blocks(self, step: Callable[[CountedBlock], pa.Table], schema: str) -> DataFrame:
+    def map_blocks(
+        self, step: Callable[[CountedBlock], pa.Table], schema: str, only_deleted: bool = False
+    ) -> DataFrame:
         counted = partial(CountedBlock, order=self.order, totals=self.totals, vocabulary=self.vocabulary)
-        pairs = self.blocks.groupBy("block").cogroup(self.answers.groupBy("block"))
+        wanted = F.col("deleted") | F.lit(not only_deleted)
+        pairs = self.blocks.where(wanted).groupBy("block").cogroup(self.answers.where(wanted).groupBy("block"))
         return pairs.applyInArrow(lambda row, answers: step(counted(row, answers)), schema)
 
 
 def count_ngrams(texts: DataFrame, order: int, block_tokens: int) -> CountedCorpus:
     """Count over the rows of (``doc_id``, ``held_out``, ``deleted``, ``text``) that are not held out.
 
-    The share of the ``deleted`` ones among them is counted apart as well.
+    The ``deleted`` ones among them also learn what the counts are without any of their kind.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_ids array<{id_type}>, lengths array<long>, held_out array<boolean>, deleted array<boolean>"
+    schema = f"doc_ids array<{id_type}>, lengths array<long>, held_out array<boolean>, deleted boolean"
     blocks = map_batches(texts, partial(_blocks, block_tokens=block_tokens), f"{schema}, words binary, tokens binary")
     blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()))
     totals = (
-        blocks.select(F.inline(F.arrays_zip("lengths", "held_out", "deleted")))
+        blocks.select("deleted", F.inline(F.arrays_zip("lengths", "held_out")))
         .selectExpr(
             "coalesce(sum(lengths), 0) AS tokens",
             "coalesce(sum(lengths) FILTER (WHERE NOT held_out), 0) AS train_tokens",
@@ -119,55 +144,73 @@ def count_ngrams(texts: DataFrame, order: int, block_tokens: int) -> CountedCorp
     shards, answers = shard_count(texts.sparkSession, totals.tokens, _ENTRIES_PER_SHARD), []
     for length in range(order, 0, -1):
         ask = partial(_questions, order=length, shards=shards)
-        questions = map_batches(blocks, ask, "shard long, block long, hashes binary, counts binary")
-        answered = questions.groupBy("shard").applyInArrow(_answers, "shard long, block long, counts binary, types long")
+        questions = map_batches(blocks, ask, f"{_ADDRESS}, hashes binary, counts binary").groupBy("shard")
+        answered = questions.applyInArrow(_answers, f"{_ADDRESS}, counts binary, undeleted_counts binary, types long")
         answers.append(stored(answered.withColumn("order", F.lit(length))))
     vocabulary = answers[-1].agg(F.sum("types")).first()[0] or 0
     carried = f"doc_id {id_type}, held_out boolean"
     return CountedCorpus(blocks, stacked(answers).drop("types"), order, totals, vocabulary, carried)
 
 
-def _blocks(batches: Batches, block_tokens: int) -> Batches:
-    def documents() -> Iterator[tuple]:
-        for batch in batches:
-            roles = zip(batch["doc_id"], batch["held_out"].to_pylist(), batch["deleted"].to_pylist())
-            for role, text in zip(roles, texts_of(batch)):
-                yield *role, [*text.encode().lower().split(), _END]
-
-    for some in gathered(documents(), lambda document: len(document[-1]), block_tokens):
-        ids, held_out, deleted, token_lists = map(list, zip(*some))
-        numbers = defaultdict(count().__next__)
-        tokens = np.concatenate([np.fromiter(map(numbers.__getitem__, words), np.int64) for words in token_lists])
-        hashes = np.fromiter(map(xxh3_64_intdigest, numbers), np.uint64)
+class _Draft:
+    """A block that is being filled. Its words are numbered as they first appear."""
+
+    def __init__(self) -> None:
+        self.size, self._documents, self._numbers = 0, [], defaultdict(count().__next__)
+
+    def add(self, doc_id: pa.Scalar, held_out: bool, text: str) -> None:
+        words = [*text.encode().lower().split(), _END]
+        tokens = np.fromiter(map(self._numbers.__getitem__, words), np.int64, len(words))
+        self._documents.append((doc_id, held_out, tokens))
+        self.size += len(words)
+
+    def finish(self, deleted: bool) -> pa.RecordBatch:
+        ids, held_out, tokens = map(list, zip(*self._documents))
         columns = {
             "doc_ids": pa.ListArray.from_arrays([0, len(ids)], pa.array(ids, ids[0].type)),
-            "lengths": [list(map(len, token_lists))],
+            "lengths": [list(map(len, tokens))],
             "held_out": [held_out],
             "deleted": [deleted],
-            "words": pack(hashes, [0, len(hashes)]),
-            "tokens": pack_counts(tokens, [0, len(tokens)]),
+            "words": pack(np.fromiter(map(xxh3_64_intdigest, self._numbers), np.uint64), [0, len(self._numbers)]),
+            "tokens": pack_counts(np.concatenate(tokens), np.array([0, self.size])),
         }
-        yield pa.record_batch(columns)
+        return pa.record_batch(columns)
+
+
+def _blocks(batches: Batches, block_tokens: int) -> Batches:
+    drafts = defaultdict(_Draft)
+    for batch in batches:
+        documents = zip(batch["doc_id"], batch["held_out"].to_pylist(), texts_of(batch))
+        for deleted, document in zip(batch["deleted"].to_pylist(), documents):
+            drafts[deleted].add(*document)
+            if drafts[deleted].size >= block_tokens:
+                yield drafts.pop(deleted).finish(deleted)
+    yield from (draft.finish(deleted) for deleted, draft in drafts.items())
 
 
 def _questions(batches: Batches, order: int, shards: int) -> Batches:
     for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
         block = Block(row)
-        hashes, numbers = np.unique(block.gram_hashes(order), return_inverse=True)
-        own = [np.bincount(numbers[counted], minlength=len(hashes)) for counted in (block.is_training, block.is_deleted)]
-        addressed, borders = cut_by_shard(hashes, shards)
-        sender, counts = pa.repeat(row["block"][0], len(addressed)), pack_counts(np.stack(own, 1).ravel(), 2 * borders)
-        yield pa.record_batch({"shard": addressed, "block": sender, "hashes": pack(hashes, borders), "counts": counts})
+        grams = block.grams(order)
+        addressed, borders = cut_by_shard(grams.distinct, shards)
+        sender = {name: pa.repeat(row[name][0], len(addressed)) for name in ("block", "deleted")}
+        counts = pack_counts(grams.sums(np.repeat(~block.held_out, block.lengths)), borders)
+        yield pa.record_batch({"shard": addressed, **sender, "hashes": pack(grams.distinct, borders), "counts": counts})
 
 
 def _answers(questions: pa.Table) -> pa.Table:
     """The totals for every parcel. The first also carries the number of distinct n-grams seen in training."""
-    distinct, numbers = np.unique(unpack(questions["hashes"], np.uint64), return_inverse=True)
-    totals = np.zeros((2, len(distinct)), np.int64)
-    for total, own in zip(totals, unpack_counts(questions["counts"]).reshape(-1, 2).T):
-        np.add.at(total, numbers, own)
-    borders = np.concatenate([[0], np.cumsum(pc.binary_length(questions["hashes"]).to_numpy() // 8)])
-    types = np.zeros(len(questions), np.int64)
-    types[0] = np.count_nonzero(totals[0])
-    counts = pack_counts(totals.T[numbers].ravel(), 2 * borders)
-    return pa.table({"shard": questions["shard"], "block": questions["block"], "counts": counts, "types": types})
+    grams, own = _Runs(unpack(questions["hashes"], np.uint64)), unpack_counts(questions["counts"])
+    sizes, deleted = pc.binary_length(questions["hashes"]).to_numpy() // 8, questions["deleted"].to_numpy()
+    totals = grams.sums(own)
+    counts, types = grams.spread(totals), np.zeros(len(questions), np.int64)
+    types[0] = np.count_nonzero(totals)
+
+    of_deleted, deleted_grams = np.repeat(deleted, sizes), _Runs(unpack(questions["hashes"].filter(deleted), np.uint64))
+    undeleted_counts = counts[of_deleted] - deleted_grams.spread(deleted_grams.sums(own[of_deleted]))
+    columns = {
+        "counts": pack_counts(counts, np.cumsum([0, *sizes])),
+        "undeleted_counts": pack_counts(undeleted_counts, np.cumsum([0, *sizes * deleted])),
+        "types": types,
+    }
+    return pa.table({name: questions[name] for name in ("shard", "block", "deleted")} | columns)
