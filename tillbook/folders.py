@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from functools import cache
 
+from py4j.java_gateway import JavaClass, JavaGateway
 from pyspark.sql import SparkSession
 
 
@@ -12,8 +14,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._gateway = spark.sparkContext._gateway
+        self._hadoop_path = _java_class(self._gateway, "org.apache.hadoop.fs.Path")
         self._file_system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
         if self._file_system.getUri().getScheme() == "file":
             # Hadoop's checksum files would make a file unreadable once another program has edited it.
@@ -26,10 +28,11 @@ class Folder:
         """The entries of a subfolder; none if it does not exist."""
         if not self.has_folder(name):
             return []
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._file_system.listStatus(self._child(name)))
+        entries = self._file_system.listStatus(self._child(name))
+        paths = _java_class(self._gateway, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         # Joined in the JVM, a listing takes one call to fetch instead of three per entry.
-        lines = self._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\n").splitlines()
-        return [line.rpartition("/")[2] for line in lines]
+        listing = _java_class(self._gateway, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        return [line.rpartition("/")[2] for line in listing.mkString("\n").splitlines()]
 
     def size_of(self, name: str) -> int:
         """The bytes of a file, or of all files under a subfolder."""
@@ -54,7 +57,7 @@ class Folder:
 
     def save_text(self, name: str, text: str) -> None:
         """Give a file new content in one step, creating it if need be."""
-        hadoop, draft = self._jvm.org.apache.hadoop.fs, self._draft(name, text.encode())
+        hadoop, draft = self._gateway.jvm.org.apache.hadoop.fs, self._draft(name, text.encode())
         options = self._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE
         files = hadoop.FileContext.getFileContext(self._file_system.getUri(), self._file_system.getConf())
@@ -74,3 +77,9 @@ class Folder:
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+@cache
+def _java_class(gateway: JavaGateway, name: str) -> JavaClass:
+    """Each lookup is a call into the JVM, and a refresh lists folders often."""
+    return getattr(gateway.jvm, name)

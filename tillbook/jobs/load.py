@@ -26,7 +26,7 @@ from tillbook.streaming.runner import UNTIL_DRAINED, start
 
 def copy_source(source: Source, store: StoredSource) -> DataFrame:
     """Store the four database tables under their declared names and types, and return the copies' control totals."""
-    tables = {name: source.table(name) for name in store.copies}
+    tables = dict(zip(store.copies, run_together(source.spark, [partial(source.table, name) for name in store.copies])))
     run_together(source.spark, [partial(_fill, store.copies[name], rows) for name, rows in tables.items()])
     return control_totals({name: store.table(name) for name in tables})
 

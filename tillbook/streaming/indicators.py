@@ -8,10 +8,11 @@ yesterday and the day on which the baselines begin, and is thus exact to the mic
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from functools import reduce
+from itertools import batched
 from operator import or_
 from zoneinfo import ZoneInfo
 
@@ -89,7 +90,7 @@ class _Refresh:
 
         late_days = [day for day in touched_days if day < summed_until]
         if closing or late_days:
-            keys = ["merchant_id", "day"]
+            keys, touched = ["merchant_id", "day"], touched.where(F.col("day").isin(late_days))
             late = self._marks_of(late_days).select("*", _day(self.clock)).join(touched, keys, "left_semi")
             fresh = _summaries(self._condensed(stacked([self._marks_of(closing), late])), self.clock, self.codes)
             staying = self.summaries.read(late_days).join(touched, keys, "left_anti")
@@ -126,12 +127,12 @@ class _Refresh:
     def _day_of(self, instant: datetime) -> date:
         return instant.astimezone(ZoneInfo(self.clock.zone)).date()
 
-    def _marks_of(self, days: Iterable[date], or_else: Column | bool = False) -> DataFrame:
-        def is_on(day: date) -> Column:
-            start, end = (micros(midnight(bound, self.clock.zone)) for bound in (day, day + timedelta(days=1)))
-            return F.col("at").between(start, end - 1)
-
-        return self.journal.table.read().where(reduce(or_, map(is_on, days), F.lit(or_else)))
+    def _marks_of(self, days: Collection[date], or_else: Column | bool = False) -> DataFrame:
+        # The midnights at which a run of consecutive days begins or ends.
+        borders = set(days) ^ {day + timedelta(days=1) for day in days}
+        runs = batched((micros(midnight(day, self.clock.zone)) for day in sorted(borders)), 2)
+        within = (F.col("at").between(start, end - 1) for start, end in runs)
+        return self.journal.table.read().where(reduce(or_, within, F.lit(or_else)))
 
     def _condensed(self, marks: DataFrame) -> DataFrame:
         """The marks that still matter, summed. A creation before the last hour moves to its period's start."""
