@@ -343,6 +343,20 @@ def test_source_quality_audit(run):
     )
 
 
+def test_stream_backoffice_adjustments(run):
+    # A hundred totals tie in time and so go by description. The one at midnight pushes the last of them out.
+    tied = [(n, 1, f"note {n:02d}", 1, NOW, NOW) for n in range(100)]
+    others = [
+        (100, 9, None, None, MIDNIGHT),
+        (101, 1, "x", 2, YESTERDAY),
+        (102, 3, "x", 2, YESTERDAY),
+        (103, 1, "x", 2, None),
+    ]
+    log = run("stream_backoffice_adjustments", adjustment_feed=[*tied, tied[0], *((*row, NOW) for row in others)])
+    earliest = [(JAN_29, "Alfa", "x", 2, "2024-01-29 23:59"), (JAN_30, None, None, None, "2024-01-30 00:00")]
+    assert_rows(log, [*earliest, *((JAN_30, "Alfa", f"note {n:02d}", 1, "2024-01-30 20:45") for n in range(99))])
+
+
 def test_stream_merchant_net_flow(run):
     moved = [change(1, 2, payment(1, "PIX", 10, YESTERDAY, MIDNIGHT)), change(1, 1, payment(1, "PIX", 99, YESTERDAY))]
     changes = [*moved, *moved, change(2, 1, payment(1, "FEE", 1, NOW)), change(3, 1, payment(1, "PIX", None, NOW))]
