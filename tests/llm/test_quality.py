@@ -11,8 +11,6 @@ from tests.support import assert_rows
 from tillbook.llm.kneser_ney import BEGIN, END, FALLBACK_DISCOUNTS, fit_kneser_ney
 from tillbook.llm.quality import COUNTS, QualityRules, assess_quality, drop_low_quality, perplexity_bands, text_counts
 
-BOILERPLATE = "THIS PAGE HAS MOVED. QUICKLY UPDATE YOUR BOOKMARKS, OR JUST WAIT FIVE SECONDS WHILE WE FIX EVERYTHING:"
-
 
 def plain_counts(text):
     words = WORD.findall(text)
@@ -61,11 +59,12 @@ def rows():
     chance = random.Random(1)
     clean = [(n, prose(chance, 120, lang), lang) for n, lang in enumerate(["north", "south", "east"] * 40)]
     # Deliberately corrupted or mislabelled, made up for the test.
+    boilerplate = " ".join("".join(chance.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ", k=7)) for _ in range(80))
     junk = [
         (500, " ".join("".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(60)), "north"),
         (501, prose(chance, 40, "south"), "east"),
         (502, " ".join(word + chance.choice("#*$%&") * 3 for word in prose(chance, 80).split()), "north"),
-        *((n, f"{BOILERPLATE} {n}", "south") for n in range(503, 511)),
+        *((n, f"{boilerplate} {n}", "south") for n in range(503, 513)),
     ]
     return [*clean, (400, prose(chance, 180_000), "north"), *junk, *ODD_ROWS]
 
