@@ -8,7 +8,7 @@ from functools import cache
 
 import numpy as np
 
-from tillbook.llm.parcels import mixed, run_borders
+from tillbook.llm.parcels import hash_order, mixed, run_borders
 
 # 2 ** 64 over the golden ratio: an odd multiplier that spreads its input over all bits.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -84,21 +84,30 @@ class LineSimilarity:
         """
         shingles, borders = self.shingles(lines)
         sets = [_distinct(shingles[start:end]) for start, end in zip(borders, borders[1:])]
+        if all(_jaccard(sets[0], other) >= self.threshold for other in sets[1:]):
+            return ((0, other) for other in range(1, len(sets)))
+        return self._flood(sets)
+
+    def _flood(self, sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+        """Grow one group after another, comparing each member with all the sets that are in none yet."""
         sizes = np.array([len(own) for own in sets])
-        _, numbers, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        shared = holders[numbers] > 1
-        numbers, owners = numbers[shared], np.repeat(np.arange(len(lines)), sizes)[shared]
-        starts = np.searchsorted(owners, np.arange(len(lines) + 1))
+        shingles = np.concatenate(sets)
+        in_order, numbers = hash_order(shingles), np.empty(len(shingles), np.int64)
+        holders = np.diff(run_borders(shingles[in_order]))
+        numbers[in_order] = np.repeat(np.where(holders > 1, np.cumsum(holders > 1), 0), holders)
+        numbers, owners = numbers[numbers > 0], np.repeat(np.arange(len(sets)), sizes)[numbers > 0]
+        starts = np.searchsorted(owners, np.arange(len(sets) + 1))
 
         # A line that has too much to itself can be like no other.
         waiting = np.diff(starts) / sizes >= self.threshold
-        waiting_numbers, waiting_owners, marked, frontier = numbers, owners, np.zeros(len(holders), bool), []
+        waiting_numbers, waiting_owners = numbers[waiting[owners]], owners[waiting[owners]]
+        marked, frontier = np.zeros(len(holders) + 1, bool), []
         while waiting.any():
             line = frontier.pop() if frontier else int(waiting.argmax())
             waiting[line] = False
             own = numbers[starts[line] : starts[line + 1]]
             marked[own] = True
-            common = np.bincount(waiting_owners[marked[waiting_numbers]], minlength=len(lines))
+            common = np.bincount(waiting_owners[marked[waiting_numbers]], minlength=len(sets))
             marked[own] = False
             if alike := np.flatnonzero(waiting & (common / (sizes + sizes[line] - common) >= self.threshold)).tolist():
                 yield from ((line, other) for other in alike)
@@ -120,3 +129,8 @@ def _lending_order(size: int) -> tuple[np.ndarray, np.ndarray]:
 def _distinct(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
     return ordered[run_borders(ordered)[:-1]]
+
+
+def _jaccard(these: np.ndarray, those: np.ndarray) -> float:
+    common = len(np.intersect1d(these, those, assume_unique=True))
+    return common / (len(these) + len(those) - common)
