@@ -67,12 +67,16 @@ def texts_of(batch: pa.RecordBatch) -> list[str]:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder, and free the shuffle files that it took."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "corpus")
-    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        rows.write.options(**_PARQUET_OPTIONS).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Compute ``rows`` once into a new table in the shared folder."""
+    path = scratch_path(rows.sparkSession, "corpus")
+    append(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def append(rows: DataFrame, path: str) -> None:
+    """Add ``rows`` to a Parquet table, and free the shuffle files that computing them took."""
+    with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.options(**_PARQUET_OPTIONS).parquet(path, mode="append")
 
 
 def shard_count(spark: SparkSession, entries: int, per_shard: int) -> int:

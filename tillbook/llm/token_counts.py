@@ -14,19 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.folders import Folder
-from tillbook.llm.tasks import map_texts, stored
+from tillbook.llm.tasks import append, map_texts, stored
 from tillbook.llm.vocabularies import ID_BYTES, TokenizerFile
 from tillbook.operators.keyed import join_salted
 
 _CACHE_SCHEMA = "digest binary, n_tokens long"
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str | Path, cache: str) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer_path: str | Path, cache: str, waves: int = 2) -> DataFrame:
     """For every row: ``doc_id``, ``n_bytes`` in UTF-8, and ``n_tokens`` without begin, end or added special tokens.
 
     ``cache`` is a folder that all executors share; it need not exist yet. Texts are known there by the SHA-256 of what
     the tokenizer's normaliser makes of them. Each one that is missing is encoded once, however many copies it has, and
     appended. A null text counts as empty. Null ids and repeated rows are counted like any other.
+
+    The misses are dealt with in ``waves``, so that only that share of the texts is in a shuffle at once and a stopped
+    run keeps the waves that it finished.
     """
     spark, tokenizer = docs.sparkSession, TokenizerFile.read(tokenizer_path)
     partition = f"tokenizer={tokenizer.version}"
@@ -45,11 +48,11 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | Path, cache: str) -> Dat
     keyed = stored(map_texts(docs.select("doc_id", size, raw_digest, "text"), digests, "digest binary"))
     distinct = keyed.groupBy("digest").agg(F.min("raw_digest").alias("raw_digest"))
     misses = stored(distinct.join(_cached(spark, cache, partition), "digest", "left_anti").select("raw_digest"))
-    if not misses.isEmpty():
+    for wave in range(0 if misses.isEmpty() else waves):
+        texts = docs.where(F.pmod(F.xxhash64(text), F.lit(waves)) == wave).select(raw_digest, "text")
         # Copies collapse before the shuffle. If the misses are few, Spark joins first and shuffles only them.
-        texts = docs.select(raw_digest, "text").dropDuplicates(["raw_digest"])
-        missing = texts.join(misses, "raw_digest", "left_semi").select("text")
-        map_texts(missing, counts, _CACHE_SCHEMA).write.mode("append").parquet(f"{cache}/{partition}")
+        missing = texts.dropDuplicates(["raw_digest"]).join(misses, "raw_digest", "left_semi")
+        append(map_texts(missing.select("text"), counts, _CACHE_SCHEMA), f"{cache}/{partition}")
 
     known = _cached(spark, cache, partition).groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
     return join_salted(keyed, known, ["digest"], "left").select("doc_id", "n_bytes", "n_tokens")

@@ -7,11 +7,11 @@ from __future__ import annotations
 
 import hashlib
 import re
-import struct
+from array import array
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import cycle, filterfalse
+from itertools import cycle
 from pathlib import Path
 
 import sentencepiece
@@ -32,13 +32,11 @@ _PLAIN_LETTERS, _STOPS = "".join(filter(str.isalpha, map(chr, range(0x530)))), "
 class WordCache(dict):
     """A function's results for short words. When it is full the newest go, since frequent words turn up early."""
 
-    def __init__(self, compute: Callable, capacity: int = 690_000) -> None:
+    def __init__(self, compute: Callable, capacity: int = 1_390_000) -> None:
         self._compute, self._capacity = compute, capacity
 
     def __missing__(self, word):
-        return self.remember(word, self._compute(word))
-
-    def remember(self, word, result):
+        result = self._compute(word)
         if len(word) <= _LONGEST_CACHED_WORD:
             if len(self) >= self._capacity:
                 for _ in range(self._capacity // 4 + 1):
@@ -74,7 +72,7 @@ class TokenizerFile:
 
 
 def packed_ids(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return array("I", ids).tobytes()
 
 
 def pieces_span_words(processor: sentencepiece.SentencePieceProcessor) -> bool:
@@ -95,7 +93,8 @@ class JsonTokenizer:
         self._library.no_padding()
         self._model = self._library.model
         self._added = [token.content for token in self._library.get_added_tokens_decoder().values()]
-        self._letters, self._letter_forms, self._words = frozenset(), {}, WordCache(self._encode_word)
+        self._letters, self._final_letters, self._letter_forms = frozenset(), b"", {}
+        self._words = WordCache(self._encode_word)
         self._drops_spaces = (
             self._library.pre_tokenizer is not None
             and all(token.split() == [token] and not token.rstrip(_STOPS).isalpha() for token in self._added)
@@ -119,13 +118,15 @@ class JsonTokenizer:
     def _encode_by_word(self, text: str) -> bytes:
         return b"".join(map(self._words.__getitem__, text.encode().split()))
 
-    def _encode_word(self, data: bytes) -> bytes:
-        word = data.decode()
-        stem = word.rstrip(_STOPS)
-        if not (stem and self._letters.issuperset(stem)):
-            return self._encode_whole(word)
-        ids = packed_ids([token.id for token in self._model.tokenize(stem.translate(self._letter_forms))])
-        return ids + self._words[word[len(stem) :].encode()]
+    def _encode_word(self, word: bytes) -> bytes:
+        if not word.strip(self._final_letters):
+            return packed_ids([token.id for token in self._model.tokenize(word.decode())])
+        stem = word.rstrip(_STOPS.encode())
+        if not (stem and self._letters.issuperset(stem.decode())):
+            return self._encode_whole(word.decode())
+        if stem != word:
+            return self._words[stem] + self._words[word[len(stem) :]]
+        return packed_ids([token.id for token in self._model.tokenize(word.decode().translate(self._letter_forms))])
 
     def _encode_whole(self, text: str) -> bytes:
         return packed_ids(self._library.encode(text, add_special_tokens=False).ids)
@@ -139,18 +140,19 @@ class JsonTokenizer:
         letters = "".join(letter for letter in _PLAIN_LETTERS if len(pieces_of(f"a{letter}a")) == 1)
         self._letters = frozenset(letters)
         self._letter_forms = {ord(letter): "".join(pieces_of(letter)) for letter in letters}
+        self._final_letters = bytes(code for code in range(128) if self._letter_forms.get(code) == chr(code))
         words = [f"{letter}ing th{letter}{stop} in{letter}s" for letter, stop in zip(letters, cycle(_STOPS))]
         probe = " ".join([*words, letters])
         if self._encode_by_word(probe) != self._encode_whole(probe):
-            self._letters = frozenset()
+            self._letters, self._final_letters = frozenset(), b""
             self._words.clear()
 
 
 class PieceTokenizer:
     def __init__(self, content: bytes) -> None:
         self._library = sentencepiece.SentencePieceProcessor(model_proto=content)
-        self._verbatim = sentencepiece.SentencePieceProcessor(model_proto=content + _NO_NORMALISATION)
-        self._words = WordCache(lambda word: packed_ids(self._verbatim.encode(word)))
+        verbatim = sentencepiece.SentencePieceProcessor(model_proto=content + _NO_NORMALISATION)
+        self._words = WordCache(lambda word: packed_ids(verbatim.encode(word)), capacity=690_000)
         self._by_word = not pieces_span_words(self._library)
 
     def normalise(self, text: str) -> str:
@@ -162,10 +164,4 @@ class PieceTokenizer:
         if not self._by_word:
             return packed_ids(self._library.encode(text))
         words = _WORDS_WITH_SPACES.findall(self.normalise(text).replace(WORD_START, " "))
-        # A call costs the library several times what a word does, so a text's new words go in one.
-        if new := [
-            word for word in set(filterfalse(self._words.__contains__, words)) if len(word) <= _LONGEST_CACHED_WORD
-        ]:
-            for word, ids in zip(new, self._verbatim.encode(new, num_threads=1)):
-                self._words.remember(word, packed_ids(ids))
         return b"".join(map(self._words.__getitem__, words))
