@@ -46,7 +46,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str | Path, capacity: int = 20
                 yield pa.record_batch(columns, ["doc_id", "piece", "ids"])
 
     schema = f"{docs.select('doc_id').schema.toDDL()}, piece int, ids binary"
-    return map_batches(docs.select("doc_id", "text"), cut, schema).select(
+    return map_batches(docs.select("doc_id", "text"), cut, schema, tokenises=True).select(
         "doc_id",
         "piece",
         (F.col("piece").cast("long") * capacity).alias("start"),

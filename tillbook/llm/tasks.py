@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import math
 import uuid
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.folders import Folder
+from tillbook.llm.vocabularies import TokenizerFile
 from tillbook.session import scratch_path, setting, shared_folder
 
 Batches = Iterable[pa.RecordBatch]
@@ -22,7 +24,7 @@ _Item = TypeVar("_Item")
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # By default the C allocator hands freed arrays back to the system, and every batch pays for their pages again.
-_WORKER_ENVIRONMENT = {"MALLOC_MMAP_THRESHOLD_": str(32 << 20), "MALLOC_TRIM_THRESHOLD_": str(256 << 20)}
+_WORKER_ENVIRONMENT = {"MALLOC_MMAP_THRESHOLD_": str(32 << 20), "MALLOC_TRIM_THRESHOLD_": str(48 << 20)}
 
 # Rows here can be megabytes long, so the writer has to look at the size of a row group from its first row on.
 _PARQUET_OPTIONS = {
@@ -45,12 +47,20 @@ def prepare(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, "2m")
 
 
-def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str, tokenises: bool = False) -> DataFrame:
+    """``mapInArrow``. Unless the step ``tokenises``, a worker first frees the word cache that it may still hold."""
+
+    def run(batches: Batches) -> Batches:
+        if not tokenises and TokenizerFile.load.cache_info().currsize:
+            TokenizerFile.load.cache_clear()
+            gc.collect()
+        return step(batches)
+
     prepare(rows.sparkSession)
-    return rows.mapInArrow(step, schema)
+    return rows.mapInArrow(run, schema)
 
 
-def map_texts(rows: DataFrame, measure: Callable[[list[str]], dict], schema: str) -> DataFrame:
+def map_texts(rows: DataFrame, measure: Callable[[list[str]], dict], schema: str, tokenises: bool = False) -> DataFrame:
     """Replace ``text`` by the columns that ``measure`` makes of a list of texts. A null text counts as empty."""
     carried = rows.drop("text").schema
 
@@ -59,7 +69,7 @@ def map_texts(rows: DataFrame, measure: Callable[[list[str]], dict], schema: str
             columns = {name: batch[name] for name in carried.names}
             yield pa.record_batch(columns | measure(texts_of(batch)))
 
-    return map_batches(rows, step, ", ".join(filter(None, [carried.toDDL(), schema])))
+    return map_batches(rows, step, ", ".join(filter(None, [carried.toDDL(), schema])), tokenises)
 
 
 def texts_of(batch: pa.RecordBatch) -> list[str]:

@@ -52,7 +52,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | Path, cache: str, waves:
         texts = docs.where(F.pmod(F.xxhash64(text), F.lit(waves)) == wave).select(raw_digest, "text")
         # Copies collapse before the shuffle. If the misses are few, Spark joins first and shuffles only them.
         missing = texts.dropDuplicates(["raw_digest"]).join(misses, "raw_digest", "left_semi")
-        append(map_texts(missing.select("text"), counts, _CACHE_SCHEMA), f"{cache}/{partition}")
+        append(map_texts(missing.select("text"), counts, _CACHE_SCHEMA, tokenises=True), f"{cache}/{partition}")
 
     known = _cached(spark, cache, partition).groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
     return join_salted(keyed, known, ["digest"], "left").select("doc_id", "n_bytes", "n_tokens")
