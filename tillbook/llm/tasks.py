@@ -48,12 +48,14 @@ def prepare(spark: SparkSession) -> None:
 
 
 def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str, tokenises: bool = False) -> DataFrame:
-    """``mapInArrow``. Unless the step ``tokenises``, a worker first frees the word cache that it may still hold."""
+    """``mapInArrow``. A worker first frees what earlier steps left, but keeps its word cache if this ``tokenises``."""
 
     def run(batches: Batches) -> Batches:
         if not tokenises and TokenizerFile.load.cache_info().currsize:
             TokenizerFile.load.cache_clear()
             gc.collect()
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
         return step(batches)
 
     prepare(rows.sparkSession)
