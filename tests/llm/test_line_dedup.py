@@ -66,6 +66,32 @@ def test_spanning_links_are_true_and_connect_what_all_pairs_would():
     assert components(lines, lambda *pair: frozenset(pair) in links) == wanted
 
 
+def test_tiles_taken_together_are_linked_as_each_would_be_alone():
+    chance = random.Random(4)
+    originals = [prose(chance, words) for words in (4, 15, 40)] + ["tick tock " * 9]
+    tiles = [
+        sorted({edited(chance, chance.choice(originals), chance.randint(0, 4)) for _ in range(size)})
+        for size in (1, 2, 2, 40, 3, 1, 9, 25, 2)
+    ]
+    lines, numbers = sum(tiles, []), np.repeat(np.arange(len(tiles)), [len(tile) for tile in tiles])
+    links = list(LineSimilarity().spanning_links(lines, numbers))
+    assert links and all(numbers[this] == numbers[that] for this, that in links)
+    for number, tile in enumerate(tiles):
+        own = {frozenset((lines[this], lines[that])) for this, that in links if numbers[this] == number}
+        assert components(tile, lambda *pair: frozenset(pair) in own) == components(tile, alike)
+
+
+@pytest.mark.parametrize("width", [1, 3, 4, 5, 8, 11])
+def test_a_shingle_has_one_hash_of_its_own_whatever_is_hashed_with_it(width):
+    chance, similarity, pairs = random.Random(width), LineSimilarity(shingle_chars=width), set()
+    # The last two characters agree in their lower 16 bits.
+    lines = ["".join(chance.choices(letters, k=300)) for letters in ("ab", "aaaabbbbя\0", "aaaabbbb\uf600\U0001f600")]
+    for some in (lines[:1], lines[:2], lines):
+        windows = [line[at : at + width] for line in some for at in range(len(line) - width + 1)]
+        pairs |= set(zip(windows, similarity.shingles(some)[0].tolist(), strict=True))
+    assert len(pairs) == len({window for window, _ in pairs}) == len({hashed for _, hashed in pairs})
+
+
 def test_a_similarity_of_exactly_the_threshold_links():
     assert jaccard("abcdefghijk", "abcdefghijkl") == 0.8
     assert list(LineSimilarity().spanning_links(["abcdefghijk", "abcdefghijkl", "abcdefghij"])) == [(0, 1)]

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from tillbook.llm.minhash import LineSimilarity
 from tillbook.llm.parcels import cut_by_shard, hash_order, pack, run_borders, unpack
 from tillbook.llm.tasks import Batches, gathered, map_batches, shard_count, stored
 from tillbook.llm.union_find import LINK_SCHEMA, find_roots
-from tillbook.operators.keyed import join_salted
+from tillbook.operators.keyed import join_salted, stacked
 
 _CHARS_AT_ONCE = 1 << 16
 _LINES_PER_DISPATCH = 50_000
@@ -66,11 +68,15 @@ def _lines_to_drop(docs: DataFrame, similarity: LineSimilarity, block_chars: int
     occurrences = stored(lines.select("line", precedence("place").alias("position")))
 
     members = stored(_buckets(lines.select("line", "text"), occurrences.count(), similarity))
-    roots = _components(members, stored(_texts_of(members, lines)), similarity, block_chars)
-
-    grouped = join_salted(occurrences, roots, ["line"], "left")
-    grouped = stored(grouped.select(F.coalesce("root", "line").alias("root"), "position"))
-    firsts = grouped.groupBy("root").agg(F.min("position").alias("first"), F.count("*").alias("size")).where("size > 1")
+    texts = stored(_sieved(lines.select("line", "text"), members).distinct())
+    roots = _components(members, texts, similarity, block_chars)
+
+    # Most lines occur once and are like no other. They stay, so only the rest is ranked.
+    root, size = F.coalesce(F.max("root"), "line").alias("root"), F.count("*").alias("size")
+    kin = stored(stacked([occurrences.select("line"), roots]).groupBy("line").agg(root, size).where("size > 1"))
+    grouped = join_salted(_sieved(occurrences, kin), kin, ["line"], like=occurrences)
+    grouped = stored(grouped.select("root", "position"))
+    firsts = grouped.groupBy("root").agg(F.min("position").alias("first"))
     later = join_salted(grouped, firsts, ["root"]).where("position > first").select("position.*")
     return stored(later.groupBy("doc_id", "content_hash").agg(F.sort_array(F.collect_set("place")).alias("places")))
 
@@ -135,13 +141,12 @@ def _shared_keys(parcels: pa.Table) -> pa.Table:
     return pa.table({"bucket": keys[shared], "line": lines[shared]})
 
 
-def _texts_of(members: DataFrame, lines: DataFrame) -> DataFrame:
-    """The ``text`` of every ``line`` of the buckets. A bit sieve of fixed size keeps most others out of the shuffle."""
+def _sieved(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows with a ``line`` that is wanted, and a few more: a bit sieve of fixed size spares the rest a shuffle."""
     word = F.pmod(F.shiftright("line", 6), F.lit(_SIEVE_WORDS)).alias("word")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("line", F.lit(64)).cast("int"))
-    sieve = F.broadcast(members.groupBy(word).agg(F.bit_or(bit).alias("bits")))
-    passing = lines.select("line", "text", word).join(sieve, "word").where(F.col("bits").bitwiseAND(bit) != 0)
-    return passing.select("line", "text").distinct()
+    sieve = F.broadcast(wanted.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+    return rows.select("*", word).join(sieve, "word").where(F.col("bits").bitwiseAND(bit) != 0).select(rows.columns)
 
 
 def _components(members: DataFrame, texts: DataFrame, similarity: LineSimilarity, block_chars: int) -> DataFrame:
@@ -189,13 +194,20 @@ def _tiles_across_blocks(members: DataFrame, roots: DataFrame, block_chars: int)
 
 
 def _verified_links(tiles: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    def verify(batches: Batches) -> Batches:
-        for batch in batches:
-            links = []
-            for lines, tile_texts in zip(batch["line"].to_pylist(), batch["text"].to_pylist()):
-                links += [(lines[this], lines[that]) for this, that in similarity.spanning_links(tile_texts)]
-            yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "other"])
-
     contents = F.collect_list(F.struct("line", "text")).alias("contents")
-    filled = tiles.join(texts, "line").groupBy("bucket", "tile").agg(contents)
-    return map_batches(filled.select("contents.line", "contents.text"), verify, LINK_SCHEMA)
+    filled = tiles.join(texts, "line").groupBy("bucket", "tile").agg(contents).select("contents.line", "contents.text")
+    return map_batches(filled, partial(_verify, similarity=similarity), LINK_SCHEMA)
+
+
+def _verify(batches: Batches, similarity: LineSimilarity) -> Batches:
+    """The links within each tile. Most tiles hold two lines, so many of about one size are taken at a time."""
+    for batch in filter(len, batches):
+        batch = batch.take(pc.sort_indices(pc.list_value_length(batch["line"])))
+        lines, texts = batch["line"].flatten().to_numpy(), batch["text"].flatten()
+        tiles = pc.list_parent_indices(batch["line"]).to_numpy()
+        borders = run_borders(tiles)
+        sizes = np.add.reduceat(pc.binary_length(texts).to_numpy(), borders[:-1])
+        for start, end in pairwise(borders[run_borders(np.cumsum(sizes) // _CHARS_AT_ONCE)]):
+            some = texts[start:end].to_numpy(zero_copy_only=False)
+            links = np.array([*similarity.spanning_links(some, tiles[start:end] - tiles[start])], np.int64)
+            yield pa.record_batch([lines[start + ends] for ends in links.reshape(-1, 2).T], ["node", "other"])

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 
-from tillbook.llm.parcels import hash_order, mixed, run_borders
+from tillbook.llm.parcels import hash_order, mixed
 
 # 2 ** 64 over the golden ratio: an odd multiplier that spreads its input over all bits.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -35,15 +35,9 @@ class LineSimilarity:
         """The 64-bit hashes of all shingles of the lines, end to end, and the borders between the lines."""
         width = self.shingle_chars
         padded = [line.ljust(width, "\n") for line in lines]
-        ends = np.cumsum([len(line) for line in padded])
-        characters = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4").astype(np.uint64)
-        hashes, covered = characters * _SPREAD, 1
-        while step := min(covered, width - covered):
-            left = hashes[:-step] >> np.uint64(32)
-            left ^= hashes[:-step]
-            left *= _SPREAD
-            left += hashes[step:]
-            hashes, covered = left, covered + step
+        ends = np.fromiter(map(len, padded), np.int64).cumsum()
+        characters = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
+        hashes = reduce(_absorbed, _window_words(characters, width))
         within_line = np.ones(len(characters), bool)
         within_line[ends[:, None] - np.arange(1, width)] = False
         borders = np.concatenate([[0], ends - (width - 1) * np.arange(1, len(ends) + 1)])
@@ -65,72 +59,103 @@ class LineSimilarity:
 
         filled = (smallest != _EMPTY).reshape(-1, size)
         empty = np.flatnonzero(~filled)
-        lenders, weights = _lending_order(size)
+        steps, weights = _lending_order(size)
         # The weights fall fourfold along a bin's order, so the exponent of their sum tells the first filled lender.
-        turns = -np.frexp((filled @ weights).ravel()[empty])[1] // 2
-        bins = empty % size
-        smallest[empty] = smallest[empty - bins + lenders[bins, turns]]
+        turns = (size - np.frexp((filled.astype(weights.dtype) @ weights).take(empty))[1]) >> 1
+        smallest[empty] = smallest.take(empty + steps.take((empty - empty // size * size) * size + turns))
         return smallest.reshape(-1, size)
 
     def band_keys(self, lines: list[str]) -> np.ndarray:
         """For each line, a 64-bit key per band. Keys of different bands are unrelated."""
         multipliers = mixed(np.arange(1, self.bands * self.rows + 1, dtype=np.uint64)) | np.uint64(1)
-        return mixed((self.signatures(lines) * multipliers).reshape(-1, self.rows, self.bands).sum(axis=1))
+        values = self.signatures(lines).reshape(-1, self.rows, self.bands)
+        return mixed(np.einsum("lrb,rb->lb", values, multipliers.reshape(self.rows, self.bands)))
 
-    def spanning_links(self, lines: list[str]) -> Iterator[tuple[int, int]]:
+    def spanning_links(self, lines: list[str], tiles: np.ndarray | None = None) -> Iterator[tuple[int, int]]:
         """Pairs of alike lines, by place, that connect the same lines as all such pairs would.
 
-        A line that has joined a group is not compared with that group again, so near copies cost one comparison each.
+        ``tiles`` numbers the lines from 0, and only lines with the same number are compared; without it, all are.
+        Each tile grows one group after another, and all tiles take their steps together. A step compares one member
+        with the lines that are in no group yet, so near copies cost one comparison each.
         """
-        shingles, borders = self.shingles(lines)
-        sets = [_distinct(shingles[start:end]) for start, end in zip(borders, borders[1:])]
-        if all(_jaccard(sets[0], other) >= self.threshold for other in sets[1:]):
-            return ((0, other) for other in range(1, len(sets)))
-        return self._flood(sets)
-
-    def _flood(self, sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
-        """Grow one group after another, comparing each member with all the sets that are in none yet."""
-        sizes = np.array([len(own) for own in sets])
-        shingles = np.concatenate(sets)
-        in_order, numbers = hash_order(shingles), np.empty(len(shingles), np.int64)
-        holders = np.diff(run_borders(shingles[in_order]))
-        numbers[in_order] = np.repeat(np.where(holders > 1, np.cumsum(holders > 1), 0), holders)
-        numbers, owners = numbers[numbers > 0], np.repeat(np.arange(len(sets)), sizes)[numbers > 0]
-        starts = np.searchsorted(owners, np.arange(len(sets) + 1))
-
+        tiles = np.zeros(len(lines), np.int64) if tiles is None else tiles
+        sizes, numbers, owners = _shared_shingles(*self.shingles(lines), tiles)
+        starts = np.searchsorted(owners, np.arange(len(lines) + 1))
         # A line that has too much to itself can be like no other.
-        waiting = np.diff(starts) / sizes >= self.threshold
-        waiting_numbers, waiting_owners = numbers[waiting[owners]], owners[waiting[owners]]
-        marked, frontier = np.zeros(len(holders) + 1, bool), []
+        waiting, joined = np.diff(starts) / sizes >= self.threshold, np.zeros(len(lines), bool)
+        marked, waiting_numbers = np.zeros(numbers.max(initial=0) + 1, bool), numbers
         while waiting.any():
-            line = frontier.pop() if frontier else int(waiting.argmax())
-            waiting[line] = False
-            own = numbers[starts[line] : starts[line + 1]]
+            member_of = _next_members(tiles, waiting, joined)
+            members = member_of[member_of < len(lines)]
+            waiting[members] = joined[members] = False
+            still = waiting.take(owners)
+            waiting_numbers, owners = waiting_numbers[still], owners[still]
+
+            own = np.concatenate([numbers[start:end] for start, end in zip(starts[members], starts[members + 1])])
             marked[own] = True
-            common = np.bincount(waiting_owners[marked[waiting_numbers]], minlength=len(sets))
+            common = np.bincount(owners[marked.take(waiting_numbers)], minlength=len(lines))
             marked[own] = False
-            if alike := np.flatnonzero(waiting & (common / (sizes + sizes[line] - common) >= self.threshold)).tolist():
-                yield from ((line, other) for other in alike)
-                frontier += alike
-                waiting[alike] = False
-                still = waiting[waiting_owners]
-                waiting_numbers, waiting_owners = waiting_numbers[still], waiting_owners[still]
+            others = np.flatnonzero(waiting)
+            union = sizes[others] + sizes[member_of[tiles[others]]] - common[others]
+            alike = others[common[others] / union >= self.threshold]
+            waiting[alike], joined[alike] = False, True
+            yield from zip(member_of[tiles[alike]].tolist(), alike.tolist())
+
+
+def _window_words(characters: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """Every window of ``width`` code points as a few 64-bit words, each a view of four 16-bit halves.
+
+    The upper halves come first and are left out if all are zero, since leading zero words do not change a hash.
+    """
+    for halves in (characters >> 16, characters) if characters.max() >> 16 else (characters,):
+        padded = np.concatenate([halves, np.zeros(3, halves.dtype)], dtype="<u2", casting="unsafe")
+        for start in range(0, width, 4):
+            words = np.ndarray(len(characters) - width + 1, "<u8", padded, 2 * start, strides=(2,))
+            yield words if start + 4 <= width else words & np.uint64((1 << 16 * (width - start)) - 1)
+
+
+def _absorbed(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    hashes = hashes * _SPREAD
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= _SPREAD
+    hashes += words
+    return hashes
+
+
+def _shared_shingles(shingles: np.ndarray, borders: np.ndarray, tiles: np.ndarray) -> tuple[np.ndarray, ...]:
+    """How many distinct shingles each line has; and, line by line, a number and the line of those shared in a tile."""
+    lengths = np.diff(borders)
+    owners = np.repeat(np.arange(len(tiles)), lengths)
+    shingles = shingles * _SPREAD
+    shingles += np.repeat(mixed(tiles.astype(np.uint64)), lengths)
+    in_order = hash_order(shingles)
+    shingles, holders = shingles.take(in_order), owners.take(in_order)
+    is_new = np.concatenate([[True], shingles[1:] != shingles[:-1]])
+    is_repeat = np.concatenate([[False], holders[1:] == holders[:-1]]) & ~is_new
+
+    ranks, numbers = np.cumsum(is_new), np.empty(len(owners), np.int64)
+    is_shared = np.zeros(ranks[-1] + 1, bool)
+    is_shared[ranks.take(np.flatnonzero(~(is_new | is_repeat)))] = True
+    ranks[is_repeat] = 0
+    numbers[in_order] = ranks
+    shared = is_shared.take(numbers)
+    return lengths - np.bincount(holders[is_repeat], minlength=len(tiles)), numbers[shared], owners[shared]
+
+
+def _next_members(tiles: np.ndarray, waiting: np.ndarray, joined: np.ndarray) -> np.ndarray:
+    """By tile, a line that has joined its group, or else one to begin the next; past the last line if none waits."""
+    first_waiting, first_joined = np.full((2, tiles.max() + 1), len(tiles))
+    np.minimum.at(first_waiting, tiles[waiting], np.flatnonzero(waiting))
+    np.minimum.at(first_joined, tiles[joined], np.flatnonzero(joined))
+    return np.where(np.maximum(first_waiting, first_joined) < len(tiles), first_joined, first_waiting)
 
 
 @cache
 def _lending_order(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each bin's lenders in turn; and by lender and bin, a weight of one half over 4 to the power of that turn."""
+    """The steps from each bin to its lenders in turn; and by lender and bin, a weight that each turn divides by 4."""
     if size > 500:
         raise ValueError("bands times rows must not exceed 500")
     lenders = np.argsort(mixed(np.arange(1, size * size + 1, dtype=np.uint64)).reshape(size, size))
-    return lenders, np.ascontiguousarray(0.5 / 4.0 ** np.argsort(lenders).T)
-
-
-def _distinct(values: np.ndarray) -> np.ndarray:
-    ordered = np.sort(values)
-    return ordered[run_borders(ordered)[:-1]]
-
-
-def _jaccard(these: np.ndarray, those: np.ndarray) -> float:
-    common = len(np.intersect1d(these, those, assume_unique=True))
-    return common / (len(these) + len(those) - common)
+    weights = 2.0 ** (size - 1 - 2 * np.argsort(lenders).T)
+    precision = np.float32 if size < -np.finfo(np.float32).minexp else np.float64
+    return lenders - np.arange(size)[:, None], np.ascontiguousarray(weights, precision)
