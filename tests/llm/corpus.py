@@ -8,12 +8,13 @@ import re
 from collections.abc import Iterable
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import sample_folder
+from tests.support import assert_rows, rows_of, sample_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0d]+")
 SYLLABLES = {
@@ -78,6 +79,20 @@ def sample_rows(scale: str = "sf0.001") -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def assert_agrees_with_sql(found: DataFrame, statement: str, folder: str) -> None:
+    """Same names, types and rows as DuckDB gives over the folder's ``documents`` and ``benchmark``."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        wanted, found = connection.sql(statement).to_arrow_table(), found.toArrow()
+    assert (found.schema.names, found.schema.types) == (wanted.schema.names, wanted.schema.types)
+    assert_rows(found, rows_of(wanted))
+
+
+def ascii_lower(text: str | None) -> str:
+    return (text or "").encode().lower().decode()
+
+
 def components(nodes: Iterable, is_linked) -> dict:
     """Each node's component as a frozen set, by trying all pairs."""
     unseen, found = set(nodes), {}

@@ -7,6 +7,8 @@ one row, a parcel, per shard. Nothing is done per parcel in Python, so tiny parc
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -22,13 +24,28 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def run_borders(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values starts, and where the last one ends."""
+def run_borders(values: np.ndarray, also: np.ndarray | int = 0) -> np.ndarray:
+    """Where each run of equal values starts, and where the last one ends. Runs are ``also`` broken at given places."""
     is_border = np.ones(len(values) + 1, bool)
     np.not_equal(values[1:], values[:-1], out=is_border[1:-1])
+    is_border[also] = True
     return np.flatnonzero(is_border)
 
 
+def spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers from each start up to its end, end to end."""
+    lengths = ends - starts
+    return np.repeat(ends - lengths.cumsum(), lengths) + np.arange(lengths.sum())
+
+
+def sorted_sets(values: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each stretch of ``values`` in order and without repeats, and the new borders. The sorting is done in place."""
+    for start, end in pairwise(borders.tolist()):
+        values[start:end].sort()
+    runs = run_borders(values, also=borders)
+    return values[runs[:-1]], np.searchsorted(runs, borders)
+
+
 def hash_order(hashes: np.ndarray) -> np.ndarray:
     """``argsort`` for evenly spread values. Sorting them with their places in the low bits is several times faster."""
     low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
@@ -47,9 +64,9 @@ def cut_by_shard(sorted_hashes: np.ndarray, shard_count: int) -> tuple[np.ndarra
     return shards[borders[:-1]], borders
 
 
-def pack(values: np.ndarray, borders: np.ndarray) -> pa.Array:
-    """A binary column with the raw bytes of each stretch of ``values``."""
-    offsets = (np.asarray(borders) * values.itemsize).astype(np.int32)
+def pack(values: np.ndarray, borders: np.ndarray | None = None) -> pa.Array:
+    """A binary column with the raw bytes of each stretch of ``values``; without ``borders``, of all in one row."""
+    offsets = (np.asarray([0, len(values)] if borders is None else borders) * values.itemsize).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
@@ -61,14 +78,14 @@ def unpack(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(data[start:end], dtype) if end > start else np.empty(0, dtype)
 
 
-def pack_counts(counts: np.ndarray, borders: np.ndarray) -> pa.Array:
+def pack_counts(counts: np.ndarray, borders: np.ndarray | None = None) -> pa.Array:
     """Like :func:`pack` for natural numbers that are mostly small: seven bits to a byte, high ones first."""
     large = np.flatnonzero(counts > 127)
     shifts = np.arange(0, max(int(counts.max(initial=0)).bit_length(), 1), 7)[::-1]
     leading = counts[large, None] >> shifts[:-1]
     places = np.broadcast_to(large[:, None], leading.shape)[leading > 0]
     data = np.insert(counts.astype(np.uint8) & 127, places, leading[leading > 0].astype(np.uint8) | 128)
-    return pack(data, borders + np.searchsorted(places, borders))
+    return pack(data, None if borders is None else borders + np.searchsorted(places, borders))
 
 
 def unpack_counts(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

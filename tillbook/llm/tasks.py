@@ -13,7 +13,8 @@ from importlib.resources import files
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.folders import Folder
 from tillbook.llm.vocabularies import TokenizerFile
@@ -26,6 +27,8 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # By default the C allocator hands freed arrays back to the system, and every batch pays for their pages again.
 _WORKER_ENVIRONMENT = {"MALLOC_MMAP_THRESHOLD_": str(32 << 20), "MALLOC_TRIM_THRESHOLD_": str(48 << 20)}
 
+_BYTES_PER_ROW = 64
+
 # Rows here can be megabytes long, so the writer has to look at the size of a row group from its first row on.
 _PARQUET_OPTIONS = {
     "compression": "zstd",
@@ -109,6 +112,31 @@ def gathered(items: Iterable[_Item], size: Callable[[_Item], int], enough: int)
         yield some
 
 
+def sliced(batches: Batches, most_bytes: int) -> Batches:
+    """The rows in batches of at most ``most_bytes``, or of one row where that is larger."""
+    for batch in filter(len, batches):
+        if batch.nbytes <= most_bytes or len(batch) == 1:
+            yield batch
+        else:
+            yield from sliced([batch[: len(batch) // 2], batch[len(batch) // 2 :]], most_bytes)
+
+
+def in_blocks(rows: DataFrame, key: str, size: Column, block_bytes: int) -> Iterator[pa.Table]:
+    """Fetch the rows for broadcasting, about ``block_bytes`` at a time and those of a key together.
+
+    ``size`` gives a row's bytes. There is always at least one block, which may be empty.
+    """
+    (total,) = rows.agg(F.sum(size + _BYTES_PER_ROW)).first()
+    count = math.ceil((total or 1) / block_bytes)
+    if count == 1:
+        yield rows.toArrow()
+        return
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64(key), F.lit(count)))
+    dealt = stored(dealt.repartition(count, "block").sortWithinPartitions("block"))
+    for block in range(count):
+        yield dealt.where(F.col("block") == block).drop("block").toArrow()
+
+
 @cache
 def _ship_package(spark: SparkSession) -> None:
     # Pickling the code with each task would also work, but a worker would then lose its word caches between tasks.
