@@ -19,6 +19,8 @@ DOCUMENT_QUERIES = [
     queries.language_predictions,
     queries.simhash_groups,
     queries.language_model_scores,
+    queries.minhash_groups,
+    queries.infilling_examples,
     corpus_pipeline.run,
 ]
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,9 +11,13 @@ from pyspark.sql import functions as F
 
 from tillbook.folders import Folder
 from tillbook.llm import packing, segmentation
+from tillbook.llm.bayes_minhash import ShingleSimilarity
+from tillbook.llm.fill_in_middle import fill_in_middle, restored
 from tillbook.llm.interpolation import fit_interpolated_model
 from tillbook.llm.language_id import identify_languages, train_language_network
+from tillbook.llm.lexical_search import Bm25, build_index
 from tillbook.llm.line_dedup import deduplicated_texts
+from tillbook.llm.minhash_dedup import minhash_components
 from tillbook.llm.quality import assess_quality
 from tillbook.llm.secret_scan import scan_secrets
 from tillbook.llm.simhash import near_duplicate_groups
@@ -43,6 +48,92 @@ FROM scored
 QUALIFY rank <= 10
 """
 
+_LOWER_CASE_TEXT = f"translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+_TERMS = rf"unnest(regexp_extract_all({_LOWER_CASE_TEXT}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
+
+BENCHMARK_MATCHES_SQL = f"""
+WITH postings AS (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY ALL
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS docs, sum(tf)::BIGINT AS terms FROM postings
+), weighted AS (
+    SELECT
+        doc_id, term, tf,
+        floor(1000 * ln((2 * docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT AS weight,
+        10 + 90 * (sum(tf) OVER (PARTITION BY doc_id))::BIGINT * docs // terms AS relative_length
+    FROM postings, corpus
+), scored AS (
+    SELECT item_id, doc_id, sum(weight * (1000000000 * tf // (1000 * tf + 8 * relative_length)))::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, {_TERMS} AS term FROM benchmark) JOIN weighted USING (term)
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scored
+WHERE score > 0
+QUALIFY rank <= 10
+"""
+
+MINHASH_GROUPS_SQL = rf"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all({_LOWER_CASE_TEXT}, '[^\x20\x09-\x0D]+') AS words FROM documents
+), shingles AS (
+    SELECT DISTINCT
+        doc_id,
+        unnest([array_to_string(words[n + 1 : n + 3], ' ') FOR n IN range(greatest(len(words) - 2, 1))]) AS shingle
+    FROM split
+    WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), sized AS (
+    SELECT * FROM shingles JOIN sizes USING (doc_id)
+), links AS (
+    SELECT one.doc_id, other.doc_id AS other_id
+    FROM sized AS one JOIN sized AS other USING (shingle)
+    GROUP BY one.doc_id, other.doc_id, one.n_shingles, other.n_shingles
+    HAVING 100 * count(*) >= 85 * (one.n_shingles + other.n_shingles - count(*))
+), reachable (doc_id, reached_id) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT reachable.doc_id, other_id FROM reachable JOIN links ON links.doc_id = reached_id
+)
+SELECT doc_id, n_shingles, min(reached_id) AS component_id, doc_id = min(reached_id) AS kept
+FROM sizes JOIN reachable USING (doc_id)
+GROUP BY doc_id, n_shingles
+"""
+
+INFILLING_EXAMPLES_SQL = """
+WITH drawn AS (
+    SELECT
+        doc_id,
+        coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[A-Za-z]+|[^A-Za-z]') AS units,
+        len(units) AS n,
+        [('0x' || substr(sha256('1:' || doc_id), 1 + 8 * place, 8))::BIGINT FOR place IN range(4)] AS draws,
+        least(draws[1] % (n + 1), draws[2] % (n + 1)) AS first_cut,
+        greatest(draws[1] % (n + 1), draws[2] % (n + 1)) AS second_cut
+    FROM documents
+), cut AS (
+    SELECT
+        doc_id, whole, n,
+        CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') OR draws[3] % 100 >= 90 THEN 'plain'
+             WHEN draws[4] % 100 < 20 THEN 'spm'
+             ELSE 'psm' END AS form,
+        concat(array_to_string(units[1:first_cut], '')) AS prefix,
+        concat(array_to_string(units[first_cut + 1:second_cut], '')) AS middle,
+        concat(array_to_string(units[second_cut + 1:], '')) AS suffix
+    FROM drawn
+)
+SELECT
+    doc_id, n, form,
+    CASE WHEN form <> 'plain' THEN length(prefix) END AS prefix_chars,
+    CASE WHEN form <> 'plain' THEN length(middle) END AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+                     WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+                     ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut
+"""
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs, cores = spark.read.parquet(f"{folder}/documents.parquet"), spark.sparkContext.defaultParallelism
@@ -129,6 +220,30 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return fit_interpolated_model(read_documents(spark, folder), _in_fold(2, of=7), order=3).scores()
 
 
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """For each item of the table ``benchmark``, the ten documents that BM25 ranks highest."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return build_index(read_documents(spark, folder)).search(items, k=10, scoring=Bm25(k1_tenths=8, b_hundredths=90))
+
+
+def minhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of three-word shingles, and the group that similarities of 0.85 or more form."""
+    return minhash_components(read_documents(spark, folder), ShingleSimilarity(shingle_words=3, threshold_percent=85))
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut to fill in its middle, with digests of the example and of the text restored from it."""
+    return fill_in_middle(read_documents(spark, folder)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 
