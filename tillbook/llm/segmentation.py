@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.lattice import PieceModel
-from tillbook.llm.tasks import Batches, gathered, map_batches, prepare, texts_of
+from tillbook.llm.tasks import Batches, gathered, map_batches, ship_package, texts_of
 from tillbook.llm.vocabularies import TokenizerFile
 
 _CHARS_AT_ONCE = 1 << 20
@@ -59,7 +59,7 @@ def decode(encoded: DataFrame, model_path: str | Path) -> DataFrame:
     def spell(ids: pa.Array) -> pa.Array:
         return pa.array([None if own is None else _loaded(model).decode(own) for own in ids.to_pylist()], pa.string())
 
-    prepare(encoded.sparkSession)
+    ship_package(encoded.sparkSession)
     return encoded.withColumn("text", spell("ids"))
 
 

@@ -23,7 +23,7 @@ from xxhash import xxh64_intdigest
 
 from tillbook.llm.documents import content_hash, precedence, same_document
 from tillbook.llm.parcels import run_borders
-from tillbook.llm.tasks import map_texts, prepare, shard_count, stored
+from tillbook.llm.tasks import map_texts, shard_count, ship_package, stored
 from tillbook.llm.union_find import LINK_SCHEMA, Forest, find_roots
 from tillbook.operators.keyed import join_salted
 
@@ -122,7 +122,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         nodes, linked = distinct.view(np.int64), forest.roots != np.arange(len(distinct))
         return pa.table({"node": nodes[linked], "other": nodes[forest.roots[linked]]})
 
-    prepare(spark)
+    ship_package(spark)
     sharded = keyed.select(F.pmod(key, F.lit(shards)).alias("shard"), "chain", "fingerprint")
     return sharded.groupBy("shard").applyInArrow(link_shard, LINK_SCHEMA)
 

@@ -24,9 +24,8 @@ Batches = Iterable[pa.RecordBatch]
 _Item = TypeVar("_Item")
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-# By default the C allocator hands freed arrays back to the system, and every batch pays for their pages again.
-_WORKER_ENVIRONMENT = {"MALLOC_MMAP_THRESHOLD_": str(32 << 20), "MALLOC_TRIM_THRESHOLD_": str(48 << 20)}
-
+# A Python step needs many times its batch in working memory, so the batch size is what bounds a worker.
+_BATCH_BYTES = 2 << 20
 _BYTES_PER_ROW = 64
 
 # Rows here can be megabytes long, so the writer has to look at the size of a row group from its first row on.
@@ -38,20 +37,11 @@ _PARQUET_OPTIONS = {
 }
 
 
-def prepare(spark: SparkSession) -> None:
-    """Make this package importable on the executors and, unless the session says otherwise, keep batches small.
+def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str, tokenises: bool = False) -> DataFrame:
+    """``mapInArrow`` in small batches, whatever the session's.
 
-    A Python step needs many times its batch in working memory, so the batch size is what bounds a worker.
+    A worker first frees what earlier steps left, but keeps its word cache if this step ``tokenises``.
     """
-    _ship_package(spark)
-    for name, value in _WORKER_ENVIRONMENT.items():
-        spark.sparkContext.environment.setdefault(name, value)
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, "2m")
-
-
-def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str, tokenises: bool = False) -> DataFrame:
-    """``mapInArrow``. A worker first frees what earlier steps left, but keeps its word cache if this ``tokenises``."""
 
     def run(batches: Batches) -> Batches:
         if not tokenises and TokenizerFile.load.cache_info().currsize:
@@ -59,9 +49,9 @@ def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str
             gc.collect()
         for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
             pool.release_unused()
-        return step(batches)
+        return step(sliced(batches, _BATCH_BYTES))
 
-    prepare(rows.sparkSession)
+    ship_package(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -90,7 +80,11 @@ def stored(rows: DataFrame) -> DataFrame:
 
 def append(rows: DataFrame, path: str) -> None:
     """Add ``rows`` to a Parquet table, and free the shuffle files that computing them took."""
-    with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    spark = rows.sparkSession
+    with (
+        setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
+        setting(spark, _BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, str(2 * _BATCH_BYTES // 3))),
+    ):
         rows.write.options(**_PARQUET_OPTIONS).parquet(path, mode="append")
 
 
@@ -138,7 +132,8 @@ def in_blocks(rows: DataFrame, key: str, size: Column, block_bytes: int) -> Iter
 
 
 @cache
-def _ship_package(spark: SparkSession) -> None:
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the executors."""
     # Pickling the code with each task would also work, but a worker would then lose its word caches between tasks.
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tillbook.llm.tasks import prepare
+from tillbook.llm.tasks import ship_package
 
 _TILE_QUERIES, _TILE_CANDIDATES = 256, 4096
 _LARGEST_LONG = 2**63 - 1
@@ -68,7 +68,7 @@ def top_k_inner_products(
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(block, shard.sort_by("vec_id"), width, k, skip_own_id)
 
-    prepare(spark)
+    ship_package(spark)
     asking = _dealt(queries, "block", blocks, "shard", shards)
     schema = f"query_id long, shard long, best array<struct<loss {number_type}, vec_id long>>"
     lists = asking.cogroup(_dealt(candidates, "shard", shards, "block", blocks)).applyInArrow(search, schema)
