@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import csv
+import random
 from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
@@ -14,11 +15,12 @@ from tests.golden import CLOCK
 from tests.support import assert_rows, stop_at_publication
 from tillbook.folders import Folder
 from tillbook.functions.times import local_day
+from tillbook.session import setting
 from tillbook.sinks.lookup import KeySet
 from tillbook.sinks.merge import upsert, upsert_latest
 from tillbook.sinks.reports import write_snapshot
 from tillbook.sinks.sheet import Sheet
-from tillbook.sinks.table import RETENTION, UNDATED, StoredTable, outdated_paths
+from tillbook.sinks.table import RETENTION, ROWS_PER_PAGE, UNDATED, StoredTable, outdated_paths
 from tillbook.sources.schemas import SCHEMAS
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (1, 2, 3))
@@ -112,6 +114,19 @@ def test_one_old_key_does_not_widen_the_search_to_all_keys(spark):
     assert spark.range(100_000).where(wanted.is_near()).count() == 3
 
 
+@pytest.mark.parametrize("step", [1, 2**22])
+def test_scattered_old_keys_read_only_the_pages_that_hold_them(spark, tmp_path, step):
+    rows = spark.range(0, 4_000_000 * step, step)
+    table = StoredTable(spark, tmp_path, rows.schema, sorted_by="id")
+    table.replace(rows.repartition(4))
+    places = [*random.Random(0).sample(range(3_000_000), 200), *range(3_999_700, 4_000_000)]
+    wanted = KeySet(spark.createDataFrame([(2**63 - 1,), *((place * step,) for place in places)], "id long"), "id")
+    found = table.read().where(wanted.is_near())
+    assert {place * step for place in places} <= {row.id for row in found.collect()}
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 202 * ROWS_PER_PAGE
+
+
 def test_a_sheet_keeps_the_cells_that_people_have_edited(spark, tmp_path):
     file = tmp_path / "board.csv"
     sheet = Sheet(spark, file)
@@ -153,6 +168,32 @@ def test_a_merge_rewrites_only_the_days_that_change(open_table, readings):
     assert table.days() == [MONDAY, WEDNESDAY] and table.folders([MONDAY]) == monday_files
 
 
+def test_a_changed_row_leaves_the_other_files_of_its_day_alone(spark, open_table, readings, tmp_path):
+    table = StoredTable(spark, tmp_path / "table", open_table().schema, day=open_table().day, retention=timedelta(0))
+    with setting(spark, "spark.sql.files.maxRecordsPerFile", "2"):
+        table.replace(readings(*((n, name, MONDAY) for n, name in enumerate("abcdef"))).coalesce(1))
+    before = set(table.read().inputFiles())
+    upsert_latest(table, readings((7, "a", MONDAY)), "account", ["snapshot_id"])
+    after = set(table.read().inputFiles())
+    assert ids(table) == [1, 2, 3, 4, 5, 7] and (len(before), len(after), len(before & after)) == (3, 3, 2)
+    assert {file.as_uri().replace("%3D", "=") for file in tmp_path.rglob("*.parquet")} == after
+
+    upsert_latest(open_table(), readings((8, "f", TUESDAY)), "account", ["snapshot_id"])
+    (replaced,) = after - set(table.read().inputFiles())
+    outdated = outdated_paths(spark, tmp_path / "table", timedelta(0))
+    assert [f"file://{path}" for path in outdated if "/data/" in path] == [replaced]
+    assert ids(table, [MONDAY]) == [1, 2, 3, 4, 7]
+
+
+def test_small_files_of_a_day_do_not_pile_up(open_table, readings, monkeypatch):
+    monkeypatch.setattr("tillbook.sinks.table._MAX_WRITES_PER_DAY", 3)
+    table, file_counts = open_table(), []
+    for n in range(5):
+        upsert_latest(table, readings((n, str(n), MONDAY)), "account", ["snapshot_id"])
+        file_counts.append(len(table.read().inputFiles()))
+    assert file_counts == [1, 2, 3, 1, 2] and ids(table) == list(range(5))
+
+
 def test_an_upsert_treats_null_as_a_key_and_removes_what_is_not_kept(open_table, readings):
     table = open_table()
     table.replace(readings((1, None, MONDAY), (2, "a", MONDAY), (3, "b", TUESDAY)))

@@ -21,6 +21,9 @@ class Folder:
             # Hadoop's checksum files would make a file unreadable once another program has edited it.
             self._file_system = self._file_system.getRawFileSystem()
 
+    def has(self, name: str) -> bool:
+        return self._file_system.exists(self._child(name))
+
     def has_folder(self, name: str) -> bool:
         return self._file_system.isDirectory(self._child(name))
 
@@ -63,6 +66,13 @@ class Folder:
         files = hadoop.FileContext.getFileContext(self._file_system.getUri(), self._file_system.getConf())
         files.rename(draft, self._child(name), options)
 
+    def move(self, name: str, new_name: str) -> None:
+        """Put a file in another place, where readers see it whole or not at all."""
+        target = self._child(new_name)
+        self._file_system.mkdirs(target.getParent())
+        if not self._file_system.rename(self._child(name), target):
+            raise OSError(f"Could not move {self.path}/{name} to {new_name}")
+
     def remove(self, name: str) -> None:
         self._file_system.delete(self._child(name), True)
 

@@ -2,39 +2,58 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
+import heapq
+import math
+from collections.abc import Sequence
+from itertools import batched, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tillbook.sinks.table import ROWS_PER_PAGE
+
 _MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_HASH_ENTRY = 40
+# Keys are gathered in so many blocks to each doubling of their distance from the median key, so in fewer than 2 ** 19.
+_BLOCKS_PER_DOUBLING = 4096
+# More ranges than this take longer to plan than they save.
+_MAX_RANGES = 512
+_BRANCHES = 8
 
 
 class KeySet:
-    """The keys of some rows, which should be cached, as a few ranges and a size.
+    """The keys of some rows, which should be cached, as ranges and a size.
 
-    Where keys grow with time, the ranges let the Parquet reader skip the files of other times. Most keys of a batch are
-    recent and a few are old, so there is a range for each power of two of the distance from the highest key.
+    Most keys of a batch are recent and lie close together, while the old ones are scattered. So whole-number keys are
+    cut into ranges at their widest gaps, and a lone key is a range of its own. In files that are sorted by key, the
+    Parquet reader then skips every row group and page that holds none of them, however far apart neighbouring ids are.
     """
 
     def __init__(self, rows: DataFrame, key: str) -> None:
         self._rows, self._key = rows, key
-        band = F.lit(0)
-        if isinstance(rows.schema[key].dataType, IntegralType):
-            (highest,) = rows.agg(F.max(key).cast("double")).first()
-            band = F.floor(F.log2(F.lit(highest) - F.col(key) + 1))
+        self._is_whole_number, block = isinstance(rows.schema[key].dataType, IntegralType), F.lit(0)
+        if self._is_whole_number:
+            (median,) = rows.agg(F.percentile_approx(F.col(key).cast("double"), 0.5, 100)).first()
+            distance = F.col(key) - F.lit(median)
+            block = F.floor(F.signum(distance) * F.log2(F.abs(distance) + 1) * _BLOCKS_PER_DOUBLING)
         size = F.sum(F.octet_length(F.col(key).cast("string")) + _BYTES_PER_HASH_ENTRY)
-        bands = rows.groupBy(band.alias("band")).agg(F.min(key), F.max(key), size).drop("band").collect()
-        self._ranges = [(lowest, highest) for lowest, highest, _ in bands if lowest is not None]
-        self._is_small = sum(size or 0 for *_, size in bands) <= _MAX_BROADCAST_BYTES
+        blocks = rows.where(F.col(key).isNotNull()).groupBy(block.alias("block")).agg(F.min(key), F.max(key), size)
+        _, lowest, highest, sizes = blocks.toArrow().to_pydict().values()
+        self._blocks, self._is_small = sorted(zip(lowest, highest)), sum(sizes) <= _MAX_BROADCAST_BYTES
 
     def is_near(self, margin: int = 0) -> Column:
         """A condition for the scan, which holds for every row whose key is within ``margin`` of one of the keys."""
-        ranges = [(lowest - margin, highest + margin) for lowest, highest in self._ranges] if margin else self._ranges
-        return reduce(or_, (F.col(self._key).between(*bounds) for bounds in ranges), F.lit(False))
+        if not self._blocks:
+            return F.lit(False)
+        if not self._is_whole_number:
+            return F.col(self._key).between(self._blocks[0][0], self._blocks[-1][1])
+        ranges, key = [(lowest - margin, highest + margin) for lowest, highest in self._blocks], f"`{self._key}`"
+        if len(ranges) > _BRANCHES:
+            ranges = _cut_at_gaps(ranges)
+        # A lambda keeps the filter out of whole-stage code generation, which would fail on one method for many ranges.
+        unfused = F.exists(F.array(key), lambda _: F.lit(True)) if len(ranges) > _BRANCHES else F.lit(True)
+        return F.expr(_search_tree(key, ranges)) & unfused
 
     def rows_in(self, stored: DataFrame) -> DataFrame:
         """Those of the ``stored`` rows that have one of the keys."""
@@ -44,3 +63,23 @@ class KeySet:
         """The keys of some of the rows. While they are few, sending them to the stored rows saves shuffling those."""
         keys = some_rows.select(self._key)
         return F.broadcast(keys) if self._is_small else keys
+
+
+def _cut_at_gaps(blocks: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Join sorted blocks across all but the widest gaps, and across any that is too narrow to skip much."""
+    gaps = {place: after[0] - before[1] - 1 for place, (before, after) in enumerate(pairwise(blocks), 1)}
+    widest = heapq.nlargest(_MAX_RANGES - 1, gaps, key=gaps.get)
+    # The very widest may lead to a sentinel key, and say nothing of the others.
+    usual = sum(gaps[place] for place in widest[_BRANCHES:]) / _MAX_RANGES
+    cuts = sorted(place for place in widest if gaps[place] > max(usual / 100, ROWS_PER_PAGE))
+    return [(blocks[start][0], blocks[end - 1][1]) for start, end in pairwise([0, *cuts, len(blocks)])]
+
+
+def _search_tree(key: str, ranges: Sequence[tuple[int, int]]) -> str:
+    """SQL that tests a key against sorted ranges in a number of steps that grows with the logarithm of theirs."""
+    lowest, highest = ranges[0][0], ranges[-1][1]
+    within = f"{key} = {lowest}" if lowest == highest else f"{key} >= {lowest} AND {key} <= {highest}"
+    if len(ranges) == 1:
+        return within
+    branches = (_search_tree(key, some) for some in batched(ranges, math.ceil(len(ranges) / _BRANCHES)))
+    return f"{within} AND ({' OR '.join(branches)})"

@@ -1,6 +1,6 @@
 """Merges of a batch into a stored table. Each is one step of the table and may safely be repeated.
 
-In a table that is filed by day, only the days that the batch touches are rewritten.
+In a table that is filed by day, only the days or the files that the batch touches are rewritten.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ def upsert_latest(table: StoredTable, batch: DataFrame, key: str, order_by: Sequ
     """Keep for each key the row that is highest in ``order_by``, be it stored or new. Nulls rank lowest.
 
     Keys that the batch lacks keep their rows, and rows without a key are ignored. A new row may belong to another
-    day than the one it replaces.
+    day than the one it replaces. Of a table that is filed by day, only the files that lose a row are rewritten.
     """
     batch = batch.where(F.col(key).isNotNull()).to(table.schema)
     if table.day is None:
@@ -64,12 +64,13 @@ def _merge_across_days(
     table: StoredTable, offered: DataFrame, key: str, order_by: Sequence[str], labels: dict[str, str | int]
 ) -> None:
     wanted, rank = KeySet(offered, key), F.struct(*order_by)
-    stored = wanted.rows_in(table.read())
-    rivals = stored.select(key, F.struct(rank.alias("rank"), table.day.alias("day")).alias("rival"))
-    is_new = F.col("rival").isNull()
-    with cached(offered.join(rivals, key, "left").where(is_new | (rank > F.col("rival.rank")))) as winners:
-        both_days = F.array(table.day, F.when(is_new, table.day).otherwise(F.col("rival.day")))
-        days = [day for (day,) in winners.select(F.explode(both_days)).distinct().collect()]
-        if days:
-            staying = table.read(days).join(wanted.keys_of(winners), key, "left_anti")
-            table.replace_days(staying.unionByName(winners.drop("rival")), days, **labels)
+    rivals = wanted.rows_in(table.located()).select(key, F.struct(rank.alias("rank"), "file").alias("rival"))
+    wins = F.col("rival").isNull() | (rank > F.col("rival.rank"))
+    with cached(offered.join(rivals, key, "left").where(wins)) as winners:
+
+        def with_winners(stored: DataFrame) -> DataFrame:
+            return stored.join(wanted.keys_of(winners), key, "left_anti").unionByName(winners.drop("rival"))
+
+        if touched := winners.select("rival.file", table.day).distinct().collect():
+            files, days = zip(*touched)
+            table.rewrite_files(filter(None, files), days, with_winners, **labels)

@@ -2,7 +2,7 @@
 
 Spark's overwrite mode deletes the old files before the new ones are in place, so a failed job leaves no report, and
 a job cannot read the table that it replaces. Here every write goes to a new folder, and a small file then names the
-folders that make up the table::
+folders, or the single files of a folder, that make up the table::
 
     <path>/data/<write id>/[part=2024-01-30/]part-*.parquet
     <path>/versions/0000/000/007.json
@@ -13,12 +13,13 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.folders import Folder
@@ -30,24 +31,47 @@ from tillbook.sources.formats import read_options, write_options
 RETENTION = timedelta(hours=6)
 # Rows without a day are filed under the first day of the calendar.
 UNDATED = date.min
+# A lookup in sorted files reads whole pages, so they are kept small.
+ROWS_PER_PAGE = 2000
 
 _WHOLE = "all"
+# A day whose files come from more writes than this is rewritten whole, so that small files do not pile up.
+_MAX_WRITES_PER_DAY = 32
+_SORTED_FILES = {"parquet.block.size": str(32 << 20), "parquet.page.row.count.limit": str(ROWS_PER_PAGE)}
 
 
 @dataclass(frozen=True)
 class _Version:
+    """Each part has one of the ``folders``, and may keep single ``files`` of earlier ones. ``dropped`` are the rest."""
+
     number: int = 0
     folders: dict[str, str] = field(default_factory=dict)
     labels: dict[str, str | int] = field(default_factory=dict)
+    files: dict[str, list[str]] = field(default_factory=dict)
+    dropped: list[str] = field(default_factory=list)
     published_at: float = field(default_factory=lambda: time.time())
 
+    @property
+    def parts(self) -> list[str]:
+        return sorted(self.folders.keys() | self.files.keys())
+
+    def paths(self, parts: Iterable[str]) -> list[str]:
+        return [path for part in sorted(parts) for path in (*self.files.get(part, ()), self.folders.get(part)) if path]
+
+    def next(self, without: set[str], folders: dict[str, str], labels: dict[str, str | int]) -> _Version:
+        kept = set(self.parts) - without - folders.keys()
+        folders = {part: folder for part, folder in self.folders.items() if part in kept} | folders
+        files = {part: files for part, files in self.files.items() if part in kept}
+        return _Version(self.number + 1, folders, self.labels | labels, files)
+
 
 class StoredTable:
     """A table with a declared schema, one writer at a time and any number of readers.
 
     ``day`` gives the date under which a row is filed; such a table can be read and replaced day by day. One without
     can be kept in named parts instead. Labels are small values, such as a refresh time or a batch number, that are
-    stored in the same step as the rows. They last until they are set again or the whole table is replaced.
+    stored in the same step as the rows. They last until they are set again or the whole table is replaced. A table
+    that is searched by some key should be ``sorted_by`` it.
 
     An instance clears away the versions that it wrote itself once they have been outdated for ``retention``, and
     nothing else. For those of earlier runs, see :func:`outdated_paths`.
@@ -60,13 +84,14 @@ class StoredTable:
         schema: StructType,
         *,
         day: Column | None = None,
+        sorted_by: str | None = None,
         file_format: str = "parquet",
         retention: timedelta = RETENTION,
     ) -> None:
         self.spark = spark
         self.schema = schema.toNullable()
         self.day = None if day is None else within_calendar(day)
-        self.file_format = file_format
+        self.file_format, self._sorted_by = file_format, sorted_by
         self._retention = retention
         self._root = Folder(spark, path)
         self._own_versions: list[_Version] = []
@@ -79,27 +104,31 @@ class StoredTable:
         return self._current().labels.get(name)
 
     def parts(self) -> list[str]:
-        return sorted(self._current().folders)
+        return self._current().parts
 
     def days(self, since: date = date.min) -> list[date]:
         """The days that have rows."""
-        return sorted(day for day in map(date.fromisoformat, self._current().folders) if day >= since)
+        return [day for day in map(date.fromisoformat, self.parts()) if day >= since]
 
     def days_of(self, rows: DataFrame) -> list[date]:
         """The days under which ``rows`` would be filed."""
         return [day for (day,) in rows.select(self.day).distinct().collect()]
 
     def folders(self, days: Iterable[date | str] | None = None) -> list[str]:
-        """The folders that hold the current rows, for readers outside Spark."""
-        folders = self._current().folders
-        parts = folders.keys() if days is None else folders.keys() & _parts(days)
-        return [f"{self._root.path}/{folders[part]}" for part in sorted(parts)]
+        """The folders and single files that hold the current rows, for readers outside Spark."""
+        current = self._current()
+        return [f"{self._root.path}/{path}" for path in current.paths(current.parts if days is None else _parts(days))]
 
     def read(self, days: Iterable[date | str] | None = None) -> DataFrame:
         """The current rows, or those of some days or parts. A table that was never written is empty."""
         folders = self.folders(days)
         return self._load(folders) if folders else no_rows(self.spark, self.schema)
 
+    def located(self) -> DataFrame:
+        """The current rows of a table that is filed by day, each with the name of its ``file``."""
+        name = F.substring_index("_metadata.file_path", "/", -4) if self.parts() else F.lit(None).cast("string")
+        return self.read().withColumn("file", name)
+
     def replace(self, rows: DataFrame, *, keep_if_empty: bool = False, **labels: str | int) -> bool:
         """Make ``rows`` the whole table, and say whether that happened. Unless filed by day, they keep their order."""
         write = self._write(rows)
@@ -115,18 +144,40 @@ class StoredTable:
         written, emptied = self._adopt(write), _parts(days)
         if not written and not emptied:
             return False
-        kept = {part: folder for part, folder in current.folders.items() if part not in emptied}
-        self._publish(_Version(current.number + 1, kept | written, current.labels | labels))
+        self._publish(current.next(emptied, written, labels))
         return True
 
+    def rewrite_files(
+        self, files: Iterable[str], days: Iterable[date], change: Callable[[DataFrame], DataFrame], **labels: str | int
+    ) -> None:
+        """Replace some files of :meth:`located` by what ``change`` makes of their rows, and keep their days' others.
+
+        ``days`` must hold all days on which the result has rows that are new there.
+        """
+        current, dropped, staying = self._current(), set(files), {}
+        for part in _parts(days) | {file.split("/")[2].removeprefix("part=") for file in dropped}:
+            others = set(self._files_of(current, part)) - dropped
+            if len(set(map(_write_of, others))) >= _MAX_WRITES_PER_DAY:
+                dropped |= others
+            staying[part] = sorted(others - dropped)
+        paths = [f"{self._root.path}/{file}" for file in dropped]
+        written = self._adopt(self._write(change(self._load(paths) if paths else no_rows(self.spark, self.schema))))
+        version = current.next(set(staying), written, labels)
+        version.files.update((part, files) for part, files in staying.items() if files)
+        version.dropped.extend(sorted(dropped))
+        self._publish(version)
+
     def add_part(self, name: str, rows: DataFrame, instead_of: Iterable[str] = (), **labels: str | int) -> None:
         """Add ``rows`` as a part and take others out in the same step. Parts added meanwhile by anyone else stay."""
         (folder,) = self._adopt(self._write(rows)).values()
         while True:
-            current = self._current()
-            kept = {part: current.folders[part] for part in current.folders.keys() - _parts(instead_of)}
             with suppress(FileExistsError):
-                return self._publish(_Version(current.number + 1, kept | {name: folder}, current.labels | labels))
+                return self._publish(self._current().next(_parts(instead_of), {name: folder}, labels))
+
+    def _files_of(self, version: _Version, part: str) -> list[str]:
+        folder = version.folders.get(part)
+        names = [name for name in self._root.names_in(folder) if name.startswith("part-")] if folder else []
+        return [*version.files.get(part, ()), *(f"{folder}/{name}" for name in names)]
 
     def _current(self) -> _Version:
         return next(_newest_first(self._root), _Version())
@@ -137,12 +188,14 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> str:
         """Write the rows to a new folder that no version names yet, and return that folder."""
         rows, write = rows.to(self.schema), f"data/{int(time.time())}-{uuid.uuid4().hex}"
-        writer = rows.write
-        if self.day is not None:
+        keys, options = [self._sorted_by] if self._sorted_by else [], write_options(self.file_format)
+        if self.day is None:
+            writer = rows.orderBy(keys).write if keys else rows.write
+        else:
             filed = rows.withColumn("part", self.day.cast("string"))
             # Rebalancing gives a quiet day one file and spreads a busy day over as many tasks as its size needs.
-            writer = filed.hint("rebalance", "part").write.partitionBy("part")
-        writer.save(f"{self._root.path}/{write}", self.file_format, **write_options(self.file_format))
+            writer = filed.hint("rebalance", "part").sortWithinPartitions("part", *keys).write.partitionBy("part")
+        writer.save(f"{self._root.path}/{write}", self.file_format, **options | (_SORTED_FILES if keys else {}))
         return write
 
     def _adopt(self, write: str) -> dict[str, str]:
@@ -163,10 +216,11 @@ class StoredTable:
             self._retire(self._own_versions.pop(0))
 
     def _retire(self, version: _Version) -> None:
-        in_use = _folders_of(self._own_versions)
-        for name in (_version_file(version.number), *_unused(self._own_folders, in_use)):
+        in_use = _paths_of(self._own_versions)
+        own_files = {file for file in self._own_versions[0].dropped if file.rpartition("/")[0] in self._own_folders}
+        for name in (_version_file(version.number), *_unused(self._own_folders | own_files, in_use)):
             self._root.remove(name)
-        self._own_folders &= in_use
+        self._own_folders &= {place for path in in_use for place in _enclosing(path)}
 
 
 def outdated_paths(spark: SparkSession, table_path: str, retention: timedelta = RETENTION) -> list[str]:
@@ -175,10 +229,12 @@ def outdated_paths(spark: SparkSession, table_path: str, retention: timedelta =
     versions = list(_newest_first(root))
     kept_count = 1 + sum(not _is_older(version.published_at, retention) for version in versions)
     kept, old = versions[:kept_count], versions[kept_count:]
-    named = {_write_of(folder) for folder in _folders_of(versions)}
+    named = set(map(_write_of, _paths_of(versions)))
     writes = {f"data/{name}" for name in root.names_in("data") if _is_older(int(name.partition("-")[0]), retention)}
+    dropped = {file for version in kept[-1:] + old for file in version.dropped if old and root.has(file)}
     names = [_version_file(version.number) for version in reversed(old)]
-    return [f"{root.path}/{name}" for name in names + _unused(_folders_of(old) | (writes - named), _folders_of(kept))]
+    names += _unused(_paths_of(old) | dropped | (writes - named), _paths_of(kept))
+    return [f"{root.path}/{name}" for name in names]
 
 
 def _is_older(seconds: float, age: timedelta) -> bool:
@@ -198,19 +254,24 @@ def _newest_first(root: Folder, folder: str = "versions") -> Iterator[_Version]:
             yield from _newest_first(root, f"{folder}/{name}")
 
 
-def _write_of(folder: str) -> str:
-    return folder.partition("/part=")[0]
+def _write_of(path: str) -> str:
+    return _enclosing(path)[0]
+
+
+def _enclosing(path: str) -> list[str]:
+    """The write that a path lies in, and so on down to the path itself."""
+    steps = path.split("/")
+    return ["/".join(steps[:depth]) for depth in range(2, len(steps) + 1)]
 
 
-def _folders_of(versions: Iterable[_Version]) -> set[str]:
-    return {folder for version in versions for folder in version.folders.values()}
+def _paths_of(versions: Iterable[_Version]) -> set[str]:
+    return {path for version in versions for path in version.paths(version.parts)}
 
 
-def _unused(folders: set[str], in_use: set[str]) -> list[str]:
-    """Those of the folders that are not in use. A write none of whose days is in use is named as a whole."""
-    writes = {folder: _write_of(folder) for folder in folders | in_use}
-    writes_in_use = {writes[folder] for folder in in_use}
-    return sorted({folder if writes[folder] in writes_in_use else writes[folder] for folder in folders - in_use})
+def _unused(paths: set[str], in_use: set[str]) -> list[str]:
+    """Those of the paths in which nothing is in use. A folder or write that is not in use at all is named whole."""
+    busy = {place for path in in_use for place in _enclosing(path)}
+    return sorted({next(place for place in _enclosing(path) if place not in busy) for path in paths - busy})
 
 
 def _parts(days: Iterable[date | str]) -> set[str]:
