@@ -135,7 +135,7 @@ def test_one_csv_file_is_read_in_many_ranges_whatever_its_quotes_hide(spark, fra
     adjustments.coalesce(1).write.options(**write_options("csv")).csv(f"{tmp_path}/adjustments.csv")
     with setting(spark, "spark.sql.files.maxPartitionBytes", str(split_bytes)):
         read_back = open_source(spark, tmp_path, "csv").table("adjustments")
-    assert len(read_back.inputFiles()) > 3
+    assert read_back.select(F.spark_partition_id()).distinct().count() > 3
     assert_rows(read_back, rows_of(adjustments))
 
 

@@ -98,6 +98,16 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with other settings. Its scans keep them, whenever and wherever they are run."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+
+
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The rows of another session's frame as a frame of this one."""
+    return spark.range(0).select().unionByName(rows, allowMissingColumns=True)
+
+
 def run_together(spark: SparkSession, steps: Sequence[Callable[[], _Result]]) -> list[_Result]:
     """Submit independent steps at once, so that small ones use idle cores. All finish before any failure is raised."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

@@ -1,126 +1,202 @@
 """Reading CSV files whose values may hold line breaks, with many tasks to a large file.
 
 Spark gives such a file to a single task, because a task that starts in the middle cannot tell a line break within
-quotes from the end of a record. Here a first pass counts the quotes in each byte range, and their parity up to a range
-says whether it starts within quotes. Each task then joins its own lines into records, and only the few records that
-cross a border between ranges are put together afterwards.
+quotes from the end of a record. Here one pass finds each file's header and, for each of its byte ranges, whether that
+starts within quotes. A file in which every line is a record then goes to Spark's own splitting reader. In any other,
+each task joins its own lines into records, and a third pass is needed only if a record crosses from range to range.
 """
 
 from __future__ import annotations
 
+import logging
 import re
 import sys
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
 from itertools import groupby
-from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.session import written
+from tillbook.session import in_session, session_with
 from tillbook.sources.formats import read_options
+from tillbook.sources.listing import File, list_files
 
 # Executors get this module's task function with the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_PIECES = "file long, start long, text string, is_first boolean, is_open boolean"
-# A record that seems longer than this comes from a stray quote.
-_LONGEST_RECORD = 64 << 20
+# Where reading stands after a line: between records, within quotes, or behind quoting that has no clear meaning.
+_UNCHANGED = [_CLOSED, _OPEN, _IRREGULAR] = [0, 1, 2]
+_PIECES = "file long, start long, text string, is_continued boolean, is_open boolean"
+# The encodings in which a line feed is one byte that no other character holds.
+_SPLITTABLE_ENCODINGS = ("utf-8", "us-ascii", "iso-8859-1")
+
+_log = logging.getLogger(__name__)
 
 
 def read_csv(spark: SparkSession, path: str, options: Mapping[str, str]) -> list[DataFrame]:
-    """The files' rows as text columns, in one frame for each header that occurs.
+    """The files' rows as text columns, in one frame for each header and way of reading.
 
-    Spark's own reader takes the files that are too small or too compressed to split, those whose quoting does not
-    follow RFC 4180, and all files if ``options`` change more than the separator.
+    A large file is left to one task, with a warning, only if its encoding, its compression or its own quoting leaves
+    no other way.
     """
-    settings = read_options("csv") | dict(options)
-    ranges = _ranges(_lines(spark, path)) if options.keys() <= {"sep"} else []
-    groups, frames = _files_by_header(_lines(spark, path), ranges), []
-    for paths in groups:
-        rows, lines = spark.read.options(**settings).csv(paths), _lines(spark, paths)
-        # Where Spark cuts a file depends on how much is read with it.
-        own_ranges = ranges if len(groups) == 1 else _ranges(lines)
-        records = _records(lines, own_ranges, settings.get("sep", ",")) if len(own_ranges) > len(paths) else None
-        if records is not None:
-            # The generator keeps the optimiser from parsing a record once for every column that a filter uses.
-            rows = records.select(F.inline(F.array(F.from_csv("text", rows.schema.toDDL(), settings))))
-        frames.append(rows)
-    return frames or [spark.read.options(**settings).csv(path)]
-
-
-def _lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    return spark.read.text(paths, lineSep="\n").selectExpr(
-        "_metadata.file_path AS path",
-        "monotonically_increasing_id() AS place",
-        "xxhash64(_metadata.file_path) AS file",
-        "_metadata.file_block_start AS start",
-        "value AS text",
-        """(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 = 1 AS is_odd""",
-    )
-
-
-def _ranges(lines: DataFrame) -> list[Row]:
-    """One row per byte range, in order. Spark holds such a list anyway, to plan the scan."""
-    figures = [F.count_if("is_odd").alias("odd_lines"), F.min("place").alias("place")]
-    return sorted(lines.groupBy("path", "file", "start").agg(*figures).collect())
-
-
-def _files_by_header(lines: DataFrame, ranges: list[Row]) -> list[list[str]]:
-    """The files, as patterns that match only them, grouped by their first lines."""
-    paths = {part.place: re.sub(r"[][*?{}\\]", r"\\\g<0>", unquote(part.path)) for part in ranges if not part.start}
-    first_lines = lines.select("place", "text").where(F.col("place").isin(*paths))
-    headers, groups = dict(first_lines.collect()) if len(paths) > 1 else {}, defaultdict(list)
-    for place, path in paths.items():
-        groups[headers.get(place)].append(path)
-    return list(groups.values())
-
-
-def _records(lines: DataFrame, ranges: list[Row], separator: str) -> DataFrame | None:
-    """The ``text`` of every record but the headers; none if the quotes do not tell records apart."""
-    odd_lines, within_quotes = defaultdict(int), set()
-    for part in ranges:
-        if odd_lines[part.file] % 2:
-            within_quotes.add((part.file, part.start))
-        odd_lines[part.file] += part.odd_lines
-    pieces = written(lines.drop("path", "place").mapInArrow(partial(_pieces, within_quotes=within_quotes), _PIECES))
-
-    # A range has at most two pieces that may not be whole records: its first, and the one that it leaves open.
-    on_border, in_order = F.col("is_first") | F.col("is_open"), Window.partitionBy("file").orderBy("start", "is_open")
-    number = F.count_if(~F.col("is_open")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    whole_text = F.array_join(F.sort_array(F.collect_list(F.struct("start", "text")))["text"], "\n").alias("text")
-    crossing = pieces.where(on_border).withColumn("number", number).where("number > 0").groupBy("file", "number")
-    if not crossing.agg(F.sum(F.octet_length("text")).alias("size")).where(F.col("size") > _LONGEST_RECORD).isEmpty():
-        return None
-    records = pieces.where(~on_border).select("text").union(crossing.agg(whole_text).select("text"))
-    text = F.when(F.endswith("text", F.lit("\r")), F.left("text", F.length("text") - 1)).otherwise(F.col("text"))
-    records = records.select(text.alias("text")).where("text != ''")
-
-    comma = re.escape(separator)
-    field = rf'(?:"[^"]*+(?:""[^"]*+)*+"|[^"\r\n{comma}]*+)'
-    has_quoting = F.contains("text", F.lit('"')) | F.contains("text", F.lit("\r"))
-    is_irregular = has_quoting & ~F.col("text").rlike(rf"\A{field}(?:{comma}{field})*+\z")
-    return records if records.where(is_irregular).isEmpty() else None
-
-
-def _pieces(chunks: Iterable[pa.RecordBatch], within_quotes: set[tuple[int, int]]) -> Iterator[pa.RecordBatch]:
-    """Join each range's lines wherever quotes are open between them."""
+    return _CsvFiles(spark, path, options).frames()
+
+
+class _CsvFiles:
+    def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str]) -> None:
+        self._spark, self._path, self._files = spark, path, list_files(spark, path, options)
+        self._settings = {key.lower(): value for key, value in (read_options("csv") | dict(options)).items()}
+        self._encoding = self._settings.get("encoding", self._settings.get("charset", "utf-8")).lower()
+        self._line_end = self._settings.get("linesep", "\n")
+        self._starts_open: dict[str, dict[tuple[int, int], bool]] = {}
+
+        # Spark's own rule for the size of a range, fixed here so that every pass cuts a file at the same places.
+        limits, share = spark._jconf, sum(file.size for file in self._files) // spark.sparkContext.defaultParallelism
+        self._range_bytes = min(limits.filesMaxPartitionBytes(), max(limits.filesOpenCostInBytes(), share))
+
+    def frames(self) -> list[DataFrame]:
+        is_one_small_file = len(self._files) < 2 and all(file.size <= self._range_bytes for file in self._files)
+        if is_one_small_file or self._encoding not in _SPLITTABLE_ENCODINGS:
+            return [self._by_file(self._files)]
+        ranges, groups = self._survey(), defaultdict(list)
+        for file in self._files:
+            if own := ranges[file.uri]:
+                groups[own[0].header, self._way_to_read(file, own)].append(file)
+        return [read(files) for (_, read), files in groups.items()] or [self._by_file(self._files)]
+
+    def _survey(self) -> dict[str, list[Row]]:
+        """Each file's ranges in order, with the states that they ``end`` in. Spark holds such a list anyway."""
+        lines = self._lines(self._files).withColumn("place", F.monotonically_increasing_id())
+        turn = F.when(F.col("after") != F.lit(_UNCHANGED), F.struct("place", "after"))
+        ranges = lines.groupBy("uri", "file", "start").agg(
+            F.sort_array(F.collect_list(turn))["after"].alias("turns"),
+            F.min_by(F.when(F.col("start") == 0, F.struct("text", "after")), "place").alias("first"),
+            F.bool_or((F.col("after")[_CLOSED] != _CLOSED) | _content().contains("\r")).alias("has_breaks"),
+        )
+        ends = [F.aggregate("turns", F.lit(state), lambda state, after: after[state]) for state in (_CLOSED, _OPEN)]
+        is_header = (F.col("first.after")[_CLOSED] == _CLOSED) & self._is_record(F.col("first.text"))
+        figures = [F.when(is_header, F.col("first.text")).alias("header"), F.array(*ends).alias("end"), "has_breaks"]
+        by_file = defaultdict(list)
+        for part in sorted(ranges.select("uri", "file", "start", *figures).collect()):
+            by_file[part.uri].append(part)
+        return by_file
+
+    def _way_to_read(self, file: File, ranges: list[Row]) -> Callable[[list[File]], DataFrame]:
+        if len(ranges) == 1:
+            return self._by_file
+        if not any(part.has_breaks for part in ranges) or self._settings["multiline"].lower() != "true":
+            return self._by_line
+        state, self._starts_open[file.uri] = _CLOSED, {}
+        for part in ranges:
+            self._starts_open[file.uri][part.file, part.start] = state == _OPEN
+            state = [*part.end, _IRREGULAR][state]
+        drops_records = self._settings["mode"].upper() == "DROPMALFORMED"
+        return self._by_record if state == _CLOSED and ranges[0].header and not drops_records else self._by_file
+
+    def _by_file(self, files: list[File]) -> DataFrame:
+        if large := [file.path for file in files if file.size > 2 * self._range_bytes]:
+            _log.warning("%d CSV files cannot be split and take one task each, such as %s", len(large), large[0])
+        return self._spark.read.options(**self._settings).csv([file.pattern for file in files] or self._path)
+
+    def _by_line(self, files: list[File]) -> DataFrame:
+        return self._spark.read.options(**self._settings).csv([file.pattern for file in files], multiLine=False)
+
+    def _by_record(self, files: list[File]) -> DataFrame:
+        on_border = F.col("is_continued") | F.col("is_open")
+        records = self._pieces(files).where(~on_border).select("text")
+        if crossed := [file for file in files if any(self._starts_open[file.uri].values())]:
+            number = F.count_if(~F.col("is_continued")).over(Window.partitionBy("file").orderBy("start", "is_open"))
+            parts = F.sort_array(F.collect_list(F.struct("start", "text")))["text"]
+            crossing = self._pieces(crossed).where(on_border).withColumn("number", number).groupBy("file", "number")
+            records = records.union(crossing.agg(F.array_join(parts, self._line_end).alias("text")).select("text"))
+        # The generator keeps the optimiser from parsing a record once for every column that a filter uses.
+        fields = F.inline(F.array(F.from_csv(_content(), self._by_line(files[:1]).schema.toDDL(), self._settings)))
+        return in_session(self._spark, records.where(self._is_record(F.col("text"))).select(fields))
+
+    def _pieces(self, files: list[File]) -> DataFrame:
+        starts_open = {part: is_open for file in files for part, is_open in self._starts_open[file.uri].items()}
+        step = partial(_join_lines, starts_open=starts_open, line_end=self._line_end)
+        return self._lines(files).drop("uri").mapInArrow(step, _PIECES)
+
+    def _lines(self, files: list[File]) -> DataFrame:
+        """Every line with its range and, by the state before it, the state ``after`` it."""
+        cuts = {"spark.sql.files.maxPartitionBytes": str(self._range_bytes), "spark.sql.files.minPartitionNum": "1"}
+        lines = session_with(self._spark, cuts).read.text([file.pattern for file in files], lineSep=self._line_end)
+        text, quote = F.make_valid_utf8("value"), F.lit(self._settings["quote"] or "\0")
+        if self._encoding == "iso-8859-1":
+            text = F.decode(F.col("value").cast("binary"), self._encoding)
+        lines = lines.select(
+            F.col("_metadata.file_path").alias("uri"),
+            F.xxhash64("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("start"),
+            text.alias("text"),
+        )
+        states = [self._state_after(_content()), self._state_after(F.concat(quote, _content())), F.lit(_IRREGULAR)]
+        is_plain = ~(F.col("text").contains(quote) | _content().contains("\r"))
+        return lines.withColumn("after", F.when(is_plain, F.lit(_UNCHANGED)).otherwise(F.array(states)))
+
+    def _state_after(self, line: Column) -> Column:
+        """For a line that begins a record. A quote in the middle of an unquoted value is an ordinary character."""
+        settings = self._settings
+        marks = settings.get("sep", settings.get("delimiter", ",")), settings["quote"], settings["escape"]
+        comma, quote, escape = (re.escape(mark.replace("\\t", "\t") or "\0") for mark in marks)
+        padding = rf"(?:(?!{comma})[ \t])*+" if self._settings.get("ignoreleadingwhitespace") == "true" else ""
+        opened = rf"{padding}{quote}(?:[^{quote}{escape}]++|{escape}{quote}|(?!{quote}){escape})*+"
+        field = rf"(?:{opened}{quote}|(?!{padding}{quote})(?:(?!{comma})[^\r])*+)"
+        last_field = F.regexp_replace(line, rf"\A(?:{field}{comma})*+", "")
+        closed = F.when(last_field.rlike(rf"\A{field}\z"), _CLOSED)
+        return closed.when(last_field.rlike(rf"\A{opened}\z"), _OPEN).otherwise(_IRREGULAR)
+
+    def _is_record(self, text: Column) -> Column:
+        comment = self._settings.get("comment")
+        return ~(text.isin("", "\r") | (text.startswith(comment) if comment else False))
+
+
+def _content() -> Column:
+    """The ``text`` without the carriage return of a Windows line end."""
+    return F.when(F.col("text").endswith("\r"), F.left("text", F.length("text") - 1)).otherwise(F.col("text"))
+
+
+def _join_lines(
+    chunks: Iterable[pa.RecordBatch], starts_open: Mapping[tuple[int, int], bool], line_end: str
+) -> Iterator[pa.RecordBatch]:
+    """Join each range's lines wherever quotes are open between them, and leave out the headers."""
+
+    def joined(lines: pa.Array, borders: np.ndarray, is_open: bool) -> pa.RecordBatch:
+        count = len(borders) - 1
+        columns = {
+            "file": np.full(count, file),
+            "start": np.full(count, start),
+            "text": pc.binary_join(pa.ListArray.from_arrays(borders, lines), line_end),
+            "is_continued": (np.arange(count) == 0) & is_continued,
+            "is_open": np.full(count, is_open),
+        }
+        return pa.record_batch(columns)
+
     for (file, start), of_range in groupby(_by_range(chunks), key=_range_of):
-        is_open, is_first, waiting = (file, start) in within_quotes, True, pa.array([], pa.string())
+        is_continued, waiting, header_lines = starts_open[file, start], pa.array([], pa.string()), int(start == 0)
         for lines in of_range:
-            open_after = (is_open + np.cumsum(lines["is_odd"].to_numpy(zero_copy_only=False))) % 2
-            borders = np.concatenate([[0], len(waiting) + 1 + np.flatnonzero(open_after == 0)])
+            open_after = _open_after(lines["after"], is_continued or len(waiting) > 0)
+            borders = np.concatenate([[0], len(waiting) + 1 + np.flatnonzero(~open_after)])
             texts = pa.concat_arrays([waiting, lines["text"]])
-            yield _joined(file, start, texts, borders, is_first, is_open=False)
-            is_open, is_first, waiting = open_after[-1], is_first and len(borders) == 1, texts[borders[-1] :]
+            yield joined(texts, borders[header_lines:], is_open=False)
+            is_continued, waiting, header_lines = is_continued and len(borders) == 1, texts[borders[-1] :], 0
         if len(waiting):
-            yield _joined(file, start, waiting, [0, len(waiting)], is_first, is_open=True)
+            yield joined(waiting, [0, len(waiting)], is_open=True)
+
+
+def _open_after(after: pa.ListArray, is_open: bool) -> np.ndarray:
+    """Whether quotes are open after each line. A line keeps the state, flips it, or sets it whatever it was."""
+    from_closed, from_open, _ = after.flatten().to_numpy().reshape(-1, 3).T == _OPEN
+    flips = np.cumsum(np.concatenate([[0, is_open], from_closed]))
+    last_set = np.maximum.accumulate(np.where(from_closed == from_open, np.arange(1, len(after) + 1), 0))
+    return (flips[2:] - flips[last_set]) % 2 == 1
 
 
 def _range_of(lines: pa.RecordBatch) -> tuple[int, int]:
@@ -132,17 +208,3 @@ def _by_range(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, starts = chunk["file"].to_numpy(), chunk["start"].to_numpy()
         borders = [0, *1 + np.flatnonzero((files[1:] != files[:-1]) | (starts[1:] != starts[:-1])), len(chunk)]
         yield from (chunk[begin:end] for begin, end in zip(borders, borders[1:]))
-
-
-def _joined(
-    file: int, start: int, lines: pa.Array, borders: np.ndarray, is_first: bool, is_open: bool
-) -> pa.RecordBatch:
-    count = len(borders) - 1
-    columns = {
-        "file": np.full(count, file),
-        "start": np.full(count, start),
-        "text": pc.binary_join(pa.ListArray.from_arrays(borders, lines), "\n"),
-        "is_first": (np.arange(count) == 0) & is_first,
-        "is_open": np.full(count, is_open),
-    }
-    return pa.record_batch(columns)
