@@ -23,6 +23,7 @@ from tillbook.session import cached, run_together
 from tillbook.sinks.reports import Reports, is_current, write_daily_log, write_snapshot
 from tillbook.sinks.table import StoredTable
 from tillbook.sources.readers import Source
+from tillbook.sources.window import newest_snapshots
 
 MAX_FAILURES_IN_A_ROW = 3
 RETRY_PAUSE_SECONDS = 60
@@ -161,7 +162,7 @@ def _daily_reports(reports: Reports, accounts: Sequence[str]) -> dict[str, Store
 
 def _refresh_bank_board(source: Source, reports: Reports, clock: Clock, accounts: Sequence[str]) -> list[str]:
     board = reports.bank_board(accounts)
-    with cached(latest_bank_balances(source.table("bank_balances"), clock, accounts)) as latest:
+    with cached(latest_bank_balances(newest_snapshots(source, clock, accounts))) as latest:
         as_text = latest.select(*(F.col(name).cast("string") for name in latest.columns))
         reporting = {reading.account: reading for reading in as_text.collect()}
         reports.board_sheet.update(board_cells(reporting, accounts))

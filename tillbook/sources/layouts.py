@@ -1,4 +1,4 @@
-"""Telling a column that a file lacks from one that is null there.
+"""Telling a column that a file lacks from one that is null there, in JSON files and in streams.
 
 Spark reads a folder with one layout and fills in nulls where a file lacks a column, so a sum would silently miss that
 file. Here each column is read with a default value instead, one that no real row holds, which gives such a file away.
@@ -7,7 +7,7 @@ file. Here each column is read with a default value instead, one that no real ro
 from __future__ import annotations
 
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,12 +45,9 @@ def with_other_names(layout: StructType, table: str) -> StructType:
     return StructType(list(fields.values()))
 
 
-def check_each_file(marked: DataFrame, table: str, file_format: str) -> None:
-    """Raise if any file lacks a declared column. Of a sound columnar file, mostly just the footer is read."""
+def check_json_files(marked: DataFrame, table: str) -> None:
+    """Raise if any file lacks a declared column. JSON writers leave nulls out, so it must be absent from every row."""
     gaps = _gaps(marked.schema, table)
-    if file_format != "json":
-        marked = marked.where(reduce(or_, gaps.values()))
-    # JSON writers leave nulls out, so there a column is missing only if no row of the file has it.
     missing = F.coalesce(*(F.when(F.bool_and(gap), name) for name, gap in gaps.items())).alias("missing")
     found = marked.groupBy("_metadata.file_path").agg(missing).where(F.col("missing").isNotNull()).first()
     if found:

@@ -18,8 +18,9 @@ from tillbook.functions.times import local_day
 from tillbook.operators.keyed import stacked
 from tillbook.sinks.table import StoredTable
 from tillbook.sources.csv_files import read_csv
+from tillbook.sources.footers import ColumnarFolder, with_instants
 from tillbook.sources.formats import read_options
-from tillbook.sources.layouts import check_each_file, checked_on_arrival, marking_absence, with_other_names
+from tillbook.sources.layouts import check_json_files, checked_on_arrival, marking_absence, with_other_names
 from tillbook.sources.schemas import AGEING_TIMES, DATABASE_TABLES, LONG, SCHEMAS, conform, delivered_fields
 
 FILE_FORMATS = ("parquet", "orc", "csv", "json")
@@ -42,21 +43,29 @@ class FileSource:
     """A folder with one file, or one folder of files, per table, named like ``payments.parquet``.
 
     Every file must have all of its table's columns, under either of their names. ``options`` go to Spark's reader.
+    Keep one instance for repeated reads: it checks each Parquet or ORC file only once.
     """
 
     spark: SparkSession
     folder: str
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    _folders: dict[str, ColumnarFolder] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def table(self, name: str, since: datetime | None = None) -> DataFrame:
-        if self.file_format == "csv":
-            return stacked(conform(rows, name) for rows in read_csv(self.spark, self._path(name), self.options))
+        path, kind = self._path(name), self.file_format
+        if kind == "csv":
+            return stacked(conform(rows, name) for rows in read_csv(self.spark, path, self.options))
+        is_folder = Folder(self.spark, self.folder).has_folder(f"{name}.{kind}")
+        if is_folder and kind != "json":
+            folder = self._folders.setdefault(name, ColumnarFolder(self.spark, path, name, kind, self.options))
+            return conform(folder.read(since), name)
         rows = self._as_delivered(name)
-        conformed = conform(rows, name)
-        if Folder(self.spark, self.folder).has_folder(f"{name}.{self.file_format}"):
-            check_each_file(self._as_delivered(name, marking_absence(rows.schema)), name, self.file_format)
-        return conformed
+        if (layout := with_instants(rows.schema, kind)) != rows.schema:
+            rows = self._as_delivered(name, layout)
+        if is_folder:
+            check_json_files(self._as_delivered(name, marking_absence(layout)), name)
+        return conform(rows, name)
 
     def stream(self, name: str) -> DataFrame:
         """The table's files, and those that are added later, as a stream with its declared schema.
@@ -115,7 +124,7 @@ class JdbcSource:
         )
         bounds = f"SELECT MIN({id_column}) AS lowest, MAX({id_column}) AS highest FROM {database_table}"
         if time_columns:
-            bounds += f" WHERE {time_columns[0]} >= '{since.astimezone(UTC).isoformat(' ')}'"
+            bounds += f" WHERE {time_columns[0]} >= {_literal(since)}"
         lowest, highest = self._load(query=bounds).first()
         if lowest != highest:
             ranges = {"partitionColumn": id_column, "lowerBound": lowest, "upperBound": highest}
@@ -124,6 +133,27 @@ class JdbcSource:
             return conformed
         return conformed.where(reduce(or_, (F.col(time) >= since for time in AGEING_TIMES[name])))
 
+    def newest_snapshots(self, until: datetime, accounts: Sequence[str] | None = None) -> DataFrame:
+        """Each account's last bank snapshot up to an instant, picked by the database so that no history is fetched.
+
+        With an index on account and time, each of the given ``accounts`` costs it one lookup.
+        """
+        name, database_table = "bank_balances", self.table_names.get("bank_balances", "bank_balances")
+        whole = self._load(dbtable=database_table)
+        conform(whole, name)
+        columns = [delivered_fields(whole.schema, name, declared)[0].name for declared in SCHEMAS[name].names]
+        (snapshot_id, account, _, observed_at), select = columns, f"SELECT {', '.join(columns)}"
+        history = f"FROM {database_table} WHERE {observed_at} <= {_literal(until)}"
+        newest_first = f"ORDER BY {observed_at} DESC, {snapshot_id} DESC"
+        if accounts is None:
+            place = f"ROW_NUMBER() OVER (PARTITION BY {account} {newest_first}) AS place"
+            query = f"{select} FROM ({select}, {place} {history} AND {account} IS NOT NULL) AS ranked WHERE place = 1"
+        else:
+            names = list(map(_literal, dict.fromkeys(accounts))) or ["NULL"]
+            lookups = (f"({select} {history} AND {account} = {wanted} {newest_first} LIMIT 1)" for wanted in names)
+            query = " UNION ALL ".join(lookups)
+        return conform(self._load(query=query), name)
+
     def _load(self, **options: object) -> DataFrame:
         # Without a fetch size, PostgreSQL hands a task its whole range at once.
         settings = {"url": self.url, "fetchsize": 10_000, **options, **self.options}
@@ -141,9 +171,13 @@ class StoredSource:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
         schemas = SCHEMAS | {"payments": StructType([*SCHEMAS["payments"], StructField("version", LONG)])}
-        days = {"payments": last_active_day(), "adjustments": local_day("created_at", "UTC")}
+        layouts = {
+            "payments": {"day": last_active_day(), "sorted_by": "payment_id"},
+            "adjustments": {"day": local_day("created_at", "UTC")},
+        }
         self.copies = {
-            name: StoredTable(spark, f"{folder}/{name}", schemas[name], day=days.get(name)) for name in DATABASE_TABLES
+            name: StoredTable(spark, f"{folder}/{name}", schemas[name], **layouts.get(name, {}))
+            for name in DATABASE_TABLES
         }
 
     def table(self, name: str, since: datetime | None = None) -> DataFrame:
@@ -190,3 +224,8 @@ def read_stream(spark: SparkSession, source: FileSource | str, name: str) -> Dat
     if not isinstance(source, FileSource):
         raise TypeError("Only a folder of files can be read as a stream")
     return source.stream(name)
+
+
+def _literal(value: str | datetime) -> str:
+    text = value.astimezone(UTC).isoformat(" ") if isinstance(value, datetime) else value
+    return "'" + text.replace("'", "''") + "'"

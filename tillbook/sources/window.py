@@ -14,7 +14,23 @@ from tillbook.functions.codes import CODES, Codes
 from tillbook.operators.bank import MAIN_ACCOUNTS, latest_snapshots
 from tillbook.operators.indicators import horizon
 from tillbook.operators.withdrawals import baseline_start
-from tillbook.sources.readers import Source
+from tillbook.sources.readers import JdbcSource, Source
+
+
+def newest_snapshots(source: Source, clock: Clock, accounts: Sequence[str] | None = None) -> DataFrame:
+    """The last bank snapshot up to the clock of every account, or of ``accounts``. A database sends no other row."""
+    if isinstance(source, JdbcSource):
+        return source.newest_snapshots(clock.now, accounts)
+    history = source.table("bank_balances").where(F.col("observed_at") <= clock.now)
+    return latest_snapshots(history if accounts is None else history.where(F.col("account").isin(*accounts)))
+
+
+def poll_accounts(source: Source, clock: Clock, accounts: Sequence[str] = MAIN_ACCOUNTS) -> DataFrame:
+    """:func:`newest_snapshots` with ``polled_at``, and with a row of nulls for an account that has no snapshot."""
+    names = F.explode(F.array_distinct(F.lit(list(accounts)).cast("array<string>"))).alias("account")
+    asked = source.spark.range(1).select(F.lit(clock.now).alias("polled_at"), names)
+    polled = asked.join(newest_snapshots(source, clock, accounts), "account", "left")
+    return polled.select("polled_at", "account", "snapshot_id", "observed_at", "balance")
 
 
 @dataclass(frozen=True)
@@ -47,8 +63,7 @@ class RefreshWindow:
         if name == "adjustments":
             return self.source.table(name, clock.day_start).where(today)
         if name == "bank_balances":
-            is_wanted = F.col("account").isin(*self.accounts) & (F.col("observed_at") <= clock.now)
-            return latest_snapshots(self.source.table(name).where(is_wanted))
+            return newest_snapshots(self.source, clock, self.accounts)
         return self.source.table(name, since)
 
     def _since(self, time: str, start: datetime) -> Column:
