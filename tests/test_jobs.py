@@ -128,7 +128,8 @@ def test_loading_a_dump_again_adds_nothing_and_undoes_nothing(frame, reports):
     assert_rows(ingestion.quarantine.read(), [(4, "malformed", "3,oops")])
 
 
-def test_merging_the_feed_resumes_after_a_stop_and_takes_up_new_changes(spark, tmp_path):
+@pytest.mark.parametrize("file_times", [(1.5e9, 1.6e9), (1.6e9, 1.5e9)])
+def test_merging_the_feed_resumes_after_a_stop_and_takes_up_new_changes(spark, tmp_path, file_times):
     def change(payment_id, version, created_at, received_at):
         return payment_id, None, f"v{version}", None, None, None, created_at, None, version, received_at, received_at
 
@@ -137,8 +138,9 @@ def test_merging_the_feed_resumes_after_a_stop_and_takes_up_new_changes(spark, t
     add_file(tmp_path, "payments", TABLES["payments"])
     arrivals = [(1, 2, "2024-02-01"), (1, 1, None), (50, 1, None), (10, 3, "2024-03-15"), (1, 2, "2024-02-01")]
     changes = [change(*row, f"2024-03-2{n}") for n, row in enumerate(arrivals)]
-    for some in (changes[:2], changes[2:]):
+    for some, written_at in zip((changes[:2], changes[2:]), file_times):
         add_file(tmp_path, "payment_changes", some)
+        os.utime(max((tmp_path / "payment_changes.parquet").iterdir()), (written_at, written_at))
     with stop_at_publication(3):
         load.merge_payment_changes(source, store)
     load.merge_payment_changes(source, store)
@@ -154,6 +156,17 @@ def test_merging_the_feed_resumes_after_a_stop_and_takes_up_new_changes(spark, t
     assert_matches_sql(merged.read(), named_statements()["merge_payment_changes"], tmp_path)
 
 
+def test_one_feed_file_is_merged_in_stored_batches_in_the_order_of_receipt(spark, tmp_path):
+    source, store = FileSource(spark, str(tmp_path)), StoredSource(spark, f"{tmp_path}/store")
+    add_file(tmp_path, "payments", [])
+    changes = [{"payment_id": day, "version": 1, "received_at": f"2024-03-{day}"} for day in (30, 10, 20)]
+    add_file(tmp_path, "payment_changes", changes)
+    with stop_at_publication(4):
+        load.merge_payment_changes(source, store)
+    assert_rows(store.table("payments").select("payment_id"), [(10,), (20,)])
+    assert_rows(load.merge_payment_changes(source, store).read().select("payment_id"), [(10,), (20,), (30,)])
+
+
 def test_compaction_survives_a_stop_and_keeps_what_arrives_meanwhile(spark, frame, tmp_path, monkeypatch):
     def changes(*rows):
         names = ("payment_id", "version", "received_at")

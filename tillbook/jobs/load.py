@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.functions.numbers import or_zero
+from tillbook.functions.times import floor_to, micros
 from tillbook.operators.audit import control_totals
 from tillbook.operators.keyed import stacked
 from tillbook.session import no_rows, run_together
@@ -50,7 +51,7 @@ def ingest_export(lines: DataFrame, output: Reports) -> Ingestion:
     quarantine = output.table(f"quarantine/{checksum}", schema_of(line_id=LONG, verdict=TEXT, line=TEXT))
     loaded_at = quarantine.label("loaded_at") or datetime.now(UTC).isoformat()
     schema = StructType([*SCHEMAS["payments"], *schema_of(loaded_at=INSTANT, line_id=LONG)])
-    payments = output.table("exported_payments", schema, day=last_active_day())
+    payments = output.table("exported_payments", schema, day=last_active_day(), sorted_by="payment_id")
 
     checked = check_export(lines)
     loaded = checked.where(F.col("verdict") == LOADED).withColumn("loaded_at", F.lit(loaded_at).cast(INSTANT))
@@ -62,21 +63,24 @@ def ingest_export(lines: DataFrame, output: Reports) -> Ingestion:
     return Ingestion(checked.drop("line"), payments, quarantine)
 
 
-def merge_payment_changes(source: Source, store: StoredSource) -> StoredTable:
+def merge_payment_changes(source: Source, store: StoredSource, span: timedelta = timedelta(days=3)) -> StoredTable:
     """Bring the stored payments up to date with the change feed.
 
     If there are none yet they start as the extract, with a null ``version``. A change replaces a lower version whole.
 
-    Feed files are merged in the order of their arrival, in batches of at most the source's ``maxBytesPerTrigger``. What
-    is remembered is which files this copy has taken in, not how far their rows go, so a late file loses nothing however
-    old its rows are. A feed in a database has no such units and is merged whole, which repeats work but does no harm.
+    Whatever has arrived is divided into batches of one ``span`` of ``received_at``, and each is stored before the next
+    is merged. What is remembered is which feed files this copy has taken in, not how far their rows go, so a late file
+    loses nothing however old its rows are. A feed in a database is taken whole, which repeats work but does no harm.
     """
     table = store.copies["payments"]
     if not table.exists():
         _fill(table, source.table("payments"))
 
-    def merge(batch: DataFrame, _: int = 0) -> None:
-        upsert_latest(table, batch, "payment_id", ["version"])
+    def merge(arrived: DataFrame, _: int = 0) -> None:
+        starts = arrived.select(floor_to(F.unix_micros("received_at"), micros(span))).distinct().collect()
+        for (first,) in sorted(starts):
+            bounds = (F.timestamp_micros(F.lit(instant)) for instant in (first, first + micros(span) - 1))
+            upsert_latest(table, arrived.where(F.col("received_at").between(*bounds)), "payment_id", ["version"])
 
     if isinstance(source, FileSource):
         name, progress = f"merge_{table.label('copy_id')}", Reports(store.spark, store.folder)
