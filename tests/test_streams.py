@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 from datetime import date, timedelta
 from functools import partial
@@ -16,26 +17,34 @@ from tillbook.operators.indicators import merchant_indicators
 from tillbook.plans import live
 from tillbook.plans.catalog import named_queries, named_statements
 from tillbook.plans.defaults import PINNED_CLOCK
+from tillbook.streaming.changelog import follow_first_deliveries
 from tillbook.streaming.indicators import keep_indicators
 from tillbook.streaming.journal import Journal
 from tillbook.streaming.ledger import keep_payment_log
 from tillbook.streaming.runner import UNTIL_DRAINED
 
-FEEDS = ("payment_changes", "adjustment_feed", "bank_balances")
+FEEDS = ("payment_changes", "adjustment_feed", "bank_balances", "merchant_snapshots")
 # How many tables each job writes per batch. It is stopped just before the last of them.
 WRITES_PER_BATCH = {
     "stream_merchant_indicators": 4,
     "stream_daily_payment_summary": 3,
-    "stream_backoffice_adjustments": 2,
+    "stream_backoffice_adjustments": 3,
     "stream_latest_bank_balances": 1,
     "stream_merchant_net_flow": 2,
     "stream_merchant_balances": 2,
     "stream_withdrawal_alerts": 3,
-    "stream_withdrawal_bursts": 2,
-    "stream_provider_failure_rates": 1,
+    "stream_withdrawal_bursts": 3,
+    "stream_provider_failure_rates": 2,
     "stream_stuck_payments": 3,
 }
-EARLIER_STOPS = [("stream_merchant_indicators", 2), ("stream_daily_payment_summary", 2), ("stream_stuck_payments", 2)]
+EARLIER_STOPS = [
+    ("stream_merchant_indicators", 2),
+    ("stream_daily_payment_summary", 2),
+    ("stream_backoffice_adjustments", 2),
+    ("stream_withdrawal_bursts", 2),
+    ("stream_provider_failure_rates", 1),
+    ("stream_stuck_payments", 2),
+]
 
 
 def deliver(folder, piece, pieces=2):
@@ -134,6 +143,38 @@ def test_a_journal_keeps_few_parts_and_takes_a_batch_once(spark, reports):
     assert_rows(journal.table.read(), [(4,), (5,)])
 
 
+def test_payments_that_have_left_all_periods_shrink_to_id_and_version(spark, reports, tmp_path):
+    def run(clock, *changes):
+        add_file(tmp_path, "payment_changes", changes)
+        table = live.stream_merchant_indicators(spark, tmp_path, output=reports.folder, read_clock=lambda: clock)
+        return table.select("withdrawn_1h")
+
+    add_file(tmp_path, "payments", [])
+    add_file(tmp_path, "merchants", TABLES["merchants"])
+    later = Clock(CLOCK.now + timedelta(days=40))
+    run(CLOCK, change(1, 2, "PAID", CLOCK.now), change(2, 2, "PAID", CLOCK.now))
+    assert_rows(run(later, change(3, 1, "PAID", later.now, 7)), [(7,)])
+    schema = spark.createDataFrame([], "id long, version long, entry struct<merchant_id long>").schema
+    stored = reports.table("streams/indicators/versions", schema).read()
+    assert_rows(stored.select("id", "version", "entry.merchant_id"), [(1, 2, None), (2, 2, None), (3, 1, 1)])
+    assert_rows(run(later, change(1, 1, "PAID", later.now, 100), change(2, 3, "PAID", later.now, 20)), [(27,)])
+
+
+def test_a_flood_of_one_row_is_thinned_in_the_jvm_before_any_shuffle(spark, reports, tmp_path):
+    def write(rows, _):
+        delivered.append(sorted(row.adjustment_id for row in rows.collect()))
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+
+    delivered, plans = [], []
+    for ids in ([1] * 20_000 + [2], [1, 3]):
+        add_file(tmp_path, "adjustment_feed", [(n,) for n in ids])
+        feed = FileSource(spark, tmp_path).stream("adjustment_feed")
+        follow_first_deliveries("flood", feed, ["adjustment_id"], write, reports, UNTIL_DRAINED).awaitTermination()
+    assert delivered == [[1, 2], [3]]
+    assert not re.search("Python|Arrow|Pandas", plans[0])
+    assert re.search(r"Exchange hashpartitioning\(adjustment_id.*\n.*HashAggregate", plans[0])
+
+
 def test_a_newer_snapshot_becomes_the_opening_balance_with_nothing_counted_twice(feed, tmp_path):
     job, nights = live.stream_merchant_balances, [utc("2024-03-01 02:55"), utc("2024-03-02 02:55")]
     add_file(tmp_path, "merchant_snapshots", [(1, "Alfa", "100", nights[0]), (2, "Beta", " 7", nights[0])])

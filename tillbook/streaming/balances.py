@@ -2,7 +2,7 @@
 
 A payment counts for what its highest version is worth now, less what its highest version was worth when the snapshot
 was taken, which the snapshot holds already. An adjustment is the same with a single version. A batch therefore needs
-only the earlier versions of its own ids. Only new snapshots, which move every starting point, need all of them.
+only the earlier versions of its own ids. A new snapshot needs those of the ids that have changed since it was taken.
 """
 
 from __future__ import annotations
@@ -54,16 +54,26 @@ def keep_merchant_balances(
     versions, balances = stacked([payments, adjustments]), reports.table("merchant_balances", _SCHEMA)
     journal = Journal(reports, "merchant_balances/versions", versions.schema, "id")
 
+    def restarted(moves: DataFrame, arrived: DataFrame, reopened: DataFrame) -> DataFrame:
+        """The moves, with those of the merchants that have a new opening counted from there."""
+        (earliest,) = reopened.agg(F.unix_micros(F.min("snapshot_at"))).first()
+        if earliest is None:
+            return moves
+        is_later = F.col("changed_at") > F.timestamp_micros(F.lit(earliest))
+        changed = stacked([journal.table.read().where(is_later), arrived])
+        anew = _since_opening(journal.find(changed).unionByName(arrived), reopened)
+        return moves.join(reopened, "merchant_id", "left_anti").union(anew.join(reopened, "merchant_id", "left_semi"))
+
     def update(batch: DataFrame, arrived: DataFrame, batch_id: int) -> None:
         stored = balances.read()
         offers = stacked([stored, batch]).select(*_OPENING).where(present("merchant_id"))
         latest = newest(offers, ["merchant_id"], ["snapshot_at"])
         with cached(latest), cached(journal.find(arrived)) as earlier:
-            if batch.where(present("snapshot_at")).isEmpty():
-                before, after = (_since_opening(known, latest) for known in (earlier, earlier.unionByName(arrived)))
-                moves = stacked([stored.select("merchant_id", *_NETS), after, _negated(before)])
-            else:
-                moves = _since_opening(journal.table.read().unionByName(arrived), latest)
+            before, after = (_since_opening(known, latest) for known in (earlier, earlier.unionByName(arrived)))
+            moves = stacked([stored.select("merchant_id", *_NETS), after, _negated(before)])
+            if journal.table.exists():
+                reopened = latest.where(present("snapshot_at")).join(stored, _OPENING, "left_anti")
+                moves = restarted(moves, arrived, reopened)
             # The joins share their shuffle with an aggregate, and a heavy payment or merchant is to be split even so.
             with setting(reports.spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true"):
                 balances.replace(_balances(latest, moves), batch_id=batch_id)

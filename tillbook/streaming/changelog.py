@@ -8,10 +8,9 @@ batch's is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Sequence
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +28,11 @@ def payment_versions(changes: DataFrame, entry: Column) -> DataFrame:
     return changes.select(F.col("payment_id").alias("id"), "version", entry.alias("entry"))
 
 
+def version_journal(name: str, versions: DataFrame, reports: Reports) -> Journal:
+    """Where :func:`follow_versions` keeps each thing's highest version and its entry."""
+    return Journal(reports, f"{name}/versions", versions.schema, "id")
+
+
 def follow_versions(
     name: str, versions: DataFrame, write: Callable[[DataFrame, int], None], reports: Reports, trigger: Trigger
 ) -> StreamingQuery:
@@ -38,7 +42,7 @@ def follow_versions(
     After a stop it may get the same rows again under the same batch number.
     """
     keys = [column for column in versions.columns if column not in ("version", "entry")]
-    journal = Journal(reports, f"{name}/versions", versions.schema, "id")
+    journal = version_journal(name, versions, reports)
     highest = partial(newest, keys=keys, order_by=["version"])
     signed = F.expr("array(struct(1L AS sign, entry), struct(-1L AS sign, held.entry AS entry))")
 
@@ -56,14 +60,30 @@ def follow_versions(
     return start(name, versions, write_batch, reports, trigger)
 
 
-def once(feed: DataFrame, *keys: str) -> DataFrame:
-    """The first delivery of each key. Copies within a chunk go before the shuffle, so a flood of them stays spread."""
+def follow_first_deliveries(
+    name: str,
+    feed: DataFrame,
+    keys: Sequence[str],
+    write: Callable[[DataFrame, int], None],
+    reports: Reports,
+    trigger: Trigger,
+) -> StreamingQuery:
+    """Call ``write`` with the rows whose ``keys``, the first a whole number, have never been delivered before.
+
+    Rows with equal keys must be copies. Each task drops those that it holds before the shuffle, which a streaming
+    ``dropDuplicates`` does not, so a flood of one row stays spread. After a stop a batch may come again, unchanged.
+    """
+    journal = Journal(reports, f"{name}/delivered", feed.select(*keys).schema, keys[0])
 
-    def without_copies(chunks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            yield chunk.filter(pa.array(~chunk.select(keys).to_pandas().duplicated()))
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if journal.has(batch_id):
+            return
+        with cached(batch.distinct().join(journal.find(batch), list(keys), "left_anti")) as new:
+            if not new.isEmpty():
+                write(new, batch_id)
+                journal.add(new, batch_id)
 
-    return feed.mapInArrow(without_copies, feed.schema).dropDuplicates(list(keys))
+    return start(name, feed, write_batch, reports, trigger)
 
 
 def as_moves(signed: DataFrame) -> DataFrame:

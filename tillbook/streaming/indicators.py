@@ -3,7 +3,8 @@
 A payment leaves up to two marks in time: where it was created and, if it is a withdrawal, where it settled. Each batch
 of signed marks goes into a journal. A day that no period starts or ends in any more is summed up once, per merchant,
 and again only for a merchant that a late change touches. A refresh pools those summaries with the marks of today,
-yesterday and the day on which the baselines begin, and is thus exact to the microsecond.
+yesterday and the day on which the baselines begin, and is thus exact to the microsecond. Of a payment that has left all
+periods, only the id and version are kept, to recognise a late delivery of an older version.
 """
 
 from __future__ import annotations
@@ -29,7 +30,14 @@ from tillbook.operators.withdrawals import baseline_start, daily_moments, grain_
 from tillbook.sinks.reports import Reports, write_snapshot
 from tillbook.sinks.table import StoredTable
 from tillbook.sources.schemas import SCHEMAS
-from tillbook.streaming.changelog import as_moves, follow_versions, payment_versions, priced_volume, signed_layout
+from tillbook.streaming.changelog import (
+    as_moves,
+    follow_versions,
+    payment_versions,
+    priced_volume,
+    signed_layout,
+    version_journal,
+)
 from tillbook.streaming.journal import Journal
 from tillbook.streaming.runner import EVERY_MINUTE, LiveTable, Trigger, heartbeat
 
@@ -63,8 +71,10 @@ def keep_indicators(
 
     def write(signed: DataFrame, batch_id: int) -> None:
         refresh = _Refresh(journal, summaries, clock(), codes)
-        refresh.record(_as_marks(signed, refresh.clock, codes), batch_id)
+        closed_a_day = refresh.record(_as_marks(signed, refresh.clock, codes), batch_id)
         write_snapshot(reports.indicators, refresh.indicators(merchants()), refresh.clock, keep_if_empty=False)
+        if closed_a_day:
+            version_journal("indicators", versions, reports).clear("entry", _is_over(refresh.clock, codes))
 
     return LiveTable(reports.indicators, follow_versions("indicators", versions, write, reports, trigger))
 
@@ -78,8 +88,8 @@ class _Refresh:
     clock: Clock
     codes: Codes
 
-    def record(self, marks: DataFrame, batch_id: int) -> None:
-        """Add a batch and bring the summaries up to date. Doing so twice does no harm."""
+    def record(self, marks: DataFrame, batch_id: int) -> bool:
+        """Add a batch, bring the summaries up to date, and say whether a day closed. Doing so twice does no harm."""
         summed_until = date.fromisoformat(self.summaries.label("until") or date.min.isoformat())
         closing = [day for day in self._closed_days if day >= summed_until]
         touched = marks.select("merchant_id", _day(self.clock))
@@ -97,6 +107,7 @@ class _Refresh:
             expired = set(self.summaries.days()) - set(self._closed_days)
             until = self._first_open_day.isoformat()
             self.summaries.replace_days(stacked([staying, fresh]), [*late_days, *expired], until=until)
+        return bool(closing)
 
     def indicators(self, merchants: DataFrame) -> DataFrame:
         clock, codes, is_settlement = self.clock, self.codes, F.col("is_settlement")
@@ -168,6 +179,15 @@ def _payment_matters(clock: Clock, codes: Codes) -> Column:
     return _creation_matters(created_at, clock, codes) | _settlement_matters(finalized_at, clock, codes)
 
 
+def _is_over(clock: Clock, codes: Codes) -> Column:
+    """Whether a stored ``entry`` has left all periods, so that a later version has nothing to take back."""
+    entry = F.col("entry")
+    in_fee_period = (entry.method == codes.fee) & (entry.created_at >= clock.month_start)
+    in_baselines = (entry.method == codes.pay_out) & (entry.finalized_at >= baseline_start(clock))
+    is_recent = entry.created_at >= min(clock.day_start, clock.hours_ago(1))
+    return ~(is_recent | (entry.status == codes.paid) & (in_fee_period | in_baselines)).eqNullSafe(True)
+
+
 def _mark_matters(clock: Clock, codes: Codes) -> Column:
     at = F.timestamp_micros("at")
     return F.when(F.col("is_settlement"), _settlement_matters(at, clock, codes)).otherwise(

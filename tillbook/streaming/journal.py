@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.sinks.lookup import KeySet
@@ -15,19 +16,23 @@ _BATCHES_PER_PART = 512
 
 
 class Journal:
-    """Rows sorted by a whole-number ``key``, so that a search for some keys skips most of the files.
+    """Rows sorted by a whole-number ``key``, so that a search for some keys reads only their pages.
 
     Two parts that hold equally many batches are merged into one. That keeps the parts few, and rewrites a row only a
     few times in its life.
     """
 
     def __init__(self, reports: Reports, name: str, schema: StructType, key: str) -> None:
-        self.table, self._key = reports.table(f"streams/{name}", schema), key
+        self.table, self._key = reports.table(f"streams/{name}", schema, sorted_by=key), key
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch was added already, before a stop made the stream repeat it."""
         return self.table.label("batch_id") == batch_id
 
+    def next_batch_id(self) -> int:
+        """A number for the next batch, for a job that has no stream to number them."""
+        return self.table.label("batch_id") + 1 if self.table.exists() else 0
+
     def find(self, batch: DataFrame) -> DataFrame:
         """The stored rows that share their key with a row of the batch."""
         stored = self.table.read()
@@ -40,19 +45,39 @@ class Journal:
         condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         *,
         merge_all: bool = False,
+        **labels: str | int,
     ) -> None:
         """Add a batch once. Whenever parts are merged, ``condense`` may drop or combine what is no longer needed."""
         if self.has(batch_id):
             return
         merged, batch_count = [], 1
         for part in reversed(self.table.parts()):
-            held = int(part.partition("-")[2])
+            held = _batch_count(part)
             if not (merge_all or held <= batch_count < _BATCHES_PER_PART):
                 break
             merged.append(part)
             batch_count += held
         rows = rows.to(self.table.schema)
         if merged:
-            rows = condense(self.table.read(merged).unionByName(rows)).hint("rebalance")
-        name = f"{batch_id:012d}-{batch_count}"
-        self.table.add_part(name, rows.sortWithinPartitions(self._key), merged, batch_id=batch_id)
+            rows = condense(self.table.read(merged).unionByName(rows))
+        self.table.add_part(f"{batch_id:012d}-{batch_count}", rows, merged, batch_id=batch_id, **labels)
+
+    def clear(self, column: str, is_stale: Column) -> None:
+        """Make ``column`` null wherever it is stale, in the parts where that holds for at least half of its values.
+
+        Those parts become one. So a value is rewritten only once or twice, and a part without values never again.
+        """
+        parts = self.table.parts()
+        part_of = {folder.rpartition("/")[2]: part for folder, part in zip(self.table.folders(), parts)}
+        if not parts:
+            return
+        write = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+        filled = self.table.read().where(F.col(column).isNotNull()).groupBy(write)
+        counts = filled.agg(F.count_if(is_stale), F.count("*")).collect()
+        if due := sorted(part_of[name] for name, stale, count in counts if 2 * stale >= count):
+            cleared = self.table.read(due).withColumn(column, F.when(is_stale, None).otherwise(F.col(column)))
+            self.table.add_part(f"{due[0].partition('-')[0]}-{sum(map(_batch_count, due))}", cleared, due)
+
+
+def _batch_count(part: str) -> int:
+    return int(part.partition("-")[2])

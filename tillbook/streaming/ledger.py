@@ -24,7 +24,14 @@ from tillbook.operators.ledger import adjustment_log, adjustment_totals, contend
 from tillbook.operators.statements import adjustment_entries, payment_entry
 from tillbook.sinks.merge import accumulate, upsert_latest
 from tillbook.sinks.reports import Reports
-from tillbook.streaming.changelog import as_moves, follow_versions, once, payment_versions, priced_volume, signed_layout
+from tillbook.streaming.changelog import (
+    as_moves,
+    follow_first_deliveries,
+    follow_versions,
+    payment_versions,
+    priced_volume,
+    signed_layout,
+)
 from tillbook.streaming.runner import EVERY_MINUTE, LiveTable, Trigger, start
 
 
@@ -68,7 +75,7 @@ def keep_adjustment_log(
     Only the totals of a day's first minutes are stored, since no late row can bring a later one into the log. A batch
     thus rewrites about a hundred rows for each day that it touches, however busy the day was.
     """
-    adjustments = once(feed.drop("received_at"), "adjustment_id")
+    adjustments = feed.drop("received_at")
     totals = reports.table("streams/adjustment_log/totals", adjustment_totals(adjustments).schema, day=F.col("day"))
     log = reports.table("live_adjustment_log", reports.adjustment_log.schema, day=F.col("day"))
 
@@ -79,7 +86,8 @@ def keep_adjustment_log(
                 totals.replace_days(contending_totals(totals.read(days).unionByName(arrived)), batch_id=batch_id)
             log.replace_days(adjustment_log(totals.read(days), merchants()), days)
 
-    return LiveTable(log, start("adjustment_log", adjustments, write, reports, trigger))
+    query = follow_first_deliveries("adjustment_log", adjustments, ["adjustment_id"], write, reports, trigger)
+    return LiveTable(log, query)
 
 
 def keep_net_flows(

@@ -17,7 +17,13 @@ from tillbook.session import cached
 from tillbook.sinks.lookup import KeySet
 from tillbook.sinks.merge import accumulate, upsert
 from tillbook.sinks.reports import Reports
-from tillbook.streaming.changelog import as_moves, follow_versions, once, payment_versions, signed_layout
+from tillbook.streaming.changelog import (
+    as_moves,
+    follow_first_deliveries,
+    follow_versions,
+    payment_versions,
+    signed_layout,
+)
 from tillbook.streaming.journal import Journal
 from tillbook.streaming.runner import EVERY_MINUTE, LiveTable, Trigger, start
 
@@ -74,8 +80,8 @@ def keep_withdrawal_bursts(
     """
     is_request = (F.col("version") == 1) & (F.col("method") == codes.pay_out) & present("merchant_id", "created_at")
     requests = changes.where(is_request).withColumn("at", F.unix_micros("created_at"))
-    requests = once(requests.select("payment_id", "merchant_id", "at", "amount"), "payment_id").drop("payment_id")
-    journal = Journal(reports, "withdrawal_bursts/requests", requests.schema, "at")
+    requests = requests.select("payment_id", "merchant_id", "at", "amount")
+    journal = Journal(reports, "withdrawal_bursts/requests", requests.drop("payment_id").schema, "at")
     bursts = reports.table("withdrawal_bursts", _as_spans(requests).schema, day=local_day("ended_at", "UTC"))
     # A run that is too short to be stored lies wholly within this distance of any request that joins it.
     reach = max(min_requests - 1, 1) * micros(gap)
@@ -92,7 +98,7 @@ def keep_withdrawal_bursts(
         return reached, _overlapping(nearby, at, at, reached.withColumns(extent), "left_anti")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if not batch.count() or journal.has(batch_id):
+        if journal.has(batch_id):
             return
         if bursts.label("batch_id") != batch_id:
             reached, nearby = within_reach(batch) if journal.table.exists() else (bursts.read(), journal.table.read())
@@ -103,7 +109,8 @@ def keep_withdrawal_bursts(
                 bursts.replace_days(staying.unionByName(merged), days, batch_id=batch_id)
         journal.add(batch, batch_id)
 
-    return LiveTable(bursts, start("withdrawal_bursts", requests, write, reports, trigger))
+    query = follow_first_deliveries("withdrawal_bursts", requests, ["payment_id"], write, reports, trigger)
+    return LiveTable(bursts, query)
 
 
 def keep_provider_failure_rates(
@@ -119,19 +126,26 @@ def keep_provider_failure_rates(
 
     Every paid or failed version is an outcome. It describes the provider at that time, so no later version undoes it.
     """
-    outcomes = changes.where(codes.is_attempt).drop("merchant_id", "method", "amount", "created_at", "finalized_at")
-    updates = (
-        once(outcomes, "payment_id", "version")
-        .groupBy("provider", F.window("changed_at", window, slide)["start"].alias("window_start"))
-        .agg(F.count("*").alias("outcome_count"), F.count_if(codes.is_failed).alias("fail_count"))
-        .withColumn("failure_rate", F.col("fail_count") / F.col("outcome_count"))
-    )
-    rates = reports.table("provider_failure_rates", updates.schema, day=local_day("window_start", "UTC"))
-
-    def write(batch: DataFrame, _: int) -> None:
-        upsert(rates, batch, ["provider", "window_start"])
-
-    return LiveTable(rates, start("provider_failure_rates", updates, write, reports, trigger, "update"))
+    ids, keys = ["payment_id", "version"], ["provider", "window_start"]
+    outcomes = changes.where(codes.is_attempt).select(*ids, "provider", "status", "changed_at")
+
+    def counted(rows: DataFrame) -> DataFrame:
+        windows = rows.groupBy("provider", F.window("changed_at", window, slide)["start"].alias("window_start"))
+        return windows.agg(F.count("*").alias("outcome_count"), F.count_if(codes.is_failed).alias("fail_count"))
+
+    def rated(counts: DataFrame) -> DataFrame:
+        totals = counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("outcome_count", "fail_count")))
+        return totals.withColumn("failure_rate", F.col("fail_count") / F.col("outcome_count"))
+
+    name = "provider_failure_rates"
+    rates = reports.table(name, rated(counted(outcomes)).schema, day=local_day("window_start", "UTC"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if rates.label("batch_id") != batch_id:
+            stored = rates.read(rates.days_of(counted(batch)))
+            rates.replace_days(rated(stacked([stored, counted(batch)])), batch_id=batch_id)
+
+    return LiveTable(rates, follow_first_deliveries(name, outcomes, ids, write, reports, trigger))
 
 
 def keep_stuck_payments(

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from types import MappingProxyType
 
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.session import cached
+from tillbook.session import cached, in_session
 from tillbook.sinks.reports import Reports
 from tillbook.sinks.table import StoredTable
 
@@ -20,14 +19,6 @@ Trigger = Mapping[str, str | bool]
 EVERY_MINUTE: Trigger = MappingProxyType({"processingTime": "60 seconds"})
 UNTIL_DRAINED: Trigger = MappingProxyType({"availableNow": True})
 
-# State grows with the number of payments seen, so it belongs on disk and not on the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -43,26 +34,19 @@ class LiveTable:
 
 
 def start(
-    name: str,
-    updates: DataFrame,
-    write: Callable[[DataFrame, int], None],
-    reports: Reports,
-    trigger: Trigger,
-    output_mode: str = "append",
+    name: str, updates: DataFrame, write: Callable[[DataFrame, int], None], reports: Reports, trigger: Trigger
 ) -> StreamingQuery:
     """Call ``write`` with each batch and its number. After a stop it is called again with the unfinished batch."""
-    spark = reports.spark
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # The stream's own session runs without adaptive execution, which the writes need to split skewed joins and
-        # busy days. The union moves the batch to the main session. It also drops the batch's sort order, which Spark
+        # busy days. Moving the batch to the main session also drops its sort order, which Spark
         # declares on columns that no longer exist, so that the batch could not be cached.
-        with cached(spark.range(0).select().unionByName(batch, allowMissingColumns=True)) as rows:
+        with cached(in_session(reports.spark, batch)) as rows:
             write(rows, batch_id)
 
-    writer = updates.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
-    with _by_default(spark, _STATE_SETTINGS):
-        return writer.option("checkpointLocation", f"{reports.folder}/streams/{name}/checkpoint").start()
+    writer = updates.writeStream.foreachBatch(write_batch).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{reports.folder}/streams/{name}/checkpoint").start()
 
 
 def heartbeat(spark: SparkSession) -> DataFrame:
@@ -74,16 +58,3 @@ def heartbeat(spark: SparkSession) -> DataFrame:
 def repeat(name: str, job: Callable[[], object], reports: Reports, trigger: Trigger = EVERY_MINUTE) -> StreamingQuery:
     """Run a batch job at every trigger until it raises, for a source that has no change feed."""
     return start(f"repeat_{name}", heartbeat(reports.spark), lambda *_: job(), reports, trigger)
-
-
-@contextmanager
-def _by_default(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of the settings that the session leaves open. A query copies them when it starts."""
-    open_settings = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in open_settings:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in open_settings:
-            spark.conf.unset(key)
