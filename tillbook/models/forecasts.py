@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tillbook.clock import LOCAL_ZONE, Clock, midnight
 from tillbook.functions.codes import CODES, Codes
-from tillbook.functions.numbers import MONEY, or_zero, ratio, total_or_zero
-from tillbook.functions.times import local_day
+from tillbook.functions.numbers import MONEY, or_zero, quotient, ratio, total_or_zero
+from tillbook.functions.times import DAY, local_day, micros_between
 from tillbook.operators.bank import latest_snapshots
 from tillbook.operators.keyed import present, stacked
 from tillbook.session import checkpointed
@@ -33,8 +33,8 @@ _RHYTHM_PRIOR_WEEKS = 12
 _PEER_PRIOR_DAYS = 0.1
 _IS_WEEKEND = np.array([0, 0, 0, 0, 0, 1, 1])
 _RUNWAY_DAYS = 30
-# An account is never funded for much less, or much more, than it has just paid out in as many days.
-_RUNWAY_BOUNDS = (0.7, 1.4)
+# A day is a spike if it is this many times as large as all but one of its neighbours, so many to either side.
+_SPIKE_FACTOR, _NEIGHBOURS = 3, 7
 
 
 def withdrawal_forecast(
@@ -98,25 +98,28 @@ def bank_runway(
 
     An account pays the withdrawals of the provider of its name, and no inflow is counted on. Without a known balance
     there is neither runway nor top-up, and without expected withdrawals no runway.
+
+    Thirty days even out the weekly rhythm, so the forecast is the mean of the last thirty, weighted by age. A single
+    withdrawal that makes its day a spike is not expected again. If only corrections make that mean negative, their
+    plain sum is taken instead.
     """
-    is_theirs = codes.is_withdrawal & F.col("provider").isin(*accounts)
-    settled = payments.where(is_theirs & (F.col("finalized_at") <= clock.now))
-    history = _daily_volumes(settled, "provider", "finalized_at", clock.today - timedelta(days=1), clock.zone)
-    rhythm = _Rhythm.fit(history, "provider", clock.today)
-    recent = settled.where(F.col("finalized_at") >= clock.hours_ago(24 * _RUNWAY_DAYS))
+    is_recent = F.col("finalized_at").between(clock.hours_ago(24 * _RUNWAY_DAYS), clock.now)
+    recent = payments.where(codes.is_withdrawal & F.col("provider").isin(*accounts) & is_recent)
+    age = quotient(micros_between("finalized_at", F.lit(clock.now)), DAY)
+    days = recent.groupBy(F.col("provider").alias("account"), (-age).alias("day"))
+    days = days.agg(total_or_zero("amount").alias("amount"), F.greatest(F.max("amount"), F.lit(0)).alias("largest"))
+    weights = 0.5 ** (np.arange(_RUNWAY_DAYS) / _HALF_LIFE_DAYS)
+    weight = F.get(F.lit((weights / weights.mean()).tolist()), -F.col("day").cast("int"))
+    expected = F.greatest("volume", F.col("amount") - F.col("largest")) * weight
     readings = bank_balances.where(F.col("account").isin(*accounts) & (F.col("observed_at") <= clock.now))
     facts = [
         payments.sparkSession.range(1).select(F.explode(F.lit(list(accounts))).alias("account")),
         latest_snapshots(readings.where(present("balance"))).select("account", "balance"),
-        recent.select(F.col("provider").alias("account"), "amount"),
-        _levels(history, "provider", rhythm).select(F.col("provider").alias("account"), "level"),
+        _without_spikes(days.withColumn("volume", F.col("amount")), "account").withColumn("expected", expected),
     ]
 
-    balance, withdrawn = F.max("balance"), total_or_zero("amount")
-    days_ahead = sum(rhythm.of(clock.today + timedelta(days=n + 1)) for n in range(_RUNWAY_DAYS))
-    expected = or_zero(F.max("level")) * days_ahead
-    lowest, highest = (F.when(withdrawn > 0, withdrawn * share) for share in _RUNWAY_BOUNDS)
-    forecast = F.least(F.greatest(expected, lowest), highest)
+    balance, withdrawn, weighted = F.max("balance"), total_or_zero("amount"), F.sum("expected")
+    forecast = F.when(weighted > 0, weighted).otherwise(F.greatest(withdrawn, F.lit(0.0)))
     return stacked(facts).groupBy("account").agg(
         balance.alias("balance"),
         withdrawn.alias("withdrawn_30d"),
@@ -182,10 +185,9 @@ def _levels(history: DataFrame, series: str, rhythm: _Rhythm) -> DataFrame:
 
 
 def _without_spikes(days: DataFrame, series: str) -> DataFrame:
-    """Pull days that lie beyond Tukey's outer fences back to them, so that one freak amount sets no level."""
+    """Pull lone spikes back towards the active days around them. A rise that lasts has high neighbours, and stays."""
     volume = F.col("volume").cast("double")
-    lower, upper = F.col("quartiles")[0], F.col("quartiles")[1]
-    reach = 3 * (upper - lower)
-    return days.withColumn("quartiles", F.percentile(volume, [0.25, 0.75]).over(Window.partitionBy(series))).withColumn(
-        "volume", F.greatest(F.least(volume, upper + reach), lower - reach)
-    )
+    around = Window.partitionBy(series).orderBy("day").rowsBetween(-_NEIGHBOURS, _NEIGHBOURS)
+    largest = F.slice(F.sort_array(F.collect_list(F.nullif(F.abs(volume), F.lit(0.0))).over(around), asc=False), 1, 3)
+    fence = _SPIKE_FACTOR * F.array_min(largest)
+    return days.withColumn("volume", F.greatest(F.least(volume, fence), -fence))
