@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.golden import CLOCK, TABLES
 from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, sample_folder, utc
 from tillbook.clock import midnight
-from tillbook.models import anomalies, failures, forecasts, reasons, segments
+from tillbook.models import anomalies, churn, failures, forecasts, reasons, segments
 from tillbook.plans.catalog import named_queries
 from tillbook.sources.readers import read_table
 
@@ -20,6 +20,14 @@ TEST_WEEK, MID_DECEMBER = date(2024, 1, 22), date(2023, 12, 17)
 
 # The rows that each ready-made model query predicts for, and what really happened in them.
 OUTCOMES = {
+    "merchant_churn_model": """
+        SELECT merchant_id, count(*) FILTER (is_known) AS paid_count, max(created_at) FILTER (is_known) AS last_paid_at,
+               bool_and(is_known) AS is_churned
+        FROM (SELECT *, created_at < '2024-01-22 03:00Z' AS is_known FROM payments)
+        WHERE status = 'PAID' AND merchant_id IS NOT NULL
+          AND created_at >= '2023-12-23 03:00Z' AND created_at < '2024-01-29 03:00Z'
+        GROUP BY ALL HAVING paid_count > 0
+    """,
     "payment_failure_model": """
         SELECT payment_id, status = 'FAIL' AS is_failed FROM payments
         WHERE status IN ('PAID', 'FAIL') AND created_at >= '2024-01-22 03:00Z'
@@ -196,6 +204,48 @@ def test_runway_forecasts_stay_near_the_last_thirty_days(spark):
         assert account.forecast_30d == pytest.approx(float(account.withdrawn_30d), rel=0.5)
 
 
+def test_forecasts_pass_over_one_freak_withdrawal_but_follow_a_lasting_rise(frame):
+    amounts = {"freak": lambda age: 10**6 if age == 9 else 100, "risen": lambda age: 1000 if age < 15 else 100}
+    days = [(name, amount(age), CLOCK.hours_ago(24 * age + 1)) for age in range(70) for name, amount in amounts.items()]
+    payments = frame("payments", [(None, 1, "PAID", "PIXOUT", name, amount, None, at) for name, amount, at in days])
+    runways = forecasts.bank_runway(frame("bank_balances", []), payments, CLOCK, list(amounts))
+    month = dict(runways.select("account", "forecast_30d").collect())
+    assert month["freak"] == pytest.approx(3000, rel=0.1) and 16_500 < month["risen"] <= 30_000
+    week = forecasts.withdrawal_forecast(payments, CLOCK.today)
+    day = dict(week.groupBy("provider").avg("forecast_volume").collect())
+    assert day["freak"] == pytest.approx(100, rel=0.1) and day["risen"] > 400
+
+
+def test_a_day_of_many_withdrawals_counts_in_full_towards_the_runway(frame):
+    rows = [paid("PIXOUT", CLOCK.hours_ago(24 * age + 1), 10) for age in [*range(30), *[14] * 300]]
+    (runway,) = forecasts.bank_runway(frame("bank_balances", []), frame("payments", rows), CLOCK, ["bank"]).collect()
+    assert runway.forecast_30d == pytest.approx(3300, rel=0.05)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_churn_is_foreseen_better_than_by_silence_alone(spark, scale):
+    def area_under_curve(scores):
+        ranks = scores.rank()[week.is_churned]
+        return (ranks.mean() - (len(ranks) + 1) / 2) / (len(week) - len(ranks))
+
+    week = as_pandas(named_queries()["merchant_churn_model"](spark, sample_folder(scale)))
+    assert area_under_curve(week.churn_probability) > max(0.75, 1 - area_under_curve(week.last_paid_at))
+    assert ((week.churn_probability - week.is_churned) ** 2).mean() <= 0.8 * week.is_churned.var(ddof=0)
+
+
+def test_churn_chances_do_not_peek_and_need_no_history(frame, awkward_payments):
+    cutoff = midnight(TEST_WEEK)
+    whole, blind = (
+        dict(churn.merchant_churn(rows, cutoff).select("merchant_id", "churn_probability").collect())
+        for rows in (awkward_payments, awkward_payments.where(F.col("created_at") < cutoff))
+    )
+    assert whole and whole == pytest.approx(blind, abs=1e-6)
+    times = {1: [-720], 2: [-721, 0], 3: [-1, 0], 4: [-2, 168]}
+    rows = [paid("PIX", cutoff + timedelta(hours=hour), 1, n) for n, hours in times.items() for hour in hours]
+    wanted = [(n, 1, cutoff + timedelta(hours=times[n][0]), n != 3, (30 / 31) ** 7) for n in (1, 3, 4)]
+    assert_rows(churn.merchant_churn(frame("payments", rows), cutoff), wanted)
+
+
 def test_a_backdated_fee_does_not_thin_out_the_history(frame):
     rows = [paid("FEE", f"2023-12-{day:02d} 12:00", 5) for day in range(1, 18)] * 4 + [paid("FEE", "0001-01-01", 5, 2)]
     steady, stray = sorted(forecasts.fee_month_end_forecast(frame("payments", rows), MID_DECEMBER).collect())

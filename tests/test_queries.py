@@ -15,6 +15,7 @@ ROWS_WITHOUT_INPUT = {
     "bank_balance_board": 1,
     "refresh_all_reports": 5,
     "bank_runway": 6,
+    "poll_bank_source": 6,
     "feed_lateness_profile": 6,
     "source_quality_audit": 14,
     "source_control_totals": 20,

@@ -389,3 +389,18 @@ def test_stream_provider_failure_rates(run):
     windows = {"02:45": (1, 1, 1.0), "02:50": (2, 1, 0.5), "02:55": (2, 1, 0.5), "03:00": (1, 0, 0.0)}
     expected = [(None, utc(f"2024-01-30 {start}"), *figures) for start, figures in windows.items()]
     assert_rows(run("stream_provider_failure_rates", payment_changes=changes), expected)
+
+
+def test_a_daily_close_spans_silent_days_and_counts_equal_times_together(run):
+    readings = [("p", 100, "2024-01-27 12:00"), ("p", 1, YESTERDAY), ("p", 90, YESTERDAY), ("p", 95, NOW)]
+    flows = [
+        withdrawal(1, 999, "2024-01-27 12:00"),
+        withdrawal(None, 30, "2024-01-28 09:00"),
+        withdrawal(1, 50, "2024-01-28 10:00"),
+        payment(1, "PIX", 45, "2024-01-28 10:00"),
+        payment(1, "PIX", 20, "2020-01-01", YESTERDAY),
+        payment(1, "FEE", 7, MIDNIGHT),
+        withdrawal(1, 999, TOO_LATE),
+    ]
+    closes = run("bank_daily_close", bank_balances=[*readings, ("p", None, NOW), ("p", 5, TOO_LATE)], payments=flows)
+    assert_rows(closes, [("p", JAN_29, 100, 90, 65, 80, 5, 35), ("p", JAN_30, 90, 95, 0, 0, 5, 0)])

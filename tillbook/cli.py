@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.clock import Clock
 from tillbook.jobs import compaction, load, refresh
+from tillbook.jobs.capture import capture_changes
 from tillbook.jobs.sheets import export_sheets
 from tillbook.operators.bank import MAIN_ACCOUNTS
 from tillbook.plans.catalog import named_queries
@@ -75,6 +76,19 @@ def _load(options: argparse.Namespace) -> None:
         ingestion.verdicts.groupBy("verdict").count().orderBy("verdict").show()
 
 
+def _capture(options: argparse.Namespace) -> None:
+    source = _source(options)
+    output = Reports(source.spark, options.output)
+
+    def poll() -> None:
+        capture_changes(source, output, _clock(options))
+
+    if options.every is None:
+        poll()
+    else:
+        repeat("capture", refresh.surviving_failures(poll), output, _every(options.every)).awaitTermination()
+
+
 def _compact(options: argparse.Namespace) -> None:
     compaction.compact_feed(compaction.stored_feed(build_session(), options.feed), options.horizon.now)
 
@@ -161,6 +175,9 @@ def _parser() -> argparse.ArgumentParser:
     loading = command("load", _load, "store a copy of the tables, merge the change feed into it, or ingest a dump")
     loading.add_argument("what", choices=["tables", "changes", "dump"])
 
+    capturing = command("capture", _capture, "poll the payment table and add its differences to a change feed")
+    capturing.add_argument("--every", type=int, metavar="SECONDS", help="keep polling at this interval")
+
     streaming = command("stream", _stream, "keep a table current from a folder of feed files", FILE_FORMATS)
     streams = [name for name, query in named_queries().items() if _takes(query, "trigger")]
     streaming.add_argument("name", choices=streams, metavar="NAME", help=", ".join(streams))

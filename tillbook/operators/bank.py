@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.clock import Clock
 from tillbook.functions.codes import CODES, Codes
-from tillbook.functions.numbers import FINE_MONEY, MONEY, or_zero, ratio
+from tillbook.functions.numbers import FINE_MONEY, MONEY, or_zero, ratio, total_or_zero
 from tillbook.functions.times import (
     HOUR,
     MINUTE,
@@ -131,6 +131,43 @@ def bank_closing_balances(bank_balances: DataFrame, clock: Clock) -> DataFrame:
     )
 
 
+def bank_daily_close(bank_balances: DataFrame, payments: DataFrame, clock: Clock, *, codes: Codes = CODES) -> DataFrame:
+    """Each account's move from one day's last reading to the next day's, against the payments it carried in between.
+
+    ``unexplained`` is the part of the move that the deposits and withdrawals of the provider of its name leave over.
+    ``peak_outflow`` is the most that they had drawn at any instant, and so the least opening balance that would have
+    done. A payment counts when it settled, or else when it was created. An account's first close has no row.
+    """
+    readings = _complete(bank_balances).where(F.col("observed_at") <= clock.now).withColumnRenamed("observed_at", "at")
+    closes = newest(readings.withColumn("day", local_day("at", clock.zone)), ["account", "day"], ["at", "snapshot_id"])
+    transfers = payments.where(codes.is_transfer & present("provider", "amount")).select(
+        F.col("provider").alias("account"),
+        F.coalesce("finalized_at", "created_at").alias("at"),
+        F.when(codes.is_deposit, F.col("amount")).alias("paid_in"),
+        F.when(codes.is_withdrawal, F.col("amount")).alias("paid_out"),
+    )
+    sums = [total_or_zero(name).alias(name) for name in ("paid_in", "paid_out")]
+    of_close = [F.max("day").alias("day"), F.max("balance").alias("balance")]
+    events = stacked([closes, transfers.where(F.col("at") <= clock.now)])
+    instants = checkpointed(events.groupBy("account", "at").agg(*sums, *of_close))
+
+    net_outflow, closes_here = F.col("paid_out") - F.col("paid_in"), present("day").cast("long")
+    timeline = scan(instants, ["account"], ["at"], drawn=running_sum(net_outflow), closes=running_sum(closes_here))
+    periods = timeline.groupBy("account", (F.col("closes") - closes_here).alias("period"))
+    periods = periods.agg(*sums, *of_close, (F.max("drawn") - F.max_by("drawn", "at")).alias("recovered"))
+    opening = F.lag("balance").over(Window.partitionBy("account").orderBy("period"))
+    return periods.withColumn("opening", opening).where(present("day", "opening")).select(
+        "account",
+        "day",
+        "opening",
+        F.col("balance").alias("closing"),
+        "paid_in",
+        "paid_out",
+        (F.col("balance") - F.col("opening") + net_outflow).cast(MONEY).alias("unexplained"),
+        F.greatest(net_outflow + F.col("recovered"), F.lit(0)).cast(MONEY).alias("peak_outflow"),
+    )
+
+
 def bank_coverage(snapshots: DataFrame, bank_balances: DataFrame) -> DataFrame:
     """For each nightly copy of the merchant list, what was owed to merchants and what all accounts held."""
     nights = (

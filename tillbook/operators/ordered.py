@@ -54,6 +54,10 @@ def lowest_before(value: Column) -> Measure:
     return Measure(value, F.min, F.least, include_current=False)
 
 
+def highest_before(value: Column) -> Measure:
+    return Measure(value, F.max, F.greatest, include_current=False)
+
+
 def last_known(value: Column) -> Measure:
     """The last value that is not null, counting the current row."""
     return Measure(value, partial(F.last, ignorenulls=True), F.coalesce, is_positional=True)

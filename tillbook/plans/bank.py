@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,8 +13,10 @@ from tillbook.clock import Clock
 from tillbook.jobs.refresh import refresh_bank_board
 from tillbook.models import forecasts
 from tillbook.operators import bank
+from tillbook.operators.keyed import stacked
 from tillbook.plans.defaults import PINNED_CLOCK, reports_in
 from tillbook.sources.readers import Source, as_source, read_table, read_tables
+from tillbook.sources.window import newest_snapshots, poll_accounts
 
 
 def bank_balance_board(
@@ -30,7 +35,25 @@ def bank_balance_board(
 
 def latest_bank_balances(spark: SparkSession, source: Source | str, *, clock: Clock = PINNED_CLOCK) -> DataFrame:
     """Every account's last reported balance at the clock."""
-    return bank.latest_bank_balances(read_table(spark, source, "bank_balances"), clock)
+    return bank.latest_bank_balances(newest_snapshots(as_source(spark, source), clock))
+
+
+def poll_bank_source(
+    spark: SparkSession,
+    source: Source | str,
+    *,
+    clock: Clock = PINNED_CLOCK,
+    accounts: Sequence[str] = bank.MAIN_ACCOUNTS,
+    polls: int = 3,
+) -> DataFrame:
+    """The one row per account that the bank job fetches in each of its last polls, a minute apart."""
+    clocks = (replace(clock, now=clock.now - timedelta(minutes=earlier)) for earlier in reversed(range(polls)))
+    return stacked(map(partial(poll_accounts, as_source(spark, source), accounts=accounts), clocks))
+
+
+def bank_daily_close(spark: SparkSession, source: Source | str, *, clock: Clock = PINNED_CLOCK) -> DataFrame:
+    """Each account's daily balance move against the payments that it carried, and the most money it needed."""
+    return bank.bank_daily_close(*read_tables(spark, source, "bank_balances", "payments"), clock)
 
 
 def bank_closing_balances(spark: SparkSession, source: Source | str, *, clock: Clock = PINNED_CLOCK) -> DataFrame:

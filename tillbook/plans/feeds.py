@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.clock import Clock
-from tillbook.jobs import compaction, load
+from tillbook.jobs import accounting, compaction, load
 from tillbook.operators import feeds
 from tillbook.plans.defaults import PINNED_CLOCK, reports_in, store_in
-from tillbook.sources.readers import Source, as_source, read_table, read_tables
+from tillbook.sources.readers import FileSource, Source, as_source, read_table, read_tables
 
 
 def ingest_payment_export(spark: SparkSession, source: Source | str, *, output: str | None = None) -> DataFrame:
@@ -32,6 +34,16 @@ def compact_payment_feed(
     return feed.read()
 
 
+def post_accounting_journal(spark: SparkSession, source: Source | str, *, output: str | None = None) -> DataFrame:
+    """Post both feeds to the double-entry journal, correcting changed payments by reversals."""
+    source = as_source(spark, source)
+    read = source.table
+    if isinstance(source, FileSource):
+        # Which version takes effect depends on all that has arrived, so the new files must make a single batch.
+        read = replace(source, options={**source.options, "maxBytesPerTrigger": str(2**62)}).stream
+    return accounting.post_feeds(read("payment_changes"), read("adjustment_feed"), reports_in(spark, output)).read()
+
+
 def payment_feed_reconciliation(spark: SparkSession, source: Source | str) -> DataFrame:
     """The payments that are not the same in the extract and in the feed."""
     return feeds.payment_feed_reconciliation(*read_tables(spark, source, "payments", "payment_changes"))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.clock import Clock, midnight
 from tillbook.jobs.backfill import rebuild_name_history
-from tillbook.models import segments
+from tillbook.models import churn, segments
 from tillbook.operators import merchants, statements
-from tillbook.plans.defaults import reports_in
+from tillbook.plans.defaults import PINNED_CLOCK, reports_in
 from tillbook.sources.readers import Source, as_source, read_table, read_tables
 
 
@@ -73,3 +74,8 @@ def merchant_identity_groups(spark: SparkSession, source: Source | str) -> DataF
 def merchant_segments(spark: SparkSession, source: Source | str) -> DataFrame:
     """Five peer groups of merchants, by size and habits."""
     return segments.merchant_segments(read_table(spark, source, "payments"))
+
+
+def merchant_churn_model(spark: SparkSession, source: Source | str, *, clock: Clock = PINNED_CLOCK) -> DataFrame:
+    """Each trading merchant's chance of having no paid payment last week, as foreseen when that week began."""
+    return churn.merchant_churn(read_table(spark, source, "payments"), midnight(clock.last_week, clock.zone))
