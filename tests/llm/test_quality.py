@@ -2,14 +2,20 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
+from functools import cache
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, WORD, documents, prose, sample_rows
-from tests.support import assert_rows
+from tests.support import assert_rows, sample_folder
 from tillbook.llm.kneser_ney import BEGIN, END, FALLBACK_DISCOUNTS, fit_kneser_ney
 from tillbook.llm.quality import COUNTS, QualityRules, assess_quality, drop_low_quality, perplexity_bands, text_counts
+from tillbook.llm.word_classes import VOCABULARY, tokens
 
 
 def plain_counts(text):
@@ -23,7 +29,7 @@ def plain_counts(text):
 
 
 def grams_of(text, order):
-    data = BEGIN * (order - 1) + text.encode() + END
+    data = BEGIN * (order - 1) + (text if isinstance(text, bytes) else text.encode()) + END
     return [data[at : at + order] for at in range(len(data) - order + 1)]
 
 
@@ -42,6 +48,7 @@ def plain_kneser_ney(texts, order):
         for gram, count in table.items():
             followers[gram[:-1]].append(count)
 
+    @cache
     def probability(gram):
         if not gram:
             return 1 / 256
@@ -121,3 +128,51 @@ def test_junk_falls_outside_the_bands_and_prose_stays(spark, rows):
     kept = drop_low_quality(docs)
     assert kept.schema == docs.schema
     assert_rows(kept.select("doc_id"), [(row.doc_id,) for row in verdicts if row.kept])
+
+
+def plain_word_classes(texts):
+    def shape(token):
+        is_marks = token.isascii() and not token.isalnum()
+        return VOCABULARY + (3 if is_marks else 2 if token[0] in "0123456789" else token[0].isupper())
+
+    pattern = r"[A-Za-z\x80-\U0010ffff]+|[0-9]+|[^A-Za-z0-9\x80-\U0010ffff\x20\x09-\x0d]+"
+    split = [re.findall(pattern, text) for text in texts]
+    counts = Counter(token for own in split for token in own)
+    hashes = dict(zip(counts, tokens(list(counts))[0]))
+    ranked = sorted(counts, key=lambda token: (-counts[token], hashes[token]))
+    numbers = {token: number for number, token in enumerate(ranked[:VOCABULARY])}
+    return [bytes(numbers.get(token, shape(token)) for token in own) for own in split]
+
+
+def test_verdicts_agree_with_plain_code(spark):
+    def in_band(coded, order, units, deviations, stretches):
+        models = [plain_kneser_ney([own for own, half in zip(coded, halves) if half != side], order) for side in (0, 1)]
+        logs = [np.log10([*map(models[half], grams_of(own, order))]).sum() for own, half in zip(coded, halves)]
+        levels = -np.array(logs) / (units + 1)
+        low, median, high = np.quantile(levels.round(3), [0.25, 0.5, 0.75], method="inverted_cdf")
+        reach = max(deviations * (high - low) / 1.349, math.log10(2))
+        return (median - reach * stretches[0] <= levels) & (levels <= median + reach * stretches[1])
+
+    texts = [text for _, text, lang in sample_rows() if lang == "en" and len(text) < 3000]
+    docs = documents(spark, [(n, text, "en") for n, text in enumerate(texts)])
+    halves = [own % 2 for (own,) in docs.orderBy("doc_id").select(F.xxhash64("text", "lang")).collect()]
+    words, *_, repeated = np.array(list(map(plain_counts, texts))).T
+    sound, stretch = (words >= 10) & (100 * repeated <= 20 * words), np.sqrt(np.maximum(200 / (words + 1), 1))
+    wanted = sound & in_band(texts, 4, np.array([len(text.encode()) for text in texts]), 4, (1, 1))
+    wanted &= in_band(plain_word_classes(texts), 3, words, 3, (1.5 * stretch, stretch))
+    assert (sound & ~wanted).any()
+    assert [row.kept for row in assess_quality(docs).orderBy("doc_id").collect()] == wanted.tolist()
+
+
+def test_labelled_junk_and_shuffled_words_are_rejected_and_good_documents_stay(spark):
+    labels = pq.read_table(f"{sample_folder('sf0.1')}/labels.parquet").to_pydict()
+    kinds = {doc_id: "good" if quality else "bad" for doc_id, quality in zip(labels["doc_id"], labels["quality"])}
+    rows, chance = sample_rows("sf0.1"), random.Random(0)
+    # Good documents that are deliberately scrambled for the test.
+    for doc_id, text, lang in [row for row in rows if kinds.get(row[0]) == "good"][:60]:
+        rows.append((-1 - doc_id, " ".join(chance.sample(text.split(), len(text.split()))), lang))
+        kinds[-1 - doc_id] = "shuffled"
+    kept = defaultdict(list)
+    for row in assess_quality(documents(spark, rows, 8)).where("NOT base_failed").collect():
+        kept[kinds.get(row.doc_id)].append(row.kept)
+    assert np.mean(kept["good"]) > 0.99 and np.mean(kept["bad"]) < 0.2 and np.mean(kept["shuffled"]) < 0.3

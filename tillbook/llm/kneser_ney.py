@@ -4,7 +4,8 @@ Spark counts every n-gram of every text and derives the continuation counts, dis
 pruned. The model is stored as sorted arrays of hashes with their weights, and queried by binary search.
 
 Bytes need no tokenizer for any script, and their n-grams soon stop growing with the corpus. A model that is still too
-large for a worker is stored in parts, by language and preceding byte, and the texts are scored by one part at a time.
+large for a worker is stored in parts. Small languages share a part, a large one is divided by the preceding byte, and
+each part is sent only the texts of its own languages.
 """
 
 from __future__ import annotations
@@ -20,10 +21,10 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from xxhash import xxh64_digest
 
 from tillbook.llm.parcels import hash_order, mixed, run_borders
-from tillbook.llm.tasks import Batches, map_batches, stored, texts_of
+from tillbook.llm.tasks import Batches, added_up, map_batches, stored
 from tillbook.operators.keyed import stacked
 
 # Two bytes that UTF-8 never uses mark the begin and the end of a text.
@@ -33,14 +34,19 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _BYTES_AT_ONCE = 1 << 20
 _ROW_BITS = np.uint64(24)
-_GRAMS_HELD = 2_000_000
+# With this seed a language has the same hash here as from Spark's xxhash64.
+_SPARK_SEED = 42
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """``parts`` has a row (``part``, ``hashes``, ``weights``) for each of ``part_count`` parts."""
+    """``parts`` has a row (``part``, ``hashes``, ``weights``) for each of ``part_count`` parts.
+
+    ``layout`` tells for the hash of each ``lang`` its ``first_part`` and its ``spread`` over that and the next ones.
+    """
 
     parts: DataFrame
+    layout: DataFrame
     part_count: int
     order: int
 
@@ -53,9 +59,15 @@ class KneserNeyModel:
         names, shares = texts.drop("text").columns, []
         for part in range(self.part_count):
             arrays = self.parts.where(F.col("part") == part).select("hashes", "weights").first() or (b"", b"")
-            shared = texts.sparkSession.sparkContext.broadcast(tuple(map(bytes, arrays)))
-            step = partial(_score, arrays=shared, order=self.order, part=part, part_count=self.part_count)
-            scored = map_batches(texts, step, f"{texts.drop('text').schema.toDDL()}, share double")
+            own = self.layout.select("lang", (part - F.col("first_part")).alias("turn"), "spread")
+            own = own.where("turn >= 0 AND turn < spread")
+            turns = {row.lang: (row.turn, row.spread) for row in own.collect()}
+            shared = texts.sparkSession.sparkContext.broadcast((*map(bytes, arrays), turns))
+            is_own = F.xxhash64(texts["lang"]) == own["lang"]
+            # The first part gives every text the score of even odds, and each adds what it knows better.
+            asked = texts.join(F.broadcast(own), is_own, "left_semi") if part else texts
+            step = partial(_score, arrays=shared, order=self.order, is_first_part=not part)
+            scored = map_batches(asked, step, f"{texts.drop('text').schema.toDDL()}, share double")
             shares.append(stored(scored.groupBy(*names).agg(F.max("share").alias("share"))))
             shared.destroy()
         return stacked(shares).groupBy(*names).agg(F.sum("share").alias("log_probability"))
@@ -64,8 +76,9 @@ class KneserNeyModel:
 def fit_kneser_ney(texts: DataFrame, order: int = 4, entries_per_part: int = 2_000_000) -> KneserNeyModel:
     """Learn from all rows of (``lang``, ``text``); ``lang`` must not be null, and a null text counts as empty.
 
-    A part has about ``entries_per_part`` entries of 12 bytes. Those of one language and preceding byte, fewer than
-    2 * 256 ** (order - 1), always stay together, because they hold everything that the next byte's probability needs.
+    The texts may also be binary, without the bytes 254 and 255. A part has up to about twice ``entries_per_part``
+    entries of 12 bytes. Those of one language and preceding byte, fewer than 2 * 256 ** (order - 1), always stay
+    together, because they hold everything that the next byte's probability needs.
     """
     if not 2 <= order <= 5:
         raise ValueError("order must be from 2 to 5")
@@ -73,13 +86,16 @@ def fit_kneser_ney(texts: DataFrame, order: int = 4, entries_per_part: int = 2_0
     longest = stored(counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
     entries = stored(_weights(stored(_adjusted_counts(longest, order))))
 
-    part_count = max(math.ceil(entries.count() / entries_per_part), 1)
+    before = F.sum("count").over(Window.orderBy("lang")) - F.col("count")
+    extent = F.floor(before / entries_per_part), F.ceil(F.col("count") / entries_per_part)
+    layout = stored(entries.groupBy("lang").count().select("lang", *extent).toDF("lang", "first_part", "spread"))
+    first, last = F.col("first_part"), F.col("first_part") + F.col("spread") - 1
     context = F.when(F.col("is_context"), F.col("gram")).otherwise(F.shiftright("gram", 8))
-    own_part = F.pmod(F.pmod("lang", F.lit(part_count)) + context.bitwiseAND(255), F.lit(part_count))
-    parts = F.when(F.col("order") > 1, F.array(own_part)).otherwise(F.sequence(F.lit(0), F.lit(part_count - 1)))
-    dealt = entries.withColumn("part", F.explode(parts)).groupBy("part")
+    own_part = first + context.bitwiseAND(255) % F.col("spread")
+    parts = F.when(F.col("order") > 1, F.array(own_part)).otherwise(F.sequence(first, last))
+    dealt = entries.join(layout, "lang").select(*entries.columns, F.explode(parts).alias("part")).groupBy("part")
     arrays = stored(dealt.applyInArrow(_arrays, "part long, hashes binary, weights binary"))
-    return KneserNeyModel(arrays, part_count, order)
+    return KneserNeyModel(arrays, layout, (layout.agg(F.max(last)).first()[0] or 0) + 1, order)
 
 
 def _adjusted_counts(longest: DataFrame, order: int) -> DataFrame:
@@ -123,30 +139,15 @@ def _arrays(entries: pa.Table) -> pa.Table:
 
 
 def _hashes(lang, order, is_context, grams: np.ndarray) -> np.ndarray:
-    return mixed(grams ^ np.uint64(2 * order + is_context) << np.uint64(48)) ^ np.uint64(lang)
+    return mixed(grams ^ np.uint64(2 * order + is_context) << np.uint64(48)) ^ np.asarray(lang).astype(np.uint64)
 
 
 def _count(batches: Batches, order: int) -> Batches:
-    """Each language's n-gram counts, added up over as many batches as a bounded buffer allows."""
-    held = defaultdict(list)
-    for batch in batches:
-        for lang, grams, repeats, _ in _grams(batch, order):
-            held[lang].append((grams, repeats))
-        if sum(len(grams) for some in held.values() for grams, _ in some) > _GRAMS_HELD:
-            yield from _added_up(held)
-            held.clear()
-    yield from _added_up(held)
-
-
-def _added_up(held: dict[int, list]) -> Batches:
-    for lang, some in held.items():
-        grams, repeats = map(np.concatenate, zip(*some))
-        grams, places = np.unique(grams.view(np.int64), return_inverse=True)
-        counts = np.bincount(places, repeats).astype(np.int64)
-        yield pa.record_batch({"lang": np.full(len(grams), lang), "gram": grams, "count": counts})
+    counts = (counted[:3] for batch in batches for counted in _grams(batch, order))
+    return added_up(counts, ["lang", "gram", "count"])
 
 
-def _score(batches: Batches, arrays: Broadcast, order: int, part: int, part_count: int) -> Batches:
+def _score(batches: Batches, arrays: Broadcast, order: int, is_first_part: bool) -> Batches:
     hashes, weights = np.frombuffer(arrays.value[0], np.uint64), np.frombuffer(arrays.value[1], np.float32)
 
     def weights_of(wanted: np.ndarray, absent: float) -> np.ndarray:
@@ -168,20 +169,21 @@ def _score(batches: Batches, arrays: Broadcast, order: int, part: int, part_coun
     for batch in batches:
         shares = np.zeros(len(batch))
         for lang, grams, repeats, rows in _grams(batch, order):
-            own = (lang % part_count + (grams >> np.uint64(8)) % 256) % part_count == part
-            logs = np.zeros(len(grams))
-            logs[own] = np.log10(probabilities(lang, grams[own], order))
+            turn, spread = arrays.value[2].get(lang, (-1, 1))
+            own = (grams.view(np.int64) >> 8) % 256 % spread == turn
+            logs = np.full(len(grams), -is_first_part * math.log10(256))
+            logs[own] += np.log10(256 * probabilities(lang, grams[own], order))
             shares += np.bincount(rows, np.repeat(logs, repeats), len(batch))
         yield batch.drop_columns("text").append_column("share", pa.array(shares))
 
 
 def _grams(batch: pa.RecordBatch, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """For bounded stretches of one language's texts: its number, the distinct n-grams, their counts and their rows."""
-    texts, rows_by_lang = texts_of(batch), defaultdict(list)
+    texts, rows_by_lang = batch["text"].cast(pa.binary()).fill_null(b"").to_pylist(), defaultdict(list)
     for row, lang in enumerate(batch["lang"].to_pylist()):
-        rows_by_lang[xxh64_intdigest(lang.encode()) >> 1].append(row)
+        rows_by_lang[int.from_bytes(xxh64_digest(lang.encode(), _SPARK_SEED), signed=True)].append(row)
     for lang, rows in rows_by_lang.items():
-        marked = [BEGIN * (order - 1) + texts[row].encode() + END for row in rows]
+        marked = [BEGIN * (order - 1) + texts[row] + END for row in rows]
         data, borders = np.frombuffer(b"".join(marked), np.uint8), np.cumsum([0, *map(len, marked)])
         for start in range(order - 1, len(data), _BYTES_AT_ONCE):
             end = min(start + _BYTES_AT_ONCE, len(data))

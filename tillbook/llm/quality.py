@@ -1,8 +1,8 @@
-"""Quality rules: simple counts of words and repetition, then a band of perplexity for each language.
+"""Quality rules: simple counts of words and repetition, then bands of perplexity for each language.
 
-Text that its language's model finds far harder than usual is garbled, in another language or no prose at all. Text
-that it finds far easier is boilerplate or filler. No labels are needed: the models learn from every document that is
-not riddled with markup symbols, which they would otherwise come to expect, and the bands from all documents.
+Two n-gram models judge a text. One of bytes knows the spelling, and finds garbled text and other languages hard. One of
+word classes knows how sentences are built: it finds scrambled words and stray marks hard, and lists and boilerplate far
+too easy. No labels are needed, and no document is left out: the models and their bands are learnt from all of them.
 
 A model would learn even gibberish by heart and then find it easy. So each language's texts are dealt into two halves,
 copies together, and each half is scored by the model of the other.
@@ -11,22 +11,28 @@ copies together, and each half is scored by the model of the other.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.numbers import or_zero
 from tillbook.llm.documents import content_hash, same_document
 from tillbook.llm.kneser_ney import fit_kneser_ney
 from tillbook.llm.tasks import map_texts, stored
+from tillbook.llm.word_classes import as_word_classes
 from tillbook.operators.keyed import join_salted
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _SPACES, _SYMBOLS = b" \t\n\x0b\x0c\r", b"#*$%&|<>"
 _REPEAT_WINDOW = 5
+_BANDED = (("perplexity", "lower_band", "upper_band"), ("word_perplexity", "lower_word_band", "upper_word_band"))
+# One word can hold any number of tokens, so its perplexity is held at this power of ten to stay finite.
+_MOST_DECADES = 50.0
 _STEPS_PER_DECADE = 1000
 _NORMAL_INTERQUARTILE_RANGE = 1.349
 
@@ -36,28 +42,37 @@ class QualityRules:
     """A band reaches ``deviations`` robust standard deviations of log perplexity to either side of the median.
 
     It is never narrower than the factor ``least_ratio``, so a corpus that is all alike, or full of copies, loses
-    nothing to differences that do not matter. A text is learned from if at most ``max_symbol_percent`` of its bytes are
-    symbols.
+    nothing to differences that do not matter. ``order`` is that of the byte model.
+
+    The word model has its own ``word_order`` and ``word_deviations``. Its band is stretched by ``easy_stretch`` on the
+    lower side, where honest texts with near copies lie. And as the mean of few words varies more, it widens with the
+    square root of how far a text falls short of ``steady_words``.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    max_symbol_percent: float = 1.0
     order: int = 4
     deviations: float = 4.0
     least_ratio: float = 2.0
+    word_order: int = 3
+    word_deviations: float = 3.0
+    easy_stretch: float = 1.5
+    steady_words: int = 200
 
 
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """For every row of (``doc_id``, ``text``, ``lang``): its counts, its perplexity per byte and the verdict.
+    """For every row of (``doc_id``, ``text``, ``lang``): its counts, its two perplexities and the verdict.
 
     Words are separated by ASCII white space. ``word_chars`` counts their code points, ``n_symbols`` the characters
     ``#*$%&|<>``, ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words`` the words in
     any five-word window that occurs twice. ``base_failed`` says that there are too few words or too many repeated ones,
-    and ``kept`` that this is not so and ``perplexity`` lies from ``lower_band`` to ``upper_band``.
+    and ``kept`` that this is not so, ``perplexity`` per byte lies from ``lower_band`` to ``upper_band``, and
+    ``word_perplexity`` per word from ``lower_word_band`` to ``upper_word_band``. A tie with a bound is inside.
 
-    A null text counts as empty and so fails. Rows without a language form one of their own. Null ids and repeated rows
-    are judged, and learned from, like any other.
+    A null text counts as empty and so fails. Rows without a language form one of their own. A language with a single
+    text has no model to judge that by, so only the counts decide. Null ids and repeated rows are judged, and learned
+    from, like any other. Other columns are ignored, and an empty table gives an empty result. A very long text is
+    scored whole, in time and memory proportional to its length.
     """
     return _verdicts(docs, rules).drop("content_hash")
 
@@ -108,22 +123,40 @@ def _count_columns(texts: list[str]) -> dict:
 
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     texts = docs.select("doc_id", content_hash(docs, "lang"), F.coalesce("lang", F.lit("")).alias("lang"), "text")
-    counted = stored(map_texts(texts, _count_columns, ", ".join(f"{name} long" for name in COUNTS)))
-
-    predictions = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("predictions")
-    symbols = F.regexp_count("text", F.lit(f"[{_SYMBOLS.decode()}]"))
-    prose = texts.where(100 * symbols <= rules.max_symbol_percent * F.octet_length("text"))
-    half = F.pmod("content_hash", F.lit(2))
-    own_half, other_half = (F.concat("lang", number).alias("lang") for number in (half, 1 - half))
-    model = fit_kneser_ney(prose.select(own_half, "text"), rules.order)
-    scores = model.log_probabilities(texts.select("content_hash", other_half, predictions, "text"))
-    perplexity = F.pow(10.0, -F.col("log_probability") / F.col("predictions"))
-    perplexities = scores.groupBy("content_hash").agg(F.min(perplexity).alias("perplexity"))
-    scored = stored(join_salted(counted, perplexities, ["content_hash"]))
+    sized = texts.withColumn("n_bytes", or_zero(F.octet_length("text")))
+    counted = stored(map_texts(sized, _count_columns, ", ".join(f"{name} long" for name in COUNTS)))
+
+    spelling = _cross_scores(texts, rules.order)
+    grammar = _cross_scores(stored(as_word_classes(texts)), rules.word_order)
+    scores = spelling.toDF("content_hash", "spelling").join(grammar.toDF("content_hash", "grammar"), "content_hash")
+    perplexities = {
+        "perplexity": F.pow(10.0, -F.col("spelling") / (F.col("n_bytes") + 1)),
+        "word_perplexity": F.pow(10.0, F.least(-F.col("grammar") / (F.col("n_words") + 1), F.lit(_MOST_DECADES))),
+    }
+    scored = stored(join_salted(counted, scores, ["content_hash"]).withColumns(perplexities))
+
+    by_word = scored.select("lang", F.col("word_perplexity").alias("perplexity"))
+    word_bands = perplexity_bands(by_word, replace(rules, deviations=rules.word_deviations)).selectExpr(
+        "lang", "sqrt(upper_band * lower_band) AS usual", "sqrt(upper_band / lower_band) AS ratio"
+    )
+    stretch = F.sqrt(F.greatest(rules.steady_words / (F.col("n_words") + 1), F.lit(1.0)))
+    banded = join_salted(scored, stored(perplexity_bands(scored, rules).join(word_bands, "lang")), ["lang"]).select(
+        "*",
+        (F.col("usual") / F.pow("ratio", rules.easy_stretch * stretch)).alias("lower_word_band"),
+        (F.col("usual") * F.pow("ratio", stretch)).alias("upper_word_band"),
+    )
 
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
-    kept = ~base_failed & F.col("perplexity").between(F.col("lower_band"), F.col("upper_band"))
-    verdict = [base_failed.alias("base_failed"), kept.alias("kept"), "perplexity", "lower_band", "upper_band"]
-    banded = join_salted(scored, stored(perplexity_bands(scored, rules)), ["lang"])
-    return banded.select("doc_id", "content_hash", *COUNTS, *verdict)
+    well_spelt, well_built = (F.col(value).between(F.col(lower), F.col(upper)) for value, lower, upper in _BANDED)
+    verdict = [base_failed.alias("base_failed"), (~base_failed & well_spelt & well_built).alias("kept")]
+    return banded.select("doc_id", "content_hash", *COUNTS, *verdict, *chain(*_BANDED))
+
+
+def _cross_scores(texts: DataFrame, order: int) -> DataFrame:
+    """For each ``content_hash``, the log10 probability of its text under the model of its language's other half."""
+    half = F.pmod("content_hash", F.lit(2))
+    own_half, other_half = (F.concat("lang", number).alias("lang") for number in (half, 1 - half))
+    model = fit_kneser_ney(texts.select(own_half, "text"), order)
+    scores = model.log_probabilities(texts.select("content_hash", other_half, "text"))
+    return scores.groupBy("content_hash").agg(F.max("log_probability"))

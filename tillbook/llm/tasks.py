@@ -10,8 +10,11 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from importlib.resources import files
+from itertools import groupby
+from operator import itemgetter
 from typing import TypeVar
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +30,7 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # A Python step needs many times its batch in working memory, so the batch size is what bounds a worker.
 _BATCH_BYTES = 2 << 20
 _BYTES_PER_ROW = 64
+_COUNTS_HELD = 1_000_000
 
 # Rows here can be megabytes long, so the writer has to look at the size of a row group from its first row on.
 _PARQUET_OPTIONS = {
@@ -106,6 +110,16 @@ def gathered(items: Iterable[_Item], size: Callable[[_Item], int], enough: int)
         yield some
 
 
+def added_up(counts: Iterable[tuple[object, np.ndarray, np.ndarray]], names: list[str]) -> Batches:
+    """Rows from triples of a group, some 64-bit keys and their counts, summed as far as a bounded buffer allows."""
+    for some in gathered(counts, lambda counted: len(counted[1]), _COUNTS_HELD):
+        for group, of_group in groupby(sorted(some, key=itemgetter(0)), itemgetter(0)):
+            _, keys, repeats = zip(*of_group)
+            keys, places = np.unique(np.concatenate(keys).view(np.int64), return_inverse=True)
+            totals = np.bincount(places, np.concatenate(repeats)).astype(np.int64)
+            yield pa.record_batch([pa.repeat(group, len(keys)), keys, totals], names)
+
+
 def sliced(batches: Batches, most_bytes: int) -> Batches:
     """The rows in batches of at most ``most_bytes``, or of one row where that is larger."""
     for batch in filter(len, batches):

@@ -25,15 +25,19 @@ def word_hashes(texts: list[str], separators: bytes = WHITE_SPACE) -> tuple[np.n
     data = b" ".join([b"", *encoded, b" " * 7]).translate(_folding(separators))
     in_word = np.frombuffer(data, np.uint8) != ord(" ")
     starts, ends = (1 + np.flatnonzero(in_word[1:] != in_word[:-1])).reshape(-1, 2).T
-    lengths, octets = ends - starts, np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    return span_hashes(data, starts, ends), np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in encoded)]))
+
 
+def span_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash for each span of ``data``, which must go on for seven bytes after the last."""
+    lengths, octets = ends - starts, np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     hashes, unfinished = mixed(lengths.view(np.uint64)), slice(None)
     for done in range(0, _LONG_WORD, 8):
         spare_bits = 8 * np.maximum(done + 8 - lengths[unfinished], 0).view(np.uint64)
         hashes[unfinished] = mixed(hashes[unfinished] ^ (octets[starts[unfinished] + done] << spare_bits))
         unfinished = np.flatnonzero(lengths > done + 8)
     hashes[unfinished] = [xxh3_64_intdigest(data[starts[word] : ends[word]]) for word in unfinished]
-    return hashes, np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in encoded)]))
+    return hashes
 
 
 @cache
