@@ -1,15 +1,16 @@
 """Finding and redacting secrets, with DataFrame functions only.
 
 Three patterns find secrets of known shapes. Beyond those, every long token is tested for randomness in the smallest
-encoding that can spell it: a chi-squared test of how evenly it uses that alphabet, a runs test and a test of serial
-correlation. A token is a secret unless the tests discover structure in it. Which discoveries count is settled over the
-whole corpus by the Benjamini-Hochberg procedure, for each band of lengths on its own, because the tests see far more
-in long tokens than in short ones.
+encoding that can spell it. Chi-squared tests ask how evenly it uses that alphabet and its classes of characters, runs
+tests how often it changes halves and case, and a last test looks for serial correlation. A token is a secret if it
+passes them. What passes is settled over the whole corpus, so that both kinds of false discovery are bounded, and for
+each band of lengths on its own, because the tests see far more in long tokens than in short ones.
 """
 
 from __future__ import annotations
 
 import codecs
+import math
 import string
 from collections.abc import Callable
 
@@ -37,12 +38,17 @@ _ENCODINGS = {
     "base32": "234567" + string.ascii_uppercase,
     "base36": string.digits + string.ascii_lowercase,
     "upper base36": string.digits + string.ascii_uppercase,
+    "letters": string.ascii_uppercase + string.ascii_lowercase,
     "base62": _ALPHANUMERIC,
     "base64": "+/" + _ALPHANUMERIC,
     "base64url": "-_" + _ALPHANUMERIC,
     "mixed": "-_+/" + _ALPHANUMERIC,
 }
 _EXPECTED_PER_CELL = 5
+# The eight most frequent letters of English and the other letters, in either case, and the rest.
+_CLASSES = ("aeinorst", "bcdfghjklmpquvwxyz", "AEINORST", "BCDFGHJKLMPQUVWXYZ", "0-9+/_-")
+# Next to no name, path or word has a p-value this high, so the tokens that do tell how many random ones there are.
+_SURELY_RANDOM_P = 0.02
 # P-values are counted on a logarithmic grid with this many steps to a power of ten, down to the smallest.
 _GRID_STEPS, _SMALLEST_P = 50, 1e-20
 
@@ -51,8 +57,9 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
     """For every row: ``doc_id`` and ``spans``, an array of (``kind``, ``start``, ``end``) by start and then by kind.
 
     Places count code points from 0, ends are exclusive, and spans of different kinds may overlap. An ``assign`` span
-    covers the name as well as the value. ``false_discovery_rate`` is the expected share of truly random tokens among
-    those let off as structured. A null or empty text has no spans. Null ids and repeated rows are scanned like others.
+    covers the name as well as the value. ``false_discovery_rate`` bounds the estimated share of ordinary tokens among
+    the ``random`` spans. A null or empty text has no spans. Null ids and repeated rows are scanned like others, other
+    columns are ignored, and an empty table gives an empty result. A very long text is scanned whole, in linear time.
     """
     return docs.select("doc_id", _spans(docs, false_discovery_rate).alias("spans"))
 
@@ -76,23 +83,35 @@ def randomness_p_value(token: Column) -> Column:
     def battery(alphabet: Column) -> Column:
         middle = (F.length(alphabet) + 1) / 2
         deviations = F.transform(F.split(token, ""), lambda symbol: F.position(symbol, alphabet) - middle)
-        return _let(deviations, lambda values: _combined(values, F.length(alphabet)))
+        by_symbol = _let(deviations, lambda values: _symbol_tests(values, F.length(alphabet)))
+        p_values = F.concat(by_symbol, F.array(_class_uniformity(token, alphabet), _case_runs(token, alphabet)))
+        return _let(F.sort_array(p_values), _simes)
 
     fitting = [F.when(token.rlike(f"^[{alphabet}]++$"), alphabet) for alphabet in _ENCODINGS.values()]
     return _let(F.coalesce(*fitting), battery)
 
 
 def structure_thresholds(docs: DataFrame, false_discovery_rate: float) -> dict[int, int]:
-    """For each length band, the least evidence that counts as structure. There are at most 31 bands."""
+    """For each length band, the least evidence that counts as structure. There are at most 31 bands.
+
+    That is where the Benjamini-Hochberg procedure discovers structure. Or it is earlier, where the tokens with up to
+    so much evidence would outnumber the random ones that are to be expected among them by more than the rate.
+    """
     tokens = docs.select(F.explode(F.regexp_extract_all("text", F.lit(_LONG_TOKEN), 0)).alias("token"))
     token = F.col("token")
     tested = tokens.where(token.rlike(_MIXED_CLASSES)).select(_band(token), _evidence(token)).toDF("band", "evidence")
     histogram = tested.groupBy("band", "evidence").count()
     band = Window.partitionBy("band")
-    share_so_far = F.sum("count").over(band.orderBy(F.desc("evidence"))) / F.sum("count").over(band)
-    p_value = F.pow(10.0, -F.col("evidence") / _GRID_STEPS)
-    discoveries = histogram.withColumn("found", p_value <= false_discovery_rate * share_so_far).where("found")
-    return dict(discoveries.groupBy("band").agg(F.min("evidence")).collect())
+    evidence, count = F.col("evidence"), F.sum("count")
+    p_value, p_beyond = (F.pow(10.0, -steps / _GRID_STEPS) for steps in (evidence, evidence + 1))
+    is_discovery = p_value <= false_discovery_rate * count.over(band.orderBy(evidence.desc())) / count.over(band)
+
+    sure_steps = round(-_GRID_STEPS * math.log10(_SURELY_RANDOM_P))
+    random_count = F.sum(F.when(evidence < sure_steps, F.col("count")).otherwise(0)).over(band) / (1 - _SURELY_RANDOM_P)
+    false_share = 1 - random_count * (1 - p_beyond) / count.over(band.orderBy(evidence))
+    is_too_far = (evidence >= sure_steps) & (false_share > false_discovery_rate)
+    structured = histogram.withColumn("found", is_discovery | is_too_far).where("found")
+    return dict(structured.groupBy("band").agg(F.min("evidence")).collect())
 
 
 def _spans(docs: DataFrame, false_discovery_rate: float) -> Column:
@@ -154,14 +173,48 @@ def _without_spans(text: Column, spans: Column, marker: str) -> Column:
     return _let(F.struct(F.encode(F.make_valid_utf8(text), "UTF-32").alias("wide"), covered), rebuilt)
 
 
-def _combined(values: Column, symbol_count: Column) -> Column:
-    """The battery's p-value for the symbols' distances from the middle of their alphabet."""
+def _simes(rising: Column) -> Column:
+    return F.array_min(F.transform(rising, lambda p_value, rank: p_value * F.size(rising) / (rank + 1)))
+
+
+def _symbol_tests(values: Column, symbol_count: Column) -> Column:
+    """Three p-values for the symbols' distances from the middle of their alphabet."""
     pairs = F.size(values) - 1
     products = F.zip_with(F.slice(values, 1, pairs), F.slice(values, 2, pairs), lambda a, b: a * b)
     runs = (2 * F.size(F.filter(products, lambda product: product < 0)) - pairs) / F.sqrt(pairs)
     correlation = _total(products) / ((symbol_count**2 - 1) / 12 * F.sqrt(pairs))
-    tests = [_uniformity(values, symbol_count), 2 * _normal_tail(F.abs(runs)), 2 * _normal_tail(F.abs(correlation))]
-    return F.array_min(F.transform(F.sort_array(F.array(*tests)), lambda p, rank: p * len(tests) / (rank + 1)))
+    return F.array(_uniformity(values, symbol_count), *(2 * _normal_tail(F.abs(z)) for z in (runs, correlation)))
+
+
+def _class_uniformity(token: Column, alphabet: Column) -> Column:
+    """The chi-squared test on classes of characters. Names are rich in frequent letters, and poor in capitals."""
+
+    def term(members: str) -> Column:
+        expected = F.length(token) * _count(alphabet, members) / F.length(alphabet)
+        return _let(expected, lambda expected: F.try_divide((_count(token, members) - expected) ** 2, expected))
+
+    terms = F.array_compact(F.array(*map(term, _CLASSES)))
+    return _let(terms, lambda terms: _chi_squared_tail(_total(terms), F.size(terms) - 1))
+
+
+def _case_runs(token: Column, alphabet: Column) -> Column:
+    """The runs test on lower-case letters against the rest, or on capitals in an alphabet that has none."""
+
+    def p_value(letters: str) -> Column:
+        def of_chance(chance: Column) -> Column:
+            borders = f"(?<=[{letters}])[^{letters}]|(?<=[^{letters}])[{letters}]"
+            changes, pairs = F.regexp_count(token, F.lit(borders)), F.length(token) - 1
+            variance = pairs * chance * (1 - chance) + (pairs - 1) * chance * (1 - 2 * chance)
+            return 2 * _normal_tail(F.abs(changes - pairs * chance) / F.sqrt(variance))
+
+        share = _count(alphabet, letters) / F.length(alphabet)
+        return _let(2 * share * (1 - share), of_chance)
+
+    return F.when(alphabet.contains("a"), p_value("a-z")).otherwise(p_value("A-Z"))
+
+
+def _count(text: Column, members: str) -> Column:
+    return F.length(F.regexp_replace(text, f"[^{members}]+", ""))
 
 
 def _uniformity(values: Column, symbol_count: Column) -> Column:
@@ -178,9 +231,13 @@ def _uniformity(values: Column, symbol_count: Column) -> Column:
 
         return _total(F.transform(F.sequence(F.lit(0), cell_count - 1), term))
 
-    # Wilson and Hilferty: the cube root of a chi-squared variable is very nearly normal.
-    variance = 2 / (9 * (cell_count - 1))
-    return _normal_tail((F.cbrt(_let(cells, statistic) / (cell_count - 1)) - 1 + variance) / F.sqrt(variance))
+    return _chi_squared_tail(_let(cells, statistic), cell_count - 1)
+
+
+def _chi_squared_tail(statistic: Column, freedom: Column) -> Column:
+    """By Wilson and Hilferty: the cube root of a chi-squared variable is very nearly normal."""
+    variance = 2 / (9 * freedom)
+    return _normal_tail((F.cbrt(statistic / freedom) - 1 + variance) / F.sqrt(variance))
 
 
 def _normal_tail(z: Column) -> Column:
