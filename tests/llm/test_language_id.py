@@ -74,3 +74,35 @@ def test_the_network_does_not_depend_on_order_or_partitioning(spark, labelled):
 def test_one_language_or_none(spark, lang, wanted):
     docs = documents(spark, [(1, "some words", lang)])
     assert_rows(identify_languages(docs, train_language_network(docs, BRIEF)), [(1, *wanted)])
+
+
+def test_a_flood_of_copies_does_not_push_its_language_out_of_the_sample(spark, labelled):
+    flood = spark.range(300_000).selectExpr("id AS doc_id", f"'{labelled[-1][1]}' AS text", "'east' AS lang")
+    docs = documents(spark, labelled).select(flood.columns).union(flood)
+    assert train_language_network(docs, BRIEF).languages == sorted(SYLLABLES)
+
+
+def test_predictions_agree_with_a_plain_forward_pass_and_a_tie_goes_to_the_first_name(spark):
+    def plain_window(window):
+        features = [
+            max(0, *(sum(table[n, window[at + n], unit] for n in range(len(table))) for at in range(17 - len(table))))
+            for table in filters
+            for unit in range(3)
+        ]
+        odds = np.exp(np.array(features) @ network.output + network.output_bias)
+        return odds / odds.sum()
+
+    def plain_prediction(text):
+        data = f" {text.lower()} ".encode()
+        windows = [data[at : at + 16] for at in range(0, len(data), 16)]
+        chances = sum(len(window) * plain_window(window.ljust(16, b"\xff")) for window in windows) / len(data)
+        return network.languages[chances.argmax()], float(chances.max())
+
+    chance = np.random.default_rng(0)
+    filters = [chance.normal(size=(width, 256, 3)) for width in (1, 4)]
+    network = ByteNetwork(["a", "b", "c"], 16, filters, chance.normal(size=(6, 3)) / 3, chance.normal(size=3))
+    rows = [(n, prose(random.Random(n), n + 1, "east").title()) for n in range(20)]
+    docs = documents(spark, rows)
+    assert_rows(identify_languages(docs, network), [(n, *plain_prediction(text)) for n, text in rows])
+    undecided = ByteNetwork(["a", "b"], 16, filters, np.zeros((6, 2)), np.zeros(2))
+    assert_rows(identify_languages(docs, undecided), [(n, "a", 0.5) for n, _ in rows])

@@ -117,7 +117,8 @@ def identify_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     """For every row: ``doc_id``, the likeliest language ``lang_pred`` and its probability ``score``.
 
     Only the text is looked at. One that is null or has no letter is ``und`` with the score 0, and so is every text if
-    the network has learned no language. A tie goes to the first language by name. Repeated rows are repeated.
+    the network has learned no language. A tie goes to the first language by name. Repeated rows are repeated, other
+    columns are ignored, and an empty table gives an empty result. A very long text is read whole, window by window.
     """
 
     def predict(texts: list[str]) -> dict:
@@ -148,7 +149,8 @@ def _sample(docs: DataFrame, training: Training) -> list[tuple[str, str]]:
 
     # A text's turn is about its rank by lot within its language, so the first turns are shared evenly among languages.
     turn = (F.col("lot") / 2.0**64 + 0.5) * F.col("count")
-    queue = drawn.select("lang", "lot", snippets).join(stored(labelled.groupBy("lang").count()), "lang")
+    distinct_texts = stored(drawn.select("lang", "lot").distinct().groupBy("lang").count())
+    queue = drawn.select("lang", "lot", snippets).join(distinct_texts, "lang")
     queue = queue.select(turn.alias("turn"), "lang", "snippets").where(F.col("turn") <= training.max_documents)
     rows = queue.distinct().orderBy("turn", "lang").limit(training.max_documents).collect()
     return [(row.lang, snippet) for row in rows for snippet in row.snippets]
