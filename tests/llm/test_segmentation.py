@@ -1,5 +1,10 @@
 from __future__ import annotations
 
+import base64
+import random
+import struct
+from itertools import product
+
 import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -89,3 +94,31 @@ def test_decoding_copes_with_ids_that_no_encoder_would_give(spark, library):
     )
     texts = [row.text for row in decode(encoded, tokenizer_path(PIECE_MODEL)).orderBy("n").collect()]
     assert texts == [None, "", "hello", "hello�", "hello ⁇ "]
+
+
+def test_cutting_unspaced_text_where_no_piece_spans_changes_no_score(pieces, monkeypatch):
+    chance = random.Random(0)
+    texts = [base64.b64encode(chance.randbytes(600)).decode(), "".join(chance.choices("日本語の文章です、é😀the", k=500))]
+    cut = list(pieces.n_best(texts, 5))
+    assert max(map(len, pieces._words(texts)[0].dictionary.to_pylist())) < 60
+    monkeypatch.setattr("tillbook.llm.lattice._LONG_WORD_BYTES", 10**9)
+    for text, found, wanted in zip(texts, cut, pieces.n_best(texts, 5)):
+        assert [score for score, _ in found] == [score for score, _ in wanted]
+        assert {pieces.decode(ids) for _, ids in found} == {text} and len(set(found)) == 5
+
+
+def test_a_unigram_model_gives_the_n_best_of_the_library():
+    def message(number, content):
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    # A model that is made up for the test, written out in SentencePiece's protobuf format.
+    chance = random.Random(0)
+    words = ["".join(letters) for length in (1, 2, 3) for letters in product("abc", repeat=length)]
+    scores = {piece: -1 - 8 * chance.random() for piece in ["▁", *words, *(f"▁{word}" for word in words)]}
+    entries = [message(1, piece.encode()) + b"\x15" + struct.pack("<f", score) for piece, score in scores.items()]
+    content = b"".join(message(1, entry) for entry in [message(1, b"<unk>") + b"\x18\x02", *entries])
+    library = SentencePieceProcessor(model_proto=content)
+    texts = ["a" + "".join(chance.choices("abc ", k=40)) for _ in range(50)]
+    for text, found in zip(texts, PieceModel(content).n_best(texts, 4)):
+        wanted = [sum(library.get_score(ids)) for ids in library.nbest_encode(text, nbest_size=4)]
+        assert [score for score, _ in found] == pytest.approx(wanted, abs=1e-3)

@@ -5,27 +5,29 @@ and because that is exact, complete segmentations come out in order of score (Na
 
 No piece spans two words, so a document's lattice is its words' lattices end to end, and the forward pass runs once for
 each distinct word of a batch. A document's N best segmentations can differ from its best only in the N - 1 words whose
-second best loses least, so only those are searched.
+second best loses least, so only those are searched. A long stretch without spaces is cut into words of the same kind,
+between any two characters that stand together in no piece.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from tillbook.llm.parcels import pack, unpack
+from tillbook.llm.parcels import pack, spans, unpack
 from tillbook.llm.vocabularies import WORD_START, packed_ids, pieces_span_words
 
 # SentencePiece's own values: how much worse than the worst piece an unknown character scores, and how it is shown.
 _UNKNOWN_PENALTY, _UNKNOWN_TEXT = 10, " ⁇ "
 # Scores are rounded to multiples of this, so that their sums are exact and equal scores compare as equal.
 _SCORE_STEP = 2.0**-24
+_LONG_WORD_BYTES = 48
 
 
 class PieceModel:
@@ -47,6 +49,10 @@ class PieceModel:
         self._spellings = pa.array([spellings.get(number, b"") for number in range(len(names) + 1)])
         self._added_prefix = " " if library.normalize("a").startswith(WORD_START) else ""
         self._by_word = not pieces_span_words(library)
+        self._are_joined = np.zeros((256, 256), bool)
+        self._are_joined[:, 0x80:0xC0] = True
+        for before, after in {pair for number in plain for pair in pairwise(names[number].encode())}:
+            self._are_joined[before, after] = True
 
     def n_best(self, texts: list[str], n: int) -> Iterator[list[tuple[float, bytes]]]:
         """For each text, up to ``n`` (score, packed ids), best first."""
@@ -82,6 +88,10 @@ class PieceModel:
         is_border[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" ")) & self._by_word
         is_border[text_starts] = True
         borders = np.flatnonzero(is_border)
+        if len(long := np.flatnonzero(np.diff(borders) > _LONG_WORD_BYTES)):
+            inside = spans(borders[long] + 1, borders[long + 1])
+            is_border[inside] = ~self._are_joined[data[inside - 1], data[inside]]
+            borders = np.flatnonzero(is_border)
         return pack(data, borders).dictionary_encode(), np.searchsorted(borders, text_starts)
 
 

@@ -22,7 +22,8 @@ def encode_n_best(docs: DataFrame, model_path: str | Path, n: int = 3) -> DataFr
     Returns ``doc_id``, ``rank`` from 1, ``score`` (a natural log probability), ``ids`` as little-endian 32-bit
     integers, and ``round_trip``: whether they decode to the very text, which they do unless the model's normaliser
     changed it or the model lacks a character. A null text counts as empty and has one, empty, segmentation. Ties come
-    in a fixed order. Null ids and repeated rows are encoded like any other.
+    in a fixed order. Null ids and repeated rows are encoded like any other, other columns are ignored, and an empty
+    table gives an empty result. A very long text is encoded whole, in time proportional to its length.
 
     A unigram model's scores are used as they are. A BPE model has merge ranks instead, which become probabilities by
     Zipf's law; its best segmentation is a valid one, but not always that of greedy merging.
