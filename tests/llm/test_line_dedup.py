@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, WORD, components, documents, folder_with, prose
 from tests.support import assert_rows
+from tillbook.llm import line_dedup
 from tillbook.llm.line_dedup import drop_repeated_lines
 from tillbook.llm.minhash import LineSimilarity
 from tillbook.llm.queries import deduplicated_lines
@@ -97,8 +98,8 @@ def test_a_similarity_of_exactly_the_threshold_links():
     assert list(LineSimilarity().spanning_links(["abcdefghijk", "abcdefghijkl", "abcdefghij"])) == [(0, 1)]
 
 
-@pytest.mark.parametrize("block_chars", [500_000, 3000])
-def test_one_line_of_each_component_stays_whether_or_not_buckets_are_divided(spark, block_chars):
+@pytest.mark.parametrize(("bands", "block_chars"), [((24, 3), 500_000), ((24, 3), 3000), ((), 3000)])
+def test_one_line_of_each_component_stays_whether_or_not_buckets_are_divided(spark, bands, block_chars):
     chance = random.Random(2)
     common, footer, chain = prose(chance, 50), "all rights reserved", [prose(chance, 40)]
     for _ in range(25):
@@ -113,12 +114,29 @@ def test_one_line_of_each_component_stays_whether_or_not_buckets_are_divided(spa
     rows += [*ODD_ROWS, (70, footer), (71, "same\n" * 30_000), (72, prose(chance, 20_000))]
 
     docs = documents(spark, rows)
-    cleaned = drop_repeated_lines(docs, LineSimilarity(bands=24, rows=3), block_chars)
+    cleaned = drop_repeated_lines(docs, LineSimilarity(0.8, 8, *bands), block_chars)
     assert cleaned.dtypes == docs.dtypes
     wanted = [(doc_id, text, None if text is None else len(text), "places") for doc_id, text in plain_dedup(rows)]
     assert_rows(cleaned.select("doc_id", "text", "n_chars", "places"), wanted)
 
 
+def test_twice_the_templated_lines_make_about_twice_the_work(spark, monkeypatch):
+    def counting(tiles, *rest):
+        compared[-1] += tiles.count()
+        return verified_links(tiles, *rest)
+
+    compared, verified_links, chance = [], line_dedup._verified_links, random.Random(5)
+    monkeypatch.setattr(line_dedup, "_verified_links", counting)
+    # A shipping notice with order numbers that are made up for the test.
+    notice = "Your order {:012d} has left our warehouse and should reach you within three working days from now."
+    for count in (10_000, 20_000):
+        compared.append(0)
+        rows = [(n, notice.format(chance.randrange(10**12))) for n in range(count)]
+        cleaned = drop_repeated_lines(documents(spark, [*rows, (count, rows[0][1] + "!")]))
+        assert_rows(cleaned.where(f"doc_id IN (0, {count})").select("text"), [rows[0][1:], ("",)])
+    assert compared[1] < 2.3 * compared[0]
+
+
 def test_the_report_names_the_dropped_lines(spark, tmp_path):
     line = prose(random.Random(3), 40)
     rows = [(2, f"own\n{line}!\nshared\nown"), (1, f"shared\n{line}"), (3, None), (4, "")]

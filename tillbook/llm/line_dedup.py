@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from tillbook.llm.documents import columns_with_text, content_hash, precedence, same_document
 from tillbook.llm.minhash import LineSimilarity
 from tillbook.llm.parcels import cut_by_shard, hash_order, pack, run_borders, unpack
+from tillbook.llm.sieve import sieved
 from tillbook.llm.tasks import Batches, gathered, map_batches, shard_count, stored
+from tillbook.llm.tiles import tiles_by_rare_shingles, unsettled
 from tillbook.llm.union_find import LINK_SCHEMA, find_roots
 from tillbook.operators.keyed import join_salted, stacked
 
@@ -29,18 +31,18 @@ _LINES_PER_DISPATCH = 50_000
 _KEYS_PER_SHARD = 1_000_000
 # A line weighs its length, but at least this, so that a block is bounded in lines as well as in characters.
 _LEAST_WEIGHT = 250
-# The 64-bit words of the sieve for candidate lines, and so the most rows that are ever broadcast.
-_SIEVE_WORDS = 1 << 20
 
 
 def drop_repeated_lines(
-    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), block_chars: int = 500_000
+    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), block_chars: int = 64_000
 ) -> DataFrame:
     """All rows, without the lines that equal an earlier line or are linked to one by a chain of alike lines.
 
     Lines end at line feeds, and earlier means by ``doc_id`` (null last), then by place. Blank lines always stay, a null
     text stays null, and a document that loses every line has an empty text. Rows that agree in id and text are one
-    document and get the same result. ``block_chars`` bounds a task's share of a bucket and does not affect the result.
+    document and get the same result. All other columns are kept, whatever their names, and an empty table stays empty.
+    A very long line is compared whole. ``block_chars`` bounds a task's share of a bucket; in a larger bucket, lines are
+    also compared across blocks if they share one of their rarest shingles, which all alike lines do.
     """
     drops = _lines_to_drop(docs, similarity, block_chars)
     joined = docs.join(drops, same_document(docs, drops), "left")
@@ -48,7 +50,7 @@ def drop_repeated_lines(
 
 
 def deduplicated_texts(
-    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), block_chars: int = 500_000
+    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), block_chars: int = 64_000
 ) -> DataFrame:
     """:func:`drop_repeated_lines` as a report: ``doc_id``, the ``dropped_lines`` from 0, and the new ``text``."""
     drops = _lines_to_drop(docs, similarity, block_chars)
@@ -68,13 +70,13 @@ def _lines_to_drop(docs: DataFrame, similarity: LineSimilarity, block_chars: int
     occurrences = stored(lines.select("line", precedence("place").alias("position")))
 
     members = stored(_buckets(lines.select("line", "text"), occurrences.count(), similarity))
-    texts = stored(_sieved(lines.select("line", "text"), members).distinct())
+    texts = stored(sieved(lines.select("line", "text"), members, "line").distinct())
     roots = _components(members, texts, similarity, block_chars)
 
     # Most lines occur once and are like no other. They stay, so only the rest is ranked.
     root, size = F.coalesce(F.max("root"), "line").alias("root"), F.count("*").alias("size")
     kin = stored(stacked([occurrences.select("line"), roots]).groupBy("line").agg(root, size).where("size > 1"))
-    grouped = join_salted(_sieved(occurrences, kin), kin, ["line"], like=occurrences)
+    grouped = join_salted(sieved(occurrences, kin, "line"), kin, ["line"], like=occurrences)
     grouped = stored(grouped.select("root", "position"))
     firsts = grouped.groupBy("root").agg(F.min("position").alias("first"))
     later = join_salted(grouped, firsts, ["root"]).where("position > first").select("position.*")
@@ -141,61 +143,33 @@ def _shared_keys(parcels: pa.Table) -> pa.Table:
     return pa.table({"bucket": keys[shared], "line": lines[shared]})
 
 
-def _sieved(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All rows with a ``line`` that is wanted, and a few more: a bit sieve of fixed size spares the rest a shuffle."""
-    word = F.pmod(F.shiftright("line", 6), F.lit(_SIEVE_WORDS)).alias("word")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("line", F.lit(64)).cast("int"))
-    sieve = F.broadcast(wanted.groupBy(word).agg(F.bit_or(bit).alias("bits")))
-    return rows.select("*", word).join(sieve, "word").where(F.col("bits").bitwiseAND(bit) != 0).select(rows.columns)
-
-
 def _components(members: DataFrame, texts: DataFrame, similarity: LineSimilarity, block_chars: int) -> DataFrame:
     """The ``root`` of every ``line`` that is like another line of one of its buckets."""
-    weights = texts.select("line", F.greatest(F.length("text"), F.lit(_LEAST_WEIGHT)).alias("weight"))
-    members = stored(members.join(weights, "line"))
+    weight = F.greatest(F.length("text"), F.lit(_LEAST_WEIGHT)).alias("weight")
+    members = stored(members.join(texts.select("line", weight), "line"))
     # Close lines meet in most bands, so many buckets have the very same lines. One of them will do.
     blocks = F.ceil(F.sum("weight") / block_chars).alias("blocks")
     buckets = members.groupBy("bucket").agg(F.bit_xor("line").alias("line_set"), blocks)
     buckets = buckets.groupBy("line_set", "blocks").agg(F.min("bucket").alias("bucket")).drop("line_set")
     members = stored(join_salted(members, buckets, ["bucket"]))
-    lot = F.xxhash64("bucket", "line")
-    links = _verified_links(members.select("bucket", F.pmod(lot, "blocks").alias("tile"), "line"), texts, similarity)
-    roots = find_roots(links).toDF("line", "root")
-
-    divided = members.where("blocks > 1")
-    if divided.isEmpty():
-        return roots
-    links = _verified_links(_tiles_across_blocks(divided, roots, block_chars), texts, similarity)
-    return find_roots(links.union(roots)).toDF("line", "root")
-
-
-def _tiles_across_blocks(members: DataFrame, roots: DataFrame, block_chars: int) -> DataFrame:
-    """Tiles in which every two lines of a divided bucket meet, unless both are in its largest component already.
-
-    The lines outside that component fill the first blocks and the others the rest. A tile is two blocks, of which the
-    first holds outsiders. In a bucket of near copies there are few outsiders or none, and so few tiles.
-    """
-    members = stored(members.join(roots, "line", "left").withColumn("root", F.coalesce("root", "line")))
-    components = members.groupBy("bucket", "root").agg(F.sum("weight").alias("weight"))
-    buckets = components.groupBy("bucket").agg(
-        F.max(F.struct("weight", "root"))["root"].alias("core"),
-        F.ceil((F.sum("weight") - F.max("weight")) / block_chars).alias("outer_blocks"),
-        F.ceil(F.max("weight") / block_chars).alias("core_blocks"),
-    )
-    members = join_salted(members, buckets.where("outer_blocks > 0"), ["bucket"])
+    tile = F.xxhash64("bucket", F.pmod(F.xxhash64("bucket", "line"), "blocks")).alias("tile")
+    roots = find_roots(_verified_links(members.select(tile, "line"), texts, similarity))
 
-    in_core, lot, outer = F.col("root") == F.col("core"), F.xxhash64("bucket", "line"), F.col("outer_blocks")
-    block = F.when(in_core, outer + F.pmod(lot, "core_blocks")).otherwise(F.pmod(lot, outer))
-    partner_count = F.when(in_core, outer).otherwise(outer + F.col("core_blocks"))
-    partner = F.explode(F.sequence(F.lit(0), partner_count - 1))
-    meetings = members.select("bucket", "line", block.alias("block"), partner.alias("partner"))
-    tile = F.sort_array(F.array("block", "partner")).alias("tile")
-    return meetings.where("block != partner").select("bucket", tile, "line")
+    # Where the blocks of a bucket have not grown into one component, links between them may still be missing.
+    divided = members.where("blocks > 1").select("bucket", F.col("line").alias("node"))
+    if not divided.isEmpty():
+        weighed = texts.select(F.col("line").alias("node"), weight, "text")
+        crowd = stored(unsettled(divided, roots).join(weighed, "node"))
+        if not crowd.isEmpty():
+            tiles = tiles_by_rare_shingles(crowd, similarity.sets, similarity.threshold, block_chars)
+            links = _verified_links(tiles.withColumnRenamed("node", "line"), texts, similarity)
+            roots = find_roots(links.union(roots))
+    return roots.toDF("line", "root")
 
 
 def _verified_links(tiles: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     contents = F.collect_list(F.struct("line", "text")).alias("contents")
-    filled = tiles.join(texts, "line").groupBy("bucket", "tile").agg(contents).select("contents.line", "contents.text")
+    filled = tiles.join(texts, "line").groupBy("tile").agg(contents).select("contents.line", "contents.text")
     return map_batches(filled, partial(_verify, similarity=similarity), LINK_SCHEMA)
 
 

@@ -8,7 +8,7 @@ from functools import cache, reduce
 
 import numpy as np
 
-from tillbook.llm.parcels import hash_order, mixed
+from tillbook.llm.parcels import hash_order, mixed, sorted_sets
 
 # 2 ** 64 over the golden ratio: an odd multiplier that spreads its input over all bits.
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -43,6 +43,10 @@ class LineSimilarity:
         borders = np.concatenate([[0], ends - (width - 1) * np.arange(1, len(ends) + 1)])
         return hashes[within_line[: len(hashes)]], borders
 
+    def sets(self, lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`shingles` in order and without repeats within a line."""
+        return sorted_sets(*self.shingles(lines))
+
     def signatures(self, lines: list[str]) -> np.ndarray:
         """For each line, its MinHash values by one-permutation hashing with densification (Shrivastava, ICML 2017).
 

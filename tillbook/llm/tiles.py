@@ -55,6 +55,13 @@ def tiles_around_hubs(members: DataFrame, block_weight: int) -> DataFrame:
     return join_salted(members, sizes, ["hub"]).select("hub", "blocks", tile, with_hub).distinct()
 
 
+def unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Every ``node``, with its ``root``, of those buckets of (``bucket``, ``node``) that are not one component yet."""
+    members = stored(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    buckets = members.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("is_open")).where("is_open")
+    return join_salted(members, buckets, ["bucket"]).select("node", "root").distinct()
+
+
 def tiles_by_rare_shingles(texts: DataFrame, sets: ShingleSets, threshold: float, block_weight: int) -> DataFrame:
     """Tiles (``tile``, ``node``, ``root``) in which any two texts meet that are alike but have different roots.
 
