@@ -20,7 +20,8 @@ def plain_example(doc_id, text, infilling):
     units = re.findall("[A-Za-z]+|[^A-Za-z]", text)
     digest = hashlib.sha256(f"{infilling.seed}:{'' if doc_id is None else doc_id}".encode()).hexdigest()
     draws = [int(digest[at : at + 8], 16) for at in range(0, 32, 8)]
-    if not text or any(mark in text for mark in infilling.sentinels.values()) or draws[2] % 100 >= infilling.rate_percent:
+    holds_sentinel = any(mark in text for mark in infilling.sentinels.values())
+    if not text or holds_sentinel or draws[2] % 100 >= infilling.rate_percent:
         return doc_id, len(units), "plain", None, None, text, text
     first, second = sorted(draw % (len(units) + 1) for draw in draws[:2])
     prefix, middle, suffix = ("".join(part) for part in (units[:first], units[first:second], units[second:]))
@@ -35,7 +36,7 @@ def test_rank_and_select_agree_with_a_plain_list_in_every_kind_of_container():
     flags = np.concatenate([chance.random(2**16) < share for share in (0.01, 0, 0.4, 0.999, 1, 0, 0.5)])[:-777]
     flags[3 * 2**16 : 3 * 2**16 + 5] = False
     boundaries, members = BoundarySet(flags), np.flatnonzero(flags)
-    kinds = [ArrayContainer, ArrayContainer, BitmapContainer, RunContainer, RunContainer, ArrayContainer, BitmapContainer]
+    kinds = [*[ArrayContainer] * 2, BitmapContainer, *[RunContainer] * 2, ArrayContainer, BitmapContainer]
     assert list(map(type, boundaries.containers)) == kinds and len(boundaries) == len(members)
     assert (boundaries.select(np.arange(len(members))) == members).all()
     assert (boundaries.rank(np.arange(len(flags))) == np.searchsorted(members, np.arange(len(flags)))).all()

@@ -36,7 +36,7 @@ def plain_ranking(items, rows, k):
 
     def score(terms, counts):
         m = 10 + 90 * counts.total() * len(docs) // total
-        return sum(weights[term] * (10**9 * counts[term] // (1000 * counts[term] + 8 * m)) for term in terms & set(counts))
+        return sum(weights[term] * (10**9 * tf // (1000 * tf + 8 * m)) for term, tf in counts.items() if term in terms)
 
     for item_id, terms in asked.items():
         best = sorted((-score(terms, counts), doc_id is None, doc_id) for doc_id, counts in docs)[:k]

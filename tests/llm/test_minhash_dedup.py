@@ -70,8 +70,8 @@ def test_pairs_at_the_threshold_are_missed_no_more_often_than_chosen():
 
 @pytest.mark.parametrize(("common", "own", "survivors"), [(17, 1, 2000), (170, 15, 2000), (120, 40, 0)])
 def test_close_pairs_survive_and_distant_ones_are_pruned(common, own, survivors):
-    these = np.arange(0, 4000, 2)
-    assert len(SIMILARITY.survivors(SIMILARITY.signatures(*pairs_at(common, own, 2000)), these, these + 1)[0]) == survivors
+    these, signatures = np.arange(0, 4000, 2), SIMILARITY.signatures(*pairs_at(common, own, 2000))
+    assert len(SIMILARITY.survivors(signatures, these, these + 1)[0]) == survivors
 
 
 @pytest.mark.parametrize(("similarity", "block_shingles"), [(SIMILARITY, 12_000), (ShingleSimilarity(), 500_000)])

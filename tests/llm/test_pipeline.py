@@ -13,6 +13,7 @@ from tillbook.llm import queries, tasks
 DOCUMENT_QUERIES = [
     queries.quality_verdicts,
     queries.n_best_segmentations,
+    queries.packed_pieces,
     queries.secret_spans,
     queries.token_counts,
     queries.deduplicated_lines,
@@ -36,6 +37,7 @@ def rows():
         (102, clean[2][1].replace("\n", " "), "north"),
         (103, f"{prose(chance, 200)} password=correct-horse-battery", "north"),
         (104, clean[3][1], "north"),
+        (105, "\n".join(prose(chance, 300, "south") for _ in range(400)), "south"),
     ]
     return [*clean, *planted, *ODD_ROWS]
 
@@ -53,7 +55,7 @@ def test_each_stage_makes_its_own_decision_and_leaves_clean_documents_alone(outp
     raw, sound, unrepeated, distinct, redacted = (
         dict(frame.select("doc_id", "text").collect()) for frame in outputs[:-1]
     )
-    assert all(redacted[doc_id] == raw[doc_id] for doc_id in range(40))
+    assert all(redacted[doc_id] == raw[doc_id] for doc_id in [*range(40), 105])
     assert sound.keys() & {100, 101, 102, 103, 104, 9001, 9004} == {101, 102, 103, 104}
     assert (unrepeated[101], unrepeated[102], unrepeated.get(104)) == (raw[101].splitlines()[0], raw[102], None)
     assert unrepeated.keys() - distinct.keys() == {102}
@@ -78,3 +80,8 @@ def test_the_result_is_the_same_if_executors_lose_their_data_before_every_step(
 def test_an_empty_table_gives_an_empty_result(spark, tmp_path, query):
     result = query(spark, folder_with(tmp_path, []))
     assert result.columns[0] == "doc_id" and result.collect() == []
+
+
+def test_the_operators_leave_the_session_as_they_found_it(spark, outputs):
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+    assert not [name for name in spark.sparkContext.environment if name.startswith("MALLOC")]

@@ -58,7 +58,8 @@ def fit_interpolated_model(
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end. A null text counts as empty.
     Null ids and repeated rows count like any other. Documents are deleted by a hash of their text, so copies go
     together and cannot vouch for each other. Passes end when one gains less than ``tolerance`` in log10 per token. A
-    bucket without held-out n-grams keeps the weight one half.
+    bucket without held-out n-grams keeps the weight one half. Other columns are ignored, and an empty table gives no
+    scores. A very long text is scored whole, in a block that is as large as it needs.
     """
     held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     deleted = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(delete_one_in)) == 0

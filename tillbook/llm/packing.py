@@ -28,7 +28,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str | Path, capacity: int = 20
     """Each document's ids and then ``end_id``, cut every ``capacity`` tokens.
 
     Returns ``doc_id``, ``piece`` from 0, ``start``, ``length`` and ``ids`` as little-endian 32-bit integers. A null or
-    empty text is the end id alone. Null ids and repeated rows are documents like any other.
+    empty text is the end id alone. Null ids and repeated rows are documents like any other, other columns are ignored,
+    and an empty table gives an empty result. A very long text is encoded whole, in time proportional to its length.
     """
     tokenizer, end, piece_bytes = TokenizerFile.read(tokenizer_path), packed_ids([end_id]), capacity * ID_BYTES
 

@@ -26,7 +26,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | Path, cache: str, waves:
 
     ``cache`` is a folder that all executors share; it need not exist yet. Texts are known there by the SHA-256 of what
     the tokenizer's normaliser makes of them. Each one that is missing is encoded once, however many copies it has, and
-    appended. A null text counts as empty. Null ids and repeated rows are counted like any other.
+    appended. A null text counts as empty. Null ids and repeated rows are counted like any other, other columns are
+    ignored, and an empty table gives an empty result. A very long text is encoded whole, in linear time.
 
     The misses are dealt with in ``waves``, so that only that share of the texts is in a shuffle at once and a stopped
     run keeps the waves that it finished.
