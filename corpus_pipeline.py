@@ -2,6 +2,8 @@
 
 Each stage takes what the one before it kept, and all but the last return the columns of the documents. Every result is
 written as Parquet to the session's shared folder and read back, so a lost executor repeats part of one stage at most.
+Every stage reads a text whole however long it is, pays no heed to further columns whatever their names, and turns an
+empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -17,27 +19,43 @@ from tillbook.llm.tasks import stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repeat themselves, or lie outside their language's perplexity band."""
+    """Drop documents that are too short, repeat themselves, or lie outside their language's perplexity bands.
+
+    Null and empty texts go. A perplexity exactly on a bound stays, and repeated rows share one verdict.
+    """
     return drop_low_quality(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep only the first of all equal or nearly equal lines, and drop the documents of which nothing is left."""
+    """Keep only the first of all equal or nearly equal lines, and drop the documents of which nothing is left.
+
+    First means by id, null last. A null text stays and an empty one goes. Repeated rows count as one document.
+    """
     return drop_repeated_lines(docs).where("text IS DISTINCT FROM ''")
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates.
+
+    That is the one with the smallest id, null last, and a repeated row stays once. Null and blank texts are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def secret_scans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace keys, passwords and other random tokens by a marker."""
+    """Replace keys, passwords and other random tokens by a marker.
+
+    Every row stays, repeated or not, and null and empty texts stay as they are. Spans that overlap get one marker.
+    """
     return redact_secrets(docs)
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and place their pieces in sequences of 2,048 tokens."""
+    """Tokenise the documents and place their pieces in sequences of 2,048 tokens.
+
+    A null or empty text is the end token alone, and each copy of a repeated row is placed. Pieces of equal length are
+    placed in an order that depends only on their contents.
+    """
     return packing_manifest(docs)
 
 
