@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tillbook.llm.bayes_minhash import ShingleSimilarity
-from tillbook.llm.documents import content_hash, precedence, same_document
+from tillbook.llm.documents import content_hash, precedence
 from tillbook.llm.parcels import pack, unpack
+from tillbook.llm.sieve import sieved
 from tillbook.llm.tasks import Batches, map_batches, map_texts, stored
-from tillbook.llm.tiles import circles, tiles_around_hubs, tiles_by_rare_shingles
+from tillbook.llm.tiles import circles, tiles_around_hubs, tiles_by_rare_shingles, unsettled
 from tillbook.llm.union_find import LINK_SCHEMA, find_roots
-from tillbook.operators.keyed import join_salted, stacked
+from tillbook.operators.keyed import join_on_groups, join_salted, stacked
 
 # A set weighs its size, but at least this, so that a block is bounded in documents as well as in shingles.
 _LEAST_WEIGHT = 2000
@@ -74,9 +75,7 @@ def _roots(docs: DataFrame, sets: DataFrame, similarity: ShingleSimilarity, bloc
         return roots
 
     # Where the blocks of a circle have not grown into one component, links between them may still be missing.
-    divided = stored(divided.distinct().join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    unsettled = divided.groupBy("hub").agg((F.min("root") < F.max("root")).alias("is_open")).where("is_open")
-    crowd = stored(join_salted(divided, unsettled, ["hub"]).select("node", "root").distinct().join(texts, "node"))
+    crowd = stored(unsettled(divided.distinct().toDF("bucket", "node"), roots).join(texts, "node"))
     if crowd.isEmpty():
         return roots
     tiles = stored(tiles_by_rare_shingles(crowd, similarity.sets, similarity.threshold, block_shingles))
@@ -85,8 +84,9 @@ def _roots(docs: DataFrame, sets: DataFrame, similarity: ShingleSimilarity, bloc
 
 def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     wanted = stored(nodes.select("node", "weight", "doc_id", "content_hash"))
-    found = docs.join(wanted, same_document(docs, wanted)).select(wanted["node"], wanted["weight"], docs["text"])
-    return stored(found.distinct())
+    likely = sieved(docs.select("doc_id", content_hash(docs), "text"), wanted, "content_hash")
+    found = join_on_groups(likely, wanted, ["doc_id", "content_hash"])
+    return stored(found.select("node", "weight", "text").distinct())
 
 
 def _screened(tiles: DataFrame, sets: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
