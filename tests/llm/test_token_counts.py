@@ -39,8 +39,8 @@ def test_ids_are_the_librarys_for_any_text_and_equal_forms_have_equal_ids(name):
 
 
 def test_the_word_cache_stays_bounded_and_keeps_its_first_words():
-    cache = WordCache(len, capacity=8)
-    assert [cache["x" * length] for length in range(100)] == list(range(100))
+    cache = WordCache(str.upper, most_bytes=1000)
+    assert all(cache["x" * length] == "X" * length for length in range(100))
     assert len(cache) <= 8 and "x" in cache
 
 

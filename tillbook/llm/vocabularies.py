@@ -22,6 +22,8 @@ WORD_START = "▁"
 
 _WORDS_WITH_SPACES = re.compile(r" +[^ ]*|[^ ]+")
 _LONGEST_CACHED_WORD = 64
+# A slot of a dictionary and the headers of two objects.
+_BYTES_PER_ENTRY = 120
 # Appended to a SentencePiece model, these protobuf fields turn off its character map, added prefix and space removal.
 _NO_NORMALISATION = bytes.fromhex("1a06 1200 1800 2000")
 _SPACING_PROBE = " New York's  2 024 ,. .\tof the\nend \r\n\x0b\x0ce \u0301 日 本 "
@@ -30,18 +32,23 @@ _PLAIN_LETTERS, _STOPS = "".join(filter(str.isalpha, map(chr, range(0x530)))), "
 
 
 class WordCache(dict):
-    """A function's results for short words. When it is full the newest go, since frequent words turn up early."""
+    """A function's results for short words, in about ``most_bytes`` of memory.
 
-    def __init__(self, compute: Callable, capacity: int = 690_000) -> None:
-        self._compute, self._capacity = compute, capacity
+    When it is full the newest go, since frequent words turn up early.
+    """
+
+    def __init__(self, compute: Callable, most_bytes: int = 32 << 20) -> None:
+        self._compute, self._most_bytes, self._bytes = compute, most_bytes, 0
 
     def __missing__(self, word):
         result = self._compute(word)
         if len(word) <= _LONGEST_CACHED_WORD:
-            if len(self) >= self._capacity:
-                for _ in range(self._capacity // 4 + 1):
-                    self.popitem()
+            if self._bytes >= self._most_bytes:
+                while self._bytes > self._most_bytes * 3 // 4:
+                    newest, its_result = self.popitem()
+                    self._bytes -= _BYTES_PER_ENTRY + len(newest) + len(its_result)
             self[word] = result
+            self._bytes += _BYTES_PER_ENTRY + len(word) + len(result)
         return result
 
 
