@@ -159,7 +159,7 @@ def test_verdicts_agree_with_plain_code(spark):
     words, *_, repeated = np.array(list(map(plain_counts, texts))).T
     sound, stretch = (words >= 10) & (100 * repeated <= 20 * words), np.sqrt(np.maximum(200 / (words + 1), 1))
     wanted = sound & in_band(texts, 4, np.array([len(text.encode()) for text in texts]), 4, (1, 1))
-    wanted &= in_band(plain_word_classes(texts), 3, words, 3, (1.5 * stretch, stretch))
+    wanted &= in_band(plain_word_classes(texts), 3, words, 3, (1.2 * stretch, stretch))
     assert (sound & ~wanted).any()
     assert [row.kept for row in assess_quality(docs).orderBy("doc_id").collect()] == wanted.tolist()
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from tillbook.llm.parcels import hash_order, mixed, run_borders
+from tillbook.llm.parcels import hash_order, mixed, pack, run_borders, unpack
 from tillbook.llm.tasks import Batches, added_up, map_batches, stored
 from tillbook.operators.keyed import stacked
 
@@ -33,6 +33,7 @@ BEGIN, END = b"\xfe", b"\xff"
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _BYTES_AT_ONCE = 1 << 20
+_ENTRIES_PER_ROW = 1 << 15
 _ROW_BITS = np.uint64(24)
 # With this seed a language has the same hash here as from Spark's xxhash64.
 _SPARK_SEED = 42
@@ -40,7 +41,7 @@ _SPARK_SEED = 42
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """``parts`` has a row (``part``, ``hashes``, ``weights``) for each of ``part_count`` parts.
+    """``parts`` holds the ``hashes`` and ``weights`` of each of ``part_count`` parts, in stretches by ``start``.
 
     ``layout`` tells for the hash of each ``lang`` its ``first_part`` and its ``spread`` over that and the next ones.
     """
@@ -58,11 +59,12 @@ class KneserNeyModel:
         """
         names, shares = texts.drop("text").columns, []
         for part in range(self.part_count):
-            arrays = self.parts.where(F.col("part") == part).select("hashes", "weights").first() or (b"", b"")
+            arrays = self.parts.where(F.col("part") == part).toArrow().sort_by("start")
+            arrays = unpack(arrays["hashes"], np.uint64), unpack(arrays["weights"], np.float32)
             own = self.layout.select("lang", (part - F.col("first_part")).alias("turn"), "spread")
             own = own.where("turn >= 0 AND turn < spread")
             turns = {row.lang: (row.turn, row.spread) for row in own.collect()}
-            shared = texts.sparkSession.sparkContext.broadcast((*map(bytes, arrays), turns))
+            shared = texts.sparkSession.sparkContext.broadcast((*arrays, turns))
             is_own = F.xxhash64(texts["lang"]) == own["lang"]
             # The first part gives every text the score of even odds, and each adds what it knows better.
             asked = texts.join(F.broadcast(own), is_own, "left_semi") if part else texts
@@ -94,7 +96,7 @@ def fit_kneser_ney(texts: DataFrame, order: int = 4, entries_per_part: int = 2_0
     own_part = first + context.bitwiseAND(255) % F.col("spread")
     parts = F.when(F.col("order") > 1, F.array(own_part)).otherwise(F.sequence(first, last))
     dealt = entries.join(layout, "lang").select(*entries.columns, F.explode(parts).alias("part")).groupBy("part")
-    arrays = stored(dealt.applyInArrow(_arrays, "part long, hashes binary, weights binary"))
+    arrays = stored(dealt.applyInArrow(_arrays, "part long, start long, hashes binary, weights binary"))
     return KneserNeyModel(arrays, layout, (layout.agg(F.max(last)).first()[0] or 0) + 1, order)
 
 
@@ -135,7 +137,9 @@ def _arrays(entries: pa.Table) -> pa.Table:
     hashes = _hashes(*columns)
     by_hash = np.argsort(hashes)
     hashes, weights = hashes[by_hash], entries["weight"].to_numpy().astype(np.float32)[by_hash]
-    return pa.table({"part": entries["part"][:1], "hashes": [hashes.tobytes()], "weights": [weights.tobytes()]})
+    borders = np.append(np.arange(0, len(hashes), _ENTRIES_PER_ROW), len(hashes))
+    stretches = {"start": borders[:-1], "hashes": pack(hashes, borders), "weights": pack(weights, borders)}
+    return pa.table({"part": entries["part"].take(borders[:-1])} | stretches)
 
 
 def _hashes(lang, order, is_context, grams: np.ndarray) -> np.ndarray:
@@ -148,7 +152,7 @@ def _count(batches: Batches, order: int) -> Batches:
 
 
 def _score(batches: Batches, arrays: Broadcast, order: int, is_first_part: bool) -> Batches:
-    hashes, weights = np.frombuffer(arrays.value[0], np.uint64), np.frombuffer(arrays.value[1], np.float32)
+    hashes, weights, turns = arrays.value
 
     def weights_of(wanted: np.ndarray, absent: float) -> np.ndarray:
         if not len(hashes):
@@ -169,7 +173,7 @@ def _score(batches: Batches, arrays: Broadcast, order: int, is_first_part: bool)
     for batch in batches:
         shares = np.zeros(len(batch))
         for lang, grams, repeats, rows in _grams(batch, order):
-            turn, spread = arrays.value[2].get(lang, (-1, 1))
+            turn, spread = turns.get(lang, (-1, 1))
             own = (grams.view(np.int64) >> 8) % 256 % spread == turn
             logs = np.full(len(grams), -is_first_part * math.log10(256))
             logs[own] += np.log10(256 * probabilities(lang, grams[own], order))

@@ -56,7 +56,7 @@ class QualityRules:
     least_ratio: float = 2.0
     word_order: int = 3
     word_deviations: float = 3.0
-    easy_stretch: float = 1.5
+    easy_stretch: float = 1.2
     steady_words: int = 200
 
 

@@ -21,8 +21,8 @@ from tillbook.llm.tasks import Batches, added_up, map_batches, stored, texts_of
 from tillbook.llm.words import WHITE_SPACE, span_hashes
 from tillbook.operators.keyed import join_salted
 
-# The codes from VOCABULARY on stand for the other tokens. The last two byte values mark a text's begin and end.
-VOCABULARY = 250
+# So many tokens are classes of their own. The codes that follow stand for all others.
+VOCABULARY = 80
 _LETTERS, _CAPITALISED, _DIGITS, _MARKS, _SPACE = range(VOCABULARY, VOCABULARY + 5)
 # A language's vocabulary takes 2 KB.
 _MOST_BROADCAST_LANGUAGES = 10_000
