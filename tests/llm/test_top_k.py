@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of, sample_folder
 from tillbook.llm.queries import NEAREST_EMBEDDINGS_SQL, nearest_embeddings
-from tillbook.llm.top_k import top_k_inner_products
+from tillbook.llm.top_k import quantised, top_k_inner_products
 
 LARGEST = 2**63 - 1
 
@@ -80,3 +80,10 @@ def test_the_query_agrees_with_its_statement_on_sample_and_broken_vectors(spark,
 def test_no_queries_or_no_candidates_give_no_rows(spark):
     some, none = vectors(spark, [(1, [1])]), vectors(spark, [])
     assert [top_k_inner_products(*sides).count() for sides in ((some, none), (none, some), (some, some))] == [0, 0, 0]
+
+
+def test_quantising_rounds_down_and_refuses_broken_vectors(spark):
+    components = [0.0, -0.0001, 0.9999, 1.0, -1.0, 2**-10, -3.75, 1e6]
+    rows = vectors(spark, [(1, components), (2, [1.0, math.inf]), (3, [None]), (4, None)], "double")
+    found = rows.orderBy("vec_id").select(quantised(F.col("embedding"), 1024)).collect()
+    assert [vector for (vector,) in found] == [[math.floor(1024 * x) for x in components], None, None, None]

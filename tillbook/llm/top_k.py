@@ -1,22 +1,26 @@
 """Exact top-k search by inner product.
 
-Queries are dealt into blocks and candidates into shards, both of bounded size, and one task multiplies a block by a
-shard, tile by tile. Only each query's best k leave a tile, and the lists of the shards are merged in a tree, so neither
-side is broadcast and no step sees more than a fixed number of lists per query.
+The candidates stay where they are, and the queries go over them in blocks of bounded size. A task multiplies a block by
+its shards of candidates, tile by tile, and only each query's best k leave a tile. The tasks' lists are merged in a tree
+and stored before the next block starts, so no step sees more than a fixed number of lists per query, and no vector of a
+candidate is ever shuffled.
 """
 
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tillbook.llm.tasks import ship_package
+from tillbook.llm.tasks import Batches, gathered, in_blocks, map_batches, stored
+from tillbook.operators.keyed import stacked
 
 _TILE_QUERIES, _TILE_CANDIDATES = 256, 4096
 _LARGEST_LONG = 2**63 - 1
@@ -49,33 +53,23 @@ def top_k_inner_products(
     Both inputs have ``vec_id`` and ``embedding``. Ties go to the smaller id. If both hold integers the score is an
     exact long, held at the ends of that type's range; otherwise it is a double. Rows without an id or whose vector is
     not :func:`all_finite` take no part. A shorter vector counts as padded with zeros. A repeated query id is asked
-    once, with its lowest vector; a repeated candidate takes a rank each time.
+    once, with its lowest vector; a repeated candidate takes a rank each time. Other columns are ignored, and if either
+    side is empty so is the result. A block or shard holds about ``values_per_task`` components, or one longer vector.
     """
     element_types = (side.schema["embedding"].dataType.elementType for side in (queries, candidates))
     number_type = "long" if all(isinstance(element, IntegralType) for element in element_types) else "double"
     queries = _usable(queries, number_type).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     candidates = _usable(candidates, number_type)
 
-    spark = candidates.sparkSession
-    (query_count, query_width), (candidate_count, candidate_width) = (
-        side.agg(F.count("*"), F.max(F.size("embedding"))).first() for side in (queries, candidates)
-    )
-    width = max(min(query_width or 0, candidate_width or 0), 1)
-    blocks = max(math.ceil(query_count * (width + 2 * k) / values_per_task), 1)
-    busy_cores = math.ceil(spark.sparkContext.defaultParallelism / blocks)
-    shards = max(math.ceil(candidate_count * width / values_per_task), busy_cores)
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(block, shard.sort_by("vec_id"), width, k, skip_own_id)
-
-    ship_package(spark)
-    asking = _dealt(queries, "block", blocks, "shard", shards)
-    schema = f"query_id long, shard long, best array<struct<loss {number_type}, vec_id long>>"
-    lists = asking.cogroup(_dealt(candidates, "shard", shards, "block", blocks)).applyInArrow(search, schema)
-    while shards > 1:
-        merged = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k)
-        lists = lists.groupBy("query_id", F.floor(F.col("shard") / fan_in).alias("shard")).agg(merged.alias("best"))
-        shards = math.ceil(shards / fan_in)
+    (width,) = queries.agg(F.greatest(F.max(F.size("embedding")), F.lit(1))).first()
+    schema, waves = f"query_id long, best array<struct<loss {number_type}, vec_id long>>", []
+    for block in in_blocks(queries, "vec_id", F.lit(8 * (width + 2 * k)), 8 * values_per_task):
+        asked = queries.sparkSession.sparkContext.broadcast(block)
+        step = partial(_search, asked=asked, width=width, k=k, skip_own_id=skip_own_id, shard_values=values_per_task)
+        lists = map_batches(candidates, step, schema).withColumn("shard", F.spark_partition_id())
+        waves.append(stored(_merged(lists, candidates.rdd.getNumPartitions(), k, fan_in)))
+        asked.destroy()
+    lists = stacked(waves)
     hits = lists.select("query_id", F.posexplode("best").alias("place", "hit"))
     return hits.selectExpr("query_id", "place + 1 AS rank", "hit.vec_id", "-hit.loss AS score")
 
@@ -85,11 +79,17 @@ def _usable(rows: DataFrame, number_type: str) -> DataFrame:
     return vectors.where(F.col("vec_id").isNotNull() & all_finite(F.col("embedding")))
 
 
-def _dealt(rows: DataFrame, own_axis: str, own_count: int, other_axis: str, other_count: int):
-    """Group rows by task: each has one place on its own axis of the grid, and is sent all along the other."""
-    placed = rows.withColumn(own_axis, F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(own_count)))
-    along = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_count - 1).cast("long")))
-    return placed.withColumn(other_axis, along).groupBy("block", "shard")
+def _merged(lists: DataFrame, shards: int, k: int, fan_in: int) -> DataFrame:
+    merged = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best")
+    lists = lists.groupBy("query_id", F.floor(F.col("shard") / fan_in).alias("shard")).agg(merged)
+    return lists if shards <= fan_in else _merged(lists, math.ceil(shards / fan_in), k, fan_in)
+
+
+def _search(batches: Batches, asked: Broadcast, width: int, k: int, skip_own_id: bool, shard_values: int) -> Batches:
+    rows = max(shard_values // width, 1)
+    pieces = (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
+    for shard in map(pa.Table.from_batches, gathered(pieces, len, rows)):
+        yield from _search_shard(asked.value, shard.sort_by("vec_id"), width, k, skip_own_id).to_batches()
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, width: int, k: int, skip_own_id: bool) -> pa.Table:
@@ -120,7 +120,7 @@ def _search_shard(block: pa.Table, shard: pa.Table, width: int, k: int, skip_own
     real = best_scores != excluded
     hits = pa.StructArray.from_arrays([-best_scores[real], best_ids[real]], ["loss", "vec_id"])
     best = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(real.sum(axis=1))]), hits)
-    return pa.table({"query_id": query_ids, "shard": block["shard"], "best": best})
+    return pa.table({"query_id": query_ids, "best": best})
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
