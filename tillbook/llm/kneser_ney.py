@@ -115,10 +115,10 @@ def _weights(counts: DataFrame) -> DataFrame:
     seen = counts.groupBy("lang", "order").agg(counts_of_counts.alias("seen"))
     discounts = seen.select("lang", "order", _discounts(F.col("seen")).alias("discounts"))
     discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
-    grams = counts.join(discounts, ["lang", "order"]).withColumn("discount", discount)
 
     siblings = Window.partitionBy("lang", "order", "context")
-    grams = grams.withColumn("context", F.shiftright("gram", 8)).withColumn("total", F.sum("count").over(siblings))
+    grams = counts.withColumn("context", F.shiftright("gram", 8)).withColumn("total", F.sum("count").over(siblings))
+    grams = grams.join(stored(discounts), ["lang", "order"]).withColumn("discount", discount)
     shares = grams.selectExpr("lang", "order", "false AS is_context", "gram", "(count - discount) / total AS weight")
     leftovers = grams.groupBy("lang", "order", "context").agg((F.sum("discount") / F.sum("count")).alias("weight"))
     return shares.union(leftovers.select("lang", "order", F.lit(True), "context", "weight"))
