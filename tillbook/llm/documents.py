@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.sieve import split_by_sieve
+
 
 def content_hash(docs: DataFrame, *more_columns: str) -> Column:
     return F.xxhash64(docs["text"], *(docs[name] for name in more_columns)).alias("content_hash")
@@ -20,6 +22,18 @@ def same_document(docs: DataFrame, decisions: DataFrame, *more_columns: str) ->
     return docs["doc_id"].eqNullSafe(decisions["doc_id"]) & same_content
 
 
+def joined_to(docs: DataFrame, decisions: DataFrame, how: str, *more_columns: str) -> DataFrame:
+    """Join documents to their ``decisions``, known by that name. A hash join spares the texts a sort."""
+    same_content = content_hash(docs, *more_columns) == F.col("decisions.content_hash")
+    same_id = docs["doc_id"].eqNullSafe(F.col("decisions.doc_id"))
+    return docs.join(decisions.hint("shuffle_hash").alias("decisions"), same_id & same_content, how)
+
+
+def affected(docs: DataFrame, decisions: DataFrame, *more_columns: str) -> tuple[DataFrame, DataFrame]:
+    """The documents that some decisions may be about, and the others, whose texts then need no shuffle."""
+    return split_by_sieve(docs, content_hash(docs, *more_columns), decisions.select("content_hash"))
+
+
 def precedence(*more_columns: str) -> Column:
     """The order in which copies have the right to stay: by ``doc_id``, those without one last."""
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "content_hash", *more_columns)

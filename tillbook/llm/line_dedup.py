@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.documents import columns_with_text, content_hash, precedence, same_document
+from tillbook.llm.documents import affected, columns_with_text, content_hash, joined_to, precedence, same_document
 from tillbook.llm.minhash import LineSimilarity
 from tillbook.llm.parcels import cut_by_shard, hash_order, pack, run_borders, unpack
 from tillbook.llm.sieve import sieved
@@ -45,8 +45,9 @@ def drop_repeated_lines(
     also compared across blocks if they share one of their rarest shingles, which all alike lines do.
     """
     drops = _lines_to_drop(docs, similarity, block_chars)
-    joined = docs.join(drops, same_document(docs, drops), "left")
-    return joined.select(columns_with_text(docs, _without_lines(docs["text"], drops["places"])))
+    suspects, others = affected(docs, drops)
+    cleaned = _without_lines(suspects["text"], F.col("decisions.places"))
+    return others.union(joined_to(suspects, drops, "left").select(columns_with_text(suspects, cleaned)))
 
 
 def deduplicated_texts(

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import or_zero
-from tillbook.llm.documents import content_hash, same_document
+from tillbook.llm.documents import affected, content_hash, joined_to
 from tillbook.llm.kneser_ney import fit_kneser_ney
 from tillbook.llm.tasks import map_texts, stored
 from tillbook.llm.word_classes import as_word_classes
@@ -80,7 +80,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that :func:`assess_quality` keeps."""
     rejected = stored(_verdicts(docs, rules).where(~F.col("kept")).select("doc_id", "content_hash"))
-    return docs.join(rejected, same_document(docs, rejected, "lang"), "left_anti")
+    suspects, others = affected(docs, rejected, "lang")
+    return others.union(joined_to(suspects, rejected, "left_anti", "lang"))
 
 
 def perplexity_bands(scored: DataFrame, rules: QualityRules) -> DataFrame:

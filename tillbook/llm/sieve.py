@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The 64-bit words of a sieve, and so the most rows that are ever broadcast.
@@ -10,8 +10,20 @@ _WORDS = 1 << 20
 
 
 def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """All rows whose ``key``, a 64-bit hash, is among those ``wanted``, and a few more: a bit sieve of fixed size."""
-    word = F.pmod(F.shiftright(key, 6), F.lit(_WORDS)).alias("word")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key, F.lit(64)).cast("int"))
-    sieve = F.broadcast(wanted.groupBy(word).agg(F.bit_or(bit).alias("bits")))
-    return rows.select("*", word).join(sieve, "word").where(F.col("bits").bitwiseAND(bit) != 0).select(rows.columns)
+    """All rows whose ``key``, a 64-bit hash, is among those ``wanted``, and a few more."""
+    return split_by_sieve(rows, rows[key], wanted.select(key))[0]
+
+
+def split_by_sieve(rows: DataFrame, key: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose hash ``key`` may be in the one column of ``wanted``, and those whose key surely is not."""
+
+    def word(hashed: Column) -> Column:
+        return F.pmod(F.shiftright(hashed, 6), F.lit(_WORDS))
+
+    def bit(hashed: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
+
+    words = wanted.toDF("key").groupBy(word(F.col("key"))).agg(F.bit_or(bit(F.col("key"))))
+    sieve = F.broadcast(words.toDF("word", "bits")).alias("sieve")
+    passes = (word(key) == F.col("sieve.word")) & (F.col("sieve.bits").bitwiseAND(bit(key)) != 0)
+    return rows.join(sieve, passes, "left_semi"), rows.join(sieve, passes, "left_anti")
