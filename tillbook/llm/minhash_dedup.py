@@ -61,10 +61,10 @@ def minhash_components(
 
 def _roots(docs: DataFrame, sets: DataFrame, similarity: ShingleSimilarity, block_shingles: int) -> DataFrame:
     """The ``root`` of every ``node`` that is like another."""
-    nodes = sets.withColumns({"root": F.col("node"), "weight": F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))})
+    nodes = sets.withColumn("weight", F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
     bands = [F.substring("signature", 1 + band * similarity.rows, similarity.rows) for band in range(similarity.bands)]
     buckets = F.explode(F.array(*(F.xxhash64(F.lit(number), band) for number, band in enumerate(bands))))
-    members = circles(nodes.select(buckets.alias("bucket"), "node", "root", "weight"))
+    members = circles(nodes.select(buckets.alias("bucket"), "node", "weight"))
     tiles = stored(tiles_around_hubs(members, block_shingles))
     survivors = _screened(tiles.withColumn("root", F.col("node")), sets, similarity)
 

@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.parcels import mixed
@@ -33,18 +33,17 @@ _ROUNDING_SLACK = 1e-9
 
 
 def circles(members: DataFrame) -> DataFrame:
-    """Merge buckets into fewer: from (``bucket``, ``node``, ``root``, ``weight``) to the same with ``hub`` for bucket.
+    """Merge buckets into fewer: from (``bucket``, ``node``, ``weight``) to (``hub``, ``node``, ``weight``).
 
-    Buckets whose nodes all have one root are dropped. Each of the others goes to its hub, the node in it that has the
-    most company in all buckets together. Near copies meet in most of their buckets, and those all get the same hub.
+    Buckets of one node are dropped. Each of the others goes to its hub, the node in it that has the most company in all
+    buckets together. Near copies meet in most of their buckets, and those all get the same hub.
     """
-    figures = [F.count("*").alias("company"), (F.min("root") < F.max("root")).alias("is_open")]
-    sizes = stored(members.groupBy("bucket").agg(*figures).where("is_open").drop("is_open"))
+    sizes = stored(members.groupBy("bucket").agg(F.count("*").alias("company")).where("company > 1"))
     members = stored(join_salted(members, sizes, ["bucket"]))
     nodes = members.groupBy("node").agg(F.sum("company").alias("company"), F.collect_list("bucket").alias("buckets"))
     ranked = nodes.select(F.explode("buckets").alias("bucket"), F.struct("company", "node").alias("standing"))
     hubs = ranked.groupBy("bucket").agg(F.max("standing")["node"].alias("hub"))
-    return stored(join_salted(members, hubs, ["bucket"]).select("hub", "node", "root", "weight").distinct())
+    return stored(join_salted(members, hubs, ["bucket"]).select("hub", "node", "weight").distinct())
 
 
 def tiles_around_hubs(members: DataFrame, block_weight: int) -> DataFrame:
@@ -77,15 +76,19 @@ def tiles_by_rare_shingles(texts: DataFrame, sets: ShingleSets, threshold: float
     prefixes = stored(map_batches(texts, step, "bucket long, node long, root long, weight long, size long, rest long"))
     rarities.destroy()
 
-    # Two texts share no more than the ``rest`` of either from their first common shingle on.
-    def leaves_room_for(other_size: str) -> Column:
-        return F.col("rest") * (1 + threshold) >= threshold * (F.col("size") + F.col(other_size))
-
-    smallest = F.min(F.when(leaves_room_for("size"), F.col("size"))).alias("smallest")
-    buckets = prefixes.groupBy("bucket").agg(smallest, (F.min("root") < F.max("root")).alias("is_open"))
-    members = join_salted(prefixes, buckets.where("is_open AND smallest IS NOT NULL"), ["bucket"])
-    members = members.where((F.col("size") >= F.col("smallest")) & leaves_room_for("smallest"))
-    return _tiles_across_blocks(circles(stored(members.select("bucket", "node", "root", "weight"))), block_weight)
+    # Two texts share no more than the ``rest`` of either from their first common shingle on. That limits the size of
+    # the smaller one, which in turn must leave room for a partner as large as itself.
+    limit = F.least(F.col("size"), F.col("rest") * (1 + threshold) / threshold - F.col("size"))
+    smallest = F.min(F.when(limit == F.col("size"), F.col("size"))).alias("smallest")
+    of_component = [smallest, F.max(limit).alias("limit"), F.min("node").alias("hub")]
+    components = stored(prefixes.groupBy("bucket", "root").agg(*of_component))
+    figures = [F.min("smallest").alias("smallest"), F.count("*").alias("count")]
+    shared = components.groupBy("bucket").agg(*figures).where("count > 1 AND smallest IS NOT NULL").drop("count")
+    in_reach = join_salted(components.drop("smallest"), shared, ["bucket"]).where("limit >= smallest")
+    # The buckets of a shared passage hold nearly the same texts, so most have the same lowest node and merge under it.
+    buckets = stored(in_reach.groupBy("bucket").agg(*figures, F.min("hub").alias("hub")).where("count > 1"))
+    members = join_salted(prefixes, buckets, ["bucket"]).where(limit >= F.col("smallest"))
+    return _tiles_across_blocks(stored(members.select("hub", "node", "root", "weight").distinct()), block_weight)
 
 
 def _tiles_across_blocks(members: DataFrame, block_weight: int) -> DataFrame:
