@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.parcels import mixed
+from tillbook.llm.parcels import mixed, pack, pack_counts, run_borders, unpack, unpack_counts
 from tillbook.llm.tasks import Batches, map_batches, sliced, stored, texts_of
 from tillbook.operators.keyed import join_salted
 
@@ -27,9 +27,12 @@ ShingleSets = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
 # Shingles are counted in so many cells, which bounds what is collected and broadcast. Any order of the shingles gives
 # the same links, so cells that are shared cost only a little time.
-_CELLS = 1 << 18
+_CELLS = 1 << 21
+_ADDERS = 4
 _BYTES_AT_ONCE = 1 << 18
 _ROUNDING_SLACK = 1e-9
+_COUNTS = "cells binary, counts binary"
+_PREFIXES = "bucket long, root long, batch long, smallest double, limit double, nodes array<long>"
 
 
 def circles(members: DataFrame) -> DataFrame:
@@ -68,27 +71,22 @@ def tiles_by_rare_shingles(texts: DataFrame, sets: ShingleSets, threshold: float
     of their ``sets`` reaches ``threshold``.
     """
     threshold -= _ROUNDING_SLACK
-    counted = map_batches(texts.select("text"), partial(_count_shingles, sets=sets), "cell long, count long")
-    totals, counts = counted.groupBy("cell").sum("count").toArrow(), np.zeros(_CELLS, np.int64)
-    counts[totals[0].to_numpy()] = totals[1].to_numpy()
-    rarities = texts.sparkSession.sparkContext.broadcast(np.unique(counts, return_inverse=True)[1].astype(np.int32))
+    counted = map_batches(texts.select("text"), partial(_count_shingles, sets=sets), _COUNTS)
+    counts = _total(map_batches(counted.repartition(_ADDERS), _add_counts, _COUNTS).toArrow().to_batches())
+    # A byte on a logarithmic scale is enough to order by, and is 0 only for a shingle that no other text has.
+    rarities = texts.sparkSession.sparkContext.broadcast((6 * np.log2(np.maximum(counts, 1))).astype(np.uint8))
     step = partial(_prefixes, sets=sets, rarities=rarities, threshold=threshold)
-    prefixes = stored(map_batches(texts, step, "bucket long, node long, root long, weight long, size long, rest long"))
+    prefixes = stored(map_batches(texts.sortWithinPartitions("root"), step, _PREFIXES))
     rarities.destroy()
 
-    # Two texts share no more than the ``rest`` of either from their first common shingle on. That limits the size of
-    # the smaller one, which in turn must leave room for a partner as large as itself.
-    limit = F.least(F.col("size"), F.col("rest") * (1 + threshold) / threshold - F.col("size"))
-    smallest = F.min(F.when(limit == F.col("size"), F.col("size"))).alias("smallest")
-    of_component = [smallest, F.max(limit).alias("limit"), F.min("node").alias("hub")]
-    components = stored(prefixes.groupBy("bucket", "root").agg(*of_component))
-    figures = [F.min("smallest").alias("smallest"), F.count("*").alias("count")]
-    shared = components.groupBy("bucket").agg(*figures).where("count > 1 AND smallest IS NOT NULL").drop("count")
-    in_reach = join_salted(components.drop("smallest"), shared, ["bucket"]).where("limit >= smallest")
+    figures = [F.min("smallest").alias("smallest"), (F.min("root") < F.max("root")).alias("is_open")]
+    shared = prefixes.groupBy("bucket").agg(*figures).where("is_open").drop("is_open")
+    in_reach = stored(join_salted(prefixes.drop("smallest"), shared, ["bucket"]).where("limit >= smallest"))
     # The buckets of a shared passage hold nearly the same texts, so most have the same lowest node and merge under it.
-    buckets = stored(in_reach.groupBy("bucket").agg(*figures, F.min("hub").alias("hub")).where("count > 1"))
-    members = join_salted(prefixes, buckets, ["bucket"]).where(limit >= F.col("smallest"))
-    return _tiles_across_blocks(stored(members.select("hub", "node", "root", "weight").distinct()), block_weight)
+    buckets = in_reach.groupBy("bucket").agg(*figures, F.min(F.array_min("nodes")).alias("hub")).where("is_open")
+    merged = join_salted(in_reach, buckets.select("bucket", "hub"), ["bucket"]).groupBy("hub", "batch")
+    members = merged.agg(F.explode(F.array_distinct(F.flatten(F.collect_list("nodes")))).alias("node"))
+    return _tiles_across_blocks(stored(members.drop("batch").join(texts.drop("text"), "node")), block_weight)
 
 
 def _tiles_across_blocks(members: DataFrame, block_weight: int) -> DataFrame:
@@ -117,22 +115,54 @@ def _cells(shingles: np.ndarray) -> np.ndarray:
 
 
 def _count_shingles(batches: Batches, sets: ShingleSets) -> Batches:
+    def counted(batch: pa.RecordBatch) -> pa.RecordBatch:
+        cells, counts = np.unique(_cells(sets(texts_of(batch))[0]).astype(np.int32), return_counts=True)
+        return pa.record_batch({"cells": pack(cells), "counts": pack_counts(counts)})
+
+    return _add_counts(map(counted, sliced(batches, _BYTES_AT_ONCE)))
+
+
+def _add_counts(batches: Batches) -> Batches:
+    counts = _total(batches)
+    cells = np.flatnonzero(counts).astype(np.int32)
+    yield pa.record_batch({"cells": pack(cells), "counts": pack_counts(counts[cells])})
+
+
+def _total(batches: Batches) -> np.ndarray:
     counts = np.zeros(_CELLS, np.int64)
-    for batch in sliced(batches, _BYTES_AT_ONCE):
-        np.add.at(counts, _cells(sets(texts_of(batch))[0]), 1)
-    yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
+    for batch in batches:
+        np.add.at(counts, unpack(batch["cells"], np.int32), unpack_counts(batch["counts"]))
+    return counts
 
 
 def _prefixes(batches: Batches, sets: ShingleSets, rarities: Broadcast, threshold: float) -> Batches:
-    """A row for each of a text's rarest shingles, while the ``rest`` from it on could be a large enough overlap."""
+    """For each shingle and root of a batch, the ``nodes`` that have that shingle among their rarest.
+
+    Two texts share no more than the rest of either from their first common shingle on. That sets a ``limit`` to the
+    size of the smaller one, which in turn needs room for a partner as large as itself: ``smallest`` is the least size
+    of a text that has that room.
+    """
     for batch in sliced(batches, _BYTES_AT_ONCE):
         shingles, borders = sets(texts_of(batch))
-        sizes = np.diff(borders)
-        owners = np.repeat(np.arange(len(batch)), sizes)
-        shingles = shingles[np.argsort(owners * _CELLS + rarities.value[_cells(shingles)], kind="stable")]
-        rest = borders[1:][owners] - np.arange(len(shingles))
-        early = rest >= threshold * sizes[owners]
-        owners = owners[early]
-        carried = {name: batch[name].cast(pa.int64()).take(owners) for name in ("node", "root", "weight")}
-        found = {"size": sizes[owners], "rest": rest[early]}
-        yield pa.record_batch({"bucket": shingles[early].view(np.int64)} | carried | found)
+        owners = np.repeat(np.arange(len(batch)), np.diff(borders))
+        rarity = rarities.value[_cells(shingles)]
+        rarest_first, sizes = np.argsort(owners * 256 + rarity, kind="stable"), np.diff(borders)[owners]
+        rest = borders[1:][owners] - np.arange(len(owners))
+        early = np.flatnonzero((rest >= threshold * sizes) & (rarity[rarest_first] > 0))
+        if not len(early):
+            continue
+
+        nodes, roots = (batch[name].to_numpy()[owners] for name in ("node", "root"))
+        shingles = shingles[rarest_first].view(np.int64)
+        early = early[np.lexsort((roots[early], shingles[early]))]
+        runs, sizes = run_borders(shingles[early], also=run_borders(roots[early])), sizes[early]
+        limits = np.minimum(sizes, rest[early] * (1 + threshold) / threshold - sizes)
+        columns = {
+            "bucket": shingles[early[runs[:-1]]],
+            "root": roots[early[runs[:-1]]],
+            "batch": np.full(len(runs) - 1, nodes[0]),
+            "smallest": np.minimum.reduceat(np.where(limits == sizes, sizes, np.inf), runs[:-1]),
+            "limit": np.maximum.reduceat(limits, runs[:-1]),
+            "nodes": pa.ListArray.from_arrays(runs, nodes[early]),
+        }
+        yield pa.record_batch(columns)
