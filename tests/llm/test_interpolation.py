@@ -116,3 +116,9 @@ def test_the_query_reports_add_one_unigrams_beside_the_model(spark, tmp_path):
     found = language_model_scores(spark, folder_with(tmp_path, [row[:2] for row in rows])).toArrow()
     assert_rows(found.drop_columns("score"), wanted)
     assert all(-math.inf < score < 0 for score in found["score"].to_pylist())
+
+
+def test_a_text_longer_than_a_block_is_scored_whole(spark):
+    model = fit_interpolated_model(documents(spark, [(1, "a b " * 300_000)]), block_tokens=1000)
+    (scored,) = model.scores().collect()
+    assert (scored.n_tokens, scored.n_known) == (600_001, 600_001) and scored.base_score < scored.score < 0
