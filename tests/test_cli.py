@@ -105,3 +105,9 @@ def test_outdated_lists_old_versions_without_deleting_them(run, tmp_path, capsys
     cli.main(["outdated", f"{tmp_path}/reports/bank_board", "--retention", "0"])
     version, data = map(Path, capsys.readouterr().out.split())
     assert version.name == "001.json" and version.exists() and data.name in version.read_text()
+
+
+def test_capture_makes_a_feed_of_the_payment_table_once(run, spark, reports):
+    for _ in range(2):
+        run("capture")
+    assert spark.read.parquet(f"{reports.folder}/payment_changes.parquet").count() == len(TABLES["payments"])
