@@ -11,15 +11,15 @@ from pyspark.sql.types import StructType
 from tillbook.sinks.lookup import KeySet
 from tillbook.sinks.reports import Reports
 
-# A part that holds this many batches is left alone, so that no trigger has to rewrite a long history.
-_BATCHES_PER_PART = 512
+# A part that holds this many rows is left alone, so that no trigger has to rewrite a long history.
+_ROWS_PER_PART = 100_000_000
 
 
 class Journal:
     """Rows sorted by a whole-number ``key``, so that a search for some keys reads only their pages.
 
-    Two parts that hold equally many batches are merged into one. That keeps the parts few, and rewrites a row only a
-    few times in its life.
+    A batch is merged with the latest parts as long as those are not twice its size. That keeps the parts few, rewrites
+    a row only a few times in its life, and never makes a small batch rewrite a large first load.
     """
 
     def __init__(self, reports: Reports, name: str, schema: StructType, key: str) -> None:
@@ -50,17 +50,16 @@ class Journal:
         """Add a batch once. Whenever parts are merged, ``condense`` may drop or combine what is no longer needed."""
         if self.has(batch_id):
             return
-        merged, batch_count = [], 1
+        merged, row_count = [], max(rows.count(), 1)
         for part in reversed(self.table.parts()):
-            held = _batch_count(part)
-            if not (merge_all or held <= batch_count < _BATCHES_PER_PART):
+            if not (merge_all or _rows_added(part) < min(2 * row_count, _ROWS_PER_PART)):
                 break
             merged.append(part)
-            batch_count += held
+            row_count += _rows_added(part)
         rows = rows.to(self.table.schema)
         if merged:
             rows = condense(self.table.read(merged).unionByName(rows))
-        self.table.add_part(f"{batch_id:012d}-{batch_count}", rows, merged, batch_id=batch_id, **labels)
+        self.table.add_part(f"{batch_id:012d}-{row_count}", rows, merged, batch_id=batch_id, **labels)
 
     def clear(self, column: str, is_stale: Column) -> None:
         """Make ``column`` null wherever it is stale, in the parts where that holds for at least half of its values.
@@ -76,8 +75,8 @@ class Journal:
         counts = filled.agg(F.count_if(is_stale), F.count("*")).collect()
         if due := sorted(part_of[name] for name, stale, count in counts if 2 * stale >= count):
             cleared = self.table.read(due).withColumn(column, F.when(is_stale, None).otherwise(F.col(column)))
-            self.table.add_part(f"{due[0].partition('-')[0]}-{sum(map(_batch_count, due))}", cleared, due)
+            self.table.add_part(f"{due[0].partition('-')[0]}-{sum(map(_rows_added, due))}", cleared, due)
 
 
-def _batch_count(part: str) -> int:
+def _rows_added(part: str) -> int:
     return int(part.partition("-")[2])
