@@ -5,6 +5,7 @@ from __future__ import annotations
 import gc
 import io
 import math
+import time
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -31,6 +32,7 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 2 << 20
 _BYTES_PER_ROW = 64
 _COUNTS_HELD = 1_000_000
+_SECONDS_WORTH_A_COLLECTION = 4
 
 # Rows here can be megabytes long, so the writer has to look at the size of a row group from its first row on.
 _PARQUET_OPTIONS = {
@@ -51,9 +53,9 @@ def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str
         if not tokenises and TokenizerFile.load.cache_info().currsize:
             TokenizerFile.load.cache_clear()
             gc.collect()
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
-        return step(sliced(batches, _BATCH_BYTES))
+        _release_unused()
+        yield from step(sliced(batches, _BATCH_BYTES))
+        _release_unused()
 
     ship_package(rows.sparkSession)
     return rows.mapInArrow(run, schema)
@@ -84,12 +86,15 @@ def stored(rows: DataFrame) -> DataFrame:
 
 def append(rows: DataFrame, path: str) -> None:
     """Add ``rows`` to a Parquet table, and free the shuffle files that computing them took."""
-    spark = rows.sparkSession
+    spark, started = rows.sparkSession, time.monotonic()
     with (
         setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
         setting(spark, _BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, str(2 * _BATCH_BYTES // 3))),
     ):
         rows.write.options(**_PARQUET_OPTIONS).parquet(path, mode="append")
+    if time.monotonic() - started > _SECONDS_WORTH_A_COLLECTION:
+        # Executors keep a finished join's broadcast table until this JVM has collected its plan.
+        spark._jvm.System.gc()
 
 
 def shard_count(spark: SparkSession, entries: int, per_shard: int) -> int:
@@ -161,3 +166,8 @@ def ship_package(spark: SparkSession) -> None:
     folder, name = Folder(spark, shared_folder(spark)), f"tillbook-{uuid.uuid4().hex}.zip"
     folder.create_bytes(name, content.getvalue())
     spark.sparkContext.addPyFile(f"{folder.path}/{name}")
+
+
+def _release_unused() -> None:
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
