@@ -82,6 +82,28 @@ def test_an_empty_table_gives_an_empty_result(spark, tmp_path, query):
     assert result.columns[0] == "doc_id" and result.collect() == []
 
 
+def chained_python_steps(plan, above: int = 0) -> int:
+    """The most Python steps that one task of a physical plan runs at once."""
+    name, children = plan.nodeName(), plan.children()
+    if name == "AdaptiveSparkPlan":
+        return chained_python_steps(plan.executedPlan(), above)
+    here = 0 if "Exchange" in name else above + ("Arrow" in name or "Python" in name)
+    return max([here, *(chained_python_steps(children.apply(place), here) for place in range(children.size()))])
+
+
+@pytest.mark.parametrize("query", [corpus_pipeline.run, queries.minhash_groups], ids=lambda query: query.__name__)
+def test_no_task_needs_more_than_one_python_worker(spark, rows, tmp_path, monkeypatch, query):
+    append, workers = tasks.append, []
+
+    def counting(frame, path):
+        workers.append(chained_python_steps(frame._jdf.queryExecution().executedPlan()))
+        append(frame, path)
+
+    monkeypatch.setattr(tasks, "append", counting)
+    tasks.stored(query(spark, folder_with(tmp_path, rows)))
+    assert max(workers) == 1
+
+
 def test_the_operators_leave_the_session_as_they_found_it(spark, outputs):
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
     assert not [name for name in spark.sparkContext.environment if name.startswith("MALLOC")]

@@ -42,10 +42,12 @@ def find_roots(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
 
     No task holds much more than ``links_per_task`` links at once, however large a component is.
     """
-    levels = []
+    # The links mostly come from a Python step. Two such steps in one task take two workers, and an executor would keep
+    # both, with their memory, for as long as it has Python work.
+    levels, links = [], stored(links.select("node", "other"))
     while True:
         step = partial(_local_roots, level=len(levels), links_per_task=links_per_task)
-        seen = map_batches(links.select("node", "other"), step, "node long, root long")
+        seen = map_batches(links, step, "node long, root long")
         seen = stored(seen.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")))
         levels.append(seen.select("node", F.col("roots")[0].alias("root")))
         links = seen.select(F.col("roots")[0].alias("node"), F.explode("roots").alias("other"))
