@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.folders import Folder
+
 _Result = TypeVar("_Result")
 
 
@@ -84,6 +86,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def spooled(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`written`, for the actions inside the block, after which the new folder is removed again.
+
+    Unlike a cache, this spares every later step from carrying the plan that made the rows.
+    """
+    spark, name = rows.sparkSession, f"spool-{uuid.uuid4().hex}"
+    folder = Folder(spark, shared_folder(spark))
+    try:
+        rows.write.parquet(f"{folder.path}/{name}")
+        yield spark.read.schema(rows.schema).parquet(f"{folder.path}/{name}")
+    finally:
+        folder.remove(name)
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a session setting for the actions inside the block."""

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.numbers import MONEY, or_zero
 from tillbook.operators.keyed import newest, present
-from tillbook.session import cached
+from tillbook.session import cached, spooled
 from tillbook.sinks.reports import Reports
 from tillbook.streaming.journal import Journal
 from tillbook.streaming.runner import Trigger, start
@@ -51,7 +51,9 @@ def follow_versions(
         if journal.has(batch_id):
             return
         held = highest(journal.find(batch)).select(*keys, F.struct("version", "entry").alias("held"))
-        with cached(highest(batch).join(held, keys, "left").where("held IS NULL OR version > held.version")) as winners:
+        newer = highest(batch).join(held, keys, "left").where("held IS NULL OR version > held.version")
+        # The lookup's plan lists hundreds of ranges of ids, so it is cut off here.
+        with spooled(newer) as winners:
             moved = winners.where(~F.col("entry").eqNullSafe(F.col("held.entry"))).select(F.inline(signed))
             write(moved.where(present("entry")).select("sign", "entry.*"), batch_id)
             if not winners.isEmpty():

@@ -1,10 +1,11 @@
 """The indicator table, kept current from an extract of the payments and the change feed that follows it.
 
 A payment leaves up to two marks in time: where it was created and, if it is a withdrawal, where it settled. Each batch
-of signed marks goes into a journal. A day that no period starts or ends in any more is summed up once, per merchant,
-and again only for a merchant that a late change touches. A refresh pools those summaries with the marks of today,
-yesterday and the day on which the baselines begin, and is thus exact to the microsecond. Of a payment that has left all
-periods, only the id and version are kept, to recognise a late delivery of an older version.
+of signed marks goes into a journal that is sorted by day and merchant. A day that no period starts or ends in any more
+is summed up once, per merchant, and a late change reads again only the pages of its own merchant and day. A refresh
+pools those summaries with the marks of today, yesterday and the day on which the baselines begin, and is thus exact to
+the microsecond. Of a payment that has left all periods, only the id and version are kept, to recognise a late delivery
+of an older version.
 """
 
 from __future__ import annotations
@@ -23,10 +24,11 @@ from pyspark.sql import functions as F
 from tillbook.clock import Clock, midnight
 from tillbook.functions.codes import CODES, Codes
 from tillbook.functions.numbers import total
-from tillbook.functions.times import local_day, micros, start_of_day
+from tillbook.functions.times import HOUR, floor_to, local_day, local_micros, micros, start_of_day
 from tillbook.operators.indicators import activity, horizon, indicator_table
 from tillbook.operators.keyed import stacked
-from tillbook.operators.withdrawals import baseline_start, daily_moments, grain_buckets, pooled_profiles
+from tillbook.operators.withdrawals import GRAINS, baseline_start, daily_moments, grain_buckets, pooled_profiles
+from tillbook.sinks.lookup import KeySet
 from tillbook.sinks.reports import Reports, write_snapshot
 from tillbook.sinks.table import StoredTable
 from tillbook.sources.schemas import SCHEMAS
@@ -44,6 +46,10 @@ from tillbook.streaming.runner import EVERY_MINUTE, LiveTable, Trigger, heartbea
 _KIND = ["merchant_id", "status", "method", "is_settlement"]
 # The extract's rows give way to any version in the feed.
 _EXTRACT_VERSION = -(2**63)
+# The journal's key, ``slot``, rises with the day and a hash of the merchant. A merchant's day has many slots, so that
+# sorting can spread a busy one over as many tasks.
+_SLOTS_PER_MERCHANT = 2**10
+_SLOTS_PER_DAY = 2**34
 
 
 def keep_indicators(
@@ -65,7 +71,7 @@ def keep_indicators(
     is_wanted = F.col("merchant_id").isNotNull() & _payment_matters(clock(), codes)
     payments = stacked([changes, _starting_point(extract, reports, clock(), codes), heartbeat(reports.spark)])
     versions = payment_versions(payments, F.when(is_wanted, entry))
-    journal = Journal(reports, "indicators/marks", _as_marks(signed_layout(versions), clock(), codes).schema, "at")
+    journal = Journal(reports, "indicators/marks", _as_marks(signed_layout(versions), clock(), codes).schema, "slot")
     layout = _summaries(journal.table.read(), clock(), codes).schema
     summaries = reports.table("streams/indicators/days", layout, day=F.col("day"))
 
@@ -101,8 +107,10 @@ class _Refresh:
         late_days = [day for day in touched_days if day < summed_until]
         if closing or late_days:
             keys, touched = ["merchant_id", "day"], touched.where(F.col("day").isin(late_days))
-            late = self._marks_of(late_days).select("*", _day(self.clock)).join(touched, keys, "left_semi")
-            fresh = _summaries(self._condensed(stacked([self._marks_of(closing), late])), self.clock, self.codes)
+            due = self._marks_of(closing)
+            if late_days:
+                due = due.unionByName(self._marks_like(touched, late_days))
+            fresh = _summaries(self._condensed(due, by_hour=True), self.clock, self.codes)
             staying = self.summaries.read(late_days).join(touched, keys, "left_anti")
             expired = set(self.summaries.days()) - set(self._closed_days)
             until = self._first_open_day.isoformat()
@@ -122,9 +130,9 @@ class _Refresh:
         """The summaries of the closed days that lie wholly in a period, and the marks of the rest of it."""
         whole_days = [day for day in self._closed_days if midnight(day, self.clock.zone) >= start]
         first_day = {self._day_of(start)} - set(whole_days)
-        is_open = F.col("at") >= micros(midnight(self._first_open_day, self.clock.zone))
+        is_open = F.col("slot") >= _first_slot(self._first_open_day)
         marks = self._marks_of(first_day, or_else=is_open).where(is_wanted)
-        return self.summaries.read(whole_days).where(is_wanted), self._condensed(marks)
+        return self.summaries.read(whole_days).where(is_wanted), self._condensed(marks, by_hour=True)
 
     @property
     def _first_open_day(self) -> date:
@@ -141,19 +149,30 @@ class _Refresh:
     def _marks_of(self, days: Collection[date], or_else: Column | bool = False) -> DataFrame:
         # The midnights at which a run of consecutive days begins or ends.
         borders = set(days) ^ {day + timedelta(days=1) for day in days}
-        runs = batched((micros(midnight(day, self.clock.zone)) for day in sorted(borders)), 2)
-        within = (F.col("at").between(start, end - 1) for start, end in runs)
+        within = (F.col("slot").between(start, end - 1) for start, end in batched(map(_first_slot, sorted(borders)), 2))
         return self.journal.table.read().where(reduce(or_, within, F.lit(or_else)))
 
-    def _condensed(self, marks: DataFrame) -> DataFrame:
-        """The marks that still matter, summed. A creation before the last hour moves to its period's start."""
+    def _marks_like(self, touched: DataFrame, days: Collection[date]) -> DataFrame:
+        """The marks of each ``merchant_id`` and ``day`` in ``touched``, all of which lie on the given days."""
+        slots = KeySet(touched.select(_merchant_slot(F.col("day")).alias("slot")), "slot")
+        near = self._marks_of(days).where(slots.is_near(_SLOTS_PER_MERCHANT))
+        return near.select("*", _day(self.clock)).join(touched, ["merchant_id", "day"], "left_semi").drop("day")
+
+    def _condensed(self, marks: DataFrame, by_hour: bool = False) -> DataFrame:
+        """The marks that still matter, summed. A creation before the last hour moves to its period's start.
+
+        ``by_hour`` also sums those settlements of a local hour that no bound of a period separates. The bounds move,
+        so such marks serve for this clock only and must not go back into the journal.
+        """
         clock, at = self.clock, F.col("at")
         starts = (F.when(at >= micros(start), micros(start)) for start in (clock.day_start, clock.month_start))
         period_start = F.greatest(F.unix_micros(start_of_day(_day(clock), clock.zone)), *starts)
         coarse = F.when(F.col("is_settlement") | (at >= micros(clock.hours_ago(1))), at).otherwise(period_start)
         sums = [*(F.sum(name).alias(name) for name in ("txn_count", "priced_count")), total("volume").alias("volume")]
-        summed = marks.where(_mark_matters(clock, self.codes)).groupBy(*_KIND, coarse.alias("at")).agg(*sums)
-        return summed.where("txn_count != 0 OR priced_count != 0 OR volume != 0")
+        stretch = F.when(F.col("is_settlement") & F.lit(by_hour), _part_of_hour(clock)).otherwise(coarse)
+        groups = marks.where(_mark_matters(clock, self.codes)).groupBy(*_KIND, stretch.alias("stretch"))
+        summed = groups.agg(F.min(coarse).alias("at"), *sums).drop("stretch")
+        return _with_slots(summed.where("txn_count != 0 OR priced_count != 0 OR volume != 0"), clock)
 
 
 def _starting_point(extract: DataFrame, reports: Reports, clock: Clock, codes: Codes) -> DataFrame:
@@ -199,7 +218,28 @@ def _as_marks(signed: DataFrame, clock: Clock, codes: Codes) -> DataFrame:
     """Each signed payment as the marks that it leaves, ``at`` so many microseconds."""
     both = "inline(array(struct(false, unix_micros(created_at)), struct(true, unix_micros(finalized_at))))"
     marks = as_moves(signed).selectExpr("*", f"{both} AS (is_settlement, at)").drop("created_at", "finalized_at")
-    return marks.where(_mark_matters(clock, codes))
+    return _with_slots(marks.where(_mark_matters(clock, codes)), clock)
+
+
+def _first_slot(day: date) -> int:
+    return (day - date(1970, 1, 1)).days * _SLOTS_PER_DAY
+
+
+def _merchant_slot(day: Column) -> Column:
+    """The first of the slots of ``merchant_id`` on a day."""
+    place = F.xxhash64("merchant_id").bitwiseAND(_SLOTS_PER_DAY - _SLOTS_PER_MERCHANT)
+    return F.unix_date(day).cast("long") * _SLOTS_PER_DAY + place
+
+
+def _with_slots(marks: DataFrame, clock: Clock) -> DataFrame:
+    return marks.withColumn("slot", _merchant_slot(_day(clock)) + F.xxhash64("at").bitwiseAND(_SLOTS_PER_MERCHANT - 1))
+
+
+def _part_of_hour(clock: Clock) -> Column:
+    """A number that two marks share if they lie in one local hour, on the same side of every trailing period's ends."""
+    bounds = [*(micros(clock.hours_ago(hours)) for hours in GRAINS.values()), micros(clock.now) + 1]
+    hour = floor_to(local_micros(F.timestamp_micros("at"), clock.zone), HOUR)
+    return sum(((F.col("at") >= bound).cast("long") for bound in bounds), hour)
 
 
 def _day(clock: Clock) -> Column:
