@@ -159,19 +159,21 @@ class _Refresh:
         return near.select("*", _day(self.clock)).join(touched, ["merchant_id", "day"], "left_semi").drop("day")
 
     def _condensed(self, marks: DataFrame, by_hour: bool = False) -> DataFrame:
-        """The marks that still matter, summed. A creation before the last hour moves to its period's start.
+        """The marks that still matter, summed. A day's creations before the last hour move to the first of them.
 
         ``by_hour`` also sums those settlements of a local hour that no bound of a period separates. The bounds move,
         so such marks serve for this clock only and must not go back into the journal.
         """
         clock, at = self.clock, F.col("at")
-        starts = (F.when(at >= micros(start), micros(start)) for start in (clock.day_start, clock.month_start))
-        period_start = F.greatest(F.unix_micros(start_of_day(_day(clock), clock.zone)), *starts)
-        coarse = F.when(F.col("is_settlement") | (at >= micros(clock.hours_ago(1))), at).otherwise(period_start)
+        # The slot tells the day, which spares each mark two conversions of its time zone.
+        sides = sum((at >= micros(start)).cast("long") for start in (clock.day_start, clock.month_start))
+        part_of_day = F.col("slot").bitwiseAND(-_SLOTS_PER_DAY) + sides
+        is_exact = F.when(F.col("is_settlement"), not by_hour).otherwise(at >= micros(clock.hours_ago(1)))
+        stretch = F.when(is_exact, at).when(F.col("is_settlement"), _part_of_hour(clock)).otherwise(part_of_day)
         sums = [*(F.sum(name).alias(name) for name in ("txn_count", "priced_count")), total("volume").alias("volume")]
-        stretch = F.when(F.col("is_settlement") & F.lit(by_hour), _part_of_hour(clock)).otherwise(coarse)
-        groups = marks.where(_mark_matters(clock, self.codes)).groupBy(*_KIND, stretch.alias("stretch"))
-        summed = groups.agg(F.min(coarse).alias("at"), *sums).drop("stretch")
+        keyed = marks.where(_mark_matters(clock, self.codes)).withColumns({"is_exact": is_exact, "stretch": stretch})
+        groups = keyed.groupBy(*_KIND, "is_exact", "stretch")
+        summed = groups.agg(F.min("at").alias("at"), *sums).drop("is_exact", "stretch")
         return _with_slots(summed.where("txn_count != 0 OR priced_count != 0 OR volume != 0"), clock)
 
 
