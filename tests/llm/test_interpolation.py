@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,3 +123,12 @@ def test_a_text_longer_than_a_block_is_scored_whole(spark):
     model = fit_interpolated_model(documents(spark, [(1, "a b " * 300_000)]), block_tokens=1000)
     (scored,) = model.scores().collect()
     assert (scored.n_tokens, scored.n_known) == (600_001, 600_001) and scored.base_score < scored.score < 0
+
+
+def test_blocks_are_numbered_without_gaps_and_dealt_evenly(model):
+    blocks = sorted(model.corpus.blocks.select("block", "deleted").collect())
+    assert [row.block for row in blocks] == list(range(model.corpus.totals.blocks))
+    assert [row.block for row in blocks if row.deleted] == list(range(model.corpus.totals.deleted_blocks))
+    one_each = model.corpus.map_blocks(lambda block: pa.table({"size": [len(block.starts)]}), "size long")
+    loads = Counter(task for (task,) in one_each.select(F.spark_partition_id()).collect())
+    assert loads.total() == len(blocks) and len(loads) > 1 and max(loads.values()) - min(loads.values()) <= 1

@@ -3,11 +3,13 @@
 Documents are coded into blocks of bounded size. For each order, a block sends its distinct n-grams, as 64-bit hashes
 with its own counts, to the shards that own them. A shard adds the counts up and answers every block in the order in
 which it asked, so the answers need no keys. A frequent n-gram costs its shard one entry per block, no more than a rare
-one.
+one. Blocks and shards are numbered without gaps and dealt to tasks by number, so that no task draws more than its
+share of them and the number of tasks grows with the corpus.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -17,7 +19,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -26,7 +28,9 @@ from tillbook.llm.tasks import Batches, map_batches, shard_count, stored, texts_
 from tillbook.operators.keyed import stacked
 
 _ENTRIES_PER_SHARD = 1_000_000
-_ADDRESS = "shard long, block long, deleted boolean"
+_SHARDS_PER_TASK = 4
+_TOKENS_PER_TASK = 2_000_000
+_ADDRESS = "shard int, block int, deleted boolean"
 # No word holds a space, so this one can stand for the end of a text.
 _END = b" "
 _BEFORE_START = 1
@@ -99,7 +103,10 @@ class CountedBlock(Block):
 
 @dataclass(frozen=True)
 class CountedCorpus:
-    """``vocabulary`` is the number of distinct training tokens, and ``carried`` the schema of id and role."""
+    """``vocabulary`` is the number of distinct training tokens, and ``carried`` the schema of id and role.
+
+    The ``blocks`` are numbered from 0, those of deleted documents first.
+    """
 
     blocks: DataFrame
     answers: DataFrame
@@ -113,8 +120,14 @@ class CountedCorpus:
     ) -> DataFrame:
         counted = partial(CountedBlock, order=self.order, totals=self.totals, vocabulary=self.vocabulary)
         wanted = F.col("deleted") | F.lit(not only_deleted)
-        pairs = self.blocks.where(wanted).groupBy("block").cogroup(self.answers.where(wanted).groupBy("block"))
-        return pairs.applyInArrow(lambda row, answers: step(counted(row, answers)), schema)
+        tokens = self.totals.deleted_tokens if only_deleted else self.totals.tokens
+        usual = int(self.blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        block_count = self.totals.deleted_blocks if only_deleted else self.totals.blocks
+        tasks = max(math.ceil(tokens / _TOKENS_PER_TASK), min(usual, block_count), 1)
+        blocks, answers = (
+            rows.where(wanted).repartitionById(tasks, "block").groupBy("block") for rows in (self.blocks, self.answers)
+        )
+        return blocks.cogroup(answers).applyInArrow(lambda row, its_answers: step(counted(row, its_answers)), schema)
 
 
 def count_ngrams(texts: DataFrame, order: int, block_tokens: int) -> CountedCorpus:
@@ -126,11 +139,13 @@ def count_ngrams(texts: DataFrame, order: int, block_tokens: int) -> CountedCorp
         raise ValueError("order must be at least 1")
     id_type = texts.schema["doc_id"].dataType.simpleString()
     schema = f"doc_ids array<{id_type}>, lengths array<long>, held_out array<boolean>, deleted boolean"
-    blocks = map_batches(texts, partial(_blocks, block_tokens=block_tokens), f"{schema}, words binary, tokens binary")
-    blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()))
+    code = partial(_blocks, block_tokens=block_tokens)
+    blocks = _numbered(map_batches(texts, code, f"{schema}, place int, words binary, tokens binary"))
     totals = (
-        blocks.select("deleted", F.inline(F.arrays_zip("lengths", "held_out")))
+        blocks.select("block", "deleted", F.inline(F.arrays_zip("lengths", "held_out")))
         .selectExpr(
+            "coalesce(max(block) + 1, 0) AS blocks",
+            "coalesce(max(block) FILTER (WHERE deleted) + 1, 0) AS deleted_blocks",
             "coalesce(sum(lengths), 0) AS tokens",
             "coalesce(sum(lengths) FILTER (WHERE NOT held_out), 0) AS train_tokens",
             "coalesce(sum(lengths) FILTER (WHERE deleted), 0) AS deleted_tokens",
@@ -144,7 +159,8 @@ def count_ngrams(texts: DataFrame, order: int, block_tokens: int) -> CountedCorp
     shards, answers = shard_count(texts.sparkSession, totals.tokens, _ENTRIES_PER_SHARD), []
     for length in range(order, 0, -1):
         ask = partial(_questions, order=length, shards=shards)
-        questions = map_batches(blocks, ask, f"{_ADDRESS}, hashes binary, counts binary").groupBy("shard")
+        questions = map_batches(blocks, ask, f"{_ADDRESS}, hashes binary, counts binary")
+        questions = questions.repartitionById(math.ceil(shards / _SHARDS_PER_TASK), "shard").groupBy("shard")
         answered = questions.applyInArrow(_answers, f"{_ADDRESS}, counts binary, undeleted_counts binary, types long")
         answers.append(stored(answered.withColumn("order", F.lit(length))))
     vocabulary = answers[-1].agg(F.sum("types")).first()[0] or 0
@@ -152,6 +168,16 @@ def count_ngrams(texts: DataFrame, order: int, block_tokens: int) -> CountedCorp
     return CountedCorpus(blocks, stacked(answers).drop("types"), order, totals, vocabulary, carried)
 
 
+def _numbered(blocks: DataFrame) -> DataFrame:
+    """Store the blocks, and turn each one's ``place`` among those of its task and kind into its number, ``block``."""
+    blocks, origin = stored(blocks.withColumn("task", F.spark_partition_id())), ["deleted", "task"]
+    # At most two rows for each task that has coded blocks.
+    before = F.sum("count").over(Window.orderBy(F.desc("deleted"), "task")) - F.col("count")
+    firsts = stored(blocks.groupBy(*origin).count().select(*origin, before.cast("int").alias("first")))
+    numbered = blocks.join(F.broadcast(firsts), origin).withColumn("block", F.col("first") + F.col("place"))
+    return numbered.drop("task", "place", "first")
+
+
 class _Draft:
     """A block that is being filled. Its words are numbered as they first appear."""
 
@@ -164,13 +190,14 @@ class _Draft:
         self._documents.append((doc_id, held_out, tokens))
         self.size += len(words)
 
-    def finish(self, deleted: bool) -> pa.RecordBatch:
+    def finish(self, deleted: bool, place: int) -> pa.RecordBatch:
         ids, held_out, tokens = map(list, zip(*self._documents))
         columns = {
             "doc_ids": pa.ListArray.from_arrays([0, len(ids)], pa.array(ids, ids[0].type)),
             "lengths": [list(map(len, tokens))],
             "held_out": [held_out],
             "deleted": [deleted],
+            "place": pa.array([place], pa.int32()),
             "words": pack(np.fromiter(map(xxh3_64_intdigest, self._numbers), np.uint64), [0, len(self._numbers)]),
             "tokens": pack_counts(np.concatenate(tokens), np.array([0, self.size])),
         }
@@ -178,14 +205,14 @@ class _Draft:
 
 
 def _blocks(batches: Batches, block_tokens: int) -> Batches:
-    drafts = defaultdict(_Draft)
+    drafts, places = defaultdict(_Draft), defaultdict(count)
     for batch in batches:
         documents = zip(batch["doc_id"], batch["held_out"].to_pylist(), texts_of(batch))
         for deleted, document in zip(batch["deleted"].to_pylist(), documents):
             drafts[deleted].add(*document)
             if drafts[deleted].size >= block_tokens:
-                yield drafts.pop(deleted).finish(deleted)
-    yield from (draft.finish(deleted) for deleted, draft in drafts.items())
+                yield drafts.pop(deleted).finish(deleted, next(places[deleted]))
+    yield from (draft.finish(deleted, next(places[deleted])) for deleted, draft in drafts.items())
 
 
 def _questions(batches: Batches, order: int, shards: int) -> Batches:
@@ -195,7 +222,8 @@ def _questions(batches: Batches, order: int, shards: int) -> Batches:
         addressed, borders = cut_by_shard(grams.distinct, shards)
         sender = {name: pa.repeat(row[name][0], len(addressed)) for name in ("block", "deleted")}
         counts = pack_counts(grams.sums(np.repeat(~block.held_out, block.lengths)), borders)
-        yield pa.record_batch({"shard": addressed, **sender, "hashes": pack(grams.distinct, borders), "counts": counts})
+        parcels = {"hashes": pack(grams.distinct, borders), "counts": counts}
+        yield pa.record_batch({"shard": addressed.astype(np.int32)} | sender | parcels)
 
 
 def _answers(questions: pa.Table) -> pa.Table:
