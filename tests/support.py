@@ -6,6 +6,7 @@ import itertools
 import math
 import os
 import re
+import threading
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -17,7 +18,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillbook.folders import Folder
@@ -67,6 +68,17 @@ def stop_at_publication(number: int) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def cancelled_after(spark: SparkSession, seconds: float) -> Iterator[None]:
+    """Make the block fail if one of its jobs is still running after that long."""
+    timer = threading.Timer(seconds, spark.sparkContext.cancelAllJobs)
+    timer.start()
+    try:
+        yield
+    finally:
+        timer.cancel()
+
+
 def run_sql(statement: str, folder: Path | str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.golden import CLOCK, TABLES
-from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, sample_folder, utc
+from tests.support import assert_matches_sql, assert_rows, cancelled_after, rows_of, run_sql, sample_folder, utc
 from tillbook.clock import midnight
 from tillbook.models import anomalies, churn, failures, forecasts, reasons, segments
 from tillbook.plans.catalog import named_queries
@@ -337,6 +337,25 @@ def test_a_small_reason_is_found_among_a_million_rows_and_beyond_the_first_pass(
     assert_rows(groups.select("reason", "entry_count"), [("court order", 1501), ("reserve hold", 998_499)])
 
 
+def test_long_repeated_notes_are_not_compared_with_each_other(spark, frame):
+    # Notes made up for the test, all from the same few words.
+    words = "amount approved bank batch checked closed confirmed desk differs evening merchant missing receipt".split()
+    notes = [" ".join(note) for note in np.random.default_rng(0).choice(words, (3000, 40))]
+    rows = [(None, 1, f"{reason}: {note}", 1) for reason in ("fee waiver", "court order") for note in notes]
+    rows += [(None, 1, reason, 1) for reason in ("fee waiver", "court order")] * 2
+    with cancelled_after(spark, seconds=90):
+        groups = reasons.adjustment_reason_groups(frame("adjustments", rows * 2))
+        counts = groups.select("reason", "wording_count", "entry_count")
+        assert_rows(counts, [("court order", 3001, 6004), ("fee waiver", 3001, 6004)])
+
+
+def test_a_phrase_that_mentions_a_commoner_one_is_no_reason_however_rare_both_are(frame, monkeypatch):
+    monkeypatch.setattr(reasons, "_LEADING_PHRASES", 1)
+    texts = ["reserve hold"] * 9 + ["court order"] * 3 + ["undo court order"] * 2
+    groups = reasons.adjustment_reason_groups(frame("adjustments", [(None, 1, text, 1) for text in texts]))
+    assert_rows(groups.select("reason", "entry_count"), [("court order", 5), ("reserve hold", 9)])
+
+
 def test_reason_groups_account_for_every_adjustment(spark):
     adjustments = read_table(spark, sample_folder("sf0.01"), "adjustments")
     groups = as_pandas(reasons.adjustment_reason_groups(adjustments)).set_index("reason")

@@ -5,7 +5,8 @@ phrase if it has most of the phrase's character trigrams, which holds under all
 phrases that mention no commoner one, and each wording goes to the reason for which it has the most evidence.
 
 Learning goes in passes. Each looks at the commonest phrases that are still unexplained, as many as can be broadcast,
-and the passes go on until none is left. A reason is thus found however many other adjustments there are.
+and the passes go on until none is left. A reason is thus found however many other adjustments there are. A pass first
+settles which of its phrases are reasons, so that the other wordings are compared with those few alone.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ _CITATION = r"[,;(\[]\s*+\p{L}*+[\s#:.-]*+[0-9]+"
 _ACCENTED, _PLAIN = "áàâãäéèêëíìîïóòôõöúùûüçñ", "aaaaaeeeeiiiiooooouuuucn"
 # A pass takes no further phrase once it has this many characters of them.
 _CHARS_PER_PASS = 1_000_000
+# Most phrases mention one of this many commonest ones, and then need not be compared with each other.
+_LEADING_PHRASES = 32
 
 
 def adjustment_reason_groups(
@@ -48,7 +51,8 @@ def adjustment_reason_groups(
     )
     explained = []
     while not (phrases := _commonest(rest, min_uses, phrases_per_pass)).isEmpty():
-        assigned = written(rest.join(_assign_reasons(rest, phrases, min_overlap), "wording_id", "left"))
+        reasons = _reasons_among(phrases, min_overlap)
+        assigned = written(rest.join(_assign_reasons(rest, reasons, min_overlap), "wording_id", "left"))
         explained.append(assigned.where(present("reason")))
         rest = assigned.where(F.col("reason").isNull()).drop("reason")
 
@@ -82,33 +86,53 @@ def _commonest(wordings: DataFrame, min_uses: int, phrase_count: int) -> DataFra
     return written(fitting.withColumn("phrase_trigrams", _trigrams("phrase")))
 
 
-def _assign_reasons(wordings: DataFrame, phrases: DataFrame, min_overlap: float) -> DataFrame:
-    """The ``reason`` of each ``wording_id`` that has one among the phrases."""
-    spelt = wordings.select("wording_id", F.explode(F.array(_trigrams("wording"))).alias("trigrams"))
-    spelt = spelt.withColumn("trigram", F.explode("trigrams"))
+def _reasons_among(phrases: DataFrame, min_overlap: float) -> DataFrame:
+    """The phrases that mention no commoner one."""
+    order = Window.orderBy(F.desc("uses"), F.size("phrase_trigrams"), "phrase_id")
+    reasons = placed = phrases.withColumn("place", F.row_number().over(order))
+    leads = F.col("place") <= _LEADING_PHRASES
+    for is_rival in [leads, ~leads] if phrases.count() > _LEADING_PHRASES else [leads]:
+        spelt = reasons.selectExpr("place AS wording_id", "phrase_trigrams AS trigrams")
+        mentions = _mentions(spelt, placed.where(is_rival), min_overlap).where(F.col("place") < F.col("wording_id"))
+        reasons = written(reasons.join(mentions.selectExpr("wording_id AS place").distinct(), "place", "left_anti"))
+    return reasons
+
+
+def _assign_reasons(wordings: DataFrame, reasons: DataFrame, min_overlap: float) -> DataFrame:
+    """The ``reason`` of each ``wording_id`` that mentions any."""
+    spelt = written(_spread(wordings).select("wording_id", _trigrams("wording").alias("trigrams")))
+    # A long phrase with a typo beats a short word that is there whole; one that barely passes does not.
+    evidence = F.col("size") * F.col("overlap") ** 3
+    best = F.max_by("phrase_id", F.struct(evidence, "uses", "phrase_id")).alias("phrase_id")
+    chosen = _mentions(spelt, reasons, min_overlap).groupBy("wording_id").agg(best)
+    return chosen.join(F.broadcast(reasons), "phrase_id").select("wording_id", F.col("phrase").alias("reason"))
+
+
+def _mentions(spelt: DataFrame, phrases: DataFrame, min_overlap: float) -> DataFrame:
+    """Each ``wording_id`` with the phrases that its ``trigrams`` mention, their ``size`` and the ``overlap``."""
+    spelt = _spread(spelt)
+    held = spelt.select("wording_id", F.explode("trigrams").alias("trigram"))
     size, shared = F.size("phrase_trigrams"), F.size(F.array_intersect("trigrams", "phrase_trigrams"))
 
     # Whoever has most of a phrase's trigrams has one of its rarest, so no wording is tried for sharing a frequent one.
     listed = phrases.select("phrase_id", size.alias("size"), F.explode("phrase_trigrams").alias("trigram"))
-    rarity = F.row_number().over(Window.partitionBy("phrase_id").orderBy("count", "trigram"))
-    ranked = spelt.groupBy("trigram").count().join(F.broadcast(listed), "trigram").withColumn("rarity", rarity)
+    rarity = F.row_number().over(Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "trigram"))
+    ranked = listed.join(held.groupBy("trigram").count(), "trigram", "left").withColumn("rarity", rarity)
     may_be_missing = F.ceil(F.col("size") * (1 - min_overlap))
     telltales = ranked.where(F.col("rarity") <= may_be_missing + 1).select("trigram", "phrase_id")
-    mentions = written(
-        spelt.join(F.broadcast(telltales), "trigram")
+    # Long texts share many telltales, and are compared once all the same.
+    tried = held.join(F.broadcast(telltales), "trigram").select("wording_id", "phrase_id").distinct()
+    return (
+        tried.join(spelt, "wording_id")
         .join(F.broadcast(phrases), "phrase_id")
-        .select("wording_id", "phrase_id", "uses", size.alias("size"), (shared / size).alias("overlap"))
+        .withColumns({"size": size, "overlap": shared / size})
         .where(F.col("overlap") >= min_overlap)
-        .distinct()
     )
 
-    commonest = F.min_by("phrase_id", F.struct(-F.col("uses"), "size", "phrase_id")).alias("phrase_id")
-    reasons = mentions.groupBy("wording_id").agg(commonest).where(F.col("wording_id") == F.col("phrase_id"))
-    # A long phrase with a typo beats a short word that is there whole; one that barely passes does not.
-    evidence = F.col("size") * F.col("overlap") ** 3
-    best = F.max_by("phrase_id", F.struct(evidence, "uses", "phrase_id")).alias("phrase_id")
-    chosen = mentions.join(F.broadcast(reasons), "phrase_id", "left_semi").groupBy("wording_id").agg(best)
-    return chosen.join(F.broadcast(phrases), "phrase_id").select("wording_id", F.col("phrase").alias("reason"))
+
+def _spread(wordings: DataFrame) -> DataFrame:
+    """Wordings take much work for their bytes, so going by their size would leave them to a few tasks."""
+    return wordings.repartition(int(wordings.sparkSession.conf.get("spark.sql.shuffle.partitions")), "wording_id")
 
 
 def _trigrams(text: str) -> Column:
