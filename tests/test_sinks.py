@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward import NAMES
 from tests.golden import CLOCK
-from tests.support import assert_rows, stop_at_publication
+from tests.support import assert_rows, bytes_shuffled, stop_at_publication
 from tillbook.folders import Folder
 from tillbook.functions.times import local_day
 from tillbook.session import setting
@@ -185,6 +185,20 @@ def test_a_changed_row_leaves_the_other_files_of_its_day_alone(spark, open_table
     assert ids(table, [MONDAY]) == [1, 2, 3, 4, 7]
 
 
+@pytest.mark.parametrize("fits_broadcast", [True, False])
+def test_a_few_late_changes_do_not_shuffle_their_days(spark, open_table, readings, monkeypatch, fits_broadcast):
+    table, day = open_table(), "timestamp_seconds(1704067200 + id % 2 * 86400) AS observed_at"
+    table.replace(spark.range(200_000).selectExpr("id AS snapshot_id", "string(id) AS account", "0.0 AS balance", day))
+    if not fits_broadcast:
+        monkeypatch.setattr("tillbook.sinks.merge.MAX_BROADCAST_BYTES", 50)
+    late = readings((300_000, "2", MONDAY), (300_001, "3", WEDNESDAY), (0, "4", MONDAY), (300_002, "new", TUESDAY))
+    shuffled = bytes_shuffled(spark, lambda: upsert_latest(table, late, "account", ["snapshot_id"]))
+    assert shuffled < 50_000 or not fits_broadcast
+    assert ids(table, [MONDAY]) == [0, *range(4, 200_000, 2), 300_000]
+    assert ids(table, [TUESDAY]) == [1, *range(5, 200_000, 2), 300_002]
+    assert ids(table, [WEDNESDAY]) == [300_001]
+
+
 def test_small_files_of_a_day_do_not_pile_up(open_table, readings, monkeypatch):
     monkeypatch.setattr("tillbook.sinks.table._MAX_WRITES_PER_DAY", 3)
     table, file_counts = open_table(), []

@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegralType
 
 from tillbook.sinks.table import ROWS_PER_PAGE
 
-_MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_HASH_ENTRY = 40
 # Keys are gathered in so many blocks to each doubling of their distance from the median key, so in fewer than 2 ** 19.
 _BLOCKS_PER_DOUBLING = 4096
@@ -37,10 +37,10 @@ class KeySet:
             (median,) = rows.agg(F.percentile_approx(F.col(key).cast("double"), 0.5, 100)).first()
             distance = F.col(key) - F.lit(median)
             block = F.floor(F.signum(distance) * F.log2(F.abs(distance) + 1) * _BLOCKS_PER_DOUBLING)
-        size = F.sum(F.octet_length(F.col(key).cast("string")) + _BYTES_PER_HASH_ENTRY)
+        size = broadcast_bytes(key)
         blocks = rows.where(F.col(key).isNotNull()).groupBy(block.alias("block")).agg(F.min(key), F.max(key), size)
         _, lowest, highest, sizes = blocks.toArrow().to_pydict().values()
-        self._blocks, self._is_small = sorted(zip(lowest, highest)), sum(sizes) <= _MAX_BROADCAST_BYTES
+        self._blocks, self._is_small = sorted(zip(lowest, highest)), sum(sizes) <= MAX_BROADCAST_BYTES
 
     def is_near(self, margin: int = 0) -> Column:
         """A condition for the scan, which holds for every row whose key is within ``margin`` of one of the keys."""
@@ -65,6 +65,11 @@ class KeySet:
         return F.broadcast(keys) if self._is_small else keys
 
 
+def broadcast_bytes(key: str) -> Column:
+    """About how much memory a group's keys take when they are broadcast."""
+    return F.sum(F.octet_length(F.col(key).cast("string")) + _BYTES_PER_HASH_ENTRY)
+
+
 def _cut_at_gaps(blocks: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
     """Join sorted blocks across all but the widest gaps, and across any that is too narrow to skip much."""
     gaps = {place: after[0] - before[1] - 1 for place, (before, after) in enumerate(pairwise(blocks), 1)}

@@ -1,21 +1,28 @@
 """Merges of a batch into a stored table. Each is one step of the table and may safely be repeated.
 
-In a table that is filed by day, only the days or the files that the batch touches are rewritten.
+In a table that is filed by day, only the days or the files that the batch touches are rewritten. A file
+that loses few of its rows is copied without them, so that late changes to old days do not shuffle those days.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillbook.operators.keyed import newest, without_keys
 from tillbook.session import cached
-from tillbook.sinks.lookup import KeySet
+from tillbook.sinks.lookup import MAX_BROADCAST_BYTES, KeySet, broadcast_bytes
 from tillbook.sinks.table import StoredTable
 
+# A smaller file is joined with its day's new rows, so that small files do not pile up.
+_MIN_THINNED_BYTES = 256 << 10
+# A file is copied only if it is this many times the size of the keys that it loses, as those must be broadcast.
+_MIN_THINNED_RATIO = 8
+
 
 def upsert_latest(table: StoredTable, batch: DataFrame, key: str, order_by: Sequence[str], **labels: str | int) -> None:
     """Keep for each key the row that is highest in ``order_by``, be it stored or new. Nulls rank lowest.
@@ -64,13 +71,36 @@ def _merge_across_days(
     table: StoredTable, offered: DataFrame, key: str, order_by: Sequence[str], labels: dict[str, str | int]
 ) -> None:
     wanted, rank = KeySet(offered, key), F.struct(*order_by)
-    rivals = wanted.rows_in(table.located()).select(key, F.struct(rank.alias("rank"), "file").alias("rival"))
+    rival = F.struct(rank.alias("rank"), "file", "file_size").alias("rival")
+    rivals = wanted.rows_in(table.located()).select(key, rival)
     wins = F.col("rival").isNull() | (rank > F.col("rival.rank"))
     with cached(offered.join(rivals, key, "left").where(wins)) as winners:
+        moves = winners.groupBy("rival.file", "rival.file_size", table.day.alias("day"))
+        touched = moves.agg(broadcast_bytes(key).alias("key_bytes")).collect()
+        thinned = _losing_little(touched)
 
         def with_winners(stored: DataFrame) -> DataFrame:
-            return stored.join(wanted.keys_of(winners), key, "left_anti").unionByName(winners.drop("rival"))
-
-        if touched := winners.select("rival.file", table.day).distinct().collect():
-            files, days = zip(*touched)
-            table.rewrite_files(filter(None, files), days, with_winners, **labels)
+            losers = wanted.keys_of(winners.where(F.col("rival").isNotNull()))
+            return stored.join(losers, key, "left_anti").unionByName(winners.drop("rival"))
+
+        def without_losers(stored: DataFrame) -> DataFrame:
+            losers = winners.where(F.col("rival.file").isin(thinned)).select(key)
+            return stored.join(F.broadcast(losers), key, "left_anti")
+
+        if touched:
+            files, days = [move.file for move in touched if move.file], [move.day for move in touched]
+            table.rewrite_files(files, days, with_winners, thinned, without_losers, **labels)
+
+
+def _losing_little(moves: Sequence[Row]) -> list[str]:
+    """The large files that lose the least for their size, as far as the keys that they lose can be broadcast."""
+    losses = Counter()
+    for move in moves:
+        if move.file and move.file_size >= _MIN_THINNED_BYTES:
+            losses[move.file, move.file_size] += move.key_bytes
+    files, room = [], MAX_BROADCAST_BYTES
+    for share, key_bytes, file in sorted((lost / size, lost, file) for (file, size), lost in losses.items()):
+        if share * _MIN_THINNED_RATIO <= 1 and key_bytes <= room:
+            files.append(file)
+            room -= key_bytes
+    return files

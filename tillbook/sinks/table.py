@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.folders import Folder
 from tillbook.functions.times import within_calendar
-from tillbook.session import no_rows
+from tillbook.session import in_session, no_rows, session_with
 from tillbook.sources.formats import read_options, write_options
 
 # How long a replaced version stays readable by default, for readers that are still at work on it.
@@ -37,7 +37,12 @@ ROWS_PER_PAGE = 2000
 _WHOLE = "all"
 # A day whose files come from more writes than this is rewritten whole, so that small files do not pile up.
 _MAX_WRITES_PER_DAY = 32
-_SORTED_FILES = {"parquet.block.size": str(32 << 20), "parquet.page.row.count.limit": str(ROWS_PER_PAGE)}
+_ROW_GROUP_BYTES = str(32 << 20)
+_SORTED_FILES = {
+    "compression": "zstd",
+    "parquet.block.size": _ROW_GROUP_BYTES,
+    "parquet.page.row.count.limit": str(ROWS_PER_PAGE),
+}
 
 
 @dataclass(frozen=True)
@@ -125,9 +130,11 @@ class StoredTable:
         return self._load(folders) if folders else no_rows(self.spark, self.schema)
 
     def located(self) -> DataFrame:
-        """The current rows of a table that is filed by day, each with the name of its ``file``."""
-        name = F.substring_index("_metadata.file_path", "/", -4) if self.parts() else F.lit(None).cast("string")
-        return self.read().withColumn("file", name)
+        """The rows of a table that is filed by day, each with the name of its ``file`` and the ``file_size``."""
+        name, size = F.substring_index("_metadata.file_path", "/", -4), F.col("_metadata.file_size")
+        if not self.parts():
+            name, size = F.lit(None).cast("string"), F.lit(None).cast("long")
+        return self.read().withColumns({"file": name, "file_size": size})
 
     def replace(self, rows: DataFrame, *, keep_if_empty: bool = False, **labels: str | int) -> bool:
         """Make ``rows`` the whole table, and say whether that happened. Unless filed by day, they keep their order."""
@@ -148,20 +155,30 @@ class StoredTable:
         return True
 
     def rewrite_files(
-        self, files: Iterable[str], days: Iterable[date], change: Callable[[DataFrame], DataFrame], **labels: str | int
+        self,
+        files: Iterable[str],
+        days: Iterable[date],
+        change: Callable[[DataFrame], DataFrame],
+        thinned: Iterable[str] = (),
+        thin: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        **labels: str | int,
     ) -> None:
         """Replace some files of :meth:`located` by what ``change`` makes of their rows, and keep their days' others.
 
-        ``days`` must hold all days on which the result has rows that are new there.
+        ``days`` must hold all days on which the result has rows that are new there. The files that are
+        ``thinned`` go through ``thin`` instead, which only takes rows out. What it leaves is copied without a shuffle.
         """
-        current, dropped, staying = self._current(), set(files), {}
+        thinned = set(thinned)
+        current, dropped, staying = self._current(), set(files) | thinned, {}
         for part in _parts(days) | {file.split("/")[2].removeprefix("part=") for file in dropped}:
             others = set(self._files_of(current, part)) - dropped
             if len(set(map(_write_of, others))) >= _MAX_WRITES_PER_DAY:
                 dropped |= others
             staying[part] = sorted(others - dropped)
-        paths = [f"{self._root.path}/{file}" for file in dropped]
-        written = self._adopt(self._write(change(self._load(paths) if paths else no_rows(self.spark, self.schema))))
+        paths = [f"{self._root.path}/{file}" for file in dropped - thinned]
+        changed = change(self._load(paths) if paths else no_rows(self.spark, self.schema))
+        copied = [thin(self._load_for_copy(thinned))] if thinned else []
+        written = self._adopt(self._write(changed, *copied))
         version = current.next(set(staying), written, labels)
         version.files.update((part, files) for part, files in staying.items() if files)
         version.dropped.extend(sorted(dropped))
@@ -185,16 +202,29 @@ class StoredTable:
     def _load(self, folders: list[str]) -> DataFrame:
         return self.spark.read.load(folders, self.file_format, self.schema, **read_options(self.file_format))
 
-    def _write(self, rows: DataFrame) -> str:
-        """Write the rows to a new folder that no version names yet, and return that folder."""
+    def _load_for_copy(self, files: Iterable[str]) -> DataFrame:
+        """The files' rows, in tasks that are small enough to sort them in memory."""
+        reader = session_with(self.spark, {"spark.sql.files.maxPartitionBytes": _ROW_GROUP_BYTES}).read
+        paths = [f"{self._root.path}/{file}" for file in files]
+        rows = reader.load(paths, self.file_format, self.schema, **read_options(self.file_format))
+        return in_session(self.spark, rows)
+
+    def _write(self, rows: DataFrame, *copied: DataFrame) -> str:
+        """Write the rows to a new folder that no version names yet, and return that folder.
+
+        ``copied`` rows come from the files of a table that is filed by day, so they need no grouping by day.
+        """
         rows, write = rows.to(self.schema), f"data/{int(time.time())}-{uuid.uuid4().hex}"
         keys, options = [self._sorted_by] if self._sorted_by else [], write_options(self.file_format)
         if self.day is None:
             writer = rows.orderBy(keys).write if keys else rows.write
         else:
-            filed = rows.withColumn("part", self.day.cast("string"))
+            part = self.day.cast("string")
             # Rebalancing gives a quiet day one file and spreads a busy day over as many tasks as its size needs.
-            writer = filed.hint("rebalance", "part").sortWithinPartitions("part", *keys).write.partitionBy("part")
+            filed = rows.withColumn("part", part).hint("rebalance", "part")
+            for some in copied:
+                filed = filed.unionByName(some.to(self.schema).withColumn("part", part))
+            writer = filed.sortWithinPartitions("part", *keys).write.partitionBy("part")
         writer.save(f"{self._root.path}/{write}", self.file_format, **options | (_SORTED_FILES if keys else {}))
         return write
 
