@@ -12,12 +12,21 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.golden import CLOCK, TABLES
-from tests.support import add_file, arrow_table, assert_matches_sql, assert_rows, stop_at_publication, utc
-from tillbook import JdbcSource, Reports
+from tests.support import (
+    add_file,
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    bytes_shuffled,
+    stop_at_publication,
+    utc,
+)
+from tillbook import FileSource, JdbcSource, Reports
 from tillbook.folders import Folder
 from tillbook.jobs.accounting import post_feeds
 from tillbook.jobs.capture import capture_changes
 from tillbook.jobs.refresh import refresh_bank_board
+from tillbook.operators import checksums
 from tillbook.plans import bank, feeds, live
 from tillbook.plans.catalog import named_statements
 from tillbook.plans.defaults import PINNED_CLOCK
@@ -106,6 +115,39 @@ def test_a_poll_that_stops_before_or_after_its_record_loses_and_doubles_nothing(
     assert_rows(poll(3, (1, "a", 1)), [(1, 1, "a", times[0]), (1, 2, "b", times[2]), (1, 3, "a", times[3])])
 
 
+@pytest.mark.parametrize("spacing", [1, 10**13])
+def test_a_poll_shuffles_only_the_neighbours_of_changed_payments(spark, frame, reports, spacing):
+    def capture(minutes, status):
+        ids = spark.range(-100_000, 100_000).selectExpr(f"id * {spacing} AS payment_id", f"{status} AS status")
+        table = ids.crossJoin(frame("payments", [{"amount": 5}]).drop(*ids.columns))
+        source = SimpleNamespace(spark=spark, table=lambda name: table)
+        capture_changes(source, reports, minutes_later(minutes))
+
+    capture(0, "'PAID'")
+    assert bytes_shuffled(spark, lambda: capture(1, "if(id IN (-70000, 3), 'paid', 'PAID')")) < 600_000
+    feed = FileSource(spark, reports.folder).table("payment_changes").select("payment_id", "version", "status")
+    assert_rows(feed.where("version > 1"), [(-70_000 * spacing, 2, "paid"), (3 * spacing, 2, "paid")])
+    assert feed.count() == 200_002
+
+
+def test_a_change_that_is_undone_after_a_stop_before_the_checksums_is_noticed(poll):
+    poll(0, (1, "a", 1))
+    with stop_at_publication(2):
+        poll(1, (1, "b", 1))
+    assert_rows(poll(2, (1, "a", 1)).select("version", "status"), [(1, "a"), (2, "b"), (3, "a")])
+
+
+def test_checksums_notice_a_moved_null_and_a_change_to_both_copies_of_a_row(frame):
+    tables = [[(1, 1, "a", None)], [(1, 1, None, "a")], [(1, 1, "a")] * 2, [(1, 1, "b")] * 2]
+    assert len({checksums.block_checksums(frame("payments", rows), "payment_id", 6).first() for rows in tables}) == 4
+
+
+def test_too_many_blocks_are_widened_and_lose_no_row(spark, monkeypatch):
+    monkeypatch.setattr(checksums, "_MAX_BROADCAST_BLOCKS", 2)
+    keep = checksums.within_blocks(spark.range(-1, 2).toDF("block"), "id", 1)
+    assert_rows(keep(spark.range(-50, 50)), [(n,) for n in range(-8, 8)])
+
+
 def test_postings_and_reversals_worked_out_by_hand(frame, reports):
     def post(*versions, adjustments=()):
         rows = [(7, 1, *codes, "p", amount, None, None, n, at, at) for n, *codes, amount, at in versions]

@@ -3,6 +3,9 @@
 A poll writes its changes to an outbox, records them in the journal of what was last seen, and only then moves the files
 into the feed. The journal's entry decides: a poll that stopped before it has left nothing in the feed, and the next
 poll finishes the delivery of one that stopped after it.
+
+Few payments change between polls. So a poll also leaves a 120-bit checksum of each block of neighbouring ids, and the
+next one shuffles, and compares value by value, only the payments in blocks whose checksum is no longer the same.
 """
 
 from __future__ import annotations
@@ -17,14 +20,18 @@ from tillbook.clock import Clock
 from tillbook.folders import Folder
 from tillbook.functions.numbers import or_zero
 from tillbook.functions.times import micros
+from tillbook.operators.checksums import CHECKSUM_COLUMNS, block_bits, block_checksums, within_blocks
 from tillbook.operators.keyed import newest
+from tillbook.session import cached, written_densely
 from tillbook.sinks.reports import Reports
 from tillbook.sources.readers import FileSource, Source
-from tillbook.sources.schemas import SCHEMAS, conform
+from tillbook.sources.schemas import LONG, SCHEMAS, conform, schema_of
 from tillbook.streaming.journal import Journal
 
 _FEED = "payment_changes.parquet"
+_CHECKSUMS = schema_of(**dict.fromkeys(["block", *CHECKSUM_COLUMNS, "batch_id"], LONG))
 _highest = partial(newest, keys=["payment_id"], order_by=["version"])
+_latest = partial(newest, keys=["block"], order_by=["batch_id"])
 
 
 def capture_changes(source: Source, output: Reports, clock: Clock) -> FileSource:
@@ -33,18 +40,17 @@ def capture_changes(source: Source, output: Reports, clock: Clock) -> FileSource
     The whole table is read, once, since any payment may change however old it is. A poll that finds no difference adds
     nothing, and neither does one at an earlier clock than the last that did.
     """
-    root, schema = Folder(output.spark, output.folder), SCHEMAS["payment_changes"]
-    seen = Journal(output, "capture/seen", schema, "payment_id")
+    root = Folder(output.spark, output.folder)
+    seen = Journal(output, "capture/seen", SCHEMAS["payment_changes"], "payment_id", is_sorted=False)
+    checksums = Journal(output, "capture/checksums", _CHECKSUMS, "block", is_sorted=False)
     _deliver(root, seen)
     if micros(clock.now) >= (seen.table.label("polled_at") or micros(clock.now)):
-        outbox = f"streams/capture/outbox/{uuid.uuid4().hex}"
-        changes = changes_since(conform(source.table("payments"), "payments"), seen.table.read(), clock)
-        changes.hint("rebalance").write.parquet(f"{root.path}/{outbox}")
-        changes = output.spark.read.schema(schema).parquet(f"{root.path}/{outbox}")
-        if not seen.table.exists() or not changes.isEmpty():
-            seen.add(changes, seen.next_batch_id(), _highest, outbox=outbox, polled_at=micros(clock.now))
-            _deliver(root, seen)
-        root.remove(outbox)
+        payments = conform(source.table("payments"), "payments")
+        if seen.table.exists():
+            _compare(payments, root, seen, checksums, clock)
+        else:
+            _record(changes_since(payments, seen.table.read(), clock), root, seen, clock)
+            _renew_checksums(seen.table.read().select(payments.columns), seen, checksums)
     return FileSource(output.spark, output.folder)
 
 
@@ -56,6 +62,48 @@ def changes_since(payments: DataFrame, feed: DataFrame, clock: Clock) -> DataFra
     return differing.select(*payments.columns, (or_zero("version") + 1).alias("version"), *times)
 
 
+def _compare(payments: DataFrame, root: Folder, seen: Journal, checksums: Journal, clock: Clock) -> None:
+    """Record what differs from the last poll, going by one copy of the table, which may be changing meanwhile."""
+    scratch, label = f"streams/capture/polls/{uuid.uuid4().hex}", checksums.table.label
+    try:
+        polled = written_densely(payments, f"{root.path}/{scratch}/payments")
+        # Checksums lag behind after a stop, and blocks that were cut for a far smaller table may no longer suit it.
+        if label("valid_before") != seen.next_batch_id() or polled.count() > 2 * label("cut_for_rows"):
+            _record(changes_since(polled, seen.table.read(), clock).hint("rebalance"), root, seen, clock)
+            _renew_checksums(polled, seen, checksums)
+            return
+        bits, known = label("block_bits"), _latest(checksums.table.read())
+        differing = block_checksums(polled, "payment_id", bits).join(known, ["block", *CHECKSUM_COLUMNS], "left_anti")
+        differing = written_densely(differing, f"{root.path}/{scratch}/blocks")
+        if not differing.isEmpty():
+            suspects = within_blocks(differing, "payment_id", bits)
+            changes = changes_since(suspects(polled), suspects(seen.table.read()), clock)
+            _record(changes.hint("rebalance"), root, seen, clock)
+            batch_id = checksums.next_batch_id()
+            differing = differing.withColumn("batch_id", F.lit(batch_id))
+            checksums.add(differing, batch_id, _latest, valid_before=seen.next_batch_id())
+    finally:
+        root.remove(scratch)
+
+
+def _renew_checksums(polled: DataFrame, seen: Journal, checksums: Journal) -> None:
+    """Replace all checksums by those of a poll that has been recorded."""
+    bits, batch_id = block_bits(polled, "payment_id"), checksums.next_batch_id()
+    labels = {"valid_before": seen.next_batch_id(), "block_bits": bits, "cut_for_rows": polled.count()}
+    with cached(block_checksums(polled, "payment_id", bits).withColumn("batch_id", F.lit(batch_id))) as fresh:
+        checksums.add(fresh, batch_id, lambda rows: rows.where(rows.batch_id == batch_id), merge_all=True, **labels)
+
+
+def _record(changes: DataFrame, root: Folder, seen: Journal, clock: Clock) -> None:
+    outbox = f"streams/capture/outbox/{uuid.uuid4().hex}"
+    changes.write.parquet(f"{root.path}/{outbox}", compression="zstd")
+    changes = seen.table.spark.read.schema(seen.table.schema).parquet(f"{root.path}/{outbox}")
+    if not seen.table.exists() or not changes.isEmpty():
+        seen.add(changes, seen.next_batch_id(), _highest, outbox=outbox, polled_at=micros(clock.now))
+        _deliver(root, seen)
+    root.remove(outbox)
+
+
 def _deliver(root: Folder, seen: Journal) -> None:
     if outbox := seen.table.label("outbox"):
         for name in root.names_in(outbox):

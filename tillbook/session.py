@@ -71,6 +71,13 @@ def written(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def written_densely(rows: DataFrame, path: str) -> DataFrame:
+    """Like :func:`written`, for a copy of a whole table: at a new ``path``, with ids and times stored as deltas."""
+    with setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+        rows.write.option("parquet.writer.version", "v2").parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimiser knows to be empty."""
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)

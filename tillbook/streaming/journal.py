@@ -20,10 +20,12 @@ class Journal:
 
     A batch is merged with the latest parts as long as those are not twice its size. That keeps the parts few, rewrites
     a row only a few times in its life, and never makes a small batch rewrite a large first load.
+
+    A journal that is only ever read whole can do without the order, which saves shuffling what is added.
     """
 
-    def __init__(self, reports: Reports, name: str, schema: StructType, key: str) -> None:
-        self.table, self._key = reports.table(f"streams/{name}", schema, sorted_by=key), key
+    def __init__(self, reports: Reports, name: str, schema: StructType, key: str, *, is_sorted: bool = True) -> None:
+        self.table, self._key = reports.table(f"streams/{name}", schema, sorted_by=key if is_sorted else None), key
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch was added already, before a stop made the stream repeat it."""
