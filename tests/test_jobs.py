@@ -167,6 +167,38 @@ def test_one_feed_file_is_merged_in_stored_batches_in_the_order_of_receipt(spark
     assert_rows(load.merge_payment_changes(source, store).read().select("payment_id"), [(10,), (20,), (30,)])
 
 
+def test_a_backlog_copies_and_searches_a_large_old_file_only_once(spark, tmp_path, monkeypatch):
+    old = [{"payment_id": n, "merchant_id": n**5 % 2**61, "created_at": "2024-01-01"} for n in range(50_000)]
+    add_file(tmp_path, "payments", old)
+    late = [(7, 1, 10), (20_000, 1, 15), (7, 2, 20), (40_000, 3, 20), (40_000, 2, 25), (60_000, 1, 25)]
+    changes = [{"payment_id": n, "version": version, "received_at": f"2024-03-{day}"} for n, version, day in late]
+    add_file(tmp_path, "payment_changes", changes)
+    searched, located = [], StoredTable.located
+    monkeypatch.setattr(StoredTable, "located", lambda *given: searched.append(rows := located(*given)) or rows)
+
+    merged = load.merge_payment_changes(FileSource(spark, str(tmp_path)), StoredSource(spark, f"{tmp_path}/store"))
+
+    assert_matches_sql(merged.read(), named_statements()["merge_payment_changes"], tmp_path)
+    assert sum(file.stat().st_size > 256 << 10 for file in (tmp_path / "store").rglob("part-*.parquet")) == 2
+    assert sum(rows.count() > 10 for rows in searched) == 1
+
+
+@pytest.mark.parametrize("last_write", [2, 3])
+def test_a_backlog_keeps_null_and_repeated_ids_across_a_stop(spark, tmp_path, monkeypatch, last_write):
+    monkeypatch.setattr("tillbook.sinks.merge._MIN_THINNED_BYTES", 0)
+    source, store = FileSource(spark, str(tmp_path)), StoredSource(spark, f"{tmp_path}/store")
+    ids = [None, None, 1, 2, *range(1, 1000)]
+    add_file(tmp_path, "payments", [{"payment_id": n} for n in ids])
+    late = [(1, 1, 10), (None, 1, 15), (3, None, 15), (4, 2, 20), (4, 2, 20), (4, 1, 25)]
+    changes = [{"payment_id": n, "version": version, "received_at": f"2024-03-{day}"} for n, version, day in late]
+    add_file(tmp_path, "payment_changes", changes)
+    with stop_at_publication(last_write):
+        load.merge_payment_changes(source, store)
+    assert_rows(store.table("payments").select("payment_id"), [(n,) for n in ids])
+    merged = load.merge_payment_changes(source, store).read().select("payment_id", "version")
+    assert_rows(merged, [(n, {1: 1, 4: 2}.get(n)) for n in ids])
+
+
 def test_compaction_survives_a_stop_and_keeps_what_arrives_meanwhile(spark, frame, tmp_path, monkeypatch):
     def changes(*rows):
         names = ("payment_id", "version", "received_at")

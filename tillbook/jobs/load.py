merge_payment_changes: copy old files once per backlog, not per batch

Symptom: With several batches waiting, each one searched and copied the same large old files to take out a few late changes.
Evidence: On 2.7 million payments and 1.4 million changes in five batches, each batch searched 0.6 to 1.1 million stored rows and copied 1.0 to 1.5 million.
Fix: Before three or more batches from a file feed, the stored rows with their ids are moved out of the large files once. The batches are still stored one by one, and skip the files that hold none of those ids.
Effect: at 1 GB of input CPU 1660 -> 1591 s, shuffle 2.28 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 14.96 -> 15.19 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 339 -> 338 MB; at 6 GB of input CPU 7576 -> 5260 s, shuffle 15.95 -> 14.11 GB, spill 0.00 -> 0.00 GB, read 91.53 -> 89.85 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1783 -> 1447 s, shuffle 2.27 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 14.76 -> 14.53 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 339 -> 338 MB.

@@ -16,7 +16,7 @@ from tillbook.functions.times import floor_to, micros
 from tillbook.operators.audit import control_totals
 from tillbook.operators.keyed import stacked
 from tillbook.session import no_rows, run_together
-from tillbook.sinks.merge import upsert_latest
+from tillbook.sinks.merge import set_aside, upsert_latest
 from tillbook.sinks.reports import Reports
 from tillbook.sinks.table import StoredTable
 from tillbook.sources.export import LOADED, REJECTED, check_export
@@ -24,6 +24,9 @@ from tillbook.sources.readers import FileSource, Source, StoredSource, last_acti
 from tillbook.sources.schemas import INSTANT, LONG, SCHEMAS, TEXT, schema_of
 from tillbook.streaming.runner import UNTIL_DRAINED, start
 
+# Setting rows aside reads their files twice, so it pays only from this many batches on.
+_MIN_BACKLOG_BATCHES = 3
+
 
 def copy_source(source: Source, store: StoredSource) -> DataFrame:
     """Store the four database tables under their declared names and types, and return the copies' control totals."""
@@ -78,9 +81,13 @@ def merge_payment_changes(source: Source, store: StoredSource, span: timedelta =
 
     def merge(arrived: DataFrame, _: int = 0) -> None:
         starts = arrived.select(floor_to(F.unix_micros("received_at"), micros(span))).distinct().collect()
+        # A feed in a database may gain keys between two reads, so no stored file can be ruled out in advance.
+        is_backlog = len(starts) >= _MIN_BACKLOG_BATCHES and isinstance(source, FileSource)
+        unaffected = set_aside(table, arrived, "payment_id") if is_backlog else set()
         for (first,) in sorted(starts):
             bounds = (F.timestamp_micros(F.lit(instant)) for instant in (first, first + micros(span) - 1))
-            upsert_latest(table, arrived.where(F.col("received_at").between(*bounds)), "payment_id", ["version"])
+            batch = arrived.where(F.col("received_at").between(*bounds))
+            upsert_latest(table, batch, "payment_id", ["version"], unaffected=unaffected)
 
     if isinstance(source, FileSource):
         name, progress = f"merge_{table.label('copy_id')}", Reports(store.spark, store.folder)

@@ -7,7 +7,7 @@ that loses few of its rows is copied without them, so that late changes to old d
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Sequence, Set
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row
@@ -24,11 +24,20 @@ _MIN_THINNED_BYTES = 256 << 10
 _MIN_THINNED_RATIO = 8
 
 
-def upsert_latest(table: StoredTable, batch: DataFrame, key: str, order_by: Sequence[str], **labels: str | int) -> None:
+def upsert_latest(
+    table: StoredTable,
+    batch: DataFrame,
+    key: str,
+    order_by: Sequence[str],
+    *,
+    unaffected: Set[str] = frozenset(),
+    **labels: str | int,
+) -> None:
     """Keep for each key the row that is highest in ``order_by``, be it stored or new. Nulls rank lowest.
 
     Keys that the batch lacks keep their rows, and rows without a key are ignored. A new row may belong to another
-    day than the one it replaces. Of a table that is filed by day, only the files that lose a row are rewritten.
+    day than the one it replaces. Of a table that is filed by day, only the files that lose a row are rewritten, and
+    those that :func:`set_aside` found to be ``unaffected`` are not searched.
     """
     batch = batch.where(F.col(key).isNotNull()).to(table.schema)
     if table.day is None:
@@ -37,7 +46,29 @@ def upsert_latest(table: StoredTable, batch: DataFrame, key: str, order_by: Sequ
         table.replace_days(newest(batch, [key], order_by), **labels)
     else:
         with cached(newest(batch, [key], order_by)) as offered:
-            _merge_across_days(table, offered, key, order_by, labels)
+            _merge_across_days(table, offered, key, order_by, unaffected, labels)
+
+
+def set_aside(table: StoredTable, backlog: DataFrame, key: str) -> set[str]:
+    """Prepare a table that is filed by day for a backlog of batches, and return the files that have none of its keys.
+
+    Every batch would search and copy the same large files for a few late changes. So the stored rows with the
+    backlog's keys are moved out of those files once, into small ones. The table's rows stay the same.
+    """
+    with (
+        cached(backlog.select(key).distinct()) as keys,
+        cached(KeySet(keys, key).rows_in(table.located()).select(key, "file", "file_size")) as found,
+    ):
+        touched = found.groupBy("file", "file_size").agg(broadcast_bytes(key).alias("key_bytes")).collect()
+        unaffected = table.files() - {holder.file for holder in touched}
+        if large := _losing_little(touched):
+            moving = F.broadcast(found.where(F.col("file").isin(large)).select(key))
+            unaffected |= table.split_files(
+                large,
+                thin=lambda stored: stored.join(moving, key, "left_anti"),
+                take=lambda stored: stored.join(moving, key, "left_semi"),
+            )
+    return unaffected
 
 
 def upsert(table: StoredTable, batch: DataFrame, keys: Sequence[str], keep: Column | None = None) -> list[date]:
@@ -68,11 +99,16 @@ def accumulate(table: StoredTable, moves: DataFrame, keys: Sequence[str], count:
 
 
 def _merge_across_days(
-    table: StoredTable, offered: DataFrame, key: str, order_by: Sequence[str], labels: dict[str, str | int]
+    table: StoredTable,
+    offered: DataFrame,
+    key: str,
+    order_by: Sequence[str],
+    unaffected: Set[str],
+    labels: dict[str, str | int],
 ) -> None:
     wanted, rank = KeySet(offered, key), F.struct(*order_by)
     rival = F.struct(rank.alias("rank"), "file", "file_size").alias("rival")
-    rivals = wanted.rows_in(table.located()).select(key, rival)
+    rivals = wanted.rows_in(table.located(unaffected)).select(key, rival)
     wins = F.col("rival").isNull() | (rank > F.col("rival.rank"))
     with cached(offered.join(rivals, key, "left").where(wins)) as winners:
         moves = winners.groupBy("rival.file", "rival.file_size", table.day.alias("day"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Set
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from datetime import date, timedelta
@@ -129,12 +129,22 @@ class StoredTable:
         folders = self.folders(days)
         return self._load(folders) if folders else no_rows(self.spark, self.schema)
 
-    def located(self) -> DataFrame:
-        """The rows of a table that is filed by day, each with the name of its ``file`` and the ``file_size``."""
+    def files(self) -> set[str]:
+        """The current files of a table that is filed by day, as :meth:`located` names them."""
+        current = self._current()
+        return {file for part in current.parts for file in self._files_of(current, part)}
+
+    def located(self, skipped: Set[str] = frozenset()) -> DataFrame:
+        """The rows of a table that is filed by day, each with the name of its ``file`` and the ``file_size``.
+
+        The files that are ``skipped`` are not opened.
+        """
+        paths = [f"{self._root.path}/{file}" for file in sorted(self.files() - skipped)] if skipped else self.folders()
+        rows = self._load(paths) if paths else no_rows(self.spark, self.schema)
         name, size = F.substring_index("_metadata.file_path", "/", -4), F.col("_metadata.file_size")
-        if not self.parts():
+        if not paths:
             name, size = F.lit(None).cast("string"), F.lit(None).cast("long")
-        return self.read().withColumns({"file": name, "file_size": size})
+        return rows.withColumns({"file": name, "file_size": size})
 
     def replace(self, rows: DataFrame, *, keep_if_empty: bool = False, **labels: str | int) -> bool:
         """Make ``rows`` the whole table, and say whether that happened. Unless filed by day, they keep their order."""
@@ -170,7 +180,7 @@ class StoredTable:
         """
         thinned = set(thinned)
         current, dropped, staying = self._current(), set(files) | thinned, {}
-        for part in _parts(days) | {file.split("/")[2].removeprefix("part=") for file in dropped}:
+        for part in _parts(days) | set(map(_part_of, dropped)):
             others = set(self._files_of(current, part)) - dropped
             if len(set(map(_write_of, others))) >= _MAX_WRITES_PER_DAY:
                 dropped |= others
@@ -184,6 +194,26 @@ class StoredTable:
         version.dropped.extend(sorted(dropped))
         self._publish(version)
 
+    def split_files(
+        self, files: Iterable[str], thin: Callable[[DataFrame], DataFrame], take: Callable[[DataFrame], DataFrame]
+    ) -> set[str]:
+        """Replace some files of :meth:`located` by thinned copies and by files of the rest, and return the copies.
+
+        ``take`` must keep exactly the rows that ``thin`` leaves out. Only those are shuffled.
+        """
+        current, dropped = self._current(), set(files)
+        rows = self._load_for_copy(dropped)
+        thinned = self._adopt(self._write(no_rows(self.spark, self.schema), thin(rows)))
+        copies = {part: self._files_in(folder) for part, folder in thinned.items()}
+        parts = set(map(_part_of, dropped))
+        version = current.next(parts, self._adopt(self._write(take(rows))), {})
+        for part in parts:
+            if staying := sorted({*self._files_of(current, part), *copies.get(part, ())} - dropped):
+                version.files[part] = staying
+        version.dropped.extend(sorted(dropped))
+        self._publish(version)
+        return {file for of_part in copies.values() for file in of_part}
+
     def add_part(self, name: str, rows: DataFrame, instead_of: Iterable[str] = (), **labels: str | int) -> None:
         """Add ``rows`` as a part and take others out in the same step. Parts added meanwhile by anyone else stay."""
         (folder,) = self._adopt(self._write(rows)).values()
@@ -193,8 +223,10 @@ class StoredTable:
 
     def _files_of(self, version: _Version, part: str) -> list[str]:
         folder = version.folders.get(part)
-        names = [name for name in self._root.names_in(folder) if name.startswith("part-")] if folder else []
-        return [*version.files.get(part, ()), *(f"{folder}/{name}" for name in names)]
+        return [*version.files.get(part, ()), *(self._files_in(folder) if folder else ())]
+
+    def _files_in(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._root.names_in(folder) if name.startswith("part-")]
 
     def _current(self) -> _Version:
         return next(_newest_first(self._root), _Version())
@@ -288,6 +320,10 @@ def _write_of(path: str) -> str:
     return _enclosing(path)[0]
 
 
+def _part_of(file: str) -> str:
+    return file.split("/")[2].removeprefix("part=")
+
+
 def _enclosing(path: str) -> list[str]:
     """The write that a path lies in, and so on down to the path itself."""
     steps = path.split("/")
