@@ -148,6 +148,30 @@ def test_too_many_blocks_are_widened_and_lose_no_row(spark, monkeypatch):
     assert_rows(keep(spark.range(-50, 50)), [(n,) for n in range(-8, 8)])
 
 
+def test_rows_far_from_the_changed_blocks_are_not_read(spark, tmp_path):
+    spark.range(0, 100_000, numPartitions=10).write.parquet(path := f"{tmp_path}/rows")
+    keep = checksums.within_blocks(spark.createDataFrame([(1500,), (1502,)], "block long"), "id", 6)
+    kept = keep(spark.read.parquet(path))
+    assert sorted(row.id for row in kept.collect()) == [*range(96_000, 96_064), *range(96_128, 96_192)]
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(id,96000), LessThanOrEqual(id,96191)" in plan
+
+
+@pytest.mark.parametrize("ids", [[], [None], [None, 5, 5], [-(2**63), 2**63 - 1]])
+def test_blocks_of_null_repeated_and_extreme_keys_keep_their_rows(spark, ids):
+    rows = spark.createDataFrame([(n,) for n in [*ids, 1000]], "id long")
+    blocks = spark.createDataFrame([(n and n >> 6,) for n in ids], "block long")
+    assert_rows(checksums.within_blocks(blocks, "id", 6)(rows), [(n,) for n in ids])
+
+
+def test_polls_of_an_empty_table_and_of_rows_without_an_id(poll):
+    for minutes in range(2):
+        assert_rows(poll(minutes), [])
+    rows = [(1, "a", 1), (None, "b", 1)]
+    poll(2, *rows)
+    assert_rows(poll(3, *rows).select("payment_id", "version"), [(1, 1), (None, 1), (None, 1)])
+
+
 def test_postings_and_reversals_worked_out_by_hand(frame, reports):
     def post(*versions, adjustments=()):
         rows = [(7, 1, *codes, "p", amount, None, None, n, at, at) for n, *codes, amount, at in versions]

@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillbook.clock import Clock
@@ -66,16 +66,16 @@ def _compare(payments: DataFrame, root: Folder, seen: Journal, checksums: Journa
     """Record what differs from the last poll, going by one copy of the table, which may be changing meanwhile."""
     scratch, label = f"streams/capture/polls/{uuid.uuid4().hex}", checksums.table.label
     try:
-        polled = written_densely(payments, f"{root.path}/{scratch}/payments")
+        polled, row_count = _written_and_counted(payments, f"{root.path}/{scratch}/payments")
         # Checksums lag behind after a stop, and blocks that were cut for a far smaller table may no longer suit it.
-        if label("valid_before") != seen.next_batch_id() or polled.count() > 2 * label("cut_for_rows"):
+        if label("valid_before") != seen.next_batch_id() or row_count > 2 * label("cut_for_rows"):
             _record(changes_since(polled, seen.table.read(), clock).hint("rebalance"), root, seen, clock)
             _renew_checksums(polled, seen, checksums)
             return
         bits, known = label("block_bits"), _latest(checksums.table.read())
         differing = block_checksums(polled, "payment_id", bits).join(known, ["block", *CHECKSUM_COLUMNS], "left_anti")
-        differing = written_densely(differing, f"{root.path}/{scratch}/blocks")
-        if not differing.isEmpty():
+        differing, differing_count = _written_and_counted(differing, f"{root.path}/{scratch}/blocks")
+        if differing_count:
             suspects = within_blocks(differing, "payment_id", bits)
             changes = changes_since(suspects(polled), suspects(seen.table.read()), clock)
             _record(changes.hint("rebalance"), root, seen, clock)
@@ -86,11 +86,19 @@ def _compare(payments: DataFrame, root: Folder, seen: Journal, checksums: Journa
         root.remove(scratch)
 
 
+def _written_and_counted(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """A copy of the rows and their number, which is taken while they are written."""
+    tally = Observation()
+    copy = written_densely(rows.observe(tally, F.count("*").alias("row_count")), path)
+    return copy, tally.get["row_count"]
+
+
 def _renew_checksums(polled: DataFrame, seen: Journal, checksums: Journal) -> None:
     """Replace all checksums by those of a poll that has been recorded."""
     bits, batch_id = block_bits(polled, "payment_id"), checksums.next_batch_id()
-    labels = {"valid_before": seen.next_batch_id(), "block_bits": bits, "cut_for_rows": polled.count()}
     with cached(block_checksums(polled, "payment_id", bits).withColumn("batch_id", F.lit(batch_id))) as fresh:
+        (row_count,) = fresh.agg(or_zero(F.sum("row_count"))).first()
+        labels = {"valid_before": seen.next_batch_id(), "block_bits": bits, "cut_for_rows": row_count}
         checksums.add(fresh, batch_id, lambda rows: rows.where(rows.batch_id == batch_id), merge_all=True, **labels)
 
 

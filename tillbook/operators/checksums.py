@@ -7,7 +7,7 @@ from collections.abc import Callable
 from itertools import pairwise
 from statistics import median
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillbook.operators.keyed import join_on_groups
@@ -39,17 +39,28 @@ def block_checksums(rows: DataFrame, key: str, bits: int) -> DataFrame:
 
 
 def within_blocks(blocks: DataFrame, key: str, bits: int) -> Callable[[DataFrame], DataFrame]:
-    """A filter that keeps all rows of some blocks. Too many blocks to broadcast are widened until they are not."""
+    """A filter that keeps all rows of some blocks. Too many blocks to broadcast are widened until they are not.
+
+    The range of keys that the blocks span reaches the scan, so files and pages outside it are not read.
+    """
     blocks = blocks.select("block")
-    while blocks.count() > _MAX_BROADCAST_BLOCKS:
+    while (extent := _extent(blocks)).size > _MAX_BROADCAST_BLOCKS:
         blocks, bits = blocks.select(_block("block", 2)).distinct(), bits + 2
+    in_range = F.isnull(key) if extent.has_null else F.lit(False)
+    if extent.lowest is not None:
+        in_range |= F.col(key).between(extent.lowest << bits, ((extent.highest + 1) << bits) - 1)
 
     def keep(rows: DataFrame) -> DataFrame:
-        placed = rows.select("*", _block(key, bits))
+        placed = rows.where(in_range).select("*", _block(key, bits))
         return join_on_groups(placed, F.broadcast(blocks), ["block"], "left_semi").drop("block")
 
     return keep
 
 
+def _extent(blocks: DataFrame) -> Row:
+    ends = F.min("block").alias("lowest"), F.max("block").alias("highest")
+    return blocks.agg(F.count("*").alias("size"), F.bool_or(F.isnull("block")).alias("has_null"), *ends).first()
+
+
 def _block(key: str, bits: int) -> Column:
     return F.shiftright(key, bits).alias("block")
